@@ -1,0 +1,44 @@
+"""Sentiment labels, their numeric scores, and how a label is picked from three class scores."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+LABEL_SCORES = {"negative": -1.0, "neutral": 0.0, "positive": 1.0}
+LABELS = tuple(LABEL_SCORES)
+
+
+def is_valid(*label_columns: str) -> Column:
+    """Whether all the columns hold one of the three labels. Null labels give null, which filters drop."""
+    return reduce(and_, (F.col(name).isin(*LABELS) for name in label_columns))
+
+
+def is_complete(label_columns: Sequence[str]) -> Column:
+    """Whether a post or comment has an author, a time and valid labels; the studies use no others."""
+    return F.col("author").isNotNull() & F.col("created_at").isNotNull() & is_valid(*label_columns)
+
+
+def label_score(label_column: str) -> Column:
+    """-1, 0 or 1 for negative, neutral or positive; null for anything else."""
+    cases = " ".join(f"WHEN '{label}' THEN {score}D" for label, score in LABEL_SCORES.items())
+    return F.expr(f"CASE `{label_column}` {cases} END")
+
+
+def strongest_label(neg: Column, neu: Column, pos: Column) -> Column:
+    """Negative or positive if that score is strictly the largest, else neutral; null without scores."""
+    return (
+        F.when((neg > neu) & (neg > pos), "negative")
+        .when((pos > neu) & (pos > neg), "positive")
+        .when((neg + neu + pos).isNotNull(), "neutral")
+    )
+
+
+def softmax(*logits: Column) -> list[Column]:
+    """Class probabilities. Shifting by the largest logit keeps long texts from overflowing."""
+    largest = F.greatest(*logits)
+    weights = [F.exp(logit - largest) for logit in logits]
+    total = sum(weights[1:], weights[0])
+    return [weight / total for weight in weights]

@@ -1,0 +1,72 @@
+"""Correlation and least squares from centred co-moments, which Spark aggregates in one pass."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+# A series is constant if its spread is this small beside its mean: such a spread is floating-point noise.
+CONSTANT_TOLERANCE = 1e-13
+# A variable is determined by others if they leave no more than this share of its variation unexplained.
+COLLINEAR_TOLERANCE = 1e-11
+# Statistics closer to zero than this are reported as zero.
+ZERO_TOLERANCE = 1e-9
+# Values that agree to this many decimals are ties, so that floating-point noise can't order them.
+TIE_DECIMALS = 6
+
+
+def snap_to_zero(value: Column) -> Column:
+    """The value, with floating-point noise about zero removed."""
+    return F.when(F.abs(value) < ZERO_TOLERANCE, 0.0).otherwise(value)
+
+
+def _noise(mean: Column) -> Column:
+    return F.pow(mean * CONSTANT_TOLERANCE, 2)
+
+
+def pearson(x: str, y: str, over: WindowSpec | None = None) -> list[Column]:
+    """Aggregates `n` and `corr`, over the rows of a group or window frame that have both values.
+
+    `corr` is null where either side is constant. Spark's own `corr` fails the job there in ANSI mode.
+    """
+    aggregates = (F.regr_count, F.regr_sxy, F.regr_sxx, F.regr_syy, F.regr_avgx, F.regr_avgy)
+    n, sxy, sxx, syy, mean_x, mean_y = (
+        aggregate(y, x) if over is None else aggregate(y, x).over(over) for aggregate in aggregates
+    )
+    both_vary = (sxx > n * _noise(mean_x)) & (syy > n * _noise(mean_y))
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
+    return [n.alias("n"), F.when(both_vary, snap_to_zero(corr)).alias("corr")]
+
+
+def covariances(variables: Sequence[str]) -> list[Column]:
+    """Aggregates `covariance`, the variables' matrix as nested arrays, and their `means`."""
+    size = range(len(variables))
+    cells = [[f"covar_pop({variables[min(i, j)]}, {variables[max(i, j)]})" for j in size] for i in size]
+    matrix = ", ".join(f"array({', '.join(row)})" for row in cells)
+    means = ", ".join(f"avg({variable})" for variable in variables)
+    return [F.expr(f"array({matrix}) AS covariance"), F.expr(f"array({means}) AS means")]
+
+
+def has_variance_left(matrix: Column, variable: Column) -> Column:
+    """Whether a variable of `covariances` still varies in `matrix`, beyond floating-point noise."""
+    original = F.col("covariance")[variable][variable]
+    threshold = F.greatest(original * COLLINEAR_TOLERANCE, _noise(F.col("means")[variable]))
+    return matrix[variable][variable] > threshold
+
+
+def regress_out(matrix: Column, regressors: Column) -> Column:
+    """Gauss-Jordan elimination of the variables at the positions `regressors` from a covariance matrix.
+
+    In the result `m`, `m[y][y]` is the residual variance of any other variable y after least squares
+    on a constant and the regressors, and `m[k][y] / m[k][k]` is the coefficient of regressor k.
+    The result is null if a regressor is constant or a combination of the others.
+    """
+
+    def eliminate(m: Column, k: Column) -> Column:
+        def reduced(row: Column) -> Column:
+            return F.zip_with(row, m[k], lambda cell, pivot_cell: cell - row[k] / m[k][k] * pivot_cell)
+
+        rows = F.transform(m, lambda row, i: F.when(i == k, row).otherwise(reduced(row)))
+        return F.when(has_variance_left(m, k), rows)
+
+    return F.aggregate(regressors, matrix.cast("array<array<double>>"), eliminate)

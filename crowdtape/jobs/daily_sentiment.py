@@ -1,0 +1,50 @@
+"""A stored table of daily sentiment that follows late changes to old posts and links."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crowdtape.functions.dates import created_date
+from crowdtape.operators import signals
+from crowdtape.schemas import DATE, DOUBLE, POST_LABELS, POST_LINKS, POSTS, STRING, Table, by_day, columns
+from crowdtape.sources.store import Snapshot, Store
+
+DAILY_SENTIMENT = Table(
+    "daily_sentiment",
+    columns(symbol=STRING, created_date=DATE, score_column=STRING, score=DOUBLE),
+    key=("symbol", "created_date", "score_column"),
+    partition=by_day("created_date"),
+)
+
+
+def refresh_daily_sentiment(store: Store) -> None:
+    """Build the daily table, or recompute just the days whose posts or links changed since the last run.
+
+    The changed days come from comparing two versions of the store, so it doesn't matter which jobs made
+    the changes or how many ran in between.
+    """
+    with store.transaction() as change:
+        posts, links = change.read(POSTS), change.read(POST_LINKS)
+        built_from = change.progress.get(DAILY_SENTIMENT.name)
+        if built_from is None:
+            change.replace(DAILY_SENTIMENT, _daily_sentiment(posts, links))
+        else:
+            days = change.scratch.save(_changed_days(store.snapshot(built_from), change))
+            fresh = _daily_sentiment(posts.select("*", created_date()).join(days, "created_date", "left_semi"), links)
+            change.merge(
+                DAILY_SENTIMENT,
+                days,
+                lambda stored: stored.join(days, "created_date", "left_anti").unionByName(fresh),
+                on=["created_date"],
+            )
+        change.progress[DAILY_SENTIMENT.name] = change.version
+
+
+def _daily_sentiment(posts: DataFrame, links: DataFrame) -> DataFrame:
+    return signals.daily_scores_long(signals.daily_label_sums(signals.encoded_mentions(posts, links)))
+
+
+def _changed_days(before: Snapshot, after: Snapshot) -> DataFrame:
+    changed_posts = after.changes_since(before, POSTS, ["id", "author", "created_at", *POST_LABELS])
+    changed_links = after.changes_since(before, POST_LINKS, POST_LINKS.columns)
+    relinked_posts = after.read(POSTS).join(changed_links, "id", "left_semi")
+    return changed_posts.select(created_date()).union(relinked_posts.select(created_date())).dropna().distinct()

@@ -1,0 +1,21 @@
+"""Filling the tables that link posts and comments to the symbols that they mention."""
+
+from pyspark.sql import DataFrame
+
+from crowdtape.operators.partitioning import spread
+from crowdtape.operators.tagging import Tagger
+from crowdtape.schemas import COMMENT_LINKS, COMMENT_TEXTS, COMMENTS, POST_LINKS, POST_TEXTS, POSTS
+from crowdtape.sources.store import Store
+
+
+def tag_posts(store: Store, tagger: Tagger) -> DataFrame:
+    """Append the links that the posts' texts show and the store lacks, and return them."""
+    with store.transaction() as change:
+        found = change.scratch.save(tagger.links(spread(change.read(POSTS), "id"), POST_TEXTS))
+        return change.append_missing(POST_LINKS, found)
+
+
+def tag_comments(store: Store, tagger: Tagger) -> DataFrame:
+    """Rebuild the links of all comments, and return them."""
+    with store.transaction() as change:
+        return change.replace(COMMENT_LINKS, tagger.links(spread(change.read(COMMENTS), "id"), COMMENT_TEXTS))

@@ -1,0 +1,21 @@
+"""The whole collection run: new posts, their comments, and labels for both."""
+
+from crowdtape.jobs.ingest import ingest_comments, ingest_posts
+from crowdtape.jobs.labels import label_pending_posts, relabel_comments
+from crowdtape.operators.labelling import Scorers
+from crowdtape.operators.records import Selection
+from crowdtape.sources.store import Store
+
+
+def refresh_forum(
+    store: Store, submissions_folder: str, comments_folder: str, selection: Selection, scorers: Scorers
+) -> None:
+    """Bring a store, which may be new, up to date with two folders of dump files.
+
+    Each stage is published whole and finds its work in the tables, so after a stop the same call finishes
+    the run.
+    """
+    ingest_posts(store, submissions_folder, selection)
+    ingest_comments(store, comments_folder)
+    label_pending_posts(store, scorers)
+    relabel_comments(store, scorers)

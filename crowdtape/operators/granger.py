@@ -1,0 +1,100 @@
+"""Granger causality tests (Granger 1969) for every series of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from crowdtape.functions.distributions import chi2_upper_tail, f_upper_tail
+from crowdtape.functions.moments import covariances, has_variance_left, regress_out, snap_to_zero
+from crowdtape.operators.partitioning import look_ahead
+
+STATISTICS = ("f_stat", "f_p", "chi2", "chi2_p", "lr", "lr_p")
+
+
+def granger_tests(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    signal: str,
+    metrics: Sequence[str],
+    lags: Sequence[int],
+    piece: Column | None = None,
+) -> DataFrame:
+    """Test whether the past of `signal` helps predict each of `metrics`, and the other way about.
+
+    The columns must have no nulls, and lags count rows. There is one result per key, `metric`,
+    `num_lags` and value of `signal_is_cause`. Its `status` is "too_short" or "degenerate", and its
+    `STATISTICS` are null, where the test is undefined. `piece` splits long series, as in `look_ahead`.
+    """
+    if min(lags) < 1:
+        raise ValueError(f"lags must be at least 1, not {min(lags)}")
+    span = max(lags) + 1
+
+    def stretches(series: WindowSpec) -> dict[str, Column]:
+        ahead = series.rowsBetween(0, span - 1)
+        return {name: F.collect_list(F.col(name).cast("double")).over(ahead) for name in (signal, *metrics)}
+
+    # A row and the p rows after it form one observation at lag p, whose last value is the one predicted.
+    series = rows.select(*keys, *order_by, signal, *metrics)
+    named_metrics = ", ".join(f"struct('{name}' AS metric, `{name}` AS stretch)" for name in metrics)
+    observations = (
+        look_ahead(series, keys, order_by, stretches, span - 1, piece)
+        .selectExpr(*keys, f"`{signal}` AS signal", f"inline(array({named_metrics}))")
+        .withColumn("num_lags", F.explode(F.array(*map(F.lit, lags))))
+        .withColumn("is_whole", F.size("signal") > F.col("num_lags"))
+    )
+    values = [f"IF(is_whole, get({side}, {k}), NULL)" for side in ("signal", "stretch") for k in range(span)]
+    variables = [f"v{position}" for position in range(len(values))]
+    moments = (
+        observations.withColumns(dict(zip(variables, map(F.expr, values))))
+        .groupBy(*keys, "metric", "num_lags")
+        .agg(F.count_if("is_whole").alias("n"), *covariances(variables))
+    )
+    fits = _fit_both_ways(moments, span)
+    return _statistics(fits).select(*keys, "metric", "num_lags", "signal_is_cause", "n", "status", *STATISTICS)
+
+
+def _fit_both_ways(moments: DataFrame, span: int) -> DataFrame:
+    """The effect's residual variance on its own lags (`restricted`) and with the cause's (`full`)."""
+    p, signal_is_cause = F.col("num_lags"), F.col("signal_is_cause")
+    effect = F.when(signal_is_cause, span).otherwise(0)
+    cause = span - effect
+    target = effect + p
+    return (
+        moments.withColumn("signal_is_cause", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumn("df", F.col("n") - 2 * p - 1)
+        .withColumn("own", regress_out(F.col("covariance"), F.sequence(effect, effect + p - 1)))
+        .withColumn("both", regress_out(F.col("own"), F.sequence(cause, cause + p - 1)))
+        .withColumns(
+            {
+                "restricted": F.col("own")[target][target],
+                "full": F.col("both")[target][target],
+                "status": F.when(F.col("df") < 1, "too_short")
+                .when(has_variance_left(F.col("both"), target), "ok")
+                .otherwise("degenerate"),
+            }
+        )
+    )
+
+
+def _statistics(fits: DataFrame) -> DataFrame:
+    n, p, df, gain = F.col("n"), F.col("num_lags"), F.col("df"), F.col("gain")
+    improvement = F.greatest((F.col("restricted") - F.col("full")) / F.col("full"), F.lit(0.0))
+    return (
+        fits.withColumn("gain", F.when(F.col("status") == "ok", improvement))
+        .withColumns(
+            {
+                "f_stat": snap_to_zero(gain * df / p),
+                "chi2": snap_to_zero(gain * n),
+                "lr": snap_to_zero(F.log1p(gain) * n),
+            }
+        )
+        .withColumns(
+            {
+                "f_p": f_upper_tail(F.col("f_stat"), p, df),
+                "chi2_p": chi2_upper_tail(F.col("chi2"), p),
+                "lr_p": chi2_upper_tail(F.col("lr"), p),
+            }
+        )
+    )

@@ -1,0 +1,57 @@
+"""Ranks, positions and medians that never bring a whole group or table into one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from crowdtape.scratch import materialize
+
+# Up to this rank Spark trims each task's rows before the shuffle (windowGroupLimitThreshold).
+_TRIMMED_EARLY = 1000
+_SALT_BUCKETS = 256
+# monotonically_increasing_id keeps the partition above these bits and counts its rows below them.
+_ROW_BITS = 33
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], limit: int, rank: str = "rank"
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in the column `rank`."""
+
+    def ranked(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+        return candidates.withColumn(rank, number).where(F.col(rank) <= limit)
+
+    if limit > _TRIMMED_EARLY:
+        rows = ranked(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALT_BUCKETS)))
+    return ranked(rows, *keys)
+
+
+def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1, without gaps, in the given order, which should have no ties.
+
+    The rows are sorted across tasks and saved with their place in their task, so a retried task can't
+    change the numbers. Each task's offset then comes from a table with one row per task.
+    """
+    saved = materialize(rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
+    placed = saved.withColumn("_task", F.shiftright("_place", _ROW_BITS))
+    sizes = dict(placed.groupBy("_task").count().collect())
+    offsets = [0]
+    for task in range(max(sizes, default=0)):
+        offsets.append(offsets[-1] + sizes.get(task, 0))
+    offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("_task").cast("int")]
+    return placed.withColumn(name, offset + F.col("_place") % 2**_ROW_BITS + 1).drop("_place", "_task")
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """The `median` of a non-null column in each group, midway between the middle two for an even count.
+
+    Spark's own `median` gathers a group's values in one task. This picks the middle rows of one sort
+    across tasks, where `tie_breakers` let even a run of equal values be split.
+    """
+    keys = list(keys)
+    numbered = number_rows(rows.select(*keys, value, *tie_breakers), [*keys, value, *tie_breakers], "_number")
+    middles = numbered.groupBy(*keys).agg((F.min("_number") + F.max("_number")).alias("_twice"))
+    wanted = middles.selectExpr("explode(array(_twice DIV 2, (_twice + 1) DIV 2)) AS _number")
+    return numbered.join(wanted, "_number", "left_semi").groupBy(*keys).agg(F.avg(value).alias("median"))

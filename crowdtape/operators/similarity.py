@@ -1,0 +1,65 @@
+"""An exact similarity join of sets, which a few items with very many owners can't blow up."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from crowdtape.scratch import Scratch, materialize
+
+
+def similar_sets(members: DataFrame, min_shared: int, one_in: int, max_narrow: int = 32) -> DataFrame:
+    """The pairs `source` < `target` of owners whose sets of items overlap enough.
+
+    `members` has the columns `owner` and `item`. A pair must share `min_shared` items, and one in
+    `one_in` of the items that either has.
+
+    A narrow item, with at most `max_narrow` owners, counts directly towards its bounded number of
+    pairs. Wide items go through prefix filtering (Bayardo et al. 2007) and are then counted exactly
+    for the surviving candidates, so no pair is lost.
+    """
+    with Scratch(members.sparkSession) as scratch:
+        distinct = scratch.save(members.select("owner", "item").distinct())
+        sizes = distinct.groupBy("owner").agg(F.count("*").alias("size"))
+        widths = distinct.groupBy("item").agg(F.count("*").alias("width")).where("width > 1")
+        links, facts = scratch.save_and_measure(
+            distinct.join(widths, "item").join(sizes, "owner").where(F.col("size") >= min_shared),
+            wide_links=F.count_if(F.col("width") > max_narrow),
+        )
+
+        narrow, wide = links.where(F.col("width") <= max_narrow), links.where(F.col("width") > max_narrow)
+        pair = ["small", "large", "sizes"]
+        shared = _pairs(narrow, one_in).groupBy(*pair).agg(F.count("*").alias("shared"))
+        if facts["wide_links"]:
+            from_wide = _pairs(_prefixes(wide, min_shared, one_in), one_in)
+            candidates = shared.select(*pair).unionByName(from_wide).distinct()
+            confirmed = candidates.join(wide.selectExpr("owner AS small", "item"), "small").join(
+                wide.selectExpr("owner AS large", "item"), ["large", "item"], "left_semi"
+            )
+            counted = shared.unionByName(confirmed.select(*pair, F.lit(1).alias("shared")))
+            shared = counted.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+
+        overlap = F.col("shared")
+        similar = shared.where((overlap >= min_shared) & (overlap * one_in >= F.col("sizes") - overlap))
+        return materialize(similar.selectExpr("least(small, large) AS source", "greatest(small, large) AS target"))
+
+
+def _pairs(links: DataFrame, one_in: int) -> DataFrame:
+    """For each item, its owners with the smaller set first, if their sizes allow them to be similar."""
+    small = links.selectExpr("item", "owner AS small", "size AS small_size")
+    large = links.selectExpr("item", "owner AS large", "size AS large_size")
+    return (
+        small.join(large, "item")
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where(F.col("large_size") <= F.col("small_size") * one_in)
+        .selectExpr("small", "large", "small_size + large_size AS sizes")
+    )
+
+
+def _prefixes(wide: DataFrame, min_shared: int, one_in: int) -> DataFrame:
+    """Leave out each owner's widest items, one fewer than a partner has to share.
+
+    The narrowest item that a similar pair shares is then still there for both. Every item here has many
+    owners, so no owner holds more than a small part of these rows.
+    """
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") / one_in))
+    widest_first = Window.partitionBy("owner").orderBy(F.desc("width"), F.desc("item"))
+    return wide.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") >= needed)

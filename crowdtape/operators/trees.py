@@ -1,0 +1,113 @@
+"""Reply trees, resolved by pointer doubling.
+
+Each pass lets every unfinished comment jump twice as far as before, so a chain of depth d takes about
+log2(d) passes, over fewer and fewer rows. Whatever can finish makes progress in every pass: when a
+pass finishes nothing, the rest are loops or hang below one.
+
+Both functions take one record per comment, with its `id` and the `parent_id` that it answers.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crowdtape.functions.text import after_prefix
+from crowdtape.operators.records import COMMENT_PREFIX, POST_PREFIX
+from crowdtape.scratch import Scratch
+
+
+def thread_roots(comments: DataFrame) -> DataFrame:
+    """Each comment's `status`, and if that is "rooted" its `post_id`, `top_comment_id` and `depth`.
+
+    A thread is "broken" if it ends anywhere but at a post, and a "loop" if it never ends.
+    """
+    scratch = Scratch(comments.sparkSession)
+    links = scratch.save(_reply_links(comments))
+    # `top` is the highest comment reached so far. `done` says that nothing lies above it.
+    known = links.selectExpr("id AS parent", "true AS has_parent")
+    walkers = links.join(known, "parent", "left").selectExpr(
+        "id",
+        "IF(has_parent, parent, id) AS top",
+        "IF(has_parent, 1L, 0L) AS steps",
+        "post_id",
+        "has_parent IS NULL AS done",
+    )
+    finished = []
+    while True:
+        walkers, facts = scratch.save_and_measure(walkers, size=F.count("*"), done=F.count_if("done"))
+        finished.append(walkers.where("done"))
+        walking = walkers.where("NOT done")
+        everyone = reduce(DataFrame.unionByName, finished, walking)
+        if facts["done"] in (0, facts["size"]):
+            break
+        walkers = (
+            walking.selectExpr("id AS walker", "top AS id", "steps AS walked")
+            .join(everyone, "id")
+            .selectExpr("walker AS id", "top", "walked + steps AS steps", "post_id", "done")
+        )
+
+    is_rooted = F.col("done") & F.col("post_id").isNotNull()
+    return everyone.select(
+        "id",
+        F.when(is_rooted, "rooted").when(F.col("done"), "broken").otherwise("loop").alias("status"),
+        "post_id",
+        F.when(is_rooted, F.col("top")).alias("top_comment_id"),
+        F.when(is_rooted, F.col("steps") + 1).cast("int").alias("depth"),
+    )
+
+
+def subtree_sizes(comments: DataFrame) -> DataFrame:
+    """Each comment's `direct_replies`, `all_replies` and the `height` of its longest chain of replies.
+
+    In the pass with distance d, a comment knows its subtree down to d - 1 levels and reports that to its
+    ancestor d levels up, which thus learns its own down to 2d - 1. No pairs of a comment and all its
+    ancestors are ever listed. Loops and everything below them are left out.
+    """
+    scratch = Scratch(comments.sparkSession)
+    links, facts = scratch.save_and_measure(_reply_links(comments).drop("post_id"), climbing=F.count("parent"))
+    climbers = links.dropna().selectExpr("id", "parent AS ancestor", "1L AS size", "0L AS height")
+    reports, distance, climbing_before = [], 1, None
+    while True:
+        report = climbers.selectExpr(
+            "ancestor AS id", f"{int(distance == 1)}L AS direct", "size", f"height + {distance} AS height"
+        )
+        reports.append(report)
+        if facts["climbing"] in (0, climbing_before):
+            break
+        climbing_before = facts["climbing"]
+        onwards = climbers.selectExpr("id AS ancestor", "ancestor AS next_ancestor")
+        climbers, facts = scratch.save_and_measure(
+            climbers.join(onwards, "ancestor")
+            .unionByName(report, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.max("next_ancestor").alias("ancestor"), F.sum("size").alias("size"), F.max("height").alias("height"))
+            .dropna(),
+            climbing=F.count("*"),
+        )
+        distance *= 2
+
+    # A comment counts 1 for having a record and -1 for climbing for ever.
+    standing = [links.selectExpr("id", "1 AS standing"), climbers.selectExpr("id", "-1 AS standing")]
+    return (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), reports + standing)
+        .fillna(0)
+        .groupBy("id")
+        .agg(
+            F.sum("direct").alias("direct_replies"),
+            F.sum("size").alias("all_replies"),
+            F.max("height").alias("height"),
+            F.sum("standing").alias("standing"),
+        )
+        .where("standing = 1")
+        .select("id", "direct_replies", "all_replies", F.col("height").cast("int"))
+    )
+
+
+def _reply_links(comments: DataFrame) -> DataFrame:
+    answered = F.col("parent_id")
+    return comments.select(
+        "id",
+        after_prefix(answered, COMMENT_PREFIX).alias("parent"),
+        after_prefix(answered, POST_PREFIX).alias("post_id"),
+    )

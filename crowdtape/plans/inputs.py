@@ -1,0 +1,58 @@
+"""The tables of a data folder, and the daily signals that most queries start from."""
+
+from pyspark.sql import DataFrame
+
+from crowdtape import schemas
+from crowdtape.operators import signals
+from crowdtape.operators.tagging import Tagger
+from crowdtape.scratch import Scratch
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
+
+
+def _table(table: schemas.Table) -> property:
+    return property(lambda self: self.read(table))
+
+
+class Inputs(TableFolder):
+    """A data folder. Nothing is computed until a query uses it."""
+
+    raw_submissions = _table(schemas.RAW_SUBMISSIONS)
+    raw_comments = _table(schemas.RAW_COMMENTS)
+    price_files = _table(schemas.PRICE_FILES)
+    posts = _table(schemas.POSTS)
+    comments = _table(schemas.COMMENTS)
+    links = _table(schemas.POST_LINKS)
+    stocks = _table(schemas.STOCKS)
+    prices = _table(schemas.PRICES)
+    cohorts = _table(schemas.COHORTS)
+    lexicon = _table(schemas.LEXICON)
+    model_weights = _table(schemas.MODEL_WEIGHTS)
+    class_names = _table(schemas.CLASS_NAMES)
+
+    def mentions(self) -> DataFrame:
+        return signals.mentions(self.posts, self.links)
+
+    def label_sums(self) -> DataFrame:
+        return signals.daily_label_sums(signals.encoded_mentions(self.posts, self.links))
+
+    def shares(self) -> DataFrame:
+        return signals.daily_shares(self.posts, self.links)
+
+    def authors(self) -> DataFrame:
+        return signals.daily_authors(self.mentions())
+
+    def tagger(self) -> Tagger:
+        return Tagger(self.stocks)
+
+    def scratch_store(self, *tables: schemas.Table, partitioned: bool = False) -> Store:
+        """A new store that starts out with some of the folder's tables, which it doesn't copy or change.
+
+        It lasts as long as the application and is read whole, so it usually needs no folders per day.
+        """
+        store = Store(self.spark, Scratch(self.spark).path("store"), partitioned)
+        if tables:
+            with store.transaction() as change:
+                for table in tables:
+                    change.attach(table, self.path(table))
+        return store

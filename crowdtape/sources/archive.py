@@ -1,0 +1,77 @@
+"""Restoring archived tables to the files that they arrived as, so that a load can be replayed."""
+
+from collections.abc import Callable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from crowdtape.files import FileSystem
+from crowdtape.scratch import Scratch
+from crowdtape.sources.price_files import HEADER
+
+
+def restore_dump(records: DataFrame) -> str:
+    """Write records as JSON-lines files in a new scratch folder, and return the folder."""
+    folder = Scratch(records.sparkSession).path("dump")
+    records.write.json(folder)
+    return folder
+
+
+def restore_price_files(lines: DataFrame) -> str:
+    """Write a table of `file_name`, `line_no` and `line` as price files, and return their folder.
+
+    A long file is cut into parts whose names ascend with their lines, each starting with the header.
+    """
+    folder = Scratch(lines.sparkSession).path("prices")
+    (
+        lines.where("line_no != 1 AND line != ''")
+        .repartitionByRange(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "line_no")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", F.translate("line", "\r\n", "  ").alias(HEADER))
+        .write.partitionBy("file_name")
+        .options(sep="\x1f", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(folder, header=True)
+    )
+    return folder
+
+
+def restore_class_file(lines: DataFrame) -> str:
+    """Write a class list, which has a handful of lines, as one text file, and return its folder."""
+    folder = Scratch(lines.sparkSession).path("classes")
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(folder)
+    return folder
+
+
+class Replay:
+    """Tables cut into waves of files, which reach an inbox one wave at a time.
+
+    The waves are about equally large and ascend in `order`, a numeric column that all the tables have.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], order: Column, file_format: str, waves: int = 3):
+        values = reduce(DataFrame.union, (rows.select(order.alias("value")) for rows in tables.values()))
+        cuts = values.agg(F.percentile_approx("value", [k / waves for k in range(1, waves)], 100)).first()[0]
+        wave = sum(((order > cut).cast("int") for cut in cuts or ()), F.lit(0))
+
+        self._scratch = Scratch(values.sparkSession)
+        self._files = FileSystem(values.sparkSession, self._scratch.path("inbox"))
+        self._names, self._waves = list(tables), waves
+        for name, rows in tables.items():
+            self._files.make_folder(self.inbox(name))
+            waiting = rows.withColumn("wave", wave).write.partitionBy("wave").format(file_format)
+            waiting.save(self._scratch.path(f"waiting/{name}"))
+
+    def inbox(self, name: str) -> str:
+        """The folder in which a table's files arrive."""
+        return self._scratch.path(f"inbox/{name}")
+
+    def feed(self, start_job: Callable[[], StreamingQuery]) -> None:
+        """Deliver each wave in turn, and have a job that ends when it has caught up process it."""
+        for wave in range(self._waves):
+            for name in self._names:
+                waiting = self._scratch.path(f"waiting/{name}/wave={wave}")
+                if self._files.exists(waiting):
+                    self._files.rename(waiting, f"{self.inbox(name)}/delivery-{wave}")
+            start_job().awaitTermination()

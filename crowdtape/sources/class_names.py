@@ -1,0 +1,25 @@
+"""A classifier's class list: a tab-separated file of class index and class name."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crowdtape.functions.labels import LABELS
+
+
+def read_class_file(spark: SparkSession, path: str) -> DataFrame:
+    """The `line_no` and `line` of each line of a class list."""
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("position", "line"))
+    return lines.select((F.col("position") + 1).alias("line_no"), "line")
+
+
+def class_order(lines: DataFrame) -> tuple[str, ...]:
+    """The class of each logit: the second field of the lines that have one.
+
+    Raises `ValueError` unless these are the three labels, once each.
+    """
+    named = lines.select("line_no", F.get(F.split("line", "\t"), 1).alias("name")).dropna()
+    names = tuple(row.name for row in named.orderBy("line_no").take(len(LABELS) + 1))
+    if sorted(names) != sorted(LABELS):
+        raise ValueError(f"the class list must name each of {LABELS} once, but starts with {names}")
+    return names

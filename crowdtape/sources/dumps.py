@@ -1,0 +1,36 @@
+"""The forum's archive dumps: JSON-lines files with one record for each fetch of a post or comment."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from crowdtape.schemas import STRING, Table
+
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable", "recursiveFileLookup": "true"}
+
+
+def read_dump(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The records of all files under `folder`, plain or compressed.
+
+    A line that doesn't fit the schema or has no id gives a row of nulls, with the line in `unreadable`.
+    """
+    return _set_aside_unreadable(spark.read.schema(_schema(table)).options(**_OPTIONS).json(folder), table)
+
+
+def stream_dump(spark: SparkSession, folder: str, table: Table, max_bytes: int | None = None) -> DataFrame:
+    """Like `read_dump`, as a stream of arriving files, oldest first and about `max_bytes` at a time."""
+    reader = spark.readStream.schema(_schema(table)).options(**_OPTIONS)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return _set_aside_unreadable(reader.json(folder), table)
+
+
+def _schema(table: Table) -> StructType:
+    return StructType([*table.schema, StructField("unreadable", STRING)])
+
+
+def _set_aside_unreadable(lines: DataFrame, table: Table) -> DataFrame:
+    without_id = F.when(F.col("id").isNull(), F.to_json(F.struct(*table.columns)))
+    flagged = lines.withColumn("unreadable", F.coalesce("unreadable", without_id))
+    readable_fields = [f"IF(unreadable IS NULL, {name}, NULL) AS {name}" for name in table.columns]
+    return flagged.selectExpr(*readable_fields, "unreadable")

@@ -1,0 +1,84 @@
+"""Daily price files: one `<symbol>_us_d.csv` for each symbol, with a header line."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from crowdtape.schemas import PRICE_FIELDS, PRICES
+
+HEADER = "Date,Open,High,Low,Close,Volume"
+
+# A price file, or a folder `file_name=<name>` of parts with a header each, as Spark writes them.
+_FILE_NAME = r"/(?:file_name=(?=[^/]*/[^/]*$)|(?=[^/]*$))([a-z]+_us_d\.csv)(?:/|$)"
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2},"
+_VALUES = r"\A[^,]*(,([0-9]+(\.[0-9]+)?)?){4},[0-9]{0,18}\z"
+
+
+def read_price_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the price files under `folder`, parsed. Other files are ignored.
+
+    A good line has a bar's columns; a bad one has its text in `line` and the `reason`. The files are
+    read as text because Spark's CSV reader accepts what the format doesn't, such as signs and quotes.
+    """
+    lines = (
+        spark.read.text(folder, recursiveFileLookup=True)
+        .select(
+            F.regexp_extract("_metadata.file_path", _FILE_NAME, 1).alias("file_name"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+        .where(F.col("file_name") != "")
+        .withColumn("scan_order", F.monotonically_increasing_id())
+    )
+    # Lines are numbered within a block of a file, so a long file is still shared among tasks.
+    block = Window.partitionBy("path", "block").orderBy("scan_order")
+    numbered = lines.withColumn("number", F.row_number().over(block))
+    is_header = (F.col("block") == 0) & (F.col("number") == 1)
+    return _parse(numbered.where(~is_header & (F.col("line") != "")))
+
+
+def latest_bars(lines: DataFrame) -> DataFrame:
+    """One bar for each symbol and date: that of the last good line."""
+    return (
+        lines.where(F.col("reason").isNull())
+        .groupBy(*PRICES.key)
+        .agg(F.max_by(F.struct(*PRICE_FIELDS), "position").alias("bar"))
+        .select(*PRICES.key, "bar.*")
+    )
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The distinct bad lines of each file, with the reason."""
+    return lines.where(F.col("reason").isNotNull()).select("file_name", "line", "reason").distinct()
+
+
+def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars of a folder of price files, for studies that don't store them."""
+    return latest_bars(read_price_lines(spark, folder))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    line, fields = F.col("line"), F.col("fields")
+    typed = {
+        name: F.get(fields, position).try_cast(PRICES.schema[name].dataType)
+        for position, name in enumerate(("trade_date", *PRICE_FIELDS))
+    }
+    is_real_date = line.rlike(_DATE) & F.coalesce(F.year("trade_date") > 0, F.lit(False))
+    reason = (
+        F.when(F.size(fields) != len(typed), "field_count")
+        .when(~is_real_date, "bad_date")
+        .when(~line.rlike(_VALUES), "bad_number")
+    )
+    return (
+        lines.withColumn("fields", F.split(line, ","))
+        .withColumns(typed)
+        .withColumn("reason", reason)
+        .select(
+            F.upper(F.substring_index("file_name", "_", 1)).alias("symbol"),
+            *typed,
+            F.struct("path", "block", "number").alias("position"),
+            "file_name",
+            F.when(F.col("reason").isNotNull(), line).alias("line"),
+            "reason",
+        )
+    )

@@ -1,0 +1,127 @@
+"""Live tables of sentiment and attention per symbol. A late record counts in its own day or hour."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from crowdtape.functions.dates import created_date, from_epoch, hour_start, is_valid_epoch
+from crowdtape.functions.labels import label_score
+from crowdtape.operators import signals
+from crowdtape.operators.classifier import Classifier
+from crowdtape.operators.records import in_forum, known_author
+from crowdtape.operators.signals import SYMBOL_DAY
+from crowdtape.operators.tagging import Tagger
+from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, Table, by_day, columns
+from crowdtape.sources.store import Store, Transaction
+from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_arrival_marks
+
+LIVE_SENTIMENT = Table(
+    "live_daily_sentiment",
+    columns(symbol=STRING, created_date=DATE, num_posts=BIGINT, score=DOUBLE, score_sum=DOUBLE),
+    key=("symbol", "created_date"),
+    partition=by_day("created_date"),
+)
+LIVE_SHARES = Table(
+    "live_post_share",
+    columns(
+        symbol=STRING,
+        created_date=DATE,
+        num_posts=BIGINT,
+        unique_authors=BIGINT,
+        total_num_posts=BIGINT,
+        post_percentage=DOUBLE,
+    ),
+    key=("symbol", "created_date"),
+    partition=by_day("created_date"),
+)
+HOURLY_MENTIONS = Table(
+    "hourly_comment_mentions",
+    columns(symbol=STRING, hour_start=TIMESTAMP, num_comments=BIGINT, unique_authors=BIGINT),
+    key=("symbol", "hour_start"),
+    partition=by_day("hour_start"),
+)
+HOURLY_AUTHORS = Table(
+    "hourly_comment_authors",
+    columns(symbol=STRING, hour_start=TIMESTAMP, author=STRING),
+    key=("symbol", "hour_start", "author"),
+    partition=by_day("hour_start"),
+)
+
+
+def track_daily_sentiment(
+    submissions: DataFrame, store: Store, forum: str, tagger: Tagger, classifier: Classifier, every: str | None = None
+) -> StreamingQuery:
+    """Keep `LIVE_SENTIMENT` current from a stream of dumped submissions, tagging and labelling each."""
+
+    def apply_batch(change: Transaction, batch: DataFrame) -> None:
+        posts = first_arrivals(batch).where(in_forum(forum) & is_valid_epoch("created_utc"))
+        labelled = classifier.score(posts, "title", "verdict").withColumn("label", F.col("verdict.label"))
+        increments = (
+            tagger.tag(labelled, ["title", "selftext"])
+            .groupBy("symbol", from_epoch("created_utc").cast("date").alias("created_date"))
+            .agg(F.count("label").alias("num_posts"), F.sum(label_score("label")).alias("score_sum"))
+            .where("num_posts > 0")
+        )
+        num_posts, score_sum = F.sum("num_posts"), F.sum("score_sum")
+        accumulate(
+            change, LIVE_SENTIMENT, increments, num_posts=num_posts, score=score_sum / num_posts, score_sum=score_sum
+        )
+
+    records = submissions.dropna(subset="id").select("id", "subreddit", "title", "selftext", "created_utc", "retrieved_utc")
+    return start(LIVE_SENTIMENT.name, with_arrival_marks(records), store, apply_batch, every)
+
+
+def track_comment_mentions(
+    comments: DataFrame, store: Store, tagger: Tagger, every: str | None = None
+) -> StreamingQuery:
+    """Keep `HOURLY_MENTIONS` current from a stream of dumped comments.
+
+    Distinct counts don't add up, so `HOURLY_AUTHORS` remembers who was counted in each hour.
+    """
+
+    def apply_batch(change: Transaction, batch: DataFrame) -> None:
+        timed = first_arrivals(batch).where(is_valid_epoch("created_utc"))
+        mentions = change.scratch.save(
+            tagger.tag(timed, ["body"])
+            .groupBy("symbol", hour_start("created_utc"), "author")
+            .agg(F.count("*").alias("num_comments"))
+        )
+        newcomers = change.append_missing(HOURLY_AUTHORS, mentions.dropna().select(*HOURLY_AUTHORS.columns))
+        increments = mentions.selectExpr("symbol", "hour_start", "num_comments", "0L AS unique_authors").union(
+            newcomers.selectExpr("symbol", "hour_start", "0L", "1L")
+        )
+        accumulate(
+            change, HOURLY_MENTIONS, increments, num_comments=F.sum("num_comments"), unique_authors=F.sum("unique_authors")
+        )
+
+    records = comments.dropna(subset="id").select("id", known_author(), "body", "created_utc", "retrieved_utc")
+    return start(HOURLY_MENTIONS.name, with_arrival_marks(records), store, apply_batch, every)
+
+
+def track_post_shares(posts: DataFrame, links: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep `LIVE_SHARES` current from a stream of posts, each arriving once, and a fixed table of links."""
+    dated = posts.where(F.isnotnull("created_at"))
+    mentions = signals.mentions(dated, links)
+    posters = mentions.where(F.isnotnull("author")).select(*SYMBOL_DAY, "author").dropDuplicates()
+    # The row without a symbol counts all the posts of its day.
+    counts = (
+        mentions.select(*SYMBOL_DAY, F.lit(True).alias("is_post"))
+        .union(posters.select(*SYMBOL_DAY, F.lit(False)))
+        .union(dated.select(F.lit(None), created_date(), F.lit(True)))
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.count_if("is_post").alias("num_posts"), F.count_if(~F.col("is_post")).alias("unique_authors"))
+    )
+
+    def apply_batch(change: Transaction, batch: DataFrame) -> None:
+        updated = change.scratch.save(batch)
+        totals = updated.where(F.isnull("symbol")).selectExpr("created_date", "num_posts AS total_num_posts")
+
+        def restate(stored: DataFrame) -> DataFrame:
+            """A new post changes its day's total, and with it the share of every symbol on that day."""
+            untouched = stored.join(updated, SYMBOL_DAY, "left_anti").select(*updated.columns)
+            restated = signals.with_share(updated.dropna(subset="symbol").union(untouched), totals)
+            return restated.unionByName(stored.join(totals, "created_date", "left_anti"))
+
+        change.merge(LIVE_SHARES, totals, restate, on=["created_date"])
+
+    return start(LIVE_SHARES.name, counts, store, apply_batch, every)

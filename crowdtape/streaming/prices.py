@@ -1,0 +1,34 @@
+"""Forward means of a stream of daily bars, each emitted as soon as the bars that it needs are in."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from crowdtape import settings
+from crowdtape.operators.prices import ROLLING_FIELDS, reach_of, symbol_history, with_forward_means
+from crowdtape.schemas import DATE, DOUBLE, PRICES, STRING, Table, columns
+from crowdtape.sources.store import Store, Transaction
+from crowdtape.streaming.batches import start
+
+SETTLED_MEANS = Table(
+    "settled_forward_means",
+    columns(symbol=STRING, trade_date=DATE, settled_on=DATE, **dict.fromkeys(ROLLING_FIELDS, DOUBLE)),
+    key=PRICES.key,
+)
+# The job's whole state: the last few bars of each symbol.
+UNSETTLED_BARS = Table("unsettled_bars", PRICES.schema, key=PRICES.key)
+
+
+def settle_forward_means(
+    bars: DataFrame, store: Store, window: int = settings.SHORT_WINDOW, every: str | None = None
+) -> StreamingQuery:
+    """Append to `SETTLED_MEANS` from a stream in which each symbol's bars arrive once, in order of date."""
+
+    def apply_batch(change: Transaction, batch: DataFrame) -> None:
+        recent = with_forward_means(batch.unionByName(change.read(UNSETTLED_BARS)), window)
+        settled_on = F.lead("trade_date", reach_of(window)).over(symbol_history())
+        recent = change.scratch.save(recent.withColumn("settled_on", settled_on))
+        change.append(SETTLED_MEANS, recent.where(F.isnotnull("settled_on")).select(*SETTLED_MEANS.columns))
+        change.replace(UNSETTLED_BARS, recent.where(F.isnull("settled_on")).select(*UNSETTLED_BARS.columns))
+
+    return start(SETTLED_MEANS.name, bars, store, apply_batch, every)
