@@ -1,9 +1,18 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from crowdtape.session import preferring
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let readers list many folders with one task for each core, instead of one for each folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
 
 class FileSystem:
     """The file system that holds `location`: local, HDFS or an object store."""

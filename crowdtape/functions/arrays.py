@@ -1,4 +1,4 @@
-"""Helpers for expressions over arrays."""
+"""Helpers for expressions over arrays, and for not computing costly ones twice."""
 
 from collections.abc import Callable
 
@@ -6,11 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def total(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    """The sum of `term` over an array; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, computing `value` once. Inside array functions Spark would compute it for every use."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def total(values: Column, term: Callable[[Column], Column]) -> Column:
-    """The sum of `term` over an array; 0 if it is empty."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+def once(value: Column) -> Column:
+    """`value` as a column of its own, which the optimizer can't copy into later filters and projections."""
+    return F.explode(F.array(value))

@@ -1,6 +1,6 @@
 """Correlation and least squares from centred co-moments, which Spark aggregates in one pass."""
 
-from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -24,31 +24,37 @@ def _noise(mean: Column) -> Column:
     return F.pow(mean * CONSTANT_TOLERANCE, 2)
 
 
-def pearson(x: str, y: str, over: WindowSpec | None = None) -> list[Column]:
-    """Aggregates `n` and `corr`, over the rows of a group or window frame that have both values.
+class CoMoments(NamedTuple):
+    """The count, centred sums of products and means of two variables, over the rows that have both."""
 
-    `corr` is null where either side is constant. Spark's own `corr` fails the job there in ANSI mode.
-    """
-    aggregates = (F.regr_count, F.regr_sxy, F.regr_sxx, F.regr_syy, F.regr_avgx, F.regr_avgy)
-    n, sxy, sxx, syy, mean_x, mean_y = (
-        aggregate(y, x) if over is None else aggregate(y, x).over(over) for aggregate in aggregates
-    )
-    both_vary = (sxx > n * _noise(mean_x)) & (syy > n * _noise(mean_y))
-    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
-    return [n.alias("n"), F.when(both_vary, snap_to_zero(corr)).alias("corr")]
+    n: Column
+    sxy: Column
+    sxx: Column
+    syy: Column
+    mean_x: Column
+    mean_y: Column
+
+    @classmethod
+    def of(cls, x: str, y: str) -> Self:
+        """The aggregates that compute them."""
+        aggregates = (F.regr_count, F.regr_sxy, F.regr_sxx, F.regr_syy, F.regr_avgx, F.regr_avgy)
+        return cls(*(aggregate(y, x) for aggregate in aggregates))
 
+    def correlation(self) -> list[Column]:
+        """`n` and `corr`, which is null where either side is constant. Spark's own `corr` fails there."""
+        both_vary = (self.sxx > self.n * _noise(self.mean_x)) & (self.syy > self.n * _noise(self.mean_y))
+        corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), self.sxy / F.sqrt(self.sxx * self.syy)))
+        return [self.n.cast("bigint").alias("n"), F.when(both_vary, snap_to_zero(corr)).alias("corr")]
 
-def covariances(variables: Sequence[str]) -> list[Column]:
-    """Aggregates `covariance`, the variables' matrix as nested arrays, and their `means`."""
-    size = range(len(variables))
-    cells = [[f"covar_pop({variables[min(i, j)]}, {variables[max(i, j)]})" for j in size] for i in size]
-    matrix = ", ".join(f"array({', '.join(row)})" for row in cells)
-    means = ", ".join(f"avg({variable})" for variable in variables)
-    return [F.expr(f"array({matrix}) AS covariance"), F.expr(f"array({means}) AS means")]
+
+def pearson(x: str, y: str, over: WindowSpec | None = None) -> list[Column]:
+    """Aggregates `n` and `corr`, over the rows of a group or window frame that have both values."""
+    moments = CoMoments.of(x, y)
+    return (moments if over is None else CoMoments(*(moment.over(over) for moment in moments))).correlation()
 
 
 def has_variance_left(matrix: Column, variable: Column) -> Column:
-    """Whether a variable of `covariances` still varies in `matrix`, beyond floating-point noise."""
+    """Whether a variable still varies in `matrix`, compared with the columns `covariance` and `means`."""
     original = F.col("covariance")[variable][variable]
     threshold = F.greatest(original * COLLINEAR_TOLERANCE, _noise(F.col("means")[variable]))
     return matrix[variable][variable] > threshold

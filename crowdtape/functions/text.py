@@ -9,6 +9,9 @@ _LINK = r"(?<![^ ])http[^ ]*"
 # From the first to the last character of a white-space-delimited piece that isn't ASCII punctuation.
 _WORD = r"[^\p{IsWhite_Space}\p{Punct}]\P{IsWhite_Space}*[^\p{IsWhite_Space}\p{Punct}]"
 
+# The only letters beyond ASCII that turn into ASCII letters in lower case.
+_LOWERS_TO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of a regular expression, in order."""
@@ -37,7 +40,9 @@ def lower_each(tokens: Column) -> Column:
 
 def plain_tokens(text: Column) -> Column:
     """The runs of ASCII letters and digits, in lower case."""
-    return lower_each(matches(text, r"\p{Alnum}+"))
+    for letter in _LOWERS_TO_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return matches(F.lower(text), r"\p{Alnum}++")
 
 
 def is_all_caps(word: Column) -> Column:

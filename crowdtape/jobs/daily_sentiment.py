@@ -1,7 +1,6 @@
 """A stored table of daily sentiment that follows late changes to old posts and links."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import created_date
 from crowdtape.operators import signals

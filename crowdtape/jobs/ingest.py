@@ -1,6 +1,7 @@
 """Loading posts, comments and prices into a store. What can't be loaded is kept with the reason."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from crowdtape.schemas import (
     STOCKS,
     Table,
 )
+from crowdtape.session import concurrently
 from crowdtape.sources import price_files
 from crowdtape.sources.dumps import read_dump
 from crowdtape.sources.store import Store
@@ -32,8 +34,7 @@ def import_tables(store: Store, source: TableSource, tables: Sequence[Table] = F
     """Make the store's `tables` exact copies of a folder's or database's, whose schemas must match."""
     check_schemas(source, tables)
     with store.transaction() as change:
-        for table in tables:
-            change.replace(table, source.read(table))
+        concurrently(store.spark, *(partial(change.replace, table, source.read(table)) for table in tables))
 
 
 def ingest_posts(store: Store, dump_folder: str, selection: Selection) -> DataFrame:

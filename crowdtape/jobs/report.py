@@ -1,7 +1,7 @@
 """Running the studies on stored tables and publishing their results."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from crowdtape.operators.labelling import Scorers
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import POST_LINKS, POSTS, PRICES, Partition
+from crowdtape.session import concurrently
 from crowdtape.sources.price_files import read_price_files
 from crowdtape.sources.store import Store
 from crowdtape.sources.tables import TableSource
@@ -40,8 +41,8 @@ MAIN_COLUMNS = {
 
 def correlate(
     source: TableSource,
-    price_folder: str | None = None,
     symbols: Sequence[str] | None = None,
+    price_folder: str | None = None,
     label_column: str = settings.TITLE_LABEL,
     periods: Sequence[Period] = settings.CORRELATION_PERIODS,
     window: int = settings.SHORT_WINDOW,
@@ -51,14 +52,30 @@ def correlate(
 
     Prices come from the CSV files in `price_folder`, or else from the source's own table.
     """
-    encoded = signals.encoded_mentions(source.read(POSTS), source.read(POST_LINKS), symbols)
-    prices = _read_prices(source, price_folder)
-    if symbols is not None:
-        prices = prices.where(F.col("symbol").isin(list(symbols)))
-    label_sums = signals.daily_label_sums(encoded)
+    label_sums, prices = _study_inputs(source, symbols, price_folder)
     return sentiment_and_price.correlation(label_sums, prices, label_column, periods, window, method)
 
 
+def correlate_basket(
+    source: TableSource,
+    symbols: Sequence[str],
+    price_folder: str | None = None,
+    label_column: str = settings.TITLE_LABEL,
+    period: Period = settings.PANEL_PERIOD,
+    window: int = settings.SHORT_WINDOW,
+    method: str = "pearson",
+) -> DataFrame:
+    """Like `correlate`, but one matrix for all the symbols, pooled as a basket in the order given."""
+    label_sums, prices = _study_inputs(source, symbols, price_folder)
+    basket = source.spark.range(0, 1, 1, 1).select(
+        F.col("id").alias("basket_id"), F.posexplode(F.lit(list(symbols))).alias("symbol_pos", "symbol")
+    )
+    matrix = sentiment_and_price.pooled_correlation(
+        label_sums, prices, basket, label_column, period, window, method, sentiment_and_price.PANEL_VARIABLES
+    )
+    return matrix.drop("basket_id")
+
+
 def correlate_dumps(
     store: Store, submissions_folder: str, price_folder: str, selection: Selection, scorers: Scorers, tagger: Tagger
 ) -> DataFrame:
@@ -82,17 +99,12 @@ def write_report(source: TableSource, cohorts: DataFrame, output: Store, price_f
     source = source.snapshot() if isinstance(source, Store) else source
     posts, links = source.read(POSTS), source.read(POST_LINKS)
     with output.transaction() as change:
-        label_sums, shares, authors, prices, cohorts = map(
-            change.scratch.save,
-            (
-                signals.daily_label_sums(signals.encoded_mentions(posts, links)),
-                signals.daily_shares(posts, links),
-                signals.daily_authors(signals.mentions(posts, links)),
-                _read_prices(source, price_folder),
-                cohorts,
-            ),
+        prices, cohorts = change.scratch.save_all(_read_prices(source, price_folder), cohorts)
+        label_sums, shares, author_days = change.scratch.save_all(
+            signals.daily_label_sums(signals.encoded_mentions(posts, links)),
+            signals.daily_shares(posts, links),
+            community_size.priced_author_days(signals.daily_authors(signals.mentions(posts, links)), prices),
         )
-        author_days = change.scratch.save(community_size.priced_author_days(authors, prices))
         results = {
             "sentiment_price_correlation": sentiment_and_price.correlation(label_sums, prices),
             "basket_correlation_pooled": sentiment_and_price.pooled_correlation(label_sums, prices, cohorts),
@@ -103,10 +115,12 @@ def write_report(source: TableSource, cohorts: DataFrame, output: Store, price_f
             "post_share_correlation_pooled": community_size.pooled_share_correlation(shares, prices, cohorts),
             "cohort_author_days": community_size.cohort_totals(author_days, cohorts),
             "unique_authors_correlation": community_size.author_correlation(author_days, cohorts),
-            "posters_series": community_size.chart_series(author_days, cohorts),
         }
-        for name, rows in results.items():
-            change.put(name, rows, BY_YEAR if name == "posters_series" else None)
+        concurrently(
+            output.spark,
+            *(partial(change.put, name, rows) for name, rows in results.items()),
+            lambda: change.put("posters_series", community_size.chart_series(author_days, cohorts), BY_YEAR),
+        )
 
 
 def summarise_report(output: Store) -> DataFrame:
@@ -131,5 +145,12 @@ def export_sentiment_series(
     return output.publish(label_column, cohort_sentiment.chart_series(label_sums, cohorts, label_column))
 
 
+def _study_inputs(
+    source: TableSource, symbols: Sequence[str] | None, price_folder: str | None
+) -> tuple[DataFrame, DataFrame]:
+    encoded = signals.encoded_mentions(source.read(POSTS), source.read(POST_LINKS), symbols)
+    return signals.daily_label_sums(encoded), _read_prices(source, price_folder).where(signals.is_among(symbols))
+
+
 def _read_prices(source: TableSource, price_folder: str | None) -> DataFrame:
     return read_price_files(source.spark, price_folder) if price_folder else source.read(PRICES)

@@ -8,9 +8,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdtape.functions.arrays import let, once, total
 from crowdtape.functions.labels import softmax, strongest_label
 from crowdtape.functions.text import mask_links, plain_tokens
-from crowdtape.operators.vocabulary import Vocabulary
+from crowdtape.operators.vocabulary import MAX_INLINE_TOKENS, Vocabulary
 
 MAX_TOKENS = 512
 NULL_TEXT, TOO_LONG, MODEL_ERROR = "null_text", "too_long", "model_error"
@@ -36,28 +37,27 @@ class BagOfWords:
         weights: DataFrame,
         bias: Sequence[float] = (0.0, 0.0, 0.0),
         max_tokens: int | None = MAX_TOKENS,
-        **vocabulary_options: int,
+        max_inline_tokens: int = MAX_INLINE_TOKENS,
     ):
         problem = F.raise_error(F.concat(F.lit("the model needs three logits for the token "), "token"))
-        checked = F.when((F.size("logits") == 3) & (F.size(F.array_compact("logits")) == 3), F.col("logits"))
-        self._vocabulary = Vocabulary(
-            weights.select("token", checked.otherwise(problem).alias("logits")), **vocabulary_options
-        )
+        is_whole = (F.size("logits") == 3) & (F.size(F.array_compact("logits")) == 3)
+        logits = [F.when(is_whole, F.col("logits")[k]).otherwise(problem).alias(f"logit{k}") for k in range(3)]
+        self._vocabulary = Vocabulary(weights.select("token", *logits), max_inline_tokens)
         self.bias = tuple(bias)
         self.max_tokens = max_tokens
 
     def predict(self, rows: DataFrame, text: Column, into: str, truncate: bool) -> DataFrame:
-        looked_up = self._vocabulary.look_up(rows.withColumn("_tokens", plain_tokens(text)), "_tokens", "_entries")
-        entries = F.col("_entries")
-        counted = F.slice(entries, 1, self.max_tokens) if truncate and self.max_tokens else entries
+        def add_up(known: Column) -> Column:
+            return F.array(*(bias + total(known[f"logit{k}"]) for k, bias in enumerate(self.bias)))
 
-        def add(sums: Column, entry: Column) -> Column:
-            logits = entry["logits"]
-            return F.when(entry.isNull(), sums).otherwise(F.array(*(sums[k] + logits[k] for k in range(3))))
+        def prediction(entries: Column) -> Column:
+            counted = F.slice(entries, 1, self.max_tokens) if truncate and self.max_tokens else entries
+            logits = let(F.array_compact(counted), add_up)
+            return F.struct(F.array_size(entries).alias("num_tokens"), logits.alias("logits"))
 
-        logits = F.aggregate(counted, F.lit(list(self.bias)).cast("array<double>"), add)
-        prediction = F.struct(F.array_size(entries).alias("num_tokens"), logits.alias("logits"))
-        return looked_up.select(*rows.columns, prediction.alias(into))
+        tokens = plain_tokens(text)
+        result = once(let(self._vocabulary.entries(tokens), prediction))
+        return self._vocabulary.prepare(rows, tokens).select(*rows.columns, result.alias(into))
 
 
 @dataclass(frozen=True)

@@ -53,9 +53,10 @@ def monthly_sketches(posts: DataFrame, comments: DataFrame, links: DataFrame) ->
     activity = posts.select("id", "author", month_start()).unionByName(
         comments.select(F.col("parent_id").alias("id"), "author", month_start())
     )
-    # Without repeats, a hot thread's comments meet each of its symbols once.
-    linked = activity.dropna().join(links.dropna().distinct(), "id")
-    return linked.groupBy("symbol", "month_start").agg(_author_sketch().alias("sketch"))
+    # Threads are summarised first, so the comments of a hot one aren't repeated for each of its symbols.
+    by_thread = activity.dropna().groupBy("id", "month_start").agg(_author_sketch().alias("sketch"))
+    linked = by_thread.join(links.where(F.isnotnull("symbol")), "id")
+    return linked.groupBy("symbol", "month_start").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def sizes_by_month(sketches: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crowdtape.functions import ranks
-from crowdtape.functions.moments import TIE_DECIMALS, pearson, snap_to_zero
+from crowdtape.functions.moments import TIE_DECIMALS, CoMoments, pearson, snap_to_zero
 from crowdtape.schemas import BIGINT, DOUBLE, INT, columns
 from crowdtape.session import ship_with_tasks
 
@@ -32,46 +32,68 @@ def correlation_matrix(
     """
     if method not in METHODS:
         raise ValueError(f"unknown correlation method {method!r}; choose from {METHODS}")
-    pairs = list(combinations_with_replacement(range(len(variables)), 2))
     if method == "pearson":
-        half = _pearson(rows, keys, variables, pairs)
+        half = _paired(rows, keys, variables).groupBy(*keys, "i", "j").agg(*pearson("x", "y"))
     else:
-        half = _by_ranks(rows, keys, variables, pairs, RANK_METHODS[method])
+        half = _by_ranks(rows, keys, variables, RANK_METHODS[method])
+    return _whole_matrix(half, keys, variables)
 
-    names = F.array(*map(F.lit, variables))
-    return mirrored(half.select(*keys, names[F.col("i")].alias("x"), names[F.col("j")].alias("y"), "n", "corr"))
 
+def weighted_correlation_matrix(
+    rows: DataFrame, keys: Sequence[str], variables: Sequence[str], weight: str
+) -> DataFrame:
+    """The Pearson `correlation_matrix` that the rows would give if each were repeated `weight` times.
 
-def mirrored(half: DataFrame) -> DataFrame:
-    """A whole symmetric matrix from rows that hold each unordered pair `x`, `y` once."""
-    keys = [name for name in half.columns if name not in ("x", "y", "n", "corr")]
-    both_orders = "inline(slice(array(struct(x, y), struct(y AS x, x AS y)), 1, IF(x = y, 1, 2)))"
-    return half.selectExpr(*keys, both_orders, "n", "corr")
+    Spark has no weighted moments. So rows of equal weight are aggregated first, and those few strata are
+    combined: the spread within each, plus that of their means.
+    """
+    cell = [*keys, "i", "j"]
+    strata = _paired(rows, [*keys, weight], variables).groupBy(*cell, weight)
+    moments = strata.agg(*(moment.alias(name) for name, moment in CoMoments.of("x", "y")._asdict().items()))
 
+    mass, whole_cell = F.col("n") * F.col(weight), Window.partitionBy(*cell)
+    centres = {
+        f"centre_{side}": F.try_divide(F.sum(mass * F.col(f"mean_{side}")).over(whole_cell), F.sum(mass).over(whole_cell))
+        for side in "xy"
+    }
 
-def _pearson(
-    rows: DataFrame, keys: Sequence[str], variables: Sequence[str], pairs: list[tuple[int, int]]
-) -> DataFrame:
-    values = F.array(*(F.col(name).cast("double") for name in variables)).alias("values")
-    positions = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in pairs)
+    def spread(a: str, b: str) -> Column:
+        return F.expr(f"sum(`{weight}` * (s{a}{b} + n * (mean_{a} - centre_{a}) * (mean_{b} - centre_{b})))")
+
+    combined = CoMoments(F.sum(mass), spread("x", "y"), spread("x", "x"), spread("y", "y"), *map(F.max, centres))
+    return _whole_matrix(moments.withColumns(centres).groupBy(*cell).agg(*combined.correlation()), keys, variables)
+
+
+def _positions(variables: Sequence[str]) -> list[tuple[int, int]]:
+    """The cells `i` <= `j` of a symmetric matrix."""
+    return list(combinations_with_replacement(range(len(variables)), 2))
+
+
+def _paired(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in variables)
+    cells = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in _positions(variables))
     return (
-        rows.select(*keys, values)
-        .selectExpr(*keys, "values", f"inline(array({positions}))")
+        rows.selectExpr(*keys, f"array({values}) AS values")
+        .selectExpr(*keys, "values", f"inline(array({cells}))")
         .selectExpr(*keys, "i", "j", "values[i] AS x", "values[j] AS y")
-        .groupBy(*keys, "i", "j")
-        .agg(*pearson("x", "y"))
     )
 
 
+def _whole_matrix(half: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    names = F.lit(list(variables))
+    both_orders = "inline(slice(array(struct(x, y), struct(y AS x, x AS y)), 1, IF(i = j, 1, 2)))"
+    named = half.withColumns({"x": names[F.col("i")], "y": names[F.col("j")]})
+    return named.selectExpr(*keys, both_orders, "n", "corr")
+
+
 def _by_ranks(
     rows: DataFrame,
     keys: Sequence[str],
     variables: Sequence[str],
-    pairs: list[tuple[int, int]],
     coefficient: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
     ship_with_tasks(ranks)
-    i, j = np.array(pairs, dtype=np.int32).T
+    i, j = np.array(_positions(variables), dtype=np.int32).T
 
     def correlate(series: pa.Table) -> pa.Table:
         values = np.stack([series[name].to_numpy() for name in variables])

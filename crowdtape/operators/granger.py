@@ -1,13 +1,16 @@
 """Granger causality tests (Granger 1969) for every series of a table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from crowdtape.functions.arrays import let, once
 from crowdtape.functions.distributions import chi2_upper_tail, f_upper_tail
-from crowdtape.functions.moments import covariances, has_variance_left, regress_out, snap_to_zero
+from crowdtape.functions.moments import has_variance_left, regress_out, snap_to_zero
 from crowdtape.operators.partitioning import look_ahead
+from crowdtape.operators.regression import covariance_matrices
 
 STATISTICS = ("f_stat", "f_p", "chi2", "chi2_p", "lr", "lr_p")
 
@@ -42,49 +45,41 @@ def granger_tests(
         look_ahead(series, keys, order_by, stretches, span - 1, piece)
         .selectExpr(*keys, f"`{signal}` AS signal", f"inline(array({named_metrics}))")
         .withColumn("num_lags", F.explode(F.array(*map(F.lit, lags))))
-        .withColumn("is_whole", F.size("signal") > F.col("num_lags"))
     )
-    values = [f"IF(is_whole, get({side}, {k}), NULL)" for side in ("signal", "stretch") for k in range(span)]
-    variables = [f"v{position}" for position in range(len(values))]
-    moments = (
-        observations.withColumns(dict(zip(variables, map(F.expr, values))))
-        .groupBy(*keys, "metric", "num_lags")
-        .agg(F.count_if("is_whole").alias("n"), *covariances(variables))
-    )
-    fits = _fit_both_ways(moments, span)
-    return _statistics(fits).select(*keys, "metric", "num_lags", "signal_is_cause", "n", "status", *STATISTICS)
+    length = F.col("num_lags") + 1
+    observation = F.concat(F.slice("signal", 1, length), F.slice("stretch", 1, length))
+    tests = [*keys, "metric", "num_lags"]
+    moments = covariance_matrices(observations, tests, F.when(F.size("signal") >= length, observation), 2 * span)
+    return _statistics(_fit_both_ways(moments)).select(*tests, "signal_is_cause", "n", "status", *STATISTICS)
+
+
+def _fit_both_ways(moments: DataFrame) -> DataFrame:
+    """The `gain`: by what fraction the effect's residual variance grows without the cause's lags."""
+    p = F.col("num_lags")
+    effect = F.when(F.col("signal_is_cause"), p + 1).otherwise(0)
+    cause, target = p + 1 - effect, effect + p
 
+    def gain(own: Column, both: Column) -> Column:
+        restricted, full = own[target][target], both[target][target]
+        return F.when(has_variance_left(both, target), F.greatest((restricted - full) / full, F.lit(0.0)))
 
-def _fit_both_ways(moments: DataFrame, span: int) -> DataFrame:
-    """The effect's residual variance on its own lags (`restricted`) and with the cause's (`full`)."""
-    p, signal_is_cause = F.col("num_lags"), F.col("signal_is_cause")
-    effect = F.when(signal_is_cause, span).otherwise(0)
-    cause = span - effect
-    target = effect + p
+    fit = let(
+        regress_out(F.col("covariance"), F.sequence(effect, effect + p - 1)),
+        lambda own: let(regress_out(own, F.sequence(cause, cause + p - 1)), partial(gain, own)),
+    )
     return (
-        moments.withColumn("signal_is_cause", F.explode(F.array(F.lit(True), F.lit(False))))
+        moments.withColumn("signal_is_cause", F.explode(F.lit([True, False])))
         .withColumn("df", F.col("n") - 2 * p - 1)
-        .withColumn("own", regress_out(F.col("covariance"), F.sequence(effect, effect + p - 1)))
-        .withColumn("both", regress_out(F.col("own"), F.sequence(cause, cause + p - 1)))
-        .withColumns(
-            {
-                "restricted": F.col("own")[target][target],
-                "full": F.col("both")[target][target],
-                "status": F.when(F.col("df") < 1, "too_short")
-                .when(has_variance_left(F.col("both"), target), "ok")
-                .otherwise("degenerate"),
-            }
-        )
+        .withColumn("gain", once(F.when(F.col("df") >= 1, fit)))
     )
 
 
 def _statistics(fits: DataFrame) -> DataFrame:
     n, p, df, gain = F.col("n"), F.col("num_lags"), F.col("df"), F.col("gain")
-    improvement = F.greatest((F.col("restricted") - F.col("full")) / F.col("full"), F.lit(0.0))
     return (
-        fits.withColumn("gain", F.when(F.col("status") == "ok", improvement))
-        .withColumns(
+        fits.withColumns(
             {
+                "status": F.when(df < 1, "too_short").when(gain.isNull(), "degenerate").otherwise("ok"),
                 "f_stat": snap_to_zero(gain * df / p),
                 "chi2": snap_to_zero(gain * n),
                 "lr": snap_to_zero(F.log1p(gain) * n),

@@ -3,6 +3,8 @@
 Each pass is saved in the shared folder, so plans stay short and a lost executor repeats one pass at most.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,39 +42,59 @@ def _with_smallest_neighbour(neighbours: DataFrame) -> DataFrame:
     return neighbours.join(smallest, "node")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, edges_per_chunk: int = 100_000
+) -> DataFrame:
     """Each `node`, its `incoming` weight and its `rank`, from distinct edges with a positive `weight`.
 
     Nodes without outgoing edges share their rank among all nodes, so the ranks add up to 1. Iteration
-    ends when no rank changes by more than the fraction `tolerance`.
+    ends when no rank changes by more than the fraction `tolerance`. The edges are partitioned once and
+    only ranks travel; a node with more than `edges_per_chunk` edges is spread over several tasks.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.save(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
-    stranded = F.sum(F.when(F.col("outgoing") == 0, F.col("rank")).otherwise(0.0))
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, NULL, weight) AS (node, outgoing, incoming)")
     nodes, facts = scratch.save_and_measure(
-        ends.groupBy("node").agg(
-            F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"), F.lit(1.0).alias("rank")
-        ),
+        ends.groupBy("node")
+        .agg(
+            F.sum("outgoing").alias("outgoing"),
+            F.sum("incoming").alias("incoming"),
+            F.ceil(F.count("outgoing") / edges_per_chunk).alias("chunks"),
+        )
+        .withColumn("key", F.monotonically_increasing_id()),
         size=F.count("*"),
-        stranded=stranded,
+        stranded=F.count_if(F.col("chunks") == 0),
     )
     size = facts["size"]
-    while size and facts.get("change", 1.0) > tolerance:
-        base = 1 - damping + damping * facts["stranded"] / size
-        flows = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-            "target AS node", "rank * weight / outgoing AS flow"
-        )
-        nodes, facts = scratch.save_and_measure(
-            nodes.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("outgoing").alias("outgoing"),
-                F.max("incoming").alias("incoming"),
-                F.max("rank").alias("previous"),
-                (base + damping * F.coalesce(F.sum("flow"), F.lit(0.0))).alias("rank"),
-            ),
-            stranded=stranded,
-            change=F.max(F.abs(F.col("previous") / F.col("rank") - 1)),
-        )
-    return nodes.select("node", "incoming", (F.col("rank") / max(size, 1)).alias("rank"))
+    routes = (
+        edges.join(nodes.selectExpr("node AS target", "key AS destination"), "target")
+        .join(nodes.withColumnRenamed("node", "source"), "source")
+        .selectExpr("key", "pmod(hash(destination), chunks) AS chunk", "destination", "weight / outgoing AS share")
+        .repartition("key", "chunk")
+        .sortWithinPartitions("key", "chunk")
+        .persist()
+    )
+    measures = {
+        "stranded": F.expr("sum(IF(chunks = 0, rank, 0))"),
+        "change": F.expr("max(abs(previous / rank - 1))"),
+    }
+    ranks = nodes.selectExpr("key", "chunks", "1D AS rank")
+    try:
+        while size and facts.get("change", math.inf) > tolerance:
+            base = 1 - damping + damping * facts["stranded"] / size
+            senders = ranks.where("chunks > 0").selectExpr("key", "rank", "explode(sequence(0, chunks - 1)) AS chunk")
+            flows = routes.join(senders, ["key", "chunk"]).selectExpr("destination", "NULL", "NULL", "rank * share")
+            ranks, facts = scratch.save_and_measure(
+                ranks.selectExpr("key", "chunks", "rank", "0D AS flow")
+                .union(flows)
+                .groupBy("key")
+                .agg(
+                    F.max("chunks").alias("chunks"),
+                    F.max("rank").alias("previous"),
+                    (base + damping * F.sum("flow")).alias("rank"),
+                ),
+                **measures,
+            )
+    finally:
+        routes.unpersist()
+    return nodes.join(ranks, "key").select("node", "incoming", (F.col("rank") / max(size, 1)).alias("rank"))

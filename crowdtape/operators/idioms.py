@@ -1,5 +1,6 @@
 """The complete lexicon scorer, which also knows emoticons, idioms and special phrases."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -7,18 +8,8 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions.arrays import let
 from crowdtape.functions.text import is_all_caps, matches
-from crowdtape.operators.lexicon import (
-    BOOST,
-    CAPS_EMPHASIS,
-    ENTRIES,
-    FADE_WITH_DISTANCE,
-    LOWERED,
-    NEGATION,
-    WORDS,
-    LexiconScorer,
-    but_place,
-    contrast,
-)
+from crowdtape.operators.lexicon import BOOST, CAPS_EMPHASIS, FADE_WITH_DISTANCE, NEGATION, LexiconScorer, Wording
+from crowdtape.operators.vocabulary import MAX_INLINE_TOKENS
 
 # The phrases of the published rules: idioms with their valence, and dampeners of two words.
 IDIOMS = {
@@ -38,7 +29,8 @@ NEVER_SO_NEAR, NEVER_SO_FAR = 1.5, 1.25
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 # Sentence punctuation comes off one end of a plain word. Anything else stays, which preserves emoticons.
 _MARKS = r"""(?:[.,;:'"-]|!{1,3}|\?{1,3}|\?!\?!?|!\?!\??)"""
-_PUNCTUATED_WORD = rf"\A(?:{_MARKS}(\P{{Punct}}{{2,}})|(\P{{Punct}}{{2,}}){_MARKS})\z"
+_INK, _PLAIN_WORD = r"\P{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{Punct}]{2,}+"
+_PIECE = rf"(?:{_MARKS}(?={_PLAIN_WORD}(?!{_INK})))?({_PLAIN_WORD}(?={_MARKS}?(?!{_INK}))|{_INK}{{2,}}+){_INK}*+"
 
 
 class IdiomScorer(LexiconScorer):
@@ -50,36 +42,31 @@ class IdiomScorer(LexiconScorer):
     it, provided that at least three words precede. A repeated word counts as at its first occurrence.
     """
 
-    def __init__(self, lexicon: DataFrame, idioms: Mapping[str, float] = IDIOMS, **vocabulary_options: int):
-        super().__init__(lexicon, **vocabulary_options)
-        self._idioms = F.create_map(*(F.lit(part) for idiom in idioms.items() for part in idiom)).cast(
-            "map<string, double>"
-        )
+    def __init__(
+        self, lexicon: DataFrame, max_inline_tokens: int = MAX_INLINE_TOKENS, idioms: Mapping[str, float] = IDIOMS
+    ):
+        super().__init__(lexicon, max_inline_tokens)
+        self._idioms = F.from_json(F.lit(json.dumps(dict(idioms))), "map<string, double>")
 
     def _split(self, text: Column) -> Column:
-        pieces = matches(text, r"\P{IsWhite_Space}{2,}")
-        return F.transform(pieces, lambda piece: F.regexp_replace(piece, _PUNCTUATED_WORD, "$1$2"))
-
-    def _valences(self) -> Column:
-        def in_context(entry: Column, place: Column, text: Column) -> Column:
-            def at(first: Column) -> Column:
-                word = _Word(first, text["caps_stand_out"], self._idioms)
-                return word.valence() * contrast(place, text["but_place"])
+        return matches(text, _PIECE, 1)
 
-            first_place = (F.array_position(WORDS, F.col(WORDS)[place]) - 1).cast("int")
-            return F.when(entry["valence"].isNotNull(), let(first_place, at))
+    def _caps_stand_out(self, text: Column, written: Column) -> Column:
+        return F.exists(written, lambda word: ~is_all_caps(word))
 
-        facts = F.struct(F.exists(WORDS, lambda word: ~is_all_caps(word)).alias("caps_stand_out"), but_place())
-        return let(facts, lambda text: F.transform(ENTRIES, lambda entry, place: in_context(entry, place, text)))
+    def _in_context(self, wording: Wording, place: Column, valence: Column) -> Column:
+        first_place = (F.array_position(wording.written, wording.written[place]) - 1).cast("int")
+        return let(first_place, lambda first: _Word(wording, first, self._idioms).valence())
 
 
 class _Word:
     """Expressions about the lexicon word at `place` and the words at some offset from it."""
 
-    def __init__(self, place: Column, caps_stand_out: Column, idioms: Column):
-        self._place, self._caps_stand_out, self._idioms = place, caps_stand_out, idioms
+    def __init__(self, wording: Wording, place: Column, idioms: Column):
+        self._place, self._caps_stand_out, self._idioms = place, wording.caps_stand_out, idioms
         self._written, self._lowered, self._entry = (
-            {offset: F.get(array, place + offset) for offset in range(-3, 3)} for array in (WORDS, LOWERED, ENTRIES)
+            {offset: F.get(array, place + offset) for offset in range(-3, 3)}
+            for array in (wording.written, wording.lowered, wording.entries)
         )
 
     def valence(self) -> Column:
@@ -108,7 +95,7 @@ class _Word:
 
     def _modified(self, valence: Column, distance: int, fade: float) -> Column:
         earlier = self._entry[-distance]
-        boost = F.when(earlier["boost"] != 0, earlier["boost"] * BOOST + self._caps_emphasis(-distance))
+        boost = F.when(earlier["boost"] != 0, earlier["boost"] + self._caps_emphasis(-distance))
         factor = F.when(earlier["negates"] | self._lowered[-distance].contains("n't"), NEGATION).otherwise(1.0)
         never_so = (self._written[-distance] == "never") & self._written[1 - distance].isin("so", "this")
         if distance == 2:

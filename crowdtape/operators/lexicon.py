@@ -3,16 +3,17 @@
 The rules are array expressions over each text's words: they run in the JVM and need no shuffle.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.functions.arrays import let, total
+from crowdtape.functions.arrays import let, once, total
 from crowdtape.functions.labels import strongest_label
 from crowdtape.functions.moments import ZERO_TOLERANCE
 from crowdtape.functions.text import is_all_caps, lower_each, words
-from crowdtape.operators.vocabulary import Vocabulary
+from crowdtape.operators.vocabulary import MAX_INLINE_TOKENS, Vocabulary
 
 # The empirical weights of the published rules.
 CAPS_EMPHASIS = 0.733
@@ -24,111 +25,118 @@ PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 SHARE_DECIMALS = 3
 
-TEXT, WORDS, LOWERED, ENTRIES = "_lexicon_text", "_lexicon_words", "_lexicon_lowered", "_lexicon_entries"
+_TEXT, _WEIGHTS = "_lexicon_text", "_lexicon_weights"
+
+
+class Wording(NamedTuple):
+    """A text's words as `written`, `lowered`, and as lexicon `entries`, and whether capitals stand out."""
+
+    written: Column
+    lowered: Column
+    entries: Column
+    caps_stand_out: Column
 
 
 class LexiconScorer:
     """Scores texts with a table of `token`, `kind` (word, booster, dampener or negator) and `valence`."""
 
-    def __init__(self, lexicon: DataFrame, **vocabulary_options: int):
+    def __init__(self, lexicon: DataFrame, max_inline_tokens: int = MAX_INLINE_TOKENS):
         kind = F.col("kind")
         entries = lexicon.select(
             "token",
             "valence",
-            F.when(kind == "booster", 1).when(kind == "dampener", -1).otherwise(0).alias("boost"),
+            F.when(kind == "booster", BOOST).when(kind == "dampener", -BOOST).otherwise(0.0).alias("boost"),
             (kind == "negator").alias("negates"),
         )
-        self._vocabulary = Vocabulary(entries, **vocabulary_options)
+        self._vocabulary = Vocabulary(entries, max_inline_tokens)
 
     def score(self, rows: DataFrame, text: Column | str, into: str) -> DataFrame:
         """Add the struct `into`: the `neg`, `neu` and `pos` shares of the text, and its `label`.
 
         A null text gives nulls; a text without words has shares of 0 and is neutral.
         """
-        split = (
-            rows.withColumn(TEXT, F.col(text) if isinstance(text, str) else text)
-            .withColumn(WORDS, self._split(F.col(TEXT)))
-            .withColumn(LOWERED, lower_each(F.col(WORDS)))
-        )
-        looked_up = self._vocabulary.look_up(split, LOWERED, ENTRIES)
-        return looked_up.select(*rows.columns, self._sentiment.alias(into))
+        texts = rows.withColumn(_TEXT, F.col(text) if isinstance(text, str) else text)
+        scored = self._vocabulary.prepare(texts, lower_each(self._split(F.col(_TEXT))))
+        for step in self._steps:
+            scored = scored.withColumn(_WEIGHTS, step)
+        return scored.select(*rows.columns, F.col(_WEIGHTS).alias(into))
 
     def _split(self, text: Column) -> Column:
         return words(text)
 
-    def _valences(self) -> Column:
-        """The valence of each word in its context; null or 0 for neutral words."""
-        entries = F.col(ENTRIES)
+    def _caps_stand_out(self, text: Column, written: Column) -> Column:
+        return text.rlike(r"\p{IsLowercase}")
 
-        def in_context(entry: Column, place: Column, text: Column) -> Column:
-            valence = entry["valence"]
-            shouted = text["has_lower_case"] & is_all_caps(F.col(WORDS)[place])
-            adjusted = F.when(shouted, valence + CAPS_EMPHASIS * F.signum(valence)).otherwise(valence)
-            for distance, fade in enumerate(FADE_WITH_DISTANCE, start=1):
-                adjusted = _modified(adjusted, F.get(entries, place - distance), fade)
-            return F.when(valence != 0, adjusted * contrast(place, text["but_place"]))
+    def _in_context(self, wording: Wording, place: Column, valence: Column) -> Column:
+        """The valence of the word at `place`, given its capitals and the three words before it."""
 
-        facts = F.struct(F.col(TEXT).rlike(r"\p{IsLowercase}").alias("has_lower_case"), but_place())
-        return let(facts, lambda text: F.transform(entries, lambda entry, place: in_context(entry, place, text)))
-
-    @cached_property
-    def _sentiment(self) -> Column:
-        return let(F.filter(self._valences(), lambda valence: valence != 0), _sentiment_of)
+        def modify(v: Column, distance: Column) -> Column:
+            earlier = F.get(wording.entries, place - distance)
+            boosted = v + F.signum(v) * (earlier["boost"] * F.lit(list(FADE_WITH_DISTANCE))[distance - 1])
+            return F.when(earlier.isNull(), v).when(earlier["negates"], v * NEGATION).otherwise(boosted)
 
+        is_shouted = wording.caps_stand_out & is_all_caps(wording.written[place])
+        own = F.when(is_shouted, valence + CAPS_EMPHASIS * F.signum(valence)).otherwise(valence)
+        return F.aggregate(F.lit([1, 2, 3]), own, modify)
 
-def but_place() -> Column:
-    """The place of the text's first "but", counted from 0; -1 without one."""
-    return (F.array_position(LOWERED, "but") - 1).alias("but_place")
+    def _weigh(self, written: Column, lowered: Column, facts: Column) -> Column:
+        """What the negative, neutral and positive words weigh: 1 each, plus the size of their valence."""
+        wording = Wording(written, lowered, facts["entries"], facts["caps_stand_out"])
 
+        def adjusted(entry: Column, place: Column) -> Column:
+            valence = self._in_context(wording, place, entry["valence"]) * _contrast(place, facts["but"])
+            return F.when(entry["valence"].isNotNull(), valence)
 
-def contrast(place: Column, but: Column) -> Column:
-    """The weight of a word: what follows a "but" outweighs what came before it."""
-    return F.when(but < 0, 1.0).when(place < but, BEFORE_BUT).when(place > but, AFTER_BUT).otherwise(1.0)
-
+        def add_up(valences: Column) -> Column:
+            return F.struct(
+                total(F.filter(valences, lambda v: v < 0), lambda v: 1 - v).alias("neg"),
+                (F.array_size(written) - F.array_size(valences)).alias("neu"),
+                total(F.filter(valences, lambda v: v > 0), lambda v: v + 1).alias("pos"),
+            )
 
-def _modified(valence: Column, earlier: Column, fade: float) -> Column:
-    """A valence as an earlier word's entry negates, boosts or dampens it."""
-    boost = F.coalesce(earlier["boost"], F.lit(0)) * (BOOST * fade)
-    return let(valence, lambda v: F.when(earlier["negates"], v * NEGATION).otherwise(v + F.signum(v) * boost))
+        return let(F.filter(F.transform(wording.entries, adjusted), lambda v: v != 0), add_up)
 
+    @cached_property
+    def _steps(self) -> list[Column]:
+        """From the text to its weights, to those with emphasis, to the result. Built once for all batches."""
+        text, weights = F.col(_TEXT), F.col(_WEIGHTS)
 
-def _sentiment_of(valences: Column) -> Column:
-    """Shares and label from the non-zero valences. Each counts for 1 more than it is, a neutral word for 1."""
-    weights = F.struct(
-        total(valences, lambda v: F.when(v < 0, 1 - v).otherwise(0.0)).alias("neg"),
-        (F.size(WORDS) - F.size(valences)).alias("neu"),
-        total(valences, lambda v: F.when(v > 0, v + 1).otherwise(0.0)).alias("pos"),
-        _punctuation_emphasis(F.col(TEXT)).alias("emphasis"),
-    )
-    return let(let(let(weights, _with_emphasis), _as_shares), _with_label)
-
+        def weigh(written: Column, lowered: Column) -> Column:
+            facts = F.struct(
+                self._vocabulary.entries(lowered).alias("entries"),
+                self._caps_stand_out(text, written).alias("caps_stand_out"),
+                (F.array_position(lowered, "but") - 1).alias("but"),
+            )
+            return let(facts, lambda known: self._weigh(written, lowered, known))
 
-def _punctuation_emphasis(text: Column) -> Column:
-    def count(mark: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+        weighed = let(self._split(text), lambda written: let(lower_each(written), partial(weigh, written)))
+        return [once(weighed), _emphasised(weights, text), _sentiment(weights)]
 
-    def for_questions(marks: Column) -> Column:
-        return F.when(marks <= 1, 0.0).when(marks <= 3, marks * PER_QUESTION).otherwise(MANY_QUESTIONS)
 
-    return F.least(count("!"), F.lit(MAX_EXCLAMATIONS)) * PER_EXCLAMATION + for_questions(count("?"))
+def _emphasised(weights: Column, text: Column) -> Column:
+    """The weights after the stronger side has gained from exclamation and question marks."""
+    emphasis = _punctuation_emphasis(text)
 
+    def gain(side: str, other: str) -> Column:
+        return (weights[side] + (weights[side] > weights[other] + ZERO_TOLERANCE).cast("int") * emphasis).alias(side)
 
-def _with_emphasis(weights: Column) -> Column:
-    neg, pos = weights["neg"], weights["pos"]
+    return F.struct(gain("neg", "pos"), weights["neu"].alias("neu"), gain("pos", "neg"))
 
-    def emphasised(side: Column, other: Column) -> Column:
-        return F.when(side > other + ZERO_TOLERANCE, side + weights["emphasis"]).otherwise(side)
 
-    return F.array(emphasised(neg, pos), weights["neu"], emphasised(pos, neg))
+def _sentiment(weights: Column) -> Column:
+    # Any word weighs at least 1, so this only changes the divisor of a text without words.
+    divisor = F.greatest(weights["neg"] + weights["neu"] + weights["pos"], F.lit(1.0))
+    shares = {side: weights[side] / divisor for side in ("neg", "neu", "pos")}
+    label = strongest_label(*(F.floor(share * 10**SHARE_DECIMALS + 0.5) for share in shares.values()))
+    return F.struct(*(share.alias(side) for side, share in shares.items()), label.alias("label"))
 
 
-def _as_shares(weights: Column) -> Column:
-    # Any word weighs at least 1, so this only changes the divisor of a text without words.
-    divisor = F.greatest(weights[0] + weights[1] + weights[2], F.lit(1.0))
-    return F.when(weights[0].isNotNull(), F.array(*(weights[k] / divisor for k in range(3))))
+def _contrast(place: Column, but: Column) -> Column:
+    """The weight of a word: what follows the text's first "but" outweighs what came before it."""
+    return F.when(but < 0, 1.0).when(place < but, BEFORE_BUT).when(place > but, AFTER_BUT).otherwise(1.0)
 
 
-def _with_label(shares: Column) -> Column:
-    neg, neu, pos = (shares[k] for k in range(3))
-    label = strongest_label(*(F.floor(share * 10**SHARE_DECIMALS + 0.5) for share in (neg, neu, pos)))
-    return F.struct(neg.alias("neg"), neu.alias("neu"), pos.alias("pos"), label.alias("label"))
+def _punctuation_emphasis(text: Column) -> Column:
+    exclamations, questions = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark))) for mark in "!?")
+    doubt = F.when(questions <= 1, 0.0).when(questions <= 3, questions * PER_QUESTION).otherwise(MANY_QUESTIONS)
+    return F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) * PER_EXCLAMATION + doubt

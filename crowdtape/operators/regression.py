@@ -8,13 +8,34 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtape.functions.moments import covariances, has_variance_left, regress_out, snap_to_zero
+from crowdtape.functions.arrays import once
+from crowdtape.functions.moments import has_variance_left, regress_out, snap_to_zero
 
 _MAX_NEWTON_PASSES = 100
 # Newton's method doubles the correct digits with each step, so one this small leaves about its square.
 _LAST_STEP = 1e-6
 
 
+def covariance_matrices(rows: DataFrame, keys: Sequence[str], observation: Column, size: int) -> DataFrame:
+    """Per group, the `n`, `means` and `covariance` matrix of an array of up to `size` variables.
+
+    Null observations are skipped. Each matrix row is aggregated as a group of its own, which keeps the
+    generated code small enough for the JVM to compile.
+    """
+    covariances = ", ".join(f"covar_pop(value, get(observation, {j}))" for j in range(size))
+    matrix_rows = (
+        rows.select(*keys, once(observation).alias("observation"))
+        .selectExpr("*", "posexplode_outer(observation) AS (i, value)")
+        .groupBy(*keys, "i")
+        .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.expr(f"array({covariances}) AS cells"))
+    )
+    return (
+        matrix_rows.groupBy(*keys)
+        .agg(F.max("n").alias("n"), F.expr("sort_array(collect_list(IF(n > 0, struct(i, mean, cells), NULL))) AS m"))
+        .selectExpr(*keys, "n", "m.mean AS means", "m.cells AS covariance")
+    )
+
+
 def least_squares(rows: DataFrame, keys: Sequence[str], target: str, features: Sequence[str]) -> DataFrame:
     """One linear model per group: `n`, `intercept`, `b_<feature>` and `r2`. The columns must have no nulls.
 
@@ -27,8 +48,7 @@ def least_squares(rows: DataFrame, keys: Sequence[str], target: str, features: S
     r2 = F.when(has_variance_left(covariance, F.lit(y)), snap_to_zero(1 - solved[y][y] / covariance[y][y]))
     solution = regress_out(covariance, F.sequence(F.lit(0), F.lit(y - 1)))
     return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("n"), *covariances([*features, target]))
+        covariance_matrices(rows, keys, F.array(*features, target), y + 1)
         .withColumn("solved", F.when(F.col("n") > y + 1, solution))
         .withColumns({"intercept": intercept, **slopes, "r2": r2})
         .select(*keys, "n", "intercept", *slopes, "r2")

@@ -17,11 +17,15 @@ from crowdtape.schemas import POST_LABELS, label_columns
 SYMBOL_DAY = ["symbol", "created_date"]
 
 
+def is_among(symbols: Sequence[str] | None) -> Column:
+    """Whether a row has one of `symbols`, or any symbol at all if none are given."""
+    return F.col("symbol").isNotNull() if symbols is None else F.col("symbol").isin(list(symbols))
+
+
 def mentions(posts: DataFrame, links: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
     """One row for each link to a stored post, repeats included, optionally for some symbols only."""
-    wanted = F.col("symbol").isNotNull() if symbols is None else F.col("symbol").isin(list(symbols))
     facts = posts.select("id", "author", "created_at", created_date(), *POST_LABELS)
-    return links.where(wanted).join(facts, "id")
+    return links.where(is_among(symbols)).join(facts, "id")
 
 
 def encoded_mentions(

@@ -36,27 +36,31 @@ class Vocabulary:
             bucket_type = MapType(STRING, self._entries.schema["entry"].dataType)
             self._buckets = F.from_json(F.lit(json.dumps(buckets)), ArrayType(bucket_type))
 
-    def look_up(self, rows: DataFrame, tokens: str, entries: str) -> DataFrame:
-        """Add the array `entries`: for each element of the array `tokens` its entry, or null."""
-        if self._buckets is None:
-            return self._join(rows, tokens, entries)
-        return rows.withColumn(entries, F.transform(tokens, lambda token: self._entry(token)))
-
-    def _entry(self, token: Column) -> Column:
-        return self._buckets[(F.crc32(token.cast("binary")) % self._num_buckets).cast("int")][token]
+    def prepare(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        """The rows, ready for `entries(tokens)`. They may gain working columns.
 
-    def _join(self, rows: DataFrame, tokens: str, entries: str) -> DataFrame:
-        """Look up each distinct text once. Adaptive execution splits the joins on common tokens and texts."""
-        keyed = rows.withColumn("_digest", F.sha2(F.to_json(tokens), 256))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"]
+        A large vocabulary is joined to each distinct text once. Adaptive execution splits the joins on
+        common tokens and on texts with many copies.
+        """
+        if self._buckets is not None:
+            return rows
+        keyed = rows.withColumn("_tokens", tokens).withColumn("_digest", F.sha2(F.to_json("_tokens"), 256))
         found = (
-            keyed.select("_digest", tokens)
+            keyed.select("_digest", "_tokens")
             .dropDuplicates(["_digest"])
-            .select("_digest", F.posexplode(tokens).alias("place", "token"))
+            .select("_digest", F.posexplode("_tokens").alias("place", "token"))
             .join(self._entries, "token", "left")
             .groupBy("_digest")
-            .agg(in_order.alias(entries))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"].alias("_entries"))
         )
-        no_entries = F.when(F.col(tokens).isNotNull(), F.array())
-        joined = keyed.join(materialize(found), "_digest", "left")
-        return joined.withColumn(entries, F.coalesce(entries, no_entries)).drop("_digest")
+        return keyed.join(materialize(found), "_digest", "left")
+
+    def entries(self, tokens: Column) -> Column:
+        """For each element of the array `tokens` its entry, or null."""
+        if self._buckets is None:
+            return F.coalesce("_entries", F.when(tokens.isNotNull(), F.array()))
+
+        def entry(token: Column) -> Column:
+            return self._buckets[F.crc32(token.cast("binary")) % self._num_buckets][token]
+
+        return F.transform(tokens, entry)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from crowdtape.functions.text import count_links, mask_links
 from crowdtape.jobs import labels, training
 from crowdtape.operators import labelling
-from crowdtape.operators.classifier import BagOfWords, Classifier
 from crowdtape.operators.idioms import IdiomScorer
 from crowdtape.operators.lexicon import LexiconScorer
 from crowdtape.operators.ordering import number_rows
@@ -14,8 +13,7 @@ from crowdtape.operators.partitioning import spread
 from crowdtape.plans.inputs import Inputs
 from crowdtape.schemas import COMMENT_LABELS, COMMENTS, LABEL_FAILURES, POST_LABELS, POST_TEXTS, POSTS
 from crowdtape.sources.archive import restore_class_file
-from crowdtape.sources.class_names import class_order, read_class_file
-from crowdtape.sources.scorers import load_scorers
+from crowdtape.sources.scorers import load_classifier, load_scorers
 
 
 def mask_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +39,8 @@ def lexicon_sentiment_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's probabilities and label for every comment, or why it has none."""
     data = Inputs(spark, data_dir)
-    classes = class_order(read_class_file(spark, restore_class_file(data.class_names)))
-    scored = Classifier(BagOfWords(data.model_weights), classes).score(spread(data.comments, "id"), "body", "verdict")
+    classifier = load_classifier(data, class_file=restore_class_file(data.class_names))
+    scored = classifier.score(spread(data.comments, "id"), "body", "verdict")
     return scored.select("id", "verdict.*").drop("over_long")
 
 

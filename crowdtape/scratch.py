@@ -4,13 +4,14 @@ Writing a result and reading it back cuts its lineage, survives the loss of exec
 optimizer its true size, so that joins against it are broadcast only when it is small.
 """
 
+from functools import partial
 from itertools import count
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from crowdtape.session import shared_folder
 from crowdtape.files import TemporaryFolder
+from crowdtape.session import concurrently, shared_folder
 
 
 class Scratch:
@@ -38,6 +39,10 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def save_all(self, *tables: DataFrame) -> list[DataFrame]:
+        """`save` several independent tables at the same time."""
+        return concurrently(tables[0].sparkSession, *(partial(self.save, rows) for rows in tables))
+
     def save_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like `save`, also returning aggregates of the rows, taken while they are written."""
         observation = Observation()

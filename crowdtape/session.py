@@ -1,9 +1,13 @@
-"""Spark sessions, and the shared folder where jobs keep intermediate tables."""
+"""Spark sessions and what jobs need from them."""
 
 import tempfile
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from types import ModuleType
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +38,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, for the block only, those of the settings that the user has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(settings[key]))
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent Spark actions, submitted together so that small ones leave no core idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a module's code along with the tasks that call it, so executors need no copy of crowdtape."""
     cloudpickle.register_pickle_by_value(module)

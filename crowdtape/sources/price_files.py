@@ -1,14 +1,15 @@
 """Daily price files: one `<symbol>_us_d.csv` for each symbol, with a header line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crowdtape.files import listing_in_bulk
+from crowdtape.functions.text import after_prefix
 from crowdtape.schemas import PRICE_FIELDS, PRICES
 
 HEADER = "Date,Open,High,Low,Close,Volume"
 
-# A price file, or a folder `file_name=<name>` of parts with a header each, as Spark writes them.
-_FILE_NAME = r"/(?:file_name=(?=[^/]*/[^/]*$)|(?=[^/]*$))([a-z]+_us_d\.csv)(?:/|$)"
+_FILE_NAME = r"\A[a-z]+_us_d\.csv\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2},"
 _VALUES = r"\A[^,]*(,([0-9]+(\.[0-9]+)?)?){4},[0-9]{0,18}\z"
 
@@ -19,15 +20,16 @@ def read_price_lines(spark: SparkSession, folder: str) -> DataFrame:
     A good line has a bar's columns; a bad one has its text in `line` and the `reason`. The files are
     read as text because Spark's CSV reader accepts what the format doesn't, such as signs and quotes.
     """
+    with listing_in_bulk(spark):
+        text = spark.read.text(folder, recursiveFileLookup=True)
     lines = (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .select(
-            F.regexp_extract("_metadata.file_path", _FILE_NAME, 1).alias("file_name"),
+        text.select(
+            _file_name(F.col("_metadata.file_path")).alias("file_name"),
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
         )
-        .where(F.col("file_name") != "")
+        .where(F.col("file_name").rlike(_FILE_NAME))
         .withColumn("scan_order", F.monotonically_increasing_id())
     )
     # Lines are numbered within a block of a file, so a long file is still shared among tasks.
@@ -57,6 +59,12 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return latest_bars(read_price_lines(spark, folder))
 
 
+def _file_name(path: Column) -> Column:
+    """A file's name. Spark writes a file as a folder `file_name=<name>` of parts, each with a header."""
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.coalesce(after_prefix(folder, "file_name="), F.substring_index(path, "/", -1))
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     line, fields = F.col("line"), F.col("fields")
     typed = {

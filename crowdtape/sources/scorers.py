@@ -4,17 +4,21 @@ from crowdtape.operators.classifier import BagOfWords, Classifier, TextModel
 from crowdtape.operators.labelling import Scorers
 from crowdtape.operators.lexicon import LexiconScorer
 from crowdtape.schemas import CLASS_NAMES, LEXICON, MODEL_WEIGHTS
-from crowdtape.sources.class_names import class_order
+from crowdtape.sources.class_names import class_order, read_class_file
 from crowdtape.sources.tables import TableSource
 
 
-def load_classifier(source: TableSource, model: TextModel | None = None) -> Classifier:
-    """The classifier of a source's `class_names`, with `model` or else that of its `model_weights`."""
-    return Classifier(model or BagOfWords(source.read(MODEL_WEIGHTS)), class_order(source.read(CLASS_NAMES)))
+def load_classifier(source: TableSource, model: TextModel | None = None, class_file: str | None = None) -> Classifier:
+    """The classifier of a source's `model_weights` and `class_names`, unless a model or class file is given."""
+    class_lines = read_class_file(source.spark, class_file) if class_file else source.read(CLASS_NAMES)
+    return Classifier(model or BagOfWords(source.read(MODEL_WEIGHTS)), class_order(class_lines))
 
 
 def load_scorers(
-    source: TableSource, model: TextModel | None = None, rules: type[LexiconScorer] = LexiconScorer
+    source: TableSource,
+    model: TextModel | None = None,
+    class_file: str | None = None,
+    rules: type[LexiconScorer] = LexiconScorer,
 ) -> Scorers:
     """Both scorers. `rules` is the kind of lexicon scorer to run on the source's `lexicon`."""
-    return Scorers(rules(source.read(LEXICON)), load_classifier(source, model))
+    return Scorers(rules(source.read(LEXICON)), load_classifier(source, model, class_file))

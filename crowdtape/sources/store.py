@@ -11,6 +11,7 @@ a second one fails when it tries to publish.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,11 +24,17 @@ from pyspark.sql.types import StructType
 
 from crowdtape.operators.partitioning import absent_from, spread
 from crowdtape.schemas import Partition, Table
-from crowdtape.files import FileSystem
+from crowdtape.files import FileSystem, listing_in_bulk
 from crowdtape.scratch import Scratch
+from crowdtape.session import preferring
 
 Edit = Callable[[DataFrame], DataFrame]
 
+log = logging.getLogger(__name__)
+
+# Few bytes can still be hundreds of files, which shouldn't all be left to one task.
+_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class Snapshot:
     """The tables of a store as of one version. `progress` holds the marks that jobs resume from."""
@@ -60,7 +67,8 @@ class Snapshot:
         if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        with listing_in_bulk(self.spark):
+            return self.spark.read.schema(schema).parquet(*folders)
 
     def kept_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows that no job has rewritten since an earlier version."""
@@ -183,7 +191,8 @@ class Transaction(Snapshot):
             rows = rows.withColumn(partition.name, F.expr(partition.expression))
             # Rebalancing gives a quiet day one file and splits a crowded one over many tasks.
             rows = rows if clustered else rows.hint("rebalance", partition.name)
-            rows.write.partitionBy(partition.name).parquet(target)
+            with preferring(self.spark, _MANY_SMALL_FILES):
+                rows.write.partitionBy(partition.name).parquet(target)
             written = self._store.files.glob(f"{target}/{partition.name}=*")
         else:
             rows.write.parquet(target)
@@ -238,6 +247,22 @@ class Store:
             draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
             self.files.write(draft, json.dumps({"tables": change.tables, "progress": change.progress}).encode())
             self.files.rename(draft, self._version_file(change.version))
+        log.info("published version %d of %s", change.version, self.root)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the latest versions lists, which an operator may remove.
+
+        Ask only while no job is writing, and keep the versions that readers or incremental jobs still need.
+        """
+        latest = self.snapshot().version
+        kept = (self.snapshot(version) for version in range(max(latest - keep_versions, 0) + 1, latest + 1))
+        used = {folder for snapshot in kept for table in snapshot.tables.values() for folder in table["folders"]}
+        split_writes = set(map(dirname, used))
+        unused = []
+        for write in self.files.glob(f"{self.root}/[!_]*/{'[0-9]' * 10}-*"):
+            folders = self.files.glob(f"{write}/*=*") if write in split_writes else [write]
+            unused += [folder for folder in folders if folder not in used]
+        return unused
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"

@@ -1,13 +1,13 @@
 """What the streaming jobs share: exactly-once batches, first arrivals, and running totals."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtape.schemas import Table
+from crowdtape.session import preferring
 from crowdtape.sources.store import Store, Transaction
 
 # No record is ever too late, so state has no watermark to expire by and is kept on disk, not on the heap.
@@ -44,23 +44,10 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(store.spark, _STATE_ON_DISK):
+    with preferring(store.spark, _STATE_ON_DISK):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the user left unset, just while a query starts and copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def with_arrival_marks(records: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """A stream of dumped records, plus a marker row in the batch in which a key first shows up.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtape import settings
-from crowdtape.operators.correlation import correlation_matrix
+from crowdtape.operators.correlation import correlation_matrix, weighted_correlation_matrix
 from crowdtape.operators.ordering import exact_median
 from crowdtape.operators.prices import (
     ROLLING_FIELDS,
@@ -54,8 +54,21 @@ def pooled_shares(
 def pooled_share_correlation(
     shares: DataFrame, prices: DataFrame, cohorts: DataFrame, window: int = settings.SHORT_WINDOW
 ) -> DataFrame:
-    """Per basket and cohort, the correlation matrix of `pooled_shares`."""
-    return correlation_matrix(pooled_shares(shares, prices, cohorts, window), BASKET_COHORT, SHARE_VARIABLES)
+    """Per basket and cohort, the correlation matrix of `pooled_shares`, without listing its pairs of symbols.
+
+    A correlation sees only the count, mean and variance of a day's shares. Two values, one standard
+    deviation on either side of the mean and each of half the weight, have the same.
+    """
+    share = "post_percentage"
+    days = (
+        shares.join(cohorts, "symbol")
+        .groupBy(*BASKET_COHORT, "created_date")
+        .agg((F.count("*") / 2).alias("weight"), F.avg(share).alias("mean"), F.stddev_pop(share).alias("deviation"))
+    )
+    bars = with_pooled_forward_means(prices, cohorts, window, BASKET_COHORT)
+    joined = beside_pooled_bars(days, bars, BASKET_COHORT).repartition(*BASKET_COHORT, "price_symbol")
+    stand_ins = joined.withColumn(share, F.expr("explode(array(mean - deviation, mean + deviation))"))
+    return weighted_correlation_matrix(stand_ins, BASKET_COHORT, SHARE_VARIABLES, "weight")
 
 
 def priced_author_days(authors: DataFrame, prices: DataFrame, window: int = settings.SHORT_WINDOW) -> DataFrame:

@@ -122,7 +122,10 @@ def correlation(
         .dropna(subset="period_start")
     )
     series = ["symbol", "period_start"]
-    return correlation_matrix(days.repartition(*series), series, PANEL_VARIABLES, method)
+    # A volume can be huge beside its spread. Counted from the series' lowest, it loses no digits.
+    lowest = {name: F.min(name).over(Window.partitionBy(*series)) for name in ("volume", "rolling_volume")}
+    rebased = days.withColumns({name: F.col(name) - base for name, base in lowest.items()})
+    return correlation_matrix(rebased, series, PANEL_VARIABLES, method)
 
 
 def pooled_correlation(
@@ -198,8 +201,8 @@ def pooled_causality(
     """Granger tests on each basket's pooled panel, where a lag is often another symbol on the same day."""
     days = _complete(pooled_panel(label_sums, prices, cohorts, label_column, period, window))
     order = ["created_date", "symbol_pos", "price_symbol"]
-    week = F.trunc("created_date", "week")
-    tests = granger_tests(days, ["basket_id"], order, "score", PRICE_FIELDS, [lag], piece=week)
+    month = F.trunc("created_date", "month")
+    tests = granger_tests(days, ["basket_id"], order, "score", PRICE_FIELDS, [lag], piece=month)
     return tests.select("basket_id", _direction(), "metric", "n", "status", *STATISTICS)
 
 

@@ -1,16 +1,19 @@
 """Helpers for building small tables and comparing results."""
 
-import importlib
-import inspect
+import json
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from crowdtape import plans, schemas
+from crowdtape import schemas
 
 INPUT_TABLES = (
     schemas.RAW_SUBMISSIONS,
@@ -29,16 +32,27 @@ INPUT_TABLES = (
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def ready_made_queries() -> tuple[dict[str, Callable[[SparkSession, str], DataFrame]], dict[str, str]]:
-    """Every query of `crowdtape.plans` by name, and the SQL of those that have one."""
-    queries, statements = {}, {}
-    for found in pkgutil.iter_modules(plans.__path__, "crowdtape.plans."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            if isinstance(member, str):
-                statements[name.lower()] = member
-            elif inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "data_dir"]:
-                queries[name] = member
-    return queries, {name: statements[name] for name in queries if name in statements}
+def arrow_table(table: schemas.Table, rows: Iterable[dict]) -> pa.Table:
+    """Rows given as dictionaries, with null for every column that they leave out."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
+
+
+def table_of(spark: SparkSession, table: schemas.Table, rows: Iterable[dict]) -> DataFrame:
+    """`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(table, rows), table.schema)
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows given as tuples, under columns declared as in SQL."""
+    schema = StructType.fromDDL(columns)
+    return table_of(spark, schemas.Table("test", schema), (dict(zip(schema.names, row)) for row in rows))
+
+
+def write_lines(path: Path, *lines: dict | str) -> str:
+    """Write a text file, dictionaries as JSON, and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join((line if isinstance(line, str) else json.dumps(line)) + "\n" for line in lines))
+    return str(path.parent)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -49,9 +63,20 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def fetch(data_dir: str, statement: str) -> pd.DataFrame:
+    """The result of DuckDB SQL on the tables of a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).df(date_as_object=True)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, which is the final one once the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
     """A result as sorted tuples."""
-    return sorted(map(tuple, frame.collect()), key=_sort_key)
+    return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
