@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.operators import records
+from crowdtape.operators import records, threads
 from crowdtape.operators.records import Selection
 from crowdtape.schemas import (
     COMMENTS,
@@ -39,29 +39,27 @@ def import_tables(store: Store, source: TableSource, tables: Sequence[Table] = F
 
 def ingest_posts(store: Store, dump_folder: str, selection: Selection) -> DataFrame:
     """Add the selected submissions that aren't stored yet, unlabelled, and return them."""
-    dump = read_dump(store.spark, dump_folder, RAW_SUBMISSIONS)
+    fetched = records.first_fetches(read_dump(store.spark, dump_folder, RAW_SUBMISSIONS))
     with store.transaction() as change:
-        relevant = change.scratch.save(records.first_fetches(dump).where(selection.covers() | F.isnull("id")))
+        relevant = change.scratch.save(fetched.where(selection.covers() | records.is_unreadable()))
         change.append_missing(REJECTED_RECORDS, records.as_rejects(relevant, RAW_SUBMISSIONS, records.defect()))
         return change.append_missing(POSTS, records.as_posts(selection.pick(relevant).where(records.id_fits())))
 
 
-def ingest_comments(store: Store, dump_folder: str) -> DataFrame:
+def ingest_comments(store: Store, dump_folder: str, all_threads: bool = False) -> DataFrame:
     """Add the whole thread of every post that reports comments but has none stored, and return those.
 
-    One stored comment marks a thread as done, so it matters that all of them appear at once.
+    One stored comment marks a thread as done, so it matters that all of them appear at once. With
+    `all_threads`, every stored post gets the comments that it lacks, which mends half-collected threads.
     """
-    dump = read_dump(store.spark, dump_folder, RAW_COMMENTS)
+    fetched = records.first_fetches(read_dump(store.spark, dump_folder, RAW_COMMENTS))
     with store.transaction() as change:
-        commented = change.read(COMMENTS).selectExpr("parent_id AS id", "true AS has_comments").distinct()
-        threads = change.read(POSTS).join(commented, "id", "left").select(
-            F.concat(F.lit(records.POST_PREFIX), "id").alias("link_id"),
-            F.expr("coalesce(num_comments, 0) > 0 AND has_comments IS NULL AS is_pending"),
-        )
-        reason = records.defect().when(F.isnull("is_pending"), "unknown_post")
-        relevant = change.scratch.save(
-            records.first_fetches(dump).join(threads, "link_id", "left").where(F.col("is_pending") | reason.isNotNull())
-        )
+        posts = threads.with_pending_flag(change.read(POSTS), change.read(COMMENTS))
+        is_wanted = F.lit(True) if all_threads else F.col("is_pending")
+        known = posts.select(F.concat(F.lit(records.POST_PREFIX), "id").alias("link_id"), is_wanted.alias("is_wanted"))
+        reason = records.defect().when(F.isnull("is_wanted"), records.UNKNOWN_POST)
+        matched = fetched.join(known, "link_id", "left")
+        relevant = change.scratch.save(matched.where(F.col("is_wanted") | reason.isNotNull()))
         change.append_missing(REJECTED_RECORDS, records.as_rejects(relevant, RAW_COMMENTS, reason))
         return change.append_missing(COMMENTS, records.as_comments(relevant.where(reason.isNull())))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crowdtape.functions.dates import Period, month_start
 from crowdtape.operators.graphs import connected_components, page_rank
 from crowdtape.operators.ordering import first_per_group
+from crowdtape.operators.partitioning import with_group_totals
 from crowdtape.operators.signals import SYMBOL_DAY
 from crowdtape.operators.similarity import similar_sets
 
@@ -101,9 +102,8 @@ def co_mention_groups(
     joins = similar_sets(named, min_shared, one_in)
     ends = joins.select(F.explode(F.array("source", "target")).alias("node"))
     neighbours = ends.groupBy("node").agg(F.count("*").alias("num_neighbours"))
-    components = connected_components(joins)
-    sizes = components.groupBy("component").agg(F.count("*").alias("group_size"))
-    grouped = components.join(neighbours, "node").join(sizes, "component").withColumnRenamed("node", "symbol")
+    components = with_group_totals(connected_components(joins), "component", group_size=F.count("*"))
+    grouped = components.join(neighbours, "node").withColumnRenamed("node", "symbol")
     return stocks.join(grouped, "symbol", "left").select(
         "symbol",
         F.coalesce("component", "symbol").alias("group_symbol"),

@@ -20,6 +20,8 @@ from crowdtape.session import ship_with_tasks
 RANK_METHODS = {"spearman": ranks.spearman, "kendall": ranks.kendall}
 METHODS = ("pearson", *RANK_METHODS)
 
+ship_with_tasks(ranks.__name__)
+
 
 def correlation_matrix(
     rows: DataFrame, keys: Sequence[str], variables: Sequence[str], method: str = "pearson"
@@ -51,9 +53,9 @@ def weighted_correlation_matrix(
     strata = _paired(rows, [*keys, weight], variables).groupBy(*cell, weight)
     moments = strata.agg(*(moment.alias(name) for name, moment in CoMoments.of("x", "y")._asdict().items()))
 
-    mass, whole_cell = F.col("n") * F.col(weight), Window.partitionBy(*cell)
+    mass, siblings = F.col("n") * F.col(weight), Window.partitionBy(*cell)
     centres = {
-        f"centre_{side}": F.try_divide(F.sum(mass * F.col(f"mean_{side}")).over(whole_cell), F.sum(mass).over(whole_cell))
+        f"centre_{side}": F.try_divide(F.sum(mass * F.col(f"mean_{side}")).over(siblings), F.sum(mass).over(siblings))
         for side in "xy"
     }
 
@@ -92,7 +94,6 @@ def _by_ranks(
     variables: Sequence[str],
     coefficient: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
-    ship_with_tasks(ranks)
     i, j = np.array(_positions(variables), dtype=np.int32).T
 
     def correlate(series: pa.Table) -> pa.Table:

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtape.operators.partitioning import with_group_totals
 from crowdtape.scratch import Scratch
 
 
@@ -38,8 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(neighbours: DataFrame) -> DataFrame:
-    smallest = neighbours.groupBy("node").agg(F.least(F.min("other"), "node").alias("smallest"))
-    return neighbours.join(smallest, "node")
+    return with_group_totals(neighbours, "node", smallest=F.least(F.min("other"), "node"))
 
 
 def page_rank(

@@ -1,6 +1,7 @@
 """Ways to keep all tasks busy and large tables where they are."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +24,11 @@ def spread(rows: DataFrame, by: Column | str) -> DataFrame:
     return rows.repartition(cores, by) if size < cores * ROW_GROUP_BYTES else rows
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all the tables, with null where one lacks a column. Grouping them replaces several joins."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `stored`.
 
@@ -34,6 +40,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(known, key, "left_anti")
 
 
+def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without a hot group meeting in one task."""
+    summary = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    # Adaptive execution splits a skewed join only if both of its sides are shuffled just for it.
+    return rows.join(summary.hint("rebalance"), key)
+
+
 def look_ahead(
     rows: DataFrame,
     keys: Sequence[str],

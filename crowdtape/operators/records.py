@@ -9,12 +9,16 @@ from crowdtape import settings
 from crowdtape.functions.dates import SECONDS_PER_DAY, Period, created_date, from_epoch
 from crowdtape.functions.text import after_prefix
 from crowdtape.operators.ordering import first_per_group
+from crowdtape.operators.partitioning import stacked
 from crowdtape.schemas import COMMENT_LABELS, MAX_ID_LENGTH, POST_LABELS, Table
 
 # How the forum marks the id of a post and of a comment, and an account that is gone.
 POST_PREFIX, COMMENT_PREFIX = "t3_", "t1_"
 DELETED_AUTHOR = "[deleted]"
 
+# Why a record is rejected.
+UNREADABLE, ID_TOO_LONG, UNKNOWN_POST = "unreadable", "id_too_long", "unknown_post"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -57,6 +61,11 @@ def id_fits() -> Column:
     return F.length("id") <= MAX_ID_LENGTH
 
 
+def is_unreadable() -> Column:
+    """Whether a row of a dump stands for a line that is no record."""
+    return F.col("unreadable").isNotNull()
+
+
 def first_fetches(records: DataFrame) -> DataFrame:
     """The earliest record of each id, and each unreadable line once.
 
@@ -93,7 +102,7 @@ def as_comments(records: DataFrame) -> DataFrame:
 
 def defect() -> Column:
     """Why a dumped record can never be stored, or null."""
-    return F.when(F.col("unreadable").isNotNull(), "unreadable").when(~id_fits(), "id_too_long")
+    return F.when(is_unreadable(), UNREADABLE).when(~id_fits(), ID_TOO_LONG)
 
 
 def as_rejects(records: DataFrame, source: Table, reason: Column) -> DataFrame:
@@ -122,8 +131,7 @@ def day_slices(submissions: DataFrame, posts: DataFrame, selection: Selection) -
     stored = posts.select(created_date().alias("slice_date"), F.lit(True).alias("is_stored"))
     day_start = F.unix_date("slice_date").cast("bigint") * SECONDS_PER_DAY
     return (
-        calendar.unionByName(dumped, allowMissingColumns=True)
-        .unionByName(stored.where(period.contains("slice_date")), allowMissingColumns=True)
+        stacked(calendar, dumped, stored.where(period.contains("slice_date")))
         .groupBy("slice_date")
         .agg(
             day_start.alias("day_start"),

@@ -62,6 +62,11 @@ def daily_scores(label_sums: DataFrame, label_column: str) -> DataFrame:
     return label_sums.select(*SYMBOL_DAY, (F.col(label_column) / F.col("num_scored")).alias("score"))
 
 
+def daily_basket_scores(label_sums: DataFrame, cohorts: DataFrame, label_column: str) -> DataFrame:
+    """Each basket's daily mean `score` of one label column. A post naming two of its symbols counts twice."""
+    return label_sums.join(cohorts, "symbol").groupBy("basket_id", "created_date").agg(pooled_score(label_column))
+
+
 def daily_scores_long(label_sums: DataFrame) -> DataFrame:
     """Each symbol's daily mean `score` of every label column, named in `score_column`."""
     means = [(F.col(name) / F.col("num_scored")).alias(name) for name in POST_LABELS]

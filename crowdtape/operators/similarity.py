@@ -18,11 +18,12 @@ def similar_sets(members: DataFrame, min_shared: int, one_in: int, max_narrow: i
     """
     with Scratch(members.sparkSession) as scratch:
         distinct = scratch.save(members.select("owner", "item").distinct())
-        sizes = distinct.groupBy("owner").agg(F.count("*").alias("size"))
-        widths = distinct.groupBy("item").agg(F.count("*").alias("width")).where("width > 1")
+        sizes, widths = scratch.save_all(
+            distinct.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared),
+            distinct.groupBy("item").agg(F.count("*").alias("width")).where("width > 1"),
+        )
         links, facts = scratch.save_and_measure(
-            distinct.join(widths, "item").join(sizes, "owner").where(F.col("size") >= min_shared),
-            wide_links=F.count_if(F.col("width") > max_narrow),
+            distinct.join(widths, "item").join(sizes, "owner"), wide_links=F.count_if(F.col("width") > max_narrow),
         )
 
         narrow, wide = links.where(F.col("width") <= max_narrow), links.where(F.col("width") > max_narrow)

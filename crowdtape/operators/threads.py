@@ -16,10 +16,11 @@ from crowdtape.operators.records import first_fetches, id_fits, thread_post_id
 QUANTILE_ACCURACY = 1000
 
 
-def posts_without_comments(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """The posts that report comments but have none stored."""
-    commented = comments.select(F.col("parent_id").alias("id")).distinct()
-    return posts.where(F.col("num_comments") > 0).join(commented, "id", "left_anti")
+def with_pending_flag(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Add `is_pending`: whether the post reports comments but has none stored."""
+    commented = comments.selectExpr("parent_id AS id").distinct().withColumn("has_comments", F.lit(True))
+    is_pending = "coalesce(num_comments, 0) > 0 AND has_comments IS NULL AS is_pending"
+    return posts.join(commented, "id", "left").selectExpr(*posts.columns, is_pending)
 
 
 def coverage(posts: DataFrame, comments: DataFrame, dumped_comments: DataFrame) -> DataFrame:

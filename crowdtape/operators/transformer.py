@@ -6,7 +6,6 @@ every executor can read: a shared path, or a name given to `spark-submit --files
 
 import math
 import os
-import sys
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -27,6 +26,8 @@ Predictor = Callable[[list[str]], list[Prediction]]
 
 _PREDICTION = pa.struct([("num_tokens", pa.int32()), ("logits", pa.list_(pa.float64()))])
 
+ship_with_tasks(__name__)
+
 
 class BatchModel(ABC):
     """The base of any three-class model that scores a list of texts in Python."""
@@ -38,8 +39,6 @@ class BatchModel(ABC):
         """Load the model. An error here fails the job, whereas a text that fails only loses its label."""
 
     def predict(self, rows: DataFrame, text: Column, into: str, truncate: bool) -> DataFrame:
-        ship_with_tasks(sys.modules[__name__])
-
         def predict_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             predictor = self.load(truncate)
             for batch in batches:

@@ -1,21 +1,23 @@
 """Reply trees, resolved by pointer doubling.
 
-Each pass lets every unfinished comment jump twice as far as before, so a chain of depth d takes about
-log2(d) passes, over fewer and fewer rows. Whatever can finish makes progress in every pass: when a
+Each pass lets every unfinished comment jump at least twice as far as before, so a chain of depth d takes
+about log2(d) passes, over fewer and fewer rows. Whatever can finish makes progress in every pass: when a
 pass finishes nothing, the rest are loops or hang below one.
 
 Both functions take one record per comment, with its `id` and the `parent_id` that it answers.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.text import after_prefix
+from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import COMMENT_PREFIX, POST_PREFIX
 from crowdtape.scratch import Scratch
 
+# The jumps of one pass share one shuffle of all comments, and three of them quadruple the distance.
+_JUMPS_PER_PASS = 3
+
 
 def thread_roots(comments: DataFrame) -> DataFrame:
     """Each comment's `status`, and if that is "rooted" its `post_id`, `top_comment_id` and `depth`.
@@ -38,14 +40,16 @@ def thread_roots(comments: DataFrame) -> DataFrame:
         walkers, facts = scratch.save_and_measure(walkers, size=F.count("*"), done=F.count_if("done"))
         finished.append(walkers.where("done"))
         walking = walkers.where("NOT done")
-        everyone = reduce(DataFrame.unionByName, finished, walking)
+        everyone = stacked(walking, *finished)
         if facts["done"] in (0, facts["size"]):
             break
-        walkers = (
-            walking.selectExpr("id AS walker", "top AS id", "steps AS walked")
-            .join(everyone, "id")
-            .selectExpr("walker AS id", "top", "walked + steps AS steps", "post_id", "done")
-        )
+        walkers = walking
+        for _ in range(_JUMPS_PER_PASS):
+            walkers = (
+                walkers.selectExpr("id AS walker", "top AS id", "steps AS walked")
+                .join(everyone, "id")
+                .selectExpr("walker AS id", "top", "walked + steps AS steps", "post_id", "done")
+            )
 
     is_rooted = F.col("done") & F.col("post_id").isNotNull()
     return everyone.select(
@@ -90,7 +94,7 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
     # A comment counts 1 for having a record and -1 for climbing for ever.
     standing = [links.selectExpr("id", "1 AS standing"), climbers.selectExpr("id", "-1 AS standing")]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), reports + standing)
+        stacked(*reports, *standing)
         .fillna(0)
         .groupBy("id")
         .agg(

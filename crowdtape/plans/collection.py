@@ -12,7 +12,18 @@ from crowdtape.operators import integrity, records, threads
 from crowdtape.operators.ordering import number_rows
 from crowdtape.operators.records import Selection
 from crowdtape.plans.inputs import Inputs
-from crowdtape.schemas import COMMENT_LABELS, COMMENTS, POSTS, RAW_COMMENTS, RAW_SUBMISSIONS, STRING, Table, label_columns
+from crowdtape.schemas import (
+    COMMENT_LABELS,
+    COMMENTS,
+    POST_LABELS,
+    POSTS,
+    RAW_COMMENTS,
+    RAW_SUBMISSIONS,
+    REJECTED_RECORDS,
+    STRING,
+    Table,
+    label_columns,
+)
 from crowdtape.sources.archive import restore_dump
 from crowdtape.sources.scorers import load_scorers
 from crowdtape.sources.store import Snapshot
@@ -46,6 +57,32 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mark_added(COMMENTS, before, store.snapshot())
 
 
+def append_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that mending all threads adds: those of any stored post, pending or not."""
+    data = Inputs(spark, data_dir)
+    store = data.scratch_store(POSTS, COMMENTS)
+    return ingest.ingest_comments(store, restore_dump(data.raw_comments), all_threads=True)
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the two dumps that a load rejects, each with its `source` and `reason`."""
+    data = Inputs(spark, data_dir)
+    store = data.scratch_store(POSTS, COMMENTS)
+    ingest.ingest_posts(store, restore_dump(data.raw_submissions), Selection())
+    ingest.ingest_comments(store, restore_dump(data.raw_comments))
+    return store.read(REJECTED_RECORDS).drop("record")
+
+
+def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dumped submission of any forum and date, as the row that it would become."""
+    return records.as_posts(records.first_fetches(Inputs(spark, data_dir).raw_submissions)).drop(*POST_LABELS)
+
+
+def normalize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dumped comment, as the row that it would become."""
+    return records.as_comments(records.first_fetches(Inputs(spark, data_dir).raw_comments)).drop(*COMMENT_LABELS)
+
+
 def store_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the forum's tables into a new store with folders per day, and count its rows and characters."""
     data = Inputs(spark, data_dir)
@@ -80,7 +117,7 @@ def earliest_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_missing_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment collector's work list, numbered by id."""
     data = Inputs(spark, data_dir)
-    pending = threads.posts_without_comments(data.posts, data.comments).select("id", "num_comments")
+    pending = threads.with_pending_flag(data.posts, data.comments).where("is_pending").select("id", "num_comments")
     return number_rows(pending, ["id"], "queue_pos").select("id", "queue_pos", "num_comments")
 
 

@@ -58,6 +58,24 @@ INGEST_POSTS = f"SELECT *, false AS added FROM posts UNION ALL SELECT *, true FR
 INGEST_COMMENTS = f"""
 SELECT *, false AS added FROM post_comments UNION ALL SELECT *, true FROM ({_new_comments("FROM posts")})"""
 
+APPEND_COMMENTS = f"FROM ({UNSTORED_COMMENTS}) WHERE parent_id IN (SELECT id FROM posts)"
+
+LOAD_REJECTS = f"""
+SELECT 'raw_submissions' AS source, id, 'id_too_long' AS reason FROM ({_SELECTED}) WHERE length(id) > 7
+UNION ALL
+SELECT 'raw_comments', id, if(length(id) > 7, 'id_too_long', 'unknown_post') FROM ({FIRST_COMMENTS})
+WHERE length(id) > 7 OR link_id IS NULL OR link_id NOT IN (SELECT 't3_' || id FROM ({ALL_POSTS}))"""
+
+NORMALIZE_POSTS = f"""
+SELECT id, title, selftext AS post_text, nullif(author, '[deleted]') AS author, num_comments,
+       {CREATED_AT} AS created_at
+FROM ({FIRST_SUBMISSIONS})"""
+
+NORMALIZE_COMMENTS = f"""
+SELECT id, if(starts_with(link_id, 't3_'), link_id[4:], NULL) AS parent_id, nullif(author, '[deleted]') AS author,
+       body, {CREATED_AT} AS created_at
+FROM ({FIRST_COMMENTS})"""
+
 STORE_IMPORT = """
 SELECT table_name, created_date, count(*) AS num_rows, sum(length(texts))::BIGINT AS text_chars
 FROM (

@@ -12,6 +12,12 @@ from crowdtape.schemas import POST_LABELS, POST_LINKS, POSTS
 from crowdtape.sources.scorers import load_scorers
 
 
+def posts_for_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mention of a symbol under study, with its post's author, time and labels."""
+    data = Inputs(spark, data_dir)
+    return signals.mentions(data.posts, data.links.join(data.cohorts, "symbol", "left_semi"))
+
+
 def encode_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a complete post, with its four labels as numbers."""
     data = Inputs(spark, data_dir)
@@ -30,6 +36,17 @@ def daily_post_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.daily_basket_mentions(data.mentions(), data.cohorts)
 
 
+def daily_symbol_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's mentions per day, complete or not."""
+    return signals.daily_mentions(Inputs(spark, data_dir).mentions())
+
+
+def daily_mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basket's mean title sentiment per day, over all dates."""
+    data = Inputs(spark, data_dir)
+    return signals.daily_basket_scores(data.label_sums(), data.cohorts, settings.TITLE_LABEL)
+
+
 def daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mentions per day, label column and label."""
     return signals.daily_label_counts(Inputs(spark, data_dir).mentions())

@@ -38,6 +38,8 @@ def _long_scores(mentions: str) -> str:
 
 MENTIONS = _mentions()
 
+POSTS_FOR_SYMBOLS = f"FROM ({MENTIONS}) SEMI JOIN cohorts USING (symbol)"
+
 ENCODE_SENTIMENT = encoded()
 
 SENTIMENT_LONG = _long_scores(ENCODE_SENTIMENT)
@@ -48,6 +50,13 @@ DAILY_POST_COUNT = f"""
 SELECT basket_id, created_date, count(*) AS num_posts, count(DISTINCT id) AS distinct_posts
 FROM ({MENTIONS}) JOIN cohorts USING (symbol) WHERE created_date IS NOT NULL GROUP BY ALL"""
 
+DAILY_SYMBOL_POSTS = f"""
+SELECT symbol, created_date, count(*) AS num_posts FROM ({MENTIONS}) WHERE created_date IS NOT NULL GROUP BY ALL"""
+
+DAILY_MEAN_SENTIMENT = f"""
+SELECT basket_id, created_date, avg(roberta_score_title) AS score
+FROM ({ENCODE_SENTIMENT}) JOIN cohorts USING (symbol) GROUP BY ALL"""
+
 DAILY_LABEL_COUNTS = f"""
 SELECT symbol, created_date, score_column, label, count(*) AS num_posts
 FROM ({MENTIONS}) UNPIVOT (label FOR score_column IN ({", ".join(POST_LABELS)}))

@@ -21,6 +21,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark))
         self._numbers = count()
 
@@ -37,11 +38,11 @@ class Scratch:
         """Compute `rows` once and return them, read back from the folder."""
         path = self.path(f"table-{next(self._numbers)}")
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_all(self, *tables: DataFrame) -> list[DataFrame]:
         """`save` several independent tables at the same time."""
-        return concurrently(tables[0].sparkSession, *(partial(self.save, rows) for rows in tables))
+        return concurrently(self._spark, *(partial(self.save, rows) for rows in tables))
 
     def save_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like `save`, also returning aggregates of the rows, taken while they are written."""

@@ -1,10 +1,10 @@
 """Spark sessions and what jobs need from them."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from types import ModuleType
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -58,6 +58,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def ship_with_tasks(module: ModuleType) -> None:
+def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need no copy of crowdtape."""
-    cloudpickle.register_pickle_by_value(module)
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

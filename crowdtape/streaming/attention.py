@@ -12,6 +12,7 @@ from crowdtape.operators.records import in_forum, known_author
 from crowdtape.operators.signals import SYMBOL_DAY
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, Table, by_day, columns
+from crowdtape.scratch import materialize
 from crowdtape.sources.store import Store, Transaction
 from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_arrival_marks
 
@@ -67,7 +68,7 @@ def track_daily_sentiment(
             change, LIVE_SENTIMENT, increments, num_posts=num_posts, score=score_sum / num_posts, score_sum=score_sum
         )
 
-    records = submissions.dropna(subset="id").select("id", "subreddit", "title", "selftext", "created_utc", "retrieved_utc")
+    records = submissions.dropna(subset="id").drop("author", "num_comments", "unreadable")
     return start(LIVE_SENTIMENT.name, with_arrival_marks(records), store, apply_batch, every)
 
 
@@ -87,11 +88,13 @@ def track_comment_mentions(
             .agg(F.count("*").alias("num_comments"))
         )
         newcomers = change.append_missing(HOURLY_AUTHORS, mentions.dropna().select(*HOURLY_AUTHORS.columns))
-        increments = mentions.selectExpr("symbol", "hour_start", "num_comments", "0L AS unique_authors").union(
-            newcomers.selectExpr("symbol", "hour_start", "0L", "1L")
-        )
         accumulate(
-            change, HOURLY_MENTIONS, increments, num_comments=F.sum("num_comments"), unique_authors=F.sum("unique_authors")
+            change,
+            HOURLY_MENTIONS,
+            mentions.groupBy(*HOURLY_MENTIONS.key).agg(F.sum("num_comments").alias("num_comments")),
+            newcomers.groupBy(*HOURLY_MENTIONS.key).agg(F.count("*").alias("unique_authors")),
+            num_comments=F.sum("num_comments"),
+            unique_authors=F.zeroifnull(F.sum("unique_authors")),
         )
 
     records = comments.dropna(subset="id").select("id", known_author(), "body", "created_utc", "retrieved_utc")
@@ -100,16 +103,18 @@ def track_comment_mentions(
 
 def track_post_shares(posts: DataFrame, links: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `LIVE_SHARES` current from a stream of posts, each arriving once, and a fixed table of links."""
-    dated = posts.where(F.isnotnull("created_at"))
-    mentions = signals.mentions(dated, links)
+    dated = posts.where(F.isnotnull("created_at")).select("id", "author", created_date())
+    # A stream's join isn't split where it is skewed, so repeated links are counted beforehand.
+    link_counts = materialize(links.dropna().groupBy("id", "symbol").agg(F.count("*").alias("num_posts")))
+    mentions = dated.join(link_counts, "id")
     posters = mentions.where(F.isnotnull("author")).select(*SYMBOL_DAY, "author").dropDuplicates()
     # The row without a symbol counts all the posts of its day.
     counts = (
-        mentions.select(*SYMBOL_DAY, F.lit(True).alias("is_post"))
-        .union(posters.select(*SYMBOL_DAY, F.lit(False)))
-        .union(dated.select(F.lit(None), created_date(), F.lit(True)))
+        mentions.selectExpr(*SYMBOL_DAY, "num_posts", "0 AS unique_authors")
+        .union(posters.selectExpr(*SYMBOL_DAY, "0", "1"))
+        .union(dated.selectExpr("NULL", "created_date", "1", "0"))
         .groupBy(*SYMBOL_DAY)
-        .agg(F.count_if("is_post").alias("num_posts"), F.count_if(~F.col("is_post")).alias("unique_authors"))
+        .agg(F.sum("num_posts").alias("num_posts"), F.sum("unique_authors").alias("unique_authors"))
     )
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowdtape.operators.partitioning import stacked
 from crowdtape.schemas import Table
 from crowdtape.session import preferring
 from crowdtape.sources.store import Store, Transaction
@@ -55,7 +56,7 @@ def with_arrival_marks(records: DataFrame, keys: Sequence[str] = ("id",)) -> Dat
     way the state holds nothing but keys, and `first_arrivals` picks the record.
     """
     marks = records.select(*keys).dropDuplicates().withColumn("is_mark", F.lit(True))
-    return records.unionByName(marks, allowMissingColumns=True)
+    return stacked(records, marks)
 
 
 def first_arrivals(batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -68,12 +69,11 @@ def first_arrivals(batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame
     return earliest.where("is_new").select(*keys, "record.*")
 
 
-def accumulate(change: Transaction, table: Table, increments: DataFrame, **totals: Column) -> None:
-    """Fold `increments` into a table of running totals. `totals` aggregates a stored and a new row to one."""
-    increments = change.scratch.save(increments)
-    aggregates = [total.alias(name) for name, total in totals.items()]
-
-    def fold(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(increments, allowMissingColumns=True).groupBy(*table.key).agg(*aggregates)
+def accumulate(change: Transaction, table: Table, *increments: DataFrame, **totals: Column) -> None:
+    """Fold `increments`, each with the key and some of the columns, into a table of running totals.
 
-    change.merge(table, increments, fold)
+    `totals` aggregates the stored row and the new rows of a key to one.
+    """
+    new = change.scratch.save(stacked(*increments))
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    change.merge(table, new, lambda stored: stacked(stored, new).groupBy(*table.key).agg(*aggregates))

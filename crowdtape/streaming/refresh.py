@@ -1,5 +1,7 @@
 """Keeping the posts and comments tables current from arriving dump files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdtape.jobs.labels import failures_of
 from crowdtape.operators import labelling, records
 from crowdtape.operators.labelling import Scorers
+from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import Selection
 from crowdtape.schemas import (
     COMMENT_TEXTS,
@@ -19,6 +22,7 @@ from crowdtape.schemas import (
     REJECTED_RECORDS,
     Table,
 )
+from crowdtape.session import concurrently
 from crowdtape.sources.store import Store, Transaction
 from crowdtape.streaming.batches import first_arrivals, start, with_arrival_marks
 
@@ -45,45 +49,44 @@ def follow_dumps(
         raise ValueError("a stream can't keep a limit per day, since an earlier post may always still arrive")
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        is_relevant = ~F.col("is_post") | selection.covers() | F.isnull("id")
+        is_relevant = ~F.col("is_post") | selection.covers() | records.is_unreadable()
         new = change.scratch.save(first_arrivals(batch, _RECORD_KEY).where(is_relevant))
-        new_submissions, new_comments = new.where("is_post"), new.where("NOT is_post")
-
-        no_thread = records.defect().when(records.thread_post_id().isNull(), "unknown_post")
-        rejects = records.as_rejects(new_submissions, RAW_SUBMISSIONS, records.defect()).union(
-            records.as_rejects(new_comments, RAW_COMMENTS, no_thread)
-        )
-        change.append_missing(REJECTED_RECORDS, rejects)
-
-        posts = change.missing(POSTS, records.as_posts(new_submissions.where(records.id_fits())))
-        post_failures = _append_labelled(change, POSTS, posts, POST_TEXTS, scorers)
-        ready = _release_comments(change, records.as_comments(new_comments.where(no_thread.isNull())))
-        comment_failures = _append_labelled(change, COMMENTS, change.missing(COMMENTS, ready), COMMENT_TEXTS, scorers)
-        change.append(LABEL_FAILURES, post_failures.union(comment_failures))
-
-    both = submissions.withColumn("is_post", F.lit(True)).unionByName(
-        comments.withColumn("is_post", F.lit(False)), allowMissingColumns=True
-    )
-    return start("follow_dumps", with_arrival_marks(both, _RECORD_KEY), store, apply_batch, every)
+        _load(change, new.where("is_post"), new.where("NOT is_post"), scorers)
 
+    both = stacked(submissions.withColumn("is_post", F.lit(True)), comments.withColumn("is_post", F.lit(False)))
+    return start("follow_dumps", with_arrival_marks(both, _RECORD_KEY), store, apply_batch, every)
 
-def _append_labelled(
-    change: Transaction, table: Table, rows: DataFrame, text_columns: tuple[str, ...], scorers: Scorers
-) -> DataFrame:
-    """Append rows with their labels, and return the failures."""
-    labelled = change.append(table, scorers.label(rows, labelling.every_text(text_columns)))
-    return failures_of(table, labelling.attempts(labelled, text_columns))
 
+def _load(change: Transaction, submissions: DataFrame, comments: DataFrame, scorers: Scorers) -> None:
+    """Store, hold or reject the records of one batch, none of which has been seen before."""
+    comment_defect = records.defect().when(records.thread_post_id().isNull(), records.UNKNOWN_POST)
+    rejects = records.as_rejects(submissions, RAW_SUBMISSIONS, records.defect()).union(
+        records.as_rejects(comments, RAW_COMMENTS, comment_defect)
+    )
+    posts = records.as_posts(submissions.where(records.defect().isNull()))
+    arrived = records.as_comments(comments.where(comment_defect.isNull()))
 
-def _release_comments(change: Transaction, arrived: DataFrame) -> DataFrame:
-    """The new and the held comments whose post is stored by now. The others are held from here on."""
     waiting = arrived.unionByName(change.read(HELD_COMMENTS))
-    their_posts = change.read(POSTS).selectExpr("id AS parent_id").join(waiting, "parent_id", "left_semi")
-    known = change.scratch.save(their_posts)
-    change.merge(
-        HELD_COMMENTS,
-        known,
-        lambda held: held.unionByName(arrived).join(known, "parent_id", "left_anti"),
-        on=["parent_id"],
+    post_ids = change.read(POSTS).union(posts).selectExpr("id AS parent_id")
+    found = change.scratch.save(post_ids.join(waiting.select("parent_id").distinct(), "parent_id"))
+    released = waiting.join(found, "parent_id", "left_semi")
+
+    def still_held(held: DataFrame) -> DataFrame:
+        return held.unionByName(arrived).join(found, "parent_id", "left_anti")
+
+    post_failures, comment_failures, *_ = concurrently(
+        change.spark,
+        lambda: _append_labelled(change, POSTS, posts, POST_TEXTS, scorers),
+        lambda: _append_labelled(change, COMMENTS, released, COMMENT_TEXTS, scorers),
+        lambda: change.merge(HELD_COMMENTS, found, still_held, on=["parent_id"]),
+        lambda: change.append_missing(REJECTED_RECORDS, rejects),
     )
-    return waiting.join(known, "parent_id", "left_semi")
+    change.append(LABEL_FAILURES, post_failures.union(comment_failures))
+
+
+def _append_labelled(
+    change: Transaction, table: Table, rows: DataFrame, text_columns: Sequence[str], scorers: Scorers
+) -> DataFrame:
+    """Append the rows that the table lacks with their labels, and return the texts that got none."""
+    labelled = change.append(table, scorers.label(change.missing(table, rows), labelling.every_text(text_columns)))
+    return failures_of(table, labelling.attempts(labelled, text_columns))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtape.functions.dates import SECONDS_PER_DAY, is_valid_epoch
+from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import in_forum, known_author, thread_post_id
 from crowdtape.schemas import BIGINT, DOUBLE, STRING, Table, columns
 from crowdtape.sources.store import Store, Transaction
@@ -19,7 +20,7 @@ EARLY_AUTHORS = Table("thread_early_authors", columns(id=STRING, author=STRING),
 # Comments that came before their post, by the post's id. A post arrives once, so each is counted once.
 ORPHANS = Table("thread_orphans", columns(id=STRING, author=STRING, created_utc=DOUBLE))
 
-_RECORD_KEY = ("kind", "id")
+_RECORD_KEY = ("is_post", "id")
 
 
 def track_thread_activity(
@@ -31,44 +32,42 @@ def track_thread_activity(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `THREAD_ACTIVITY` current from two streams of dumped records, however far apart they arrive."""
-    is_wanted = in_forum(forum) & is_valid_epoch("created_utc")
-    records = submissions.select(
-        F.lit("post").alias("kind"), "id", "retrieved_utc", F.when(is_wanted, F.col("created_utc")).alias("posted_utc")
-    ).unionByName(
-        comments.select(
-            F.lit("comment").alias("kind"), "id", "retrieved_utc", thread_post_id().alias("post_id"), known_author(), "created_utc"
+    posted_utc = F.when(in_forum(forum) & is_valid_epoch("created_utc"), F.col("created_utc")).alias("posted_utc")
+    records = stacked(
+        submissions.select(F.lit(True).alias("is_post"), "id", "retrieved_utc", posted_utc),
+        comments.withColumns({"is_post": F.lit(False), "post_id": thread_post_id()}).select(
+            "is_post", "id", "retrieved_utc", "post_id", known_author(), "created_utc"
         ),
-        allowMissingColumns=True,
     )
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         new = change.scratch.save(first_arrivals(batch, _RECORD_KEY))
-        new_posts = new.select("id", "posted_utc").dropna()
-        new_comments = new.selectExpr("post_id AS id", "author", "created_utc").dropna(subset=["id", "created_utc"])
-
-        earlier_posts = change.read(THREAD_ACTIVITY).select("id", "posted_utc").join(new_comments, "id", "left_semi")
-        adopted = change.read(ORPHANS).join(new_posts, "id")
-        replies = change.scratch.save(new_comments.join(earlier_posts.union(new_posts), "id", "left").union(adopted))
-        change.append(ORPHANS, replies.where(F.isnull("posted_utc")).drop("posted_utc"))
+        posts = new.select("id", "posted_utc").dropna()
+        replies = new.selectExpr("post_id AS id", "author", "created_utc").dropna(subset=["id", "created_utc"])
 
         delay = F.col("created_utc") - F.col("posted_utc")
-        early = replies.where((delay >= 0) & (delay < within_seconds))
+        early = _match(change, posts, replies).where((delay >= 0) & (delay < within_seconds))
         newcomers = change.append_missing(EARLY_AUTHORS, early.select("id", "author").dropna().distinct())
-        increments = (
-            early.groupBy("id")
-            .agg(F.count("*").alias("early_comments"), F.min(delay).alias("first_reply_seconds"))
-            .unionByName(newcomers.selectExpr("id", "1L AS early_authors"), allowMissingColumns=True)
-            .unionByName(new_posts.selectExpr("*", "0L AS early_comments", "0L AS early_authors"), allowMissingColumns=True)
-        )
         accumulate(
             change,
             THREAD_ACTIVITY,
-            increments,
-            early_comments=F.sum("early_comments"),
-            early_authors=F.sum("early_authors"),
+            posts,
+            early.groupBy("id").agg(F.count("*").alias("early_comments"), F.min(delay).alias("first_reply_seconds")),
+            newcomers.groupBy("id").agg(F.count("*").alias("early_authors")),
+            early_comments=F.zeroifnull(F.sum("early_comments")),
+            early_authors=F.zeroifnull(F.sum("early_authors")),
             first_reply_seconds=F.min("first_reply_seconds"),
             posted_utc=F.max("posted_utc"),
         )
 
     marked = with_arrival_marks(records.dropna(subset="id"), _RECORD_KEY)
     return start(THREAD_ACTIVITY.name, marked, store, apply_batch, every)
+
+
+def _match(change: Transaction, posts: DataFrame, replies: DataFrame) -> DataFrame:
+    """The comments that meet their post in this batch, with its time. The other new ones become orphans."""
+    earlier_posts = change.read(THREAD_ACTIVITY).select("id", "posted_utc").join(replies.select("id").distinct(), "id")
+    adopted = change.read(ORPHANS).join(posts, "id")
+    matched = change.scratch.save(replies.join(earlier_posts.union(posts), "id", "left").unionByName(adopted))
+    change.append(ORPHANS, matched.where(F.isnull("posted_utc")).drop("posted_utc"))
+    return matched.dropna(subset="posted_utc")

@@ -26,7 +26,7 @@ from crowdtape.operators.prices import (
     with_forward_means,
     with_pooled_forward_means,
 )
-from crowdtape.operators.signals import SYMBOL_DAY, daily_scores, daily_scores_long, pooled_score
+from crowdtape.operators.signals import SYMBOL_DAY, daily_basket_scores, daily_scores, daily_scores_long, pooled_score
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENT_LABELS, COMMENT_TEXTS, PRICE_FIELDS
 
@@ -57,12 +57,7 @@ def pooled_panel(
     window: int = settings.SHORT_WINDOW,
 ) -> DataFrame:
     """Each basket's scored days beside the bar of every symbol of the basket that traded that day."""
-    scores = (
-        label_sums.where(period.contains("created_date"))
-        .join(cohorts, "symbol")
-        .groupBy("basket_id", "created_date")
-        .agg(pooled_score(label_column))
-    )
+    scores = daily_basket_scores(label_sums.where(period.contains("created_date")), cohorts, label_column)
     joined = beside_pooled_bars(scores, with_pooled_forward_means(prices, cohorts, window), ["basket_id"])
     return joined.select("basket_id", "created_date", "symbol_pos", "price_symbol", *PANEL_VARIABLES)
 

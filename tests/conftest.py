@@ -1,5 +1,6 @@
 """Fixtures for all tests."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -19,18 +20,19 @@ from tests.support import INPUT_TABLES, arrow_table, frame
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    """A session started outside the project, so that its workers can't import crowdtape, as on a cluster."""
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and not by whole hours, so that any result that depends on the zone is wrong.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
     )
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -60,7 +60,8 @@ def test_bad_and_repeated_records_stop_no_others(store, tmp_path):
 
 
 def test_the_limit_applies_to_each_day(store, tmp_path):
-    dump = write_lines(tmp_path / "dump" / "a.jsonl", *(submission(f"p{hours}", hours) for hours in (3, 2, 1, 26, 25, 24)))
+    records = (submission(f"p{hours}", hours) for hours in (3, 2, 1, 26, 25, 24))
+    dump = write_lines(tmp_path / "dump" / "a.jsonl", *records)
     added = ingest_posts(store, dump, Selection("pit", TWO_DAYS, limit_per_day=2))
     assert sorted(row.id for row in added.collect()) == ["p1", "p2", "p24", "p25"]
 
@@ -76,7 +77,7 @@ def test_a_stop_leaves_no_thread_half_loaded(spark, store, tmp_path, fail_publis
         counts = {"quiet": 0, "pending": 3, "done": 3}
         change.append(POSTS, table_of(spark, POSTS, ({"id": id, "num_comments": n} for id, n in counts.items())))
         change.append(COMMENTS, table_of(spark, COMMENTS, [{"id": "old", "parent_id": "done"}, {"id": "stray"}]))
-    threads = {"a": "pending", "b": "pending", "old": "pending", "c": "done", "d": "quiet", "e": "gone", "f" * 8: "pending"}
+    threads = dict.fromkeys(["a", "b", "old", "f" * 8], "pending") | {"c": "done", "d": "quiet", "e": "gone"}
     records = ({"id": id, "link_id": f"t3_{post}", "parent_id": "t1_a"} for id, post in threads.items())
     dump = write_lines(tmp_path / "dump" / "a.jsonl", *records)
 
@@ -94,7 +95,8 @@ def test_price_files_restate_bars_and_keep_bad_lines(store, tmp_path):
     first = write_lines(tmp_path / "first" / "ab_us_d.csv", HEADER, "2021-03-01,1,1,1,1,1", "2021-03-02,2,2,2,2,2")
     ingest_prices(store, first)
     bad_lines = {"2021-03-01,9,9,9,n/a,9": "bad_number", "2021-02-30,1,1,1,1,1": "bad_date", "No data": "field_count"}
-    second = write_lines(tmp_path / "second" / "ab_us_d.csv", "", "2021-03-02,,,,,", *bad_lines, "2021-03-03,3,3,3,3.5,3\r")
+    lines = ["", "2021-03-02,,,,,", *bad_lines, "2021-03-03,3,3,3,3.5,3\r"]
+    second = write_lines(tmp_path / "second" / "ab_us_d.csv", *lines)
     write_lines(tmp_path / "second" / "ab_us_w.csv", HEADER, "2021-03-04,4,4,4,4,4")
     for _ in range(2):
         ingest_prices(store, second)

@@ -70,7 +70,7 @@ def test_pending_posts_get_both_labels_or_neither_and_a_retry_does_the_rest(foru
 
 def test_corrections_change_their_cells_only(spark, forum, fail_publishing):
     before = stored_labels(forum)
-    rows = [("done", "title", UP, FLAT), ("done", "title", UP, FLAT), ("half", "post_text", UP, UP), ("nobody", "title", UP, UP)]
+    rows = [("done", "title", UP, FLAT)] * 2 + [("half", "post_text", UP, UP), ("nobody", "title", UP, UP)]
     corrections = frame(spark, CORRECTIONS, rows)
     fail_publishing()
     with pytest.raises(InterruptedError):

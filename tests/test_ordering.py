@@ -29,7 +29,8 @@ def test_rows_are_numbered_across_tasks(spark):
 
 def test_median_of_even_odd_and_crowded_groups(spark):
     chance = random.Random(3)
-    groups = {"one": [4.0], "two": [1.0, 2.0], "tied": [0.0] * 900 + [1.0], "big": [chance.random() for _ in range(2000)]}
+    groups = {"one": [4.0], "two": [1.0, 2.0], "tied": [0.0] * 900 + [1.0]}
+    groups["big"] = [chance.random() for _ in range(2000)]
     cells = [(name, value, k) for name, values in groups.items() for k, value in enumerate(values)]
     medians = exact_median(frame(spark, "g string, v double, k int", cells), ["g"], "v", ["k"])
     assert_rows(medians, [(name, statistics.median(values)) for name, values in groups.items()])
