@@ -29,7 +29,8 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def size(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path(pattern)) or ())

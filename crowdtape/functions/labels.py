@@ -1,8 +1,6 @@
 """Sentiment labels, their numeric scores, and how a label is picked from three class scores."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +11,12 @@ LABELS = tuple(LABEL_SCORES)
 
 def is_valid(*label_columns: str) -> Column:
     """Whether all the columns hold one of the three labels. Null labels give null, which filters drop."""
-    return reduce(and_, (F.col(name).isin(*LABELS) for name in label_columns))
+    return F.expr(" AND ".join(f"`{name}` IN {LABELS}" for name in label_columns))
 
 
 def is_complete(label_columns: Sequence[str]) -> Column:
     """Whether a post or comment has an author, a time and valid labels; the studies use no others."""
-    return F.col("author").isNotNull() & F.col("created_at").isNotNull() & is_valid(*label_columns)
+    return F.expr("author IS NOT NULL AND created_at IS NOT NULL") & is_valid(*label_columns)
 
 
 def label_score(label_column: str) -> Column:

@@ -105,22 +105,23 @@ def write_report(source: TableSource, cohorts: DataFrame, output: Store, price_f
             signals.daily_shares(posts, links),
             community_size.priced_author_days(signals.daily_authors(signals.mentions(posts, links)), prices),
         )
-        results = {
-            "sentiment_price_correlation": sentiment_and_price.correlation(label_sums, prices),
-            "basket_correlation_pooled": sentiment_and_price.pooled_correlation(label_sums, prices, cohorts),
-            "granger_pooled": sentiment_and_price.pooled_causality(label_sums, prices, cohorts),
-            "period_mean_sentiment": cohort_sentiment.yearly_means(label_sums),
-            "cohort_ttest": cohort_sentiment.compare_means(label_sums, cohorts),
-            "sentiment_series": cohort_sentiment.chart_series(label_sums, cohorts),
-            "post_share_correlation_pooled": community_size.pooled_share_correlation(shares, prices, cohorts),
-            "cohort_author_days": community_size.cohort_totals(author_days, cohorts),
-            "unique_authors_correlation": community_size.author_correlation(author_days, cohorts),
+        studies = {
+            "sentiment_price_correlation": lambda: sentiment_and_price.correlation(label_sums, prices),
+            "basket_correlation_pooled": lambda: sentiment_and_price.pooled_correlation(label_sums, prices, cohorts),
+            "granger_pooled": lambda: sentiment_and_price.pooled_causality(label_sums, prices, cohorts),
+            "period_mean_sentiment": lambda: cohort_sentiment.yearly_means(label_sums),
+            "cohort_ttest": lambda: cohort_sentiment.compare_means(label_sums, cohorts),
+            "sentiment_series": lambda: cohort_sentiment.chart_series(label_sums, cohorts),
+            "post_share_correlation_pooled": lambda: community_size.pooled_share_correlation(shares, prices, cohorts),
+            "cohort_author_days": lambda: community_size.cohort_totals(author_days, cohorts),
+            "unique_authors_correlation": lambda: community_size.author_correlation(author_days, cohorts),
+            "posters_series": lambda: community_size.chart_series(author_days, cohorts),
         }
-        concurrently(
-            output.spark,
-            *(partial(change.put, name, rows) for name, rows in results.items()),
-            lambda: change.put("posters_series", community_size.chart_series(author_days, cohorts), BY_YEAR),
-        )
+
+        def write(name: str) -> None:
+            change.put(name, studies[name](), BY_YEAR if name == "posters_series" else None)
+
+        concurrently(output.spark, *(partial(write, name) for name in MAIN_COLUMNS))
 
 
 def summarise_report(output: Store) -> DataFrame:

@@ -56,7 +56,7 @@ def monthly_sketches(posts: DataFrame, comments: DataFrame, links: DataFrame) ->
     )
     # Threads are summarised first, so the comments of a hot one aren't repeated for each of its symbols.
     by_thread = activity.dropna().groupBy("id", "month_start").agg(_author_sketch().alias("sketch"))
-    linked = by_thread.join(links.where(F.isnotnull("symbol")), "id")
+    linked = by_thread.join(links.dropna().distinct(), "id")
     return linked.groupBy("symbol", "month_start").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 

@@ -10,11 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from crowdtape.functions import ranks
 from crowdtape.functions.moments import TIE_DECIMALS, CoMoments, pearson, snap_to_zero
-from crowdtape.schemas import BIGINT, DOUBLE, INT, columns
 from crowdtape.session import ship_with_tasks
 
 RANK_METHODS = {"spearman": ranks.spearman, "kendall": ranks.kendall}
@@ -95,15 +93,20 @@ def _by_ranks(
     coefficient: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
     i, j = np.array(_positions(variables), dtype=np.int32).T
-
-    def correlate(series: pa.Table) -> pa.Table:
-        values = np.stack([series[name].to_numpy() for name in variables])
-        x, y, n = ranks.paired_ranks(values, i, j)
-        group = series.select(keys).take(np.zeros_like(i))
-        result = {"i": i, "j": j, "n": n, "corr": pa.array(coefficient(x, y), from_pandas=True)}
-        return pa.table({**dict(zip(keys, group.columns)), **result})
-
-    rounded = [F.round(F.col(name).cast("double"), TIE_DECIMALS).alias(name) for name in variables]
-    schema = StructType([*rows.select(*keys).schema, *columns(i=INT, j=INT, n=BIGINT, corr=DOUBLE)])
-    half = rows.select(*keys, *rounded).groupBy(*keys).applyInArrow(correlate, schema)
-    return half.withColumn("corr", snap_to_zero(F.col("corr")))
+    width = len(variables)
+
+    @F.arrow_udf("array<struct<i: int, j: int, n: bigint, corr: double>>")
+    def correlate(batch: pa.Array) -> pa.Array:
+        counts, coefficients = [], []
+        for values in batch.to_numpy(zero_copy_only=False):
+            x, y, n = ranks.paired_ranks(values.reshape(-1, width).T, i, j)
+            counts.append(n)
+            coefficients.append(coefficient(x, y))
+        corr = pa.array(np.concatenate(coefficients), from_pandas=True)
+        fields = [np.tile(i, len(batch)), np.tile(j, len(batch)), np.concatenate(counts), corr]
+        cells = pa.StructArray.from_arrays(fields, ["i", "j", "n", "corr"])
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(i), cells)
+
+    day = ", ".join(f"round(CAST(`{name}` AS DOUBLE), {TIE_DECIMALS})" for name in variables)
+    series = rows.groupBy(*keys).agg(F.expr(f"flatten(collect_list(array({day}))) AS values"))
+    return series.select(*keys, F.inline(correlate("values"))).withColumn("corr", snap_to_zero(F.col("corr")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crowdtape.operators.partitioning import with_group_totals
 from crowdtape.scratch import Scratch
+from crowdtape.session import shuffle_tasks
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def page_rank(
         edges.join(nodes.selectExpr("node AS target", "key AS destination"), "target")
         .join(nodes.withColumnRenamed("node", "source"), "source")
         .selectExpr("key", "pmod(hash(destination), chunks) AS chunk", "destination", "weight / outgoing AS share")
-        .repartition("key", "chunk")
+        .repartition(shuffle_tasks(edges.sparkSession), "key", "chunk")
         .sortWithinPartitions("key", "chunk")
         .persist()
     )

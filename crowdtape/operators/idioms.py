@@ -1,6 +1,7 @@
 """The complete lexicon scorer, which also knows emoticons, idioms and special phrases."""
 
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,9 @@ NEVER_SO_NEAR, NEVER_SO_FAR = 1.5, 1.25
 
 # Where an idiom may lie, as its first and last word relative to the scored word, in order of precedence.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
-# Sentence punctuation comes off one end of a plain word. Anything else stays, which preserves emoticons.
-_MARKS = r"""(?:[.,;:'"-]|!{1,3}|\?{1,3}|\?!\?!?|!\?!\??)"""
+# A piece of text: a plain word less one of these marks at one end, or else as written, like an emoticon.
+SENTENCE_MARKS = (".", "!", "?", ",", ";", ":", "-", "'", '"', "!!", "!!!", "??", "???", "?!?", "!?!", "?!?!", "!?!?")
+_MARKS = rf"(?:(?=\p{{Punct}})(?:{'|'.join(map(re.escape, SENTENCE_MARKS))}))"
 _INK, _PLAIN_WORD = r"\P{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{Punct}]{2,}+"
 _PIECE = rf"(?:{_MARKS}(?={_PLAIN_WORD}(?!{_INK})))?({_PLAIN_WORD}(?={_MARKS}?(?!{_INK}))|{_INK}{{2,}}+){_INK}*+"
 

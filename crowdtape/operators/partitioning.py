@@ -1,13 +1,12 @@
 """Ways to keep all tasks busy and large tables where they are."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crowdtape.files import FileSystem
+from crowdtape.session import shuffle_tasks
 
 # A Parquet file can only be split at its row groups, which are rarely smaller than this.
 ROW_GROUP_BYTES = 64 * 2**20
@@ -15,15 +14,16 @@ ROW_GROUP_BYTES = 64 * 2**20
 
 def spread(rows: DataFrame, by: Column | str) -> DataFrame:
     """Share a small input among all cores before heavy work on each row. Large inputs are left alone."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if not 0 < len(paths) < cores:
-        return rows
-    size = sum(FileSystem(spark, path).size(path) for path in map(unquote, paths))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return rows.repartition(cores, by) if size < cores * ROW_GROUP_BYTES else rows
 
 
+def across_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for a step that does much work per byte, which Spark would give too few tasks."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
 def stacked(*tables: DataFrame) -> DataFrame:
     """The rows of all the tables, with null where one lacks a column. Grouping them replaces several joins."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
@@ -51,7 +51,7 @@ def look_ahead(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: Callable[[WindowSpec], dict[str, Column]],
     reach: int,
     piece: Column | None = None,
 ) -> DataFrame:
@@ -63,18 +63,16 @@ def look_ahead(
     """
     series = Window.partitionBy(*keys).orderBy(*order_by)
     if piece is None:
-        return rows.withColumns(dict(columns(series)))
+        return across_all_tasks(rows, *keys).withColumns(columns(series))
 
     within_piece = Window.partitionBy(*keys, "_piece").orderBy(*order_by)
     own = rows.withColumn("_piece", piece)
     heads = own.withColumn("_place", F.row_number().over(within_piece)).where(F.col("_place") <= reach)
-    borrowed = (
-        heads.withColumn("_before", F.collect_set("_piece").over(series.rowsBetween(-reach, -1)))
-        .select(*rows.columns, F.explode(F.array_remove("_before", F.col("_piece"))).alias("_piece"))
-    )
+    preceded = heads.withColumn("_before", F.collect_set("_piece").over(series.rowsBetween(-reach, -1)))
+    borrowed = preceded.select(*rows.columns, F.explode(F.array_remove("_before", F.col("_piece"))).alias("_piece"))
     return (
-        own.unionByName(borrowed)
-        .withColumns(dict(columns(within_piece)))
+        across_all_tasks(own.unionByName(borrowed), *keys, "_piece")
+        .withColumns(columns(within_piece))
         .where(F.col("_piece") == piece)
         .drop("_piece")
     )

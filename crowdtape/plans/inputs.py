@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 
 from crowdtape import schemas
+from crowdtape.files import FileSystem
 from crowdtape.operators import signals
 from crowdtape.operators.tagging import Tagger
 from crowdtape.scratch import Scratch
 from crowdtape.sources.store import Store
 from crowdtape.sources.tables import TableFolder
 
+# A few years of days with some tens of megabytes each.
+_WORTH_PARTITIONING_BYTES = 32 * 2**30
+
 
 def _table(table: schemas.Table) -> property:
     return property(lambda self: self.read(table))
@@ -48,9 +52,10 @@ class Inputs(TableFolder):
     def scratch_store(self, *tables: schemas.Table, partitioned: bool = False) -> Store:
         """A new store that starts out with some of the folder's tables, which it doesn't copy or change.
 
-        It lasts as long as the application and is read whole, so it usually needs no folders per day.
+        It lasts as long as the application. It has folders per day if asked, or if the data fills them.
         """
-        store = Store(self.spark, Scratch(self.spark).path("store"), partitioned)
+        is_large = FileSystem(self.spark, self.folder).size(self.folder) > _WORTH_PARTITIONING_BYTES
+        store = Store(self.spark, Scratch(self.spark).path("store"), partitioned or is_large)
         if tables:
             with store.transaction() as change:
                 for table in tables:

@@ -53,7 +53,7 @@ def stream_thread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.scratch_store()
     replay, dumps = _replay_dumps(data, RAW_SUBMISSIONS, RAW_COMMENTS)
     replay.feed(lambda: threads.track_thread_activity(*dumps, store, settings.FORUM))
-    return store.read(threads.THREAD_ACTIVITY).drop("posted_utc")
+    return store.read(threads.THREAD_ACTIVITY).drop("posted_utc", "posted_date")
 
 
 def stream_post_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SPARK_DEFAULT_PARTITIONS = 200
+
 
 def build_session(app_name: str = "crowdtape") -> SparkSession:
     """A session in UTC with adaptive execution. Master and sizes come from `spark-submit`."""
@@ -18,6 +21,7 @@ def build_session(app_name: str = "crowdtape") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -32,12 +36,21 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="crowdtape-"))
     return context.getCheckpointDir()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions a shuffle gets where Spark can't adapt that to the data: the user's choice, if any."""
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    cores = spark.sparkContext.defaultParallelism
+    if chosen and chosen.isdigit():
+        return int(chosen)
+    return cores if _is_local(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, for the block only, those of the settings that the user has left unset."""
@@ -61,3 +74,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need no copy of crowdtape."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

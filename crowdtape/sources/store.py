@@ -200,7 +200,7 @@ class Store:
     """The tables under `root`, which is created on the first write.
 
     With `partitioned`, tables that declare a partition get one folder for each day. Turn it off for a
-    store that is only ever read whole, where those folders would just multiply the files.
+    small store, where those folders would hold nothing but tiny files.
     """
 
     def __init__(self, spark: SparkSession, root: str, partitioned: bool = True):

@@ -1,13 +1,15 @@
 """Tables kept as Parquet files, and what all sources of tables have in common."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crowdtape.schemas import Table
+from crowdtape.session import concurrently
 
 
 class TableSource(Protocol):
@@ -39,7 +41,8 @@ class TableFolder:
         return self.spark.read.parquet(self.path(table)).schema
 
 
-def check_schemas(source: TableSource, tables: Iterable[Table]) -> None:
+def check_schemas(source: TableSource, tables: Sequence[Table]) -> None:
     """Raise `SchemaMismatch` if any of the tables differs from its declaration."""
-    for table in tables:
-        table.check(source.stored_schema(table))
+    found = concurrently(source.spark, *(partial(source.stored_schema, table) for table in tables))
+    for table, schema in zip(tables, found):
+        table.check(schema)

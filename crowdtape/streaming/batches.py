@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdtape.operators.partitioning import stacked
 from crowdtape.schemas import Table
-from crowdtape.session import preferring
+from crowdtape.session import SHUFFLE_PARTITIONS, preferring, shuffle_tasks
 from crowdtape.sources.store import Store, Transaction
 
 # No record is ever too late, so state has no watermark to expire by and is kept on disk, not on the heap.
@@ -45,7 +45,7 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with preferring(store.spark, _STATE_ON_DISK):
+    with preferring(store.spark, {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: shuffle_tasks(store.spark)}):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 

@@ -27,7 +27,7 @@ from crowdtape.sources.store import Store, Transaction
 from crowdtape.streaming.batches import first_arrivals, start, with_arrival_marks
 
 # Comments whose post has not arrived. They are tried again with every batch.
-HELD_COMMENTS = Table("held_comments", COMMENTS.schema, key=COMMENTS.key)
+HELD_COMMENTS = Table("held_comments", COMMENTS.schema, COMMENTS.key, COMMENTS.partition)
 
 _RECORD_KEY = ("is_post", "id", "unreadable")
 

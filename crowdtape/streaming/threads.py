@@ -4,17 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtape.functions.dates import SECONDS_PER_DAY, is_valid_epoch
+from crowdtape.functions.dates import SECONDS_PER_DAY, from_epoch, is_valid_epoch
 from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import in_forum, known_author, thread_post_id
-from crowdtape.schemas import BIGINT, DOUBLE, STRING, Table, columns
+from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, Table, by_day, columns
 from crowdtape.sources.store import Store, Transaction
 from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_arrival_marks
 
 THREAD_ACTIVITY = Table(
     "thread_activity",
-    columns(id=STRING, early_comments=BIGINT, early_authors=BIGINT, first_reply_seconds=DOUBLE, posted_utc=DOUBLE),
+    columns(
+        id=STRING,
+        early_comments=BIGINT,
+        early_authors=BIGINT,
+        first_reply_seconds=DOUBLE,
+        posted_utc=DOUBLE,
+        posted_date=DATE,
+    ),
     key=("id",),
+    partition=by_day("posted_date"),
 )
 EARLY_AUTHORS = Table("thread_early_authors", columns(id=STRING, author=STRING), key=("id", "author"))
 # Comments that came before their post, by the post's id. A post arrives once, so each is counted once.
@@ -58,6 +66,7 @@ def track_thread_activity(
             early_authors=F.zeroifnull(F.sum("early_authors")),
             first_reply_seconds=F.min("first_reply_seconds"),
             posted_utc=F.max("posted_utc"),
+            posted_date=F.max(from_epoch("posted_utc").cast("date")),
         )
 
     marked = with_arrival_marks(records.dropna(subset="id"), _RECORD_KEY)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crowdtape import settings
 from crowdtape.operators.correlation import correlation_matrix, weighted_correlation_matrix
 from crowdtape.operators.ordering import exact_median
+from crowdtape.operators.partitioning import across_all_tasks
 from crowdtape.operators.prices import (
     ROLLING_FIELDS,
     ROLLING_PRICES,
@@ -38,7 +39,7 @@ def share_correlation(
 ) -> DataFrame:
     """Per basket and cohort, the correlations of symbols' shares and their own forward means."""
     days = beside_prices(shares.join(cohorts, "symbol"), prices, window)
-    return correlation_matrix(days.repartition("symbol"), BASKET_COHORT, SHARE_VARIABLES)
+    return correlation_matrix(across_all_tasks(days, "symbol"), BASKET_COHORT, SHARE_VARIABLES)
 
 
 def pooled_shares(
@@ -66,7 +67,7 @@ def pooled_share_correlation(
         .agg((F.count("*") / 2).alias("weight"), F.avg(share).alias("mean"), F.stddev_pop(share).alias("deviation"))
     )
     bars = with_pooled_forward_means(prices, cohorts, window, BASKET_COHORT)
-    joined = beside_pooled_bars(days, bars, BASKET_COHORT).repartition(*BASKET_COHORT, "price_symbol")
+    joined = across_all_tasks(beside_pooled_bars(days, bars, BASKET_COHORT), *BASKET_COHORT, "price_symbol")
     stand_ins = joined.withColumn(share, F.expr("explode(array(mean - deviation, mean + deviation))"))
     return weighted_correlation_matrix(stand_ins, BASKET_COHORT, SHARE_VARIABLES, "weight")
 
@@ -91,7 +92,7 @@ def cohort_totals(author_days: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def author_correlation(author_days: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Per basket and cohort, the correlation matrix of `priced_author_days`."""
-    days = author_days.repartition("symbol").join(cohorts, "symbol")
+    days = across_all_tasks(author_days.join(cohorts, "symbol"), "symbol")
     return correlation_matrix(days, BASKET_COHORT, ("unique_authors", *ROLLING_PRICES))
 
 

@@ -15,6 +15,7 @@ from crowdtape.functions.labels import is_complete, label_score
 from crowdtape.functions.moments import pearson
 from crowdtape.operators.correlation import correlation_matrix
 from crowdtape.operators.granger import STATISTICS, granger_tests
+from crowdtape.operators.partitioning import across_all_tasks
 from crowdtape.operators.prices import (
     ROLLING_FIELDS,
     beside_next_bar,
@@ -29,6 +30,7 @@ from crowdtape.operators.prices import (
 from crowdtape.operators.signals import SYMBOL_DAY, daily_basket_scores, daily_scores, daily_scores_long, pooled_score
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENT_LABELS, COMMENT_TEXTS, PRICE_FIELDS
+from crowdtape.scratch import materialize
 
 PANEL_VARIABLES = ("score", *PRICE_FIELDS, *ROLLING_FIELDS)
 SENTIMENT_TO_PRICE, PRICE_TO_SENTIMENT = "sentiment_to_price", "price_to_sentiment"
@@ -119,7 +121,7 @@ def correlation(
     series = ["symbol", "period_start"]
     # A volume can be huge beside its spread. Counted from the series' lowest, it loses no digits.
     lowest = {name: F.min(name).over(Window.partitionBy(*series)) for name in ("volume", "rolling_volume")}
-    rebased = days.withColumns({name: F.col(name) - base for name, base in lowest.items()})
+    rebased = across_all_tasks(days, *series).withColumns({name: F.col(name) - base for name, base in lowest.items()})
     return correlation_matrix(rebased, series, PANEL_VARIABLES, method)
 
 
@@ -135,7 +137,7 @@ def pooled_correlation(
 ) -> DataFrame:
     """The correlation matrix of each basket's pooled panel."""
     days = pooled_panel(label_sums, prices, cohorts, label_column, period, window)
-    return correlation_matrix(days.repartition("basket_id", "price_symbol"), ["basket_id"], variables, method)
+    return correlation_matrix(across_all_tasks(days, "basket_id", "price_symbol"), ["basket_id"], variables, method)
 
 
 def correlation_sweep(
@@ -148,7 +150,7 @@ def correlation_sweep(
     ]
     no_bar = [F.struct(F.lit(window).alias("w"), F.lit(None).alias("later_close")) for window in windows]
     bars = prices.select("symbol", "trade_date", F.array(*horizons).alias("horizons"))
-    days = beside_own_bars(daily_scores_long(label_sums), bars).repartition("symbol")
+    days = across_all_tasks(beside_own_bars(daily_scores_long(label_sums), bars), "symbol")
     return (
         days.select("symbol", "score_column", "score", F.inline(F.coalesce("horizons", F.array(*no_bar))))
         .groupBy("symbol", "score_column", "w")
@@ -194,7 +196,7 @@ def pooled_causality(
     lag: int = settings.CAUSALITY_LAG,
 ) -> DataFrame:
     """Granger tests on each basket's pooled panel, where a lag is often another symbol on the same day."""
-    days = _complete(pooled_panel(label_sums, prices, cohorts, label_column, period, window))
+    days = materialize(_complete(pooled_panel(label_sums, prices, cohorts, label_column, period, window)))
     order = ["created_date", "symbol_pos", "price_symbol"]
     month = F.trunc("created_date", "month")
     tests = granger_tests(days, ["basket_id"], order, "score", PRICE_FIELDS, [lag], piece=month)
