@@ -23,7 +23,7 @@ from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.operators.transformer import OnnxTransformer
 from crowdtape.plans import catalog
-from crowdtape.schemas import COHORTS, COMMENT_LINKS, POST_LABELS, RAW_COMMENTS, RAW_SUBMISSIONS, STOCKS
+from crowdtape.schemas import COHORTS, COMMENT_LINKS, POST_LABELS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, STOCKS
 from crowdtape.session import build_session
 from crowdtape.sources.database import Database
 from crowdtape.sources.dumps import stream_dump
@@ -55,7 +55,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
         source = TableFolder(spark, args.tables)
     else:
         source = Database(spark, **json.loads(Path(args.database).read_text()))
-    ingest.import_tables(Store(spark, args.store), source)
+    tables = [*ingest.FORUM_TABLES, PRICES] if args.with_prices else ingest.FORUM_TABLES
+    ingest.import_tables(Store(spark, args.store), source, tables)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,12 +76,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """label the post texts that still lack a label"""
-    labels.retry_unlabelled_posts(Store(spark, args.store), _scorers(spark, args))
+    labels.retry_unlabelled_posts(Store.existing(spark, args.store), _scorers(spark, args))
 
 
 def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
     """link posts and comments to the symbols that they mention"""
-    store = Store(spark, args.store)
+    store = Store.existing(spark, args.store)
     tagger = Tagger(store.read(STOCKS), args.cashtag_only)
     links.tag_posts(store, tagger)
     links.tag_comments(store, tagger)
@@ -93,17 +94,17 @@ def _prices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """bring the stored daily sentiment up to date with the posts and links"""
-    refresh_daily_sentiment(Store(spark, args.store))
+    refresh_daily_sentiment(Store.existing(spark, args.store))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """count violations of the store's key, length and foreign-key rules"""
-    return integrity.audit(Store(spark, args.store).snapshot().read, [*ingest.FORUM_TABLES, COMMENT_LINKS])
+    return integrity.audit(Store.existing(spark, args.store).snapshot().read, [*ingest.FORUM_TABLES, COMMENT_LINKS])
 
 
 def _correlate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """correlate daily sentiment with prices and their forward means"""
-    tables, period = Store(spark, args.store).snapshot(), Period(args.start, args.end)
+    tables, period = Store.existing(spark, args.store).snapshot(), Period(args.start, args.end)
     options = {"label_column": args.label_column, "window": args.window, "method": args.method}
     if args.basket:
         return report.correlate_basket(tables, args.basket, args.price_files, period=period, **options)
@@ -114,13 +115,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run all three studies and publish their result tables"""
     output = Store(spark, args.output)
     cohorts = spark.read.schema(COHORTS.schema).parquet(args.cohorts)
-    report.write_report(Store(spark, args.store), cohorts, output, args.price_files)
+    report.write_report(Store.existing(spark, args.store), cohorts, output, args.price_files)
     return report.summarise_report(output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a Spark SQL query on the tables of a store"""
-    Store(spark, args.store).snapshot().create_views()
+    Store.existing(spark, args.store).snapshot().create_views()
     return spark.sql(args.statement)
 
 
@@ -158,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    source = command("import", _import, store).add_mutually_exclusive_group(required=True)
+    importing = command("import", _import, store)
+    importing.add_argument("--with-prices", action="store_true", help="copy the source's prices table too")
+    source = importing.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="a folder of Parquet tables")
     source.add_argument("--database", help="a JSON file with the JDBC url, and optionally properties and table_names")
     command("refresh", _refresh, store, dumps, dates, scorers).add_argument("--limit-per-day", type=int)

@@ -36,11 +36,11 @@ def encoded_mentions(
 ) -> DataFrame:
     """The mentions of complete posts, with their labels as scores from -1 to 1.
 
-    A complete post has an author, a time and all `required_labels`.
+    A complete post has an author, a time and all `required_labels`. Other labels are left out.
     """
     complete = posts.where(is_complete(required_labels))
-    encoded = complete.withColumns({name: label_score(name) for name in POST_LABELS})
-    return mentions(encoded, links, symbols).drop("created_at")
+    encoded = complete.withColumns({name: label_score(name) for name in required_labels})
+    return mentions(encoded, links, symbols).select("id", "symbol", "author", "created_date", *required_labels)
 
 
 def daily_label_sums(encoded: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def daily_label_sums(encoded: DataFrame) -> DataFrame:
 
     Sums add up exactly over symbols and days, so all mean scores are derived from this table.
     """
-    sums = [F.sum(name).alias(name) for name in POST_LABELS]
+    sums = [F.sum(name).alias(name) for name in POST_LABELS if name in encoded.columns]
     return encoded.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("num_scored"), *sums)
 
 
@@ -69,8 +69,8 @@ def daily_basket_scores(label_sums: DataFrame, cohorts: DataFrame, label_column:
 
 def daily_scores_long(label_sums: DataFrame) -> DataFrame:
     """Each symbol's daily mean `score` of every label column, named in `score_column`."""
-    means = [(F.col(name) / F.col("num_scored")).alias(name) for name in POST_LABELS]
-    return label_sums.select(*SYMBOL_DAY, *means).unpivot(SYMBOL_DAY, POST_LABELS, "score_column", "score")
+    means = [(F.col(name) / F.col("num_scored")).alias(name) for name in POST_LABELS if name in label_sums.columns]
+    return label_sums.select(*SYMBOL_DAY, *means).unpivot(SYMBOL_DAY, None, "score_column", "score")
 
 
 def daily_label_counts(mentioned: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def similar_sets(members: DataFrame, min_shared: int, one_in: int, max_narrow: i
             distinct.groupBy("item").agg(F.count("*").alias("width")).where("width > 1"),
         )
         links, facts = scratch.save_and_measure(
-            distinct.join(widths, "item").join(sizes, "owner"), wide_links=F.count_if(F.col("width") > max_narrow),
+            distinct.join(widths, "item").join(sizes, "owner"), wide_links=F.count_if(F.col("width") > max_narrow)
         )
 
         narrow, wide = links.where(F.col("width") <= max_narrow), links.where(F.col("width") > max_narrow)

@@ -8,7 +8,7 @@ from crowdtape.jobs.labels import label_pending_posts
 from crowdtape.jobs.links import tag_posts
 from crowdtape.operators import signals
 from crowdtape.plans.inputs import Inputs
-from crowdtape.schemas import POST_LABELS, POST_LINKS, POSTS
+from crowdtape.schemas import POST_LINKS, POSTS
 from crowdtape.sources.scorers import load_scorers
 
 
@@ -21,8 +21,7 @@ def posts_for_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a complete post, with its four labels as numbers."""
     data = Inputs(spark, data_dir)
-    encoded = signals.encoded_mentions(data.posts, data.links)
-    return encoded.select("id", "symbol", "author", "created_date", *POST_LABELS)
+    return signals.encoded_mentions(data.posts, data.links)
 
 
 def total_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from posixpath import basename, dirname
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,7 @@ class Snapshot:
         self.progress = dict(progress)
 
     def folders(self, table: Table) -> list[str]:
+        """Where the table's rows lie."""
         return self.tables[table.name]["folders"] if table.name in self.tables else []
 
     def table(self, name: str) -> Table:
@@ -58,25 +60,18 @@ class Snapshot:
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table's rows, none if it was never written. `partitions` picks days and skips the others."""
         if partitions is None:
-            return self.read_folders(table.schema, self.folders(table))
+            return self._read_folders(table.schema, self.folders(table))
         values = [str(value) for value in partitions]
-        rows = self.read_folders(table.schema, self._folders_of(table, values))
+        rows = self._read_folders(table.schema, self._folders_of(table, values))
         return rows.where(F.expr(table.partition.expression).cast("string").isin(values))
 
-    def read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        with listing_in_bulk(self.spark):
-            return self.spark.read.schema(schema).parquet(*folders)
-
     def kept_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows that no job has rewritten since an earlier version."""
-        return self.read_folders(table.schema, sorted(set(self.folders(table)) & set(earlier.folders(table))))
+        return self._read_folders(table.schema, sorted(set(self.folders(table)) & set(earlier.folders(table))))
 
     def written_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows that were appended or rewritten since an earlier version."""
-        return self.read_folders(table.schema, sorted(set(self.folders(table)) - set(earlier.folders(table))))
+        return self._read_folders(table.schema, sorted(set(self.folders(table)) - set(earlier.folders(table))))
 
     def changes_since(self, earlier: "Snapshot", table: Table, columns: Sequence[str]) -> DataFrame:
         """The values of `columns` that the table has gained or lost. Untouched folders are not read."""
@@ -90,6 +85,13 @@ class Snapshot:
         for name in self.tables:
             self.read(self.table(name)).createOrReplaceTempView(name)
 
+    def _read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        with listing_in_bulk(self.spark):
+            return self.spark.read.schema(schema).parquet(*folders)
+
     def _folders_of(self, table: Table, values: Iterable[str]) -> list[str]:
         """The folders that may hold the given partitions: theirs, and those that aren't split."""
         prefix = f"{table.partition.name}="
@@ -114,6 +116,7 @@ class Transaction(Snapshot):
         self._set_folders(table, [FileSystem(self.spark, path).qualify(path)])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, which is created if absent."""
         return self._write(table, rows, kept=[])
 
     def put(self, name: str, rows: DataFrame, partition: Partition | None = None) -> DataFrame:
@@ -121,6 +124,7 @@ class Transaction(Snapshot):
         return self.replace(Table(name, rows.schema, partition=partition), rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table, which is created if absent."""
         return self._write(table, rows, kept=self.folders(table))
 
     def append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -130,14 +134,14 @@ class Transaction(Snapshot):
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks. `rows` is read more than once, so it should be saved."""
         folders = self._folders_for_keys(table, rows, table.key)
-        return absent_from(rows, self.read_folders(table.schema, folders), table.key) if folders else rows
+        return absent_from(rows, self._read_folders(table.schema, folders), table.key) if folders else rows
 
     def update(self, table: Table, edit: Edit, where: Column) -> DataFrame:
         """Pass the folders that hold a row matching `where` through a row-by-row `edit`, without a shuffle."""
         folders = self._folders_holding(table, self.folders(table), lambda rows: rows.where(where))
         partition = self._partition(table)
         spread_by = F.expr(partition.expression) if partition else F.xxhash64(*table.key)
-        rows = spread(self.read_folders(table.schema, folders), spread_by)
+        rows = spread(self._read_folders(table.schema, folders), spread_by)
         return self._write(table, edit(rows), kept=self._folders_besides(table, folders), clustered=True)
 
     def merge(self, table: Table, changes: DataFrame, edit: Edit, on: Sequence[str] = ()) -> DataFrame:
@@ -145,7 +149,7 @@ class Transaction(Snapshot):
         key = list(on or table.key)
         candidates = self._folders_for_keys(table, changes, key)
         folders = self._folders_holding(table, candidates, lambda rows: rows.join(changes, key, "left_semi"))
-        rows = edit(self.read_folders(table.schema, folders))
+        rows = edit(self._read_folders(table.schema, folders))
         return self._write(table, rows, kept=self._folders_besides(table, folders))
 
     def _partition(self, table: Table) -> Partition | None:
@@ -169,14 +173,9 @@ class Transaction(Snapshot):
         """Those of `folders` that hold a picked row. Only the names of their files are collected."""
         if not folders:
             return []
-        rows = self.read_folders(table.schema, folders).withColumn("_file", F.col("_metadata.file_path"))
-        holding = set()
-        for (file,) in pick(rows).select("_file").distinct().collect():
-            path = unquote(file)
-            while path not in holding:
-                holding.add(path)
-                path = dirname(path)
-        return [folder for folder in folders if folder in holding]
+        rows = self._read_folders(table.schema, folders).withColumn("_file", F.col("_metadata.file_path"))
+        files, candidates = pick(rows).select("_file").distinct().collect(), set(folders)
+        return sorted({_folder_of(unquote(file), candidates) for (file,) in files})
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str], clustered: bool = False) -> DataFrame:
         schema = rows.schema
@@ -193,7 +192,7 @@ class Transaction(Snapshot):
             rows.write.parquet(target)
             written = [target]
         self._set_folders(table, kept + written)
-        return self.read_folders(schema, written)
+        return self._read_folders(schema, written)
 
 
 class Store:
@@ -211,6 +210,14 @@ class Store:
         published = self.files.glob(f"{self.root}/_versions/*.json")
         self._latest = int(basename(published[-1]).removesuffix(".json")) if published else 0
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """The store at `root`, so that a mistyped path is an error and not an empty store."""
+        store = cls(spark, root)
+        if not store._latest:
+            raise FileNotFoundError(f"there is no store at {store.root}")
+        return store
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The store as of `version`, by default the latest. Version 0 is the empty store."""
         while self.files.exists(self._version_file(self._latest + 1)):
@@ -218,7 +225,8 @@ class Store:
         version = self._latest if version is None else version
         if version == 0:
             return Snapshot(self.spark, 0, {}, {})
-        return Snapshot(self.spark, version, **json.loads(self.files.read(self._version_file(version))))
+        content = json.loads(self.files.read(self._version_file(version)))
+        return Snapshot(self.spark, version, _rebased(content["tables"], ".", self.root), content["progress"])
 
     def read(self, table: Table | str, partitions: Iterable[object] | None = None) -> DataFrame:
         """The latest rows of a table, given by declaration or by name."""
@@ -240,7 +248,8 @@ class Store:
             change = Transaction(self, self.snapshot(), scratch)
             yield change
             draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
-            self.files.write(draft, json.dumps({"tables": change.tables, "progress": change.progress}).encode())
+            content = {"tables": _rebased(change.tables, self.root, "."), "progress": change.progress}
+            self.files.write(draft, json.dumps(content).encode())
             self.files.rename(draft, self._version_file(change.version))
         log.info("published version %d of %s", change.version, self.root)
 
@@ -261,3 +270,21 @@ class Store:
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
+
+
+def _rebased(tables: dict[str, dict], old_root: str, new_root: str) -> dict[str, dict]:
+    """Version files name the store's own folders relative to it, so that a store can be moved or copied."""
+
+    def rebase(folder: str) -> str:
+        return new_root + folder.removeprefix(old_root) if folder.startswith(f"{old_root}/") else folder
+
+    return {name: {**table, "folders": list(map(rebase, table["folders"]))} for name, table in tables.items()}
+
+
+def _folder_of(file: str, folders: set[str]) -> str:
+    path = file
+    while path not in folders:
+        if path == dirname(path):
+            raise LookupError(f"{file} lies in none of its table's folders")
+        path = dirname(path)
+    return path

@@ -8,13 +8,14 @@ from crowdtape.functions.dates import created_date, from_epoch, hour_start, is_v
 from crowdtape.functions.labels import label_score
 from crowdtape.operators import signals
 from crowdtape.operators.classifier import Classifier
+from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import in_forum, known_author
 from crowdtape.operators.signals import SYMBOL_DAY
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, Table, by_day, columns
 from crowdtape.scratch import materialize
 from crowdtape.sources.store import Store, Transaction
-from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_arrival_marks
+from crowdtape.streaming.batches import accumulate, first_arrivals, is_new_key, start, with_tallies
 
 LIVE_SENTIMENT = Table(
     "live_daily_sentiment",
@@ -69,7 +70,7 @@ def track_daily_sentiment(
         )
 
     records = submissions.dropna(subset="id").drop("author", "num_comments", "unreadable")
-    return start(LIVE_SENTIMENT.name, with_arrival_marks(records), store, apply_batch, every)
+    return start(LIVE_SENTIMENT.name, with_tallies(records), store, apply_batch, every)
 
 
 def track_comment_mentions(
@@ -98,7 +99,7 @@ def track_comment_mentions(
         )
 
     records = comments.dropna(subset="id").select("id", known_author(), "body", "created_utc", "retrieved_utc")
-    return start(HOURLY_MENTIONS.name, with_arrival_marks(records), store, apply_batch, every)
+    return start(HOURLY_MENTIONS.name, with_tallies(records), store, apply_batch, every)
 
 
 def track_post_shares(posts: DataFrame, links: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -106,27 +107,32 @@ def track_post_shares(posts: DataFrame, links: DataFrame, store: Store, every: s
     dated = posts.where(F.isnotnull("created_at")).select("id", "author", created_date())
     # A stream's join isn't split where it is skewed, so repeated links are counted beforehand.
     link_counts = materialize(links.dropna().groupBy("id", "symbol").agg(F.count("*").alias("num_posts")))
-    mentions = dated.join(link_counts, "id")
-    posters = mentions.where(F.isnotnull("author")).select(*SYMBOL_DAY, "author").dropDuplicates()
-    # The row without a symbol counts all the posts of its day.
-    counts = (
-        mentions.selectExpr(*SYMBOL_DAY, "num_posts", "0 AS unique_authors")
-        .union(posters.selectExpr(*SYMBOL_DAY, "0", "1"))
-        .union(dated.selectExpr("NULL", "created_date", "1", "0"))
-        .groupBy(*SYMBOL_DAY)
-        .agg(F.sum("num_posts").alias("num_posts"), F.sum("unique_authors").alias("unique_authors"))
-    )
+    # Every post also appears once without symbol and author, where its day's tally is the total of posts.
+    rows = stacked(dated.join(link_counts, "id").drop("id"), dated.select("created_date"))
+    poster = [*SYMBOL_DAY, "author"]
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        updated = change.scratch.save(batch)
-        totals = updated.where(F.isnull("symbol")).selectExpr("created_date", "num_posts AS total_num_posts")
+        increments = change.scratch.save(
+            batch.groupBy(*poster)
+            .agg(F.sum("num_posts").alias("num_posts"), F.max("tally").alias("so_far"), is_new_key())
+            .groupBy(*SYMBOL_DAY)
+            .agg(
+                F.sum("num_posts").alias("num_posts"),
+                F.count_if(F.col("is_new") & F.isnotnull("author")).alias("unique_authors"),
+                F.max("so_far").alias("total_num_posts"),
+            )
+        )
+        totals = increments.where(F.isnull("symbol")).select("created_date", "total_num_posts")
 
         def restate(stored: DataFrame) -> DataFrame:
             """A new post changes its day's total, and with it the share of every symbol on that day."""
-            untouched = stored.join(updated, SYMBOL_DAY, "left_anti").select(*updated.columns)
-            restated = signals.with_share(updated.dropna(subset="symbol").union(untouched), totals)
-            return restated.unionByName(stored.join(totals, "created_date", "left_anti"))
+            counts = (
+                stacked(stored, increments.dropna(subset="symbol"))
+                .groupBy(*SYMBOL_DAY)
+                .agg(F.sum("num_posts").alias("num_posts"), F.sum("unique_authors").alias("unique_authors"))
+            )
+            return signals.with_share(counts, totals).unionByName(stored.join(totals, "created_date", "left_anti"))
 
         change.merge(LIVE_SHARES, totals, restate, on=["created_date"])
 
-    return start(LIVE_SHARES.name, counts, store, apply_batch, every)
+    return start(LIVE_SHARES.name, with_tallies(rows, poster), store, apply_batch, every)

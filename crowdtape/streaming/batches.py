@@ -18,6 +18,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A record that doesn't say when it was fetched comes after all that do.
+_LATEST = 2**63 - 1
 
 
 def start(
@@ -49,23 +51,25 @@ def start(
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 
-def with_arrival_marks(records: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """A stream of dumped records, plus a marker row in the batch in which a key first shows up.
+def with_tallies(stream: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """A stream's rows, plus for each key of a batch one row with the `tally` of all its rows so far.
 
-    Deduplicating the records themselves would keep any one version of a batch, not the earliest. This
-    way the state holds nothing but keys, and `first_arrivals` picks the record.
+    This tells which keys are new, with nothing but keys and counts in the state. Spark's deduplication
+    would keep any one row of a key instead of the earliest, and send all copies of a hot key to one task.
     """
-    marks = records.select(*keys).dropDuplicates().withColumn("is_mark", F.lit(True))
-    return stacked(records, marks)
+    return stacked(stream, stream.groupBy(*keys).agg(F.count("*").alias("tally")))
+
+
+def is_new_key() -> Column:
+    """Aggregates a key's rows in a batch of `with_tallies`: whether no earlier batch had the key."""
+    return (F.max("tally") == F.count_if(F.isnull("tally"))).alias("is_new")
 
 
 def first_arrivals(batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """From a batch of `with_arrival_marks`, the earliest record of each key that no earlier batch had."""
-    fields = [name for name in batch.columns if name not in (*keys, "is_mark")]
-    arrival = F.when(F.isnull("is_mark"), F.coalesce("retrieved_utc", F.lit(2**63 - 1)))
-    earliest = batch.groupBy(*keys).agg(
-        F.min_by(F.struct(*fields), arrival).alias("record"), F.bool_or("is_mark").alias("is_new")
-    )
+    """From a batch of dumped records `with_tallies`, the earliest record of each new key."""
+    fields = [name for name in batch.columns if name not in (*keys, "tally")]
+    arrival = F.when(F.isnull("tally"), F.coalesce("retrieved_utc", F.lit(_LATEST)))
+    earliest = batch.groupBy(*keys).agg(F.min_by(F.struct(*fields), arrival).alias("record"), is_new_key())
     return earliest.where("is_new").select(*keys, "record.*")
 
 

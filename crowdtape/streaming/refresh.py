@@ -24,7 +24,7 @@ from crowdtape.schemas import (
 )
 from crowdtape.session import concurrently
 from crowdtape.sources.store import Store, Transaction
-from crowdtape.streaming.batches import first_arrivals, start, with_arrival_marks
+from crowdtape.streaming.batches import first_arrivals, start, with_tallies
 
 # Comments whose post has not arrived. They are tried again with every batch.
 HELD_COMMENTS = Table("held_comments", COMMENTS.schema, COMMENTS.key, COMMENTS.partition)
@@ -54,7 +54,7 @@ def follow_dumps(
         _load(change, new.where("is_post"), new.where("NOT is_post"), scorers)
 
     both = stacked(submissions.withColumn("is_post", F.lit(True)), comments.withColumn("is_post", F.lit(False)))
-    return start("follow_dumps", with_arrival_marks(both, _RECORD_KEY), store, apply_batch, every)
+    return start("follow_dumps", with_tallies(both, _RECORD_KEY), store, apply_batch, every)
 
 
 def _load(change: Transaction, submissions: DataFrame, comments: DataFrame, scorers: Scorers) -> None:

@@ -9,7 +9,7 @@ from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import in_forum, known_author, thread_post_id
 from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, Table, by_day, columns
 from crowdtape.sources.store import Store, Transaction
-from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_arrival_marks
+from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_tallies
 
 THREAD_ACTIVITY = Table(
     "thread_activity",
@@ -69,8 +69,8 @@ def track_thread_activity(
             posted_date=F.max(from_epoch("posted_utc").cast("date")),
         )
 
-    marked = with_arrival_marks(records.dropna(subset="id"), _RECORD_KEY)
-    return start(THREAD_ACTIVITY.name, marked, store, apply_batch, every)
+    tallied = with_tallies(records.dropna(subset="id"), _RECORD_KEY)
+    return start(THREAD_ACTIVITY.name, tallied, store, apply_batch, every)
 
 
 def _match(change: Transaction, posts: DataFrame, replies: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ["TEST_DATA_DIR"]).absolute()
 
 
 @pytest.fixture(scope="session")

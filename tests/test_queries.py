@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can state gives what DuckDB gives."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -26,3 +27,8 @@ def comparisons(spark, data_dir, request):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

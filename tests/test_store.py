@@ -1,5 +1,6 @@
 """The store publishes whole versions, rewrites only what changes, and removes nothing."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -91,6 +92,16 @@ def test_attached_files_are_never_changed(spark, store, tmp_path):
     assert {file: file.read_bytes() for file in path.iterdir()} == files
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, filled, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Store.existing(spark, str(tmp_path / "copy"))
+    shutil.copytree(filled.root.removeprefix("file:"), tmp_path / "copy")
+    copy = Store.existing(spark, str(tmp_path / "copy"))
+    assert rows_of(copy.read(NOTES)) == FIRST_NOTES
+    assert all("/copy/" in file for file in copy.read(NOTES).inputFiles())
+    assert copy.unused_folders() == []
+
+
 def test_rows_of_another_type_are_refused(spark, store):
     with pytest.raises(SchemaMismatch, match="stars:int"), store.transaction() as change:
         change.append(NOTES, frame(spark, "id string, written date, stars double", []))
