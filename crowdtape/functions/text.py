@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A piece of text between plain spaces that starts with "http". Other white space doesn't end it.
-_LINK = r"(?<![^ ])http[^ ]*"
+_LINK = r"http(?<![^ ]http)[^ ]*"
 
 # From the first to the last character of a white-space-delimited piece that isn't ASCII punctuation.
 _WORD = r"[^\p{IsWhite_Space}\p{Punct}]\P{IsWhite_Space}*[^\p{IsWhite_Space}\p{Punct}]"
@@ -20,7 +20,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 def mask_links(text: Column) -> Column:
     """The text with every link replaced by "http", the form that the classifier was trained on."""
-    return F.when(text.contains("http"), F.regexp_replace(text, _LINK, "http")).otherwise(text)
+    return F.regexp_replace(text, _LINK, "http")
 
 
 def count_links(text: Column) -> Column:

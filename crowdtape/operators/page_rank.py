@@ -1,0 +1,106 @@
+"""Weighted PageRank.
+
+The edges are partitioned once, and only ranks travel. Each pass is saved in the shared folder, so plans
+stay short and a lost executor repeats one pass at most.
+"""
+
+from collections.abc import Iterable
+from itertools import product
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crowdtape.operators.partitioning import across_all_tasks, stacked
+from crowdtape.scratch import Scratch
+
+# A well-connected graph converges in about this many passes. After them, the latest few are mixed.
+_PLAIN_PASSES, _MEMORY = 20, 4
+_MAX_PASSES = 1000
+
+
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, edges_per_chunk: int = 100_000
+) -> DataFrame:
+    """Each `node`, its `incoming` weight and its `rank`, from distinct edges `source`, `target`, `weight`.
+
+    Nodes without outgoing edges share their rank among all nodes, so the ranks add up to 1. Iteration
+    ends when no rank changes by more than the fraction `tolerance`. A node with more than
+    `edges_per_chunk` edges is spread over several tasks.
+    """
+    scratch = Scratch(edges.sparkSession)
+    edges = scratch.save(edges)
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, NULL, weight) AS (node, outgoing, incoming)")
+    nodes, counts = scratch.save_and_measure(
+        ends.groupBy("node")
+        .agg(
+            F.sum("outgoing").alias("outgoing"),
+            F.sum("incoming").alias("incoming"),
+            F.ceil(F.count("outgoing") / edges_per_chunk).alias("chunks"),
+        )
+        .withColumn("key", F.monotonically_increasing_id()),
+        size=F.count("*"),
+        dead_ends=F.count_if(F.col("chunks") == 0),
+    )
+    if not counts["size"]:
+        return nodes.select("node", "incoming", F.lit(0.0).alias("rank"))
+
+    routes = (
+        edges.join(nodes.selectExpr("node AS target", "key AS destination"), "target")
+        .join(nodes.withColumnRenamed("node", "source"), "source")
+        .selectExpr("key", "pmod(hash(destination), chunks) AS chunk", "destination", "weight / outgoing AS share")
+    )
+    routes = across_all_tasks(routes, "key", "chunk").sortWithinPartitions("key", "chunk").persist()
+    try:
+        ranks = _iterate(scratch, nodes, routes, damping, tolerance, **counts)
+    finally:
+        routes.unpersist()
+    return nodes.join(ranks, "key").select("node", "incoming", (F.col("rank0") / counts["size"]).alias("rank"))
+
+
+def _iterate(
+    scratch: Scratch, nodes: DataFrame, routes: DataFrame, damping: float, tolerance: float, size: int, dead_ends: int
+) -> DataFrame:
+    """Ranks with a mean of 1, as `rank0`.
+
+    Plain iteration needs over a hundred passes as soon as two members answer only each other. So where it
+    drags on, rows also keep the `rank` and `change` of the last few passes, numbered by age, and the next
+    pass starts from the mix of them whose changes cancel best (Anderson 1965).
+    """
+    state, stranded, ages = nodes.selectExpr("key", "chunks", "1D AS start"), float(dead_ends), range(1)
+    for number in range(_MAX_PASSES):
+        senders = state.where("chunks > 0").selectExpr("key", "start", "explode(sequence(0, chunks - 1)) AS chunk")
+        flows = routes.join(senders, ["key", "chunk"]).selectExpr("destination AS key", "start * share AS flow")
+        rank = F.expr(f"{1 - damping + damping * stranded / size!r}D + {damping!r}D * coalesce(sum(flow), 0)")
+        carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name not in ("key", "start")]
+        ranks, facts = scratch.save_and_measure(
+            stacked(state, flows)
+            .groupBy("key")
+            .agg(*carried, rank.alias("rank0"), (rank - F.max("start")).alias("change0")),
+            largest_change=F.expr(f"max(abs(change0) / greatest(rank0, {1 - damping!r}D))"),
+            stranded=_sums(f"IF(chunks = 0, rank{age}, 0)" for age in ages),
+            products=_sums(f"change{a} * change{b}" for a, b in product(ages, ages)),
+        )
+        if facts["largest_change"] <= tolerance:
+            return ranks
+
+        mix = _best_mix(np.reshape(facts["products"], (len(ages), len(ages))))
+        start = " + ".join(f"{weight!r}D * rank{age}" for age, weight in zip(ages, mix.tolist()))
+        kept = ages[: _MEMORY - 1] if number >= _PLAIN_PASSES else ()
+        older = [f"{name}{age} AS {name}{age + 1}" for age in kept for name in ("rank", "change")]
+        state = ranks.selectExpr("key", "chunks", f"{start} AS start", *older)
+        stranded, ages = float(mix @ facts["stranded"]), range(len(kept) + 1)
+    raise ArithmeticError("PageRank did not converge; are all weights positive?")
+
+
+def _sums(terms: Iterable[str]) -> Column:
+    return F.array(*(F.expr(f"sum({term})") for term in terms))
+
+
+def _best_mix(products: np.ndarray) -> np.ndarray:
+    """The weights, adding up to 1, of the shortest mix of vectors with these inner products."""
+    lengths = np.sqrt(products.diagonal())
+    # A trace of ridge keeps this solvable when the vectors are parallel.
+    cosines = products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum()

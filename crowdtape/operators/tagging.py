@@ -10,7 +10,7 @@ from crowdtape.functions.text import matches
 from crowdtape.schemas import MAX_SYMBOL_LENGTH
 
 _TOKEN = r"\w+"
-_TOKEN_IN_CAPITALS = r"(?<!\w)[A-Z]++(?!\w)"
+_TOKEN_IN_CAPITALS = r"[A-Z](?<!\w.)[A-Z]*+(?!\w)"
 _AFTER_DOLLAR = r"\$(\w+)"
 _CASHTAG = rf"\$([A-Za-z]{{1,{MAX_SYMBOL_LENGTH}}})(?!\w)"
 
@@ -23,7 +23,7 @@ class Tagger:
 
     def __init__(self, stocks: DataFrame, cashtag_only: Sequence[str] = settings.CASHTAG_ONLY):
         self._symbols = stocks.select("symbol")
-        self._cashtag_only = F.lit(list(cashtag_only)).cast("array<string>")
+        self._cashtag_only = list(cashtag_only)
         # If all symbols are in capitals, as is usual, the other nineteen tokens in twenty skip the join.
         all_capitals = self._symbols.where(F.col("symbol").rlike("[^A-Z]")).isEmpty()
         self._plain_token = _TOKEN_IN_CAPITALS if all_capitals else _TOKEN
@@ -31,8 +31,9 @@ class Tagger:
     def tag(self, rows: DataFrame, text_columns: Sequence[str]) -> DataFrame:
         """Each row once for every distinct `symbol` that its texts mention."""
         text = F.concat_ws(" ", *text_columns)
-        plain = F.array_except(matches(text, self._plain_token), self._cashtag_only)
-        cashtags = F.flatten(F.transform(matches(text, _AFTER_DOLLAR, 1), lambda tag: F.array(tag, F.upper(tag))))
+        plain = F.filter(matches(text, self._plain_token), lambda token: ~token.isin(self._cashtag_only))
+        spellings = F.transform(matches(text, _AFTER_DOLLAR, 1), lambda tag: F.array(tag, F.upper(tag)))
+        cashtags = F.when(text.contains("$"), F.flatten(spellings)).otherwise(F.array())
         candidates = rows.withColumn("symbol", F.explode(F.array_union(plain, cashtags)))
         return candidates.join(self._symbols, "symbol", "left_semi")
 

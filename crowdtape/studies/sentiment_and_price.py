@@ -168,7 +168,7 @@ def rolling_correlation(
     """The correlation of score and forward mean close over the `span_days` ending with each day."""
     days = panel(label_sums, prices, label_column, None, window).where(F.col("rolling_close").isNotNull())
     span = Window.partitionBy("symbol").orderBy(F.unix_date("created_date")).rangeBetween(1 - span_days, 0)
-    return days.select(*SYMBOL_DAY, *pearson("score", "rolling_close", over=span))
+    return across_all_tasks(days, "symbol").select(*SYMBOL_DAY, *pearson("score", "rolling_close", over=span))
 
 
 def causality(

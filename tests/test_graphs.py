@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from crowdtape.operators import trees
-from crowdtape.operators.graphs import connected_components, page_rank
+from crowdtape.operators.components import connected_components
+from crowdtape.operators.page_rank import page_rank
 from crowdtape.operators.similarity import similar_sets
 from crowdtape.plans.threads import author_influence
 from crowdtape.plans.threads_sql import AUTHOR_VOTES
@@ -82,6 +83,11 @@ def test_page_rank_with_a_source_split_over_tasks(spark):
     assert_rows(page_rank(frame(spark, EDGES, edges), edges_per_chunk=4), solved_page_rank(edges))
 
 
+def test_page_rank_with_two_members_who_answer_only_each_other(spark):
+    edges = [("a", "b", 1), ("b", "a", 1), ("c", "a", 1)]
+    assert_rows(page_rank(frame(spark, EDGES, edges)), solved_page_rank(edges))
+
+
 @pytest.mark.parametrize("max_narrow", [1, 4, 100])
 def test_similar_sets_finds_every_pair_however_items_are_split(spark, max_narrow):
     chance, sets = random.Random(7), defaultdict(set)
