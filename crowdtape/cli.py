@@ -97,6 +97,13 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_daily_sentiment(Store.existing(spark, args.store))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge the many small folders that appends leave behind"""
+    with Store.existing(spark, args.store).transaction() as change:
+        for name in list(change.tables):
+            change.compact(change.table(name))
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """count violations of the store's key, length and foreign-key rules"""
     return integrity.audit(Store.existing(spark, args.store).snapshot().read, [*ingest.FORUM_TABLES, COMMENT_LINKS])
@@ -172,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     command("tag", _tag, store).add_argument("--cashtag-only", nargs="*", default=settings.CASHTAG_ONLY)
     command("prices", _prices, store).add_argument("--price-files", required=True)
     command("daily", _daily, store)
+    command("compact", _compact, store)
     command("audit", _audit, store, result)
     correlate = command("correlate", _correlate, store, price_files, dates, result)
     symbols = correlate.add_mutually_exclusive_group()

@@ -61,16 +61,17 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
 
 
-class TemporaryFolder:
+class TemporaryFolder(FileSystem):
     """A new, uniquely named folder under `parent`, removed on request or when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        files = FileSystem(spark, parent)
-        self.path = files.qualify(f"{parent}/crowdtape-{uuid.uuid4().hex}")
-        self._fs, self._created = files._fs, files._path(self.path)
+        super().__init__(spark, parent)
+        self.path = self.qualify(f"{parent}/crowdtape-{uuid.uuid4().hex}")
+        self._created = self._path(self.path)
         self._fs.mkdirs(self._created)
         self._fs.deleteOnExit(self._created)
 
     def remove(self) -> None:
+        """Remove the folder that this object made. Nothing else in crowdtape removes files."""
         self._fs.delete(self._created, True)
         self._fs.cancelDeleteOnExit(self._created)

@@ -25,7 +25,7 @@ class TextModel(Protocol):
     def predict(self, rows: DataFrame, text: Column, into: str, truncate: bool) -> DataFrame:
         """Add the struct `into`: the whole text's `num_tokens`, and its `logits`, null if the model fails.
 
-        With `truncate`, an over-long text is judged by its first `max_tokens`; otherwise it needs no logits.
+        With `truncate`, an over-long text is scored by its first `max_tokens`; otherwise it needs no logits.
         """
 
 
@@ -71,7 +71,7 @@ class Classifier:
         """Add the struct `into`: `num_tokens`, the probabilities `neg`, `neu` and `pos`, `label` and `error`.
 
         A text that can't be labelled has an `error` and stops no other. Over-long texts are such, unless
-        `truncate` lets the model judge their beginning; `over_long` marks them either way.
+        `truncate` lets the model score their beginning; `over_long` marks them either way.
         """
         text = F.col(text) if isinstance(text, str) else text
         predicted = self.model.predict(rows, mask_links(text), "_prediction", truncate)

@@ -1,6 +1,6 @@
 """Correlation matrices for every group of a table, in long form.
 
-Each pair of columns is judged on the rows that have both values.
+Each pair of columns is measured on the rows that have both values.
 """
 
 from collections.abc import Callable, Sequence

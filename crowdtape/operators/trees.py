@@ -1,12 +1,14 @@
 """Reply trees, resolved by pointer doubling.
 
 Each pass lets every unfinished comment jump at least twice as far as before, so a chain of depth d takes
-about log2(d) passes, over fewer and fewer rows. Whatever can finish makes progress in every pass: when a
+at most log2(d) passes, over fewer and fewer rows. Whatever can finish makes progress in every pass: when a
 pass finishes nothing, the rest are loops or hang below one.
 
 Both functions take one record per comment, with its `id` and the `parent_id` that it answers.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import COMMENT_PREFIX, POST_PREFIX
 from crowdtape.scratch import Scratch
 
-# The jumps of one pass share one shuffle of all comments, and three of them quadruple the distance.
-_JUMPS_PER_PASS = 3
+# Most comments are shallow and need few jumps. Later passes are small, and their number is what costs.
+_FIRST_JUMPS, _LATER_JUMPS = 3, 7
 
 
 def thread_roots(comments: DataFrame) -> DataFrame:
@@ -35,24 +37,20 @@ def thread_roots(comments: DataFrame) -> DataFrame:
         "post_id",
         "has_parent IS NULL AS done",
     )
-    finished = []
+    finished, landmarks, jumps = [], walkers.limit(0), _FIRST_JUMPS
     while True:
         walkers, facts = scratch.save_and_measure(walkers, size=F.count("*"), done=F.count_if("done"))
         finished.append(walkers.where("done"))
         walking = walkers.where("NOT done")
-        everyone = stacked(walking, *finished)
         if facts["done"] in (0, facts["size"]):
             break
-        walkers = walking
-        for _ in range(_JUMPS_PER_PASS):
-            walkers = (
-                walkers.selectExpr("id AS walker", "top AS id", "steps AS walked")
-                .join(everyone, "id")
-                .selectExpr("walker AS id", "top", "walked + steps AS steps", "post_id", "done")
-            )
+        # Only the comments that some walker has reached are ever looked up again.
+        reached = walking.selectExpr("top AS id").distinct()
+        landmarks = scratch.save(stacked(walkers, landmarks.where("done")).join(reached, "id", "left_semi"))
+        walkers, jumps = reduce(_jump, [landmarks] * jumps, walking), _LATER_JUMPS
 
     is_rooted = F.col("done") & F.col("post_id").isNotNull()
-    return everyone.select(
+    return stacked(walking, *finished).select(
         "id",
         F.when(is_rooted, "rooted").when(F.col("done"), "broken").otherwise("loop").alias("status"),
         "post_id",
@@ -82,8 +80,7 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
         climbing_before = facts["climbing"]
         onwards = climbers.selectExpr("id AS ancestor", "ancestor AS next_ancestor")
         climbers, facts = scratch.save_and_measure(
-            climbers.join(onwards, "ancestor")
-            .unionByName(report, allowMissingColumns=True)
+            stacked(climbers.join(onwards, "ancestor"), report)
             .groupBy("id")
             .agg(F.max("next_ancestor").alias("ancestor"), F.sum("size").alias("size"), F.max("height").alias("height"))
             .dropna(),
@@ -108,6 +105,16 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
     )
 
 
+def _jump(walkers: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """Move each walker on to wherever the comment that it has reached has got to."""
+    ahead = landmarks.selectExpr("id AS top", "struct(top, steps, post_id, done) AS ahead")
+    return (
+        walkers.join(ahead, "top", "left")
+        .selectExpr("id", "steps", "coalesce(ahead, struct(top, 0L AS steps, post_id, done)) AS ahead")
+        .selectExpr("id", "ahead.top", "steps + ahead.steps AS steps", "ahead.post_id", "ahead.done")
+    )
+
+
 def _reply_links(comments: DataFrame) -> DataFrame:
     answered = F.col("parent_id")
     return comments.select(

@@ -13,6 +13,7 @@ a second one fails when it tries to publish.
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from posixpath import basename, dirname
@@ -52,7 +53,9 @@ class Snapshot:
 
     def table(self, name: str) -> Table:
         """A stored table by name, such as a study's result."""
-        return Table(name, StructType.fromJson(self.tables[name]["schema"]))
+        entry = self.tables[name]
+        partition = Partition(*entry["partition"]) if entry["partition"] else None
+        return Table(name, StructType.fromJson(entry["schema"]), partition=partition)
 
     def stored_schema(self, table: Table) -> StructType:
         return self.table(table.name).schema if table.name in self.tables else table.schema
@@ -152,11 +155,20 @@ class Transaction(Snapshot):
         rows = edit(self._read_folders(table.schema, folders))
         return self._write(table, rows, kept=self._folders_besides(table, folders))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite each day, or the unsplit table, that many appends have left in several folders."""
+        parts = defaultdict(list)
+        for folder in self.folders(table):
+            parts[basename(folder) if "=" in basename(folder) else None].append(folder)
+        if scattered := [folder for folders in parts.values() if len(folders) > 1 for folder in folders]:
+            rows = self._read_folders(table.schema, scattered)
+            self._write(table, rows, kept=self._folders_besides(table, scattered))
+
     def _partition(self, table: Table) -> Partition | None:
         return table.partition if self._store.partitioned else None
 
     def _set_folders(self, table: Table, folders: list[str]) -> None:
-        self.tables[table.name] = {"schema": table.schema.jsonValue(), "folders": folders}
+        self.tables[table.name] = {"schema": table.schema.jsonValue(), "partition": table.partition, "folders": folders}
 
     def _folders_besides(self, table: Table, folders: list[str]) -> list[str]:
         return sorted(set(self.folders(table)) - set(folders))

@@ -112,27 +112,28 @@ def track_post_shares(posts: DataFrame, links: DataFrame, store: Store, every: s
     poster = [*SYMBOL_DAY, "author"]
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        increments = change.scratch.save(
+        counted = change.scratch.save(
             batch.groupBy(*poster)
             .agg(F.sum("num_posts").alias("num_posts"), F.max("tally").alias("so_far"), is_new_key())
             .groupBy(*SYMBOL_DAY)
             .agg(
                 F.sum("num_posts").alias("num_posts"),
                 F.count_if(F.col("is_new") & F.isnotnull("author")).alias("unique_authors"),
-                F.max("so_far").alias("total_num_posts"),
+                F.max("so_far").alias("so_far"),
             )
         )
-        totals = increments.where(F.isnull("symbol")).select("created_date", "total_num_posts")
-
-        def restate(stored: DataFrame) -> DataFrame:
-            """A new post changes its day's total, and with it the share of every symbol on that day."""
-            counts = (
-                stacked(stored, increments.dropna(subset="symbol"))
-                .groupBy(*SYMBOL_DAY)
-                .agg(F.sum("num_posts").alias("num_posts"), F.sum("unique_authors").alias("unique_authors"))
-            )
-            return signals.with_share(counts, totals).unionByName(stored.join(totals, "created_date", "left_anti"))
-
-        change.merge(LIVE_SHARES, totals, restate, on=["created_date"])
+        increments = counted.dropna(subset="symbol").drop("so_far")
+        totals = counted.where(F.isnull("symbol")).selectExpr("created_date", "so_far AS total_num_posts")
+        change.merge(LIVE_SHARES, totals, lambda stored: _restated(stored, increments, totals), on=["created_date"])
 
     return start(LIVE_SHARES.name, with_tallies(rows, poster), store, apply_batch, every)
+
+
+def _restated(stored: DataFrame, increments: DataFrame, totals: DataFrame) -> DataFrame:
+    """A new post changes its day's total, and with it the share of every symbol on that day."""
+    counts = (
+        stacked(stored, increments)
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.sum("num_posts").alias("num_posts"), F.sum("unique_authors").alias("unique_authors"))
+    )
+    return signals.with_share(counts, totals).unionByName(stored.join(totals, "created_date", "left_anti"))

@@ -38,6 +38,8 @@ def test_from_files_to_a_correlation(spark, tmp_path, lexicon, weights, capsys):
     main(["refresh", *store, *dumps, *scorers, "--forum", "pit"], spark)
     main(["tag", *store], spark)
     main(["prices", *store, "--price-files", prices], spark)
+    main(["daily", *store], spark)
+    main(["compact", *store], spark)
     main(["correlate", *store, "--symbols", "AB", "--save-to", str(tmp_path / "matrix")], spark)
     main(["audit", *store, "--save-to", str(tmp_path / "audit")], spark)
     main(["sql", *store, "SELECT concat(id, ':', symbol) FROM comments_stocks_xref"], spark)

@@ -81,6 +81,18 @@ def test_an_update_rewrites_only_the_days_it_touches(filled):
     assert filled.unused_folders(keep_versions=2) == []
 
 
+def test_compacting_merges_only_the_days_with_several_folders(spark, filled):
+    with filled.transaction() as change:
+        change.append(NOTES, notes(spark, [("d", MONDAY, 4)]))
+    before = filled.snapshot()
+    with filled.transaction() as change:
+        change.compact(change.table("notes"))
+    after = filled.snapshot()
+    assert (len(before.folders(NOTES)), len(after.folders(NOTES))) == (4, 3)
+    assert rows_of(after.written_since(before, NOTES)) == rows_of(filled.read("notes", partitions=[MONDAY]))
+    assert rows_of(after.read(NOTES)) == rows_of(before.read(NOTES))
+
+
 def test_attached_files_are_never_changed(spark, store, tmp_path):
     path = tmp_path / "given"
     notes(spark, FIRST_NOTES).write.parquet(str(path))
