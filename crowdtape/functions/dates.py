@@ -1,6 +1,6 @@
 """Dates and times. Everything is UTC, whatever the time zone of the host or the session."""
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 _EPOCH = date(1970, 1, 1)
+_EPOCH_TIMESTAMP = f"TIMESTAMP_NTZ '{_EPOCH}'"
 
 
 def midnight_epoch(day: date) -> int:
@@ -30,6 +31,10 @@ class Period(NamedTuple):
     def num_days(self) -> int:
         return max((self.end - self.start).days, 0)
 
+    def days(self) -> list[date]:
+        """Every day of the period."""
+        return [self.start + timedelta(offset) for offset in range(self.num_days)]
+
     def contains(self, day: str) -> Column:
         """Whether a date column lies in the period."""
         return (F.col(day) >= self.start) & (F.col(day) < self.end)
@@ -48,8 +53,7 @@ def from_epoch(seconds: str) -> Column:
     """Epoch seconds as a UTC timestamp without zone, to the microsecond; null if out of range."""
     whole = F.floor(seconds)
     micros = whole * 1_000_000 + F.rint((F.col(seconds) - whole) * 1e6).cast("bigint")
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.when(is_valid_epoch(seconds), F.timestamp_add("MICROSECOND", micros, epoch))
+    return F.when(is_valid_epoch(seconds), F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_TIMESTAMP)))
 
 
 def created_date() -> Column:
@@ -64,5 +68,4 @@ def month_start() -> Column:
 
 def hour_start(seconds: str) -> Column:
     """The start of the UTC hour that a column of valid epoch seconds falls in."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("HOUR", F.floor(F.floor(seconds) / 3600), epoch).alias("hour_start")
+    return F.timestamp_add("HOUR", F.floor(F.floor(seconds) / 3600), F.expr(_EPOCH_TIMESTAMP)).alias("hour_start")

@@ -24,7 +24,7 @@ from crowdtape.schemas import (
 from crowdtape.session import concurrently
 from crowdtape.sources import price_files
 from crowdtape.sources.dumps import read_dump
-from crowdtape.sources.store import Store
+from crowdtape.sources.store import Store, Transaction
 from crowdtape.sources.tables import TableSource, check_schemas
 
 FORUM_TABLES = (POSTS, COMMENTS, STOCKS, POST_LINKS)
@@ -42,8 +42,8 @@ def ingest_posts(store: Store, dump_folder: str, selection: Selection) -> DataFr
     fetched = records.first_fetches(read_dump(store.spark, dump_folder, RAW_SUBMISSIONS))
     with store.transaction() as change:
         relevant = change.scratch.save(fetched.where(selection.covers() | records.is_unreadable()))
-        change.append_missing(REJECTED_RECORDS, records.as_rejects(relevant, RAW_SUBMISSIONS, records.defect()))
-        return change.append_missing(POSTS, records.as_posts(selection.pick(relevant).where(records.id_fits())))
+        posts = records.as_posts(selection.pick(relevant).where(records.id_fits()))
+        return _load(change, POSTS, posts, records.as_rejects(relevant, RAW_SUBMISSIONS, records.defect()))
 
 
 def ingest_comments(store: Store, dump_folder: str, all_threads: bool = False) -> DataFrame:
@@ -60,8 +60,8 @@ def ingest_comments(store: Store, dump_folder: str, all_threads: bool = False) -
         reason = records.defect().when(F.isnull("is_wanted"), records.UNKNOWN_POST)
         matched = fetched.join(known, "link_id", "left")
         relevant = change.scratch.save(matched.where(F.col("is_wanted") | reason.isNotNull()))
-        change.append_missing(REJECTED_RECORDS, records.as_rejects(relevant, RAW_COMMENTS, reason))
-        return change.append_missing(COMMENTS, records.as_comments(relevant.where(reason.isNull())))
+        comments = records.as_comments(relevant.where(reason.isNull()))
+        return _load(change, COMMENTS, comments, records.as_rejects(relevant, RAW_COMMENTS, reason))
 
 
 def ingest_prices(store: Store, price_folder: str) -> DataFrame:
@@ -77,6 +77,15 @@ def ingest_prices(store: Store, price_folder: str) -> DataFrame:
         return change.merge(PRICES, new, lambda stored: _merge_bars(stored, new))
 
 
+def _load(change: Transaction, table: Table, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    added, _ = concurrently(
+        change.spark,
+        partial(change.append_missing, table, rows),
+        partial(change.append_missing, REJECTED_RECORDS, rejects),
+    )
+    return added
+
+
 def _merge_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
     def packed(bars: DataFrame, name: str) -> DataFrame:
         return bars.select(*PRICES.key, F.struct(*PRICE_FIELDS).alias(name))

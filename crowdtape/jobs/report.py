@@ -18,7 +18,7 @@ from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import POST_LINKS, POSTS, PRICES, Partition
 from crowdtape.session import concurrently
 from crowdtape.sources.price_files import read_price_files
-from crowdtape.sources.store import Store
+from crowdtape.sources.store import Snapshot, Store
 from crowdtape.sources.tables import TableSource
 from crowdtape.studies import cohort_sentiment, community_size, sentiment_and_price
 
@@ -52,7 +52,7 @@ def correlate(
 
     Prices come from the CSV files in `price_folder`, or else from the source's own table.
     """
-    label_sums, prices = _study_inputs(source, symbols, price_folder)
+    label_sums, prices = _study_inputs(source, symbols, price_folder, periods)
     return sentiment_and_price.correlation(label_sums, prices, label_column, periods, window, method)
 
 
@@ -66,7 +66,7 @@ def correlate_basket(
     method: str = "pearson",
 ) -> DataFrame:
     """Like `correlate`, but one matrix for all the symbols, pooled as a basket in the order given."""
-    label_sums, prices = _study_inputs(source, symbols, price_folder)
+    label_sums, prices = _study_inputs(source, symbols, price_folder, [period])
     basket = source.spark.range(0, 1, 1, 1).select(
         F.col("id").alias("basket_id"), F.posexplode(F.lit(list(symbols))).alias("symbol_pos", "symbol")
     )
@@ -147,9 +147,12 @@ def export_sentiment_series(
 
 
 def _study_inputs(
-    source: TableSource, symbols: Sequence[str] | None, price_folder: str | None
+    source: TableSource, symbols: Sequence[str] | None, price_folder: str | None, periods: Sequence[Period]
 ) -> tuple[DataFrame, DataFrame]:
-    encoded = signals.encoded_mentions(source.read(POSTS), source.read(POST_LINKS), symbols)
+    """The daily label sums and the prices. Of a store's posts, only the periods' folders are read."""
+    days = [day for period in periods for day in period.days()]
+    posts = source.read(POSTS, days) if isinstance(source, Store | Snapshot) else source.read(POSTS)
+    encoded = signals.encoded_mentions(posts, source.read(POST_LINKS), symbols)
     return signals.daily_label_sums(encoded), _read_prices(source, price_folder).where(signals.is_among(symbols))
 
 

@@ -4,6 +4,7 @@ from crowdtape.operators.classifier import BagOfWords, Classifier, TextModel
 from crowdtape.operators.labelling import Scorers
 from crowdtape.operators.lexicon import LexiconScorer
 from crowdtape.schemas import CLASS_NAMES, LEXICON, MODEL_WEIGHTS
+from crowdtape.session import concurrently
 from crowdtape.sources.class_names import class_order, read_class_file
 from crowdtape.sources.tables import TableSource
 
@@ -21,4 +22,7 @@ def load_scorers(
     rules: type[LexiconScorer] = LexiconScorer,
 ) -> Scorers:
     """Both scorers. `rules` is the kind of lexicon scorer to run on the source's `lexicon`."""
-    return Scorers(rules(source.read(LEXICON)), load_classifier(source, model, class_file))
+    lexicon, classifier = concurrently(
+        source.spark, lambda: rules(source.read(LEXICON)), lambda: load_classifier(source, model, class_file)
+    )
+    return Scorers(lexicon, classifier)

@@ -9,6 +9,7 @@ from crowdtape.jobs import labels
 from crowdtape.jobs.daily_sentiment import DAILY_SENTIMENT, refresh_daily_sentiment
 from crowdtape.jobs.links import tag_posts
 from crowdtape.jobs.refresh import refresh_forum
+from crowdtape.jobs.report import correlate
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENT_LABELS, COMMENTS, LABEL_FAILURES, POST_LABELS, POST_LINKS, POSTS
@@ -106,6 +107,12 @@ def test_daily_sentiment_follows_changes_and_leaves_other_days_alone(spark, foru
     assert title_scores(forum.read(DAILY_SENTIMENT)) == [(date(2021, 3, 1), 1)]
 
 
+def test_a_study_reads_only_the_days_of_its_period(forum):
+    matrix = correlate(forum, periods=[Period.of("2021-03-03", "2021-04-01")])
+    assert {file.split("/")[-2] for file in matrix.inputFiles() if "/posts/" in file} == {"day=2021-03-03"}
+    assert matrix.count() == 121
+
+
 def test_a_refresh_stopped_halfway_is_finished_by_the_next(store, scorers, tmp_path, fail_publishing):
     selection = Selection("pit", Period.of("2021-03-01", "2021-03-02"))
     time = {"created_utc": midnight_epoch(selection.period.start)}
