@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.operators.partitioning import across_all_tasks, stacked
-from crowdtape.scratch import Scratch
+from crowdtape.scratch import Scratch, materialize
 
 # A well-connected graph converges in about this many passes. After them, the latest few are mixed.
 _PLAIN_PASSES, _MEMORY = 20, 4
@@ -28,34 +28,41 @@ def page_rank(
     ends when no rank changes by more than the fraction `tolerance`. A node with more than
     `edges_per_chunk` edges is spread over several tasks.
     """
-    scratch = Scratch(edges.sparkSession)
-    edges = scratch.save(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, NULL, weight) AS (node, outgoing, incoming)")
-    nodes, counts = scratch.save_and_measure(
-        ends.groupBy("node")
-        .agg(
-            F.sum("outgoing").alias("outgoing"),
-            F.sum("incoming").alias("incoming"),
-            F.ceil(F.count("outgoing") / edges_per_chunk).alias("chunks"),
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.save(edges)
+        nodes, counts = scratch.save_and_measure(
+            _nodes(edges, edges_per_chunk), size=F.count("*"), dead_ends=F.count_if(F.col("chunks") == 0)
         )
-        .withColumn("key", F.monotonically_increasing_id()),
-        size=F.count("*"),
-        dead_ends=F.count_if(F.col("chunks") == 0),
+        if not counts["size"]:
+            return materialize(nodes.select("node", "incoming", F.lit(0.0).alias("rank")))
+        routes = _routes(edges, nodes).persist()
+        try:
+            ranks = _iterate(scratch, nodes, routes, damping, tolerance, **counts)
+        finally:
+            routes.unpersist()
+        rank = (F.col("rank0") / counts["size"]).alias("rank")
+        return materialize(nodes.join(ranks, "key").select("node", "incoming", rank))
+
+
+def _nodes(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
+    """Each node with a numeric `key`, its weights, and the number of `chunks` of its outgoing edges."""
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, NULL, weight) AS (node, outgoing, incoming)")
+    totals = ends.groupBy("node").agg(
+        F.sum("outgoing").alias("outgoing"),
+        F.sum("incoming").alias("incoming"),
+        F.ceil(F.count("outgoing") / edges_per_chunk).alias("chunks"),
     )
-    if not counts["size"]:
-        return nodes.select("node", "incoming", F.lit(0.0).alias("rank"))
+    return totals.withColumn("key", F.monotonically_increasing_id())
+
 
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between keys, each with its `share` of its source's rank, laid out for the join of a pass."""
     routes = (
         edges.join(nodes.selectExpr("node AS target", "key AS destination"), "target")
         .join(nodes.withColumnRenamed("node", "source"), "source")
         .selectExpr("key", "pmod(hash(destination), chunks) AS chunk", "destination", "weight / outgoing AS share")
     )
-    routes = across_all_tasks(routes, "key", "chunk").sortWithinPartitions("key", "chunk").persist()
-    try:
-        ranks = _iterate(scratch, nodes, routes, damping, tolerance, **counts)
-    finally:
-        routes.unpersist()
-    return nodes.join(ranks, "key").select("node", "incoming", (F.col("rank0") / counts["size"]).alias("rank"))
+    return across_all_tasks(routes, "key", "chunk").sortWithinPartitions("key", "chunk")
 
 
 def _iterate(
@@ -94,7 +101,7 @@ def _iterate(
 
 
 def _sums(terms: Iterable[str]) -> Column:
-    return F.array(*(F.expr(f"sum({term})") for term in terms))
+    return F.array([F.expr(f"sum({term})") for term in terms])
 
 
 def _best_mix(products: np.ndarray) -> np.ndarray:

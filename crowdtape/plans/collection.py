@@ -24,7 +24,7 @@ from crowdtape.schemas import (
     Table,
     label_columns,
 )
-from crowdtape.sources.archive import restore_dump
+from crowdtape.sources.archive import restored_dump
 from crowdtape.sources.scorers import load_scorers
 from crowdtape.sources.store import Snapshot
 from crowdtape.sources.tables import check_schemas
@@ -34,8 +34,8 @@ def forum_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post and comment with its labels, after a whole collection run over the two dumps."""
     data = Inputs(spark, data_dir)
     store = data.scratch_store(POSTS, COMMENTS)
-    dumps = restore_dump(data.raw_submissions), restore_dump(data.raw_comments)
-    refresh_forum(store, *dumps, Selection(), load_scorers(data))
+    with restored_dump(data.raw_submissions) as submissions, restored_dump(data.raw_comments) as comments:
+        refresh_forum(store, submissions, comments, Selection(), load_scorers(data))
     return labelled_items(store.read(POSTS), store.read(COMMENTS))
 
 
@@ -44,7 +44,8 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = data.scratch_store(POSTS)
     before = store.snapshot()
-    ingest.ingest_posts(store, restore_dump(data.raw_submissions), Selection())
+    with restored_dump(data.raw_submissions) as dump:
+        ingest.ingest_posts(store, dump, Selection())
     return _mark_added(POSTS, before, store.snapshot())
 
 
@@ -53,23 +54,25 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = data.scratch_store(POSTS, COMMENTS)
     before = store.snapshot()
-    ingest.ingest_comments(store, restore_dump(data.raw_comments))
+    with restored_dump(data.raw_comments) as dump:
+        ingest.ingest_comments(store, dump)
     return _mark_added(COMMENTS, before, store.snapshot())
 
 
 def append_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that mending all threads adds: those of any stored post, pending or not."""
     data = Inputs(spark, data_dir)
-    store = data.scratch_store(POSTS, COMMENTS)
-    return ingest.ingest_comments(store, restore_dump(data.raw_comments), all_threads=True)
+    with restored_dump(data.raw_comments) as dump:
+        return ingest.ingest_comments(data.scratch_store(POSTS, COMMENTS), dump, all_threads=True)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the two dumps that a load rejects, each with its `source` and `reason`."""
     data = Inputs(spark, data_dir)
     store = data.scratch_store(POSTS, COMMENTS)
-    ingest.ingest_posts(store, restore_dump(data.raw_submissions), Selection())
-    ingest.ingest_comments(store, restore_dump(data.raw_comments))
+    with restored_dump(data.raw_submissions) as submissions, restored_dump(data.raw_comments) as comments:
+        ingest.ingest_posts(store, submissions, Selection())
+        ingest.ingest_comments(store, comments)
     return store.read(REJECTED_RECORDS).drop("record")
 
 

@@ -12,7 +12,7 @@ from crowdtape.operators.ordering import number_rows
 from crowdtape.operators.partitioning import spread
 from crowdtape.plans.inputs import Inputs
 from crowdtape.schemas import COMMENT_LABELS, COMMENTS, LABEL_FAILURES, POST_LABELS, POST_TEXTS, POSTS
-from crowdtape.sources.archive import restore_class_file
+from crowdtape.sources.archive import restored_class_file
 from crowdtape.sources.scorers import load_classifier, load_scorers
 
 
@@ -39,7 +39,8 @@ def lexicon_sentiment_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's probabilities and label for every comment, or why it has none."""
     data = Inputs(spark, data_dir)
-    classifier = load_classifier(data, class_file=restore_class_file(data.class_names))
+    with restored_class_file(data.class_names) as class_file:
+        classifier = load_classifier(data, class_file=class_file)
     scored = classifier.score(spread(data.comments, "id"), "body", "verdict")
     return scored.select("id", "verdict.*").drop("over_long")
 

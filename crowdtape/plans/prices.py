@@ -8,14 +8,15 @@ from crowdtape.jobs.ingest import ingest_prices
 from crowdtape.operators.prices import ROLLING_FIELDS, with_forward_means, with_pooled_forward_means
 from crowdtape.plans.inputs import Inputs
 from crowdtape.schemas import PRICES
-from crowdtape.sources.archive import restore_price_files
+from crowdtape.sources.archive import restored_price_files
 
 
 def price_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the downloaded price files, loaded into a new table."""
     data = Inputs(spark, data_dir)
     store = data.scratch_store()
-    ingest_prices(store, restore_price_files(data.price_files))
+    with restored_price_files(data.price_files) as folder:
+        ingest_prices(store, folder)
     return store.read(PRICES)
 
 
@@ -24,7 +25,8 @@ def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = data.scratch_store(PRICES)
     before = store.snapshot()
-    written = ingest_prices(store, restore_price_files(data.price_files))
+    with restored_price_files(data.price_files) as folder:
+        written = ingest_prices(store, folder)
     return written.union(store.snapshot().kept_since(before, PRICES).withColumn("action", F.lit("kept")))
 
 

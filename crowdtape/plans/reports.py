@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdtape.jobs import report
 from crowdtape.operators.records import Selection
 from crowdtape.plans.inputs import Inputs
-from crowdtape.sources.archive import restore_dump, restore_price_files
+from crowdtape.sources.archive import restored_dump, restored_price_files
 from crowdtape.sources.scorers import load_scorers
 
 
@@ -20,5 +20,6 @@ def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dumps_to_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's correlation of title sentiment and prices, from nothing but dump and price files."""
     data = Inputs(spark, data_dir)
-    files = restore_dump(data.raw_submissions), restore_price_files(data.price_files)
-    return report.correlate_dumps(data.scratch_store(), *files, Selection(), load_scorers(data), data.tagger())
+    store, scorers = data.scratch_store(), load_scorers(data)
+    with restored_dump(data.raw_submissions) as submissions, restored_price_files(data.price_files) as prices:
+        return report.correlate_dumps(store, submissions, prices, Selection(), scorers, data.tagger())

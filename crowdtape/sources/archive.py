@@ -1,6 +1,7 @@
 """Restoring archived tables to the files that they arrived as, so that a load can be replayed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,39 +10,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdtape.files import FileSystem
 from crowdtape.scratch import Scratch
+from crowdtape.session import shuffle_tasks
 from crowdtape.sources.price_files import HEADER
 
+# CSV options that write a single column without quoting or trimming it.
+_LINES_AS_THEY_ARE = {"sep": "\x1f", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def restore_dump(records: DataFrame) -> str:
-    """Write records as JSON-lines files in a new scratch folder, and return the folder."""
-    folder = Scratch(records.sparkSession).path("dump")
-    records.write.json(folder)
-    return folder
 
+@contextmanager
+def restored_dump(records: DataFrame) -> Iterator[str]:
+    """A scratch folder that holds the records as JSON-lines files."""
+    with Scratch(records.sparkSession) as scratch:
+        records.write.json(scratch.path("dump"))
+        yield scratch.path("dump")
 
-def restore_price_files(lines: DataFrame) -> str:
-    """Write a table of `file_name`, `line_no` and `line` as price files, and return their folder.
+
+@contextmanager
+def restored_price_files(lines: DataFrame) -> Iterator[str]:
+    """A scratch folder that holds a table of `file_name`, `line_no` and `line` as price files.
 
     A long file is cut into parts whose names ascend with their lines, each starting with the header.
     """
-    folder = Scratch(lines.sparkSession).path("prices")
-    (
+    in_order = (
         lines.where("line_no != 1 AND line != ''")
-        .repartitionByRange(lines.sparkSession.sparkContext.defaultParallelism, "file_name", "line_no")
+        .repartitionByRange(shuffle_tasks(lines.sparkSession), "file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.translate("line", "\r\n", "  ").alias(HEADER))
-        .write.partitionBy("file_name")
-        .options(sep="\x1f", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(folder, header=True)
+        .select("file_name", F.regexp_replace("line", "[\r\n]", " ").alias(HEADER))
     )
-    return folder
+    with Scratch(lines.sparkSession) as scratch:
+        in_order.write.partitionBy("file_name").csv(scratch.path("prices"), header=True, **_LINES_AS_THEY_ARE)
+        yield scratch.path("prices")
 
 
-def restore_class_file(lines: DataFrame) -> str:
-    """Write a class list, which has a handful of lines, as one text file, and return its folder."""
-    folder = Scratch(lines.sparkSession).path("classes")
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(folder)
-    return folder
+@contextmanager
+def restored_class_file(lines: DataFrame) -> Iterator[str]:
+    """A scratch folder that holds a class list, which has a handful of lines, as one text file."""
+    with Scratch(lines.sparkSession) as scratch:
+        lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(scratch.path("classes"))
+        yield scratch.path("classes")
 
 
 class Replay:
@@ -68,10 +74,14 @@ class Replay:
         return self._scratch.path(f"inbox/{name}")
 
     def feed(self, start_job: Callable[[], StreamingQuery]) -> None:
-        """Deliver each wave in turn, and have a job that ends when it has caught up process it."""
-        for wave in range(self._waves):
-            for name in self._names:
-                waiting = self._scratch.path(f"waiting/{name}/wave={wave}")
-                if self._files.exists(waiting):
-                    self._files.rename(waiting, f"{self.inbox(name)}/delivery-{wave}")
-            start_job().awaitTermination()
+        """Deliver each wave to a job that ends when it has caught up. Afterwards the files are gone."""
+        with self._scratch:
+            for wave in range(self._waves):
+                self._deliver(wave)
+                start_job().awaitTermination()
+
+    def _deliver(self, wave: int) -> None:
+        for name in self._names:
+            waiting = self._scratch.path(f"waiting/{name}/wave={wave}")
+            if self._files.exists(waiting):
+                self._files.rename(waiting, f"{self.inbox(name)}/delivery-{wave}")

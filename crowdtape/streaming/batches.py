@@ -37,7 +37,10 @@ def start(
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number <= store.snapshot().progress.get(name, -1):
+        applied = store.snapshot().progress.get(name, -1)
+        if number not in (applied, applied + 1):
+            raise RuntimeError(f"the checkpoint of {name} is at batch {number}, but its store is at {applied}")
+        if number == applied:
             # The stream's own state still has to see the rows.
             batch.write.format("noop").mode("append").save()
             return

@@ -12,6 +12,7 @@ from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENTS, LABEL_FAILURES, POSTS, RAW_COMMENTS, RAW_SUBMISSIONS, REJECTED_RECORDS
 from crowdtape.sources.dumps import stream_dump
 from crowdtape.streaming.attention import HOURLY_MENTIONS, LIVE_SHARES, track_comment_mentions, track_post_shares
+from crowdtape.streaming.batches import start
 from crowdtape.streaming.refresh import HELD_COMMENTS, follow_dumps
 from tests.support import frame, rows_of, table_of, write_lines
 
@@ -37,6 +38,7 @@ def test_nothing_counts_twice_whenever_the_job_stops(spark, store, tmp_path, fai
         tmp_path / "inbox" / "1.jsonl",
         record("a", 2, body="CD", author="ann"),
         record("a", 1, body="AB", author="ann"),
+        record("b", 2, body="CD", created_utc="made-up nonsense"),
         record("b", 3, body="AB", author="ann", created_utc=MIDNIGHT + 86_400),
     )
 
@@ -55,6 +57,14 @@ def test_nothing_counts_twice_whenever_the_job_stops(spark, store, tmp_path, fai
     assert catch_up() == [("AB", first_hour, 3, 2), ("AB", next_day, 1, 1)]
 
 
+def test_a_checkpoint_that_does_not_match_its_store_stops_the_job(spark, store, tmp_path):
+    with store.transaction() as change:
+        change.progress["counting"] = 7
+    stream = spark.readStream.text(write_lines(tmp_path / "inbox" / "1.txt", "a line"))
+    with pytest.raises(StreamingQueryException, match="is at batch 0, but its store is at 7"):
+        start("counting", stream, store, lambda change, batch: change.put("lines", batch)).awaitTermination()
+
+
 def test_a_comment_waits_for_its_post(spark, store, scorers, tmp_path):
     # The garbled line is made up for the test.
     submissions = write_lines(tmp_path / "submissions" / "1.jsonl", "{garbled", record("moved", 1, subreddit="other"))
