@@ -1,8 +1,8 @@
 """The command line: `python -m crowdtape <command> --help`."""
 
-import argparse
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -32,7 +32,7 @@ from crowdtape.sources.store import Store
 from crowdtape.sources.tables import TableFolder
 from crowdtape.streaming.refresh import follow_dumps
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 SHOWN_ROWS = 150
 
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(SHOWN_ROWS, truncate=False)
 
 
-def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+def _import(spark: SparkSession, args: Namespace) -> None:
     """copy posts, comments, symbols and mentions into a store"""
     if args.tables:
         source = TableFolder(spark, args.tables)
@@ -59,13 +59,13 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.import_tables(Store(spark, args.store), source, tables)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """load new posts and their comments from dump files, and label both"""
     selection = Selection(args.forum, Period(args.start, args.end), args.limit_per_day)
     refresh_forum(Store(spark, args.store), args.submissions, args.comments, selection, _scorers(spark, args))
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, args: Namespace) -> None:
     """add and label the records of arriving dump files, resuming where the last run stopped"""
     submissions = stream_dump(spark, args.submissions, RAW_SUBMISSIONS, args.batch_bytes)
     comments = stream_dump(spark, args.comments, RAW_COMMENTS, args.batch_bytes)
@@ -74,12 +74,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     follow_dumps(submissions, comments, store, selection, _scorers(spark, args), args.every).awaitTermination()
 
 
-def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+def _retry(spark: SparkSession, args: Namespace) -> None:
     """label the post texts that still lack a label"""
     labels.retry_unlabelled_posts(Store.existing(spark, args.store), _scorers(spark, args))
 
 
-def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
+def _tag(spark: SparkSession, args: Namespace) -> None:
     """link posts and comments to the symbols that they mention"""
     store = Store.existing(spark, args.store)
     tagger = Tagger(store.read(STOCKS), args.cashtag_only)
@@ -87,29 +87,29 @@ def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
     links.tag_comments(store, tagger)
 
 
-def _prices(spark: SparkSession, args: argparse.Namespace) -> None:
+def _prices(spark: SparkSession, args: Namespace) -> None:
     """merge a folder of daily price files into the stored bars"""
     ingest.ingest_prices(Store(spark, args.store), args.price_files)
 
 
-def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+def _daily(spark: SparkSession, args: Namespace) -> None:
     """bring the stored daily sentiment up to date with the posts and links"""
     refresh_daily_sentiment(Store.existing(spark, args.store))
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, args: Namespace) -> None:
     """merge the many small folders that appends leave behind"""
     with Store.existing(spark, args.store).transaction() as change:
         for name in list(change.tables):
             change.compact(change.table(name))
 
 
-def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """count violations of the store's key, length and foreign-key rules"""
     return integrity.audit(Store.existing(spark, args.store).snapshot().read, [*ingest.FORUM_TABLES, COMMENT_LINKS])
 
 
-def _correlate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _correlate(spark: SparkSession, args: Namespace) -> DataFrame:
     """correlate daily sentiment with prices and their forward means"""
     tables, period = Store.existing(spark, args.store).snapshot(), Period(args.start, args.end)
     options = {"label_column": args.label_column, "window": args.window, "method": args.method}
@@ -118,7 +118,7 @@ def _correlate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.correlate(tables, args.symbols, args.price_files, periods=[period], **options)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """run all three studies and publish their result tables"""
     output = Store(spark, args.output)
     cohorts = spark.read.schema(COHORTS.schema).parquet(args.cohorts)
@@ -126,73 +126,100 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.summarise_report(output)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a Spark SQL query on the tables of a store"""
     Store.existing(spark, args.store).snapshot().create_views()
     return spark.sql(args.statement)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a ready-made query on a folder of Parquet tables"""
     return catalog.queries()[args.name](spark, args.tables)
 
 
-def _scorers(spark: SparkSession, args: argparse.Namespace) -> Scorers:
+def _scorers(spark: SparkSession, args: Namespace) -> Scorers:
     model = OnnxTransformer(*args.transformer) if args.transformer else None
     rules = IdiomScorer if args.idioms else LexiconScorer
     return load_scorers(TableFolder(spark, args.scorers), model, args.class_file, rules)
 
 
-def _parser() -> argparse.ArgumentParser:
-    store, result, dates, price_files, scorers, dumps = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    store.add_argument("--store", required=True, help="the store's folder")
-    result.add_argument("--save-to", help="a new folder for the result as Parquet")
-    dates.add_argument("--start", type=date.fromisoformat, default=settings.COLLECTION_PERIOD.start)
-    dates.add_argument("--end", type=date.fromisoformat, default=settings.COLLECTION_PERIOD.end, help="excluded")
-    price_files.add_argument("--price-files", help="a folder of CSV files to use instead of the stored bars")
-    scorers.add_argument("--scorers", required=True, help="a folder with lexicon, model_weights and class_names")
-    scorers.add_argument("--transformer", nargs=2, metavar=("MODEL", "TOKENIZER"), help="replaces model_weights")
-    scorers.add_argument("--class-file", help="a tab-separated class list that replaces class_names")
-    scorers.add_argument("--idioms", action="store_true", help="use the complete lexicon rules")
-    dumps.add_argument("--submissions", required=True, help="a folder of JSON-lines files")
-    dumps.add_argument("--comments", required=True, help="a folder of JSON-lines files")
-    dumps.add_argument("--forum", default=settings.FORUM)
-
-    parser = argparse.ArgumentParser(prog="crowdtape")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="crowdtape")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+    def command(name: str, run: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subparser)
         return subparser
 
-    importing = command("import", _import, store)
-    importing.add_argument("--with-prices", action="store_true", help="copy the source's prices table too")
-    source = importing.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="a folder of Parquet tables")
-    source.add_argument("--database", help="a JSON file with the JDBC url, and optionally properties and table_names")
-    command("refresh", _refresh, store, dumps, dates, scorers).add_argument("--limit-per-day", type=int)
-    follow = command("follow", _follow, store, dumps, dates, scorers)
+    loading = (_store_option, _dump_options, _period_options, _scorer_options)
+    studying = (_store_option, _price_option, _result_option)
+
+    command("import", _import, _store_option, _import_options)
+    command("refresh", _refresh, *loading).add_argument("--limit-per-day", type=int)
+    follow = command("follow", _follow, *loading)
     follow.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
     follow.add_argument("--batch-bytes", type=int, help="about how much of each dump one batch takes")
-    command("retry", _retry, store, scorers)
-    command("tag", _tag, store).add_argument("--cashtag-only", nargs="*", default=settings.CASHTAG_ONLY)
-    command("prices", _prices, store).add_argument("--price-files", required=True)
-    command("daily", _daily, store)
-    command("compact", _compact, store)
-    command("audit", _audit, store, result)
-    correlate = command("correlate", _correlate, store, price_files, dates, result)
-    symbols = correlate.add_mutually_exclusive_group()
-    symbols.add_argument("--symbols", nargs="+", help="study only these, each on its own")
-    symbols.add_argument("--basket", nargs="+", help="pool these symbols, in this order")
-    correlate.add_argument("--label-column", choices=POST_LABELS, default=settings.TITLE_LABEL)
-    correlate.add_argument("--window", type=int, default=settings.SHORT_WINDOW)
-    correlate.add_argument("--method", choices=METHODS, default="pearson")
-    full_report = command("report", _report, store, price_files, result)
+    command("retry", _retry, _store_option, _scorer_options)
+    command("tag", _tag, _store_option).add_argument("--cashtag-only", nargs="*", default=settings.CASHTAG_ONLY)
+    command("prices", _prices, _store_option).add_argument("--price-files", required=True)
+    command("daily", _daily, _store_option)
+    command("compact", _compact, _store_option)
+    command("audit", _audit, _store_option, _result_option)
+    command("correlate", _correlate, *studying, _period_options, _correlation_options)
+    full_report = command("report", _report, *studying)
     full_report.add_argument("--cohorts", required=True, help="the Parquet table of the symbols under study")
     full_report.add_argument("--output", required=True, help="the store for the result tables")
-    command("sql", _sql, store, result).add_argument("statement")
-    query = command("query", _query, result)
+    command("sql", _sql, _store_option, _result_option).add_argument("statement")
+    query = command("query", _query, _result_option)
     query.add_argument("name", choices=sorted(catalog.queries()), metavar="name")
     query.add_argument("--tables", required=True, help="a folder of Parquet tables")
     return parser
+
+
+def _store_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="the store's folder")
+
+
+def _result_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--save-to", help="a new folder for the result as Parquet")
+
+
+def _price_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--price-files", help="a folder of CSV files to use instead of the stored bars")
+
+
+def _period_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--start", type=date.fromisoformat, default=settings.COLLECTION_PERIOD.start)
+    parser.add_argument("--end", type=date.fromisoformat, default=settings.COLLECTION_PERIOD.end, help="excluded")
+
+
+def _dump_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--submissions", required=True, help="a folder of JSON-lines files")
+    parser.add_argument("--comments", required=True, help="a folder of JSON-lines files")
+    parser.add_argument("--forum", default=settings.FORUM)
+
+
+def _scorer_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--scorers", required=True, help="a folder with lexicon, model_weights and class_names")
+    parser.add_argument("--transformer", nargs=2, metavar=("MODEL", "TOKENIZER"), help="replaces model_weights")
+    parser.add_argument("--class-file", help="a tab-separated class list that replaces class_names")
+    parser.add_argument("--idioms", action="store_true", help="use the complete lexicon rules")
+
+
+def _import_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="a folder of Parquet tables")
+    source.add_argument("--database", help="a JSON file with the JDBC url, and optionally properties and table_names")
+    parser.add_argument("--with-prices", action="store_true", help="copy the source's prices table too")
+
+
+def _correlation_options(parser: ArgumentParser) -> None:
+    symbols = parser.add_mutually_exclusive_group()
+    symbols.add_argument("--symbols", nargs="+", help="study only these, each on its own")
+    symbols.add_argument("--basket", nargs="+", help="pool these symbols, in this order")
+    parser.add_argument("--label-column", choices=POST_LABELS, default=settings.TITLE_LABEL)
+    parser.add_argument("--window", type=int, default=settings.SHORT_WINDOW)
+    parser.add_argument("--method", choices=METHODS, default="pearson")

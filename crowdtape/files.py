@@ -33,9 +33,11 @@ class FileSystem:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, in order."""
         return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path(pattern)) or ())
 
     def read(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes())

@@ -29,6 +29,7 @@ class Period(NamedTuple):
 
     @property
     def num_days(self) -> int:
+        """How many days the period has; none if it is reversed."""
         return max((self.end - self.start).days, 0)
 
     def days(self) -> list[date]:

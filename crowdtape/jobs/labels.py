@@ -56,4 +56,5 @@ def correct_post_labels(store: Store, corrections: DataFrame) -> None:
     """Merge a batch of corrections, as `labelling.apply_corrections` takes them, into the stored posts."""
     with store.transaction() as change:
         batch = change.scratch.save(corrections)
-        change.merge(POSTS, batch, lambda posts: labelling.apply_corrections(posts, batch, POST_TEXTS))
+        corrected_ids = batch.select("id").distinct()
+        change.merge(POSTS, corrected_ids, lambda posts: labelling.apply_corrections(posts, batch, POST_TEXTS))

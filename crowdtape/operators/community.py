@@ -8,7 +8,7 @@ from crowdtape.operators.components import connected_components
 from crowdtape.operators.ordering import first_per_group
 from crowdtape.operators.page_rank import page_rank
 from crowdtape.operators.partitioning import with_group_totals
-from crowdtape.operators.signals import SYMBOL_DAY
+from crowdtape.operators.signals import SYMBOL_DAY, signed
 from crowdtape.operators.similarity import similar_sets
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%; small communities are counted almost exactly.
@@ -17,9 +17,8 @@ SKETCH_PRECISION = 14
 
 def growth(mentioned: DataFrame) -> DataFrame:
     """Per symbol and day, the distinct posters, the first-time posters, and all posters so far."""
-    signed = mentioned.where(F.col("author").isNotNull() & F.col("created_date").isNotNull())
     # The days of one poster on one symbol are bounded by the calendar, even for a bot.
-    careers = signed.groupBy("symbol", "author").agg(F.collect_set("created_date").alias("days"))
+    careers = signed(mentioned).groupBy("symbol", "author").agg(F.collect_set("created_date").alias("days"))
     visits = careers.select("symbol", F.posexplode(F.sort_array("days")).alias("visit", "created_date"))
     daily = visits.groupBy(*SYMBOL_DAY).agg(
         F.count("*").alias("unique_authors"), F.count_if(F.col("visit") == 0).alias("new_authors")
@@ -44,10 +43,8 @@ def top_symbols(mentioned: DataFrame, stocks: DataFrame, limit: int = 5) -> Data
 
 def approx_daily_authors(mentioned: DataFrame) -> DataFrame:
     """Per symbol and day, the mentions that have an author, and an estimate of those distinct authors."""
-    signed = mentioned.where(F.col("author").isNotNull() & F.col("created_date").isNotNull())
-    return signed.groupBy(*SYMBOL_DAY).agg(
-        F.count("*").alias("num_posts"), F.hll_sketch_estimate(_author_sketch()).alias("approx_authors")
-    )
+    estimate = F.hll_sketch_estimate(_author_sketch()).alias("approx_authors")
+    return signed(mentioned).groupBy(*SYMBOL_DAY).agg(F.count("*").alias("num_posts"), estimate)
 
 
 def monthly_sketches(posts: DataFrame, comments: DataFrame, links: DataFrame) -> DataFrame:
@@ -92,9 +89,7 @@ def influence(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return page_rank(votes).toDF("author", "comments_received", "influence")
 
 
-def co_mention_groups(
-    links: DataFrame, stocks: DataFrame, min_shared: int = 2, one_in: int = 20
-) -> DataFrame:
+def co_mention_groups(links: DataFrame, stocks: DataFrame, min_shared: int = 2, one_in: int = 20) -> DataFrame:
     """Group the listed symbols that are connected by being named in the same posts.
 
     Two symbols are joined if they share `min_shared` posts, and one in `one_in` of the posts naming either.

@@ -72,6 +72,7 @@ class _Word:
         )
 
     def valence(self) -> Column:
+        """The word's valence after capitals, the three words before it, and phrases."""
         own = self._entry[0]["valence"]
         valence = own + F.signum(own) * self._caps_emphasis(0)
         for distance, fade in enumerate(FADE_WITH_DISTANCE, start=1):

@@ -63,9 +63,11 @@ class LogisticModel:
     slopes: dict[str, float]
 
     def log_odds(self) -> Column:
+        """Each row's log odds of the outcome."""
         return sum((F.col(name) * slope for name, slope in self.slopes.items()), F.lit(self.intercept))
 
     def probability(self) -> Column:
+        """Each row's probability of the outcome."""
         return 1 / (1 + F.exp(-self.log_odds()))
 
     def log_loss(self, outcome: str) -> Column:
@@ -81,6 +83,7 @@ class LogisticModel:
 
     @classmethod
     def from_table(cls, saved: DataFrame) -> Self:
+        """The model that `to_table` saved."""
         terms = dict(saved.select("term", "coefficient").collect())
         return cls(terms.pop("intercept"), terms)
 

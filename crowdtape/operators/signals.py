@@ -111,10 +111,14 @@ def daily_shares(posts: DataFrame, links: DataFrame, symbols: Sequence[str] | No
     return with_share(daily_mentions(mentions(posts, links, symbols)), daily_totals(posts))
 
 
+def signed(mentioned: DataFrame) -> DataFrame:
+    """The mentions that have an author and a date, whatever their labels."""
+    return mentioned.where("author IS NOT NULL AND created_date IS NOT NULL")
+
+
 def daily_authors(mentioned: DataFrame) -> DataFrame:
     """The exact number of distinct authors per symbol and day. The shuffle key includes the author."""
-    signed = mentioned.where(F.col("author").isNotNull() & F.col("created_date").isNotNull())
-    return signed.groupBy(*SYMBOL_DAY).agg(F.count_distinct("author").alias("unique_authors"))
+    return signed(mentioned).groupBy(*SYMBOL_DAY).agg(F.count_distinct("author").alias("unique_authors"))
 
 
 def incomplete_mentions(mentioned: DataFrame, label_column: str) -> DataFrame:

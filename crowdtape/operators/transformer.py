@@ -84,6 +84,13 @@ class OnnxTransformer(BatchModel):
     batch_tokens: int = 8192
 
     def load(self, truncate: bool) -> Predictor:
+        return _LoadedNetwork(self, truncate)
+
+
+class _LoadedNetwork:
+    """An `OnnxTransformer` inside a task."""
+
+    def __init__(self, model: OnnxTransformer, truncate: bool):
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -91,40 +98,36 @@ class OnnxTransformer(BatchModel):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        network = onnxruntime.InferenceSession(_locate(self.model_file), options)
-        input_names = [node.name for node in network.get_inputs()]
-
-        whole, cutting = (Tokenizer.from_file(_locate(self.tokenizer_file)) for _ in range(2))
-        whole.no_padding()
-        whole.no_truncation()
-        cutting.no_padding()
-        cutting.enable_truncation(self.max_tokens)
-        pad_id = whole.token_to_id(self.pad_token) or 0
-
-        def run(sequences: list[list[int]]) -> list[list[float]]:
-            lengths = np.array([len(sequence) for sequence in sequences])
-            mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
-            ids = np.full(mask.shape, pad_id, dtype=np.int64)
-            ids[mask] = list(chain.from_iterable(sequences))
-            inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": ids * 0}
-            return network.run(None, {name: inputs[name] for name in input_names})[0].tolist()
-
-        def predict(texts: list[str]) -> list[Prediction]:
-            sequences = dict(enumerate(encoding.ids for encoding in whole.encode_batch_fast(texts)))
-            counts = [len(sequence) for sequence in sequences.values()]
-            for place in (place for place, count in enumerate(counts) if count > self.max_tokens):
-                if truncate:
-                    sequences[place] = cutting.encode(texts[place]).ids
-                else:
-                    del sequences[place]
-            logits = {}
-            for places in _batches(sequences, self.batch_tokens):
-                logits.update(zip(places, run([sequences[place] for place in places])))
-            return [(count, logits.get(place)) for place, count in enumerate(counts)]
-
-        if _usable(run([whole.encode("test").ids])[0]) is None:
-            raise ValueError(f"{self.model_file} does not give three logits for a text")
-        return predict
+        self._model, self._truncate = model, truncate
+        self._network = onnxruntime.InferenceSession(_locate(model.model_file), options)
+
+        self._whole, self._cutting = (Tokenizer.from_file(_locate(model.tokenizer_file)) for _ in range(2))
+        self._whole.no_padding()
+        self._whole.no_truncation()
+        self._cutting.no_padding()
+        self._cutting.enable_truncation(model.max_tokens)
+        if _usable(self._logits([self._whole.encode("test").ids])[0]) is None:
+            raise ValueError(f"{model.model_file} does not give three logits for a text")
+
+    def __call__(self, texts: list[str]) -> list[Prediction]:
+        encoded = [encoding.ids for encoding in self._whole.encode_batch_fast(texts)]
+        fitting = {place: ids for place, ids in enumerate(encoded) if len(ids) <= self._model.max_tokens}
+        if self._truncate:
+            too_long = set(range(len(texts))) - set(fitting)
+            fitting |= {place: self._cutting.encode(texts[place]).ids for place in too_long}
+        logits = {}
+        for places in _batches(fitting, self._model.batch_tokens):
+            logits.update(zip(places, self._logits([fitting[place] for place in places])))
+        return [(len(ids), logits.get(place)) for place, ids in enumerate(encoded)]
+
+    def _logits(self, sequences: list[list[int]]) -> list[list[float]]:
+        lengths = np.array([len(sequence) for sequence in sequences])
+        mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
+        ids = np.full(mask.shape, self._whole.token_to_id(self._model.pad_token) or 0, dtype=np.int64)
+        ids[mask] = list(chain.from_iterable(sequences))
+        inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+        wanted = {port.name: inputs[port.name] for port in self._network.get_inputs()}
+        return self._network.run(None, wanted)[0].tolist()
 
 
 def _batches(sequences: dict[int, list[int]], batch_tokens: int) -> Iterator[list[int]]:

@@ -35,18 +35,23 @@ class Inputs(TableFolder):
     class_names = _table(schemas.CLASS_NAMES)
 
     def mentions(self) -> DataFrame:
+        """One row for each link from a post to a symbol."""
         return signals.mentions(self.posts, self.links)
 
     def label_sums(self) -> DataFrame:
+        """The complete mentions' scores, added up per symbol and day."""
         return signals.daily_label_sums(signals.encoded_mentions(self.posts, self.links))
 
     def shares(self) -> DataFrame:
+        """Each symbol's share of each day's posts."""
         return signals.daily_shares(self.posts, self.links)
 
     def authors(self) -> DataFrame:
+        """Each symbol's distinct posters per day."""
         return signals.daily_authors(self.mentions())
 
     def tagger(self) -> Tagger:
+        """A tagger for the listed symbols."""
         return Tagger(self.stocks)
 
     def scratch_store(self, *tables: schemas.Table, partitioned: bool = False) -> Store:
@@ -54,10 +59,14 @@ class Inputs(TableFolder):
 
         It lasts as long as the application. It has folders per day if asked, or if the data fills them.
         """
-        is_large = FileSystem(self.spark, self.folder).size(self.folder) > _WORTH_PARTITIONING_BYTES
-        store = Store(self.spark, Scratch(self.spark).path("store"), partitioned or is_large)
+        store = Store(self.spark, Scratch(self.spark).path("store"), partitioned or self._is_large())
         if tables:
             with store.transaction() as change:
                 for table in tables:
                     change.attach(table, self.path(table))
         return store
+
+    def _is_large(self) -> bool:
+        files = FileSystem(self.spark, self.folder)
+        texts = map(self.path, (schemas.POSTS, schemas.COMMENTS, schemas.RAW_SUBMISSIONS, schemas.RAW_COMMENTS))
+        return sum(files.size(path) for path in texts if files.exists(path)) > _WORTH_PARTITIONING_BYTES

@@ -38,6 +38,7 @@ class Partition(NamedTuple):
 
     @property
     def expression(self) -> str:
+        """The SQL for a row's partition."""
         return f"CAST({self.column} AS {self.type})"
 
 

@@ -32,6 +32,7 @@ class Scratch:
         self._folder.remove()
 
     def path(self, name: str) -> str:
+        """A place in the folder for files that the caller writes."""
         return f"{self._folder.path}/{name}"
 
     def save(self, rows: DataFrame) -> DataFrame:
