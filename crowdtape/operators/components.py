@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.operators.partitioning import with_group_totals
-from crowdtape.scratch import Scratch
+from crowdtape.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,25 +16,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star steps (Kiveris et al. 2014) turn every component into a star
     in a number of passes that grows with the logarithm of its size, and never add edges.
     """
-    scratch = Scratch(edges.sparkSession)
-    pairs = edges.where("source != target").selectExpr(
-        "greatest(source, target) AS high", "least(source, target) AS low"
-    )
-    while True:
-        both_ways = pairs.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        around, facts = scratch.save_and_measure(
-            _with_smallest_neighbour(both_ways),
-            out_of_place=F.count_if((F.col("node") != F.col("smallest")) & (F.col("other") != F.col("smallest"))),
-        )
-        if not facts["out_of_place"]:
-            return around.selectExpr("node", "smallest AS component").distinct()
-        large_star = around.where("other > node").selectExpr("other AS node", "smallest AS other")
-        pairs = (
-            _with_smallest_neighbour(large_star)
-            .selectExpr("IF(other = smallest, node, other) AS high", "smallest AS low")
-            .distinct()
-        )
-
-
-def _with_smallest_neighbour(neighbours: DataFrame) -> DataFrame:
-    return with_group_totals(neighbours, "node", smallest=F.least(F.min("other"), "node"))
+    node, other, smallest = F.col("node"), F.col("other"), F.col("smallest")
+    smallest_neighbour = F.least(F.min(other), node)
+    both_ways = F.inline(F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other"))))
+    pairs = edges.select(F.col("source").alias("node"), F.col("target").alias("other")).where(node != other)
+    with Scratch(edges.sparkSession) as scratch:
+        while True:
+            around, facts = scratch.save_and_measure(
+                with_group_totals(pairs.select(both_ways), "node", smallest=smallest_neighbour),
+                out_of_place=F.count_if((node != smallest) & (other != smallest)),
+            )
+            if not facts["out_of_place"]:
+                return materialize(around.select(node, smallest.alias("component")).distinct())
+            large_star = around.where(other > node).select(other.alias("node"), smallest.alias("other"))
+            pairs = (
+                with_group_totals(large_star, "node", smallest=smallest_neighbour)
+                .select(F.when(other == smallest, node).otherwise(other).alias("node"), smallest.alias("other"))
+                .distinct()
+            )
