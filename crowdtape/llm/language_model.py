@@ -75,7 +75,8 @@ def train(docs: DataFrame, order: int = 2, shard_ngrams: int = 2**21) -> BloomMo
                 tokens, offsets = _tokenise(some_texts)
                 keys, counts = np.unique(_ngram_keys(tokens, order)[_exists(offsets, order)], return_counts=True)
                 shards, starts = np.unique(_shard_of(keys, num_shards), return_index=True)
-                packed = [pa.ListArray.from_arrays([*starts, len(keys)], flat.view(np.int64)) for flat in (keys, counts)]
+                bounds = np.append(starts, len(keys))
+                packed = [pa.ListArray.from_arrays(bounds, flat.view(np.int64)) for flat in (keys, counts)]
                 yield pa.record_batch([shards, *packed], ["shard", "keys", "counts"])
 
     shards, size = scratch.save_and_measure(
@@ -264,7 +265,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a shard's partial counts batch by batch, so that a frequent n-gram takes no more memory than a rare one."""
+    """Add up a shard's partial counts batch by batch, so a frequent n-gram takes no more memory than a rare one."""
     keys, counts = np.zeros(0, np.int64), np.zeros(0)
     for batch in batches:
         repeats, keys = pd.factorize(np.concatenate([keys, batch["keys"].flatten().to_numpy()]))

@@ -85,7 +85,7 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
                 for rule, pattern, query in searches:
                     for row in _candidates(query, postings, len(strings)):
                         spans = (match.span(rule.group) for match in pattern.finditer(strings[row]))
-                        found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
+                        found[row] += [(rule.kind, *span) for span in spans if span[1] - span[0] >= rule.min_length]
                 yield pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], pa.list_(span_type))
 
     return docs.withColumn("secrets", secrets("text"))

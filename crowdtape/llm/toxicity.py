@@ -23,7 +23,8 @@ from crowdtape.llm.batches import item_sums, offsets_of, split_words, text_slice
 from crowdtape.scratch import Scratch
 
 SYMBOLS = range(13)
-WORD, INSULT, INTENSIFIER, INTENT, HARM, TARGET, NEGATOR, REPORT, OPEN_QUOTE, CLOSE_QUOTE, STOP, LINE_END, MATCH = SYMBOLS
+WORD, INSULT, INTENSIFIER, INTENT, HARM, TARGET, NEGATOR, REPORT = SYMBOLS[:8]
+OPEN_QUOTE, CLOSE_QUOTE, STOP, LINE_END, MATCH = SYMBOLS[8:]
 CLAUSE_ENDS = (STOP, LINE_END)
 
 # The words of each symbol, in English, German, French and Spanish.
@@ -35,8 +36,10 @@ SEED_WORDS = {
     INTENT: "will i'll we'll gonna going shall should must deserve deserves werde werden sollst vais allons voy vamos",
     HARM: """kill murder hurt stab shoot strangle beat die suffer töten umbringen sterben tuer frapper crever matar
         golpear morir""",
-    TARGET: "you you're your yourself he he's she she's him her they they're them du dich dir tu toi vous tú eres usted",
-    NEGATOR: "not no never isn't aren't wasn't ain't don't doesn't won't wouldn't nicht kein keine nie pas jamais nunca",
+    TARGET: """you you're your yourself he he's she she's him her they they're them du dich dir tu toi vous tú eres
+        usted""",
+    NEGATOR: """not no never isn't aren't wasn't ain't don't doesn't won't wouldn't nicht kein keine nie pas jamais
+        nunca""",
     REPORT: "said says told called wrote claimed shouted yelled quoted sagte nannte schrieb dit écrit dijo llamó",
 }
 # A learnt insult is a whole word, or a stem of one of these lengths that any ending may follow.
