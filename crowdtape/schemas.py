@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRING, INT, BIGINT, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -11,6 +13,10 @@ DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
 MAX_ID_LENGTH = 7
 MAX_SYMBOL_LENGTH = 5
 
+# The forum counts its ids upwards in base 36, so records that arrive together differ in the last digits only.
+# A range holds 36 ** 4 consecutive ids, and ranges are hashed into a fixed number of folders.
+ID_RANGE, ID_RANGE_DIGITS, ID_RANGE_FOLDERS = "ID_RANGE", 4, 4096
+
 POST_TEXTS = ("title", "post_text")
 COMMENT_TEXTS = ("body",)
 PRICE_FIELDS = ("open", "high", "low", "close", "volume")
@@ -30,16 +36,19 @@ class SchemaMismatch(ValueError):
 
 
 class Partition(NamedTuple):
-    """How a table is split into folders called `name=value`, the value being `column` cast to `type`."""
+    """How a table is split into folders called `name=value`: by `column` cast to `type`, or by `ID_RANGE`."""
 
     name: str
     column: str
     type: str
 
     @property
-    def expression(self) -> str:
-        """The SQL for a row's partition."""
-        return f"CAST({self.column} AS {self.type})"
+    def value(self) -> Column:
+        """A row's partition."""
+        if self.type != ID_RANGE:
+            return F.col(self.column).cast(self.type)
+        leading_digits = F.left(self.column, F.length(self.column) - ID_RANGE_DIGITS)
+        return F.crc32(leading_digits) % ID_RANGE_FOLDERS
 
 
 @dataclass(frozen=True)
@@ -75,6 +84,11 @@ def by_day(column: str) -> Partition:
     return Partition("day", column, "DATE")
 
 
+def by_id_range(column: str) -> Partition:
+    """One folder for each range of an id column, for tables in which a few recent ids are looked up."""
+    return Partition("id_range", column, ID_RANGE)
+
+
 # Incoming files
 
 RAW_SUBMISSIONS = Table(
@@ -147,6 +161,9 @@ PRICES = Table(
     key=("symbol", "trade_date"),
 )
 
+# The lines of the forum's live chat. They are no part of the store.
+CHAT_MESSAGES = Table("chat_messages", columns(id=BIGINT, message=STRING), key=("id",))
+
 # What the jobs could not use, and why
 
 REJECTED_RECORDS = Table(
@@ -160,7 +177,7 @@ REJECTED_PRICE_LINES = Table(
 LABEL_FAILURES = Table(
     "label_failures",
     columns(table_name=STRING, id=STRING, text_column=STRING, reason=STRING),
-    key=("table_name", "id", "text_column", "reason"),
+    key=("table_name", "id", "text_column"),
 )
 
 # Settings and scorer files
@@ -169,5 +186,7 @@ COHORTS = Table(
     "cohorts", columns(symbol=STRING, cohort=STRING, basket_id=BIGINT, symbol_pos=INT), key=("symbol",)
 )
 LEXICON = Table("lexicon", columns(token=STRING, kind=STRING, valence=DOUBLE), key=("token",))
+LEXICON_PHRASES = Table("lexicon_phrases", columns(phrase=STRING, kind=STRING, valence=DOUBLE), key=("phrase",))
+TRANSFORMER_FILES = Table("transformer_files", columns(file_name=STRING, content=T.BinaryType()), key=("file_name",))
 MODEL_WEIGHTS = Table("model_weights", columns(token=STRING, logits=T.ArrayType(DOUBLE)), key=("token",))
 CLASS_NAMES = Table("class_names", columns(line_no=INT, line=STRING), key=("line_no",))

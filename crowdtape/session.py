@@ -43,7 +43,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """How many partitions a shuffle gets where Spark can't adapt that to the data: the user's choice, if any."""
+    """How many partitions to ask for where Spark's own choice would be off: the user's setting, if any.
+
+    Spark sizes tasks by bytes, so a step that does much work per byte would get too few of them.
+    """
     chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
     cores = spark.sparkContext.defaultParallelism
     if chosen and chosen.isdigit():

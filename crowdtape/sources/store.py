@@ -26,9 +26,10 @@ from pyspark.sql.types import StructType
 
 from crowdtape.files import FileSystem, listing_in_bulk
 from crowdtape.operators.partitioning import absent_from, spread
-from crowdtape.schemas import Partition, Table
+from crowdtape.schemas import ID_RANGE, Partition, Table
 from crowdtape.scratch import Scratch
 from crowdtape.session import preferring
+from crowdtape.sources.tables import TableFolder
 
 Edit = Callable[[DataFrame], DataFrame]
 
@@ -66,7 +67,7 @@ class Snapshot:
             return self._read_folders(table.schema, self.folders(table))
         values = [str(value) for value in partitions]
         rows = self._read_folders(table.schema, self._folders_of(table, values))
-        return rows.where(F.expr(table.partition.expression).cast("string").isin(values))
+        return rows.where(table.partition.value.cast("string").isin(values))
 
     def kept_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows that no job has rewritten since an earlier version."""
@@ -81,7 +82,7 @@ class Snapshot:
         gained = self.written_since(earlier, table).select(*columns, F.lit(1).alias("_sign"))
         lost = earlier.written_since(self, table).select(*columns, F.lit(-1))
         balance = gained.union(lost).groupBy(*columns).agg(F.sum("_sign").alias("_balance"))
-        return balance.where("_balance != 0").drop("_balance")
+        return balance.where(F.col("_balance") != 0).drop("_balance")
 
     def create_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
@@ -90,8 +91,7 @@ class Snapshot:
 
     def _read_folders(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         with listing_in_bulk(self.spark):
             return self.spark.read.schema(schema).parquet(*folders)
 
@@ -139,13 +139,28 @@ class Transaction(Snapshot):
         folders = self._folders_for_keys(table, rows, table.key)
         return absent_from(rows, self._read_folders(table.schema, folders), table.key) if folders else rows
 
-    def update(self, table: Table, edit: Edit, where: Column) -> DataFrame:
-        """Pass the folders that hold a row matching `where` through a row-by-row `edit`, without a shuffle."""
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of `keys` in its columns. If those fix the partition, no other is read."""
+        folders = self._folders_for_keys(table, keys, keys.columns)
+        return self._read_folders(table.schema, folders).join(keys, keys.columns, "left_semi")
+
+    def update(self, table: Table, edit: Edit, where: Column, shuffles: bool = False) -> DataFrame:
+        """Pass the folders that hold a row matching `where` through an `edit` that moves no row to another day.
+
+        Rows keep their layout: those of unsplit folders, such as attached files, go to one unsplit folder.
+        So unless the edit `shuffles` them, rows stay in their task, which writes no more files than it read.
+        """
         folders = self._folders_holding(table, self.folders(table), lambda rows: rows.where(where))
-        partition = self._partition(table)
-        spread_by = F.expr(partition.expression) if partition else F.xxhash64(*table.key)
-        rows = spread(self._read_folders(table.schema, folders), spread_by)
-        return self._write(table, edit(rows), kept=self._folders_besides(table, folders), clustered=True)
+        written = []
+        for is_split in sorted(set(map(_is_split, folders))):
+            alike = [folder for folder in folders if _is_split(folder) == is_split]
+            rows = self._read_folders(table.schema, alike)
+            edited = edit(rows if is_split else spread(rows, F.xxhash64(*table.key)))
+            written += self._write_folders(table, edited, table.partition if is_split else None, regroup=shuffles)
+        if not folders:
+            return edit(self._read_folders(table.schema, []))
+        self._set_folders(table, self._folders_besides(table, folders) + written)
+        return self._read_folders(edited.schema, written)
 
     def merge(self, table: Table, changes: DataFrame, edit: Edit, on: Sequence[str] = ()) -> DataFrame:
         """Replace the folders with a row that matches `changes`, by key or `on`, by `edit` of their rows."""
@@ -159,13 +174,14 @@ class Transaction(Snapshot):
         """Rewrite each day, or the unsplit table, that many appends have left in several folders."""
         parts = defaultdict(list)
         for folder in self.folders(table):
-            parts[basename(folder) if "=" in basename(folder) else None].append(folder)
+            parts[basename(folder) if _is_split(folder) else None].append(folder)
         if scattered := [folder for folders in parts.values() if len(folders) > 1 for folder in folders]:
             rows = self._read_folders(table.schema, scattered)
             self._write(table, rows, kept=self._folders_besides(table, scattered))
 
     def _partition(self, table: Table) -> Partition | None:
-        return table.partition if self._store.partitioned else None
+        is_split = table.partition and (self._store.partitioned or table.partition.type == ID_RANGE)
+        return table.partition if is_split else None
 
     def _set_folders(self, table: Table, folders: list[str]) -> None:
         self.tables[table.name] = {"schema": table.schema.jsonValue(), "partition": table.partition, "folders": folders}
@@ -174,44 +190,46 @@ class Transaction(Snapshot):
         return sorted(set(self.folders(table)) - set(folders))
 
     def _folders_for_keys(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Where the keys of `rows` may be stored: only in their own days, if the day is part of the key."""
+        """Where the keys of `rows` may be stored: only in their own partitions, if the key fixes those."""
         partition = self._partition(table)
         if not (partition and partition.column in key and self.folders(table)):
             return self.folders(table)
-        days = rows.select(F.expr(partition.expression).cast("string")).dropna().distinct().collect()
-        return self._folders_of(table, (day for (day,) in days))
+        values = rows.select(partition.value.cast("string").alias("value")).dropna().distinct().collect()
+        return self._folders_of(table, (value for (value,) in values))
 
     def _folders_holding(self, table: Table, folders: list[str], pick: Edit) -> list[str]:
-        """Those of `folders` that hold a picked row. Only the names of their files are collected."""
+        """Those of `folders` that hold a picked row. One file name for each directory is collected."""
         if not folders:
             return []
         rows = self._read_folders(table.schema, folders).withColumn("_file", F.col("_metadata.file_path"))
-        files, candidates = pick(rows).select("_file").distinct().collect(), set(folders)
-        return sorted({_folder_of(unquote(file), candidates) for (file,) in files})
+        directory = F.replace("_file", F.substring_index("_file", "/", -1))
+        found = pick(rows).select("_file").distinct().groupBy(directory).agg(F.first("_file").alias("file")).collect()
+        candidates = set(folders)
+        return sorted({_folder_of(unquote(row.file), candidates) for row in found})
+
+    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+        written = self._write_folders(table, rows, self._partition(table), regroup=True)
+        self._set_folders(table, kept + written)
+        return self._read_folders(rows.schema, written)
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str], clustered: bool = False) -> DataFrame:
-        schema = rows.schema
-        table.check(StructType([field for field in schema if field.name in table.columns]))
+    def _write_folders(self, table: Table, rows: DataFrame, partition: Partition | None, regroup: bool) -> list[str]:
+        table.check(StructType([field for field in rows.schema if field.name in table.columns]))
         target = f"{self._store.root}/{table.name}/{self.version:010d}-{uuid.uuid4().hex[:8]}"
-        if partition := self._partition(table):
-            rows = rows.withColumn(partition.name, F.expr(partition.expression))
-            # Rebalancing gives a quiet day one file and splits a crowded one over many tasks.
-            rows = rows if clustered else rows.hint("rebalance", partition.name)
-            with preferring(self.spark, _MANY_SMALL_FILES):
-                rows.write.partitionBy(partition.name).parquet(target)
-            written = self._store.files.glob(f"{target}/{partition.name}=*")
-        else:
+        if not partition:
             rows.write.parquet(target)
-            written = [target]
-        self._set_folders(table, kept + written)
-        return self._read_folders(schema, written)
+            return [target]
+        rows = rows.withColumn(partition.name, partition.value)
+        # Rebalancing gives a quiet day one file and splits a crowded one over many tasks.
+        (rows.hint("rebalance", partition.name) if regroup else rows).write.partitionBy(partition.name).parquet(target)
+        return self._store.files.glob(f"{target}/{partition.name}=*")
 
 
 class Store:
     """The tables under `root`, which is created on the first write.
 
-    With `partitioned`, tables that declare a partition get one folder for each day. Turn it off for a
-    small store, where those folders would hold nothing but tiny files.
+    With `partitioned`, tables that are split by time get one folder for each day or year. That pays off
+    when later jobs read or change only some days; a store that is written once and read whole can do without.
+    The layout never depends on the amount of data.
     """
 
     def __init__(self, spark: SparkSession, root: str, partitioned: bool = True):
@@ -230,6 +248,16 @@ class Store:
             raise FileNotFoundError(f"there is no store at {store.root}")
         return store
 
+    @classmethod
+    def temporary(cls, source: TableFolder, *tables: Table, partitioned: bool = False) -> Self:
+        """A store that lasts as long as the application, and starts with tables of a folder that it never changes."""
+        store = cls(source.spark, Scratch(source.spark).path("store"), partitioned)
+        if tables:
+            with store.transaction() as change:
+                for table in tables:
+                    change.attach(table, source.path(table))
+        return store
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The store as of `version`, by default the latest. Version 0 is the empty store."""
         while self.files.exists(self._version_file(self._latest + 1)):
@@ -256,7 +284,9 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Changes that are published together when the block ends, and not at all if it fails."""
-        with Scratch(self.spark) as scratch:
+        # Settings hold for the whole session, so they are made here once, not by the threads of a transaction.
+        settings = _MANY_SMALL_FILES if self.partitioned else {}
+        with Scratch(self.spark) as scratch, listing_in_bulk(self.spark), preferring(self.spark, settings):
             change = Transaction(self, self.snapshot(), scratch)
             yield change
             draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
@@ -293,6 +323,11 @@ def _rebased(tables: dict[str, dict], old_root: str, new_root: str) -> dict[str,
     return {name: {**table, "folders": list(map(rebase, table["folders"]))} for name, table in tables.items()}
 
 
+def _is_split(folder: str) -> bool:
+    """Whether a folder holds one partition of its table."""
+    return "=" in basename(folder)
+
+
 def _folder_of(file: str, folders: set[str]) -> str:
     path = file
     while path not in folders:
