@@ -42,7 +42,7 @@ class BagOfWords:
         problem = F.raise_error(F.concat(F.lit("the model needs three logits for the token "), "token"))
         is_whole = (F.size("logits") == 3) & (F.size(F.array_compact("logits")) == 3)
         logits = [F.when(is_whole, F.col("logits")[k]).otherwise(problem).alias(f"logit{k}") for k in range(3)]
-        self._vocabulary = Vocabulary(weights.select("token", *logits), max_inline_tokens)
+        self.vocabulary = Vocabulary(weights.select("token", *logits), "_model_entries", max_inline_tokens)
         self.bias = tuple(bias)
         self.max_tokens = max_tokens
 
@@ -56,8 +56,8 @@ class BagOfWords:
             return F.struct(F.array_size(entries).alias("num_tokens"), logits.alias("logits"))
 
         tokens = plain_tokens(text)
-        result = once(let(self._vocabulary.entries(tokens), prediction))
-        return self._vocabulary.prepare(rows, tokens).select(*rows.columns, result.alias(into))
+        result = once(let(self.vocabulary.entries(tokens), prediction))
+        return self.vocabulary.prepare(rows, tokens).select(*rows.columns, result.alias(into))
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ IDIOMS = {
 DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
 # "never so good" and "never this good" praise rather than negate: the weights at distances two and three.
 NEVER_SO_NEAR, NEVER_SO_FAR = 1.5, 1.25
+MAX_PHRASES = 10_000
 
 # Where an idiom may lie, as its first and last word relative to the scored word, in order of precedence.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
@@ -45,27 +47,70 @@ class IdiomScorer(LexiconScorer):
     """
 
     def __init__(
-        self, lexicon: DataFrame, max_inline_tokens: int = MAX_INLINE_TOKENS, idioms: Mapping[str, float] = IDIOMS
+        self,
+        lexicon: DataFrame,
+        max_inline_tokens: int = MAX_INLINE_TOKENS,
+        idioms: Mapping[str, float] = IDIOMS,
+        hedges: Sequence[str] = DAMPENING_PHRASES,
     ):
         super().__init__(lexicon, max_inline_tokens)
         self._idioms = F.from_json(F.lit(json.dumps(dict(idioms))), "map<string, double>")
+        self._hedges = list(hedges)
+
+    @classmethod
+    def with_phrases(cls, lexicon: DataFrame, phrases: DataFrame) -> Self:
+        """A scorer that takes its emoticons, idioms and hedges from a table of `phrase`, `kind` and `valence`."""
+        is_emoticon = F.col("kind") == "emoticon"
+        emoticons = phrases.where(is_emoticon).withColumnRenamed("phrase", "token").join(lexicon, "token", "left_anti")
+        rules = phrases.where(~is_emoticon).take(MAX_PHRASES + 1)
+        if len(rules) > MAX_PHRASES:
+            raise ValueError(f"idioms and hedges are part of the plan, and there can be at most {MAX_PHRASES}")
+        return cls(
+            lexicon.unionByName(emoticons),
+            idioms={rule.phrase: rule.valence for rule in rules if rule.kind == "idiom"},
+            hedges=[rule.phrase for rule in rules if rule.kind == "hedge"],
+        )
 
     def _split(self, text: Column) -> Column:
         return matches(text, _PIECE, 1)
 
-    def _caps_stand_out(self, text: Column, written: Column) -> Column:
-        return F.exists(written, lambda word: ~is_all_caps(word))
+    def _facts(self, text: Column, written: Column) -> list[Column]:
+        caps_stand_out = F.exists(written, lambda word: ~is_all_caps(word))
+        return [caps_stand_out.alias("caps_stand_out"), _first_places(written).alias("first_places")]
 
     def _in_context(self, wording: Wording, place: Column, valence: Column) -> Column:
-        first_place = (F.array_position(wording.written, wording.written[place]) - 1).cast("int")
-        return let(first_place, lambda first: _Word(wording, first, self._idioms).valence())
+        first_place = wording.facts["first_places"][place]
+        return let(first_place, lambda first: _Word(wording, first, self._idioms, self._hedges).valence())
+
+
+def _first_places(words: Column) -> Column:
+    """For each word, the place where it first occurs. Sorting brings equal words together, in O(n log n)."""
+
+    def by_run(ordered: Column) -> Column:
+        def first_of_each(bounds: Column) -> Column:
+            starts, ends = F.slice(bounds, 1, F.size(bounds) - 1), F.slice(bounds, 2, F.size(bounds))
+            runs = F.zip_with(starts, ends, lambda start, end: F.array_repeat(ordered[start]["place"], end - start))
+            pairs = F.zip_with(
+                ordered, F.flatten(runs), lambda word, first: F.struct(word["place"].alias("own"), first.alias("first"))
+            )
+            return F.sort_array(pairs)["first"]
+
+        def start_of_run(word: Column, at: Column) -> Column:
+            return F.when(~word["word"].eqNullSafe(F.get(ordered, at - 1)["word"]), at)
+
+        starts = F.array_compact(F.transform(ordered, start_of_run))
+        return let(F.concat(starts, F.array(F.size(ordered))), first_of_each)
+
+    placed = F.transform(words, lambda word, place: F.struct(word.alias("word"), place.alias("place")))
+    return let(F.sort_array(placed), by_run)
 
 
 class _Word:
     """Expressions about the lexicon word at `place` and the words at some offset from it."""
 
-    def __init__(self, wording: Wording, place: Column, idioms: Column):
-        self._place, self._caps_stand_out, self._idioms = place, wording.caps_stand_out, idioms
+    def __init__(self, wording: Wording, place: Column, idioms: Column, hedges: list[str]):
+        self._place, self._caps_stand_out = place, wording.facts["caps_stand_out"]
+        self._idioms, self._hedges = idioms, hedges
         self._written, self._lowered, self._entry = (
             {offset: F.get(array, place + offset) for offset in range(-3, 3)}
             for array in (wording.written, wording.lowered, wording.entries)
@@ -114,6 +159,6 @@ class _Word:
 
     def _with_phrases(self, valence: Column) -> Column:
         idiomatic = F.coalesce(*(self._idioms[self._phrase(*span)] for span in _IDIOM_SPANS), valence)
-        is_dampened = self._phrase(-3, -2).isin(*DAMPENING_PHRASES) | self._phrase(-2, -1).isin(*DAMPENING_PHRASES)
+        is_dampened = self._phrase(-3, -2).isin(self._hedges) | self._phrase(-2, -1).isin(self._hedges)
         dampening = F.when(is_dampened, BOOST).otherwise(0.0)
         return F.when(self._may_modify(3), idiomatic - dampening).otherwise(valence)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from crowdtape.functions.dates import month_start
 from crowdtape.functions.labels import LABELS, is_valid
 from crowdtape.functions.moments import snap_to_zero
-from crowdtape.operators.classifier import Classifier
+from crowdtape.functions.text import mask_links, plain_tokens
+from crowdtape.operators.classifier import BagOfWords, Classifier
 from crowdtape.operators.lexicon import LexiconScorer
 from crowdtape.operators.partitioning import spread
+from crowdtape.operators.vocabulary import Vocabulary
 from crowdtape.schemas import COMMENT_TEXTS, POST_TEXTS, label_columns
 
 
@@ -24,24 +26,35 @@ class Scorers:
     lexicon: LexiconScorer
     classifier: Classifier
 
+    @property
+    def shuffles(self) -> bool:
+        """Whether labelling moves rows between tasks, which only a vocabulary too large to inline does."""
+        return bool(self._joined_lookups(F.lit("")))
+
     def score(self, rows: DataFrame, text: Column | str, into: str, truncate: bool = False) -> DataFrame:
         """Add the struct `into`: `vader_score`, `roberta_score`, `error` and `truncated`."""
         scored = self.classifier.score(self.lexicon.score(rows, text, "_lexicon"), text, "_model", truncate)
-        outcome = (
-            "struct(IF(_model.error IS NULL, _lexicon.label, NULL) AS vader_score, _model.label AS roberta_score,"
-            f" _model.error, _model.over_long AND {truncate} AS truncated)"
+        outcome = F.struct(
+            F.when(F.isnull("_model.error"), F.col("_lexicon.label")).alias("vader_score"),
+            F.col("_model.label").alias("roberta_score"),
+            F.col("_model.error").alias("error"),
+            (F.col("_model.over_long") & F.lit(truncate)).alias("truncated"),
         )
-        return scored.select(*rows.columns, F.expr(outcome).alias(into))
+        return scored.select(*rows.columns, outcome.alias(into))
 
     def label(self, rows: DataFrame, wanted: Mapping[str, Column], truncate: bool = False) -> DataFrame:
-        """Set the two labels of each text column in the rows where its `wanted` condition holds.
+        """Set the two labels of each text column where its `wanted` condition holds, in rows with a unique `id`.
 
         A text that fails keeps its old labels. Each text column also gains an `outcome_` column, from
         which `attempts` tells what happened.
         """
         flags = {text: f"_wanted_{text}" for text in wanted}
-        rows = rows.withColumns({flags[text]: condition for text, condition in wanted.items()})
+        rows = flagged = rows.withColumns({flags[text]: condition for text, condition in wanted.items()})
         for text, flag in flags.items():
+            # Large vocabularies are looked up beside the rows. All these joins are on id, so rows move once.
+            lookups = self._joined_lookups(F.col(text))
+            for vocabulary, tokens in lookups.items():
+                rows = rows.join(vocabulary.look_up(flagged.where(F.col(flag)), "id", tokens), "id", "left")
             scored = self.score(rows, F.when(F.col(flag), F.col(text)), "_outcome", truncate)
             vader, roberta = label_columns(text)
             rows = scored.withColumns(
@@ -50,9 +63,18 @@ class Scorers:
                     roberta: F.coalesce("_outcome.roberta_score", roberta),
                     f"outcome_{text}": F.when(F.col(flag), F.col("_outcome")),
                 }
-            ).drop("_outcome", flag)
+            ).drop("_outcome", flag, *(vocabulary.column for vocabulary in lookups))
         return rows
 
+    def _joined_lookups(self, text: Column) -> dict[Vocabulary, Column]:
+        """The vocabularies that are too large to inline, each with the tokens of `text` that it is asked for."""
+        lookups, model = {}, self.classifier.model
+        if not self.lexicon.vocabulary.is_inline:
+            lookups[self.lexicon.vocabulary] = self.lexicon.tokens(text)
+        if isinstance(model, BagOfWords) and not model.vocabulary.is_inline:
+            lookups[model.vocabulary] = plain_tokens(mask_links(text))
+        return lookups
+
 
 def every_text(text_columns: Sequence[str]) -> dict[str, Column]:
     """For `Scorers.label`: all texts of all rows."""
@@ -111,8 +133,9 @@ def scorer_agreement(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per text column and month, how often the two stored labels agree, plainly and as Cohen's kappa."""
 
     def pairs(rows: DataFrame, text_columns: Sequence[str]) -> DataFrame:
-        cells = ", ".join(f"'{text}', {', '.join(label_columns(text))}" for text in text_columns)
-        return rows.select(month_start(), F.expr(f"stack({len(text_columns)}, {cells}) AS (text_column, a, b)"))
+        cells = [F.array(F.lit(text), *label_columns(text)) for text in text_columns]
+        exploded = rows.select(month_start(), F.explode(F.array(*cells)).alias("cell"))
+        return exploded.withColumns({name: F.col("cell")[at] for at, name in enumerate(("text_column", "a", "b"))})
 
     a, b, n, chance = F.col("a"), F.col("b"), F.count("*"), F.col("chance")
     months = (

@@ -29,12 +29,12 @@ _TEXT, _WEIGHTS = "_lexicon_text", "_lexicon_weights"
 
 
 class Wording(NamedTuple):
-    """A text's words as `written`, `lowered`, and as lexicon `entries`, and whether capitals stand out."""
+    """A text's words as `written`, `lowered`, and as lexicon `entries`, and `facts` about the whole text."""
 
     written: Column
     lowered: Column
     entries: Column
-    caps_stand_out: Column
+    facts: Column
 
 
 class LexiconScorer:
@@ -48,7 +48,11 @@ class LexiconScorer:
             F.when(kind == "booster", BOOST).when(kind == "dampener", -BOOST).otherwise(0.0).alias("boost"),
             (kind == "negator").alias("negates"),
         )
-        self._vocabulary = Vocabulary(entries, max_inline_tokens)
+        self.vocabulary = Vocabulary(entries, "_lexicon_entries", max_inline_tokens)
+
+    def tokens(self, text: Column) -> Column:
+        """What is looked up in the lexicon for a text."""
+        return lower_each(self._split(text))
 
     def score(self, rows: DataFrame, text: Column | str, into: str) -> DataFrame:
         """Add the struct `into`: the `neg`, `neu` and `pos` shares of the text, and its `label`.
@@ -56,7 +60,7 @@ class LexiconScorer:
         A null text gives nulls; a text without words has shares of 0 and is neutral.
         """
         texts = rows.withColumn(_TEXT, F.col(text) if isinstance(text, str) else text)
-        scored = self._vocabulary.prepare(texts, lower_each(self._split(F.col(_TEXT))))
+        scored = self.vocabulary.prepare(texts, self.tokens(F.col(_TEXT)))
         for step in self._steps:
             scored = scored.withColumn(_WEIGHTS, step)
         return scored.select(*rows.columns, F.col(_WEIGHTS).alias(into))
@@ -64,8 +68,9 @@ class LexiconScorer:
     def _split(self, text: Column) -> Column:
         return words(text)
 
-    def _caps_stand_out(self, text: Column, written: Column) -> Column:
-        return text.rlike(r"\p{IsLowercase}")
+    def _facts(self, text: Column, written: Column) -> list[Column]:
+        """What `_in_context` needs to know about the text, worked out once for all its words."""
+        return [text.rlike(r"\p{IsLowercase}").alias("caps_stand_out")]
 
     def _in_context(self, wording: Wording, place: Column, valence: Column) -> Column:
         """The valence of the word at `place`, given its capitals and the three words before it."""
@@ -75,13 +80,13 @@ class LexiconScorer:
             boosted = v + F.signum(v) * (earlier["boost"] * F.lit(list(FADE_WITH_DISTANCE))[distance - 1])
             return F.when(earlier.isNull(), v).when(earlier["negates"], v * NEGATION).otherwise(boosted)
 
-        is_shouted = wording.caps_stand_out & is_all_caps(wording.written[place])
+        is_shouted = wording.facts["caps_stand_out"] & is_all_caps(wording.written[place])
         own = F.when(is_shouted, valence + CAPS_EMPHASIS * F.signum(valence)).otherwise(valence)
         return F.aggregate(F.lit([1, 2, 3]), own, modify)
 
     def _weigh(self, written: Column, lowered: Column, facts: Column) -> Column:
         """What the negative, neutral and positive words weigh: 1 each, plus the size of their valence."""
-        wording = Wording(written, lowered, facts["entries"], facts["caps_stand_out"])
+        wording = Wording(written, lowered, facts["entries"], facts)
 
         def adjusted(entry: Column, place: Column) -> Column:
             valence = self._in_context(wording, place, entry["valence"]) * _contrast(place, facts["but"])
@@ -103,8 +108,8 @@ class LexiconScorer:
 
         def weigh(written: Column, lowered: Column) -> Column:
             facts = F.struct(
-                self._vocabulary.entries(lowered).alias("entries"),
-                self._caps_stand_out(text, written).alias("caps_stand_out"),
+                self.vocabulary.entries(lowered).alias("entries"),
+                *self._facts(text, written),
                 (F.array_position(lowered, "but") - 1).alias("but"),
             )
             return let(facts, lambda known: self._weigh(written, lowered, known))

@@ -4,6 +4,7 @@ Spark hands each task its texts as Arrow batches. The model is loaded once per t
 every executor can read: a shared path, or a name given to `spark-submit --files`.
 """
 
+import logging
 import math
 import os
 from abc import ABC, abstractmethod
@@ -33,6 +34,8 @@ class BatchModel(ABC):
     """The base of any three-class model that scores a list of texts in Python."""
 
     max_tokens: int | None = MAX_TOKENS
+    harmless_text = "1"
+    """A text that a working model can score. It tells a bad text from a broken model."""
 
     @abstractmethod
     def load(self, truncate: bool) -> Predictor:
@@ -43,7 +46,7 @@ class BatchModel(ABC):
             predictor = self.load(truncate)
             for batch in batches:
                 texts = batch.dictionary_encode()
-                predictions = _predict_around_failures(predictor, texts.dictionary.to_pylist())
+                predictions = _predict_around_failures(predictor, texts.dictionary.to_pylist(), self.harmless_text)
                 yield pa.array(predictions, _PREDICTION).take(texts.indices)
 
         # Calling it non-deterministic keeps the optimizer from running the model once for each use.
@@ -51,17 +54,19 @@ class BatchModel(ABC):
         return rows.withColumn(into, model(text))
 
 
-def _predict_around_failures(predictor: Predictor, texts: list[str]) -> list[Prediction]:
-    """Halve a failing batch until the texts at fault stand alone."""
+def _predict_around_failures(predictor: Predictor, texts: list[str], harmless_text: str) -> list[Prediction]:
+    """Halve a failing batch until the texts at fault stand alone. A model that fails on any text fails the job."""
     try:
         return [(count, _usable(logits)) for count, logits in predictor(texts)] if texts else []
     except MemoryError:
         raise
-    except Exception:
+    except Exception as failure:
+        predictor([harmless_text])
         if len(texts) == 1:
+            logging.getLogger(__name__).warning("the model failed on a text: %r", failure)
             return [(None, None)]
-    half = len(texts) // 2
-    return _predict_around_failures(predictor, texts[:half]) + _predict_around_failures(predictor, texts[half:])
+    halves = texts[: len(texts) // 2], texts[len(texts) // 2 :]
+    return [prediction for half in halves for prediction in _predict_around_failures(predictor, half, harmless_text)]
 
 
 def _usable(logits: Sequence[float] | None) -> list[float] | None:

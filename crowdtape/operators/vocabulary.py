@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from crowdtape.schemas import STRING
-from crowdtape.scratch import materialize
 
 # A vocabulary of up to this many tokens, a few megabytes, is sent along with the plan.
 MAX_INLINE_TOKENS = 20_000
@@ -19,15 +18,16 @@ class Vocabulary:
     """A table with a unique `token` column; its other columns form that token's entry.
 
     Scorers' vocabularies are usually small. Then the lookup is a plain projection, and scoring any
-    amount of text needs no shuffle. The size is checked, and a larger vocabulary is joined instead.
+    amount of text needs no shuffle. The size is checked, and a larger vocabulary is joined instead, which
+    leaves each row's entries in the working column named `column`.
     """
 
-    def __init__(self, table: DataFrame, max_inline_tokens: int = MAX_INLINE_TOKENS):
+    def __init__(self, table: DataFrame, column: str, max_inline_tokens: int = MAX_INLINE_TOKENS):
         fields = [name for name in table.columns if name != "token"]
         self._entries = table.select("token", F.struct(*fields).alias("entry"))
         head = self._entries.take(max_inline_tokens + 1)
-        self._buckets = None
-        if len(head) <= max_inline_tokens:
+        self.column, self.is_inline = column, len(head) <= max_inline_tokens
+        if self.is_inline:
             # Spark searches a map from start to end, so the tokens are dealt into many tiny maps.
             self._num_buckets = len(head) // _TOKENS_PER_BUCKET + 1
             buckets = [{} for _ in range(self._num_buckets)]
@@ -36,29 +36,30 @@ class Vocabulary:
             bucket_type = MapType(STRING, self._entries.schema["entry"].dataType)
             self._buckets = F.from_json(F.lit(json.dumps(buckets)), ArrayType(bucket_type))
 
-    def prepare(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """The rows, ready for `entries(tokens)`. They may gain working columns.
+    def look_up(self, rows: DataFrame, key: str, tokens: Column) -> DataFrame:
+        """For rows with a unique `key`: that key and the entries of the row's tokens, if it has any.
 
-        A large vocabulary is joined to each distinct text once. Adaptive execution splits the joins on
-        common tokens and on texts with many copies.
+        Nothing but keys and tokens is shuffled. Adaptive execution splits the join on common tokens.
         """
-        if self._buckets is not None:
-            return rows
-        keyed = rows.withColumn("_tokens", tokens).withColumn("_digest", F.sha2(F.to_json("_tokens"), 256))
-        found = (
-            keyed.select("_digest", "_tokens")
-            .dropDuplicates(["_digest"])
-            .select("_digest", F.posexplode("_tokens").alias("place", "token"))
+        return (
+            rows.select(key, F.posexplode(tokens).alias("place", "token"))
             .join(self._entries, "token", "left")
-            .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"].alias("_entries"))
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"].alias(self.column))
         )
-        return keyed.join(materialize(found), "_digest", "left")
+
+    def prepare(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        """The rows, ready for `entries(tokens)`. Unless they have their entries, these are joined in by text."""
+        if self.is_inline or self.column in rows.columns:
+            return rows
+        keyed = rows.withColumn("_digest", F.sha2(F.to_json(tokens), 256))
+        distinct = keyed.select("_digest", tokens.alias("tokens")).distinct()
+        return keyed.join(self.look_up(distinct, "_digest", F.col("tokens")).hint("rebalance"), "_digest", "left")
 
     def entries(self, tokens: Column) -> Column:
         """For each element of the array `tokens` its entry, or null."""
-        if self._buckets is None:
-            return F.coalesce("_entries", F.when(tokens.isNotNull(), F.array()))
+        if not self.is_inline:
+            return F.coalesce(self.column, F.when(tokens.isNotNull(), F.array()))
 
         def entry(token: Column) -> Column:
             return self._buckets[F.crc32(token.cast("binary")) % self._num_buckets][token]

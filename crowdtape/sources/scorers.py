@@ -1,13 +1,23 @@
 """Loading the scorers. A scorer that can't be loaded fails the job before any text is touched."""
 
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crowdtape.files import FileSystem
+from crowdtape.functions.labels import LABELS
 from crowdtape.operators.classifier import BagOfWords, Classifier, TextModel
 from crowdtape.operators.labelling import Scorers
 from crowdtape.operators.lexicon import LexiconScorer
-from crowdtape.schemas import CLASS_NAMES, LEXICON, MODEL_WEIGHTS
+from crowdtape.operators.transformer import OnnxTransformer
+from crowdtape.schemas import CLASS_NAMES, LEXICON, MODEL_WEIGHTS, TRANSFORMER_FILES
+from crowdtape.scratch import Scratch
 from crowdtape.session import concurrently
-from crowdtape.sources.class_names import class_order, read_class_file
 from crowdtape.sources.tables import TableSource
 
+TRANSFORMER_FILE_NAMES = ("model.onnx", "tokenizer.json")
+
 
 def load_classifier(source: TableSource, model: TextModel | None = None, class_file: str | None = None) -> Classifier:
     """The classifier of a source's `model_weights` and `class_names`, unless a model or class file is given."""
@@ -26,3 +36,37 @@ def load_scorers(
         source.spark, lambda: rules(source.read(LEXICON)), lambda: load_classifier(source, model, class_file)
     )
     return Scorers(lexicon, classifier)
+
+
+def load_transformer(source: TableSource) -> OnnxTransformer:
+    """The network and the tokenizer in a source's `transformer_files`. Each executor fetches the two files once."""
+    spark, scratch, shipped_names = source.spark, Scratch(source.spark), []
+    for name in TRANSFORMER_FILE_NAMES:
+        file = source.read(TRANSFORMER_FILES).where(F.col("file_name") == name).first()
+        if file is None:
+            raise FileNotFoundError(f"{TRANSFORMER_FILES.name} holds no {name}")
+        # Spark knows a shipped file by its name alone, for the rest of the application.
+        shipped_names.append(f"{uuid.uuid4().hex}-{name}")
+        path = scratch.path(shipped_names[-1])
+        FileSystem(spark, path).write(path, bytes(file.content))
+        spark.sparkContext.addFile(path)
+    return OnnxTransformer(*shipped_names)
+
+
+def read_class_file(spark: SparkSession, path: str) -> DataFrame:
+    """The `line_no` and `line` of each line of a class list, a tab-separated file of class index and name."""
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("position", "line"))
+    return lines.select((F.col("position") + 1).alias("line_no"), "line")
+
+
+def class_order(lines: DataFrame) -> tuple[str, ...]:
+    """The class of each logit: the second field of the lines that have one.
+
+    Raises `ValueError` unless these are the three labels, once each.
+    """
+    named = lines.select("line_no", F.get(F.split("line", "\t"), 1).alias("name")).dropna()
+    names = tuple(row.name for row in named.orderBy("line_no").take(len(LABELS) + 1))
+    if sorted(names) != sorted(LABELS):
+        raise ValueError(f"the class list must name each of {LABELS} once, but starts with {names}")
+    return names

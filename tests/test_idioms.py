@@ -91,3 +91,18 @@ def test_every_text_of_the_forum(spark, data_dir):
         texts += connection.sql(f"SELECT 'comment', * FROM ({COMMENT_BODIES})").fetchall()
     expected = [(*key, *shares(text, lexicon_rows)) for *key, text in texts]
     assert_rows(lexicon_sentiment_idioms(spark, data_dir).drop("label"), expected)
+
+
+def test_a_long_text_whose_scored_word_first_occurs_late(spark, lexicon):
+    # Searching for the first "good" once for each of them would take ten billion comparisons.
+    text = "filler " * 100_000 + "good " * 100_000
+    scored = IdiomScorer(lexicon).score(frame(spark, "text string", [(text,)]), "text", "s")
+    assert_rows(scored.select("s.neg", "s.neu", "s.pos"), [(0, 0.25, 0.75)])
+
+
+def test_phrases_come_from_a_table(spark, lexicon):
+    rows = [(":(", "emoticon", -2.0), ("good riddance", "idiom", -1.0), ("a bit", "hedge", -0.293)]
+    scorer = IdiomScorer.with_phrases(lexicon, frame(spark, "phrase string, kind string, valence double", rows))
+    examples = {"oh :(": 3 / 4, "well then it is good riddance": 2 / 7}
+    scored = scorer.score(frame(spark, "text string", zip(examples)), "text", "s")
+    assert_rows(scored.select("text", "s.neg"), examples.items())

@@ -13,7 +13,7 @@ from crowdtape.operators.idioms import IdiomScorer
 from crowdtape.operators.labelling import Scorers
 from crowdtape.operators.lexicon import LexiconScorer
 from crowdtape.operators.tagging import Tagger
-from crowdtape.sources.class_names import class_order, read_class_file
+from crowdtape.sources.scorers import class_order, read_class_file
 from tests.awkward_rows import TEXTS
 from tests.support import assert_rows, frame, rows_of, write_lines
 
