@@ -71,7 +71,7 @@ def ingest_prices(store: Store, price_folder: str) -> DataFrame:
     bar that the files don't have. Bars that shared no folder with a new one stay where they were.
     """
     with store.transaction() as change:
-        lines = change.scratch.save(price_files.read_price_lines(store.spark, price_folder))
+        lines = price_files.read_price_lines(store.spark, price_folder, change.scratch)
         change.append_missing(REJECTED_PRICE_LINES, price_files.rejected_lines(lines))
         new = price_files.latest_bars(lines)
         return change.merge(PRICES, new, lambda stored: _merge_bars(stored, new))

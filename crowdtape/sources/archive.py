@@ -11,10 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdtape.files import FileSystem
 from crowdtape.scratch import Scratch
 from crowdtape.session import shuffle_tasks
-from crowdtape.sources.price_files import HEADER
-
-# CSV options that write a single column without quoting or trimming it.
-_LINES_AS_THEY_ARE = {"sep": "\x1f", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @contextmanager
@@ -29,16 +25,19 @@ def restored_dump(records: DataFrame) -> Iterator[str]:
 def restored_price_files(lines: DataFrame) -> Iterator[str]:
     """A scratch folder that holds a table of `file_name`, `line_no` and `line` as price files.
 
-    A long file is cut into parts whose names ascend with their lines, each starting with the header.
+    Lines are written as they are, and a long file is cut into parts whose names ascend with their lines.
+    Where the table lacks a file's first line, an empty one takes its place, so that no bar becomes the header.
     """
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    lost_headers = first_lines.where(F.col("line_no") > 1).withColumns({"line_no": F.lit(1), "line": F.lit("")})
     in_order = (
-        lines.where("line_no != 1 AND line != ''")
+        lines.unionByName(lost_headers)
         .repartitionByRange(shuffle_tasks(lines.sparkSession), "file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.regexp_replace("line", "[\r\n]", " ").alias(HEADER))
+        .select("file_name", F.translate("line", "\r\n", "  ").alias("line"))
     )
     with Scratch(lines.sparkSession) as scratch:
-        in_order.write.partitionBy("file_name").csv(scratch.path("prices"), header=True, **_LINES_AS_THEY_ARE)
+        in_order.write.partitionBy("file_name").text(scratch.path("prices"))
         yield scratch.path("prices")
 
 

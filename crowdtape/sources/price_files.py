@@ -1,11 +1,11 @@
 """Daily price files: one `<symbol>_us_d.csv` for each symbol, with a header line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape.files import listing_in_bulk
-from crowdtape.functions.text import after_prefix
 from crowdtape.schemas import PRICE_FIELDS, PRICES
+from crowdtape.scratch import Scratch
 
 HEADER = "Date,Open,High,Low,Close,Volume"
 
@@ -14,29 +14,29 @@ _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2},"
 _VALUES = r"\A[^,]*(,([0-9]+(\.[0-9]+)?)?){4},[0-9]{0,18}\z"
 
 
-def read_price_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data line of the price files under `folder`, parsed. Other files are ignored.
+def read_price_lines(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+    """Every data line of the price files under `folder`, parsed and saved. Other files are ignored.
 
     A good line has a bar's columns; a bad one has its text in `line` and the `reason`. The files are
     read as text because Spark's CSV reader accepts what the format doesn't, such as signs and quotes.
     """
     with listing_in_bulk(spark):
         text = spark.read.text(folder, recursiveFileLookup=True)
+    # Spark writes a file as a folder `file_name=<name>` of parts, whose names ascend with their lines.
+    path = F.col("_metadata.file_path")
+    file = F.regexp_replace(path, r"/file_name=([^/]*)/[^/]*$", "/$1")
+    # Ids ascend within the block of a file that a task reads, so ordering the lines needs no shuffle.
+    position = F.struct(path.alias("path"), "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
     lines = (
-        text.select(
-            _file_name(F.col("_metadata.file_path")).alias("file_name"),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-        )
+        text.select(file.alias("file"), position.alias("position"), F.col("value").alias("line"))
+        .withColumn("file_name", F.substring_index("file", "/", -1))
         .where(F.col("file_name").rlike(_FILE_NAME))
-        .withColumn("scan_order", F.monotonically_increasing_id())
     )
-    # Lines are numbered within a block of a file, so a long file is still shared among tasks.
-    block = Window.partitionBy("path", "block").orderBy("scan_order")
-    numbered = lines.withColumn("number", F.row_number().over(block))
-    is_header = (F.col("block") == 0) & (F.col("number") == 1)
-    return _parse(numbered.where(~is_header & (F.col("line") != "")))
+    parsed = scratch.save(_parse(lines))
+    starts = parsed.where(F.col("position.file_block_start") == 0).groupBy("file", "position.path")
+    headers = starts.agg(F.min("position.id").alias("id")).groupBy("file").agg(F.min_by("id", "path").alias("header"))
+    data = parsed.join(scratch.save(headers.select("header")), F.col("position.id") == F.col("header"), "left_anti")
+    return data.where(~F.col("line").eqNullSafe(""))
 
 
 def latest_bars(lines: DataFrame) -> DataFrame:
@@ -56,13 +56,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of a folder of price files, for studies that don't store them."""
-    return latest_bars(read_price_lines(spark, folder))
-
-
-def _file_name(path: Column) -> Column:
-    """A file's name. Spark writes a file as a folder `file_name=<name>` of parts, each with a header."""
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    return F.coalesce(after_prefix(folder, "file_name="), F.substring_index(path, "/", -1))
+    return latest_bars(read_price_lines(spark, folder, Scratch(spark)))
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -84,7 +78,8 @@ def _parse(lines: DataFrame) -> DataFrame:
         .select(
             F.upper(F.substring_index("file_name", "_", 1)).alias("symbol"),
             *typed,
-            F.struct("path", "block", "number").alias("position"),
+            "position",
+            "file",
             "file_name",
             F.when(F.col("reason").isNotNull(), line).alias("line"),
             "reason",
