@@ -30,7 +30,7 @@ def kendall(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     differ_x = total - _tied_pairs(points // (days + 1), n)
     differ_y = total - _tied_pairs(np.sort(y, axis=1), n)
     differ_both = differ_x + differ_y - total + _tied_pairs(points, n)
-    return _normalised(differ_both - 2 * _inversions(points % (days + 1)), differ_x, differ_y)
+    return _normalised(differ_both - 2 * count_inversions(points % (days + 1)), differ_x, differ_y)
 
 
 def _normalised(product: np.ndarray, spread_x: np.ndarray, spread_y: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ def _tied_pairs(ordered: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(place < n[:, None], place - run_start, 0).sum(axis=1)
 
 
-def _inversions(ranks: np.ndarray) -> np.ndarray:
+def count_inversions(ranks: np.ndarray) -> np.ndarray:
     """How many pairs of each row are out of order: the distance its elements move in a merge sort."""
     pairs, days = ranks.shape
     levels = (days - 1).bit_length()

@@ -10,6 +10,7 @@ from crowdtape.operators.page_rank import page_rank
 from crowdtape.operators.partitioning import with_group_totals
 from crowdtape.operators.signals import SYMBOL_DAY, signed
 from crowdtape.operators.similarity import similar_sets
+from crowdtape.scratch import Scratch, materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%; small communities are counted almost exactly.
 SKETCH_PRECISION = 14
@@ -93,19 +94,40 @@ def co_mention_groups(links: DataFrame, stocks: DataFrame, min_shared: int = 2,
     """Group the listed symbols that are connected by being named in the same posts.
 
     Two symbols are joined if they share `min_shared` posts, and one in `one_in` of the posts naming either.
+
+    Symbols are twins if they have equally many posts and the same ones among those that name several symbols.
+    Twins have the same partners, so the smallest stands for all in the search for pairs. A few posts that
+    list thousands of quiet symbols therefore make one node, not millions of pairs.
     """
-    named = links.dropna().join(stocks, "symbol", "left_semi").select("symbol", "id").toDF("owner", "item")
-    joins = similar_sets(named, min_shared, one_in)
-    ends = joins.select(F.explode(F.array("source", "target")).alias("node"))
-    neighbours = ends.groupBy("node").agg(F.count("*").alias("num_neighbours"))
-    components = with_group_totals(connected_components(joins), "component", group_size=F.count("*"))
-    grouped = components.join(neighbours, "node").withColumnRenamed("node", "symbol")
-    return stocks.join(grouped, "symbol", "left").select(
-        "symbol",
-        F.coalesce("component", "symbol").alias("group_symbol"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce("num_neighbours", F.lit(0)).alias("num_neighbours"),
-    )
+    with Scratch(links.sparkSession) as scratch:
+        named = scratch.save(links.dropna().join(stocks, "symbol", "left_semi").select("symbol", "id").distinct())
+        is_shared = F.col("width") > 1
+        # 128 bits of hash identify a set of posts without gathering it.
+        hashes = [F.bit_xor(F.when(is_shared, F.xxhash64(F.lit(seed), "id"))) for seed in range(2)]
+        profile = F.struct(F.count("*").alias("posts"), F.count_if(is_shared).alias("shared"), *hashes)
+        profiles = with_group_totals(named, "id", width=F.count("*")).groupBy("symbol").agg(profile.alias("profile"))
+        posts, shared = F.col("profile.posts"), F.col("profile.shared")
+        twins = scratch.save(
+            with_group_totals(profiles.where(shared >= min_shared), "profile", node=F.min("symbol"), twins=F.count("*"))
+        )
+        nodes = twins.where(F.col("symbol") == F.col("node")).select("symbol", "twins")
+        joins = similar_sets(named.join(nodes, "symbol", "left_semi").toDF("owner", "item"), min_shared, one_in)
+
+        both_ways = joins.union(joins.select("target", "source")).toDF("node", "symbol")
+        partners = both_ways.join(nodes, "symbol").groupBy("node").agg(F.sum("twins").alias("partners"))
+        twins_are_joined = shared * one_in >= 2 * posts - shared
+        own_twins = F.when(twins_are_joined, F.col("twins") - 1).otherwise(0)
+        grouped = (
+            stocks.join(twins, "symbol", "left")
+            .join(connected_components(joins).join(partners, "node"), "node", "left")
+            .select(
+                "symbol",
+                F.coalesce("component", F.when(twins_are_joined, F.col("node")), "symbol").alias("group_symbol"),
+                (F.coalesce("partners", F.lit(0)) + own_twins).alias("num_neighbours"),
+            )
+        )
+        sized = with_group_totals(scratch.save(grouped), "group_symbol", group_size=F.count("*"))
+        return materialize(sized.select("symbol", "group_symbol", "group_size", "num_neighbours"))
 
 
 def _author_sketch() -> Column:

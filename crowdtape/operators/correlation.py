@@ -3,6 +3,7 @@
 Each pair of columns is measured on the rows that have both values.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions import ranks
 from crowdtape.functions.moments import TIE_DECIMALS, CoMoments, pearson, snap_to_zero
+from crowdtape.operators.ordering import number_rows
+from crowdtape.scratch import Scratch, materialize
 from crowdtape.session import ship_with_tasks
 
 RANK_METHODS = {"spearman": ranks.spearman, "kendall": ranks.kendall}
@@ -22,20 +25,22 @@ ship_with_tasks(ranks.__name__)
 
 
 def correlation_matrix(
-    rows: DataFrame, keys: Sequence[str], variables: Sequence[str], method: str = "pearson"
+    rows: DataFrame, keys: Sequence[str], variables: Sequence[str], method: str = "pearson", daily: bool = True
 ) -> DataFrame:
     """One row per group and ordered pair `x`, `y` of the variables, with `n` and `corr`.
 
     `corr` is null for fewer than two rows or a constant side. Pearson is a partial aggregate and suits
-    groups of any size; it is cheapest if a group's rows sit in few tasks. The rank methods sort each
-    group in one task and are meant for daily series, which the calendar keeps short.
+    groups of any size; it is cheapest if a group's rows sit in few tasks. The rank methods sort a `daily`
+    series, which the calendar keeps short, in one task, and any other kind of group across tasks.
     """
     if method not in METHODS:
         raise ValueError(f"unknown correlation method {method!r}; choose from {METHODS}")
     if method == "pearson":
         half = _paired(rows, keys, variables).groupBy(*keys, "i", "j").agg(*pearson("x", "y"))
-    else:
+    elif daily:
         half = _by_ranks(rows, keys, variables, RANK_METHODS[method])
+    else:
+        half = _by_ranks_across_tasks(rows, keys, variables, method)
     return _whole_matrix(half, keys, variables)
 
 
@@ -58,7 +63,8 @@ def weighted_correlation_matrix(
     }
 
     def spread(a: str, b: str) -> Column:
-        return F.expr(f"sum(`{weight}` * (s{a}{b} + n * (mean_{a} - centre_{a}) * (mean_{b} - centre_{b})))")
+        between = (F.col(f"mean_{a}") - F.col(f"centre_{a}")) * (F.col(f"mean_{b}") - F.col(f"centre_{b}"))
+        return F.sum(F.col(weight) * (F.col(f"s{a}{b}") + F.col("n") * between))
 
     combined = CoMoments(F.sum(mass), spread("x", "y"), spread("x", "x"), spread("y", "y"), *map(F.max, centres))
     return _whole_matrix(moments.withColumns(centres).groupBy(*cell).agg(*combined.correlation()), keys, variables)
@@ -70,20 +76,20 @@ def _positions(variables: Sequence[str]) -> list[tuple[int, int]]:
 
 
 def _paired(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in variables)
-    cells = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in _positions(variables))
+    values = F.array(*variables).cast("array<double>")
+    cells = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _positions(variables)))
     return (
-        rows.selectExpr(*keys, f"array({values}) AS values")
-        .selectExpr(*keys, "values", f"inline(array({cells}))")
-        .selectExpr(*keys, "i", "j", "values[i] AS x", "values[j] AS y")
+        rows.select(*keys, values.alias("values"))
+        .select("*", F.inline(cells))
+        .select(*keys, "i", "j", F.col("values")[F.col("i")].alias("x"), F.col("values")[F.col("j")].alias("y"))
     )
 
 
 def _whole_matrix(half: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     names = F.lit(list(variables))
-    both_orders = "inline(slice(array(struct(x, y), struct(y AS x, x AS y)), 1, IF(i = j, 1, 2)))"
-    named = half.withColumns({"x": names[F.col("i")], "y": names[F.col("j")]})
-    return named.selectExpr(*keys, both_orders, "n", "corr")
+    both_orders = half.withColumn("cell", F.explode(F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i")))))
+    x, y = (names[F.col("cell")[side]] for side in range(2))
+    return both_orders.select(*keys, x.alias("x"), y.alias("y"), "n", "corr")
 
 
 def _by_ranks(
@@ -107,6 +113,74 @@ def _by_ranks(
         cells = pa.StructArray.from_arrays(fields, ["i", "j", "n", "corr"])
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(i), cells)
 
-    day = ", ".join(f"round(CAST(`{name}` AS DOUBLE), {TIE_DECIMALS})" for name in variables)
-    series = rows.groupBy(*keys).agg(F.expr(f"flatten(collect_list(array({day}))) AS values"))
+    day = F.array(*(F.round(F.col(name).cast("double"), TIE_DECIMALS) for name in variables))
+    series = rows.groupBy(*keys).agg(F.flatten(F.collect_list(day)).alias("values"))
     return series.select(*keys, F.inline(correlate("values"))).withColumn("corr", snap_to_zero(F.col("corr")))
+
+
+def _by_ranks_across_tasks(rows: DataFrame, keys: Sequence[str], variables: Sequence[str], method: str) -> DataFrame:
+    """Rank correlations of groups of any size, from each point's place in two sorts that span all tasks."""
+    with Scratch(rows.sparkSession) as scratch:
+        paired = scratch.save(
+            _paired(rows, keys, variables).select(
+                F.struct(*keys, "i", "j").alias("cell"),
+                *(F.round(side, TIE_DECIMALS).alias(side) for side in "xy"),
+                F.monotonically_increasing_id().alias("point"),
+            )
+        )
+        points = number_rows(paired.dropna(), ["cell", "x", "y", "point"], "x_place")
+        points = number_rows(points, ["cell", "y", "x", "point"], "y_place")
+        if method == "spearman":
+            ranked = points
+            for side in "xy":
+                mid_ranks = points.groupBy("cell", side).agg(F.avg(f"{side}_place").alias(f"{side}_rank"))
+                ranked = ranked.join(mid_ranks.hint("rebalance"), ["cell", side])
+            measured = ranked.groupBy("cell").agg(*pearson("x_rank", "y_rank"))
+        else:
+            measured = _tau_b(points)
+        every_cell = paired.select("cell").distinct().join(measured, "cell", "left")
+        return materialize(every_cell.fillna(0, "n").select("cell.*", "n", "corr"))
+
+
+def _tau_b(points: DataFrame) -> DataFrame:
+    """Kendall's `corr` of each `cell`. Two points are discordant if their places in the two sorts disagree.
+
+    Both sorts are cut into strips. A discordant pair shares a strip of x, or else one of y, or else neither;
+    the last kind is counted from the grid of strips alone. With strips of n ** (2 / 3) points, that is also
+    the size of the grid, and no task holds more.
+    """
+    strip = math.ceil((points.count() + 1) ** (2 / 3))
+    strips = points.withColumns({f"{side}_strip": F.floor(F.col(f"{side}_place") / strip) for side in "xy"})
+
+    @F.arrow_udf("double")
+    def inversions(sequences: pa.Array) -> pa.Array:
+        dense = (np.unique(values, return_inverse=True)[1] for values in sequences.to_numpy(zero_copy_only=False))
+        return pa.array([float(ranks.count_inversions(values[None])[0]) for values in dense], pa.float64())
+
+    def discordant_within(side: str, other: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(f"{side}_place", other)))[other].alias("sequence")
+        sequences = strips.groupBy("cell", f"{side}_strip").agg(in_order)
+        return sequences.select("cell", inversions("sequence").alias("pairs"))
+
+    def count_across(grid: pa.Table) -> pa.Table:
+        rows, columns = (np.unique(grid[name].to_numpy(), return_inverse=True)[1] for name in ("x_strip", "y_strip"))
+        counts = np.zeros((rows.max() + 1, columns.max() + 1))
+        counts[rows, columns] = grid["count"].to_numpy()
+        earlier_x = counts.cumsum(axis=0) - counts
+        also_later_y = earlier_x.sum(axis=1, keepdims=True) - earlier_x.cumsum(axis=1)
+        return pa.table({"cell": grid["cell"][:1], "pairs": [(counts * also_later_y).sum()]})
+
+    within = discordant_within("x", "y_place").union(discordant_within("y", "x_strip"))
+    grids = strips.groupBy("cell", "x_strip", "y_strip").count().groupBy("cell")
+    across = grids.applyInArrow(count_across, within.schema)
+    discordant = within.union(across).groupBy("cell").agg(F.sum("pairs").alias("discordant"))
+
+    pairs = F.col("count") / 2 * (F.col("count") - 1)
+    counts = points.groupBy("cell").count().join(discordant, "cell")
+    for sides in ("x", "y", "xy"):
+        tied = points.groupBy("cell", *sides).count().groupBy("cell").agg(F.sum(pairs).alias(f"tied_{sides}"))
+        counts = counts.join(tied, "cell")
+    differ_x, differ_y = pairs - F.col("tied_x"), pairs - F.col("tied_y")
+    balance = differ_x - F.col("tied_y") + F.col("tied_xy") - 2 * F.col("discordant")
+    tau = snap_to_zero(F.try_divide(balance, F.sqrt(differ_x * differ_y)))
+    return counts.select("cell", F.col("count").alias("n"), tau.alias("corr"))

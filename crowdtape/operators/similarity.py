@@ -20,7 +20,7 @@ def similar_sets(members: DataFrame, min_shared: int, one_in: int, max_narrow: i
         distinct = scratch.save(members.select("owner", "item").distinct())
         sizes, widths = scratch.save_all(
             distinct.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared),
-            distinct.groupBy("item").agg(F.count("*").alias("width")).where("width > 1"),
+            distinct.groupBy("item").agg(F.count("*").alias("width")).where(F.col("width") > 1),
         )
         links, facts = scratch.save_and_measure(
             distinct.join(widths, "item").join(sizes, "owner"), wide_links=F.count_if(F.col("width") > max_narrow)
@@ -32,26 +32,27 @@ def similar_sets(members: DataFrame, min_shared: int, one_in: int, max_narrow: i
         if facts["wide_links"]:
             from_wide = _pairs(_prefixes(wide, min_shared, one_in), one_in)
             candidates = shared.select(*pair).unionByName(from_wide).distinct()
-            confirmed = candidates.join(wide.selectExpr("owner AS small", "item"), "small").join(
-                wide.selectExpr("owner AS large", "item"), ["large", "item"], "left_semi"
+            confirmed = candidates.join(wide.select(F.col("owner").alias("small"), "item"), "small").join(
+                wide.select(F.col("owner").alias("large"), "item"), ["large", "item"], "left_semi"
             )
             counted = shared.unionByName(confirmed.select(*pair, F.lit(1).alias("shared")))
             shared = counted.groupBy(*pair).agg(F.sum("shared").alias("shared"))
 
         overlap = F.col("shared")
         similar = shared.where((overlap >= min_shared) & (overlap * one_in >= F.col("sizes") - overlap))
-        return materialize(similar.selectExpr("least(small, large) AS source", "greatest(small, large) AS target"))
+        ends = F.least("small", "large").alias("source"), F.greatest("small", "large").alias("target")
+        return materialize(similar.select(*ends))
 
 
 def _pairs(links: DataFrame, one_in: int) -> DataFrame:
     """For each item, its owners with the smaller set first, if their sizes allow them to be similar."""
-    small = links.selectExpr("item", "owner AS small", "size AS small_size")
-    large = links.selectExpr("item", "owner AS large", "size AS large_size")
+    small = links.select("item", "owner", "size").toDF("item", "small", "small_size")
+    large = links.select("item", "owner", "size").toDF("item", "large", "large_size")
     return (
         small.join(large, "item")
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(F.col("large_size") <= F.col("small_size") * one_in)
-        .selectExpr("small", "large", "small_size + large_size AS sizes")
+        .select("small", "large", (F.col("small_size") + F.col("large_size")).alias("sizes"))
     )
 
 

@@ -18,9 +18,9 @@ QUANTILE_ACCURACY = 1000
 
 def with_pending_flag(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Add `is_pending`: whether the post reports comments but has none stored."""
-    commented = comments.selectExpr("parent_id AS id").distinct().withColumn("has_comments", F.lit(True))
-    is_pending = "coalesce(num_comments, 0) > 0 AND has_comments IS NULL AS is_pending"
-    return posts.join(commented, "id", "left").selectExpr(*posts.columns, is_pending)
+    commented = comments.select(F.col("parent_id").alias("id")).distinct().withColumn("has_comments", F.lit(True))
+    is_pending = (F.coalesce("num_comments", F.lit(0)) > 0) & F.isnull("has_comments")
+    return posts.join(commented, "id", "left").select(*posts.columns, is_pending.alias("is_pending"))
 
 
 def coverage(posts: DataFrame, comments: DataFrame, dumped_comments: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def thread_sentiment(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def comment_delays(posts: DataFrame, comments: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per month of the post, estimated percentiles of the seconds until a comment was written."""
     replies = comments.select(F.col("parent_id").alias("id"), F.col("created_at").alias("replied_at"))
-    delay = F.timestamp_diff("MICROSECOND", "created_at", "replied_at") / 1e6
+    # timestamp_diff would take both times through the session's zone, and be wrong when its clocks change.
+    delay = (F.col("replied_at") - F.col("created_at")).cast("decimal(18, 6)").cast("double")
     quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         replies.dropna()

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.text import after_prefix
-from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import COMMENT_PREFIX, POST_PREFIX
-from crowdtape.scratch import Scratch
+from crowdtape.scratch import Scratch, materialize
 
 # Most comments are shallow and need few jumps. Later passes are small, and their number is what costs.
 _FIRST_JUMPS, _LATER_JUMPS = 3, 7
@@ -26,37 +25,41 @@ def thread_roots(comments: DataFrame) -> DataFrame:
 
     A thread is "broken" if it ends anywhere but at a post, and a "loop" if it never ends.
     """
-    scratch = Scratch(comments.sparkSession)
-    links = scratch.save(_reply_links(comments))
-    # `top` is the highest comment reached so far. `done` says that nothing lies above it.
-    known = links.selectExpr("id AS parent", "true AS has_parent")
-    walkers = links.join(known, "parent", "left").selectExpr(
-        "id",
-        "IF(has_parent, parent, id) AS top",
-        "IF(has_parent, 1L, 0L) AS steps",
-        "post_id",
-        "has_parent IS NULL AS done",
-    )
-    finished, landmarks, jumps = [], walkers.limit(0), _FIRST_JUMPS
-    while True:
-        walkers, facts = scratch.save_and_measure(walkers, size=F.count("*"), done=F.count_if("done"))
-        finished.append(walkers.where("done"))
-        walking = walkers.where("NOT done")
-        if facts["done"] in (0, facts["size"]):
-            break
-        # Only the comments that some walker has reached are ever looked up again.
-        reached = walking.selectExpr("top AS id").distinct()
-        landmarks = scratch.save(stacked(walkers, landmarks.where("done")).join(reached, "id", "left_semi"))
-        walkers, jumps = reduce(_jump, [landmarks] * jumps, walking), _LATER_JUMPS
-
-    is_rooted = F.col("done") & F.col("post_id").isNotNull()
-    return stacked(walking, *finished).select(
-        "id",
-        F.when(is_rooted, "rooted").when(F.col("done"), "broken").otherwise("loop").alias("status"),
-        "post_id",
-        F.when(is_rooted, F.col("top")).alias("top_comment_id"),
-        F.when(is_rooted, F.col("steps") + 1).cast("int").alias("depth"),
-    )
+    done = F.col("done")
+    with Scratch(comments.sparkSession) as scratch:
+        links = scratch.save(_reply_links(comments))
+        # `top` is the highest comment reached so far. `done` says that nothing lies above it.
+        known = links.select(F.col("id").alias("parent"), F.lit(True).alias("is_known"))
+        has_parent = F.isnotnull("is_known")
+        walkers = links.join(known, "parent", "left").select(
+            "id",
+            F.when(has_parent, F.col("parent")).otherwise(F.col("id")).alias("top"),
+            has_parent.cast("long").alias("steps"),
+            "post_id",
+            (~has_parent).alias("done"),
+        )
+        finished, landmarks, jumps = [], walkers.limit(0), _FIRST_JUMPS
+        while True:
+            walkers, facts = scratch.save_and_measure(walkers, size=F.count("*"), done=F.count_if(done))
+            finished.append(walkers.where(done))
+            walking = walkers.where(~done)
+            if facts["done"] in (0, facts["size"]):
+                break
+            # Only the comments that some walker has reached are ever looked up again.
+            reached = walking.select(F.col("top").alias("id")).distinct()
+            landmarks = scratch.save(walkers.unionByName(landmarks.where(done)).join(reached, "id", "left_semi"))
+            walkers, jumps = reduce(_jump, [landmarks] * jumps, walking), _LATER_JUMPS
+
+        is_rooted = done & F.col("post_id").isNotNull()
+        return materialize(
+            reduce(DataFrame.unionByName, finished, walking).select(
+                "id",
+                F.when(is_rooted, "rooted").when(done, "broken").otherwise("loop").alias("status"),
+                "post_id",
+                F.when(is_rooted, F.col("top")).alias("top_comment_id"),
+                F.when(is_rooted, F.col("steps") + 1).cast("int").alias("depth"),
+            )
+        )
 
 
 def subtree_sizes(comments: DataFrame) -> DataFrame:
@@ -66,52 +69,60 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
     ancestor d levels up, which thus learns its own down to 2d - 1. No pairs of a comment and all its
     ancestors are ever listed. Loops and everything below them are left out.
     """
-    scratch = Scratch(comments.sparkSession)
-    links, facts = scratch.save_and_measure(_reply_links(comments).drop("post_id"), climbing=F.count("parent"))
-    climbers = links.dropna().selectExpr("id", "parent AS ancestor", "1L AS size", "0L AS height")
-    reports, distance, climbing_before = [], 1, None
-    while True:
-        report = climbers.selectExpr(
-            "ancestor AS id", f"{int(distance == 1)}L AS direct", "size", f"height + {distance} AS height"
-        )
-        reports.append(report)
-        if facts["climbing"] in (0, climbing_before):
-            break
-        climbing_before = facts["climbing"]
-        onwards = climbers.selectExpr("id AS ancestor", "ancestor AS next_ancestor")
-        climbers, facts = scratch.save_and_measure(
-            stacked(climbers.join(onwards, "ancestor"), report)
+    with Scratch(comments.sparkSession) as scratch:
+        links, facts = scratch.save_and_measure(_reply_links(comments).drop("post_id"), climbing=F.count("parent"))
+        climbers = links.dropna().withColumnRenamed("parent", "ancestor")
+        climbers = climbers.withColumns({"size": F.lit(1).cast("long"), "height": F.lit(0).cast("long")})
+        reports, distance, climbing_before = [], 1, None
+        while True:
+            report = climbers.select(
+                F.col("ancestor").alias("id"),
+                F.lit(int(distance == 1)).alias("direct"),
+                "size",
+                (F.col("height") + distance).alias("height"),
+            )
+            reports.append(report)
+            if facts["climbing"] in (0, climbing_before):
+                break
+            climbing_before = facts["climbing"]
+            onwards = climbers.select("id", "ancestor").toDF("ancestor", "next")
+            climbers, facts = scratch.save_and_measure(
+                climbers.join(onwards, "ancestor")
+                .unionByName(report, allowMissingColumns=True)
+                .groupBy("id")
+                .agg(F.max("next").alias("ancestor"), F.sum("size").alias("size"), F.max("height").alias("height"))
+                .dropna(),
+                climbing=F.count("*"),
+            )
+            distance *= 2
+
+        # A comment counts 1 for having a record and -1 for climbing for ever.
+        standings = links.select("id", F.lit(1).alias("standing")).union(climbers.select("id", F.lit(-1)))
+        return materialize(
+            reduce(DataFrame.unionByName, reports)
+            .unionByName(standings, allowMissingColumns=True)
+            .fillna(0)
             .groupBy("id")
-            .agg(F.max("next_ancestor").alias("ancestor"), F.sum("size").alias("size"), F.max("height").alias("height"))
-            .dropna(),
-            climbing=F.count("*"),
+            .agg(
+                F.sum("direct").alias("direct_replies"),
+                F.sum("size").alias("all_replies"),
+                F.max("height").alias("height"),
+                F.sum("standing").alias("standing"),
+            )
+            .where(F.col("standing") == 1)
+            .select("id", "direct_replies", "all_replies", F.col("height").cast("int"))
         )
-        distance *= 2
-
-    # A comment counts 1 for having a record and -1 for climbing for ever.
-    standing = [links.selectExpr("id", "1 AS standing"), climbers.selectExpr("id", "-1 AS standing")]
-    return (
-        stacked(*reports, *standing)
-        .fillna(0)
-        .groupBy("id")
-        .agg(
-            F.sum("direct").alias("direct_replies"),
-            F.sum("size").alias("all_replies"),
-            F.max("height").alias("height"),
-            F.sum("standing").alias("standing"),
-        )
-        .where("standing = 1")
-        .select("id", "direct_replies", "all_replies", F.col("height").cast("int"))
-    )
 
 
 def _jump(walkers: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Move each walker on to wherever the comment that it has reached has got to."""
-    ahead = landmarks.selectExpr("id AS top", "struct(top, steps, post_id, done) AS ahead")
+    ahead = landmarks.select(F.col("id").alias("top"), F.struct("top", "steps", "post_id", "done").alias("ahead"))
+    standing_still = F.struct("top", F.lit(0).cast("long").alias("steps"), "post_id", "done")
+    steps = (F.col("steps") + F.col("ahead.steps")).alias("steps")
     return (
         walkers.join(ahead, "top", "left")
-        .selectExpr("id", "steps", "coalesce(ahead, struct(top, 0L AS steps, post_id, done)) AS ahead")
-        .selectExpr("id", "ahead.top", "steps + ahead.steps AS steps", "ahead.post_id", "ahead.done")
+        .select("id", "steps", F.coalesce("ahead", standing_still).alias("ahead"))
+        .select("id", "ahead.top", steps, "ahead.post_id", "ahead.done")
     )
 
 

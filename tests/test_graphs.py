@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from crowdtape.operators import trees
+from crowdtape.operators import community, trees
 from crowdtape.operators.components import connected_components
 from crowdtape.operators.page_rank import page_rank
 from crowdtape.operators.similarity import similar_sets
@@ -110,3 +110,22 @@ def test_an_item_that_everyone_has_makes_no_pairs(spark):
     # Listing the pairs of that item's owners would take five billion rows.
     members = spark.range(100_000).selectExpr("id AS owner", "explode(array(-1, greatest(id, 1))) AS item")
     assert rows_of(similar_sets(members, min_shared=2, one_in=20)) == [(0, 1)]
+
+
+def test_posts_that_list_thousands_of_symbols_make_one_node(spark, monkeypatch):
+    listed = [f"S{k:04}" for k in range(5000)]
+    posts = {"list1": [*listed, "BUSY"], "list2": [*listed, "BUSY"], "own": ["BUSY"]}
+    # A and B are twins too, but share too few of their 30 posts each.
+    posts |= {"ab1": ["A", "B"], "ab2": ["A", "B"]} | {f"{name}{k}": [name] for name in "AB" for k in range(28)}
+    links = frame(spark, "id string, symbol string", [(id, name) for id, names in posts.items() for name in names])
+    stocks = frame(spark, "symbol string", zip([*listed, "BUSY", "A", "B", "QUIET"]))
+    owners = []
+
+    def spy(members, *limits):
+        owners.extend(rows_of(members.select("owner").distinct()))
+        return similar_sets(members, *limits)
+
+    monkeypatch.setattr(community, "similar_sets", spy)
+    grouped = [(name, "BUSY", 5001, 5000) for name in (*listed, "BUSY")]
+    assert_rows(community.co_mention_groups(links, stocks), grouped + [(name, name, 1, 0) for name in (*"AB", "QUIET")])
+    assert owners == [("A",), ("BUSY",), ("S0000",)]
