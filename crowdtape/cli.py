@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdtape import settings
 from crowdtape.functions.dates import Period
-from crowdtape.jobs import ingest, labels, links, report
+from crowdtape.jobs import ingest, labels, report
 from crowdtape.jobs.daily_sentiment import refresh_daily_sentiment
-from crowdtape.jobs.refresh import refresh_forum
+from crowdtape.jobs.refresh import merge_refetches, refresh_forum
 from crowdtape.operators import integrity
 from crowdtape.operators.correlation import METHODS
 from crowdtape.operators.idioms import IdiomScorer
@@ -74,6 +74,17 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     follow_dumps(submissions, comments, store, selection, _scorers(spark, args), args.every).awaitTermination()
 
 
+def _refetch(spark: SparkSession, args: Namespace) -> None:
+    """apply the edits and deletions of later fetches to the stored rows, and relabel changed texts"""
+    merge_refetches(Store.existing(spark, args.store), args.submissions, args.comments, _scorers(spark, args))
+
+
+def _label(spark: SparkSession, args: Namespace) -> None:
+    """label the pending posts and relabel all comments"""
+    jobs = {"posts": labels.label_pending_posts, "comments": labels.relabel_comments, None: labels.label_forum}
+    jobs[args.only](Store.existing(spark, args.store), _scorers(spark, args))
+
+
 def _retry(spark: SparkSession, args: Namespace) -> None:
     """label the post texts that still lack a label"""
     labels.retry_unlabelled_posts(Store.existing(spark, args.store), _scorers(spark, args))
@@ -83,8 +94,8 @@ def _tag(spark: SparkSession, args: Namespace) -> None:
     """link posts and comments to the symbols that they mention"""
     store = Store.existing(spark, args.store)
     tagger = Tagger(store.read(STOCKS), args.cashtag_only)
-    links.tag_posts(store, tagger)
-    links.tag_comments(store, tagger)
+    labels.tag_posts(store, tagger)
+    labels.tag_comments(store, tagger)
 
 
 def _prices(spark: SparkSession, args: Namespace) -> None:
@@ -118,11 +129,35 @@ def _correlate(spark: SparkSession, args: Namespace) -> DataFrame:
     return report.correlate(tables, args.symbols, args.price_files, periods=[period], **options)
 
 
+def _granger(spark: SparkSession, args: Namespace) -> DataFrame:
+    """test whether sentiment helps predict prices, and prices sentiment"""
+    tables, period = Store.existing(spark, args.store).snapshot(), Period(args.start, args.end)
+    symbols = args.symbols or ([] if args.basket else None)
+    baskets = report.baskets_of(spark, args.basket)
+    return report.study_causality(
+        tables, baskets, symbols, args.price_files, args.label_column, period, args.window, args.lag
+    )
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """run all three studies and publish their result tables"""
     output = Store(spark, args.output)
     cohorts = spark.read.schema(COHORTS.schema).parquet(args.cohorts)
-    report.write_report(Store.existing(spark, args.store), cohorts, output, args.price_files)
+    periods = [Period(*dates) for dates in args.period]
+    overall = Period(min(start for start, _ in periods), max(end for _, end in periods)) if periods else None
+    chosen = {
+        "correlation_periods": periods or None,
+        "basket_period": overall,
+        "years": args.years,
+        "label_column": args.label_column,
+        "window": args.window,
+        "causality_period": overall,
+        "causality_label_column": args.granger_label_column or args.label_column,
+        "causality_window": args.granger_window or args.window,
+        "lag": args.lag,
+    }
+    options = report.ReportSettings(**{name: value for name, value in chosen.items() if value is not None})
+    report.write_report(Store.existing(spark, args.store), cohorts, output, args.price_files, options)
     return report.summarise_report(output)
 
 
@@ -154,7 +189,7 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    loading = (_store_option, _dump_options, _period_options, _scorer_options)
+    loading = (_store_option, _dump_options, _selection_options, _scorer_options)
     studying = (_store_option, _price_option, _result_option)
 
     command("import", _import, _store_option, _import_options)
@@ -162,6 +197,8 @@ def _parser() -> ArgumentParser:
     follow = command("follow", _follow, *loading)
     follow.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
     follow.add_argument("--batch-bytes", type=int, help="about how much of each dump one batch takes")
+    command("refetch", _refetch, _store_option, _dump_options, _scorer_options)
+    command("label", _label, _store_option, _scorer_options).add_argument("--only", choices=("posts", "comments"))
     command("retry", _retry, _store_option, _scorer_options)
     command("tag", _tag, _store_option).add_argument("--cashtag-only", nargs="*", default=settings.CASHTAG_ONLY)
     command("prices", _prices, _store_option).add_argument("--price-files", required=True)
@@ -169,9 +206,8 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, _store_option)
     command("audit", _audit, _store_option, _result_option)
     command("correlate", _correlate, *studying, _period_options, _correlation_options)
-    full_report = command("report", _report, *studying)
-    full_report.add_argument("--cohorts", required=True, help="the Parquet table of the symbols under study")
-    full_report.add_argument("--output", required=True, help="the store for the result tables")
+    command("granger", _granger, *studying, _period_options, _granger_options)
+    command("report", _report, *studying, _report_options)
     command("sql", _sql, _store_option, _result_option).add_argument("statement")
     query = command("query", _query, _result_option)
     query.add_argument("name", choices=sorted(catalog.queries()), metavar="name")
@@ -199,7 +235,11 @@ def _period_options(parser: ArgumentParser) -> None:
 def _dump_options(parser: ArgumentParser) -> None:
     parser.add_argument("--submissions", required=True, help="a folder of JSON-lines files")
     parser.add_argument("--comments", required=True, help="a folder of JSON-lines files")
+
+
+def _selection_options(parser: ArgumentParser) -> None:
     parser.add_argument("--forum", default=settings.FORUM)
+    _period_options(parser)
 
 
 def _scorer_options(parser: ArgumentParser) -> None:
@@ -223,3 +263,32 @@ def _correlation_options(parser: ArgumentParser) -> None:
     parser.add_argument("--label-column", choices=POST_LABELS, default=settings.TITLE_LABEL)
     parser.add_argument("--window", type=int, default=settings.SHORT_WINDOW)
     parser.add_argument("--method", choices=METHODS, default="pearson")
+
+
+def _granger_options(parser: ArgumentParser) -> None:
+    parser.set_defaults(**settings.CAUSALITY_PERIOD._asdict())
+    parser.add_argument("--symbols", nargs="+", help="test only these, each on its own")
+    parser.add_argument("--basket", nargs="+", action="append", default=[], help="pool these in order; repeatable")
+    parser.add_argument("--label-column", choices=POST_LABELS, default=settings.TEXT_LABEL)
+    parser.add_argument("--window", type=int, default=settings.LONG_WINDOW)
+    parser.add_argument("--lag", type=int, default=settings.CAUSALITY_LAG)
+
+
+def _report_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--cohorts", required=True, help="the Parquet table of the symbols under study")
+    parser.add_argument("--output", required=True, help="the store for the result tables")
+    parser.add_argument(
+        "--period",
+        nargs=2,
+        type=date.fromisoformat,
+        action="append",
+        default=[],
+        metavar=("START", "END"),
+        help="may be repeated; baskets are studied from the first start to the last end",
+    )
+    parser.add_argument("--years", nargs="+", type=int, help="those of the yearly means and the charts of posters")
+    parser.add_argument("--label-column", choices=POST_LABELS)
+    parser.add_argument("--window", type=int)
+    parser.add_argument("--granger-label-column", choices=POST_LABELS, help="if it differs from --label-column")
+    parser.add_argument("--granger-window", type=int, help="if it differs from --window")
+    parser.add_argument("--lag", type=int)

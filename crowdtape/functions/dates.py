@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 _EPOCH = date(1970, 1, 1)
-_EPOCH_TIMESTAMP = f"TIMESTAMP_NTZ '{_EPOCH}'"
 
 
 def midnight_epoch(day: date) -> int:
@@ -54,7 +53,7 @@ def from_epoch(seconds: str) -> Column:
     """Epoch seconds as a UTC timestamp without zone, to the microsecond; null if out of range."""
     whole = F.floor(seconds)
     micros = whole * 1_000_000 + F.rint((F.col(seconds) - whole) * 1e6).cast("bigint")
-    return F.when(is_valid_epoch(seconds), F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_TIMESTAMP)))
+    return F.when(is_valid_epoch(seconds), F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz")))
 
 
 def created_date() -> Column:
@@ -69,4 +68,5 @@ def month_start() -> Column:
 
 def hour_start(seconds: str) -> Column:
     """The start of the UTC hour that a column of valid epoch seconds falls in."""
-    return F.timestamp_add("HOUR", F.floor(F.floor(seconds) / 3600), F.expr(_EPOCH_TIMESTAMP)).alias("hour_start")
+    hours = F.floor(F.floor(seconds) / 3600)
+    return F.timestamp_add("HOUR", hours, F.lit(_EPOCH).cast("timestamp_ntz")).alias("hour_start")

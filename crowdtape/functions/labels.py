@@ -1,6 +1,8 @@
 """Sentiment labels, their numeric scores, and how a label is picked from three class scores."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,18 +13,18 @@ LABELS = tuple(LABEL_SCORES)
 
 def is_valid(*label_columns: str) -> Column:
     """Whether all the columns hold one of the three labels. Null labels give null, which filters drop."""
-    return F.expr(" AND ".join(f"`{name}` IN {LABELS}" for name in label_columns))
+    return reduce(and_, (F.col(name).isin(*LABELS) for name in label_columns))
 
 
 def is_complete(label_columns: Sequence[str]) -> Column:
     """Whether a post or comment has an author, a time and valid labels; the studies use no others."""
-    return F.expr("author IS NOT NULL AND created_at IS NOT NULL") & is_valid(*label_columns)
+    return F.isnotnull("author") & F.isnotnull("created_at") & is_valid(*label_columns)
 
 
 def label_score(label_column: str) -> Column:
     """-1, 0 or 1 for negative, neutral or positive; null for anything else."""
-    cases = " ".join(f"WHEN '{label}' THEN {score}D" for label, score in LABEL_SCORES.items())
-    return F.expr(f"CASE `{label_column}` {cases} END")
+    label = F.col(label_column)
+    return F.coalesce(*(F.when(label == name, score) for name, score in LABEL_SCORES.items()))
 
 
 def strongest_label(neg: Column, neu: Column, pos: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Writing sentiment labels to the stored posts and comments.
+"""Writing sentiment labels to the stored posts and comments, and linking them to the symbols that they mention.
 
 Rows are scored on their way from the old files to the new ones, so no text is shuffled, and only the
 days that have work to do are rewritten. The labelling jobs return one row for each text they worked on.
@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 
 from crowdtape.operators import labelling
 from crowdtape.operators.labelling import Scorers
-from crowdtape.schemas import COMMENT_TEXTS, COMMENTS, LABEL_FAILURES, POST_TEXTS, POSTS, Table
-from crowdtape.sources.store import Store
+from crowdtape.operators.partitioning import spread
+from crowdtape.operators.tagging import Tagger
+from crowdtape.schemas import (
+    COMMENT_LINKS,
+    COMMENT_TEXTS,
+    COMMENTS,
+    LABEL_FAILURES,
+    POST_LINKS,
+    POST_TEXTS,
+    POSTS,
+    Table,
+)
+from crowdtape.sources.store import Store, Transaction
 
 
 def label_table(
@@ -23,13 +34,23 @@ def label_table(
     """Label each text column of a stored table where its `wanted` condition holds, and record failures."""
     with store.transaction() as change:
         labelled = change.update(
-            table, lambda rows: scorers.label(rows, wanted, truncate), where=reduce(or_, wanted.values())
+            table, lambda rows: scorers.label(rows, wanted, truncate), reduce(or_, wanted.values()), scorers.shuffles
         )
         attempts = labelling.attempts(labelled, list(wanted))
-        change.append_missing(LABEL_FAILURES, failures_of(table, attempts))
+        record_failures(change, table, attempts)
     return attempts
 
 
+def record_failures(change: Transaction, table: Table, attempts: DataFrame) -> None:
+    """Make the table of failures tell the latest outcome of each text attempted: a mended one leaves it."""
+    attempted = attempts.select(F.lit(table.name).alias("table_name"), "id", "text_column")
+
+    def restate(stored: DataFrame) -> DataFrame:
+        return stored.join(attempted, attempted.columns, "left_anti").unionByName(failures_of(table, attempts))
+
+    change.merge(LABEL_FAILURES, attempted, restate)
+
+
 def failures_of(table: Table, attempts: DataFrame) -> DataFrame:
     """The texts that got no label, as rows of the table of failures."""
     return attempts.dropna(subset="error").select(
@@ -47,6 +68,11 @@ def relabel_comments(store: Store, scorers: Scorers) -> DataFrame:
     return label_table(store, COMMENTS, scorers, labelling.every_text(COMMENT_TEXTS))
 
 
+def label_forum(store: Store, scorers: Scorers) -> tuple[DataFrame, DataFrame]:
+    """Label the pending posts, then all comments. Each table is published whole, so a stopped run can be repeated."""
+    return label_pending_posts(store, scorers), relabel_comments(store, scorers)
+
+
 def retry_unlabelled_posts(store: Store, scorers: Scorers) -> DataFrame:
     """Label every post text that still lacks a label. The classifier reads what fits of an over-long one."""
     return label_table(store, POSTS, scorers, labelling.unlabelled_texts(POST_TEXTS), truncate=True)
@@ -58,3 +84,16 @@ def correct_post_labels(store: Store, corrections: DataFrame) -> None:
         batch = change.scratch.save(corrections)
         corrected_ids = batch.select("id").distinct()
         change.merge(POSTS, corrected_ids, lambda posts: labelling.apply_corrections(posts, batch, POST_TEXTS))
+
+
+def tag_posts(store: Store, tagger: Tagger) -> DataFrame:
+    """Append the links that the posts' texts show and the store lacks, and return them."""
+    with store.transaction() as change:
+        found = change.scratch.save(tagger.links(spread(change.read(POSTS), "id"), POST_TEXTS))
+        return change.append_missing(POST_LINKS, found)
+
+
+def tag_comments(store: Store, tagger: Tagger) -> DataFrame:
+    """Rebuild the links of all comments, and return them."""
+    with store.transaction() as change:
+        return change.replace(COMMENT_LINKS, tagger.links(spread(change.read(COMMENTS), "id"), COMMENT_TEXTS))

@@ -1,10 +1,27 @@
-"""The whole collection run: new posts, their comments, and labels for both."""
+"""Bringing a store up to date with dump files: new posts and comments, and later fetches of stored ones."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crowdtape.jobs.ingest import ingest_comments, ingest_posts
-from crowdtape.jobs.labels import label_pending_posts, relabel_comments
-from crowdtape.operators.labelling import Scorers
-from crowdtape.operators.records import Selection
-from crowdtape.sources.store import Store
+from crowdtape.jobs.labels import label_forum, record_failures
+from crowdtape.operators.labelling import Scorers, attempts
+from crowdtape.operators.ordering import first_per_group
+from crowdtape.operators.records import DELETED_AUTHOR, Selection
+from crowdtape.schemas import (
+    COMMENT_TEXTS,
+    COMMENTS,
+    POST_TEXTS,
+    POSTS,
+    RAW_COMMENTS,
+    RAW_SUBMISSIONS,
+    Table,
+    label_columns,
+)
+from crowdtape.sources.dumps import read_dump
+from crowdtape.sources.store import Store, Transaction
 
 
 def refresh_forum(
@@ -17,5 +34,44 @@ def refresh_forum(
     """
     ingest_posts(store, submissions_folder, selection)
     ingest_comments(store, comments_folder)
-    label_pending_posts(store, scorers)
-    relabel_comments(store, scorers)
+    label_forum(store, scorers)
+
+
+def merge_refetches(store: Store, submissions_folder: str, comments_folder: str, scorers: Scorers) -> None:
+    """Carry edits, deleted accounts and new comment counts from the dumps into the stored rows.
+
+    The latest fetch of an id is taken to be newer than the store, and its non-null values replace the stored
+    ones. A changed text is labelled anew, or loses its labels if that fails. No row is added or removed. Texts
+    and labels of both tables are published together, and a second run finds nothing to change.
+    """
+    submissions = read_dump(store.spark, submissions_folder, RAW_SUBMISSIONS).select(
+        "id", "retrieved_utc", "author", "title", F.col("selftext").alias("post_text"), "num_comments"
+    )
+    comments = read_dump(store.spark, comments_folder, RAW_COMMENTS).select("id", "retrieved_utc", "author", "body")
+    with store.transaction() as change:
+        _merge_latest(change, POSTS, POST_TEXTS, submissions, scorers)
+        _merge_latest(change, COMMENTS, COMMENT_TEXTS, comments, scorers)
+
+
+def _merge_latest(
+    change: Transaction, table: Table, texts: Sequence[str], fetches: DataFrame, scorers: Scorers
+) -> None:
+    """Only the rows that differ are labelled, and only the folders that hold one are rewritten."""
+    fields = [name for name in fetches.columns if name not in ("id", "retrieved_utc")]
+    latest = first_per_group(fetches.dropna(subset="id"), ["id"], [F.desc_nulls_last("retrieved_utc")], 1)
+    values = {name: F.coalesce(f"fetched.{name}", name) for name in fields}
+    values["author"] = F.when(F.col("fetched.author") == DELETED_AUTHOR, None).otherwise(values["author"])
+    is_edited = {text: ~F.col(text).eqNullSafe(F.col("stored")[text]) for text in texts}
+    still_valid = {name: F.when(~is_edited[text], F.col(name)) for text in texts for name in label_columns(text)}
+    changed = (
+        change.read(table)
+        .withColumn("stored", F.struct(*fields))
+        .join(latest.select("id", F.struct(*fields).alias("fetched")), "id")
+        .withColumns(values)
+        .where(F.struct(*fields) != F.col("stored"))
+        .withColumns(still_valid)
+    )
+    labelled = change.scratch.save(scorers.label(changed, is_edited).drop("stored", "fetched"))
+    new_rows = labelled.select(*table.columns)
+    change.merge(table, new_rows, lambda stored: stored.join(new_rows, "id", "left_anti").unionByName(new_rows))
+    record_failures(change, table, attempts(labelled, texts))

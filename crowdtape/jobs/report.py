@@ -1,21 +1,23 @@
 """Running the studies on stored tables and publishing their results."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape import settings
 from crowdtape.functions.dates import Period
 from crowdtape.jobs.ingest import ingest_posts, ingest_prices
-from crowdtape.jobs.labels import label_pending_posts
-from crowdtape.jobs.links import tag_posts
+from crowdtape.jobs.labels import label_pending_posts, tag_posts
 from crowdtape.operators import signals
 from crowdtape.operators.labelling import Scorers
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import POST_LINKS, POSTS, PRICES, Partition
+from crowdtape.scratch import Scratch
 from crowdtape.session import concurrently
 from crowdtape.sources.price_files import read_price_files
 from crowdtape.sources.store import Snapshot, Store
@@ -38,6 +40,23 @@ MAIN_COLUMNS = {
     "posters_series": "unique_authors",
 }
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ReportSettings:
+    """What a report looks at. The defaults are those of the standard study."""
+
+    correlation_periods: Sequence[Period] = settings.CORRELATION_PERIODS
+    basket_period: Period = settings.PANEL_PERIOD
+    years: Sequence[int] = settings.REPORT_YEARS
+    label_column: str = settings.TITLE_LABEL
+    window: int = settings.SHORT_WINDOW
+    causality_period: Period = settings.CAUSALITY_PERIOD
+    causality_label_column: str = settings.TEXT_LABEL
+    causality_window: int = settings.LONG_WINDOW
+    lag: int = settings.CAUSALITY_LAG
+
 
 def correlate(
     source: TableSource,
@@ -67,15 +86,51 @@ def correlate_basket(
 ) -> DataFrame:
     """Like `correlate`, but one matrix for all the symbols, pooled as a basket in the order given."""
     label_sums, prices = _study_inputs(source, symbols, price_folder, [period])
-    basket = source.spark.range(0, 1, 1, 1).select(
-        F.col("id").alias("basket_id"), F.posexplode(F.lit(list(symbols))).alias("symbol_pos", "symbol")
-    )
+    basket = baskets_of(source.spark, [symbols])
     matrix = sentiment_and_price.pooled_correlation(
         label_sums, prices, basket, label_column, period, window, method, sentiment_and_price.PANEL_VARIABLES
     )
     return matrix.drop("basket_id")
 
 
+def baskets_of(spark: SparkSession, baskets: Sequence[Sequence[str]]) -> DataFrame:
+    """Ordered lists of symbols as rows of `basket_id`, from 1, `symbol_pos`, from 0, and `symbol`."""
+    lists = F.array(*(F.lit(list(symbols)) for symbols in baskets)).cast("array<array<string>>")
+    return spark.range(1, len(baskets) + 1, numPartitions=1).select(
+        F.col("id").alias("basket_id"), F.posexplode(lists[F.col("id") - 1]).alias("symbol_pos", "symbol")
+    )
+
+
+def study_causality(
+    source: TableSource,
+    baskets: DataFrame,
+    symbols: Sequence[str] | None = None,
+    price_folder: str | None = None,
+    label_column: str = settings.TEXT_LABEL,
+    period: Period = settings.CAUSALITY_PERIOD,
+    window: int = settings.LONG_WINDOW,
+    lag: int = settings.CAUSALITY_LAG,
+) -> DataFrame:
+    """Granger tests between sentiment and each price field, both ways, for single symbols and for baskets.
+
+    Each of `symbols`, or else every symbol, is tested on its own and has no `basket_id`. Each of `baskets`
+    is pooled and has no `symbol`. A thin or constant series gets a `status` instead of statistics.
+    """
+    with Scratch(source.spark) as scratch:
+        label_sums, prices = _study_inputs(source, None, price_folder, [period])
+        label_sums = scratch.save(label_sums.where(period.contains("created_date")))
+        chosen = signals.is_among(symbols)
+        single = sentiment_and_price.causality(
+            label_sums.where(chosen), prices.where(chosen), label_column, period, window, lags=[lag]
+        )
+        pooled = sentiment_and_price.pooled_causality(label_sums, prices, baskets, label_column, period, window, lag)
+        both = single.unionByName(pooled, allowMissingColumns=True).select("symbol", *pooled.columns)
+        tests, found = Scratch(source.spark).save_and_measure(both, run=F.count_if(F.col("status") == "ok"))
+    if not found["run"]:
+        log.warning("nothing to test: no series has enough complete days from %s up to %s", *period)
+    return tests
+
+
 def correlate_dumps(
     store: Store, submissions_folder: str, price_folder: str, selection: Selection, scorers: Scorers, tagger: Tagger
 ) -> DataFrame:
@@ -87,39 +142,59 @@ def correlate_dumps(
     label_pending_posts(store, scorers)
     tag_posts(store, tagger)
     ingest_prices(store, price_folder)
-    against_score = correlate(store.snapshot(), periods=[selection.period]).where("x = 'score' AND y != 'score'")
-    return store.publish("score_correlations", against_score.selectExpr("symbol", "y AS price_column", "n", "corr"))
+    against_score = (
+        correlate(store.snapshot(), periods=[selection.period])
+        .where((F.col("x") == "score") & (F.col("y") != "score"))
+        .select("symbol", F.col("y").alias("price_column"), "n", "corr")
+    )
+    return store.publish("score_correlations", against_score)
 
 
-def write_report(source: TableSource, cohorts: DataFrame, output: Store, price_folder: str | None = None) -> None:
+def write_report(
+    source: TableSource,
+    cohorts: DataFrame,
+    output: Store,
+    price_folder: str | None = None,
+    options: ReportSettings = ReportSettings(),
+) -> None:
     """Run the three studies and publish the tables of `MAIN_COLUMNS` together, in place of earlier ones.
 
-    Posts are reduced to daily signals once, and all results are computed from those.
+    Posts are reduced to daily signals once, and all results are computed from those. A result without rows,
+    which mostly means that the periods miss the data, is published with a warning.
     """
     source = source.snapshot() if isinstance(source, Store) else source
     posts, links = source.read(POSTS), source.read(POST_LINKS)
+    label_column, window = options.label_column, options.window
+    causality = options.causality_label_column, options.causality_period, options.causality_window, options.lag
     with output.transaction() as change:
         prices, cohorts = change.scratch.save_all(_read_prices(source, price_folder), cohorts)
         label_sums, shares, author_days = change.scratch.save_all(
             signals.daily_label_sums(signals.encoded_mentions(posts, links)),
             signals.daily_shares(posts, links),
-            community_size.priced_author_days(signals.daily_authors(signals.mentions(posts, links)), prices),
+            community_size.priced_author_days(signals.daily_authors(signals.mentions(posts, links)), prices, window),
         )
         studies = {
-            "sentiment_price_correlation": lambda: sentiment_and_price.correlation(label_sums, prices),
-            "basket_correlation_pooled": lambda: sentiment_and_price.pooled_correlation(label_sums, prices, cohorts),
-            "granger_pooled": lambda: sentiment_and_price.pooled_causality(label_sums, prices, cohorts),
-            "period_mean_sentiment": lambda: cohort_sentiment.yearly_means(label_sums),
+            "sentiment_price_correlation": lambda: sentiment_and_price.correlation(
+                label_sums, prices, label_column, options.correlation_periods, window
+            ),
+            "basket_correlation_pooled": lambda: sentiment_and_price.pooled_correlation(
+                label_sums, prices, cohorts, label_column, options.basket_period, window
+            ),
+            "granger_pooled": lambda: sentiment_and_price.pooled_causality(label_sums, prices, cohorts, *causality),
+            "period_mean_sentiment": lambda: cohort_sentiment.yearly_means(label_sums, options.years),
             "cohort_ttest": lambda: cohort_sentiment.compare_means(label_sums, cohorts),
-            "sentiment_series": lambda: cohort_sentiment.chart_series(label_sums, cohorts),
-            "post_share_correlation_pooled": lambda: community_size.pooled_share_correlation(shares, prices, cohorts),
+            "sentiment_series": lambda: cohort_sentiment.chart_series(label_sums, cohorts, label_column),
+            "post_share_correlation_pooled": lambda: community_size.pooled_share_correlation(
+                shares, prices, cohorts, window
+            ),
             "cohort_author_days": lambda: community_size.cohort_totals(author_days, cohorts),
             "unique_authors_correlation": lambda: community_size.author_correlation(author_days, cohorts),
-            "posters_series": lambda: community_size.chart_series(author_days, cohorts),
+            "posters_series": lambda: community_size.chart_series(author_days, cohorts, options.years),
         }
 
         def write(name: str) -> None:
-            change.put(name, studies[name](), BY_YEAR if name == "posters_series" else None)
+            if change.put(name, studies[name](), BY_YEAR if name == "posters_series" else None).isEmpty():
+                log.warning("the result %s is empty", name)
 
         concurrently(output.spark, *(partial(write, name) for name in MAIN_COLUMNS))
 

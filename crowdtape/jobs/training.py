@@ -40,8 +40,8 @@ def distil_classifier(store: Store, comments: DataFrame, holdout_start: date = s
     with store.transaction() as change:
         weights = learning.train_naive_bayes(texts.where(is_training), "body", _TEACHER)
         classifier = learning.load_naive_bayes(change.replace(DISTILLED_WEIGHTS, weights))
-        scored = classifier.score(texts.where(~is_training), "body", "verdict").selectExpr(
-            "id", f"{_TEACHER} AS stored_label", "verdict.neg", "verdict.neu", "verdict.pos", "verdict.label"
+        scored = classifier.score(texts.where(~is_training), "body", "verdict").select(
+            "id", F.col(_TEACHER).alias("stored_label"), "verdict.neg", "verdict.neu", "verdict.pos", "verdict.label"
         )
         predictions = change.put("distilled_predictions", scored)
         confusion = change.put("distilled_confusion", learning.confusion_counts(predictions, "stored_label", "label"))

@@ -40,10 +40,10 @@ def granger_tests(
 
     # A row and the p rows after it form one observation at lag p, whose last value is the one predicted.
     series = rows.select(*keys, *order_by, signal, *metrics)
-    named_metrics = ", ".join(f"struct('{name}' AS metric, `{name}` AS stretch)" for name in metrics)
+    named_metrics = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("stretch")) for name in metrics]
     observations = (
         look_ahead(series, keys, order_by, stretches, span - 1, piece)
-        .selectExpr(*keys, f"`{signal}` AS signal", f"inline(array({named_metrics}))")
+        .select(*keys, F.col(signal).alias("signal"), F.inline(F.array(*named_metrics)))
         .withColumn("num_lags", F.explode(F.array(*map(F.lit, lags))))
     )
     length = F.col("num_lags") + 1

@@ -38,7 +38,7 @@ def learn_valences(
 def new_lexicon_entries(valences: DataFrame) -> DataFrame:
     """The tokens of `learn_valences` that the lexicon lacks, in its layout and within its range."""
     clipped = F.greatest(F.lit(-MAX_VALENCE), F.least(F.lit(MAX_VALENCE), "valence"))
-    return valences.where("NOT in_lexicon").select("token", F.lit("word").alias("kind"), clipped.alias("valence"))
+    return valences.where(~F.col("in_lexicon")).select("token", F.lit("word").alias("kind"), clipped.alias("valence"))
 
 
 def train_naive_bayes(rows: DataFrame, text_column: str, label_column: str, min_texts: int = 3) -> DataFrame:

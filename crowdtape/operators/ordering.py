@@ -53,5 +53,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, tie_breakers:
     keys = list(keys)
     numbered = number_rows(rows.select(*keys, value, *tie_breakers), [*keys, value, *tie_breakers], "_number")
     middles = numbered.groupBy(*keys).agg((F.min("_number") + F.max("_number")).alias("_twice"))
-    wanted = middles.selectExpr("explode(array(_twice DIV 2, (_twice + 1) DIV 2)) AS _number")
+    middle_numbers = F.array(F.shiftright("_twice", 1), F.shiftright(F.col("_twice") + 1, 1))
+    wanted = middles.select(F.explode(middle_numbers).alias("_number"))
     return numbered.join(wanted, "_number", "left_semi").groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -4,15 +4,14 @@ The edges are partitioned once, and only ranks travel. Each pass is saved in the
 stay short and a lost executor repeats one pass at most.
 """
 
-from collections.abc import Iterable
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.operators.partitioning import across_all_tasks, stacked
 from crowdtape.scratch import Scratch, materialize
+from crowdtape.session import shuffle_tasks
 
 # A well-connected graph converges in about this many passes. After them, the latest few are mixed.
 _PLAIN_PASSES, _MEMORY = 20, 4
@@ -46,7 +45,8 @@ def page_rank(
 
 def _nodes(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     """Each node with a numeric `key`, its weights, and the number of `chunks` of its outgoing edges."""
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, NULL, weight) AS (node, outgoing, incoming)")
+    ends = edges.select(F.col("source").alias("node"), F.col("weight").alias("outgoing"), F.lit(0).alias("incoming"))
+    ends = ends.union(edges.select("target", F.lit(None), "weight"))
     totals = ends.groupBy("node").agg(
         F.sum("outgoing").alias("outgoing"),
         F.sum("incoming").alias("incoming"),
@@ -57,12 +57,14 @@ def _nodes(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
 
 def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges between keys, each with its `share` of its source's rank, laid out for the join of a pass."""
-    routes = (
-        edges.join(nodes.selectExpr("node AS target", "key AS destination"), "target")
+    chunk, share = F.pmod(F.hash("destination"), F.col("chunks")), F.col("weight") / F.col("outgoing")
+    return (
+        edges.join(nodes.select("node", "key").toDF("target", "destination"), "target")
         .join(nodes.withColumnRenamed("node", "source"), "source")
-        .selectExpr("key", "pmod(hash(destination), chunks) AS chunk", "destination", "weight / outgoing AS share")
+        .select("key", chunk.alias("chunk"), "destination", share.alias("share"))
+        .repartition(shuffle_tasks(edges.sparkSession), "key", "chunk")
+        .sortWithinPartitions("key", "chunk")
     )
-    return across_all_tasks(routes, "key", "chunk").sortWithinPartitions("key", "chunk")
 
 
 def _iterate(
@@ -74,36 +76,35 @@ def _iterate(
     drags on, rows also keep the `rank` and `change` of the last few passes, numbered by age, and the next
     pass starts from the mix of them whose changes cancel best (Anderson 1965).
     """
-    state, stranded, ages = nodes.selectExpr("key", "chunks", "1D AS start"), float(dead_ends), range(1)
+    state, stranded, ages = nodes.select("key", "chunks", F.lit(1.0).alias("start")), float(dead_ends), range(1)
+    chunks = F.col("chunks")
     for number in range(_MAX_PASSES):
-        senders = state.where("chunks > 0").selectExpr("key", "start", "explode(sequence(0, chunks - 1)) AS chunk")
-        flows = routes.join(senders, ["key", "chunk"]).selectExpr("destination AS key", "start * share AS flow")
-        rank = F.expr(f"{1 - damping + damping * stranded / size!r}D + {damping!r}D * coalesce(sum(flow), 0)")
-        carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name not in ("key", "start")]
+        senders = state.where(chunks > 0).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        flows = routes.join(senders, ["key", "chunk"]).select(
+            F.col("destination").alias("key"), (F.col("start") * F.col("share")).alias("flow")
+        )
+        rank = 1 - damping + damping * stranded / size + damping * F.coalesce(F.sum("flow"), F.lit(0))
+        carried = [F.max(name).alias(name) for name in state.columns if name not in ("key", "start")]
         ranks, facts = scratch.save_and_measure(
-            stacked(state, flows)
+            state.unionByName(flows, allowMissingColumns=True)
             .groupBy("key")
             .agg(*carried, rank.alias("rank0"), (rank - F.max("start")).alias("change0")),
-            largest_change=F.expr(f"max(abs(change0) / greatest(rank0, {1 - damping!r}D))"),
-            stranded=_sums(f"IF(chunks = 0, rank{age}, 0)" for age in ages),
-            products=_sums(f"change{a} * change{b}" for a, b in product(ages, ages)),
+            largest_change=F.max(F.abs("change0") / F.greatest("rank0", F.lit(1 - damping))),
+            stranded=F.array(*(F.sum(F.when(chunks == 0, F.col(f"rank{age}")).otherwise(0)) for age in ages)),
+            products=F.array(*(F.sum(F.col(f"change{a}") * F.col(f"change{b}")) for a, b in product(ages, ages))),
         )
         if facts["largest_change"] <= tolerance:
             return ranks
 
         mix = _best_mix(np.reshape(facts["products"], (len(ages), len(ages))))
-        start = " + ".join(f"{weight!r}D * rank{age}" for age, weight in zip(ages, mix.tolist()))
+        start = sum(weight * F.col(f"rank{age}") for age, weight in zip(ages, mix.tolist()))
         kept = ages[: _MEMORY - 1] if number >= _PLAIN_PASSES else ()
-        older = [f"{name}{age} AS {name}{age + 1}" for age in kept for name in ("rank", "change")]
-        state = ranks.selectExpr("key", "chunks", f"{start} AS start", *older)
+        older = [F.col(f"{name}{age}").alias(f"{name}{age + 1}") for age in kept for name in ("rank", "change")]
+        state = ranks.select("key", "chunks", start.alias("start"), *older)
         stranded, ages = float(mix @ facts["stranded"]), range(len(kept) + 1)
     raise ArithmeticError("PageRank did not converge; are all weights positive?")
 
 
-def _sums(terms: Iterable[str]) -> Column:
-    return F.array([F.expr(f"sum({term})") for term in terms])
-
-
 def _best_mix(products: np.ndarray) -> np.ndarray:
     """The weights, adding up to 1, of the shortest mix of vectors with these inner products."""
     lengths = np.sqrt(products.diagonal())

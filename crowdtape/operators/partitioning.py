@@ -19,16 +19,6 @@ def spread(rows: DataFrame, by: Column | str) -> DataFrame:
     return rows.repartition(cores, by) if size < cores * ROW_GROUP_BYTES else rows
 
 
-def across_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` for a step that does much work per byte, which Spark would give too few tasks."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
-
-
-def stacked(*tables: DataFrame) -> DataFrame:
-    """The rows of all the tables, with null where one lacks a column. Grouping them replaces several joins."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
-
-
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `stored`.
 
@@ -61,9 +51,9 @@ def look_ahead(
     `reach` rows that follow it and is computed on its own, with the same result. Only the first `reach`
     rows of each piece are brought together, to find out who borrows them.
     """
-    series = Window.partitionBy(*keys).orderBy(*order_by)
+    series, tasks = Window.partitionBy(*keys).orderBy(*order_by), shuffle_tasks(rows.sparkSession)
     if piece is None:
-        return across_all_tasks(rows, *keys).withColumns(columns(series))
+        return rows.repartition(tasks, *keys).withColumns(columns(series))
 
     within_piece = Window.partitionBy(*keys, "_piece").orderBy(*order_by)
     own = rows.withColumn("_piece", piece)
@@ -71,7 +61,8 @@ def look_ahead(
     preceded = heads.withColumn("_before", F.collect_set("_piece").over(series.rowsBetween(-reach, -1)))
     borrowed = preceded.select(*rows.columns, F.explode(F.array_remove("_before", F.col("_piece"))).alias("_piece"))
     return (
-        across_all_tasks(own.unionByName(borrowed), *keys, "_piece")
+        own.unionByName(borrowed)
+        .repartition(tasks, *keys, "_piece")
         .withColumns(columns(within_piece))
         .where(F.col("_piece") == piece)
         .drop("_piece")

@@ -9,7 +9,6 @@ from crowdtape import settings
 from crowdtape.functions.dates import SECONDS_PER_DAY, Period, created_date, from_epoch
 from crowdtape.functions.text import after_prefix
 from crowdtape.operators.ordering import first_per_group
-from crowdtape.operators.partitioning import stacked
 from crowdtape.schemas import COMMENT_LABELS, MAX_ID_LENGTH, POST_LABELS, Table
 
 # How the forum marks the id of a post and of a comment, and an account that is gone.
@@ -131,7 +130,8 @@ def day_slices(submissions: DataFrame, posts: DataFrame, selection: Selection) -
     stored = posts.select(created_date().alias("slice_date"), F.lit(True).alias("is_stored"))
     day_start = F.unix_date("slice_date").cast("bigint") * SECONDS_PER_DAY
     return (
-        stacked(calendar, dumped, stored.where(period.contains("slice_date")))
+        calendar.unionByName(dumped, allowMissingColumns=True)
+        .unionByName(stored.where(period.contains("slice_date")), allowMissingColumns=True)
         .groupBy("slice_date")
         .agg(
             day_start.alias("day_start"),
@@ -144,4 +144,4 @@ def day_slices(submissions: DataFrame, posts: DataFrame, selection: Selection) -
 
 
 def _no_labels(names: tuple[str, ...]) -> list[Column]:
-    return [F.expr(f"CAST(NULL AS STRING) AS {name}") for name in names]
+    return [F.lit(None).cast("string").alias(name) for name in names]

@@ -22,17 +22,18 @@ def covariance_matrices(rows: DataFrame, keys: Sequence[str], observation: Colum
     Null observations are skipped. Each matrix row is aggregated as a group of its own, which keeps the
     generated code small enough for the JVM to compile.
     """
-    covariances = ", ".join(f"covar_pop(value, get(observation, {j}))" for j in range(size))
+    covariances = F.array(*(F.covar_pop("value", F.get("observation", j)) for j in range(size)))
     matrix_rows = (
         rows.select(*keys, once(observation).alias("observation"))
-        .selectExpr("*", "posexplode_outer(observation) AS (i, value)")
+        .select("*", F.posexplode_outer("observation").alias("i", "value"))
         .groupBy(*keys, "i")
-        .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.expr(f"array({covariances}) AS cells"))
+        .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), covariances.alias("cells"))
     )
+    matrix = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("i", "mean", "cells"))))
     return (
         matrix_rows.groupBy(*keys)
-        .agg(F.max("n").alias("n"), F.expr("sort_array(collect_list(IF(n > 0, struct(i, mean, cells), NULL))) AS m"))
-        .selectExpr(*keys, "n", "m.mean AS means", "m.cells AS covariance")
+        .agg(F.max("n").alias("n"), matrix.alias("matrix"))
+        .select(*keys, "n", F.col("matrix.mean").alias("means"), F.col("matrix.cells").alias("covariance"))
     )
 
 
@@ -95,9 +96,9 @@ def fit_logistic(rows: DataFrame, outcome: str, features: Sequence[str]) -> Logi
     intercept, so this takes Newton steps of its own. Each is one aggregate over `rows`, which should be
     saved, and only the gradient and curvature leave the executors.
     """
-    terms = ["1.0D", *(f"`{name}`" for name in features)]
-    gradient = ", ".join(f"sum((p - CAST(`{outcome}` AS DOUBLE)) * {term})" for term in terms)
-    curvature = ", ".join(f"sum(p * (1 - p) * {row} * {column})" for row in terms for column in terms)
+    p, terms = F.col("p"), [F.lit(1.0), *map(F.col, features)]
+    gradient = F.array(*(F.sum((p - F.col(outcome).cast("double")) * term) for term in terms))
+    curvature = F.array(*(F.sum(p * (1 - p) * row * column) for row in terms for column in terms))
 
     def model_of(weights: np.ndarray) -> LogisticModel:
         return LogisticModel(float(weights[0]), dict(zip(features, weights[1:].tolist())))
@@ -107,7 +108,7 @@ def fit_logistic(rows: DataFrame, outcome: str, features: Sequence[str]) -> Logi
         weights = accepted + step
         model = model_of(weights)
         scored = rows.withColumns({"p": model.probability(), "loss": model.log_loss(outcome)})
-        loss, first, second = scored.selectExpr("sum(loss)", f"array({gradient})", f"array({curvature})").first()
+        loss, first, second = scored.agg(F.sum("loss"), gradient, curvature).first()
         if loss is None:
             return model
         loss += weights @ weights / 2

@@ -113,7 +113,7 @@ def daily_shares(posts: DataFrame, links: DataFrame, symbols: Sequence[str] | No
 
 def signed(mentioned: DataFrame) -> DataFrame:
     """The mentions that have an author and a date, whatever their labels."""
-    return mentioned.where("author IS NOT NULL AND created_date IS NOT NULL")
+    return mentioned.where(F.isnotnull("author") & F.isnotnull("created_date"))
 
 
 def daily_authors(mentioned: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ready-made queries: each takes `(spark, data_dir)` and runs with the settings of the standard study.
 
 `data_dir` holds one `<table>.parquet` per input table and is never written to. Queries that change
-tables do so in a scratch store. Beside each module, a `*_sql` module states the same results in plain
+tables do so in a temporary store. Beside each module, a `*_sql` module states the same results in plain
 DuckDB SQL, which the tests compare with.
 """

@@ -3,34 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtape.jobs.report import export_sentiment_series
-from crowdtape.plans.inputs import Inputs
+from crowdtape.operators import signals
+from crowdtape.schemas import COHORTS, POST_LINKS, POSTS, PRICES
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
 from crowdtape.studies import cohort_sentiment as study
 
 
 def period_mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mean daily score in each year of the report, for every label column."""
-    return study.yearly_means(Inputs(spark, data_dir).label_sums())
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.yearly_means(label_sums)
 
 
 def cohort_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket, a t-test of the daily scores of its two cohorts."""
-    data = Inputs(spark, data_dir)
-    return study.compare_means(data.label_sums(), data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.compare_means(label_sums, cohorts)
 
 
 def cohort_ranksum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket, a rank-sum test of the daily scores of its two cohorts."""
-    data = Inputs(spark, data_dir)
-    return study.compare_ranks(data.label_sums(), data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.compare_ranks(label_sums, cohorts)
 
 
 def pre_squeeze_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket and label column, a t-test that counts successful symbols only before their peak."""
-    data = Inputs(spark, data_dir)
-    return study.compare_means_before_peak(data.label_sums(), data.prices, data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.compare_means_before_peak(label_sums, prices, cohorts)
 
 
 def sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported chart data of the studied symbols' daily title sentiment."""
-    data = Inputs(spark, data_dir)
-    return export_sentiment_series(data.scratch_store(), data.label_sums(), data.cohorts)
+    tables = TableFolder(spark, data_dir)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return export_sentiment_series(Store.temporary(tables), label_sums, cohorts)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import created_date
 from crowdtape.jobs import ingest
-from crowdtape.jobs.refresh import refresh_forum
+from crowdtape.jobs.refresh import merge_refetches, refresh_forum
 from crowdtape.operators import integrity, records, threads
 from crowdtape.operators.ordering import number_rows
 from crowdtape.operators.records import Selection
-from crowdtape.plans.inputs import Inputs
 from crowdtape.schemas import (
     COMMENT_LABELS,
     COMMENTS,
@@ -26,51 +25,80 @@ from crowdtape.schemas import (
 )
 from crowdtape.sources.archive import restored_dump
 from crowdtape.sources.scorers import load_scorers
-from crowdtape.sources.store import Snapshot
-from crowdtape.sources.tables import check_schemas
+from crowdtape.sources.store import Snapshot, Store
+from crowdtape.sources.tables import TableFolder, check_schemas
 
 
 def forum_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post and comment with its labels, after a whole collection run over the two dumps."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(POSTS, COMMENTS)
-    with restored_dump(data.raw_submissions) as submissions, restored_dump(data.raw_comments) as comments:
-        refresh_forum(store, submissions, comments, Selection(), load_scorers(data))
+    tables = TableFolder(spark, data_dir)
+    raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    store = Store.temporary(tables, POSTS, COMMENTS)
+    with restored_dump(raw_submissions) as submissions, restored_dump(raw_comments) as comments:
+        refresh_forum(store, submissions, comments, Selection(), load_scorers(tables))
     return labelled_items(store.read(POSTS), store.read(COMMENTS))
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts table after loading the submissions dump, with the new rows marked as `added`."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(POSTS)
+    tables = TableFolder(spark, data_dir)
+    raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
+    store = Store.temporary(tables, POSTS)
     before = store.snapshot()
-    with restored_dump(data.raw_submissions) as dump:
+    with restored_dump(raw_submissions) as dump:
         ingest.ingest_posts(store, dump, Selection())
     return _mark_added(POSTS, before, store.snapshot())
 
 
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments table after loading the threads that were missing, with the new rows marked as `added`."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(POSTS, COMMENTS)
+    tables = TableFolder(spark, data_dir)
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    store = Store.temporary(tables, POSTS, COMMENTS)
     before = store.snapshot()
-    with restored_dump(data.raw_comments) as dump:
+    with restored_dump(raw_comments) as dump:
         ingest.ingest_comments(store, dump)
     return _mark_added(COMMENTS, before, store.snapshot())
 
 
 def append_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that mending all threads adds: those of any stored post, pending or not."""
-    data = Inputs(spark, data_dir)
-    with restored_dump(data.raw_comments) as dump:
-        return ingest.ingest_comments(data.scratch_store(POSTS, COMMENTS), dump, all_threads=True)
+    tables = TableFolder(spark, data_dir)
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    with restored_dump(raw_comments) as dump:
+        return ingest.ingest_comments(Store.temporary(tables, POSTS, COMMENTS), dump, all_threads=True)
+
+
+def apply_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored posts and comments that later fetches change, as they are afterwards. A post's text is its body."""
+    tables = TableFolder(spark, data_dir)
+    raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    store = Store.temporary(tables, POSTS, COMMENTS)
+    before = store.snapshot()
+    with restored_dump(raw_submissions) as submissions, restored_dump(raw_comments) as comments:
+        merge_refetches(store, submissions, comments, load_scorers(tables))
+    after = store.snapshot()
+    as_body = dict(zip(("post_text", *label_columns("post_text")), ("body", *COMMENT_LABELS)))
+    changed_posts, changed_comments = (
+        after.written_since(before, table).subtract(before.written_since(after, table)) for table in (POSTS, COMMENTS)
+    )
+    return (
+        changed_posts.withColumnsRenamed(as_body)
+        .withColumn("kind", F.lit("post"))
+        .unionByName(changed_comments.withColumn("kind", F.lit("comment")), allowMissingColumns=True)
+        .select("kind", "id", "author", "title", "body", "num_comments", *label_columns("title", "body"))
+    )
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the two dumps that a load rejects, each with its `source` and `reason`."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(POSTS, COMMENTS)
-    with restored_dump(data.raw_submissions) as submissions, restored_dump(data.raw_comments) as comments:
+    tables = TableFolder(spark, data_dir)
+    raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    store = Store.temporary(tables, POSTS, COMMENTS)
+    with restored_dump(raw_submissions) as submissions, restored_dump(raw_comments) as comments:
         ingest.ingest_posts(store, submissions, Selection())
         ingest.ingest_comments(store, comments)
     return store.read(REJECTED_RECORDS).drop("record")
@@ -78,19 +106,21 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dumped submission of any forum and date, as the row that it would become."""
-    return records.as_posts(records.first_fetches(Inputs(spark, data_dir).raw_submissions)).drop(*POST_LABELS)
+    raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
+    return records.as_posts(records.first_fetches(raw_submissions)).drop(*POST_LABELS)
 
 
 def normalize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dumped comment, as the row that it would become."""
-    return records.as_comments(records.first_fetches(Inputs(spark, data_dir).raw_comments)).drop(*COMMENT_LABELS)
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    return records.as_comments(records.first_fetches(raw_comments)).drop(*COMMENT_LABELS)
 
 
 def store_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the forum's tables into a new store with folders per day, and count its rows and characters."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(partitioned=True)
-    ingest.import_tables(store, data)
+    tables = TableFolder(spark, data_dir)
+    store = Store.temporary(tables, partitioned=True)
+    ingest.import_tables(store, tables)
     sizes = reduce(DataFrame.union, (_row_sizes(table, store.read(table)) for table in ingest.FORUM_TABLES))
     return sizes.groupBy("table_name", "created_date").agg(
         F.count("*").alias("num_rows"), F.sum("text_chars").alias("text_chars")
@@ -99,35 +129,41 @@ def store_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every key, length and foreign-key rule, in the stored tables and the dumps."""
-    data = Inputs(spark, data_dir)
-    tables = [*ingest.FORUM_TABLES, RAW_SUBMISSIONS, RAW_COMMENTS]
-    check_schemas(data, tables)
-    return integrity.audit(data.read, tables)
+    tables = TableFolder(spark, data_dir)
+    audited = [*ingest.FORUM_TABLES, RAW_SUBMISSIONS, RAW_COMMENTS]
+    check_schemas(tables, audited)
+    return integrity.audit(tables.read, audited)
 
 
 def day_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the collection period, with the posts that the dump offers and the store holds."""
-    data = Inputs(spark, data_dir)
-    return records.day_slices(data.raw_submissions, data.posts, Selection())
+    raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    return records.day_slices(raw_submissions, posts, Selection())
 
 
 def earliest_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a collection limited to five submissions a day picks."""
-    picked = Selection(limit_per_day=5).pick(records.first_fetches(Inputs(spark, data_dir).raw_submissions))
+    raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
+    picked = Selection(limit_per_day=5).pick(records.first_fetches(raw_submissions))
     return picked.select("id", "created_date", "day_rank", "created_at", "title")
 
 
 def posts_missing_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment collector's work list, numbered by id."""
-    data = Inputs(spark, data_dir)
-    pending = threads.with_pending_flag(data.posts, data.comments).where("is_pending").select("id", "num_comments")
-    return number_rows(pending, ["id"], "queue_pos").select("id", "queue_pos", "num_comments")
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    pending = threads.with_pending_flag(posts, comments).where(F.col("is_pending"))
+    queue = number_rows(pending.select("id", "num_comments"), ["id"], "queue_pos")
+    return queue.select("id", "queue_pos", "num_comments")
 
 
 def comment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's reported, stored and still loadable comments, which shows half-collected threads."""
-    data = Inputs(spark, data_dir)
-    return threads.coverage(data.posts, data.comments, data.raw_comments)
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    return threads.coverage(posts, comments, raw_comments)
 
 
 def labelled_items(posts: DataFrame, comments: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `collection` in DuckDB SQL."""
 
-from crowdtape.plans.labels_sql import labelled_comments, labelled_posts
+from crowdtape.plans.labels_sql import both_labels, labelled_comments, labelled_posts
 
 FIRST_SUBMISSIONS = "SELECT DISTINCT ON (id) * FROM raw_submissions ORDER BY id, retrieved_utc"
 FIRST_COMMENTS = "SELECT DISTINCT ON (id) * FROM raw_comments ORDER BY id, retrieved_utc"
@@ -153,3 +153,32 @@ FROM (
            (SELECT count(*) FROM post_comments WHERE parent_id = p.id) AS num_stored,
            (SELECT count(*) FROM ({UNSTORED_COMMENTS}) WHERE parent_id = p.id) AS num_waiting
     FROM posts p)"""
+
+APPLY_REFETCHES = f"""
+WITH stored AS (
+    SELECT 'post' AS kind, id, author, title, post_text AS body, num_comments, vader_score_title, roberta_score_title,
+           vader_score_post_text AS vader_score_body, roberta_score_post_text AS roberta_score_body FROM posts
+    UNION ALL BY NAME
+    SELECT 'comment' AS kind, id, author, body, vader_score_body, roberta_score_body FROM post_comments),
+latest AS (
+    SELECT DISTINCT ON (kind, id) * FROM (
+        SELECT 'post' AS kind, id, retrieved_utc, author, title, selftext AS body, num_comments FROM raw_submissions
+        UNION ALL BY NAME SELECT 'comment' AS kind, id, retrieved_utc, author, body FROM raw_comments)
+    ORDER BY kind, id, retrieved_utc DESC),
+edited AS (
+    SELECT kind || id AS id, 'title' AS text_column, l.title AS text FROM stored s JOIN latest l USING (kind, id)
+    WHERE coalesce(l.title, s.title) IS DISTINCT FROM s.title
+    UNION ALL SELECT kind || id, 'body', l.body FROM stored s JOIN latest l USING (kind, id)
+    WHERE coalesce(l.body, s.body) IS DISTINCT FROM s.body),
+fresh AS ({both_labels("FROM edited")})
+SELECT s.kind, s.id, if(l.author = '[deleted]', NULL, coalesce(l.author, s.author)) AS author,
+       coalesce(l.title, s.title) AS title, coalesce(l.body, s.body) AS body,
+       coalesce(l.num_comments, s.num_comments) AS num_comments,
+       if(t.id IS NULL, vader_score_title, t.vader_score) AS vader_score_title,
+       if(t.id IS NULL, roberta_score_title, t.roberta_score) AS roberta_score_title,
+       if(b.id IS NULL, vader_score_body, b.vader_score) AS vader_score_body,
+       if(b.id IS NULL, roberta_score_body, b.roberta_score) AS roberta_score_body
+FROM stored s JOIN latest l ON s.kind = l.kind AND s.id = l.id
+LEFT JOIN (FROM fresh WHERE text_column = 'title') t ON t.id = s.kind || s.id
+LEFT JOIN (FROM fresh WHERE text_column = 'body') b ON b.id = s.kind || s.id
+EXCEPT FROM stored"""

@@ -3,82 +3,121 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtape.jobs.report import BY_YEAR
-from crowdtape.operators import community
-from crowdtape.plans.inputs import Inputs
+from crowdtape.operators import community, signals
+from crowdtape.schemas import COHORTS, COMMENTS, POST_LINKS, POSTS, PRICES
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
 from crowdtape.studies import community_size as study
 
 
 def post_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's share of the day's posts, beside its bar and forward means."""
-    data = Inputs(spark, data_dir)
-    return study.beside_prices(data.shares(), data.prices)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    shares = signals.daily_shares(posts, links)
+    return study.beside_prices(shares, prices)
 
 
 def post_share_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's share of the day's posts, beside the forward means of all symbols of its cohort."""
-    data = Inputs(spark, data_dir)
-    return study.pooled_shares(data.shares(), data.prices, data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    shares = signals.daily_shares(posts, links)
+    return study.pooled_shares(shares, prices, cohorts)
 
 
 def post_share_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket and cohort, the Pearson matrix of symbols' shares and their own forward means."""
-    data = Inputs(spark, data_dir)
-    return study.share_correlation(data.shares(), data.prices, data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    shares = signals.daily_shares(posts, links)
+    return study.share_correlation(shares, prices, cohorts)
 
 
 def post_share_correlation_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket and cohort, the Pearson matrix of every symbol's share and every symbol's forward means."""
-    data = Inputs(spark, data_dir)
-    return study.pooled_share_correlation(data.shares(), data.prices, data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    shares = signals.daily_shares(posts, links)
+    return study.pooled_share_correlation(shares, prices, cohorts)
 
 
 def posters_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention with its post's author and labels, beside the mentioned symbol's bar."""
-    data = Inputs(spark, data_dir)
-    return study.beside_prices(data.mentions(), data.prices)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    mentioned = signals.mentions(posts, links)
+    return study.beside_prices(mentioned, prices)
 
 
 def daily_unique_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's distinct posters per trading day, beside its forward mean prices."""
-    data = Inputs(spark, data_dir)
-    return study.priced_author_days(data.authors(), data.prices)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    authors = signals.daily_authors(signals.mentions(posts, links))
+    return study.priced_author_days(authors, prices)
 
 
 def cohort_author_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily distinct posters of each basket and cohort, added up."""
-    return study.cohort_totals(daily_unique_authors(spark, data_dir), Inputs(spark, data_dir).cohorts)
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    return study.cohort_totals(daily_unique_authors(spark, data_dir), cohorts)
 
 
 def unique_authors_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket and cohort, the Pearson matrix of daily distinct posters and forward mean prices."""
-    return study.author_correlation(daily_unique_authors(spark, data_dir), Inputs(spark, data_dir).cohorts)
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    return study.author_correlation(daily_unique_authors(spark, data_dir), cohorts)
 
 
 def posters_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported chart data of the studied symbols' daily distinct posters, one folder for each year."""
-    data = Inputs(spark, data_dir)
-    series = study.chart_series(daily_unique_authors(spark, data_dir), data.cohorts)
-    return data.scratch_store(partitioned=True).publish("posters_series", series, BY_YEAR)
+    tables = TableFolder(spark, data_dir)
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    series = study.chart_series(daily_unique_authors(spark, data_dir), cohorts)
+    return Store.temporary(tables, partitioned=True).publish("posters_series", series, BY_YEAR)
 
 
 def critical_mass_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later price change by number of daily posters, for each cohort."""
-    data = Inputs(spark, data_dir)
-    return study.returns_by_size(data.authors(), data.prices, data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    authors = signals.daily_authors(signals.mentions(posts, links))
+    return study.returns_by_size(authors, prices, cohorts)
 
 
 def community_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's active, first-time and total distinct posters by day."""
-    return community.growth(Inputs(spark, data_dir).mentions())
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    mentioned = signals.mentions(posts, links)
+    return community.growth(mentioned)
 
 
 def approx_daily_unique_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each symbol's distinct posters per day, which shuffles sketches instead of names."""
-    return community.approx_daily_authors(Inputs(spark, data_dir).mentions())
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    mentioned = signals.mentions(posts, links)
+    return community.approx_daily_authors(mentioned)
 
 
 def approx_community_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's posters and commenters per month and to date, estimated from stored monthly sketches."""
-    data = Inputs(spark, data_dir)
-    sketches = community.monthly_sketches(data.posts, data.comments, data.links)
-    return community.sizes_by_month(data.scratch_store().publish("community_sketches", sketches))
+    tables = TableFolder(spark, data_dir)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    sketches = community.monthly_sketches(posts, comments, links)
+    return community.sizes_by_month(Store.temporary(tables).publish("community_sketches", sketches))

@@ -1,5 +1,7 @@
 """Scoring texts, storing their labels, and learning from the labels stored earlier."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,91 +12,159 @@ from crowdtape.operators.idioms import IdiomScorer
 from crowdtape.operators.lexicon import LexiconScorer
 from crowdtape.operators.ordering import number_rows
 from crowdtape.operators.partitioning import spread
-from crowdtape.plans.inputs import Inputs
-from crowdtape.schemas import COMMENT_LABELS, COMMENTS, LABEL_FAILURES, POST_LABELS, POST_TEXTS, POSTS
+from crowdtape.schemas import (
+    CHAT_MESSAGES,
+    CLASS_NAMES,
+    COMMENT_LABELS,
+    COMMENT_TEXTS,
+    COMMENTS,
+    LABEL_FAILURES,
+    LEXICON,
+    LEXICON_PHRASES,
+    POST_LABELS,
+    POST_TEXTS,
+    POSTS,
+    Table,
+    label_columns,
+)
 from crowdtape.sources.archive import restored_class_file
-from crowdtape.sources.scorers import load_classifier, load_scorers
+from crowdtape.sources.scorers import load_classifier, load_scorers, load_transformer
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
 
 
 def mask_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment as the classifier sees it, with the number of links masked."""
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
     body = F.col("body")
-    comments = Inputs(spark, data_dir).comments
     return comments.select("id", mask_links(body).alias("masked_body"), count_links(body).alias("num_masked"))
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon's shares and label for every comment."""
-    data = Inputs(spark, data_dir)
-    scored = LexiconScorer(data.lexicon).score(spread(data.comments, "id"), "body", "sentiment")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    lexicon = spark.read.schema(LEXICON.schema).parquet(f"{data_dir}/lexicon.parquet")
+    scored = LexiconScorer(lexicon).score(spread(comments, "id"), "body", "sentiment")
     return scored.select("id", "sentiment.*")
 
 
 def lexicon_sentiment_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares and label of every title, post text and comment, by the rules with idioms and emoticons."""
-    data = Inputs(spark, data_dir)
-    return labelling.score_forum_texts(data.posts, data.comments, IdiomScorer(data.lexicon))
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    lexicon = spark.read.schema(LEXICON.schema).parquet(f"{data_dir}/lexicon.parquet")
+    return labelling.score_forum_texts(posts, comments, IdiomScorer(lexicon))
 
 
 def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's probabilities and label for every comment, or why it has none."""
-    data = Inputs(spark, data_dir)
-    with restored_class_file(data.class_names) as class_file:
-        classifier = load_classifier(data, class_file=class_file)
-    scored = classifier.score(spread(data.comments, "id"), "body", "verdict")
+    tables = TableFolder(spark, data_dir)
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    class_names = spark.read.schema(CLASS_NAMES.schema).parquet(f"{data_dir}/class_names.parquet")
+    with restored_class_file(class_names) as class_file:
+        classifier = load_classifier(tables, class_file=class_file)
+    scored = classifier.score(spread(comments, "id"), "body", "verdict")
     return scored.select("id", "verdict.*").drop("over_long")
 
 
+def transformer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transformer's probabilities and label for every title, post text and comment, or why it has none."""
+    tables = TableFolder(spark, data_dir)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    classifier = load_classifier(tables, load_transformer(tables))
+    return labelling.score_forum_texts(posts, comments, classifier).drop("over_long")
+
+
+def chat_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the live chat, labelled by the lexicon with its emoticons and idioms, and by the transformer."""
+    tables = TableFolder(spark, data_dir)
+    messages = spark.read.schema(CHAT_MESSAGES.schema).parquet(f"{data_dir}/chat_messages.parquet")
+    lexicon = spark.read.schema(LEXICON.schema).parquet(f"{data_dir}/lexicon.parquet")
+    phrases = spark.read.schema(LEXICON_PHRASES.schema).parquet(f"{data_dir}/lexicon_phrases.parquet")
+    scorers = labelling.Scorers(
+        IdiomScorer.with_phrases(lexicon, phrases), load_classifier(tables, load_transformer(tables))
+    )
+    return scorers.score(spread(messages, "id"), "message", "outcome").select("id", "outcome.*").drop("truncated")
+
+
 def score_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both labels, or neither and the reason, for the title and the text of every post."""
-    data = Inputs(spark, data_dir)
-    texts = labelling.stack_texts(spread(data.posts, "id"), POST_TEXTS)
-    return load_scorers(data).score(texts, "text", "outcome").select("id", "text_column", "outcome.*").drop("truncated")
+    tables = TableFolder(spark, data_dir)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    texts = labelling.stack_texts(spread(posts, "id"), POST_TEXTS)
+    scored = load_scorers(tables).score(texts, "text", "outcome")
+    return scored.select("id", "text_column", "outcome.*").drop("truncated")
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's labels after the pending posts have been labelled."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(POSTS)
-    labels.label_pending_posts(store, load_scorers(data))
+    tables = TableFolder(spark, data_dir)
+    store = Store.temporary(tables, POSTS)
+    labels.label_pending_posts(store, load_scorers(tables))
     return store.read(POSTS).select("id", *POST_LABELS)
 
 
 def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's labels after relabelling, and whether it `failed` and so kept its old ones."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(COMMENTS)
-    labels.relabel_comments(store, load_scorers(data))
+    tables = TableFolder(spark, data_dir)
+    store = Store.temporary(tables, COMMENTS)
+    labels.relabel_comments(store, load_scorers(tables))
     checked = store.read(COMMENTS).join(store.read(LABEL_FAILURES), "id", "left")
     return checked.select("id", *COMMENT_LABELS, F.isnotnull("reason").alias("failed"))
 
 
+def label_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored text's labels after labelling the whole store, with the `outcome` of the run for that text."""
+    tables = TableFolder(spark, data_dir)
+    store = Store.temporary(tables, POSTS, COMMENTS)
+    post_attempts, comment_attempts = labels.label_forum(store, load_scorers(tables))
+
+    def outcomes(table: Table, text_columns: Sequence[str], attempts: DataFrame) -> DataFrame:
+        pairs = store.read(table).select("id", *(F.array(*label_columns(text)).alias(text) for text in text_columns))
+        tried = attempts.select("id", "text_column", F.coalesce("error", F.lit("labelled")).alias("outcome"))
+        return (
+            pairs.unpivot("id", list(text_columns), "text_column", "pair")
+            .join(tried, ["id", "text_column"], "left")
+            .withColumns({"vader_score": F.col("pair")[0], "roberta_score": F.col("pair")[1]})
+            .select("id", "text_column", "vader_score", "roberta_score", "outcome")
+            .fillna({"outcome": "skipped"})
+        )
+
+    return outcomes(POSTS, POST_TEXTS, post_attempts).union(outcomes(COMMENTS, COMMENT_TEXTS, comment_attempts))
+
+
 def retry_failed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels given to the post texts that the regular job would never try again."""
-    data = Inputs(spark, data_dir)
-    return labels.retry_unlabelled_posts(data.scratch_store(POSTS), load_scorers(data)).drop("error")
+    tables = TableFolder(spark, data_dir)
+    return labels.retry_unlabelled_posts(Store.temporary(tables, POSTS), load_scorers(tables)).drop("error")
 
 
 def unscored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelling job's work list, numbered from the oldest post."""
-    pending = Inputs(spark, data_dir).posts.where(labelling.is_pending_post()).select("id", *POST_TEXTS, "created_at")
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    pending = posts.where(labelling.is_pending_post()).select("id", *POST_TEXTS, "created_at")
     queue = number_rows(pending, [F.asc_nulls_last("created_at"), "id"], "queue_pos")
     return queue.select("id", "queue_pos", *POST_TEXTS, "created_at")
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored labels of the two scorers agree, per text column and month."""
-    data = Inputs(spark, data_dir)
-    return labelling.scorer_agreement(data.posts, data.comments)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    return labelling.scorer_agreement(posts, comments)
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that a cheap model, trained on the earlier labelled comments, gives all the others."""
-    data = Inputs(spark, data_dir)
-    return training.distil_classifier(data.scratch_store(), data.comments)
+    tables = TableFolder(spark, data_dir)
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    return training.distil_classifier(Store.temporary(tables), comments)
 
 
 def learn_forum_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """A valence for each common word of the comments, learned from the classifier's stored labels."""
-    data = Inputs(spark, data_dir)
-    return training.extend_lexicon(data.scratch_store(), data.comments, data.lexicon)
+    tables = TableFolder(spark, data_dir)
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    lexicon = spark.read.schema(LEXICON.schema).parquet(f"{data_dir}/lexicon.parquet")
+    return training.extend_lexicon(Store.temporary(tables), comments, lexicon)

@@ -142,6 +142,17 @@ SCORE_POSTS = f"SELECT id, COLUMNS('_score_') FROM ({labelled_posts('FROM posts'
 
 SCORE_COMMENTS = f"SELECT id, COLUMNS('_score_'), failed FROM ({labelled_comments('FROM post_comments')})"
 
+LABEL_STORE = f"""
+WITH texts AS (
+    SELECT id, 'title' AS text_column, title AS text, vader_score_title AS a, roberta_score_title AS b,
+           vader_score_title IS NULL AS wanted FROM posts
+    UNION ALL SELECT id, 'post_text', post_text, vader_score_post_text, roberta_score_post_text,
+                     vader_score_title IS NULL FROM posts
+    UNION ALL SELECT id, 'body', body, vader_score_body, roberta_score_body, true FROM post_comments)
+SELECT id, text_column, coalesce(vader_score, a) AS vader_score, coalesce(roberta_score, b) AS roberta_score,
+       if(wanted, coalesce(error, 'labelled'), 'skipped') AS outcome
+FROM texts LEFT JOIN ({both_labels("SELECT id, text_column, text FROM texts WHERE wanted")}) USING (id, text_column)"""
+
 _UNLABELLED_TEXTS = """
 SELECT id, 'title' AS text_column, title AS text FROM posts
 WHERE title IS NOT NULL AND (vader_score_title IS NULL OR roberta_score_title IS NULL)

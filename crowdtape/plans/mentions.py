@@ -2,38 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtape.jobs import links
-from crowdtape.operators import community
-from crowdtape.operators.tagging import unlisted_cashtags
-from crowdtape.plans.inputs import Inputs
-from crowdtape.schemas import COMMENTS, POST_LINKS, POSTS
+from crowdtape.jobs.labels import tag_comments, tag_posts
+from crowdtape.operators import community, signals
+from crowdtape.operators.tagging import Tagger, unlisted_cashtags
+from crowdtape.schemas import COMMENTS, POST_LINKS, POSTS, STOCKS
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
 
 
 def tag_post_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that tagging the posts appends to the table of mentions."""
-    data = Inputs(spark, data_dir)
-    return links.tag_posts(data.scratch_store(POSTS, POST_LINKS), data.tagger())
+    tables = TableFolder(spark, data_dir)
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    return tag_posts(Store.temporary(tables, POSTS, POST_LINKS), Tagger(stocks))
 
 
 def tag_comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that links each comment to the symbols that it mentions."""
-    data = Inputs(spark, data_dir)
-    return links.tag_comments(data.scratch_store(COMMENTS), data.tagger())
+    tables = TableFolder(spark, data_dir)
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    return tag_comments(Store.temporary(tables, COMMENTS), Tagger(stocks))
 
 
 def approx_unlisted_cashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent cashtags of the comments that are missing from the list of symbols."""
-    data = Inputs(spark, data_dir)
-    return unlisted_cashtags(data.comments, "body", data.stocks).toDF("symbol", "approx_count")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    return unlisted_cashtags(comments, "body", stocks).toDF("symbol", "approx_count")
 
 
 def co_mention_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate baskets: groups of symbols connected by being named in the same posts."""
-    data = Inputs(spark, data_dir)
-    return community.co_mention_groups(data.links, data.stocks)
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    return community.co_mention_groups(links, stocks)
 
 
 def top_symbols_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five most discussed symbols, with their posts in the week before."""
-    data = Inputs(spark, data_dir)
-    return community.top_symbols(data.mentions(), data.stocks, limit=5)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    mentioned = signals.mentions(posts, links)
+    return community.top_symbols(mentioned, stocks, limit=5)

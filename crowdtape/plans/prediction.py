@@ -3,25 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtape.jobs.training import save_forecast
-from crowdtape.plans.inputs import Inputs
+from crowdtape.operators import signals
+from crowdtape.schemas import COHORTS, POST_LINKS, POSTS, PRICES, STOCKS
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
 from crowdtape.studies import prediction as study
 
 
 def forward_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, a linear model of the later price change on sentiment and share of posts."""
-    data = Inputs(spark, data_dir)
-    return study.return_regression(study.feature_days(data.label_sums(), data.shares(), data.prices))
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    return study.return_regression(study.feature_days(posts, links, prices))
 
 
 def price_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample probabilities that a price rises, from one logistic model over all symbols."""
-    data = Inputs(spark, data_dir)
-    forecast = study.price_direction(study.feature_days(data.label_sums(), data.shares(), data.prices))
-    return save_forecast(data.scratch_store(), "price_direction", forecast)
+    tables = TableFolder(spark, data_dir)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    forecast = study.price_direction(study.feature_days(posts, links, prices))
+    return save_forecast(Store.temporary(tables), "price_direction", forecast)
 
 
 def cohort_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's probability of a successful squeeze, given its peak number of daily posters."""
-    data = Inputs(spark, data_dir)
-    forecast = study.squeeze_success(data.authors(), data.stocks, data.cohorts)
-    return save_forecast(data.scratch_store(), "squeeze_success", forecast)
+    tables = TableFolder(spark, data_dir)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    authors = signals.daily_authors(signals.mentions(posts, links))
+    forecast = study.squeeze_success(authors, stocks, cohorts)
+    return save_forecast(Store.temporary(tables), "squeeze_success", forecast)

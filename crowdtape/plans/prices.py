@@ -6,38 +6,43 @@ from pyspark.sql import functions as F
 from crowdtape import settings
 from crowdtape.jobs.ingest import ingest_prices
 from crowdtape.operators.prices import ROLLING_FIELDS, with_forward_means, with_pooled_forward_means
-from crowdtape.plans.inputs import Inputs
-from crowdtape.schemas import PRICES
+from crowdtape.schemas import COHORTS, PRICE_FILES, PRICES
 from crowdtape.sources.archive import restored_price_files
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
 
 
 def price_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the downloaded price files, loaded into a new table."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store()
-    with restored_price_files(data.price_files) as folder:
+    tables = TableFolder(spark, data_dir)
+    price_files = spark.read.schema(PRICE_FILES.schema).parquet(f"{data_dir}/price_files.parquet")
+    store = Store.temporary(tables)
+    with restored_price_files(price_files) as folder:
         ingest_prices(store, folder)
     return store.read(PRICES)
 
 
 def price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars after merging in the downloaded price files, with the `action` taken on each."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(PRICES)
+    tables = TableFolder(spark, data_dir)
+    price_files = spark.read.schema(PRICE_FILES.schema).parquet(f"{data_dir}/price_files.parquet")
+    store = Store.temporary(tables, PRICES)
     before = store.snapshot()
-    with restored_price_files(data.price_files) as folder:
+    with restored_price_files(price_files) as folder:
         written = ingest_prices(store, folder)
     return written.union(store.snapshot().kept_since(before, PRICES).withColumn("action", F.lit("kept")))
 
 
 def forward_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bar, the means of its symbol's 10th to 14th following bars."""
-    bars = with_forward_means(Inputs(spark, data_dir).prices, settings.LONG_WINDOW)
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    bars = with_forward_means(prices, settings.LONG_WINDOW)
     return bars.select(*PRICES.key, *ROLLING_FIELDS)
 
 
 def forward_rolling_mean_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bar, the means of the 10th to 14th following bars of its basket's histories laid end to end."""
-    data = Inputs(spark, data_dir)
-    bars = with_pooled_forward_means(data.prices, data.cohorts, settings.LONG_WINDOW)
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    bars = with_pooled_forward_means(prices, cohorts, settings.LONG_WINDOW)
     return bars.select("basket_id", *PRICES.key, *ROLLING_FIELDS)

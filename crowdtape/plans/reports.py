@@ -2,24 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdtape import settings
 from crowdtape.jobs import report
 from crowdtape.operators.records import Selection
-from crowdtape.plans.inputs import Inputs
+from crowdtape.operators.tagging import Tagger
+from crowdtape.schemas import COHORTS, PRICE_FILES, RAW_SUBMISSIONS, STOCKS
 from crowdtape.sources.archive import restored_dump, restored_price_files
 from crowdtape.sources.scorers import load_scorers
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
 
 
 def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten result tables of the three studies, and summarise each in one row."""
-    data = Inputs(spark, data_dir)
-    output = data.scratch_store(partitioned=True)
-    report.write_report(data, data.cohorts, output)
+    tables = TableFolder(spark, data_dir)
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    output = Store.temporary(tables, partitioned=True)
+    report.write_report(tables, cohorts, output)
     return report.summarise_report(output)
 
 
+def custom_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report for a follow-up study: later dates, the lexicon's title label, window 3 and lag 3."""
+    tables = TableFolder(spark, data_dir)
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    options = report.ReportSettings(
+        correlation_periods=[settings.FOLLOW_UP_PERIOD],
+        basket_period=settings.FOLLOW_UP_PERIOD,
+        years=[2022, 2023],
+        label_column="vader_score_title",
+        window=3,
+        causality_period=settings.FOLLOW_UP_PERIOD,
+        causality_label_column="vader_score_title",
+        causality_window=3,
+        lag=3,
+    )
+    output = Store.temporary(tables, partitioned=True)
+    report.write_report(tables, cohorts, output, options=options)
+    return report.summarise_report(output)
+
+
+def granger_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole causality study of title sentiment over the follow-up period, per symbol and per basket."""
+    tables = TableFolder(spark, data_dir)
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    return report.study_causality(
+        tables, cohorts, label_column=settings.TITLE_LABEL, period=settings.FOLLOW_UP_PERIOD, window=3, lag=3
+    )
+
+
 def dumps_to_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's correlation of title sentiment and prices, from nothing but dump and price files."""
-    data = Inputs(spark, data_dir)
-    store, scorers = data.scratch_store(), load_scorers(data)
-    with restored_dump(data.raw_submissions) as submissions, restored_price_files(data.price_files) as prices:
-        return report.correlate_dumps(store, submissions, prices, Selection(), scorers, data.tagger())
+    tables = TableFolder(spark, data_dir)
+    raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
+    price_files = spark.read.schema(PRICE_FILES.schema).parquet(f"{data_dir}/price_files.parquet")
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    store, scorers = Store.temporary(tables), load_scorers(tables)
+    with restored_dump(raw_submissions) as submissions, restored_price_files(price_files) as prices:
+        return report.correlate_dumps(store, submissions, prices, Selection(), scorers, Tagger(stocks))

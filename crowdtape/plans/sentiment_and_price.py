@@ -4,90 +4,139 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape.jobs.report import correlate
-from crowdtape.plans.inputs import Inputs
+from crowdtape.operators import signals
+from crowdtape.operators.tagging import Tagger
+from crowdtape.schemas import COHORTS, COMMENTS, POST_LINKS, POSTS, PRICES, STOCKS
+from crowdtape.sources.tables import TableFolder
 from crowdtape.studies import sentiment_and_price as study
 
 
 def sentiment_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily title sentiment beside that day's bar and its forward means."""
-    data = Inputs(spark, data_dir)
-    return study.panel(data.label_sums(), data.prices)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.panel(label_sums, prices)
 
 
 def sentiment_price_panel_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's daily title sentiment beside the bars of all its symbols."""
-    data = Inputs(spark, data_dir)
-    return study.pooled_panel(data.label_sums(), data.prices, data.cohorts).drop("symbol_pos")
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.pooled_panel(label_sums, prices, cohorts).drop("symbol_pos")
 
 
 def next_session_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title sentiment per trading day, with weekend and holiday posts carried to the next session."""
-    data = Inputs(spark, data_dir)
-    return study.next_session_panel(data.label_sums(), data.prices)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.next_session_panel(label_sums, prices)
 
 
 def comment_sentiment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily sentiment and attention in the comments, beside its close."""
-    data = Inputs(spark, data_dir)
-    return study.comment_panel(data.comments, data.tagger(), data.prices)
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    return study.comment_panel(comments, Tagger(stocks), prices)
 
 
 def sentiment_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and period, the Pearson matrix of title sentiment, prices and forward means."""
-    return correlate(Inputs(spark, data_dir))
+    tables = TableFolder(spark, data_dir)
+    return correlate(tables)
 
 
 def corr_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and period, the Spearman matrix of title sentiment, prices and forward means."""
-    return correlate(Inputs(spark, data_dir), method="spearman")
+    tables = TableFolder(spark, data_dir)
+    return correlate(tables, method="spearman")
 
 
 def corr_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and period, the Kendall matrix of title sentiment, prices and forward means."""
-    return correlate(Inputs(spark, data_dir), method="kendall")
+    tables = TableFolder(spark, data_dir)
+    return correlate(tables, method="kendall")
 
 
 def basket_correlation_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket, the Pearson matrix of its title sentiment and its symbols' forward means."""
-    data = Inputs(spark, data_dir)
-    return study.pooled_correlation(data.label_sums(), data.prices, data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.pooled_correlation(label_sums, prices, cohorts)
 
 
 def correlation_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how each label column correlates with the later close at five horizons."""
-    data = Inputs(spark, data_dir)
-    return study.correlation_sweep(data.label_sums(), data.prices)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.correlation_sweep(label_sums, prices)
 
 
 def rolling_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the correlation of title sentiment and later close over the past 90 days."""
-    data = Inputs(spark, data_dir)
-    return study.rolling_correlation(data.label_sums(), data.prices)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.rolling_correlation(label_sums, prices)
 
 
 def granger_sentiment_to_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, whether past sentiment helps predict each price field."""
-    return _causality(Inputs(spark, data_dir), study.SENTIMENT_TO_PRICE)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    tests = study.causality(label_sums, prices)
+    return tests.where(F.col("direction") == study.SENTIMENT_TO_PRICE).drop("direction", "num_lags")
 
 
 def granger_price_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, whether the past of each price field helps predict sentiment."""
-    return _causality(Inputs(spark, data_dir), study.PRICE_TO_SENTIMENT)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    tests = study.causality(label_sums, prices)
+    return tests.where(F.col("direction") == study.PRICE_TO_SENTIMENT).drop("direction", "num_lags")
 
 
 def granger_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket, the tests between sentiment and each price field, in both directions."""
-    data = Inputs(spark, data_dir)
-    return study.pooled_causality(data.label_sums(), data.prices, data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.pooled_causality(label_sums, prices, cohorts)
 
 
 def granger_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the tests between sentiment and close at lags 1 to 5, in both directions."""
-    data = Inputs(spark, data_dir)
-    tests = study.causality(data.label_sums(), data.prices, metrics=["close"], lags=range(1, 6))
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    tests = study.causality(label_sums, prices, metrics=["close"], lags=range(1, 6))
     return tests.select("symbol", "direction", "num_lags", "n", "status", "f_stat", "f_p")
 
 
-def _causality(data: Inputs, direction: str) -> DataFrame:
-    tests = study.causality(data.label_sums(), data.prices)
-    return tests.where(F.col("direction") == direction).drop("direction", "num_lags")
+def significant_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the symbols' Granger tests stay significant once all of them are judged together."""
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.control_false_discoveries(study.causality(label_sums, prices))

@@ -4,70 +4,94 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdtape import settings
 from crowdtape.jobs.daily_sentiment import DAILY_SENTIMENT, refresh_daily_sentiment
-from crowdtape.jobs.labels import label_pending_posts
-from crowdtape.jobs.links import tag_posts
+from crowdtape.jobs.labels import label_pending_posts, tag_posts
 from crowdtape.operators import signals
-from crowdtape.plans.inputs import Inputs
-from crowdtape.schemas import POST_LINKS, POSTS
+from crowdtape.operators.tagging import Tagger
+from crowdtape.schemas import COHORTS, POST_LINKS, POSTS, STOCKS
 from crowdtape.sources.scorers import load_scorers
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
 
 
 def posts_for_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a symbol under study, with its post's author, time and labels."""
-    data = Inputs(spark, data_dir)
-    return signals.mentions(data.posts, data.links.join(data.cohorts, "symbol", "left_semi"))
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    return signals.mentions(posts, links.join(cohorts, "symbol", "left_semi"))
 
 
 def encode_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a complete post, with its four labels as numbers."""
-    data = Inputs(spark, data_dir)
-    return signals.encoded_mentions(data.posts, data.links)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    return signals.encoded_mentions(posts, links)
 
 
 def total_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of all posts per day."""
-    return signals.daily_totals(Inputs(spark, data_dir).posts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    return signals.daily_totals(posts)
 
 
 def daily_post_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's mentions and distinct posts per day."""
-    data = Inputs(spark, data_dir)
-    return signals.daily_basket_mentions(data.mentions(), data.cohorts)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    mentioned = signals.mentions(posts, links)
+    return signals.daily_basket_mentions(mentioned, cohorts)
 
 
 def daily_symbol_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mentions per day, complete or not."""
-    return signals.daily_mentions(Inputs(spark, data_dir).mentions())
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    mentioned = signals.mentions(posts, links)
+    return signals.daily_mentions(mentioned)
 
 
 def daily_mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's mean title sentiment per day, over all dates."""
-    data = Inputs(spark, data_dir)
-    return signals.daily_basket_scores(data.label_sums(), data.cohorts, settings.TITLE_LABEL)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return signals.daily_basket_scores(label_sums, cohorts, settings.TITLE_LABEL)
 
 
 def daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mentions per day, label column and label."""
-    return signals.daily_label_counts(Inputs(spark, data_dir).mentions())
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    mentioned = signals.mentions(posts, links)
+    return signals.daily_label_counts(mentioned)
 
 
 def sentiment_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily mean score, for all four label columns."""
-    return signals.daily_scores_long(Inputs(spark, data_dir).label_sums())
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return signals.daily_scores_long(label_sums)
 
 
 def complete_case_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each symbol's mentions the studies drop as incomplete, why, and to what effect."""
-    return signals.incomplete_mentions(Inputs(spark, data_dir).mentions(), settings.TITLE_LABEL)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    mentioned = signals.mentions(posts, links)
+    return signals.incomplete_mentions(mentioned, settings.TITLE_LABEL)
 
 
 def backfill_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily scores after late labels and links, each beside its `old_score`."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store(POSTS, POST_LINKS)
+    tables = TableFolder(spark, data_dir)
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    store = Store.temporary(tables, POSTS, POST_LINKS, partitioned=True)
     refresh_daily_sentiment(store)
     before = store.read(DAILY_SENTIMENT).withColumnRenamed("score", "old_score")
-    label_pending_posts(store, load_scorers(data))
-    tag_posts(store, data.tagger())
+    label_pending_posts(store, load_scorers(tables))
+    tag_posts(store, Tagger(stocks))
     refresh_daily_sentiment(store)
     return store.read(DAILY_SENTIMENT).join(before, list(DAILY_SENTIMENT.key), "left")

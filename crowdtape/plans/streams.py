@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 
 from crowdtape import settings
 from crowdtape.operators.records import Selection
+from crowdtape.operators.tagging import Tagger
 from crowdtape.plans.collection import labelled_items
-from crowdtape.plans.inputs import Inputs
-from crowdtape.schemas import COMMENTS, POSTS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, Table
+from crowdtape.schemas import COMMENTS, POST_LINKS, POSTS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, STOCKS, Table
 from crowdtape.sources.archive import Replay
 from crowdtape.sources.dumps import stream_dump
 from crowdtape.sources.scorers import load_classifier, load_scorers
-from crowdtape.streaming import attention, prices, refresh, threads
+from crowdtape.sources.store import Store
+from crowdtape.sources.tables import TableFolder
+from crowdtape.streaming import attention, refresh, threads
+from crowdtape.streaming.prices import SETTLED_MEANS, settle_forward_means
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts and comments that following the two dumps adds to the store, with their labels."""
-    data = Inputs(spark, data_dir)
-    store, scorers = data.scratch_store(POSTS, COMMENTS), load_scorers(data)
+    tables = TableFolder(spark, data_dir)
+    store, scorers = Store.temporary(tables, POSTS, COMMENTS), load_scorers(tables)
     before = store.snapshot()
-    replay, dumps = _replay_dumps(data, RAW_SUBMISSIONS, RAW_COMMENTS)
+    replay, dumps = _replay_dumps(tables, RAW_SUBMISSIONS, RAW_COMMENTS)
     replay.feed(lambda: refresh.follow_dumps(*dumps, store, Selection(), scorers))
     after = store.snapshot()
     return labelled_items(after.written_since(before, POSTS), after.written_since(before, COMMENTS))
@@ -31,52 +34,57 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily title sentiment per symbol, from submissions that are tagged and labelled on arrival."""
-    data = Inputs(spark, data_dir)
-    store, tagger, classifier = data.scratch_store(), data.tagger(), load_classifier(data)
-    replay, dumps = _replay_dumps(data, RAW_SUBMISSIONS)
+    tables = TableFolder(spark, data_dir)
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    store, tagger, classifier = Store.temporary(tables), Tagger(stocks), load_classifier(tables)
+    replay, dumps = _replay_dumps(tables, RAW_SUBMISSIONS)
     replay.feed(lambda: attention.track_daily_sentiment(*dumps, store, settings.FORUM, tagger, classifier))
     return store.read(attention.LIVE_SENTIMENT).drop("score_sum")
 
 
 def stream_comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly comments and distinct commenters per symbol, from arriving comments."""
-    data = Inputs(spark, data_dir)
-    store, tagger = data.scratch_store(), data.tagger()
-    replay, dumps = _replay_dumps(data, RAW_COMMENTS)
+    tables = TableFolder(spark, data_dir)
+    stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
+    store, tagger = Store.temporary(tables), Tagger(stocks)
+    replay, dumps = _replay_dumps(tables, RAW_COMMENTS)
     replay.feed(lambda: attention.track_comment_mentions(*dumps, store, tagger))
     return store.read(attention.HOURLY_MENTIONS)
 
 
 def stream_thread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's first day of discussion, from posts and comments that arrive in either order."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store()
-    replay, dumps = _replay_dumps(data, RAW_SUBMISSIONS, RAW_COMMENTS)
+    tables = TableFolder(spark, data_dir)
+    store = Store.temporary(tables)
+    replay, dumps = _replay_dumps(tables, RAW_SUBMISSIONS, RAW_COMMENTS)
     replay.feed(lambda: threads.track_thread_activity(*dumps, store, settings.FORUM))
-    return store.read(threads.THREAD_ACTIVITY).drop("posted_utc", "posted_date")
+    return store.read(threads.THREAD_ACTIVITY)
 
 
 def stream_post_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily share of posts and distinct posters, from posts that arrive in no order."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store()
-    replay = Replay({POSTS.name: data.posts}, F.hash("id"), "parquet")
-    posts = spark.readStream.schema(POSTS.schema).parquet(replay.inbox(POSTS.name), recursiveFileLookup=True)
-    replay.feed(lambda: attention.track_post_shares(posts, data.links, store))
+    tables = TableFolder(spark, data_dir)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    store = Store.temporary(tables)
+    replay = Replay({POSTS.name: posts}, F.hash("id"), "parquet")
+    arriving = spark.readStream.schema(POSTS.schema).parquet(replay.inbox(POSTS.name), recursiveFileLookup=True)
+    replay.feed(lambda: attention.track_post_shares(arriving, links, store))
     return store.read(attention.LIVE_SHARES)
 
 
 def stream_forward_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's forward means, emitted once the later bars have arrived."""
-    data = Inputs(spark, data_dir)
-    store = data.scratch_store()
-    replay = Replay({PRICES.name: data.prices}, F.unix_date("trade_date"), "parquet")
+    tables = TableFolder(spark, data_dir)
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    store = Store.temporary(tables)
+    replay = Replay({PRICES.name: prices}, F.unix_date("trade_date"), "parquet")
     bars = spark.readStream.schema(PRICES.schema).parquet(replay.inbox(PRICES.name), recursiveFileLookup=True)
-    replay.feed(lambda: prices.settle_forward_means(bars, store))
-    return store.read(prices.SETTLED_MEANS)
+    replay.feed(lambda: settle_forward_means(bars, store))
+    return store.read(SETTLED_MEANS)
 
 
-def _replay_dumps(data: Inputs, *dumps: Table) -> tuple[Replay, list[DataFrame]]:
+def _replay_dumps(tables: TableFolder, *dumps: Table) -> tuple[Replay, list[DataFrame]]:
     """A replay of dumps as JSON lines in order of retrieval, and the stream of each."""
-    replay = Replay({dump.name: data.read(dump) for dump in dumps}, F.col("retrieved_utc"), "json")
-    return replay, [stream_dump(data.spark, replay.inbox(dump.name), dump) for dump in dumps]
+    replay = Replay({dump.name: tables.read(dump) for dump in dumps}, F.col("retrieved_utc"), "json")
+    return replay, [stream_dump(tables.spark, replay.inbox(dump.name), dump) for dump in dumps]

@@ -4,32 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdtape.operators import community, threads, trees
 from crowdtape.operators.records import first_fetches
-from crowdtape.plans.inputs import Inputs
+from crowdtape.schemas import COMMENTS, POSTS, RAW_COMMENTS
 
 
 def thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's title sentiment beside the size and sentiment of its discussion."""
-    data = Inputs(spark, data_dir)
-    return threads.thread_sentiment(data.posts, data.comments)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    return threads.thread_sentiment(posts, comments)
 
 
 def approx_comment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how long after a post its comments keep coming."""
-    data = Inputs(spark, data_dir)
-    return threads.comment_delays(data.posts, data.comments)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    return threads.comment_delays(posts, comments)
 
 
 def comment_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dumped comment's post, top-level comment and depth, from the reply links alone."""
-    return trees.thread_roots(first_fetches(Inputs(spark, data_dir).raw_comments))
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    return trees.thread_roots(first_fetches(raw_comments))
 
 
 def reply_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much discussion each dumped comment set off."""
-    return trees.subtree_sizes(first_fetches(Inputs(spark, data_dir).raw_comments))
+    raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
+    return trees.subtree_sizes(first_fetches(raw_comments))
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members' PageRank, by the comments that their posts draw from other influential members."""
-    data = Inputs(spark, data_dir)
-    return community.influence(data.posts, data.comments)
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
+    return community.influence(posts, comments)

@@ -20,6 +20,7 @@ CORRELATION_PERIODS = (Period.of("2020-12-01", "2022-01-01"), Period.of("2022-01
 CAUSALITY_PERIOD = Period.of("2020-12-01", "2022-11-01")
 CAUSALITY_LAG = 2
 REPORT_YEARS = (2021, 2022)
+FOLLOW_UP_PERIOD = Period.of("2021-07-01", "2023-02-01")
 
 # Models learn from the days before this one and are tested on the rest.
 HOLDOUT_START = COLLECTION_PERIOD.end

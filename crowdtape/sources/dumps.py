@@ -32,5 +32,5 @@ def _schema(table: Table) -> StructType:
 def _set_aside_unreadable(lines: DataFrame, table: Table) -> DataFrame:
     without_id = F.when(F.col("id").isNull(), F.to_json(F.struct(*table.columns)))
     flagged = lines.withColumn("unreadable", F.coalesce("unreadable", without_id))
-    readable_fields = [f"IF(unreadable IS NULL, {name}, NULL) AS {name}" for name in table.columns]
-    return flagged.selectExpr(*readable_fields, "unreadable")
+    readable_fields = [F.when(F.isnull("unreadable"), F.col(name)).alias(name) for name in table.columns]
+    return flagged.select(*readable_fields, "unreadable")

@@ -8,14 +8,12 @@ from crowdtape.functions.dates import created_date, from_epoch, hour_start, is_v
 from crowdtape.functions.labels import label_score
 from crowdtape.operators import signals
 from crowdtape.operators.classifier import Classifier
-from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import in_forum, known_author
 from crowdtape.operators.signals import SYMBOL_DAY
 from crowdtape.operators.tagging import Tagger
-from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, Table, by_day, columns
-from crowdtape.scratch import materialize
+from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, Table, by_day, by_id_range, columns
 from crowdtape.sources.store import Store, Transaction
-from crowdtape.streaming.batches import accumulate, first_arrivals, is_new_key, start, with_tallies
+from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_tallies
 
 LIVE_SENTIMENT = Table(
     "live_daily_sentiment",
@@ -36,6 +34,20 @@ LIVE_SHARES = Table(
     key=("symbol", "created_date"),
     partition=by_day("created_date"),
 )
+# What the shares are kept from: each post's links, who was counted on each day, and each day's posts.
+LINK_COUNTS = Table(
+    "live_link_counts",
+    columns(id=STRING, symbol=STRING, num_posts=BIGINT),
+    key=("id", "symbol"),
+    partition=by_id_range("id"),
+)
+DAILY_AUTHORS = Table(
+    "live_post_authors",
+    columns(symbol=STRING, created_date=DATE, author=STRING),
+    key=("symbol", "created_date", "author"),
+    partition=by_day("created_date"),
+)
+DAILY_TOTALS = Table("live_post_totals", columns(created_date=DATE, total_num_posts=BIGINT), key=("created_date",))
 HOURLY_MENTIONS = Table(
     "hourly_comment_mentions",
     columns(symbol=STRING, hour_start=TIMESTAMP, num_comments=BIGINT, unique_authors=BIGINT),
@@ -56,13 +68,13 @@ def track_daily_sentiment(
     """Keep `LIVE_SENTIMENT` current from a stream of dumped submissions, tagging and labelling each."""
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        posts = first_arrivals(batch).where(in_forum(forum) & is_valid_epoch("created_utc"))
+        posts = change.scratch.save(first_arrivals(batch).where(in_forum(forum) & is_valid_epoch("created_utc")))
         labelled = classifier.score(posts, "title", "verdict").withColumn("label", F.col("verdict.label"))
         increments = (
             tagger.tag(labelled, ["title", "selftext"])
             .groupBy("symbol", from_epoch("created_utc").cast("date").alias("created_date"))
             .agg(F.count("label").alias("num_posts"), F.sum(label_score("label")).alias("score_sum"))
-            .where("num_posts > 0")
+            .where(F.col("num_posts") > 0)
         )
         num_posts, score_sum = F.sum("num_posts"), F.sum("score_sum")
         accumulate(
@@ -82,7 +94,7 @@ def track_comment_mentions(
     """
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        timed = first_arrivals(batch).where(is_valid_epoch("created_utc"))
+        timed = change.scratch.save(first_arrivals(batch).where(is_valid_epoch("created_utc")))
         mentions = change.scratch.save(
             tagger.tag(timed, ["body"])
             .groupBy("symbol", hour_start("created_utc"), "author")
@@ -103,37 +115,37 @@ def track_comment_mentions(
 
 
 def track_post_shares(posts: DataFrame, links: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep `LIVE_SHARES` current from a stream of posts, each arriving once, and a fixed table of links."""
-    dated = posts.where(F.isnotnull("created_at")).select("id", "author", created_date())
-    # A stream's join isn't split where it is skewed, so repeated links are counted beforehand.
-    link_counts = materialize(links.dropna().groupBy("id", "symbol").agg(F.count("*").alias("num_posts")))
-    # Every post also appears once without symbol and author, where its day's tally is the total of posts.
-    rows = stacked(dated.join(link_counts, "id").drop("id"), dated.select("created_date"))
-    poster = [*SYMBOL_DAY, "author"]
+    """Keep `LIVE_SHARES` current from a stream of posts, each arriving once, and a fixed table of links.
+
+    The first batch stores the links by ranges of post ids. Later ones read only the ranges of their own posts.
+    """
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
-        counted = change.scratch.save(
-            batch.groupBy(*poster)
-            .agg(F.sum("num_posts").alias("num_posts"), F.max("tally").alias("so_far"), is_new_key())
-            .groupBy(*SYMBOL_DAY)
-            .agg(
-                F.sum("num_posts").alias("num_posts"),
-                F.count_if(F.col("is_new") & F.isnotnull("author")).alias("unique_authors"),
-                F.max("so_far").alias("so_far"),
-            )
+        if LINK_COUNTS.name not in change.tables:
+            change.replace(LINK_COUNTS, links.dropna().groupBy("id", "symbol").agg(F.count("*").alias("num_posts")))
+        new = change.scratch.save(batch)
+        posters = change.scratch.save(
+            change.matching(LINK_COUNTS, new.select("id"))
+            .join(new, "id")
+            .groupBy(*DAILY_AUTHORS.key)
+            .agg(F.sum("num_posts").alias("num_posts"))
         )
-        increments = counted.dropna(subset="symbol").drop("so_far")
-        totals = counted.where(F.isnull("symbol")).selectExpr("created_date", "so_far AS total_num_posts")
-        change.merge(LIVE_SHARES, totals, lambda stored: _restated(stored, increments, totals), on=["created_date"])
-
-    return start(LIVE_SHARES.name, with_tallies(rows, poster), store, apply_batch, every)
+        newcomers = change.append_missing(DAILY_AUTHORS, posters.dropna().select(*DAILY_AUTHORS.columns))
+        new_totals = new.groupBy("created_date").agg(F.count("*").alias("total_num_posts"))
+        all_totals = change.read(DAILY_TOTALS).unionByName(new_totals).groupBy("created_date")
+        totals = change.replace(DAILY_TOTALS, all_totals.agg(F.sum("total_num_posts").alias("total_num_posts")))
+
+        # A new post changes its day's total, and with it the share of every symbol on that day.
+        def restate(stored: DataFrame) -> DataFrame:
+            counts = (
+                stored.unionByName(posters.withColumn("unique_authors", F.lit(0)), allowMissingColumns=True)
+                .unionByName(newcomers.withColumn("unique_authors", F.lit(1)), allowMissingColumns=True)
+                .groupBy(*SYMBOL_DAY)
+                .agg(F.sum("num_posts").alias("num_posts"), F.sum("unique_authors").alias("unique_authors"))
+            )
+            return signals.with_share(counts, totals)
 
+        change.merge(LIVE_SHARES, new_totals, restate, on=["created_date"])
 
-def _restated(stored: DataFrame, increments: DataFrame, totals: DataFrame) -> DataFrame:
-    """A new post changes its day's total, and with it the share of every symbol on that day."""
-    counts = (
-        stacked(stored, increments)
-        .groupBy(*SYMBOL_DAY)
-        .agg(F.sum("num_posts").alias("num_posts"), F.sum("unique_authors").alias("unique_authors"))
-    )
-    return signals.with_share(counts, totals).unionByName(stored.join(totals, "created_date", "left_anti"))
+    dated = posts.where(F.isnotnull("created_at")).select("id", "author", created_date())
+    return start(LIVE_SHARES.name, dated, store, apply_batch, every)

@@ -1,12 +1,12 @@
 """What the streaming jobs share: exactly-once batches, first arrivals, and running totals."""
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtape.operators.partitioning import stacked
 from crowdtape.schemas import Table
 from crowdtape.session import SHUFFLE_PARTITIONS, preferring, shuffle_tasks
 from crowdtape.sources.store import Store, Transaction
@@ -60,7 +60,7 @@ def with_tallies(stream: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     This tells which keys are new, with nothing but keys and counts in the state. Spark's deduplication
     would keep any one row of a key instead of the earliest, and send all copies of a hot key to one task.
     """
-    return stacked(stream, stream.groupBy(*keys).agg(F.count("*").alias("tally")))
+    return stream.unionByName(stream.groupBy(*keys).agg(F.count("*").alias("tally")), allowMissingColumns=True)
 
 
 def is_new_key() -> Column:
@@ -69,11 +69,15 @@ def is_new_key() -> Column:
 
 
 def first_arrivals(batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """From a batch of dumped records `with_tallies`, the earliest record of each new key."""
+    """From a batch of dumped records `with_tallies`, the earliest record of each new key.
+
+    Save the result before joining it: plans on a batch itself run without adaptive execution, which is
+    what splits a join on a hot key.
+    """
     fields = [name for name in batch.columns if name not in (*keys, "tally")]
     arrival = F.when(F.isnull("tally"), F.coalesce("retrieved_utc", F.lit(_LATEST)))
     earliest = batch.groupBy(*keys).agg(F.min_by(F.struct(*fields), arrival).alias("record"), is_new_key())
-    return earliest.where("is_new").select(*keys, "record.*")
+    return earliest.where(F.col("is_new")).select(*keys, "record.*")
 
 
 def accumulate(change: Transaction, table: Table, *increments: DataFrame, **totals: Column) -> None:
@@ -81,6 +85,10 @@ def accumulate(change: Transaction, table: Table, *increments: DataFrame, **tota
 
     `totals` aggregates the stored row and the new rows of a key to one.
     """
-    new = change.scratch.save(stacked(*increments))
+    new = change.scratch.save(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), increments))
     aggregates = [total.alias(name) for name, total in totals.items()]
-    change.merge(table, new, lambda stored: stacked(stored, new).groupBy(*table.key).agg(*aggregates))
+
+    def fold(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(new, allowMissingColumns=True).groupBy(*table.key).agg(*aggregates)
+
+    change.merge(table, new, fold)

@@ -1,4 +1,8 @@
-"""Keeping the posts and comments tables current from arriving dump files."""
+"""Keeping the posts and comments tables current from arriving dump files.
+
+Those tables are laid out by day, where an id can't be found without reading all of them. So the job keeps
+their ids, and the comments that it holds back, by ranges of ids, and a batch reads only the ranges that it touches.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdtape.jobs.labels import failures_of
 from crowdtape.operators import labelling, records
 from crowdtape.operators.labelling import Scorers
-from crowdtape.operators.partitioning import stacked
 from crowdtape.operators.records import Selection
 from crowdtape.schemas import (
     COMMENT_TEXTS,
@@ -20,14 +23,20 @@ from crowdtape.schemas import (
     RAW_COMMENTS,
     RAW_SUBMISSIONS,
     REJECTED_RECORDS,
+    STRING,
     Table,
+    by_id_range,
+    columns,
 )
 from crowdtape.session import concurrently
 from crowdtape.sources.store import Store, Transaction
 from crowdtape.streaming.batches import first_arrivals, start, with_tallies
 
-# Comments whose post has not arrived. They are tried again with every batch.
-HELD_COMMENTS = Table("held_comments", COMMENTS.schema, COMMENTS.key, COMMENTS.partition)
+# Comments whose post has not arrived. They are released by the first batch that finds it stored.
+HELD_COMMENTS = Table("held_comments", COMMENTS.schema, COMMENTS.key, by_id_range("parent_id"))
+STORED_IDS = {
+    table: Table(f"{table.name}_ids", columns(id=STRING), ("id",), by_id_range("id")) for table in (POSTS, COMMENTS)
+}
 
 _RECORD_KEY = ("is_post", "id", "unreadable")
 
@@ -51,13 +60,34 @@ def follow_dumps(
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         is_relevant = ~F.col("is_post") | selection.covers() | records.is_unreadable()
         new = change.scratch.save(first_arrivals(batch, _RECORD_KEY).where(is_relevant))
-        _load(change, new.where("is_post"), new.where("NOT is_post"), scorers)
+        recent_post_ids = _index_stored_ids(change, store)
+        _load(change, new.where(F.col("is_post")), new.where(~F.col("is_post")), recent_post_ids, scorers)
 
-    both = stacked(submissions.withColumn("is_post", F.lit(True)), comments.withColumn("is_post", F.lit(False)))
+    both = submissions.withColumn("is_post", F.lit(True)).unionByName(
+        comments.withColumn("is_post", F.lit(False)), allowMissingColumns=True
+    )
     return start("follow_dumps", with_tallies(both, _RECORD_KEY), store, apply_batch, every)
 
 
-def _load(change: Transaction, submissions: DataFrame, comments: DataFrame, scorers: Scorers) -> None:
+def _index_stored_ids(change: Transaction, store: Store) -> DataFrame:
+    """Bring `STORED_IDS` up to date with what any job has written since the last batch; return the new post ids.
+
+    Usually that is the last batch's own rows. After a job has rewritten folders, a table is indexed anew.
+    """
+    indexed = store.snapshot(change.progress.get("stored_ids", 0))
+    change.progress["stored_ids"] = change.version - 1
+
+    def index(table: Table) -> DataFrame:
+        if set(indexed.folders(table)) <= set(change.folders(table)):
+            return change.append(STORED_IDS[table], change.written_since(indexed, table).select("id"))
+        return change.replace(STORED_IDS[table], change.read(table).select("id"))
+
+    return concurrently(change.spark, lambda: index(POSTS), lambda: index(COMMENTS))[0]
+
+
+def _load(
+    change: Transaction, submissions: DataFrame, comments: DataFrame, recent_post_ids: DataFrame, scorers: Scorers
+) -> None:
     """Store, hold or reject the records of one batch, none of which has been seen before."""
     comment_defect = records.defect().when(records.thread_post_id().isNull(), records.UNKNOWN_POST)
     rejects = records.as_rejects(submissions, RAW_SUBMISSIONS, records.defect()).union(
@@ -66,9 +96,11 @@ def _load(change: Transaction, submissions: DataFrame, comments: DataFrame, scor
     posts = records.as_posts(submissions.where(records.defect().isNull()))
     arrived = records.as_comments(comments.where(comment_defect.isNull()))
 
-    waiting = arrived.unionByName(change.read(HELD_COMMENTS))
-    post_ids = change.read(POSTS).union(posts).selectExpr("id AS parent_id")
-    found = change.scratch.save(post_ids.join(waiting.select("parent_id").distinct(), "parent_id"))
+    # Only a post that is new since the last batch can release a held comment.
+    new_parents = recent_post_ids.union(posts.select("id")).toDF("parent_id")
+    waiting = arrived.unionByName(change.matching(HELD_COMMENTS, new_parents))
+    parents = waiting.select(F.col("parent_id").alias("id")).distinct()
+    found = change.scratch.save(change.matching(STORED_IDS[POSTS], parents).union(posts.select("id")).toDF("parent_id"))
     released = waiting.join(found, "parent_id", "left_semi")
 
     def still_held(held: DataFrame) -> DataFrame:
@@ -78,7 +110,7 @@ def _load(change: Transaction, submissions: DataFrame, comments: DataFrame, scor
         change.spark,
         lambda: _append_labelled(change, POSTS, posts, POST_TEXTS, scorers),
         lambda: _append_labelled(change, COMMENTS, released, COMMENT_TEXTS, scorers),
-        lambda: change.merge(HELD_COMMENTS, found, still_held, on=["parent_id"]),
+        lambda: change.merge(HELD_COMMENTS, new_parents, still_held, on=["parent_id"]),
         lambda: change.append_missing(REJECTED_RECORDS, rejects),
     )
     change.append(LABEL_FAILURES, post_failures.union(comment_failures))
@@ -88,5 +120,6 @@ def _append_labelled(
     change: Transaction, table: Table, rows: DataFrame, text_columns: Sequence[str], scorers: Scorers
 ) -> DataFrame:
     """Append the rows that the table lacks with their labels, and return the texts that got none."""
-    labelled = change.append(table, scorers.label(change.missing(table, rows), labelling.every_text(text_columns)))
+    missing = change.missing(STORED_IDS[table], rows)
+    labelled = change.append(table, scorers.label(missing, labelling.every_text(text_columns)))
     return failures_of(table, labelling.attempts(labelled, text_columns))

@@ -1,32 +1,29 @@
-"""A live table of each post's first day of discussion, whether the post or its comments arrive first."""
+"""A live table of each post's first day of discussion, whether the post or its comments arrive first.
+
+All its tables are laid out by ranges of post ids, so a batch reads and rewrites only the ranges that it touches.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtape.functions.dates import SECONDS_PER_DAY, from_epoch, is_valid_epoch
-from crowdtape.operators.partitioning import stacked
+from crowdtape.functions.dates import SECONDS_PER_DAY, is_valid_epoch
 from crowdtape.operators.records import in_forum, known_author, thread_post_id
-from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, Table, by_day, columns
+from crowdtape.schemas import BIGINT, DOUBLE, STRING, Table, by_id_range, columns
 from crowdtape.sources.store import Store, Transaction
 from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_tallies
 
 THREAD_ACTIVITY = Table(
     "thread_activity",
-    columns(
-        id=STRING,
-        early_comments=BIGINT,
-        early_authors=BIGINT,
-        first_reply_seconds=DOUBLE,
-        posted_utc=DOUBLE,
-        posted_date=DATE,
-    ),
+    columns(id=STRING, early_comments=BIGINT, early_authors=BIGINT, first_reply_seconds=DOUBLE),
     key=("id",),
-    partition=by_day("posted_date"),
+    partition=by_id_range("id"),
 )
-EARLY_AUTHORS = Table("thread_early_authors", columns(id=STRING, author=STRING), key=("id", "author"))
-# Comments that came before their post, by the post's id. A post arrives once, so each is counted once.
-ORPHANS = Table("thread_orphans", columns(id=STRING, author=STRING, created_utc=DOUBLE))
+EARLY_AUTHORS = Table("thread_early_authors", columns(id=STRING, author=STRING), ("id", "author"), by_id_range("id"))
+# Every post that has arrived. One that isn't followed has no time, so that its comments don't wait for it.
+ARRIVED_POSTS = Table("thread_posts", columns(id=STRING, posted_utc=DOUBLE), ("id",), by_id_range("id"))
+# The comments whose post has not arrived yet, by the post's id.
+ORPHANS = Table("thread_orphans", columns(id=STRING, author=STRING, created_utc=DOUBLE), partition=by_id_range("id"))
 
 _RECORD_KEY = ("is_post", "id")
 
@@ -41,17 +38,17 @@ def track_thread_activity(
 ) -> StreamingQuery:
     """Keep `THREAD_ACTIVITY` current from two streams of dumped records, however far apart they arrive."""
     posted_utc = F.when(in_forum(forum) & is_valid_epoch("created_utc"), F.col("created_utc")).alias("posted_utc")
-    records = stacked(
-        submissions.select(F.lit(True).alias("is_post"), "id", "retrieved_utc", posted_utc),
+    records = submissions.select(F.lit(True).alias("is_post"), "id", "retrieved_utc", posted_utc).unionByName(
         comments.withColumns({"is_post": F.lit(False), "post_id": thread_post_id()}).select(
             "is_post", "id", "retrieved_utc", "post_id", known_author(), "created_utc"
         ),
+        allowMissingColumns=True,
     )
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         new = change.scratch.save(first_arrivals(batch, _RECORD_KEY))
-        posts = new.select("id", "posted_utc").dropna()
-        replies = new.selectExpr("post_id AS id", "author", "created_utc").dropna(subset=["id", "created_utc"])
+        posts = change.append(ARRIVED_POSTS, new.where(F.col("is_post")).select(*ARRIVED_POSTS.columns))
+        replies = new.select(F.col("post_id").alias("id"), "author", "created_utc").dropna(subset=["id", "created_utc"])
 
         delay = F.col("created_utc") - F.col("posted_utc")
         early = _match(change, posts, replies).where((delay >= 0) & (delay < within_seconds))
@@ -59,14 +56,12 @@ def track_thread_activity(
         accumulate(
             change,
             THREAD_ACTIVITY,
-            posts,
+            posts.dropna().select("id"),
             early.groupBy("id").agg(F.count("*").alias("early_comments"), F.min(delay).alias("first_reply_seconds")),
             newcomers.groupBy("id").agg(F.count("*").alias("early_authors")),
             early_comments=F.zeroifnull(F.sum("early_comments")),
             early_authors=F.zeroifnull(F.sum("early_authors")),
             first_reply_seconds=F.min("first_reply_seconds"),
-            posted_utc=F.max("posted_utc"),
-            posted_date=F.max(from_epoch("posted_utc").cast("date")),
         )
 
     tallied = with_tallies(records.dropna(subset="id"), _RECORD_KEY)
@@ -75,8 +70,9 @@ def track_thread_activity(
 
 def _match(change: Transaction, posts: DataFrame, replies: DataFrame) -> DataFrame:
     """The comments that meet their post in this batch, with its time. The other new ones become orphans."""
-    earlier_posts = change.read(THREAD_ACTIVITY).select("id", "posted_utc").join(replies.select("id").distinct(), "id")
-    adopted = change.read(ORPHANS).join(posts, "id")
-    matched = change.scratch.save(replies.join(earlier_posts.union(posts), "id", "left").unionByName(adopted))
-    change.append(ORPHANS, matched.where(F.isnull("posted_utc")).drop("posted_utc"))
+    their_posts = change.matching(ARRIVED_POSTS, replies.select("id").distinct()).withColumn("has_post", F.lit(True))
+    adopted = change.matching(ORPHANS, posts.select("id")).join(posts, "id").withColumn("has_post", F.lit(True))
+    matched = change.scratch.save(replies.join(their_posts.hint("rebalance"), "id", "left").unionByName(adopted))
+    orphaned = matched.where(F.isnull("has_post")).select(*ORPHANS.columns)
+    change.merge(ORPHANS, posts, lambda held: held.join(posts, "id", "left_anti").unionByName(orphaned), on=["id"])
     return matched.dropna(subset="posted_utc")

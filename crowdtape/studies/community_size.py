@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from crowdtape import settings
 from crowdtape.operators.correlation import correlation_matrix, weighted_correlation_matrix
 from crowdtape.operators.ordering import exact_median
-from crowdtape.operators.partitioning import across_all_tasks
 from crowdtape.operators.prices import (
     ROLLING_FIELDS,
     ROLLING_PRICES,
@@ -24,6 +23,7 @@ from crowdtape.operators.prices import (
 )
 from crowdtape.operators.signals import SYMBOL_DAY
 from crowdtape.scratch import materialize
+from crowdtape.session import shuffle_tasks
 
 BASKET_COHORT = ["basket_id", "cohort"]
 SHARE_VARIABLES = ("post_percentage", *ROLLING_FIELDS)
@@ -39,7 +39,8 @@ def share_correlation(
 ) -> DataFrame:
     """Per basket and cohort, the correlations of symbols' shares and their own forward means."""
     days = beside_prices(shares.join(cohorts, "symbol"), prices, window)
-    return correlation_matrix(across_all_tasks(days, "symbol"), BASKET_COHORT, SHARE_VARIABLES)
+    by_symbol = days.repartition(shuffle_tasks(days.sparkSession), "symbol")
+    return correlation_matrix(by_symbol, BASKET_COHORT, SHARE_VARIABLES)
 
 
 def pooled_shares(
@@ -67,8 +68,12 @@ def pooled_share_correlation(
         .agg((F.count("*") / 2).alias("weight"), F.avg(share).alias("mean"), F.stddev_pop(share).alias("deviation"))
     )
     bars = with_pooled_forward_means(prices, cohorts, window, BASKET_COHORT)
-    joined = across_all_tasks(beside_pooled_bars(days, bars, BASKET_COHORT), *BASKET_COHORT, "price_symbol")
-    stand_ins = joined.withColumn(share, F.expr("explode(array(mean - deviation, mean + deviation))"))
+    mean, deviation = F.col("mean"), F.col("deviation")
+    stand_ins = (
+        beside_pooled_bars(days, bars, BASKET_COHORT)
+        .repartition(shuffle_tasks(days.sparkSession), *BASKET_COHORT, "price_symbol")
+        .withColumn(share, F.explode(F.array(mean - deviation, mean + deviation)))
+    )
     return weighted_correlation_matrix(stand_ins, BASKET_COHORT, SHARE_VARIABLES, "weight")
 
 
@@ -92,7 +97,7 @@ def cohort_totals(author_days: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def author_correlation(author_days: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Per basket and cohort, the correlation matrix of `priced_author_days`."""
-    days = across_all_tasks(author_days.join(cohorts, "symbol"), "symbol")
+    days = author_days.join(cohorts, "symbol").repartition(shuffle_tasks(cohorts.sparkSession), "symbol")
     return correlation_matrix(days, BASKET_COHORT, ("unique_authors", *ROLLING_PRICES))
 
 
@@ -113,7 +118,7 @@ def returns_by_size(
     authors: DataFrame, prices: DataFrame, cohorts: DataFrame, window: int = settings.SHORT_WINDOW
 ) -> DataFrame:
     """The later price change per cohort and community size, sizes being grouped by powers of two."""
-    size_floor = F.expr("shiftleft(1L, length(bin(unique_authors)) - 1) AS size_floor")
+    size_floor = F.pow(2, F.length(F.bin("unique_authors")) - 1).cast("long").alias("size_floor")
     joined = beside_own_bars(authors.join(cohorts, "symbol"), with_forward_return(prices, window), "inner")
     days = materialize(joined.select("cohort", size_floor, "forward_return", *SYMBOL_DAY))
     group = ["cohort", "size_floor"]

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape import settings
+from crowdtape.functions.labels import is_complete, label_score
 from crowdtape.functions.moments import TIE_DECIMALS
 from crowdtape.operators.prices import beside_own_bars, with_forward_return
 from crowdtape.operators.regression import LogisticModel, fit_logistic, least_squares
-from crowdtape.operators.signals import SYMBOL_DAY, daily_scores
+from crowdtape.operators.signals import SYMBOL_DAY, daily_totals, mentions, with_share
+from crowdtape.schemas import POST_LABELS
 from crowdtape.scratch import materialize
 from crowdtape.studies.cohort_sentiment import SUCCESSFUL
 
@@ -27,16 +29,21 @@ class Forecast:
 
 
 def feature_days(
-    label_sums: DataFrame,
-    shares: DataFrame,
+    posts: DataFrame,
+    links: DataFrame,
     prices: DataFrame,
     label_column: str = settings.TITLE_LABEL,
     window: int = settings.SHORT_WINDOW,
 ) -> DataFrame:
-    """Each symbol's scored days that have a `forward_return`, with their `score` and `share` of posts."""
-    share = shares.select(*SYMBOL_DAY, F.col("post_percentage").alias("share"))
-    days = daily_scores(label_sums, label_column).join(share, SYMBOL_DAY)
-    return beside_own_bars(days, with_forward_return(prices, window), "inner")
+    """Each symbol's scored days that have a `forward_return`, with their `score` and `share` of posts.
+
+    All mentions count towards the share, and the complete ones towards the score, so one join serves both.
+    """
+    score = F.avg(F.when(is_complete(POST_LABELS), label_score(label_column)))
+    counts = mentions(posts, links).groupBy(*SYMBOL_DAY).agg(F.count("*").alias("num_posts"), score.alias("score"))
+    days = with_share(counts.where(F.isnotnull("score")), daily_totals(posts))
+    features = days.select(*SYMBOL_DAY, "score", F.col("post_percentage").alias("share"))
+    return beside_own_bars(features, with_forward_return(prices, window), "inner")
 
 
 def return_regression(days: DataFrame) -> DataFrame:

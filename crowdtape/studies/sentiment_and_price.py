@@ -5,6 +5,8 @@ treat a basket of symbols as one series: one score a day, beside the bar of each
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from crowdtape.functions.labels import is_complete, label_score
 from crowdtape.functions.moments import pearson
 from crowdtape.operators.correlation import correlation_matrix
 from crowdtape.operators.granger import STATISTICS, granger_tests
-from crowdtape.operators.partitioning import across_all_tasks
+from crowdtape.operators.ordering import number_rows
 from crowdtape.operators.prices import (
     ROLLING_FIELDS,
     beside_next_bar,
@@ -31,6 +33,7 @@ from crowdtape.operators.signals import SYMBOL_DAY, daily_basket_scores, daily_s
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENT_LABELS, COMMENT_TEXTS, PRICE_FIELDS
 from crowdtape.scratch import materialize
+from crowdtape.session import shuffle_tasks
 
 PANEL_VARIABLES = ("score", *PRICE_FIELDS, *ROLLING_FIELDS)
 SENTIMENT_TO_PRICE, PRICE_TO_SENTIMENT = "sentiment_to_price", "price_to_sentiment"
@@ -121,7 +124,8 @@ def correlation(
     series = ["symbol", "period_start"]
     # A volume can be huge beside its spread. Counted from the series' lowest, it loses no digits.
     lowest = {name: F.min(name).over(Window.partitionBy(*series)) for name in ("volume", "rolling_volume")}
-    rebased = across_all_tasks(days, *series).withColumns({name: F.col(name) - base for name, base in lowest.items()})
+    by_series = days.repartition(shuffle_tasks(days.sparkSession), *series)
+    rebased = by_series.withColumns({name: F.col(name) - base for name, base in lowest.items()})
     return correlation_matrix(rebased, series, PANEL_VARIABLES, method)
 
 
@@ -137,7 +141,8 @@ def pooled_correlation(
 ) -> DataFrame:
     """The correlation matrix of each basket's pooled panel."""
     days = pooled_panel(label_sums, prices, cohorts, label_column, period, window)
-    return correlation_matrix(across_all_tasks(days, "basket_id", "price_symbol"), ["basket_id"], variables, method)
+    by_symbol = days.repartition(shuffle_tasks(days.sparkSession), "basket_id", "price_symbol")
+    return correlation_matrix(by_symbol, ["basket_id"], variables, method, daily=False)
 
 
 def correlation_sweep(
@@ -150,9 +155,10 @@ def correlation_sweep(
     ]
     no_bar = [F.struct(F.lit(window).alias("w"), F.lit(None).alias("later_close")) for window in windows]
     bars = prices.select("symbol", "trade_date", F.array(*horizons).alias("horizons"))
-    days = across_all_tasks(beside_own_bars(daily_scores_long(label_sums), bars), "symbol")
     return (
-        days.select("symbol", "score_column", "score", F.inline(F.coalesce("horizons", F.array(*no_bar))))
+        beside_own_bars(daily_scores_long(label_sums), bars)
+        .repartition(shuffle_tasks(prices.sparkSession), "symbol")
+        .select("symbol", "score_column", "score", F.inline(F.coalesce("horizons", F.array(*no_bar))))
         .groupBy("symbol", "score_column", "w")
         .agg(*pearson("score", "later_close"))
     )
@@ -168,7 +174,8 @@ def rolling_correlation(
     """The correlation of score and forward mean close over the `span_days` ending with each day."""
     days = panel(label_sums, prices, label_column, None, window).where(F.col("rolling_close").isNotNull())
     span = Window.partitionBy("symbol").orderBy(F.unix_date("created_date")).rangeBetween(1 - span_days, 0)
-    return across_all_tasks(days, "symbol").select(*SYMBOL_DAY, *pearson("score", "rolling_close", over=span))
+    by_symbol = days.repartition(shuffle_tasks(days.sparkSession), "symbol")
+    return by_symbol.select(*SYMBOL_DAY, *pearson("score", "rolling_close", over=span))
 
 
 def causality(
@@ -203,8 +210,40 @@ def pooled_causality(
     return tests.select("basket_id", _direction(), "metric", "n", "status", *STATISTICS)
 
 
+def control_false_discoveries(tests: DataFrame, rate: float = 0.05, stretch: int = 100_000) -> DataFrame:
+    """The tests of `causality` that could be run, each with its Benjamini-Hochberg `q_value`.
+
+    Among thousands of tests, many have a small p-value by chance. Those marked `significant` are expected
+    to hold at most `rate` of false findings, in each direction. A family of tests is sorted across tasks,
+    and its running minimum is taken within stretches of `stretch` tests and then across them.
+    """
+    usable = tests.where(F.col("status") == "ok").select("symbol", "direction", "metric", "f_p")
+    numbered = number_rows(materialize(usable), ["direction", "f_p", "symbol", "metric"], "number")
+    # There are two directions, so this table has two rows.
+    families = numbered.groupBy("direction").agg(F.count("*").alias("num_tests"), F.min("number").alias("first"))
+    levels = (
+        numbered.groupBy("direction", "f_p")
+        .agg(F.max("number").alias("last"))
+        .join(F.broadcast(families), "direction")
+        .withColumn("adjusted", F.col("num_tests") * F.col("f_p") / (F.col("last") - F.col("first") + 1))
+        .withColumn("stretch", F.floor(F.col("last") / stretch))
+    )
+    from_the_end = Window.partitionBy("direction").orderBy(F.desc("stretch"))
+    later_stretches = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
+    later_levels = Window.partitionBy("direction", "stretch").orderBy(F.desc("f_p"))
+    stretches = levels.groupBy("direction", "stretch").agg(F.min("adjusted").alias("least"))
+    q_values = (
+        levels.join(stretches.withColumn("least", F.min("least").over(later_stretches)), ["direction", "stretch"])
+        .withColumn("q_value", F.greatest("f_p", F.least("least", F.min("adjusted").over(later_levels))))
+        .withColumn("significant", F.col("q_value") <= rate)
+    )
+    return numbered.join(q_values.hint("rebalance"), ["direction", "f_p"]).select(
+        *usable.columns, "num_tests", "q_value", "significant"
+    )
+
+
 def _complete(days: DataFrame) -> DataFrame:
-    return days.where(" AND ".join(f"{name} IS NOT NULL" for name in PANEL_VARIABLES))
+    return days.where(reduce(and_, map(F.isnotnull, PANEL_VARIABLES)))
 
 
 def _direction() -> Column:

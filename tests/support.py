@@ -28,6 +28,9 @@ INPUT_TABLES = (
     schemas.LEXICON,
     schemas.MODEL_WEIGHTS,
     schemas.CLASS_NAMES,
+    schemas.CHAT_MESSAGES,
+    schemas.LEXICON_PHRASES,
+    schemas.TRANSFORMER_FILES,
 )
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

@@ -1,13 +1,15 @@
 """The command line, from existing tables and raw files to a correlation matrix."""
 
-from datetime import date
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from crowdtape.cli import main
 from crowdtape.functions.dates import midnight_epoch
 from crowdtape.jobs.ingest import FORUM_TABLES
-from crowdtape.schemas import STOCKS
+from crowdtape.schemas import COHORTS, COMMENTS, POST_LINKS, POSTS, PRICE_FIELDS, PRICES, STOCKS
+from crowdtape.sources.store import Store
 from tests.support import assert_rows, table_of, write_lines
 
 
@@ -55,3 +57,42 @@ def test_ready_made_queries_run_by_name(spark, sample_data, capsys):
     assert "total_num_posts" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--tables", "anywhere"], spark)
+
+
+def test_an_imported_store_is_labelled_and_studied_for_dates_of_its_own(spark, tmp_path, lexicon, weights, caplog):
+    chance, days = random.Random(5), [datetime(2023, 3, 1) + timedelta(offset) for offset in range(16)]
+    moods = [chance.choice(["good", "bad", "flat"]) for _ in days]
+    rows = {
+        POSTS: [
+            {"id": str(day.day), "author": "ann", "created_at": day, "title": mood, "post_text": ""}
+            for day, mood in zip(days, moods)
+        ],
+        COMMENTS: [{"id": "c", "body": "good"}],
+        STOCKS: [{"symbol": "AB"}],
+        POST_LINKS: [{"id": str(day.day), "symbol": "AB"} for day in days],
+        PRICES: [
+            {"symbol": "AB", "trade_date": day.date()} | {name: chance.randrange(99) for name in PRICE_FIELDS}
+            for day in days
+        ],
+        COHORTS: [{"symbol": "AB", "cohort": "successful", "basket_id": 1, "symbol_pos": 0}],
+    }
+    for table in rows:
+        table_of(spark, table, rows[table]).write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    lexicon.write.parquet(str(tmp_path / "lexicon.parquet"))
+    weights.write.parquet(str(tmp_path / "model_weights.parquet"))
+    write_lines(tmp_path / "classes.tsv", "0\tneutral", "1\tpositive", "2\tnegative")
+
+    store = ["--store", str(tmp_path / "store")]
+    study = [*store, "--label-column", "vader_score_title", "--window", "1", "--lag", "1"]
+    main(["import", *store, "--tables", str(tmp_path), "--with-prices"], spark)
+    main(["label", *store, "--scorers", str(tmp_path), "--class-file", str(tmp_path / "classes.tsv")], spark)
+    series = ["--symbols", "AB", "--basket", "AB", "--start", "2023-03-01", "--end", "2023-04-01"]
+    main(["granger", *study, *series, "--save-to", str(tmp_path / "tests")], spark)
+    places = ["--cohorts", str(tmp_path / "cohorts.parquet"), "--output", str(tmp_path / "report")]
+    main(["report", *study, *places, "--period", "2023-03-01", "2023-04-01"], spark)
+
+    tests = spark.read.parquet(str(tmp_path / "tests")).groupBy("symbol", "basket_id", "n", "status").count()
+    assert_rows(tests, [("AB", None, 13, "ok", 10), (None, 1, 13, "ok", 10)])
+    reported = Store.existing(spark, str(tmp_path / "report")).read("granger_pooled")
+    assert_rows(reported.groupBy("n", "status").count(), [(13, "ok", 10)])
+    assert "the result posters_series is empty" in caplog.text

@@ -1,18 +1,24 @@
 """The jobs that change a store: what they leave alone, and how they recover from a stop."""
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import Period, midnight_epoch
 from crowdtape.jobs import labels
 from crowdtape.jobs.daily_sentiment import DAILY_SENTIMENT, refresh_daily_sentiment
-from crowdtape.jobs.links import tag_posts
-from crowdtape.jobs.refresh import refresh_forum
+from crowdtape.jobs.labels import tag_posts
+from crowdtape.jobs.refresh import merge_refetches, refresh_forum
 from crowdtape.jobs.report import correlate
+from crowdtape.operators.classifier import BagOfWords, Classifier
+from crowdtape.operators.labelling import Scorers, every_text
+from crowdtape.operators.lexicon import LexiconScorer
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
-from crowdtape.schemas import COMMENT_LABELS, COMMENTS, LABEL_FAILURES, POST_LABELS, POST_LINKS, POSTS
+from crowdtape.operators.vocabulary import MAX_INLINE_TOKENS
+from crowdtape.schemas import COMMENT_LABELS, COMMENTS, LABEL_FAILURES, POST_LABELS, POST_LINKS, POST_TEXTS, POSTS
 from tests.support import assert_rows, frame, rows_of, table_of, write_lines
 
 UP, DOWN, FLAT = "positive", "negative", "neutral"
@@ -67,6 +73,7 @@ def test_pending_posts_get_both_labels_or_neither_and_a_retry_does_the_rest(foru
     labels.retry_unlabelled_posts(forum, scorers)
     assert stored_labels(forum) == expected | {"long": (DOWN, DOWN, UP, UP), "half": (DOWN, DOWN, UP, UP)}
     assert labels.retry_unlabelled_posts(forum, scorers).isEmpty()
+    assert rows_of(forum.read(LABEL_FAILURES)) == failures[:1]
 
 
 def test_corrections_change_their_cells_only(spark, forum, fail_publishing):
@@ -128,3 +135,60 @@ def test_a_refresh_stopped_halfway_is_finished_by_the_next(store, scorers, tmp_p
     refresh_forum(store, submissions, comments, selection, scorers)
     assert_rows(store.read(POSTS).select("id", *POST_LABELS), [("p", UP, UP, FLAT, FLAT)])
     assert_rows(store.read(COMMENTS).select("id", "parent_id", *COMMENT_LABELS), [("c", "p", DOWN, DOWN)])
+
+
+@pytest.fixture(scope="module")
+def large_scorers(spark, lexicon, weights, scorers):
+    """The usual scorers, with so many unused tokens added that their vocabularies are joined."""
+    unused = spark.range(MAX_INLINE_TOKENS).select(F.concat(F.lit("unused"), "id").alias("token"))
+    return Scorers(
+        LexiconScorer(lexicon.union(unused.select("token", F.lit("word"), F.lit(1.0)))),
+        Classifier(BagOfWords(weights.union(unused.select("token", F.lit([1.0] * 3)))), scorers.classifier.classes),
+    )
+
+
+@pytest.mark.parametrize("which", ["scorers", "large_scorers"])
+@pytest.mark.parametrize("attached", [True, False])
+def test_relabelling_writes_few_files_however_the_days_are_scattered(spark, store, tmp_path, request, which, attached):
+    days, tasks = 20, max(8, spark.sparkContext.defaultParallelism)
+    posts = table_of(spark, POSTS, (post(f"p{k}", k % days + 1, "good", "bad" * (k % 2)) for k in range(800)))
+    posts.repartition(6).write.parquet(str(tmp_path / "given"))
+    with store.transaction() as change:
+        change.attach(POSTS, str(tmp_path / "given"))
+        if not attached:
+            change.replace(POSTS, change.read(POSTS))
+
+    labels.label_pending_posts(store, request.getfixturevalue(which))
+    assert stored_labels(store) == {f"p{k}": (UP, UP, *[DOWN if k % 2 else FLAT] * 2) for k in range(800)}
+    assert len(store.read(POSTS).inputFiles()) <= tasks + days
+
+
+def test_large_vocabularies_shuffle_the_texts_once(spark, data_dir, large_scorers, capsys):
+    posts = spark.read.parquet(f"{data_dir}/posts.parquet").hint("merge")
+    large_scorers.label(posts, every_text(POST_TEXTS)).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert len([inputs for inputs in exchanges if re.search(r"[ \[](title|post_text)#", inputs)]) == 1
+
+
+def test_refetches_change_rows_and_never_leave_old_labels_on_a_new_text(forum, scorers, tmp_path, fail_publishing):
+    submissions = write_lines(
+        tmp_path / "submissions" / "a.jsonl",
+        {"id": "done", "retrieved_utc": 2, "title": "good", "selftext": "bad " * 600, "author": "[deleted]"},
+        {"id": "done", "retrieved_utc": 1, "title": "bad", "num_comments": 9},
+        {"id": "half", "retrieved_utc": 1, "title": "good", "num_comments": 4},
+        {"id": "new", "retrieved_utc": 1, "author": "ann"},
+        {"id": "nobody", "retrieved_utc": 1, "title": "good"},
+    )
+    comments = write_lines(tmp_path / "comments" / "a.jsonl", {"id": "nobody", "body": "good"})
+    before, old_labels = forum.snapshot(), stored_labels(forum)
+    fail_publishing()
+    with pytest.raises(InterruptedError):
+        merge_refetches(forum, submissions, comments, scorers)
+    assert stored_labels(forum) == old_labels
+
+    for _ in range(2):
+        merge_refetches(forum, submissions, comments, scorers)
+        rewritten = forum.snapshot().written_since(before, POSTS).select("id", "author", "title", "num_comments")
+        assert_rows(rewritten, [("done", None, "good", None), ("half", "ann", "good", 4)])
+        assert stored_labels(forum) == old_labels | {"done": (UP, UP, None, None)}
+        assert rows_of(forum.read(LABEL_FAILURES)) == [("posts", "done", "post_text", "too_long")]

@@ -8,8 +8,9 @@ from crowdtape.operators import signals, threads
 from crowdtape.operators.labelling import every_text
 from crowdtape.operators.records import first_fetches
 from crowdtape.plans import catalog
-from crowdtape.plans.inputs import Inputs
+from crowdtape.schemas import COMMENTS, POSTS, PRICES, RAW_COMMENTS
 from crowdtape.session import preferring
+from crowdtape.sources.tables import TableFolder
 from crowdtape.studies.community_size import beside_prices
 from tests.support import plan_of
 
@@ -32,7 +33,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def data(spark, data_dir):
-    return Inputs(spark, data_dir)
+    return TableFolder(spark, data_dir)
 
 
 @pytest.mark.parametrize("name", ONE_PLAN_QUERIES)
@@ -50,14 +51,14 @@ def test_the_studies_read_no_text_and_push_their_filters_down(spark, data_dir):
 
 
 def test_labelling_needs_no_shuffle_and_scores_each_text_once(data, scorers):
-    labelled = scorers.label(data.comments, every_text(["body"]))
+    labelled = scorers.label(data.read(COMMENTS), every_text(["body"]))
     plan = plan_of(labelled.where("vader_score_body != roberta_score_body"))
     assert "Exchange" not in plan
     assert plan.count("regexp_extract_all") == 2
 
 
 def test_copies_of_a_record_are_dropped_before_the_shuffle(data):
-    plan = plan_of(first_fetches(data.raw_comments))
+    plan = plan_of(first_fetches(data.read(RAW_COMMENTS)))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
@@ -72,8 +73,8 @@ def test_joins_on_a_hot_thread_and_a_hot_symbol_day_are_split(spark, data):
     )
     links = rows.selectExpr("string(number) AS id", "key AS symbol")
     with preferring(spark, AS_IF_LARGE):
-        delays = threads.comment_delays(data.posts, comments)
-        panel = beside_prices(signals.mentions(posts, links), data.prices)
+        delays = threads.comment_delays(data.read(POSTS), comments)
+        panel = beside_prices(signals.mentions(posts, links), data.read(PRICES))
         for result in (delays, panel):
             result.collect()
             assert "skew=true" in plan_of(result)

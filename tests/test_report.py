@@ -1,17 +1,24 @@
 """The report and the correlation entry points."""
 
+import numpy as np
+import pytest
+
 from crowdtape import settings
+from crowdtape.functions.dates import Period
 from crowdtape.jobs import report
+from crowdtape.operators import signals
 from crowdtape.plans import catalog
-from crowdtape.plans.inputs import Inputs
+from crowdtape.schemas import COHORTS, POST_LINKS, POSTS, PRICES
 from crowdtape.sources.price_files import HEADER
-from tests.support import assert_rows, rows_of, write_lines
+from crowdtape.sources.tables import TableFolder
+from crowdtape.studies import cohort_sentiment, community_size, sentiment_and_price
+from tests.support import assert_rows, fetch, frame, rows_of, write_lines
 
 
 def test_report_publishes_the_results_of_the_single_queries(spark, data_dir, store):
-    data = Inputs(spark, data_dir)
+    data = TableFolder(spark, data_dir)
     store.publish("cohort_ttest", spark.range(5))
-    report.write_report(data, data.cohorts, store)
+    report.write_report(data, data.read(COHORTS), store)
 
     summary = []
     for name, column in report.MAIN_COLUMNS.items():
@@ -26,8 +33,8 @@ def test_report_publishes_the_results_of_the_single_queries(spark, data_dir, sto
 
 
 def test_a_basket_of_one_with_prices_from_files_equals_its_symbol(spark, data_dir, tmp_path):
-    data = Inputs(spark, data_dir)
-    bars = data.prices.where("symbol = 'ZUQ'").drop("symbol").collect()
+    data = TableFolder(spark, data_dir)
+    bars = data.read(PRICES).where("symbol = 'ZUQ'").drop("symbol").collect()
     lines = (",".join("" if value is None else str(value) for value in bar) for bar in bars)
     folder = write_lines(tmp_path / "zuq_us_d.csv", HEADER, *lines)
 
@@ -39,6 +46,82 @@ def test_a_basket_of_one_with_prices_from_files_equals_its_symbol(spark, data_di
 
 
 def test_sentiment_series_goes_to_a_folder_named_after_its_label(spark, data_dir, store):
-    data = Inputs(spark, data_dir)
-    series = report.export_sentiment_series(store, data.label_sums(), data.cohorts, "vader_score_post_text")
+    data = TableFolder(spark, data_dir)
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(data.read(POSTS), data.read(POST_LINKS)))
+    series = report.export_sentiment_series(store, label_sums, data.read(COHORTS), "vader_score_post_text")
     assert {file.split("/")[-3] for file in series.inputFiles()} == {"vader_score_post_text"}
+
+
+def test_a_custom_report_uses_its_settings_in_every_table(spark, data_dir):
+    data, period, label = TableFolder(spark, data_dir), Period.of("2021-07-01", "2023-02-01"), "vader_score_title"
+    posts, links, prices, cohorts = map(data.read, (POSTS, POST_LINKS, PRICES, COHORTS))
+    sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    author_days = community_size.priced_author_days(signals.daily_authors(signals.mentions(posts, links)), prices, 3)
+    shares = signals.daily_shares(posts, links)
+    results = {
+        "sentiment_price_correlation": sentiment_and_price.correlation(sums, prices, label, [period], 3),
+        "basket_correlation_pooled": sentiment_and_price.pooled_correlation(sums, prices, cohorts, label, period, 3),
+        "granger_pooled": sentiment_and_price.pooled_causality(sums, prices, cohorts, label, period, 3, 3),
+        "period_mean_sentiment": cohort_sentiment.yearly_means(sums, [2022, 2023]),
+        "cohort_ttest": cohort_sentiment.compare_means(sums, cohorts),
+        "sentiment_series": cohort_sentiment.chart_series(sums, cohorts, label),
+        "post_share_correlation_pooled": community_size.pooled_share_correlation(shares, prices, cohorts, 3),
+        "cohort_author_days": community_size.cohort_totals(author_days, cohorts),
+        "unique_authors_correlation": community_size.author_correlation(author_days, cohorts),
+        "posters_series": community_size.chart_series(author_days, cohorts, [2022, 2023]),
+    }
+    summary = []
+    for name, column in report.MAIN_COLUMNS.items():
+        values = results[name].select(column).toPandas()[column].astype(float)
+        summary.append((name, len(values), int(values.count()), float(values.abs().sum())))
+    assert_rows(catalog.queries()["custom_study_report"](spark, data_dir), summary)
+
+
+def test_the_causality_study_agrees_with_least_squares(spark, data_dir):
+    days = fetch(
+        data_dir,
+        """
+        WITH scores AS (
+            SELECT created_at::DATE AS trade_date,
+                   avg(list_position(['negative', 'neutral', 'positive'], roberta_score_title) - 2) AS score
+            FROM posts JOIN posts_stocks_xref USING (id)
+            WHERE symbol = 'ZUQ' AND author IS NOT NULL AND COLUMNS('_score_') IN ('negative', 'neutral', 'positive')
+              AND created_at >= '2021-07-01' AND created_at < '2023-02-01' GROUP BY ALL),
+        bars AS (
+            SELECT trade_date, close FROM prices WHERE symbol = 'ZUQ'
+            QUALIFY open + high + low + close + volume IS NOT NULL AND count(open + high + low + close + volume)
+                OVER (ORDER BY trade_date ROWS BETWEEN 6 FOLLOWING AND 8 FOLLOWING) = 3)
+        FROM scores JOIN bars USING (trade_date) ORDER BY trade_date""",
+    )
+    n = len(days) - 3
+
+    def residual(*causes):
+        lags = [days[name].to_numpy()[lag : lag + n] for name in causes for lag in range(3)]
+        return np.linalg.lstsq(np.column_stack([np.ones(n), *lags]), days.close.to_numpy()[3:])[1][0]
+
+    gain = residual("close") / residual("close", "score") - 1
+    tests = catalog.queries()["granger_study"](spark, data_dir).toPandas()
+    found = tests.query("symbol == 'ZUQ' and metric == 'close' and direction == 'sentiment_to_price'")
+    assert found[["n", "f_stat", "chi2"]].values.tolist() == [pytest.approx([n, gain * (n - 7) / 3, gain * n])]
+    assert (tests.symbol.isna() != tests.basket_id.isna()).all()
+    assert set(tests.groupby(["symbol", "basket_id"], dropna=False).size()) == {10}
+
+
+def test_a_causality_study_with_nothing_to_test_warns(spark, data_dir, caplog):
+    data, period = TableFolder(spark, data_dir), Period.of("1999-01-01", "1999-02-01")
+    assert report.study_causality(data, report.baskets_of(spark, []), period=period).isEmpty()
+    assert "nothing to test" in caplog.text
+
+
+def test_false_discovery_rates_across_stretches_and_ties(spark):
+    chance = np.random.default_rng(3)
+    families = {"up": (chance.random(60) ** 4).round(3).tolist(), "down": [0.03, 0.04, 0.04, 0.5]}
+    rows = [(f"S{at}", name, "close", p, "ok") for name, family in families.items() for at, p in enumerate(family)]
+    expected = []
+    for *test, p, _ in rows:
+        family = families[test[1]]
+        q = min(len(family) * other / sum(value <= other for value in family) for other in family if other >= p)
+        expected.append((*test, p, len(family), q, q <= 0.05))
+    columns = "symbol string, direction string, metric string, f_p double, status string"
+    tests = frame(spark, columns, [*rows, ("X", "up", "close", None, "too_short")])
+    assert_rows(sentiment_and_price.control_false_discoveries(tests, stretch=7), expected)

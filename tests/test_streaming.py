@@ -1,19 +1,32 @@
 """The streaming jobs across restarts, failed batches and replayed batches."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import Period, midnight_epoch
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
-from crowdtape.schemas import COMMENTS, LABEL_FAILURES, POSTS, RAW_COMMENTS, RAW_SUBMISSIONS, REJECTED_RECORDS
+from crowdtape.schemas import COMMENTS, LABEL_FAILURES, POSTS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, REJECTED_RECORDS
 from crowdtape.sources.dumps import stream_dump
-from crowdtape.streaming.attention import HOURLY_MENTIONS, LIVE_SHARES, track_comment_mentions, track_post_shares
+from crowdtape.streaming.attention import (
+    HOURLY_MENTIONS,
+    LINK_COUNTS,
+    LIVE_SENTIMENT,
+    LIVE_SHARES,
+    track_comment_mentions,
+    track_daily_sentiment,
+    track_post_shares,
+)
 from crowdtape.streaming.batches import start
-from crowdtape.streaming.refresh import HELD_COMMENTS, follow_dumps
+from crowdtape.streaming.prices import SETTLED_MEANS, settle_forward_means
+from crowdtape.streaming.refresh import HELD_COMMENTS, STORED_IDS, follow_dumps
+from crowdtape.streaming.threads import ARRIVED_POSTS, EARLY_AUTHORS, ORPHANS, THREAD_ACTIVITY, track_thread_activity
 from tests.support import frame, rows_of, table_of, write_lines
 
 MARCH = Period.of("2021-03-01", "2021-04-01")
@@ -31,6 +44,33 @@ def forget_last_commit(store):
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture
+def after_mishaps(store, fail_publishing):
+    """A function that catches up twice: first replaying the last batch and failing the next, then for good."""
+
+    def run(catch_up):
+        forget_last_commit(store)
+        fail_publishing()
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            catch_up()
+        return catch_up()
+
+    return run
+
+
+@contextmanager
+def unreadable(*stored_rows):
+    """Garble the files that hold these rows for a while, so that a job which reads one of them fails."""
+    names = [name for rows in stored_rows for (name,) in rows.select(F.input_file_name()).collect()]
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(name).path)) for name in names)}
+    assert len(contents) >= len(stored_rows)
+    for path in contents:
+        path.write_bytes(b"garbled by the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def test_nothing_counts_twice_whenever_the_job_stops(spark, store, tmp_path, fail_publishing):
     tagger = Tagger(frame(spark, "symbol string", [("AB",), ("CD",)]))
     first_hour, next_day = datetime(2021, 3, 1), datetime(2021, 3, 2)
@@ -65,7 +105,10 @@ def test_a_checkpoint_that_does_not_match_its_store_stops_the_job(spark, store,
         start("counting", stream, store, lambda change, batch: change.put("lines", batch)).awaitTermination()
 
 
-def test_a_comment_waits_for_its_post(spark, store, scorers, tmp_path):
+def test_a_comment_waits_for_its_post(spark, store, scorers, tmp_path, after_mishaps):
+    with store.transaction() as change:
+        change.append(POSTS, table_of(spark, POSTS, [{"id": "old0001"}]))
+        change.append(COMMENTS, table_of(spark, COMMENTS, [{"id": "old0002"}]))
     # The garbled line is made up for the test.
     submissions = write_lines(tmp_path / "submissions" / "1.jsonl", "{garbled", record("moved", 1, subreddit="other"))
     comments = write_lines(
@@ -73,6 +116,7 @@ def test_a_comment_waits_for_its_post(spark, store, scorers, tmp_path):
         record("early", 1, link_id="t3_p", body="bad"),
         record("lost", 1, link_id="t3_never"),
         record("unlinked", 1),
+        record("old0002", 1, link_id="t3_old0001"),
     )
 
     def catch_up():
@@ -83,24 +127,93 @@ def test_a_comment_waits_for_its_post(spark, store, scorers, tmp_path):
     assert rows_of(store.read(HELD_COMMENTS).select("id")) == [("early",), ("lost",)]
     later = ["{garbled", record("moved", 2, subreddit="pit"), record("p", 2, subreddit="pit", title="good")]
     write_lines(tmp_path / "submissions" / "2.jsonl", *later)
-    catch_up()
+    history = map(store.read, [POSTS, COMMENTS, *STORED_IDS.values()])
+    with unreadable(*history, store.read(HELD_COMMENTS).where(F.col("id") == "lost")):
+        after_mishaps(catch_up)
 
-    assert rows_of(store.read(POSTS).select("id", "roberta_score_title")) == [("p", "positive")]
-    assert rows_of(store.read(COMMENTS).select("id", "parent_id", "vader_score_body")) == [("early", "p", "negative")]
+    assert rows_of(store.read(POSTS).select("id", "roberta_score_title")) == [("old0001", None), ("p", "positive")]
+    stored_comments = store.read(COMMENTS).select("id", "parent_id", "vader_score_body")
+    assert rows_of(stored_comments) == [("early", "p", "negative"), ("old0002", None, None)]
     assert rows_of(store.read(HELD_COMMENTS).select("id")) == [("lost",)]
     assert rows_of(store.read(REJECTED_RECORDS).select("reason")) == [("id_too_long",), ("unreadable",)]
     assert rows_of(store.read(LABEL_FAILURES)) == [("posts", "p", "post_text", "null_text")]
 
 
-def test_a_late_post_without_a_mention_lowers_the_shares_of_its_day(spark, store, tmp_path):
-    links = frame(spark, "id string, symbol string", [("a", "AB"), ("b", "AB")])
+def test_a_late_post_without_a_mention_lowers_the_shares_of_its_day(spark, store, tmp_path, after_mishaps):
+    links = frame(spark, "id string, symbol string", [("a", "AB"), ("b", "AB"), ("new0002", "AB"), ("new0002", "AB")])
     inbox = str(tmp_path / "inbox")
 
     def deliver(**days):
         rows = ({"id": id, "author": "ann", "created_at": datetime(2021, 3, day)} for id, day in days.items())
         table_of(spark, POSTS, rows).write.mode("append").parquet(inbox)
+
+    def catch_up():
         track_post_shares(spark.readStream.schema(POSTS.schema).parquet(inbox), links, store).awaitTermination()
-        return rows_of(store.read(LIVE_SHARES).select("created_date", "post_percentage"))
+        return rows_of(store.read(LIVE_SHARES).select("created_date", "unique_authors", "post_percentage"))
+
+    deliver(a=1, b=2)
+    assert catch_up() == [(date(2021, 3, 1), 1, 1.0), (date(2021, 3, 2), 1, 1.0)]
+    deliver(new0001=1, new0002=2)
+    with unreadable(store.read(LINK_COUNTS).where(F.col("id") == "a")):
+        assert after_mishaps(catch_up) == [(date(2021, 3, 1), 1, 0.5), (date(2021, 3, 2), 1, 1.5)]
+
+
+def test_daily_sentiment_counts_each_post_once_and_tags_adaptively(spark, store, scorers, tmp_path, after_mishaps):
+    class WatchedTagger(Tagger):
+        def tag(self, rows, text_columns):
+            assert rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            return super().tag(rows, text_columns)
+
+    tagger = WatchedTagger(frame(spark, "symbol string", [("AB",)]))
+    inbox = write_lines(tmp_path / "inbox" / "1.jsonl", record("a", 1, subreddit="pit", title="good AB"))
+
+    def catch_up():
+        submissions = stream_dump(spark, inbox, RAW_SUBMISSIONS)
+        track_daily_sentiment(submissions, store, "pit", tagger, scorers.classifier).awaitTermination()
+        return rows_of(store.read(LIVE_SENTIMENT).select("symbol", "num_posts", "score"))
+
+    assert catch_up() == [("AB", 1, 1.0)]
+    titles = {"a": "bad AB", "b": "AB"}
+    write_lines(tmp_path / "inbox" / "2.jsonl", *(record(id, 2, subreddit="Pit", title=titles[id]) for id in titles))
+    assert after_mishaps(catch_up) == [("AB", 2, 0.5)]
+
+
+def test_comments_leave_the_orphans_when_their_post_arrives(spark, store, tmp_path, after_mishaps):
+    def reply(id, post, seconds, author="ann"):
+        return record(id, 1, link_id=f"t3_{post}", author=author, created_utc=MIDNIGHT + seconds)
+
+    submissions = write_lines(tmp_path / "submissions" / "1.jsonl", record("old0001", 1, subreddit="pit"))
+    early = [reply("a", "old0001", 7), reply("b", "p", 60), reply("c", "other", 1), reply("d", "never01", 1)]
+    comments = write_lines(tmp_path / "comments" / "1.jsonl", *early)
+
+    def catch_up():
+        dumps = stream_dump(spark, submissions, RAW_SUBMISSIONS), stream_dump(spark, comments, RAW_COMMENTS)
+        track_thread_activity(*dumps, store, "pit").awaitTermination()
+
+    catch_up()
+    assert rows_of(store.read(ORPHANS).select("id")) == [("never01",), ("other",), ("p",)]
+    write_lines(tmp_path / "submissions" / "2.jsonl", record("p", 2, subreddit="pit"), record("other", 2))
+    later = [reply("b", "p", 1), reply("e", "p", 30), reply("f", "p", 86_400, "bo"), reply("g", "other", 1)]
+    write_lines(tmp_path / "comments" / "2.jsonl", *later)
+    history = map(store.read, [THREAD_ACTIVITY, EARLY_AUTHORS, ARRIVED_POSTS])
+    with unreadable(*history, store.read(ORPHANS).where(F.col("id") == "never01")):
+        after_mishaps(catch_up)
+    assert rows_of(store.read(THREAD_ACTIVITY)) == [("old0001", 1, 1, 7), ("p", 2, 1, 30)]
+    assert rows_of(store.read(ORPHANS).select("id")) == [("never01",)]
+
+
+def test_each_forward_mean_is_emitted_once(spark, store, tmp_path, after_mishaps):
+    inbox = str(tmp_path / "inbox")
+
+    def deliver(*days):
+        bars = ({"symbol": "AB", "trade_date": date(2021, 3, day), "close": 10.0 * day} for day in days)
+        table_of(spark, PRICES, bars).write.mode("append").parquet(inbox)
+
+    def catch_up():
+        settle_forward_means(spark.readStream.schema(PRICES.schema).parquet(inbox), store, 1).awaitTermination()
+        return rows_of(store.read(SETTLED_MEANS).select(F.day("trade_date"), F.day("settled_on"), "rolling_close"))
 
-    assert deliver(a=1, b=2) == [(date(2021, 3, 1), 1.0), (date(2021, 3, 2), 1.0)]
-    assert deliver(c=1) == [(date(2021, 3, 1), 0.5), (date(2021, 3, 2), 1.0)]
+    deliver(1, 2, 3)
+    assert catch_up() == [(1, 3, 30)]
+    deliver(4, 8)
+    assert after_mishaps(catch_up) == [(1, 3, 30), (2, 4, 40), (3, 8, 80)]

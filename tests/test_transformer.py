@@ -1,14 +1,19 @@
 """Models that run in Python workers, among them a tiny ONNX network made up for the test."""
 
+import re
+
 import numpy as np
+import onnxruntime
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from crowdtape.functions.labels import LABELS
 from crowdtape.operators.classifier import Classifier
 from crowdtape.operators.transformer import BatchModel, OnnxTransformer
-from tests.support import assert_rows, frame
+from crowdtape.plans.labels import chat_sentiment, transformer_sentiment
+from tests.support import assert_rows, fetch, frame
 
 # Padding has large logits of its own, which would show if the attention mask let it through.
 EMBEDDINGS = {"<unk>": (0, 0, 0), "<pad>": (9, 0, 0), "</s>": (0, 0.5, 0), "good": (0, 0, 1), "bad": (1, 0, 0)}
@@ -98,3 +103,42 @@ def test_a_failing_text_stops_no_other(spark):
         [("1", "positive", None), ("0", "neutral", None), ("2", "positive", None)]
         + [("oops", None, "model_error"), ("nan", None, "model_error")],
     )
+
+
+def test_a_model_that_fails_on_every_text_fails_the_job(spark):
+    class DeadModel(BatchModel):
+        def load(self, truncate):
+            def predict(texts):
+                raise RuntimeError("the device is gone")
+
+            return predict
+
+    with pytest.raises(PySparkException, match="the device is gone"):
+        classify(spark, DeadModel(), ["good", "bad"]).collect()
+
+
+def test_the_stored_transformer_gives_what_it_gives_for_each_text_alone(spark, data_dir):
+    files = dict(fetch(data_dir, "FROM transformer_files").itertuples(index=False))
+    tokenizer = Tokenizer.from_str(bytes(files["tokenizer.json"]).decode())
+    network = onnxruntime.InferenceSession(bytes(files["model.onnx"]))
+    lines = fetch(data_dir, "FROM class_names ORDER BY line_no").line
+    classes = [line.split("\t")[1] for line in lines if "\t" in line]
+
+    def verdict(text):
+        ids = np.array([tokenizer.encode(re.sub("(?<![^ ])http[^ ]*", "http", text)).ids])
+        if ids.size > 512:
+            return ids.size, None, None, None
+        odds = np.exp(network.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0].astype(float))
+        return ids.size, *(odds[classes.index(label)] / odds.sum() for label in LABELS)
+
+    texts = fetch(data_dir, "SELECT id, post_text FROM posts WHERE post_text IS NOT NULL ORDER BY hash(id) LIMIT 300")
+    result = transformer_sentiment(spark, data_dir).where(F.col("id").isin(list(texts.id)))
+    found = result.where(F.col("text_column") == "post_text").select("id", "num_tokens", "neg", "neu", "pos")
+    assert_rows(found, [(id, *verdict(text)) for id, text in texts.itertuples(index=False)], tolerance=1e-4)
+
+
+def test_every_chat_line_gets_both_labels_or_a_reason(spark, data_dir):
+    lines = chat_sentiment(spark, data_dir).toPandas()
+    assert sorted(lines.id) == sorted(fetch(data_dir, "FROM chat_messages").id)
+    assert (lines.vader_score.isna() == lines.error.notna()).all()
+    assert set(lines.roberta_score[lines.error.isna()]) == set(LABELS)
