@@ -19,7 +19,8 @@ HARD_TEXTS = ["▁", "a▁▁ b", "<s><0x41></s><unk>", " " * 47 + "x", "a" * 20
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE))
+    model_path = os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE)
+    return sentencepiece.SentencePieceProcessor(model_path)
 
 
 def test_odd_texts_and_repeated_rows(spark, vocabulary, library):

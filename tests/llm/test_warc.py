@@ -46,7 +46,7 @@ def test_round_trip_of_odd_pages(spark, tmp_path):
 
 
 def test_files_are_ordinary_gzip_and_small_payloads_are_not_revisited(spark, tmp_path):
-    pages = frame(spark, PAGES, [(id, "http://example.org", html) for id, html in enumerate(["é", "é", "abc", "abc"])])
+    pages = frame(spark, PAGES, [(id, None, html) for id, html in enumerate(["é", "é", "abc", "abc"])])
     warc.write_archives(pages.coalesce(1), str(tmp_path / "out"), min_revisit_bytes=3)
     (file,) = (tmp_path / "out").glob("*.warc.gz")
     assert gzip.decompress(file.read_bytes()).count(b"WARC/1.1\r\n") == 4
