@@ -57,6 +57,8 @@ FORMAT_RULES = (
 )
 RULES = BASE_RULES + FORMAT_RULES
 
+# A secret's kind, start and end.
+Span = tuple[str, int, int]
 # A query is a trigram, or "and" or "or" with a tuple of queries. All texts satisfy an empty "and".
 Query = bytes | tuple[str, tuple]
 EVERY_TEXT: Query = ("and", ())
@@ -71,46 +73,39 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     are; those of different kinds may overlap. A null or empty text has none. Every row is kept, repeated
     ones too; a column named `secrets` is replaced.
     """
-    searches = [(rule, re.compile(rule.pattern, re.ASCII), trigram_query(rule.pattern)) for rule in rules]
-    trigrams = sorted({trigram for _, _, query in searches for trigram in _trigrams_of(query)})
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         span_type = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        for batch in batches:
-            for texts in text_slices(batch):
-                postings = _build_postings(texts, trigrams)
-                strings = texts.to_pylist()
-                found = [[] for _ in strings]
-                for rule, pattern, query in searches:
-                    for row in _candidates(query, postings, len(strings)):
-                        spans = (match.span(rule.group) for match in pattern.finditer(strings[row]))
-                        found[row] += [(rule.kind, *span) for span in spans if span[1] - span[0] >= rule.min_length]
-                yield pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], pa.list_(span_type))
+        for _, spans in _search(batches, rules):
+            yield pa.array(spans, pa.list_(span_type))
 
     return docs.withColumn("secrets", secrets("text"))
 
 
 def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[REDACTED]") -> DataFrame:
-    """`scan`, and replace each secret in `text`; spans that touch or overlap share one placeholder.
+    """Replace in `text` each secret that `scan` finds; spans that touch or overlap share one placeholder.
 
-    A text without secrets stays as it is, null included. `secrets` refers to the text as it was.
+    A text without secrets stays as it is, null included. The column `redacted`, added or replaced, says
+    whether a text changed. Every row is kept, repeated ones too.
     """
-    text = F.col("text")
-
-    def pass_secret(done: Column, secret: Column) -> Column:
-        before = text.substr(done["end"] + 1, secret["start"] - done["end"])
-        is_new = (secret["start"] > done["end"]) | (done["end"] == 0)
-        clean = F.when(is_new, F.concat(done["clean"], before, F.lit(placeholder))).otherwise(done["clean"])
-        return F.struct(clean.alias("clean"), F.greatest(done["end"], secret["end"]).alias("end"))
-
-    redacted = F.aggregate(
-        "secrets",
-        F.struct(F.lit("").alias("clean"), F.lit(0).alias("end")),
-        pass_secret,
-        lambda done: F.concat(done["clean"], F.substr(text, done["end"] + 1)),
-    )
-    return scan(docs, rules).withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(text))
+
+    def without(text: str, spans: list[Span]) -> str:
+        parts, done = [], 0
+        for _, start, end in spans:
+            if start > done or not parts:
+                parts += [text[done:start], placeholder]
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
+
+    @F.arrow_udf("string")
+    def changed_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts, found in _search(batches, rules):
+            changed = [without(text, spans) if spans else None for text, spans in zip(texts, found, strict=True)]
+            yield pa.array(changed, pa.string())
+
+    both = docs.withColumn("redacted", changed_text("text"))
+    return both.withColumns({"text": F.coalesce(both["redacted"], "text"), "redacted": both["redacted"].isNotNull()})
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +128,22 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _search(batches: Iterator[pa.Array], rules: Sequence[Rule]) -> Iterator[tuple[list[str], list[list[Span]]]]:
+    """For one slice of a task's texts after another: the texts, and the ordered spans of each."""
+    searches = [(rule, re.compile(rule.pattern, re.ASCII), trigram_query(rule.pattern)) for rule in rules]
+    trigrams = sorted({trigram for _, _, query in searches for trigram in _trigrams_of(query)})
+    for batch in batches:
+        for texts in text_slices(batch):
+            postings = _build_postings(texts, trigrams)
+            strings = texts.to_pylist()
+            found = [[] for _ in strings]
+            for rule, pattern, query in searches:
+                for row in _candidates(query, postings, len(strings)):
+                    spans = (match.span(rule.group) for match in pattern.finditer(strings[row]))
+                    found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
+            yield strings, [sorted(spans, key=lambda span: span[1]) for spans in found]
+
+
 def trigram_query(pattern: str) -> Query:
     """A query that every text with a match satisfies, over its UTF-8 bytes with A-Z in lower case."""
     return _analyse(_parser.parse(pattern, re.ASCII))[1]

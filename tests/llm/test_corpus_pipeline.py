@@ -9,7 +9,7 @@ from crowdtape.llm import sentence_pieces
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = ["score", "lang_pred", "document", "secrets", "shard", "kept", "ids"]
+CLASHING = ["score", "lang_pred", "document", "redacted", "shard", "kept", "ids"]
 
 
 def test_each_stage_on_what_the_last_one_kept(spark, vocabulary, tmp_path, monkeypatch):
