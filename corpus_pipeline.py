@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder and correct `n_chars`. All other rows pass unchanged."""
     redacted = secret_scan.redact(docs.select(F.struct("*").alias("document"), "text"))
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+    n_chars = F.when(F.col("redacted"), F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
     return redacted.select(document.alias("document")).select("document.*")
 
