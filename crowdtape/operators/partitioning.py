@@ -1,7 +1,6 @@
 """Ways to keep all tasks busy and large tables where they are."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -56,13 +55,13 @@ def look_ahead(
         return rows.repartition(tasks, *keys).withColumns(columns(series))
 
     within_piece = Window.partitionBy(*keys, "_piece").orderBy(*order_by)
-    own = rows.withColumn("_piece", piece)
+    # The heads are taken from the same shuffle, and the union of two like partitionings needs no further one.
+    own = rows.withColumn("_piece", piece).repartition(tasks, *keys, "_piece")
     heads = own.withColumn("_place", F.row_number().over(within_piece)).where(F.col("_place") <= reach)
     preceded = heads.withColumn("_before", F.collect_set("_piece").over(series.rowsBetween(-reach, -1)))
     borrowed = preceded.select(*rows.columns, F.explode(F.array_remove("_before", F.col("_piece"))).alias("_piece"))
     return (
-        own.unionByName(borrowed)
-        .repartition(tasks, *keys, "_piece")
+        own.unionByName(borrowed.repartition(tasks, *keys, "_piece"))
         .withColumns(columns(within_piece))
         .where(F.col("_piece") == piece)
         .drop("_piece")
