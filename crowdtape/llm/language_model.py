@@ -12,7 +12,7 @@ An exact unigram score stands beside the model's, as a baseline. Tokens are told
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -22,8 +22,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from crowdtape.llm.batches import hash_strings, item_sums, offsets_of, places, scramble, split_words, text_slices
+from pyspark.sql.types import StructType
+
+from crowdtape.llm.batches import (
+    SLICE_BYTES,
+    hash_strings,
+    item_sums,
+    offsets_of,
+    places,
+    scramble,
+    split_words,
+    text_slices,
+)
 from crowdtape.scratch import Scratch, materialize
 from crowdtape.session import shuffle_tasks
 
@@ -74,16 +84,14 @@ def train(docs: DataFrame, order: int = 2, shard_ngrams: int = 2**21) -> BloomMo
             for some_texts in text_slices(batch["text"]):
                 tokens, offsets = _tokenise(some_texts)
                 keys, counts = np.unique(_ngram_keys(tokens, order)[_exists(offsets, order)], return_counts=True)
-                shards, starts = np.unique(_shard_of(keys, num_shards), return_index=True)
-                bounds = np.append(starts, len(keys))
-                packed = [pa.ListArray.from_arrays(bounds, flat.view(np.int64)) for flat in (keys, counts)]
-                yield pa.record_batch([shards, *packed], ["shard", "keys", "counts"])
+                packed = _pack_by_shard(keys, num_shards)
+                yield packed.append_column("counts", pa.ListArray.from_arrays(packed["keys"].offsets, counts))
 
     shards, size = scratch.save_and_measure(
-        texts.mapInArrow(count_ngrams, "shard long, keys array<long>, counts array<long>")
+        texts.mapInArrow(count_ngrams, "shard int, keys array<long>, counts array<long>")
         .repartition(shuffle_tasks(docs.sparkSession), "shard")
         .groupBy("shard")
-        .applyInArrow(_build_shard, "shard long, bits binary"),
+        .applyInArrow(_build_shard, "shard int, bits binary"),
         bytes=F.coalesce(F.sum(F.length("bits")), F.lit(0)),
     )
     return BloomModel(order, totals["tokens"], totals["distinct"], token_counts, shards, num_shards, size["bytes"])
@@ -105,61 +113,60 @@ def score(
     order, tokens_seen, distinct_seen = model.order, model.train_tokens, model.distinct_tokens
     mass = tokens_seen + ADDED_COUNT * (distinct_seen + 1)
     frequent = context.broadcast(_frequent_counts(model, frequent_tokens))
-    whole_filter = context.broadcast(_gather_filter(model)) if model.filter_bytes <= max_broadcast_bytes else None
 
-    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_index = pd.Index(frequent.value[0])
-        frequent_scores = np.append(np.log10((frequent.value[1] + ADDED_COUNT) / mass), 0)
-        for batch in batches:
-            ids = batch["doc_id"]
-            for texts in text_slices(batch["text"]):
-                tokens, offsets = _tokenise(texts)
-                found, keys = frequent_index.get_indexer(tokens.view(np.int64)), _ngram_keys(tokens, order)
-                rare_offsets = offsets_of(found < 0)[offsets]
-                columns = {
-                    "doc_id": ids[: len(texts)],
-                    "n_tokens": np.diff(offsets),
-                    "n_frequent": np.diff(offsets - rare_offsets),
-                    "frequent_score": item_sums(frequent_scores[found], offsets),
-                    "rare": pa.ListArray.from_arrays(rare_offsets, tokens[found < 0].view(np.int64)),
-                    "score": pa.nulls(len(texts), pa.float64()),
-                    "keys": pa.nulls(len(texts), pa.list_(pa.int64())),
-                }
-                if whole_filter:
-                    levels = probe_levels(keys.ravel(), *whole_filter.value).reshape(keys.shape)
-                    columns["score"] = _log10_probabilities(levels, offsets, tokens_seen, distinct_seen)
-                else:
-                    columns["keys"] = pa.ListArray.from_arrays(offsets * order, keys.T.ravel().view(np.int64))
-                ids = ids[len(texts) :]
-                yield pa.record_batch(columns)
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = (
-        f"doc_id {id_type}, n_tokens long, n_frequent long, frequent_score double, rare array<long>,"
-        " score double, keys array<long>"
-    )
+    def score_texts(ids: pa.Array, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        """`levels_of` is given the distinct keys of these texts, in order."""
+        tokens, offsets = _tokenise(texts)
+        keys, repeats = np.unique(_ngram_keys(tokens, order), return_inverse=True)
+        levels = levels_of(keys)[repeats].reshape(order, -1)
+        frequent_index, counts = frequent.value
+        found = frequent_index.get_indexer(tokens.view(np.int64))
+        rare_offsets = offsets_of(found < 0)[offsets]
+        frequent_scores = np.log10((counts[found[found >= 0]] + ADDED_COUNT) / mass)
+        columns = {
+            "doc_id": ids,
+            "n_tokens": np.diff(offsets),
+            "score": _log10_probabilities(levels, offsets, tokens_seen, distinct_seen),
+            "frequent_score": item_sums(frequent_scores, offsets - rare_offsets),
+            "rare": pa.ListArray.from_arrays(rare_offsets, tokens[found < 0].view(np.int64)),
+        }
+        return pa.record_batch(columns)
+
+    docs = docs.select("doc_id", "text")
+    added = StructType.fromDDL("n_tokens long, score double, frequent_score double, rare array<long>")
+    schema, broadcasts = StructType([docs.schema["doc_id"], *added]), [frequent]
+    if model.filter_bytes <= max_broadcast_bytes:
+        whole_filter = context.broadcast(_gather_filter(model))
+        broadcasts.append(whole_filter)
+
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch["doc_id"]
+                for texts in text_slices(batch["text"]):
+                    yield score_texts(ids[: len(texts)], texts, lambda keys: probe_levels(keys, *whole_filter.value))
+                    ids = ids[len(texts) :]
+
+        rows = docs.mapInArrow(score_batches, schema)
+    else:
+        rows = _score_at_shards(docs, model, score_texts, schema)
     # Rows are stored with their numbers, so that a repeated task can't change them.
-    rows = docs.select("doc_id", "text").mapInArrow(read_texts, schema)
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    for broadcast in broadcasts:
+        broadcast.destroy()
 
     rare_totals = (
         rows.select("row", F.explode("rare").alias("token"))
         .join(model.token_counts, "token", "left")
         .groupBy("row")
         .agg(
-            F.count("count").alias("n_rare_known"),
+            F.count_if(F.isnull("count")).alias("n_unknown"),
             F.sum(F.log10((F.coalesce("count", F.lit(0)) + ADDED_COUNT) / mass)).alias("rare_score"),
         )
     )
-    frequent.destroy()
-    if whole_filter:
-        whole_filter.destroy()
-    else:
-        rows = rows.drop("score").join(_score_at_shards(rows, model), "row")
     return rows.join(rare_totals, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
+        (F.col("n_tokens") - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
         (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0))).alias("base_score"),
         "score",
     )
@@ -195,13 +202,12 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def probe_levels(keys: np.ndarray, bits: np.ndarray, shard_offsets: np.ndarray) -> np.ndarray:
     """The level of each key, 0 if it is absent, in the filters of all shards laid end to end."""
-    repeats, keys = pd.factorize(keys)
     shards = _shard_of(keys, len(shard_offsets) - 1)
     first_bytes, sizes = shard_offsets[shards], (8 * np.diff(shard_offsets)).astype(np.uint64)[shards]
     levels, present = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
     for level in count(1):
         if not len(present) or level == len(LEVEL_COUNTS):
-            return levels[repeats]
+            return levels
         all_set, starts = np.ones(len(present), np.uint8), first_bytes[present]
         for positions in _bit_positions(keys[present], level, sizes[present]):
             all_set &= bits.take(starts + (positions >> 3)) >> (positions.astype(np.uint8) & 7)
@@ -223,6 +229,13 @@ def _shard_of(keys: np.ndarray, num_shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(num_shards) >> np.uint64(32)).view(np.int64)
 
 
+def _pack_by_shard(keys: np.ndarray, num_shards: int) -> pa.RecordBatch:
+    """Sorted keys as one row for each `shard`, with the list of its `keys`."""
+    shards, starts = np.unique(_shard_of(keys, num_shards), return_index=True)
+    lists = pa.ListArray.from_arrays(np.append(starts, len(keys)), keys.view(np.int64))
+    return pa.record_batch({"shard": shards.astype(np.int32), "keys": lists})
+
+
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's tokens, as a ragged array. The end mark is the empty word."""
     words, indexes, offsets = split_words(pc.ascii_lower(texts))
@@ -270,10 +283,10 @@ def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     for batch in batches:
         repeats, keys = pd.factorize(np.concatenate([keys, batch["keys"].flatten().to_numpy()]))
         counts = np.bincount(repeats, np.concatenate([counts, batch["counts"].flatten().to_numpy()]))
-    yield pa.record_batch({"shard": [key[0].as_py()], "bits": [build_filter(keys.view(np.uint64), counts).tobytes()]})
+    yield pa.record_batch({"shard": pa.array(key), "bits": [build_filter(keys.view(np.uint64), counts).tobytes()]})
 
 
-def _frequent_counts(model: BloomModel, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_counts(model: BloomModel, limit: int) -> tuple[pd.Index, np.ndarray]:
     """The commonest tokens, at most `limit`, and their counts.
 
     N tokens have fewer than sqrt(2 N) different counts, which bounds the histogram that finds the cut.
@@ -282,7 +295,7 @@ def _frequent_counts(model: BloomModel, limit: int) -> tuple[np.ndarray, np.ndar
     histogram = histogram.sort_by([("count", "descending")])
     left_out = histogram["count"].to_numpy()[np.cumsum(histogram["tokens"].to_numpy()) > limit]
     frequent = model.token_counts.where(F.col("count") > int(left_out.max(initial=0))).toArrow()
-    return frequent["token"].to_numpy(), frequent["count"].to_numpy()
+    return pd.Index(frequent["token"].to_numpy()), frequent["count"].to_numpy()
 
 
 def _gather_filter(model: BloomModel) -> tuple[np.ndarray, np.ndarray]:
@@ -293,37 +306,46 @@ def _gather_filter(model: BloomModel) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(shards), np.uint8), offsets_of(np.array([len(bits) for bits in shards]))
 
 
-def _score_at_shards(rows: DataFrame, model: BloomModel) -> DataFrame:
-    """The `score` of each `row`, with every distinct n-gram probed once, where its shard of the filter lies."""
-    order, tokens_seen, distinct_seen = model.order, model.train_tokens, model.distinct_tokens
-    ngrams = rows.select("row", F.posexplode("keys").alias("place", "key"))
-
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        bits = np.frombuffer(b"".join(shard["bits"].to_pylist()), np.uint8)
-        levels = probe_levels(asked["key"].to_numpy().view(np.uint64), bits, np.array([0, len(bits)]))
-        return pa.table({"key": asked["key"], "level": levels.astype(np.int8)}).filter(levels > 0)
-
-    # Where far more is scored than was learnt, each shard's probes are split among copies of it.
-    copies = 1 + (rows.agg(F.sum("n_tokens")).first()[0] or 0) // (2 * tokens_seen + 2**20)
-    shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * model.num_shards, 32)
-    asked = ngrams.select("key").distinct().withColumns({"shard": shard, "copy": F.pmod("key", F.lit(copies))})
-    shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
-    present = (
-        asked.groupBy("shard", "copy")
-        .cogroup(shards.groupBy("shard", "copy"))
-        .applyInArrow(probe, "key long, level byte")
-    )
-
-    @F.arrow_udf("double")
-    def smoothed(levels: pa.Array) -> pa.Array:
-        by_order = levels.flatten().to_numpy().reshape(-1, order).T
-        offsets = offsets_of(levels.value_lengths().to_numpy() // order)
-        return pa.array(_log10_probabilities(by_order, offsets, tokens_seen, distinct_seen))
+def _score_at_shards(docs: DataFrame, model: BloomModel, score_texts: Callable, schema: StructType) -> DataFrame:
+    """Apply `score_texts` to chunks of the documents, with a filter that is too large to send to them.
 
-    return (
-        ngrams.join(present, "key", "left")
-        .fillna(0, "level")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "level"))).alias("probed"))
-        .select("row", smoothed(F.col("probed.level")).alias("score"))
+    Each chunk sends its distinct keys to their shards and gets a byte for each in return. So a frequent
+    n-gram is asked about once per chunk, and no row is made for a single token.
+    """
+    order, num_shards, tasks = model.order, model.num_shards, shuffle_tasks(docs.sparkSession)
+    text_bytes, num_docs = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    num_chunks = 1 + ((text_bytes or 0) + 8 * num_docs) // SLICE_BYTES
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(num_chunks))
+    chunks = docs.withColumn("chunk", chunk).fillna("", "text").repartition(tasks, "chunk").groupBy("chunk")
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        tokens, _ = _tokenise(chunk["text"].combine_chunks())
+        questions = pa.table(_pack_by_shard(np.sort(pd.unique(_ngram_keys(tokens, order).ravel())), num_shards))
+        return questions.append_column("chunk", pa.repeat(chunk["chunk"][0], len(questions)))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A shard's bits, if it has any, come first, and the questions for it stream past them."""
+        filters = {}
+        for batch in batches:
+            shards, starts, lengths = np.unique(batch["shard"], return_index=True, return_counts=True)
+            for shard, start, length in zip(shards, starts, lengths, strict=True):
+                rows = batch.slice(start, length)
+                if rows["bits"][0].is_valid:
+                    filters, rows = {shard: rows["bits"][0].as_py()}, rows[1:]
+                bits = np.frombuffer(filters.get(shard, b""), np.uint8)
+                levels = probe_levels(rows["keys"].flatten().to_numpy().view(np.uint64), bits, np.array([0, len(bits)]))
+                lists = pa.ListArray.from_arrays(offsets_of(rows["keys"].value_lengths()), levels.view(np.int8))
+                yield rows.select(["chunk", "shard"]).append_column("levels", lists)
+
+    def score_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        levels = pc.list_flatten(answers.sort_by("shard")["levels"]).to_numpy()
+        return pa.table(score_texts(chunk["doc_id"].combine_chunks(), chunk["text"].combine_chunks(), lambda _: levels))
+
+    answers = (
+        chunks.applyInArrow(ask, "shard int, keys array<long>, chunk long")
+        .unionByName(model.shards, allowMissingColumns=True)
+        .repartitionById(tasks, "shard")
+        .sortWithinPartitions("shard", F.isnull("bits"))
+        .mapInArrow(answer, "chunk long, shard int, levels array<byte>")
     )
+    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score_chunk, schema)
