@@ -78,3 +78,11 @@ def test_joins_on_a_hot_thread_and_a_hot_symbol_day_are_split(spark, data):
         for result in (delays, panel):
             result.collect()
             assert "skew=true" in plan_of(result)
+
+
+def test_pooled_forward_means_scan_and_shuffle_the_bars_once(spark, data_dir):
+    with preferring(spark, AS_IF_LARGE):
+        bars = catalog.queries()["forward_rolling_mean_pooled"](spark, data_dir)
+        bars.collect()
+    final_plan = plan_of(bars).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[symbol#\d+,trade_date", final_plan)) == 1
