@@ -111,7 +111,7 @@ def _load(
         lambda: _append_labelled(change, POSTS, posts, POST_TEXTS, scorers),
         lambda: _append_labelled(change, COMMENTS, released, COMMENT_TEXTS, scorers),
         lambda: change.merge(HELD_COMMENTS, new_parents, still_held, on=["parent_id"]),
-        lambda: change.append_missing(REJECTED_RECORDS, rejects),
+        lambda: change.append(REJECTED_RECORDS, rejects),
     )
     change.append(LABEL_FAILURES, post_failures.union(comment_failures))
 
