@@ -5,7 +5,7 @@ The method is that of Christiani, Pagh and Sivertsen (2018, "Scalable and Robust
 1. Exact copies are merged, and each set is sketched by a sample of its shingles, its min-hashes.
 2. All sets start in one bucket. A bucket splits on randomly chosen tokens of the sample, one child for each
    value, so that a pair at the threshold is expected to stay together in one child. Small buckets are compared
-   by brute force on the sketches; crowded ones split again. Independent runs raise the recall to its target.
+   by brute force on the sketches; large ones split again. Independent runs raise the recall to its target.
 3. Whatever the runs connect is a neighbourhood, inside which similarities are computed exactly from the
    shingles. So no link is false, a link found in several runs counts once, and no pair is ever a row.
 """
@@ -145,23 +145,28 @@ def _candidate_edges(distinct: DataFrame, num_sets: int, join: Join, scratch: Sc
         return _extend_paths(_sketch_matrix(sketch), paths, join.threshold)
 
     roots = F.array(*(F.xxhash64(F.lit(join.seed), F.lit(run)) for run in range(runs_needed(join, levels))))
-    splitting, leaves = sketches.withColumn("paths", roots), []
-    for _ in range(levels):
-        paths = splitting.select("node", F.explode_outer(split("sketch", "paths")).alias("path"))
+    # A bucket that keeps as much of its parent as sets at the threshold would is a crowd of near copies.
+    # Splitting it again would only multiply its rows.
+    is_small = F.col("size") <= join.bucket_size
+    is_crowd = F.col("size") >= F.col("parent_size") * join.threshold**SPLITS_PER_LEVEL
+    splitting, leaves = sketches.withColumns({"paths": roots, "parent_size": F.lit(num_sets).cast("long")}), []
+    for level in range(1, levels + 1):
+        paths = splitting.select("node", "parent_size", F.explode_outer(split("sketch", "paths")).alias("path"))
         buckets = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-        is_crowded = F.col("size") > join.bucket_size
+        is_leaf = is_small | is_crowd | F.lit(level == levels)
         shared, found = scratch.save_and_measure(
-            paths.join(buckets.where(F.col("size") > 1).hint("rebalance"), "path"), crowded=F.count_if(is_crowded)
+            paths.join(buckets.where(F.col("size") > 1).hint("rebalance"), "path"), splitting=F.count_if(~is_leaf)
         )
-        leaves.append(shared.where(~is_crowded))
-        crowded = shared.where(is_crowded)
-        if not found["crowded"]:
+        leaves.append(shared.where(is_leaf))
+        if not found["splitting"]:
             break
-        splitting = crowded.groupBy("node").agg(F.collect_list("path").alias("paths")).join(sketches, "node")
+        parents = shared.where(~is_leaf).withColumns({"paths": F.array("path"), "parent_size": F.col("size")})
+        splitting = parents.join(sketches, "node")
+    leaves = reduce(DataFrame.unionByName, leaves)
 
     # Different runs often end in the same bucket, which is compared once.
     compared = (
-        reduce(DataFrame.unionByName, leaves)
+        leaves.where(is_small)
         .groupBy("path")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
         .groupBy("nodes")
@@ -172,8 +177,8 @@ def _candidate_edges(distinct: DataFrame, num_sets: int, join: Join, scratch: Sc
         .agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
         .mapInArrow(lambda batches: _brute_force(batches, join.threshold), "source long, target long")
     )
-    # What no split could part is a crowd of near copies. All of it goes on to the exact comparison.
-    crowds = crowded.select(F.col("node").alias("source"), F.col("first").alias("target"))
+    # All of a crowd goes on to the exact comparison.
+    crowds = leaves.where(~is_small).select(F.col("node").alias("source"), F.col("first").alias("target"))
     return scratch.save(compared.unionByName(crowds).distinct())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crowdtape.llm import embedding_duplicates, jaccard_join
 from crowdtape.llm.embedding_duplicates import Search
 from crowdtape.llm.jaccard_join import Join
+from crowdtape.llm.tiles import compare_in_tiles
 from tests.llm.corpora import ODD_TEXTS, classes_by_brute_force, documents, random_words
 from tests.support import assert_rows, frame
 
@@ -48,6 +49,22 @@ def test_documents_with_a_crowd_a_chain_and_a_common_passage(spark):
     assert_rows(found, [(*row, row[0] == row[1]) for row in expected])
 
 
+def test_near_copies_that_are_a_third_of_all_rows_are_linked_without_comparing_them(spark, monkeypatch):
+    chance, crowd = random.Random(5), 1000
+    base = " ".join(random_words(chance, 150))
+    texts = [f"{base} x{id}" for id in range(crowd)] + [" ".join(random_words(chance, 9)) for _ in range(2 * crowd)]
+    compared = []
+
+    def watched(members, are_linked):
+        compared.append(members.where(F.col("meets") > 0).count())
+        return compare_in_tiles(members, are_linked)
+
+    monkeypatch.setattr(jaccard_join, "compare_in_tiles", watched)
+    found = jaccard_join.similar_documents(documents(spark, enumerate(texts)), Join(bucket_size=4))
+    assert_rows(found.where(F.col("n_links") > 0), [(id, 0, crowd - 1, id == 0) for id in range(crowd)])
+    assert compared == [0]
+
+
 def test_the_runs_reach_their_recall_for_pairs_at_the_threshold():
     chance, join, pairs, levels = np.random.default_rng(2), Join(), 3000, 2
     tokens = chance.integers(2**63, size=(pairs, 100)).astype(np.uint64)
