@@ -73,7 +73,7 @@ def block_masks(radius: int, num_fingerprints: int) -> list[int]:
     return [int.from_bytes(sum(chosen).to_bytes(8), signed=True) for chosen in combinations(blocks, key_blocks)]
 
 
-def within_radius(entries: DataFrame, radius: int = 3, list_size: int = LIST_SIZE) -> DataFrame:
+def within_radius(entries: DataFrame, scratch: Scratch, radius: int = 3, list_size: int = LIST_SIZE) -> DataFrame:
     """For stored rows with distinct `fingerprint`s: each row as `entry`, with a list `near` of others in the radius.
 
     An entry may have several lists. Together they name each of its neighbours exactly once, and an entry
@@ -83,7 +83,7 @@ def within_radius(entries: DataFrame, radius: int = 3, list_size: int = LIST_SIZ
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     tables = entries.select(F.struct(*entries.columns).alias("entry"), F.posexplode(keys).alias("table", "key"))
     buckets = tables.groupBy("table", "key").count().where(F.col("count") > 1)
-    shared = materialize(
+    shared = scratch.save(
         tables.join(buckets.hint("rebalance"), ["table", "key"]).withColumn("lists", F.ceil(F.col("count") / list_size))
     )
 
@@ -105,10 +105,11 @@ def within_radius(entries: DataFrame, radius: int = 3, list_size: int = LIST_SIZ
 
 def count_neighbours(fingerprints: DataFrame, radius: int = 3, list_size: int = LIST_SIZE) -> DataFrame:
     """Add to a stored result of `simhash` `n_near`, the number of other documents within the radius."""
-    distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    scratch = Scratch(fingerprints.sparkSession)
+    distinct = scratch.save(fingerprints.groupBy("fingerprint").agg(F.count("*").alias("copies")))
     copies_near = F.aggregate("near", F.lit(0).cast("long"), lambda total, other: total + other["copies"])
     counts = (
-        within_radius(distinct, radius, list_size)
+        within_radius(distinct, scratch, radius, list_size)
         .select("entry.fingerprint", copies_near.alias("copies"))
         .unionByName(distinct)
         .groupBy("fingerprint")
@@ -128,7 +129,7 @@ def near_duplicate_classes(fingerprints: DataFrame, radius: int = 3, list_size:
         while True:
             own = F.col("entry.class_id")
             touching, found = scratch.save_and_measure(
-                within_radius(classes, radius, list_size)
+                within_radius(classes, scratch, radius, list_size)
                 .groupBy(own.alias("source"))
                 .agg(F.min(F.array_min(F.array_remove("near.class_id", own))).alias("target"))
                 .where(F.col("target").isNotNull()),
