@@ -24,16 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crowdtape.llm.batches import (
-    SLICE_BYTES,
-    hash_strings,
-    item_sums,
-    offsets_of,
-    places,
-    scramble,
-    split_words,
-    text_slices,
-)
+from crowdtape.llm.batches import hash_strings, item_sums, offsets_of, places, scramble, split_words, text_slices
 from crowdtape.scratch import Scratch, materialize
 from crowdtape.session import shuffle_tasks
 
@@ -47,6 +38,8 @@ LEVEL_COUNTS = np.concatenate([[0], np.sqrt(LEVEL_FLOORS[:-1] * (LEVEL_FLOORS[1:
 # and one count in 16 comes out a level too high.
 FIRST_LEVEL_PROBES = 6
 HIGHER_LEVEL_PROBES = 4
+# The n-grams of this much text are merged before they are shuffled.
+CHUNK_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -64,7 +57,7 @@ class BloomModel:
     filter_bytes: int
 
 
-def train(docs: DataFrame, order: int = 2, shard_ngrams: int = 2**21) -> BloomModel:
+def train(docs: DataFrame, order: int = 2, shard_ngrams: int = 2**19) -> BloomModel:
     """Count the n-grams of every whole `text`, and store them in a filter that is sized to hold them all.
 
     A text's tokens are its words, with A-Z in lower case, and one end mark; a null or empty text has only
@@ -81,7 +74,7 @@ def train(docs: DataFrame, order: int = 2, shard_ngrams: int = 2**21) -> BloomMo
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some_texts in text_slices(batch["text"]):
+            for some_texts in text_slices(batch["text"], CHUNK_BYTES):
                 tokens, offsets = _tokenise(some_texts)
                 keys, counts = np.unique(_ngram_keys(tokens, order)[_exists(offsets, order)], return_counts=True)
                 packed = _pack_by_shard(keys, num_shards)
@@ -89,7 +82,7 @@ def train(docs: DataFrame, order: int = 2, shard_ngrams: int = 2**21) -> BloomMo
 
     shards, size = scratch.save_and_measure(
         texts.mapInArrow(count_ngrams, "shard int, keys array<long>, counts array<long>")
-        .repartition(shuffle_tasks(docs.sparkSession), "shard")
+        .repartitionById(shuffle_tasks(docs.sparkSession), "shard")
         .groupBy("shard")
         .applyInArrow(_build_shard, "shard int, bits binary"),
         bytes=F.coalesce(F.sum(F.length("bits")), F.lit(0)),
@@ -273,8 +266,10 @@ def _log10_probabilities(levels: np.ndarray, offsets: np.ndarray, tokens_seen: i
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens = np.concatenate([_tokenise(texts)[0] for texts in text_slices(batch["text"])])
-        yield pa.record_batch(list(np.unique(tokens.view(np.int64), return_counts=True)), ["token", "count"])
+        by_slice = [np.unique(_tokenise(texts)[0], return_counts=True) for texts in text_slices(batch["text"])]
+        tokens, counts = map(np.concatenate, zip(*by_slice, strict=True))
+        repeats, distinct = pd.factorize(tokens.view(np.int64))
+        yield pa.record_batch({"token": distinct, "count": np.bincount(repeats, counts).astype(np.int64)})
 
 
 def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,7 +309,7 @@ def _score_at_shards(docs: DataFrame, model: BloomModel, score_texts: Callable,
     """
     order, num_shards, tasks = model.order, model.num_shards, shuffle_tasks(docs.sparkSession)
     text_bytes, num_docs = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    num_chunks = 1 + ((text_bytes or 0) + 8 * num_docs) // SLICE_BYTES
+    num_chunks = 1 + ((text_bytes or 0) + 8 * num_docs) // CHUNK_BYTES
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(num_chunks))
     chunks = docs.withColumn("chunk", chunk).fillna("", "text").repartition(tasks, "chunk").groupBy("chunk")
 
