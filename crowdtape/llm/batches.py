@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Working arrays take some tens of bytes for each byte of text, so this bounds the memory of a worker.
-SLICE_BYTES = 2 * 2**20
+# Working arrays take up to a hundred bytes for each byte of text, so this bounds the memory of a worker.
+SLICE_BYTES = 2**19
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
