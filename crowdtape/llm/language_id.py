@@ -27,6 +27,9 @@ MAX_LANGUAGES = 500
 STRETCH = 32
 # The share of every language's probability that is spread evenly, so that an unseen piece favours no language.
 _EVEN_SHARE = 0.01
+# A word is scored once for all its occurrences in this much text, in lattices small enough for the processor's cache.
+_SHARED_WORDS_BYTES = 6 * 2**20
+_LATTICE_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -169,15 +172,11 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array([*models.languages, UNDETERMINED])
         for batch in batches:
-            for texts in text_slices(batch):
-                words, indexes, offsets = split_words(texts)
-                lattice = Lattice(words, models.trie)
+            for texts in text_slices(batch, _SHARED_WORDS_BYTES):
                 best, scores = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
                 if models.languages:
-                    has_letter = item_sums(lattice.has_letter[indexes], offsets)
-                    joint = np.column_stack(
-                        [item_sums(lattice.log_likelihoods(row)[indexes], offsets) for row in models.probabilities]
-                    )[has_letter] + np.log(models.priors)
+                    has_letter, likelihoods = _text_likelihoods(texts, models)
+                    joint = likelihoods[has_letter] + np.log(models.priors)
                     best[has_letter] = joint.argmax(axis=1)
                     scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
                 yield pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
@@ -194,6 +193,18 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify(docs, models).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def _text_likelihoods(texts: pa.Array, models: LanguageModels) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each text has a letter, and its log likelihood in each language: the sum over its words."""
+    words, indexes, offsets = split_words(texts)
+    has_letter, likelihoods = [], []
+    for some_words in text_slices(words, _LATTICE_BYTES):
+        lattice = Lattice(some_words, models.trie)
+        has_letter.append(lattice.has_letter)
+        likelihoods.append(np.array([lattice.log_likelihoods(row) for row in models.probabilities], np.float32))
+    by_language = [item_sums(by_word.astype(float)[indexes], offsets) for by_word in np.hstack(likelihoods)]
+    return item_sums(np.concatenate(has_letter)[indexes], offsets), np.column_stack(by_language)
+
+
 def _reestimate(word_counts: DataFrame, probabilities: np.ndarray, trie: PieceTrie) -> np.ndarray:
     """One step of expectation maximisation. At most one row for each language and piece comes back."""
 
