@@ -7,6 +7,7 @@ from crowdtape.files import listing_in_bulk
 from crowdtape.schemas import PRICE_FIELDS, PRICES
 from crowdtape.scratch import Scratch
 
+# What the first line of a file usually holds. It is skipped unread.
 HEADER = "Date,Open,High,Low,Close,Volume"
 
 _FILE_NAME = r"\A[a-z]+_us_d\.csv\z"

@@ -11,7 +11,7 @@ from crowdtape.jobs import labels
 from crowdtape.jobs.daily_sentiment import DAILY_SENTIMENT, refresh_daily_sentiment
 from crowdtape.jobs.labels import tag_posts
 from crowdtape.jobs.refresh import merge_refetches, refresh_forum
-from crowdtape.jobs.report import correlate
+from crowdtape.jobs.report import correlate, correlate_dumps
 from crowdtape.operators.classifier import BagOfWords, Classifier
 from crowdtape.operators.labelling import Scorers, every_text
 from crowdtape.operators.lexicon import LexiconScorer
@@ -192,3 +192,22 @@ def test_refetches_change_rows_and_never_leave_old_labels_on_a_new_text(forum, s
         assert_rows(rewritten, [("done", None, "good", None), ("half", "ann", "good", 4)])
         assert stored_labels(forum) == old_labels | {"done": (UP, UP, None, None)}
         assert rows_of(forum.read(LABEL_FAILURES)) == [("posts", "done", "post_text", "too_long")]
+
+
+def test_a_run_from_dumps_to_correlations_resumes_after_a_stop(store, scorers, tagger, tmp_path, fail_publishing):
+    days = {1: ("bad", 30), 2: ("flat", 20), 3: ("good", 10)}
+    common = {"subreddit": "pit", "author": "ann", "selftext": ""}
+    records = (
+        {"id": f"p{day}", "title": f"{mood} AB", "created_utc": midnight_epoch(date(2021, 3, day)), **common}
+        for day, (mood, _) in days.items()
+    )
+    bars = (f"2021-03-0{day},{day},1,1,{close},1" for day, (_, close) in days.items())
+    submissions = write_lines(tmp_path / "submissions" / "a.jsonl", *records)
+    prices = write_lines(tmp_path / "prices" / "ab_us_d.csv", "header", *bars)
+
+    fail_publishing(4)
+    with pytest.raises(InterruptedError):
+        correlate_dumps(store, submissions, prices, Selection("pit"), scorers, tagger)
+    result = correlate_dumps(store, submissions, prices, Selection("pit"), scorers, tagger)
+    assert_rows(result.dropna(), [("AB", "open", 3, 1), ("AB", "close", 3, -1)])
+    assert store.read(POSTS).count() == store.read(POST_LINKS).count() == 3
