@@ -6,11 +6,14 @@ other vector by that factor gives an unbiased estimate of the cosine, with a kno
 2024, "RaBitQ"). Only pairs whose upper bound reaches the threshold are recomputed exactly.
 
 The vectors of a label are compared in buckets, so that the work grows with their number, not with its square.
+The buckets first get only the codes and, as the other side of the estimate, a copy with four bits for each
+coordinate. Full vectors follow for the few that have a candidate.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from crowdtape.llm.tiles import compare_in_tiles, total_links
 from crowdtape.operators.partitioning import with_group_totals
 from crowdtape.scratch import Scratch, materialize
 
+# Four bits count the steps from the lowest level, which lies this many below zero.
+_MIDDLE_LEVEL = 7.5
 _ROTATIONS: dict[tuple[int, int], np.ndarray] = {}
 
 
@@ -36,8 +41,8 @@ class Search:
     """The width of the error bound in standard deviations; at 5 it rules out less than one link in a million."""
     recall: float = 0.9999
     """The chance that a pair right at the threshold shares a bucket. Closer pairs do so more surely."""
-    bucket_size: int = 2048
-    block_size: int = 1024
+    bucket_size: int = 1024
+    block_size: int = 1280
     """A task compares two blocks of about this many vectors at a time, however crowded their bucket is."""
     seed: int = 0
 
@@ -63,8 +68,11 @@ def near_duplicates(embeddings: DataFrame, search: Search = Search()) -> DataFra
             .groupBy("digest", "label", "embedding")
             .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
         )
-        members = _deal_into_buckets(distinct.drop("digest"), search, scratch)
-        links = total_links(compare_in_tiles(members, lambda left, right: _are_linked(left, right, search)), scratch)
+        coded = scratch.save(_encode(distinct.drop("digest"), search))
+        without_vectors = _deal_into_buckets(coded.drop("embedding"), search, scratch).drop("table", "buckets")
+        candidates = scratch.save(compare_in_tiles(without_vectors, partial(_may_be_linked, search)).select("node"))
+        with_vectors = _deal_into_buckets(coded.join(candidates, "node", "left_semi"), search, scratch)
+        links = total_links(compare_in_tiles(with_vectors, partial(_are_linked, search)), scratch)
 
         outcomes = distinct.select("digest", "node", "copies").join(links, "node", "left")
         component_id = F.coalesce("component", "node", "vec_id")
@@ -83,27 +91,58 @@ def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
-def quantise(units: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The packed sign codes of unit vectors, and their correction factors."""
+def quantise(units: np.ndarray, seed: int) -> pa.Table:
+    """For unit vectors: the sign `code` with its correction `factor`, and four-bit `levels` with their `step`.
+
+    A random offset before rounding down makes the levels unbiased too.
+    """
     rotated = units @ _rotation(units.shape[1], seed)
-    return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
+    steps = np.abs(rotated).max(axis=1) / _MIDDLE_LEVEL
+    offsets = np.random.default_rng([seed, 2]).random(rotated.shape[1])
+    levels = (rotated / steps[:, None] + _MIDDLE_LEVEL + offsets).astype(np.uint8)
+    columns = {
+        "code": [row.tobytes() for row in np.packbits(rotated > 0, axis=1)],
+        "factor": (np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])).astype(np.float32),
+        "levels": [row.tobytes() for row in levels[:, ::2] << 4 | levels[:, 1::2]],
+        "step": steps.astype(np.float32),
+    }
+    return pa.table(columns)
+
+
+def estimate_cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Unbiased estimates of the cosines between two results of `quantise`, from the left codes and right levels."""
+    codes = string_bytes(left["code"].combine_chunks())[0].reshape(len(left), -1)
+    signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
+    signs /= left["factor"].to_numpy()[:, None] * math.sqrt(signs.shape[1])
+    packed = string_bytes(right["levels"].combine_chunks())[0]
+    levels = np.column_stack([packed >> 4, packed & 15]).reshape(len(right), -1).astype(np.float32)
+    return signs @ ((levels - _MIDDLE_LEVEL) * right["step"].to_numpy()[:, None]).T
 
 
-def estimate_cosines(codes: np.ndarray, factors: np.ndarray, units: np.ndarray, seed: int) -> np.ndarray:
-    """Unbiased estimates of the cosine of each coded vector, by row, with each unit vector, by column."""
-    signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-    signs /= factors[:, None] * math.sqrt(signs.shape[1])
-    return signs @ (units @ _rotation(units.shape[1], seed)).astype(np.float32).T
+def _may_be_linked(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """The pairs whose estimate is no further below the threshold than that of a true link may fall."""
+    bits, squared_factors = 8 * len(left["code"][0].as_py()), left["factor"].to_numpy() ** 2
+    from_code = np.maximum(1 - squared_factors, 0) * (1 - search.threshold**2) / (bits - 1)
+    from_rounding = right["step"].to_numpy().max() ** 2 / 4
+    bounds = search.confidence * np.sqrt((from_code + from_rounding) / squared_factors)
+    return estimate_cosines(left, right) >= search.threshold - bounds[:, None]
 
 
-def error_bounds(factors: np.ndarray, code_bits: int, search: Search) -> np.ndarray:
-    """For each code, how far below the threshold the estimate of a true link may fall."""
-    variance = np.maximum(1 / factors**2 - 1, 0) * (1 - search.threshold**2) / (code_bits - 1)
-    return search.confidence * np.sqrt(variance) + code_bits * np.finfo(np.float32).eps
+def _are_linked(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """The links between two blocks of a bucket, but for those that an earlier table has brought together."""
+    possible = _may_be_linked(search, left, right)
+    rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+    cosines = _unit_vectors(left["embedding"])[rows] @ _unit_vectors(right["embedding"])[columns].T
+    confirmed = cosines >= search.threshold
+    left_buckets, right_buckets = _matrix(left["buckets"])[rows], _matrix(right["buckets"])[columns]
+    for earlier in range(left["table"][0].as_py()):
+        confirmed &= left_buckets[:, earlier, None] != right_buckets[:, earlier]
+    possible[np.ix_(rows, columns)] &= confirmed
+    return possible
 
 
-def _deal_into_buckets(distinct: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
-    """Store the codes, and put each vector into one bucket of every table of its label.
+def _encode(distinct: DataFrame, search: Search) -> DataFrame:
+    """Add the columns of `quantise`, and the vector's `buckets`, one in every table of its label.
 
     A bucket is the side on which a vector lies of `planes` random hyperplanes: as many as bring a label down
     to the bucket size, so none for a small label. There are as many tables as the recall demands.
@@ -123,38 +162,27 @@ def _deal_into_buckets(distinct: DataFrame, search: Search, scratch: Scratch) ->
             for shape in np.unique(shapes, axis=0):
                 rows = batch.filter((shapes == shape).all(axis=1))
                 units = _unit_vectors(rows["embedding"])
-                codes, factors = quantise(units, search.seed)
                 normals = np.random.default_rng([search.seed, 1]).standard_normal(shape)
                 buckets = (np.tensordot(units, normals, 1) > 0) @ (1 << np.arange(shape[2]))
-                yield (
-                    rows.append_column("code", pa.array([code.tobytes() for code in codes], pa.binary()))
-                    .append_column("factor", pa.array(factors))
-                    .append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
-                )
-
-    added = StructType.fromDDL("code binary, factor double, buckets array<long>")
-    coded = scratch.save(sized.mapInArrow(encode, StructType([*sized.schema, *added])))
-    dealt = coded.select("*", F.posexplode("buckets").alias("table", "bucket")).select(
-        F.struct("space", "table", "bucket").alias("group"), "node", "copies", "embedding", "table", *added.names
-    )
-    members = with_group_totals(dealt, "group", meets=F.ceil(F.count("*") / search.block_size))
-    return members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("meets")))
+                columns = [*rows.columns, *quantise(units, search.seed).columns, pa.array(list(buckets))]
+                yield from pa.table(columns, schema.names).to_batches()
 
+    added = StructType.fromDDL("code binary, factor float, levels binary, step float, buckets array<long>")
+    schema = StructType([*sized.schema, *added])
+    return sized.mapInArrow(encode, schema).drop("planes", "tables", "dimensions")
 
-def _are_linked(left: pa.Table, right: pa.Table, search: Search) -> np.ndarray:
-    """The links between two blocks of a bucket, but for those that an earlier table has brought together."""
-    codes = string_bytes(left["code"].combine_chunks())[0].reshape(len(left), -1)
-    factors, others = left["factor"].to_numpy(), _unit_vectors(right["embedding"])
-    floors = search.threshold - error_bounds(factors, 8 * codes.shape[1], search)
-    possible = estimate_cosines(codes, factors, others, search.seed) >= floors[:, None]
 
-    rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
-    confirmed = _unit_vectors(left["embedding"])[rows] @ others[columns].T >= search.threshold
-    left_buckets, right_buckets = _matrix(left["buckets"])[rows], _matrix(right["buckets"])[columns]
-    for earlier in range(left["table"][0].as_py()):
-        confirmed &= left_buckets[:, earlier, None] != right_buckets[:, earlier]
-    possible[np.ix_(rows, columns)] &= confirmed
-    return possible
+def _deal_into_buckets(coded: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+    """Each row once for each of its buckets, as a member for `compare_in_tiles`."""
+    dealt = (
+        coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
+        .withColumn("group", F.struct("space.*", "table", "bucket"))
+        .drop("space", "bucket")
+    )
+    # Few buckets need more than one block. Once their list is stored, Spark knows whether it can broadcast it.
+    blocks = dealt.groupBy("group").agg(F.ceil(F.count("*") / search.block_size).alias("meets"))
+    members = dealt.join(scratch.save(blocks.where(F.col("meets") > 1)), "group", "left").fillna(1, "meets")
+    return members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("meets")))
 
 
 def _rotation(dimensions: int, seed: int) -> np.ndarray:

@@ -88,12 +88,13 @@ def test_estimates_are_unbiased_and_links_stay_within_the_bound():
     chance, search = np.random.default_rng(3), Search()
     bases = np.array([np.linalg.qr(chance.normal(size=(100, 2)))[0] for _ in range(2000)])
     units, partners = bases[:, :, 0], bases @ [0.98, math.sqrt(1 - 0.98**2)]
-    codes, factors = embedding_duplicates.quantise(units, seed=0)
-    estimates = embedding_duplicates.estimate_cosines(codes, factors, partners, seed=0)
-    possible = estimates >= 0.98 - embedding_duplicates.error_bounds(factors, 128, search)[:, None]
-    assert codes.shape == (2000, 16)
-    assert abs(estimates.diagonal().mean() - 0.98) < 0.001
-    assert (possible == np.eye(2000, dtype=bool)).all()
+    estimates = []
+    for seed in range(10):
+        left, right = (embedding_duplicates.quantise(side, seed) for side in (units, partners))
+        estimates.append(embedding_duplicates.estimate_cosines(left, right).diagonal())
+        assert {len(code) for code in left["code"].to_pylist()} == {16}
+        assert (embedding_duplicates._may_be_linked(search, left, right) == np.eye(2000, dtype=bool)).all()
+    assert abs(np.mean(estimates) - 0.98) < 0.001
 
 
 def test_embeddings_with_a_crowd_a_chain_and_unusable_vectors(spark):
