@@ -36,7 +36,8 @@ class Recipe:
     """The words of the mix, as a share of the words of the corpus."""
     max_repeats: int = 3
     block_words: int = 2048
-    shard_blocks: int = 65_536
+    shard_words: int = 2**27
+    """Rounded down to whole blocks. Where a tiny source makes the blocks shrink, a shard holds more of them."""
     seed: int = 0
 
 
@@ -134,12 +135,13 @@ def block_quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
     num_sources, total, smallest = wanted.agg(F.count("*"), F.sum("target"), F.min("target")).first()
     block_words = max(1, min(recipe.block_words, int((smallest or 0) / _MIN_BLOCKS_PER_SOURCE)))
     num_blocks = round(round(total or 0) / block_words)
-    last_shard = max(math.ceil(num_blocks / recipe.shard_blocks) - 1, 0)
+    shard_blocks = max(1, recipe.shard_words // block_words)
+    last_shard = max(math.ceil(num_blocks / shard_blocks) - 1, 0)
 
     share, slack = F.col("target") / (total or 1), num_sources / 2 + 1
     bids = (
         wanted.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_shard))))
-        .withColumn("dealt", F.least((F.col("shard") + 1) * recipe.shard_blocks, F.lit(num_blocks)))
+        .withColumn("dealt", F.least((F.col("shard") + 1) * shard_blocks, F.lit(num_blocks)))
         .withColumn("certain", F.greatest(F.floor(share * (F.col("dealt") - slack) + 0.5), F.lit(0)))
         .withColumn("contested", F.col("dealt") - F.sum("certain").over(Window.partitionBy("shard")))
         .withColumn("held", F.explode(F.sequence("certain", F.floor(share * (F.col("dealt") + slack) + 0.5))))

@@ -21,10 +21,18 @@ def test_every_shard_gets_the_blocks_that_the_highest_quotients_give_it(spark):
         held[winner] += 1
         expected[block // 37, winner] += 1
     sources = frame(spark, "source_id long, target double", targets.items())
-    quotas = mixing.block_quotas(sources, Recipe(block_words=10, shard_blocks=37))
+    quotas = mixing.block_quotas(sources, Recipe(block_words=10, shard_words=370))
     assert_rows(quotas.select("shard", "source_id", "blocks"), [(*key, blocks) for key, blocks in expected.items()])
 
 
+def test_a_tiny_source_does_not_multiply_the_shards_of_a_huge_mix(spark):
+    targets = {1: 9e11, 2: 4e11, 3: 12.0}
+    quotas = mixing.block_quotas(frame(spark, "source_id long, target double", targets.items()), Recipe()).toPandas()
+    words = quotas.end_word - quotas.first_word
+    assert words.groupby(quotas.source_id).sum().to_dict() == targets
+    assert set(words.groupby(quotas.shard).sum().iloc[:-1]) == {Recipe().shard_words}
+
+
 def test_the_excess_is_reshared_until_no_target_is_too_high(spark):
     sources = frame(spark, "source string, source_size long", [("Z", 10), ("a", 90), ("é", 500), (None, 600)])
     # Z overflows at once. The 1170 words left would give "a" 292, so it overflows too, and 900 are left.
@@ -40,7 +48,7 @@ def test_a_mix_of_odd_documents_with_a_hot_source(spark):
     rows = [(id, source, "word\t" * chance.randrange(1, 60)) for id, source in enumerate(sources)]
     rows += [(900, "void", None), (901, "void", " "), (902, "hot", "long " * 5000), (903, "a", "no\xa0break")]
     docs = frame(spark, DOCUMENTS, rows + rows[:2]).withColumns(dict.fromkeys(["size", "shard", "key"], F.lit("extra")))
-    recipe = Recipe(shard_blocks=2000)
+    recipe = Recipe(shard_words=2000)
     plan = mixing.plan_mix(docs, recipe)
     taken = plan.documents.toPandas()
 
