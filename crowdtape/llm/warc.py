@@ -48,6 +48,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_HEADER_END = re.compile(_BLANK_LINE + b"|" + _VERSION_LINE.pattern)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAX_HEADER_BYTES = 2**20
 _INFLATE_STEP = 2**14
@@ -197,8 +198,9 @@ def _parse_record(data: bytes | memoryview, position: int) -> tuple[dict, int]:
     version = _VERSION_LINE.match(data, position)
     if not version:
         raise DamagedRecord("no version line")
-    blank_line = re.compile(_BLANK_LINE).search(data, position, position + _MAX_HEADER_BYTES)
-    if not blank_line or _VERSION_LINE.search(data, version.end(), blank_line.start()):
+    # Stopping at the next version line keeps a run of broken headers from being searched again for each of them.
+    blank_line = _HEADER_END.search(data, position + 1, position + _MAX_HEADER_BYTES)
+    if not blank_line or blank_line[0] != _BLANK_LINE:
         raise DamagedRecord("unfinished header")
     header = _parse_fields(bytes(data[version.end() : blank_line.start()]))
     block_bytes = _content_length(header)

@@ -7,6 +7,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 from itertools import accumulate, pairwise
 
 import pytest
@@ -89,6 +90,12 @@ def test_random_damage_loses_no_untouched_record(pack):
         assert [row["offset"] for row in rows] + [len(data)] == [0, *accumulate(row["length"] for row in rows)]
 
 
+def test_a_long_run_of_broken_headers_is_searched_once():
+    started = time.process_time()
+    assert outline(b"WARC/1.1\r\n" * 100_000 + record(1)) == ["unfinished header", 1]
+    assert time.process_time() - started < 5
+
+
 def test_gaps_are_rows_with_their_file_and_bytes(spark, tmp_path):
     member = gzip.compress(record(1))
     (tmp_path / "cut.warc.gz").write_bytes(member + member[:50])
