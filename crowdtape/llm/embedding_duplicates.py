@@ -8,6 +8,9 @@ other vector by that factor gives an unbiased estimate of the cosine, with a kno
 The vectors of a label are compared in buckets, so that the work grows with their number, not with its square.
 The buckets first get only the codes and, as the other side of the estimate, a copy with four bits for each
 coordinate. Full vectors follow for the few that have a candidate.
+
+No bucket can break up a crowd of near copies. But angles obey the triangle inequality, so the vectors within half
+the allowed angle of its centre are all linked. This core is counted, and compared only with the vectors outside it.
 """
 
 import math
@@ -24,11 +27,16 @@ from pyspark.sql.types import StructType
 
 from crowdtape.llm.batches import string_bytes
 from crowdtape.llm.tiles import compare_in_tiles, total_links
+from crowdtape.operators.ordering import first_per_group
 from crowdtape.operators.partitioning import with_group_totals
 from crowdtape.scratch import Scratch, materialize
 
 # Four bits count the steps from the lowest level, which lies this many below zero.
 _MIDDLE_LEVEL = 7.5
+# A bucket of more blocks than this is a crowd, and its centre is the median of this many members.
+_CROWD_BLOCKS = 4
+_CENTRE_VOTERS = 31
+_NO_CORE = -1
 _ROTATIONS: dict[tuple[int, int], np.ndarray] = {}
 
 
@@ -68,11 +76,16 @@ def near_duplicates(embeddings: DataFrame, search: Search = Search()) -> DataFra
             .groupBy("digest", "label", "embedding")
             .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
         )
-        coded = scratch.save(_encode(distinct.drop("digest"), search))
+        coded = _mark_cores(scratch.save(_encode(distinct.drop("digest"), search)), search, scratch)
         without_vectors = _deal_into_buckets(coded.drop("embedding"), search, scratch).drop("table", "buckets")
         candidates = scratch.save(compare_in_tiles(without_vectors, partial(_may_be_linked, search)).select("node"))
         with_vectors = _deal_into_buckets(coded.join(candidates, "node", "left_semi"), search, scratch)
-        links = total_links(compare_in_tiles(with_vectors, partial(_are_linked, search)), scratch)
+        compared = compare_in_tiles(with_vectors, partial(_are_linked, search))
+
+        in_cores = coded.where(F.col("core") != _NO_CORE).select("node", "copies", "core")
+        cores = with_group_totals(in_cores, "core", core_copies=F.sum("copies"), reached=F.min("node"))
+        counted = cores.select("node", (F.col("core_copies") - F.col("copies")).alias("links"), "reached")
+        links = total_links(compared.unionByName(counted), scratch)
 
         outcomes = distinct.select("digest", "node", "copies").join(links, "node", "left")
         component_id = F.coalesce("component", "node", "vec_id")
@@ -119,7 +132,7 @@ def estimate_cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
     return signs @ ((levels - _MIDDLE_LEVEL) * right["step"].to_numpy()[:, None]).T
 
 
-def _may_be_linked(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
+def _within_bound(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
     """The pairs whose estimate is no further below the threshold than that of a true link may fall."""
     bits, squared_factors = 8 * len(left["code"][0].as_py()), left["factor"].to_numpy() ** 2
     from_code = np.maximum(1 - squared_factors, 0) * (1 - search.threshold**2) / (bits - 1)
@@ -128,6 +141,13 @@ def _may_be_linked(search: Search, left: pa.Table, right: pa.Table) -> np.ndarra
     return estimate_cosines(left, right) >= search.threshold - bounds[:, None]
 
 
+def _may_be_linked(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """The pairs that need exact recomputation. Those inside one core are known to be links without it."""
+    possible, cores = _within_bound(search, left, right), left["core"].to_numpy()
+    possible[cores != _NO_CORE] &= cores[cores != _NO_CORE, None] != right["core"].to_numpy()
+    return possible
+
+
 def _are_linked(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
     """The links between two blocks of a bucket, but for those that an earlier table has brought together."""
     possible = _may_be_linked(search, left, right)
@@ -172,17 +192,88 @@ def _encode(distinct: DataFrame, search: Search) -> DataFrame:
     return sized.mapInArrow(encode, schema).drop("planes", "tables", "dimensions")
 
 
-def _deal_into_buckets(coded: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
-    """Each row once for each of its buckets, as a member for `compare_in_tiles`."""
-    dealt = (
+def _mark_cores(coded: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+    """Add `core`, a number that the vectors close to the centre of the same crowd share.
+
+    A crowd shows in every table, and a hyperplane may cut a piece off it. So each vector names its largest
+    bucket, and each of those buckets goes with the one that most of its members name.
+    """
+    dealt = _once_per_bucket(coded)
+    crowds, found = scratch.save_and_measure(
+        dealt.groupBy("group")
+        .agg(F.count("*").alias("members"))
+        .where(F.col("members") > _CROWD_BLOCKS * search.block_size)
+        .withColumn("crowd", F.monotonically_increasing_id()),
+        crowds=F.count("*"),
+    )
+    if not found["crowds"]:
+        return coded.withColumn("core", F.lit(_NO_CORE).cast("long"))
+
+    def median(voters: pa.Table) -> pa.Table:
+        return pa.table({"core": voters["core"][:1], "centre": [np.median(_unit_vectors(voters["embedding"]), axis=0)]})
+
+    # The margin covers rounding errors.
+    min_cosine = math.cos(math.acos(search.threshold) / 2) + 1e-12
+
+    @F.arrow_udf("boolean")
+    def is_central(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+        lengths, central = embeddings.value_lengths().to_numpy(), np.zeros(len(embeddings), bool)
+        for length in np.unique(lengths):
+            rows = lengths == length
+            units, medians = _unit_vectors(embeddings.filter(rows)), _matrix(centres.filter(rows))
+            central[rows] = (units * medians).sum(axis=1) > min_cosine * np.linalg.norm(medians, axis=1)
+        return pa.array(central)
+
+    in_crowds = dealt.join(crowds, "group")
+    named = scratch.save(in_crowds.groupBy("node").agg(F.max_by("crowd", F.struct("members", "group")).alias("named")))
+    merged = scratch.save(in_crowds.join(named, "node").groupBy("crowd").agg(F.mode("named", True).alias("core")))
+    members = scratch.save(
+        named.join(merged, F.col("named") == F.col("crowd")).join(coded, "node").select("node", "core", "embedding")
+    )
+    centres = scratch.save(
+        first_per_group(members, ["core"], [F.xxhash64("node")], _CENTRE_VOTERS)
+        .groupBy("core")
+        .applyInArrow(median, "core long, centre array<double>")
+    )
+    central = members.join(centres, "core").where(is_central("embedding", "centre")).select("node", "core")
+    return scratch.save(coded.join(central, "node", "left").fillna(_NO_CORE, "core"))
+
+
+def _once_per_bucket(coded: DataFrame) -> DataFrame:
+    """Each row once for each `table`, with the `group` that names its bucket there."""
+    return (
         coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
         .withColumn("group", F.struct("space.*", "table", "bucket"))
         .drop("space", "bucket")
     )
+
+
+def _deal_into_buckets(coded: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+    """The members for `compare_in_tiles`. A large bucket's largest core gets blocks that don't meet each other."""
+    dealt = _once_per_bucket(coded)
+    largest_core = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core")))
+    core_members = F.coalesce("largest.count", F.lit(0))
     # Few buckets need more than one block. Once their list is stored, Spark knows whether it can broadcast it.
-    blocks = dealt.groupBy("group").agg(F.ceil(F.count("*") / search.block_size).alias("meets"))
-    members = dealt.join(scratch.save(blocks.where(F.col("meets") > 1)), "group", "left").fillna(1, "meets")
-    return members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("meets")))
+    layouts = scratch.save(
+        dealt.groupBy("group", "core")
+        .count()
+        .groupBy("group")
+        .agg(F.sum("count").alias("members"), largest_core.alias("largest"))
+        .where(F.col("members") > search.block_size)
+        .select(
+            "group",
+            F.col("largest.core").alias("largest_core"),
+            F.ceil(core_members / search.block_size).alias("core_blocks"),
+            F.ceil((F.col("members") - core_members) / search.block_size).alias("outer_blocks"),
+        )
+    )
+    in_core, draw = F.col("core") == F.col("largest_core"), F.xxhash64("node")
+    outer_blocks, core_blocks = F.coalesce("outer_blocks", F.lit(1)), F.col("core_blocks")
+    return dealt.join(layouts, "group", "left").select(
+        *dealt.columns,
+        F.when(in_core, outer_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, outer_blocks)).alias("block"),
+        F.when(in_core, outer_blocks).otherwise(outer_blocks + F.coalesce(core_blocks, F.lit(0))).alias("meets"),
+    )
 
 
 def _rotation(dimensions: int, seed: int) -> np.ndarray:

@@ -93,7 +93,7 @@ def test_estimates_are_unbiased_and_links_stay_within_the_bound():
         left, right = (embedding_duplicates.quantise(side, seed) for side in (units, partners))
         estimates.append(embedding_duplicates.estimate_cosines(left, right).diagonal())
         assert {len(code) for code in left["code"].to_pylist()} == {16}
-        assert (embedding_duplicates._may_be_linked(search, left, right) == np.eye(2000, dtype=bool)).all()
+        assert (embedding_duplicates._within_bound(search, left, right) == np.eye(2000, dtype=bool)).all()
     assert abs(np.mean(estimates) - 0.98) < 0.001
 
 
@@ -123,5 +123,39 @@ def test_embeddings_with_a_crowd_a_chain_and_unusable_vectors(spark):
     assert_rows(found, [(id, links, smallest, id == smallest) for id, smallest, links in expected])
 
 
+def test_crowds_of_embeddings_with_cores_and_fringes(spark):
+    chance, vectors = np.random.default_rng(6), []
+    for dimensions in (24, 40):
+        centre = chance.normal(size=dimensions)
+        for middle in (centre, centre + 0.15 * chance.normal(size=dimensions)):
+            spreads = [0.03] * 60 + [*chance.uniform(0.08, 0.25, 20)]
+            vectors += [middle + spread * chance.normal(size=dimensions) for spread in spreads]
+    vectors += vectors[:3]
+    units = [vector / np.linalg.norm(vector) for vector in vectors]
+    expected = classes_by_brute_force(
+        range(len(units)), lambda a, b: len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.98
+    )
+    embeddings = frame(spark, EMBEDDINGS, [(id, 1, vector.tolist()) for id, vector in enumerate(vectors)])
+    found = embedding_duplicates.near_duplicates(embeddings, Search(bucket_size=1, block_size=10, recall=1 - 1e-8))
+    assert_rows(found, [(id, links, smallest, id == smallest) for id, smallest, links in expected])
+
+
+def test_near_copies_that_are_a_third_of_all_embeddings_are_counted_without_comparing_them(spark, monkeypatch):
+    chance, crowd = np.random.default_rng(7), 8000
+    near_copies = chance.normal(size=32) + 0.02 * chance.normal(size=(crowd, 32))
+    vectors = np.vstack([near_copies, chance.normal(size=(2 * crowd, 32))])
+    blocks_met = []
+
+    def watched(members, are_linked):
+        blocks_met.append(members.where(F.col("node") < crowd).agg(F.max("meets")).first()[0] or 0)
+        return compare_in_tiles(members, are_linked)
+
+    monkeypatch.setattr(embedding_duplicates, "compare_in_tiles", watched)
+    embeddings = frame(spark, EMBEDDINGS, [(id, 1, vector) for id, vector in enumerate(vectors.tolist())])
+    found = embedding_duplicates.near_duplicates(embeddings).where(F.col("n_links") > 0)
+    assert_rows(found, [(id, crowd - 1, 0, id == 0) for id in range(crowd)])
+    assert max(blocks_met) <= 1
+
+
 def test_no_embeddings(spark):
     assert embedding_duplicates.near_duplicates(frame(spark, EMBEDDINGS, [])).collect() == []
