@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from crowdtape.llm import jaccard_join, language_id, mixing, secret_scan, sentence_pieces
 from crowdtape.scratch import Scratch
-from crowdtape.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -93,4 +92,11 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+    session = (
+        SparkSession.builder.appName("corpus pipeline")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+    run(session, arguments.tables).write.parquet(arguments.output)
