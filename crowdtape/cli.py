@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdtape import settings
 from crowdtape.functions.dates import Period
 from crowdtape.jobs import ingest, labels, report
-from crowdtape.jobs.daily_sentiment import refresh_daily_sentiment
-from crowdtape.jobs.refresh import merge_refetches, refresh_forum
+from crowdtape.jobs.ingest import merge_refetches, refresh_forum
+from crowdtape.jobs.report import refresh_daily_sentiment
 from crowdtape.operators import integrity
 from crowdtape.operators.correlation import METHODS
 from crowdtape.operators.idioms import IdiomScorer
@@ -24,12 +24,10 @@ from crowdtape.operators.tagging import Tagger
 from crowdtape.operators.transformer import OnnxTransformer
 from crowdtape.plans import catalog
 from crowdtape.schemas import COHORTS, COMMENT_LINKS, POST_LABELS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, STOCKS
-from crowdtape.session import build_session
-from crowdtape.sources.database import Database
-from crowdtape.sources.dumps import stream_dump
+from crowdtape.sources.raw_files import stream_dump
 from crowdtape.sources.scorers import load_scorers
 from crowdtape.sources.store import Store
-from crowdtape.sources.tables import TableFolder
+from crowdtape.sources.tables import Database, TableFolder
 from crowdtape.streaming.refresh import follow_dumps
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -42,7 +40,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("crowdtape").setLevel(logging.INFO)
-    result = args.run(spark or build_session(), args)
+    spark = spark or (
+        SparkSession.builder.appName("crowdtape")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+    result = args.run(spark, args)
     if result is not None and args.save_to:
         result.write.parquet(args.save_to)
     elif result is not None:

@@ -1,5 +1,10 @@
-"""Correlation and least squares from centred co-moments, which Spark aggregates in one pass."""
+"""Column expressions for statistics.
 
+Correlation and least squares come from centred co-moments, which Spark aggregates in one pass. Tail
+probabilities are computed in the JVM by the Commons Math library that ships with Spark.
+"""
+
+import math
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, WindowSpec
@@ -76,3 +81,30 @@ def regress_out(matrix: Column, regressors: Column) -> Column:
         return F.when(has_variance_left(m, k), rows)
 
     return F.aggregate(regressors, matrix.cast("array<array<double>>"), eliminate)
+
+
+def _special(function: str, *arguments: Column) -> Column:
+    class_name, method = f"org.apache.commons.math3.special.{function}".rsplit(".", 1)
+    doubles = [argument.cast("double") for argument in arguments]
+    all_present = sum(doubles[1:], doubles[0]).isNotNull()
+    return F.when(all_present, F.reflect(F.lit(class_name), F.lit(method), *doubles).cast("double"))
+
+
+def f_upper_tail(statistic: Column, df1: Column, df2: Column) -> Column:
+    """P(F > statistic) in the F distribution."""
+    return _special("Beta.regularizedBeta", df2 / (df2 + df1 * statistic), df2 / 2, df1 / 2)
+
+
+def t_two_sided(statistic: Column, df: Column) -> Column:
+    """P(|T| > |statistic|) in Student's t distribution."""
+    return f_upper_tail(statistic * statistic, F.lit(1), df)
+
+
+def chi2_upper_tail(statistic: Column, df: Column) -> Column:
+    """P(X > statistic) in the chi-squared distribution."""
+    return _special("Gamma.regularizedGammaQ", df / 2, statistic / 2)
+
+
+def normal_two_sided(z: Column) -> Column:
+    """P(|Z| > |z|) in the standard normal distribution."""
+    return _special("Erf.erfc", F.abs(z) / math.sqrt(2))

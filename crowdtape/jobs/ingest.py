@@ -1,4 +1,7 @@
-"""Loading posts, comments and prices into a store. What can't be loaded is kept with the reason."""
+"""Loading posts, comments and prices into a store, and bringing it up to date with new dumps and later fetches.
+
+What can't be loaded is kept with the reason.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,11 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtape.jobs.labels import label_forum, record_failures
 from crowdtape.operators import records, threads
-from crowdtape.operators.records import Selection
+from crowdtape.operators.labelling import Scorers, attempts
+from crowdtape.operators.partitioning import first_per_group
+from crowdtape.operators.records import DELETED_AUTHOR, Selection
 from crowdtape.schemas import (
+    COMMENT_TEXTS,
     COMMENTS,
     POST_LINKS,
+    POST_TEXTS,
     POSTS,
     PRICE_FIELDS,
     PRICES,
@@ -20,10 +28,11 @@ from crowdtape.schemas import (
     REJECTED_RECORDS,
     STOCKS,
     Table,
+    label_columns,
 )
 from crowdtape.session import concurrently
-from crowdtape.sources import price_files
-from crowdtape.sources.dumps import read_dump
+from crowdtape.sources import raw_files
+from crowdtape.sources.raw_files import read_dump
 from crowdtape.sources.store import Store, Transaction
 from crowdtape.sources.tables import TableSource, check_schemas
 
@@ -71,9 +80,9 @@ def ingest_prices(store: Store, price_folder: str) -> DataFrame:
     bar that the files don't have. Bars that shared no folder with a new one stay where they were.
     """
     with store.transaction() as change:
-        lines = price_files.read_price_lines(store.spark, price_folder, change.scratch)
-        change.append_missing(REJECTED_PRICE_LINES, price_files.rejected_lines(lines))
-        new = price_files.latest_bars(lines)
+        lines = raw_files.read_price_lines(store.spark, price_folder, change.scratch)
+        change.append_missing(REJECTED_PRICE_LINES, raw_files.rejected_lines(lines))
+        new = raw_files.latest_bars(lines)
         return change.merge(PRICES, new, lambda stored: _merge_bars(stored, new))
 
 
@@ -98,3 +107,56 @@ def _merge_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
     both = packed(stored, "old").join(packed(new, "new"), list(PRICES.key), "full")
     return both.withColumn("bar", F.coalesce("new", "old")).select(*PRICES.key, "bar.*", action.alias("action"))
+
+
+def refresh_forum(
+    store: Store, submissions_folder: str, comments_folder: str, selection: Selection, scorers: Scorers
+) -> None:
+    """Bring a store, which may be new, up to date with two folders of dump files.
+
+    Each stage is published whole and finds its work in the tables, so after a stop the same call finishes
+    the run.
+    """
+    ingest_posts(store, submissions_folder, selection)
+    ingest_comments(store, comments_folder)
+    label_forum(store, scorers)
+
+
+def merge_refetches(store: Store, submissions_folder: str, comments_folder: str, scorers: Scorers) -> None:
+    """Carry edits, deleted accounts and new comment counts from the dumps into the stored rows.
+
+    The latest fetch of an id is taken to be newer than the store, and its non-null values replace the stored
+    ones. A changed text is labelled anew, or loses its labels if that fails. No row is added or removed. Texts
+    and labels of both tables are published together, and a second run finds nothing to change.
+    """
+    submissions = read_dump(store.spark, submissions_folder, RAW_SUBMISSIONS).select(
+        "id", "retrieved_utc", "author", "title", F.col("selftext").alias("post_text"), "num_comments"
+    )
+    comments = read_dump(store.spark, comments_folder, RAW_COMMENTS).select("id", "retrieved_utc", "author", "body")
+    with store.transaction() as change:
+        _merge_latest(change, POSTS, POST_TEXTS, submissions, scorers)
+        _merge_latest(change, COMMENTS, COMMENT_TEXTS, comments, scorers)
+
+
+def _merge_latest(
+    change: Transaction, table: Table, texts: Sequence[str], fetches: DataFrame, scorers: Scorers
+) -> None:
+    """Only the rows that differ are labelled, and only the folders that hold one are rewritten."""
+    fields = [name for name in fetches.columns if name not in ("id", "retrieved_utc")]
+    latest = first_per_group(fetches.dropna(subset="id"), ["id"], [F.desc_nulls_last("retrieved_utc")], 1)
+    values = {name: F.coalesce(f"fetched.{name}", name) for name in fields}
+    values["author"] = F.when(F.col("fetched.author") == DELETED_AUTHOR, None).otherwise(values["author"])
+    is_edited = {text: ~F.col(text).eqNullSafe(F.col("stored")[text]) for text in texts}
+    still_valid = {name: F.when(~is_edited[text], F.col(name)) for text in texts for name in label_columns(text)}
+    changed = (
+        change.read(table)
+        .withColumn("stored", F.struct(*fields))
+        .join(latest.select("id", F.struct(*fields).alias("fetched")), "id")
+        .withColumns(values)
+        .where(F.struct(*fields) != F.col("stored"))
+        .withColumns(still_valid)
+    )
+    labelled = change.scratch.save(scorers.label(changed, is_edited).drop("stored", "fetched"))
+    new_rows = labelled.select(*table.columns)
+    change.merge(table, new_rows, lambda stored: stored.join(new_rows, "id", "left_anti").unionByName(new_rows))
+    record_failures(change, table, attempts(labelled, texts))

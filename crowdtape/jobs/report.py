@@ -1,4 +1,7 @@
-"""Running the studies on stored tables and publishing their results."""
+"""Running the studies on stored tables and publishing their results.
+
+The stored table of daily sentiment also follows late changes to old posts and links.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -9,17 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape import settings
-from crowdtape.functions.dates import Period
+from crowdtape.functions.dates import Period, created_date
 from crowdtape.jobs.ingest import ingest_posts, ingest_prices
 from crowdtape.jobs.labels import label_pending_posts, tag_posts
 from crowdtape.operators import signals
 from crowdtape.operators.labelling import Scorers
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
-from crowdtape.schemas import POST_LINKS, POSTS, PRICES, Partition
+from crowdtape.schemas import (
+    DATE,
+    DOUBLE,
+    POST_LABELS,
+    POST_LINKS,
+    POSTS,
+    PRICES,
+    STRING,
+    Partition,
+    Table,
+    by_day,
+    columns,
+)
 from crowdtape.scratch import Scratch
 from crowdtape.session import concurrently
-from crowdtape.sources.price_files import read_price_files
+from crowdtape.sources.raw_files import read_price_files
 from crowdtape.sources.store import Snapshot, Store
 from crowdtape.sources.tables import TableSource
 from crowdtape.studies import cohort_sentiment, community_size, sentiment_and_price
@@ -42,6 +57,13 @@ MAIN_COLUMNS = {
 
 log = logging.getLogger(__name__)
 
+DAILY_SENTIMENT = Table(
+    "daily_sentiment",
+    columns(symbol=STRING, created_date=DATE, score_column=STRING, score=DOUBLE),
+    key=("symbol", "created_date", "score_column"),
+    partition=by_day("created_date"),
+)
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -233,3 +255,37 @@ def _study_inputs(
 
 def _read_prices(source: TableSource, price_folder: str | None) -> DataFrame:
     return read_price_files(source.spark, price_folder) if price_folder else source.read(PRICES)
+
+
+def refresh_daily_sentiment(store: Store) -> None:
+    """Build the daily table, or recompute just the days whose posts or links changed since the last run.
+
+    The changed days come from comparing two versions of the store, so it doesn't matter which jobs made
+    the changes or how many ran in between.
+    """
+    with store.transaction() as change:
+        posts, links = change.read(POSTS), change.read(POST_LINKS)
+        built_from = change.progress.get(DAILY_SENTIMENT.name)
+        if built_from is None:
+            change.replace(DAILY_SENTIMENT, _daily_sentiment(posts, links))
+        else:
+            days = change.scratch.save(_changed_days(store.snapshot(built_from), change))
+            fresh = _daily_sentiment(posts.select("*", created_date()).join(days, "created_date", "left_semi"), links)
+            change.merge(
+                DAILY_SENTIMENT,
+                days,
+                lambda stored: stored.join(days, "created_date", "left_anti").unionByName(fresh),
+                on=["created_date"],
+            )
+        change.progress[DAILY_SENTIMENT.name] = change.version
+
+
+def _daily_sentiment(posts: DataFrame, links: DataFrame) -> DataFrame:
+    return signals.daily_scores_long(signals.daily_label_sums(signals.encoded_mentions(posts, links)))
+
+
+def _changed_days(before: Snapshot, after: Snapshot) -> DataFrame:
+    changed_posts = after.changes_since(before, POSTS, ["id", "author", "created_at", *POST_LABELS])
+    changed_links = after.changes_since(before, POST_LINKS, POST_LINKS.columns)
+    relinked_posts = after.read(POSTS).join(changed_links, "id", "left_semi")
+    return changed_posts.select(created_date()).union(relinked_posts.select(created_date())).dropna().distinct()

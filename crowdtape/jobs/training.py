@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape import settings
-from crowdtape.functions.labels import is_valid
+from crowdtape.functions.text import is_valid
 from crowdtape.operators import learning
 from crowdtape.operators.partitioning import spread
 from crowdtape.schemas import LEXICON, MODEL_WEIGHTS, Table

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.arrays import let, once, total
-from crowdtape.functions.labels import softmax, strongest_label
-from crowdtape.functions.text import mask_links, plain_tokens
+from crowdtape.functions.text import mask_links, plain_tokens, softmax, strongest_label
 from crowdtape.operators.vocabulary import MAX_INLINE_TOKENS, Vocabulary
 
 MAX_TOKENS = 512

@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import Period, month_start
-from crowdtape.operators.components import connected_components
-from crowdtape.operators.ordering import first_per_group
-from crowdtape.operators.page_rank import page_rank
-from crowdtape.operators.partitioning import with_group_totals
+from crowdtape.operators.graphs import connected_components, page_rank, similar_sets
+from crowdtape.operators.partitioning import first_per_group, with_group_totals
 from crowdtape.operators.signals import SYMBOL_DAY, signed
-from crowdtape.operators.similarity import similar_sets
 from crowdtape.scratch import Scratch, materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%; small communities are counted almost exactly.

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtape.functions import ranks
-from crowdtape.functions.moments import TIE_DECIMALS, CoMoments, pearson, snap_to_zero
-from crowdtape.operators.ordering import number_rows
+from crowdtape.functions.statistics import TIE_DECIMALS, CoMoments, pearson, snap_to_zero
+from crowdtape.operators.partitioning import number_rows
 from crowdtape.scratch import Scratch, materialize
 from crowdtape.session import ship_with_tasks
 

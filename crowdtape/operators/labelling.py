@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import month_start
-from crowdtape.functions.labels import LABELS, is_valid
-from crowdtape.functions.moments import snap_to_zero
-from crowdtape.functions.text import mask_links, plain_tokens
+from crowdtape.functions.statistics import snap_to_zero
+from crowdtape.functions.text import LABELS, is_valid, mask_links, plain_tokens
 from crowdtape.operators.classifier import BagOfWords, Classifier
 from crowdtape.operators.lexicon import LexiconScorer
 from crowdtape.operators.partitioning import spread

@@ -6,8 +6,7 @@ Both need one pass over the texts, in which each task counts its own tokens befo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.functions.labels import LABELS, is_valid
-from crowdtape.functions.text import lower_each, mask_links, plain_tokens, words
+from crowdtape.functions.text import LABELS, is_valid, lower_each, mask_links, plain_tokens, words
 from crowdtape.operators.classifier import BagOfWords, Classifier
 from crowdtape.scratch import Scratch
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.arrays import let, once, total
-from crowdtape.functions.labels import strongest_label
-from crowdtape.functions.moments import ZERO_TOLERANCE
-from crowdtape.functions.text import is_all_caps, lower_each, words
+from crowdtape.functions.statistics import ZERO_TOLERANCE
+from crowdtape.functions.text import is_all_caps, lower_each, strongest_label, words
 from crowdtape.operators.vocabulary import MAX_INLINE_TOKENS, Vocabulary
 
 # The empirical weights of the published rules.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdtape import settings
 from crowdtape.functions.dates import SECONDS_PER_DAY, Period, created_date, from_epoch
 from crowdtape.functions.text import after_prefix
-from crowdtape.operators.ordering import first_per_group
+from crowdtape.operators.partitioning import first_per_group
 from crowdtape.schemas import COMMENT_LABELS, MAX_ID_LENGTH, POST_LABELS, Table
 
 # How the forum marks the id of a post and of a comment, and an account that is gone.

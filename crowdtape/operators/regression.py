@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape.functions.arrays import once
-from crowdtape.functions.moments import has_variance_left, regress_out, snap_to_zero
+from crowdtape.functions.statistics import has_variance_left, regress_out, snap_to_zero
 
 _MAX_NEWTON_PASSES = 100
 # Newton's method doubles the correct digits with each step, so one this small leaves about its square.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import created_date
-from crowdtape.functions.labels import is_complete, is_valid, label_score
+from crowdtape.functions.text import is_complete, is_valid, label_score
 from crowdtape.schemas import POST_LABELS, label_columns
 
 SYMBOL_DAY = ["symbol", "created_date"]

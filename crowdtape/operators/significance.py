@@ -1,20 +1,83 @@
-"""Granger causality tests (Granger 1969) for every series of a table."""
+"""Tests of significance for every group of a table: whether two samples differ, and Granger (1969) causality.
+
+For the two-sample tests, `sample` is 1 or 2 for the rows of the first and the second sample. Rows with any other
+`sample` or a null value belong to neither, but still give their group a result.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crowdtape.functions.arrays import let, once
-from crowdtape.functions.distributions import chi2_upper_tail, f_upper_tail
-from crowdtape.functions.moments import has_variance_left, regress_out, snap_to_zero
+from crowdtape.functions.statistics import (
+    TIE_DECIMALS,
+    chi2_upper_tail,
+    f_upper_tail,
+    has_variance_left,
+    normal_two_sided,
+    regress_out,
+    snap_to_zero,
+    t_two_sided,
+)
 from crowdtape.operators.partitioning import look_ahead
 from crowdtape.operators.regression import covariance_matrices
 
 STATISTICS = ("f_stat", "f_p", "chi2", "chi2_p", "lr", "lr_p")
 
 
+def t_test(rows: DataFrame, keys: Sequence[str], value: str, sample: Column) -> DataFrame:
+    """Student's two-sided test with equal variances; null if a sample is empty or both are constant."""
+    summaries = []
+    for number in (1, 2):
+        values = F.when(sample == number, F.col(value))
+        summaries += [
+            F.count(values).alias(f"n{number}"),
+            snap_to_zero(F.avg(values)).alias(f"mean{number}"),
+            F.var_pop(values).alias(f"variance{number}"),
+            (F.min(values) < F.max(values)).alias(f"varies{number}"),
+        ]
+    n1, n2 = F.col("n1"), F.col("n2")
+    df = n1 + n2 - 2
+    pooled_variance = (n1 * F.col("variance1") + n2 * F.col("variance2")) / df
+    t_stat = (F.col("mean1") - F.col("mean2")) / F.sqrt(pooled_variance * (1 / n1 + 1 / n2))
+    is_defined = (n1 > 0) & (n2 > 0) & (F.col("varies1") | F.col("varies2"))
+    return (
+        rows.groupBy(*keys)
+        .agg(*summaries)
+        .select(*keys, n1, n2, "mean1", "mean2", F.when(is_defined, snap_to_zero(t_stat)).alias("t_stat"))
+        .withColumn("p_value", t_two_sided(F.col("t_stat"), df))
+        .withColumn("p_value", snap_to_zero(F.col("p_value")))
+    )
+
+
+def rank_sum_test(rows: DataFrame, keys: Sequence[str], value: str, sample: Column) -> DataFrame:
+    """Wilcoxon's two-sided rank-sum test, without tie or continuity correction; null if a sample is empty.
+
+    Ranks come from a running total over the distinct rounded values, not over the rows. Scores between
+    -1 and 1 have at most two million of those, however large the group.
+    """
+    first, second = F.col("first"), F.col("second")
+    counts = rows.groupBy(*keys, F.round(value, TIE_DECIMALS).alias("level")).agg(
+        F.count(F.when(sample == 1, F.col(value))).alias("first"),
+        F.count(F.when(sample == 2, F.col(value))).alias("second"),
+    )
+    up_to_level = F.sum(first + second).over(Window.partitionBy(*keys).orderBy("level"))
+    totals = (
+        counts.withColumn("mid_rank", up_to_level - (first + second - 1) / 2)
+        .groupBy(*keys)
+        .agg(F.sum(first).alias("n1"), F.sum(second).alias("n2"), F.sum(first * F.col("mid_rank")).alias("total"))
+    )
+    n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
+    z = F.try_divide(F.col("rank_sum") - n1 * (n1 + n2 + 1) / 2, F.sqrt(n1 * n2 * (n1 + n2 + 1) / 12))
+    return (
+        totals.select(*keys, "n1", "n2", F.when((n1 > 0) & (n2 > 0), F.col("total")).alias("rank_sum"))
+        .withColumn("z", z)
+        .withColumn("p_value", normal_two_sided(F.col("z")))
+    )
+
+
 def granger_tests(
     rows: DataFrame,
     keys: Sequence[str],

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import month_start
-from crowdtape.functions.labels import label_score
+from crowdtape.functions.text import label_score
 from crowdtape.operators.records import first_fetches, id_fits, thread_post_id
 
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY of the rows.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import created_date
 from crowdtape.jobs import ingest
-from crowdtape.jobs.refresh import merge_refetches, refresh_forum
+from crowdtape.jobs.ingest import merge_refetches, refresh_forum
 from crowdtape.operators import integrity, records, threads
-from crowdtape.operators.ordering import number_rows
+from crowdtape.operators.partitioning import number_rows
 from crowdtape.operators.records import Selection
 from crowdtape.schemas import (
     COMMENT_LABELS,
@@ -23,7 +23,7 @@ from crowdtape.schemas import (
     Table,
     label_columns,
 )
-from crowdtape.sources.archive import restored_dump
+from crowdtape.sources.raw_files import restored_dump
 from crowdtape.sources.scorers import load_scorers
 from crowdtape.sources.store import Snapshot, Store
 from crowdtape.sources.tables import TableFolder, check_schemas

@@ -10,8 +10,7 @@ from crowdtape.jobs import labels, training
 from crowdtape.operators import labelling
 from crowdtape.operators.idioms import IdiomScorer
 from crowdtape.operators.lexicon import LexiconScorer
-from crowdtape.operators.ordering import number_rows
-from crowdtape.operators.partitioning import spread
+from crowdtape.operators.partitioning import number_rows, spread
 from crowdtape.schemas import (
     CHAT_MESSAGES,
     CLASS_NAMES,
@@ -27,7 +26,7 @@ from crowdtape.schemas import (
     Table,
     label_columns,
 )
-from crowdtape.sources.archive import restored_class_file
+from crowdtape.sources.raw_files import restored_class_file
 from crowdtape.sources.scorers import load_classifier, load_scorers, load_transformer
 from crowdtape.sources.store import Store
 from crowdtape.sources.tables import TableFolder

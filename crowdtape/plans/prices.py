@@ -7,7 +7,7 @@ from crowdtape import settings
 from crowdtape.jobs.ingest import ingest_prices
 from crowdtape.operators.prices import ROLLING_FIELDS, with_forward_means, with_pooled_forward_means
 from crowdtape.schemas import COHORTS, PRICE_FILES, PRICES
-from crowdtape.sources.archive import restored_price_files
+from crowdtape.sources.raw_files import restored_price_files
 from crowdtape.sources.store import Store
 from crowdtape.sources.tables import TableFolder
 

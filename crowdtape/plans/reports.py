@@ -7,7 +7,7 @@ from crowdtape.jobs import report
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COHORTS, PRICE_FILES, RAW_SUBMISSIONS, STOCKS
-from crowdtape.sources.archive import restored_dump, restored_price_files
+from crowdtape.sources.raw_files import restored_dump, restored_price_files
 from crowdtape.sources.scorers import load_scorers
 from crowdtape.sources.store import Store
 from crowdtape.sources.tables import TableFolder

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdtape import settings
-from crowdtape.jobs.daily_sentiment import DAILY_SENTIMENT, refresh_daily_sentiment
 from crowdtape.jobs.labels import label_pending_posts, tag_posts
+from crowdtape.jobs.report import DAILY_SENTIMENT, refresh_daily_sentiment
 from crowdtape.operators import signals
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COHORTS, POST_LINKS, POSTS, STOCKS

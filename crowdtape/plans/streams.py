@@ -12,13 +12,12 @@ from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.plans.collection import labelled_items
 from crowdtape.schemas import COMMENTS, POST_LINKS, POSTS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, STOCKS, Table
-from crowdtape.sources.archive import Replay
-from crowdtape.sources.dumps import stream_dump
+from crowdtape.sources.raw_files import Replay, stream_dump
 from crowdtape.sources.scorers import load_classifier, load_scorers
 from crowdtape.sources.store import Store
 from crowdtape.sources.tables import TableFolder
-from crowdtape.streaming import attention, refresh, threads
-from crowdtape.streaming.prices import SETTLED_MEANS, settle_forward_means
+from crowdtape.streaming import live_tables, refresh
+from crowdtape.streaming.live_tables import SETTLED_MEANS, settle_forward_means
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +37,8 @@ def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
     store, tagger, classifier = Store.temporary(tables), Tagger(stocks), load_classifier(tables)
     replay, dumps = _replay_dumps(tables, RAW_SUBMISSIONS)
-    replay.feed(lambda: attention.track_daily_sentiment(*dumps, store, settings.FORUM, tagger, classifier))
-    return store.read(attention.LIVE_SENTIMENT).drop("score_sum")
+    replay.feed(lambda: live_tables.track_daily_sentiment(*dumps, store, settings.FORUM, tagger, classifier))
+    return store.read(live_tables.LIVE_SENTIMENT).drop("score_sum")
 
 
 def stream_comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +47,8 @@ def stream_comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
     store, tagger = Store.temporary(tables), Tagger(stocks)
     replay, dumps = _replay_dumps(tables, RAW_COMMENTS)
-    replay.feed(lambda: attention.track_comment_mentions(*dumps, store, tagger))
-    return store.read(attention.HOURLY_MENTIONS)
+    replay.feed(lambda: live_tables.track_comment_mentions(*dumps, store, tagger))
+    return store.read(live_tables.HOURLY_MENTIONS)
 
 
 def stream_thread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,8 @@ def stream_thread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     store = Store.temporary(tables)
     replay, dumps = _replay_dumps(tables, RAW_SUBMISSIONS, RAW_COMMENTS)
-    replay.feed(lambda: threads.track_thread_activity(*dumps, store, settings.FORUM))
-    return store.read(threads.THREAD_ACTIVITY)
+    replay.feed(lambda: live_tables.track_thread_activity(*dumps, store, settings.FORUM))
+    return store.read(live_tables.THREAD_ACTIVITY)
 
 
 def stream_post_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +68,8 @@ def stream_post_share(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(tables)
     replay = Replay({POSTS.name: posts}, F.hash("id"), "parquet")
     arriving = spark.readStream.schema(POSTS.schema).parquet(replay.inbox(POSTS.name), recursiveFileLookup=True)
-    replay.feed(lambda: attention.track_post_shares(arriving, links, store))
-    return store.read(attention.LIVE_SHARES)
+    replay.feed(lambda: live_tables.track_post_shares(arriving, links, store))
+    return store.read(live_tables.LIVE_SHARES)
 
 
 def stream_forward_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtape.operators import community, threads, trees
+from crowdtape.operators import community, graphs, threads
 from crowdtape.operators.records import first_fetches
 from crowdtape.schemas import COMMENTS, POSTS, RAW_COMMENTS
 
@@ -24,13 +24,13 @@ def approx_comment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dumped comment's post, top-level comment and depth, from the reply links alone."""
     raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
-    return trees.thread_roots(first_fetches(raw_comments))
+    return graphs.thread_roots(first_fetches(raw_comments))
 
 
 def reply_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much discussion each dumped comment set off."""
     raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
-    return trees.subtree_sizes(first_fetches(raw_comments))
+    return graphs.subtree_sizes(first_fetches(raw_comments))
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Spark sessions and what jobs need from them."""
+"""What jobs need from their Spark session."""
 
 import sys
 import tempfile
@@ -14,19 +14,6 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SPARK_DEFAULT_PARTITIONS = 200
 
 
-def build_session(app_name: str = "crowdtape") -> SparkSession:
-    """A session in UTC with adaptive execution. Master and sizes come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach and outlives them.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape.files import FileSystem
-from crowdtape.functions.labels import LABELS
+from crowdtape.functions.text import LABELS
 from crowdtape.operators.classifier import BagOfWords, Classifier, TextModel
 from crowdtape.operators.labelling import Scorers
 from crowdtape.operators.lexicon import LexiconScorer

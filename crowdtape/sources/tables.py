@@ -1,8 +1,9 @@
-"""Tables kept as Parquet files, and what all sources of tables have in common."""
+"""Sources of tables: a folder of Parquet files, or an existing SQL database that is read in parallel over JDBC."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +47,49 @@ def check_schemas(source: TableSource, tables: Sequence[Table]) -> None:
     found = concurrently(source.spark, *(partial(source.stored_schema, table) for table in tables))
     for table, schema in zip(tables, found):
         table.check(schema)
+
+
+@dataclass(frozen=True)
+class Database:
+    """A database at a JDBC `url`, whose connector jar is on Spark's class path.
+
+    `properties` are connection properties such as the user. `table_names` gives the database's name of
+    each table that is called differently there. A table is read over at most `connections` connections.
+    """
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    connections: int = 16
+
+    def read(self, table: Table) -> DataFrame:
+        return self._scan(self._name(table), self._key_ranges(table)).select(*table.columns)
+
+    def stored_schema(self, table: Table) -> StructType:
+        return self._scan(self._name(table)).schema
+
+    def _name(self, table: Table) -> str:
+        return self.table_names.get(table.name, table.name)
+
+    def _scan(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)
+
+    def _key_ranges(self, table: Table) -> list[str] | None:
+        """Conditions that split a table into equal parts. Its keys are text, which Spark can't split."""
+        key = table.key[0]
+        tiles = (
+            f"SELECT {key}, NTILE({self.connections}) OVER (ORDER BY {key}) AS tile "
+            f"FROM {self._name(table)} WHERE {key} IS NOT NULL"
+        )
+        tile_ends = self._scan(f"(SELECT tile, MAX({key}) AS last_key FROM ({tiles}) t GROUP BY tile) ends")
+        last_keys = dict.fromkeys(last_key for _, last_key in sorted(tile_ends.collect())[:-1])
+        bounds = ["'" + last_key.replace("'", "''") + "'" for last_key in last_keys]
+        if not bounds:
+            return None
+        return [
+            f"{key} IS NULL OR {key} <= {bounds[0]}",
+            *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(bounds)),
+            f"{key} > {bounds[-1]}",
+        ]

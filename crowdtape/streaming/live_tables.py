@@ -1,17 +1,24 @@
-"""Live tables of sentiment and attention per symbol. A late record counts in its own day or hour."""
+"""Tables that streams keep current.
+
+- Sentiment and attention per symbol. A late record counts in its own day or hour.
+- Each post's first day of discussion, whether the post or its comments arrive first.
+- Forward means of daily bars, each emitted as soon as the bars that it needs are in.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtape.functions.dates import created_date, from_epoch, hour_start, is_valid_epoch
-from crowdtape.functions.labels import label_score
+from crowdtape import settings
+from crowdtape.functions.dates import SECONDS_PER_DAY, created_date, from_epoch, hour_start, is_valid_epoch
+from crowdtape.functions.text import label_score
 from crowdtape.operators import signals
 from crowdtape.operators.classifier import Classifier
-from crowdtape.operators.records import in_forum, known_author
+from crowdtape.operators.prices import ROLLING_FIELDS, reach_of, symbol_history, with_forward_means
+from crowdtape.operators.records import in_forum, known_author, thread_post_id
 from crowdtape.operators.signals import SYMBOL_DAY
 from crowdtape.operators.tagging import Tagger
-from crowdtape.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, Table, by_day, by_id_range, columns
+from crowdtape.schemas import BIGINT, DATE, DOUBLE, PRICES, STRING, TIMESTAMP, Table, by_day, by_id_range, columns
 from crowdtape.sources.store import Store, Transaction
 from crowdtape.streaming.batches import accumulate, first_arrivals, start, with_tallies
 
@@ -61,6 +68,28 @@ HOURLY_AUTHORS = Table(
     partition=by_day("hour_start"),
 )
 
+THREAD_ACTIVITY = Table(
+    "thread_activity",
+    columns(id=STRING, early_comments=BIGINT, early_authors=BIGINT, first_reply_seconds=DOUBLE),
+    key=("id",),
+    partition=by_id_range("id"),
+)
+EARLY_AUTHORS = Table("thread_early_authors", columns(id=STRING, author=STRING), ("id", "author"), by_id_range("id"))
+# Every post that has arrived. One that isn't followed has no time, so that its comments don't wait for it.
+ARRIVED_POSTS = Table("thread_posts", columns(id=STRING, posted_utc=DOUBLE), ("id",), by_id_range("id"))
+# The comments whose post has not arrived yet, by the post's id.
+ORPHANS = Table("thread_orphans", columns(id=STRING, author=STRING, created_utc=DOUBLE), partition=by_id_range("id"))
+
+_RECORD_KEY = ("is_post", "id")
+
+SETTLED_MEANS = Table(
+    "settled_forward_means",
+    columns(symbol=STRING, trade_date=DATE, settled_on=DATE, **dict.fromkeys(ROLLING_FIELDS, DOUBLE)),
+    key=PRICES.key,
+)
+# The job's whole state: the last few bars of each symbol.
+UNSETTLED_BARS = Table("unsettled_bars", PRICES.schema, key=PRICES.key)
+
 
 def track_daily_sentiment(
     submissions: DataFrame, store: Store, forum: str, tagger: Tagger, classifier: Classifier, every: str | None = None
@@ -149,3 +178,68 @@ def track_post_shares(posts: DataFrame, links: DataFrame, store: Store, every: s
 
     dated = posts.where(F.isnotnull("created_at")).select("id", "author", created_date())
     return start(LIVE_SHARES.name, dated, store, apply_batch, every)
+
+
+def track_thread_activity(
+    submissions: DataFrame,
+    comments: DataFrame,
+    store: Store,
+    forum: str,
+    within_seconds: float = SECONDS_PER_DAY,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep `THREAD_ACTIVITY` current from two streams of dumped records, however far apart they arrive."""
+    posted_utc = F.when(in_forum(forum) & is_valid_epoch("created_utc"), F.col("created_utc")).alias("posted_utc")
+    records = submissions.select(F.lit(True).alias("is_post"), "id", "retrieved_utc", posted_utc).unionByName(
+        comments.withColumns({"is_post": F.lit(False), "post_id": thread_post_id()}).select(
+            "is_post", "id", "retrieved_utc", "post_id", known_author(), "created_utc"
+        ),
+        allowMissingColumns=True,
+    )
+
+    def apply_batch(change: Transaction, batch: DataFrame) -> None:
+        new = change.scratch.save(first_arrivals(batch, _RECORD_KEY))
+        posts = change.append(ARRIVED_POSTS, new.where(F.col("is_post")).select(*ARRIVED_POSTS.columns))
+        replies = new.select(F.col("post_id").alias("id"), "author", "created_utc").dropna(subset=["id", "created_utc"])
+
+        delay = F.col("created_utc") - F.col("posted_utc")
+        early = _match(change, posts, replies).where((delay >= 0) & (delay < within_seconds))
+        newcomers = change.append_missing(EARLY_AUTHORS, early.select("id", "author").dropna().distinct())
+        accumulate(
+            change,
+            THREAD_ACTIVITY,
+            posts.dropna().select("id"),
+            early.groupBy("id").agg(F.count("*").alias("early_comments"), F.min(delay).alias("first_reply_seconds")),
+            newcomers.groupBy("id").agg(F.count("*").alias("early_authors")),
+            early_comments=F.zeroifnull(F.sum("early_comments")),
+            early_authors=F.zeroifnull(F.sum("early_authors")),
+            first_reply_seconds=F.min("first_reply_seconds"),
+        )
+
+    tallied = with_tallies(records.dropna(subset="id"), _RECORD_KEY)
+    return start(THREAD_ACTIVITY.name, tallied, store, apply_batch, every)
+
+
+def _match(change: Transaction, posts: DataFrame, replies: DataFrame) -> DataFrame:
+    """The comments that meet their post in this batch, with its time. The other new ones become orphans."""
+    their_posts = change.matching(ARRIVED_POSTS, replies.select("id").distinct()).withColumn("has_post", F.lit(True))
+    adopted = change.matching(ORPHANS, posts.select("id")).join(posts, "id").withColumn("has_post", F.lit(True))
+    matched = change.scratch.save(replies.join(their_posts.hint("rebalance"), "id", "left").unionByName(adopted))
+    orphaned = matched.where(F.isnull("has_post")).select(*ORPHANS.columns)
+    change.merge(ORPHANS, posts, lambda held: held.join(posts, "id", "left_anti").unionByName(orphaned), on=["id"])
+    return matched.dropna(subset="posted_utc")
+
+
+def settle_forward_means(
+    bars: DataFrame, store: Store, window: int = settings.SHORT_WINDOW, every: str | None = None
+) -> StreamingQuery:
+    """Append to `SETTLED_MEANS` from a stream in which each symbol's bars arrive once, in order of date."""
+
+    def apply_batch(change: Transaction, batch: DataFrame) -> None:
+        recent = with_forward_means(batch.unionByName(change.read(UNSETTLED_BARS)), window)
+        settled_on = F.lead("trade_date", reach_of(window)).over(symbol_history())
+        recent = change.scratch.save(recent.withColumn("settled_on", settled_on))
+        change.append(SETTLED_MEANS, recent.where(F.isnotnull("settled_on")).select(*SETTLED_MEANS.columns))
+        change.replace(UNSETTLED_BARS, recent.where(F.isnull("settled_on")).select(*UNSETTLED_BARS.columns))
+
+    return start(SETTLED_MEANS.name, bars, store, apply_batch, every)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtape import settings
-from crowdtape.functions.moments import snap_to_zero
+from crowdtape.functions.statistics import snap_to_zero
 from crowdtape.operators.signals import SYMBOL_DAY, daily_scores, daily_scores_long
-from crowdtape.operators.two_sample import rank_sum_test, t_test
+from crowdtape.operators.significance import rank_sum_test, t_test
 from crowdtape.schemas import POST_LABELS
 
 SUCCESSFUL, UNSUCCESSFUL = "successful", "unsuccessful"

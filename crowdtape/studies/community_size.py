@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crowdtape import settings
 from crowdtape.operators.correlation import correlation_matrix, weighted_correlation_matrix
-from crowdtape.operators.ordering import exact_median
+from crowdtape.operators.partitioning import exact_median
 from crowdtape.operators.prices import (
     ROLLING_FIELDS,
     ROLLING_PRICES,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape import settings
-from crowdtape.functions.labels import is_complete, label_score
-from crowdtape.functions.moments import TIE_DECIMALS
+from crowdtape.functions.statistics import TIE_DECIMALS
+from crowdtape.functions.text import is_complete, label_score
 from crowdtape.operators.prices import beside_own_bars, with_forward_return
 from crowdtape.operators.regression import LogisticModel, fit_logistic, least_squares
 from crowdtape.operators.signals import SYMBOL_DAY, daily_totals, mentions, with_share

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from crowdtape import settings
 from crowdtape.functions.dates import Period, created_date
-from crowdtape.functions.labels import is_complete, label_score
-from crowdtape.functions.moments import pearson
+from crowdtape.functions.statistics import pearson
+from crowdtape.functions.text import is_complete, label_score
 from crowdtape.operators.correlation import correlation_matrix
-from crowdtape.operators.granger import STATISTICS, granger_tests
-from crowdtape.operators.ordering import number_rows
+from crowdtape.operators.partitioning import number_rows
 from crowdtape.operators.prices import (
     ROLLING_FIELDS,
     beside_next_bar,
@@ -30,6 +29,7 @@ from crowdtape.operators.prices import (
     with_pooled_forward_means,
 )
 from crowdtape.operators.signals import SYMBOL_DAY, daily_basket_scores, daily_scores, daily_scores_long, pooled_score
+from crowdtape.operators.significance import STATISTICS, granger_tests
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENT_LABELS, COMMENT_TEXTS, PRICE_FIELDS
 from crowdtape.scratch import materialize

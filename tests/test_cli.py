@@ -4,6 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtape.cli import main
 from crowdtape.functions.dates import midnight_epoch
@@ -47,7 +48,8 @@ def test_from_files_to_a_correlation(spark, tmp_path, lexicon, weights, capsys):
     main(["sql", *store, "SELECT concat(id, ':', symbol) FROM comments_stocks_xref"], spark)
 
     matrix = spark.read.parquet(str(tmp_path / "matrix"))
-    assert_rows(matrix.where("x = 'score' AND y = 'close'").select("symbol", "n", "corr"), [("AB", 3, 1)])
+    score_and_close = matrix.where((F.col("x") == "score") & (F.col("y") == "close"))
+    assert_rows(score_and_close.select("symbol", "n", "corr"), [("AB", 3, 1)])
     assert {row.violations for row in spark.read.parquet(str(tmp_path / "audit")).collect()} == {0}
     assert "c:AB" in capsys.readouterr().out
 

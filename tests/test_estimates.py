@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import Period
 from crowdtape.operators import community
@@ -33,10 +34,10 @@ def test_community_size(spark, data_dir):
 
 def test_sketches_of_a_large_community_stay_small_and_answer_any_range(spark):
     # Three months of 100,000 authors, each sharing half of them with the next.
-    comments = spark.range(300_000).selectExpr(
-        "'p' AS parent_id",
-        "string(id DIV 3 + id % 3 * 50000) AS author",
-        "make_timestamp_ntz(2021, id % 3 + 1, 1, 0, 0, 0) AS created_at",
+    comments = spark.range(300_000).select(
+        F.lit("p").alias("parent_id"),
+        (F.floor(F.col("id") / 3) + F.col("id") % 3 * 50000).cast("string").alias("author"),
+        F.make_date(F.lit(2021), F.col("id") % 3 + 1, F.lit(1)).cast("timestamp_ntz").alias("created_at"),
     )
     posts = comments.limit(0).withColumnRenamed("parent_id", "id")
     sketches = community.monthly_sketches(posts, comments, frame(spark, "id string, symbol string", [("p", "A")]))

@@ -6,11 +6,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from crowdtape.operators import community, trees
-from crowdtape.operators.components import connected_components
-from crowdtape.operators.page_rank import page_rank
-from crowdtape.operators.similarity import similar_sets
+from crowdtape.operators import community, graphs
+from crowdtape.operators.graphs import connected_components, page_rank, similar_sets
 from crowdtape.plans.threads import author_influence
 from crowdtape.plans.threads_sql import AUTHOR_VOTES
 from tests.support import assert_rows, fetch, frame, rows_of
@@ -38,13 +37,13 @@ def test_a_long_chain_with_a_crowded_top_beside_a_loop(spark):
     loop = [(f"loop{k}", f"t1_loop{(k + 1) % 4}") for k in range(6)]
     comments = frame(spark, REPLIES, chain + crowd + loop)
     assert_rows(
-        trees.thread_roots(comments),
+        graphs.thread_roots(comments),
         [(str(k), "rooted", "post", "0", k + 1) for k in range(depth)]
         + [(id, "rooted", "post", "0", 2) for id, _ in crowd]
         + [(id, "loop", None, None, None) for id, _ in loop],
     )
     assert_rows(
-        trees.subtree_sizes(comments),
+        graphs.subtree_sizes(comments),
         [("0", 201, depth + 199, depth - 1), (str(depth - 1), 0, 0, 0)]
         + [(str(k), 1, depth - 1 - k, depth - 1 - k) for k in range(1, depth - 1)]
         + [(id, 0, 0, 0) for id, _ in crowd],
@@ -53,13 +52,13 @@ def test_a_long_chain_with_a_crowded_top_beside_a_loop(spark):
 
 def test_nothing_but_a_loop(spark):
     comments = frame(spark, REPLIES, [("a", "t1_b"), ("b", "t1_a")])
-    assert {row.status for row in trees.thread_roots(comments).collect()} == {"loop"}
-    assert trees.subtree_sizes(comments).isEmpty()
+    assert {row.status for row in graphs.thread_roots(comments).collect()} == {"loop"}
+    assert graphs.subtree_sizes(comments).isEmpty()
 
 
 def test_empty_graphs(spark):
-    assert trees.thread_roots(frame(spark, REPLIES, [])).isEmpty()
-    assert trees.subtree_sizes(frame(spark, REPLIES, [])).isEmpty()
+    assert graphs.thread_roots(frame(spark, REPLIES, [])).isEmpty()
+    assert graphs.subtree_sizes(frame(spark, REPLIES, [])).isEmpty()
     assert connected_components(frame(spark, EDGES, [])).isEmpty()
     assert page_rank(frame(spark, EDGES, [])).isEmpty()
 
@@ -108,7 +107,8 @@ def test_similar_sets_finds_every_pair_however_items_are_split(spark, max_narrow
 
 def test_an_item_that_everyone_has_makes_no_pairs(spark):
     # Listing the pairs of that item's owners would take five billion rows.
-    members = spark.range(100_000).selectExpr("id AS owner", "explode(array(-1, greatest(id, 1))) AS item")
+    items = F.array(F.lit(-1), F.greatest("id", F.lit(1)))
+    members = spark.range(100_000).select(F.col("id").alias("owner"), F.explode(items).alias("item"))
     assert rows_of(similar_sets(members, min_shared=2, one_in=20)) == [(0, 1)]
 
 

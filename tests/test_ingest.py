@@ -21,9 +21,8 @@ from crowdtape.schemas import (
     SchemaMismatch,
 )
 from crowdtape.session import preferring
-from crowdtape.sources.database import Database
-from crowdtape.sources.price_files import HEADER, read_price_files
-from crowdtape.sources.tables import TableFolder
+from crowdtape.sources.raw_files import HEADER, read_price_files
+from crowdtape.sources.tables import Database, TableFolder
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import assert_rows, rows_of, table_of, write_lines
 

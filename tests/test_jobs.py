@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import Period, midnight_epoch
 from crowdtape.jobs import labels
-from crowdtape.jobs.daily_sentiment import DAILY_SENTIMENT, refresh_daily_sentiment
+from crowdtape.jobs.ingest import merge_refetches, refresh_forum
 from crowdtape.jobs.labels import tag_posts
-from crowdtape.jobs.refresh import merge_refetches, refresh_forum
-from crowdtape.jobs.report import correlate, correlate_dumps
+from crowdtape.jobs.report import DAILY_SENTIMENT, correlate, correlate_dumps, refresh_daily_sentiment
 from crowdtape.operators.classifier import BagOfWords, Classifier
 from crowdtape.operators.labelling import Scorers, every_text
 from crowdtape.operators.lexicon import LexiconScorer
@@ -98,7 +97,7 @@ def test_tagging_appends_each_missing_link_once(forum, tagger):
 
 def test_daily_sentiment_follows_changes_and_leaves_other_days_alone(spark, forum, scorers, tagger):
     def title_scores(rows):
-        return rows_of(rows.where("score_column = 'roberta_score_title'").select("created_date", "score"))
+        return rows_of(rows.where(F.col("score_column") == "roberta_score_title").select("created_date", "score"))
 
     refresh_daily_sentiment(forum)
     before = forum.snapshot()

@@ -74,13 +74,14 @@ def test_logistic_fit_copes_with_separable_rows_and_with_none(spark):
     rows = frame(spark, "x double, up boolean", zip(x, x > 0))
     model = fit_logistic(rows, "up", ["x"])
     assert (model.intercept, model.slopes["x"]) == pytest.approx(penalised_optimum(with_constant(x), x > 0))
-    assert fit_logistic(rows.where("x > 99"), "up", ["x"]) == LogisticModel(0.0, {"x": 0.0})
+    assert fit_logistic(rows.where(F.col("x") > 99), "up", ["x"]) == LogisticModel(0.0, {"x": 0.0})
 
 
 def test_saved_success_model_gives_even_odds_at_the_critical_mass(spark, store):
     sizes = {"A": 1, "B": 2, "C": 3, "D": 300, "E": 900}
     authors = frame(spark, "symbol string, unique_authors bigint", sizes.items())
-    cohorts = authors.selectExpr("symbol", "IF(unique_authors > 9, 'successful', 'unsuccessful') AS cohort")
+    cohort = F.when(F.col("unique_authors") > 9, "successful").otherwise("unsuccessful")
+    cohorts = authors.select("symbol", cohort.alias("cohort"))
     forecast = squeeze_success(authors, authors.select("symbol"), cohorts)
     training.save_forecast(store, "success", forecast)
 
@@ -120,7 +121,7 @@ def test_held_out_labels_affect_the_report_but_no_prediction(spark, store):
     predictions = rows_of(training.distil_classifier(store, comments).drop("stored_label"))
     assert_rows(store.read("distilled_report"), [(3, 1, 1 / 3)])
 
-    relabelled = F.expr("IF(year(created_at) = 2022, 'neutral', roberta_score_body)")
+    relabelled = F.when(F.year("created_at") == 2022, "neutral").otherwise(F.col("roberta_score_body"))
     again = training.distil_classifier(store, comments.withColumn("roberta_score_body", relabelled))
     assert rows_of(again.drop("stored_label")) == predictions
     assert_rows(store.read("distilled_confusion"), [("neutral", label, 1) for _, label in examples])

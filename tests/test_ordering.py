@@ -7,8 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtape.operators.ordering import exact_median, first_per_group, number_rows
-from crowdtape.operators.partitioning import look_ahead
+from crowdtape.operators.partitioning import exact_median, first_per_group, look_ahead, number_rows
 from crowdtape.operators.prices import with_forward_means, with_pooled_forward_means
 from crowdtape.schemas import PRICES
 from crowdtape.session import preferring
@@ -22,9 +21,9 @@ def many_tasks(spark):
 
 
 def test_rows_are_numbered_across_tasks(spark):
-    rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("value"))
     assert rows_of(number_rows(rows, [F.desc("value")], "number")) == [(k, 5000 - k) for k in range(5000)]
-    assert number_rows(rows.where("value < 0"), ["value"], "number").isEmpty()
+    assert number_rows(rows.where(F.col("value") < 0), ["value"], "number").isEmpty()
 
 
 def test_median_of_even_odd_and_crowded_groups(spark):
@@ -38,7 +37,7 @@ def test_median_of_even_odd_and_crowded_groups(spark):
 
 @pytest.mark.parametrize("limit", [0, 3, 1500])
 def test_first_rows_of_each_group(spark, limit):
-    rows = spark.range(6000).selectExpr("IF(id < 2, 'small', 'hot') AS g", "id")
+    rows = spark.range(6000).select(F.when(F.col("id") < 2, "small").otherwise("hot").alias("g"), "id")
     expected = [("small", k, k + 1) for k in range(min(limit, 2))] + [("hot", k + 2, k + 1) for k in range(limit)]
     assert_rows(first_per_group(rows, ["g"], ["id"], limit), expected)
 
@@ -46,7 +45,8 @@ def test_first_rows_of_each_group(spark, limit):
 @pytest.mark.parametrize("reach", [1, 5, 14])
 def test_looking_ahead_in_pieces_changes_nothing(spark, reach):
     # The pieces grow from one row to many, so some are shorter than the reach.
-    rows = spark.range(400).selectExpr("id % 2 AS g", "id AS day", "id * id % 17 AS v")
+    day = F.col("id")
+    rows = spark.range(400).select((day % 2).alias("g"), day.alias("day"), (day * day % 17).alias("v"))
 
     def ahead(series):
         return {"ahead": F.collect_list("v").over(series.rowsBetween(0, reach))}

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtape.operators import signals, threads
 from crowdtape.operators.labelling import every_text
@@ -52,7 +53,7 @@ def test_the_studies_read_no_text_and_push_their_filters_down(spark, data_dir):
 
 def test_labelling_needs_no_shuffle_and_scores_each_text_once(data, scorers):
     labelled = scorers.label(data.read(COMMENTS), every_text(["body"]))
-    plan = plan_of(labelled.where("vader_score_body != roberta_score_body"))
+    plan = plan_of(labelled.where(F.col("vader_score_body") != F.col("roberta_score_body")))
     assert "Exchange" not in plan
     assert plan.count("regexp_extract_all") == 2
 
@@ -63,15 +64,18 @@ def test_copies_of_a_record_are_dropped_before_the_shuffle(data):
 
 
 def test_joins_on_a_hot_thread_and_a_hot_symbol_day_are_split(spark, data):
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 'x1', string(id)) AS key", "id AS number")
-    comments = rows.selectExpr("key AS parent_id", "timestamp_seconds(hash(number))::timestamp_ntz AS created_at")
-    posts = rows.selectExpr(
-        "string(number) AS id",
-        "md5(string(number)) AS author",
-        "make_timestamp_ntz(2021, 3, 1, number % 24, 0, 0) AS created_at",
-        *(f"'neutral' AS {name}" for name in signals.POST_LABELS),
+    number, post_id = F.col("number"), F.col("number").cast("string")
+    rows = spark.range(0, 90_000, 1, 8).toDF("number")
+    key = F.when(number % 3 == 0, "x1").otherwise(post_id)
+    any_time = F.timestamp_seconds(F.hash(number)).cast("timestamp_ntz")
+    comments = rows.select(key.alias("parent_id"), any_time.alias("created_at"))
+    posts = rows.select(
+        post_id.alias("id"),
+        F.md5(post_id).alias("author"),
+        F.make_timestamp_ntz(F.lit(2021), F.lit(3), F.lit(1), number % 24, F.lit(0), F.lit(0)).alias("created_at"),
+        *(F.lit("neutral").alias(name) for name in signals.POST_LABELS),
     )
-    links = rows.selectExpr("string(number) AS id", "key AS symbol")
+    links = rows.select(post_id.alias("id"), key.alias("symbol"))
     with preferring(spark, AS_IF_LARGE):
         delays = threads.comment_delays(data.read(POSTS), comments)
         panel = beside_prices(signals.mentions(posts, links), data.read(PRICES))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crowdtape import settings
 from crowdtape.functions.dates import Period
@@ -9,7 +10,7 @@ from crowdtape.jobs import report
 from crowdtape.operators import signals
 from crowdtape.plans import catalog
 from crowdtape.schemas import COHORTS, POST_LINKS, POSTS, PRICES
-from crowdtape.sources.price_files import HEADER
+from crowdtape.sources.raw_files import HEADER
 from crowdtape.sources.tables import TableFolder
 from crowdtape.studies import cohort_sentiment, community_size, sentiment_and_price
 from tests.support import assert_rows, fetch, frame, rows_of, write_lines
@@ -34,7 +35,7 @@ def test_report_publishes_the_results_of_the_single_queries(spark, data_dir, sto
 
 def test_a_basket_of_one_with_prices_from_files_equals_its_symbol(spark, data_dir, tmp_path):
     data = TableFolder(spark, data_dir)
-    bars = data.read(PRICES).where("symbol = 'ZUQ'").drop("symbol").collect()
+    bars = data.read(PRICES).where(F.col("symbol") == "ZUQ").drop("symbol").collect()
     lines = (",".join("" if value is None else str(value) for value in bar) for bar in bars)
     folder = write_lines(tmp_path / "zuq_us_d.csv", HEADER, *lines)
 

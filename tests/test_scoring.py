@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from crowdtape.functions.labels import strongest_label
-from crowdtape.functions.text import mask_links
+from crowdtape.functions.text import mask_links, strongest_label
 from crowdtape.operators.classifier import BagOfWords, Classifier
 from crowdtape.operators.idioms import IdiomScorer
 from crowdtape.operators.labelling import Scorers

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdtape.operators.correlation import correlation_matrix
-from crowdtape.operators.granger import granger_tests
-from crowdtape.operators.two_sample import rank_sum_test, t_test
+from crowdtape.operators.significance import granger_tests, rank_sum_test, t_test
 from crowdtape.plans import cohort_sentiment, cohort_sentiment_sql, sentiment_and_price
 from crowdtape.plans.prices_sql import bars
 from crowdtape.plans.sentiment_and_price_sql import panel, pooled_panel
@@ -79,7 +78,7 @@ def test_granger_worked_example(spark):
     cause = [1, 0, -1, 1, 1, 0, -1, -1, 0, 1, 0, 1, -1, 0]
     effect = [10, 12, 11, 9, 12, 14, 12, 9, 8, 10, 13, 11, 14, 10]
     rows = frame(spark, "g int, day int, mood int, price int", zip([0] * 14, range(14), cause, effect))
-    test = granger_tests(rows, ["g"], ["day"], "mood", ["price"], [2]).where("signal_is_cause").first()
+    test = granger_tests(rows, ["g"], ["day"], "mood", ["price"], [2]).where(F.col("signal_is_cause")).first()
     expected = (12, 76.185675, 1.775854e-05, 261.208029, 37.503922)
     assert (test.n, test.f_stat, test.f_p, test.chi2, test.lr) == pytest.approx(expected, rel=1e-6)
 

@@ -99,7 +99,7 @@ def test_attached_files_are_never_changed(spark, store, tmp_path):
     files = {file: file.read_bytes() for file in path.iterdir()}
     with store.transaction() as change:
         change.attach(NOTES, str(path))
-        change.merge(NOTES, notes(spark, [("a", None, None)]), lambda rows: rows.where("id != 'a'"))
+        change.merge(NOTES, notes(spark, [("a", None, None)]), lambda rows: rows.where(F.col("id") != "a"))
     assert rows_of(store.read(NOTES)) == FIRST_NOTES[1:]
     assert {file: file.read_bytes() for file in path.iterdir()} == files
 

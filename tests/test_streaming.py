@@ -13,20 +13,25 @@ from crowdtape.functions.dates import Period, midnight_epoch
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENTS, LABEL_FAILURES, POSTS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, REJECTED_RECORDS
-from crowdtape.sources.dumps import stream_dump
-from crowdtape.streaming.attention import (
+from crowdtape.sources.raw_files import stream_dump
+from crowdtape.streaming.batches import start
+from crowdtape.streaming.live_tables import (
+    ARRIVED_POSTS,
+    EARLY_AUTHORS,
     HOURLY_MENTIONS,
     LINK_COUNTS,
     LIVE_SENTIMENT,
     LIVE_SHARES,
+    ORPHANS,
+    SETTLED_MEANS,
+    THREAD_ACTIVITY,
+    settle_forward_means,
     track_comment_mentions,
     track_daily_sentiment,
     track_post_shares,
+    track_thread_activity,
 )
-from crowdtape.streaming.batches import start
-from crowdtape.streaming.prices import SETTLED_MEANS, settle_forward_means
 from crowdtape.streaming.refresh import HELD_COMMENTS, STORED_IDS, follow_dumps
-from crowdtape.streaming.threads import ARRIVED_POSTS, EARLY_AUTHORS, ORPHANS, THREAD_ACTIVITY, track_thread_activity
 from tests.support import frame, rows_of, table_of, write_lines
 
 MARCH = Period.of("2021-03-01", "2021-04-01")

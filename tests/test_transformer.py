@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
-from crowdtape.functions.labels import LABELS
+from crowdtape.functions.text import LABELS
 from crowdtape.operators.classifier import Classifier
 from crowdtape.operators.transformer import BatchModel, OnnxTransformer
 from crowdtape.plans.labels import chat_sentiment, transformer_sentiment
