@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.operators.components import connected_components
+from crowdtape.operators.graphs import connected_components
 from crowdtape.scratch import Scratch, materialize
 
 BITS = 64

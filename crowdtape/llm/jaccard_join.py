@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from crowdtape.llm.batches import hash_strings, offsets_of, places, scramble, split_words, string_bytes, text_slices
 from crowdtape.llm.tiles import compare_in_tiles, smallest_reached, total_links
-from crowdtape.operators.components import connected_components
-from crowdtape.operators.ordering import first_per_group
-from crowdtape.operators.partitioning import with_group_totals
+from crowdtape.operators.graphs import connected_components
+from crowdtape.operators.partitioning import first_per_group, with_group_totals
 from crowdtape.scratch import Scratch, materialize
 
 SKETCH_TOKENS = 128

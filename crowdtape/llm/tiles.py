@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.operators.components import connected_components
+from crowdtape.operators.graphs import connected_components
 from crowdtape.scratch import Scratch
 from crowdtape.session import shuffle_tasks
 
