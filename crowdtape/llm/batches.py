@@ -3,15 +3,65 @@
 A ragged array is a flat array with `offsets`, such that item i is `flat[offsets[i]:offsets[i + 1]]`.
 """
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 # Working arrays take up to a hundred bytes for each byte of text, so this bounds the memory of a worker.
 SLICE_BYTES = 2**19
+# A batch is held outside the executor's heap and again by its worker. Spark's own limit is 64 MiB.
+BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def text_udf(compute: Callable[[pa.Array], Any], returns: str) -> Callable[[Column | str], Column]:
+    """A column function that applies `compute` to `text_slices`. For a struct, that returns a list of the fields."""
+    _prefer_small_batches(SparkSession.active())
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    @F.arrow_udf(returns)
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (_as_arrow(compute(texts), kind) for batch in batches for texts in text_slices(batch))
+        release_memory()
+
+    return over_slices
+
+
+def map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping[str, Any]]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` for a function that yields arrays by column name. The columns that it leaves out are null."""
+    _prefer_small_batches(rows.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def as_batch(columns: Mapping[str, Any]) -> pa.RecordBatch:
+        nulls = pa.nulls(len(next(iter(columns.values()))))
+        return pa.record_batch([_as_arrow(columns.get(field.name, nulls), field.type) for field in fields], fields)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, transform(batches))
+        release_memory()
+
+    return rows.mapInArrow(over_batches, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak while it idles."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -43,6 +93,28 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def translate(strings: pa.Array, table: bytes) -> pa.Array:
+    """`bytes.translate` for each of some strings without nulls. The table must map only ASCII, and only to ASCII."""
+    data, offsets = string_bytes(strings)
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.tobytes().translate(table))
+    return pa.StringArray.from_buffers(len(strings), *buffers)
+
+
+def ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of numbers, without nulls, as a ragged array."""
+    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long lists of numbers, without nulls, as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(rows: np.ndarray) -> pa.Array:
+    """One flat list for each entry of an array's first axis."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * np.prod(rows.shape[1:]), rows.ravel())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of a ragged array whose items have these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -74,7 +146,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, the same in every process: a sum of one random number per (place, byte)."""
-    data, offsets = string_bytes(strings)
+def hash_items(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each item of a ragged array of bytes: a sum of one random number per (place, byte)."""
     return scramble(item_sums(scramble(places(offsets) << 8 | data), offsets))
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, the same in every process."""
+    return hash_items(*string_bytes(strings))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size. The setting stays, as it is read only when the caller runs the result."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
+    if isinstance(values, pa.Array):
+        return values.cast(kind)
+    if pa.types.is_struct(kind):
+        fields = [_as_arrow(column, field.type) for column, field in zip(values, kind, strict=True)]
+        return pa.StructArray.from_arrays(fields, fields=list(kind))
+    return pa.array(values, kind)
