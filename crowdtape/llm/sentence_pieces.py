@@ -1,15 +1,17 @@
 """SentencePiece byte-pair encoding and decoding, with the same results as the sentencepiece library.
 
-The library only reads the model file. Each task cuts its texts into words and lays the distinct ones
-end to end in one array of symbols. In a round every word merges its best pair, the leftmost among equals,
-all words at once; the array is then compacted, and words without a pair leave it. Nothing is shuffled.
+The library only reads the model file. Each task cuts its texts into words and lays the distinct ones end to end in
+one array of symbols. In a round every word finds its best pair and merges it wherever it occurs, from the left, all
+words at once. The array is then compacted, and words without a pair leave it. Nothing is shuffled.
+
+A word ends wherever two neighbours stand together in no piece, since no merge can ever cross there. That holds for
+merged symbols too, so a long run of letters falls apart within a few rounds, and its parts merge side by side.
 """
 
-import heapq
 import os
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,13 +21,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtape.llm.batches import offsets_of, string_bytes, text_slices
+from crowdtape.llm.batches import offsets_of, places, string_bytes, text_udf
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 _NO_MERGE = 2**30
-# A word needs one round for each merge. The rare word that is still going after these is finished on its own.
-_SHARED_ROUNDS = 48
+# Stands in place of a pair's index where a word ends.
+_WORD_END = -1
 
 
 @dataclass(frozen=True)
@@ -37,16 +39,21 @@ class Vocabulary:
     character_ids: np.ndarray
     """By code point; -1 for a character without a piece, which the last entry also stands for."""
     byte_ids: np.ndarray
+    adjacent_bytes: np.ndarray
+    """By `left << 8 | right`: whether the two bytes follow each other in some piece or character."""
     pairs: pd.Index
-    """`left << 32 | right` for any two ids whose pieces spell a third."""
+    """`left << 32 | right` for any two ids whose pieces stand side by side within a third."""
     pair_ids: np.ndarray
     pair_ranks: np.ndarray
-    """Lower ranks merge first. One more entry at the end serves the pairs that are not listed."""
+    """Lower ranks merge first, and pairs that spell no whole piece never. The last entry serves the ends of words."""
     surfaces: pa.Array
     """The bytes that each id decodes to, and then once more for an id at the start of a text."""
     is_control: np.ndarray
+    space_block: int = 0
+    """The length of the equal pieces into which a long run of spaces falls, or 0 if there is no such length."""
 
 
+@cache
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """Read a BPE model with byte fallback that leaves text as it is; by default the one in `$TOKENIZER_DIR`."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
@@ -75,39 +82,37 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     characters = {ord(piece): piece_id for piece, piece_id in pieces.items() if len(piece) == 1}
     character_ids = np.full(max(characters) + 2, -1, np.int32)
     character_ids[list(characters)] = list(characters.values())
-    merges = {
-        pieces[piece[:cut]] << 32 | pieces[piece[cut:]]: piece_id
-        for piece, piece_id in pieces.items()
-        for cut in range(1, len(piece))
-        if piece[:cut] in pieces and piece[cut:] in pieces
-    }
-    pair_ids = np.array(list(merges.values()))
+    inner_pairs = _inner_pairs(pieces)
+    pair_ids = np.array(list(inner_pairs.values()), np.int32)
     _, ranks = np.unique(np.negative(model.get_score(ids)), return_inverse=True)
-    return Vocabulary(
+    vocabulary = Vocabulary(
         pieces=pieces,
         character_ids=character_ids,
         byte_ids=np.array([byte_ids[byte] for byte in range(256)]),
-        pairs=pd.Index(list(merges)),
+        adjacent_bytes=_adjacent_bytes(pieces),
+        pairs=pd.Index(list(inner_pairs)),
         pair_ids=pair_ids,
-        pair_ranks=np.append(ranks[pair_ids], _NO_MERGE),
+        pair_ranks=np.append(np.where(pair_ids < 0, _NO_MERGE, ranks[pair_ids]), _NO_MERGE).astype(np.int32),
         surfaces=pa.array(surfaces + openings, pa.binary()),
         is_control=np.array(is_control),
     )
 
+    # Blank pieces of equal rank grow from the left, whatever follows, until the longest is complete.
+    blanks = sorted(piece for piece in pieces if len(piece) > 1 and not piece.strip(" "))
+    if len({ranks[pieces[blank]] for blank in blanks}) == 1:
+        first_id = _encode_words(pa.array([blanks[-1] * 2]), vocabulary).values[0].as_py()
+        if first_id == pieces[blanks[-1]] and not any(blanks[-1] in piece[:-1] for piece in pieces):
+            return replace(vocabulary, space_block=len(blanks[-1]))
+    return vocabulary
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids`, the pieces of the whole `text`, without begin or end ids.
 
-    A null or empty text has no ids. Every row is kept, repeated ones too; a column named `ids` is replaced.
+    A null or empty text has no ids. Every row is kept, repeated ones too, and no rows give no rows. A column
+    named `ids` is replaced.
     """
-
-    @F.arrow_udf("array<int>")
-    def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slices(batch):
-                yield _encode_texts(texts, vocabulary)
-
-    return docs.withColumn("ids", piece_ids("text"))
+    return docs.withColumn("ids", text_udf(lambda texts: _encode_texts(texts, vocabulary), "array<int>")("text"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -127,14 +132,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`encode` and then `decode`, in one visit to the Python workers."""
 
-    @F.arrow_udf("ids array<int>, decoded string")
-    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slices(batch):
-                ids = _encode_texts(texts, vocabulary)
-                yield pa.StructArray.from_arrays([ids, _decode_lists(ids, vocabulary)], ["ids", "decoded"])
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = _encode_texts(texts, vocabulary)
+        return [ids, _decode_lists(ids, vocabulary)]
 
-    both = docs.withColumn("ids", there_and_back("text"))
+    both = docs.withColumn("ids", text_udf(there_and_back, "ids array<int>, decoded string")("text"))
     return both.withColumns({"ids": both["ids"]["ids"], "decoded": both["ids"]["decoded"]})
 
 
@@ -149,14 +151,47 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _inner_pairs(pieces: dict[str, int]) -> dict[int, int]:
+    """For any two pieces that stand side by side within a third, the id that they spell, or -1."""
+    suffixes = {piece[start:] for piece in pieces for start in range(len(piece) - 1)}
+    parts = sorted({suffix[:end] for suffix in suffixes for end in range(2, len(suffix) + 1)})
+    return {
+        pieces[part[:cut]] << 32 | pieces[part[cut:]]: pieces.get(part, -1)
+        for part in parts
+        for cut in range(1, len(part))
+        if part[:cut] in pieces and part[cut:] in pieces
+    }
+
+
+def _adjacent_bytes(pieces: dict[str, int]) -> np.ndarray:
+    data, offsets = string_bytes(pa.array(list(pieces)))
+    adjacent = np.arange(2**16) & 0xC0 == 0x80
+    adjacent[_byte_pairs(data)[places(offsets)[1:] > 0]] = True
+    return adjacent
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _run_offsets(positions: np.ndarray) -> np.ndarray:
+    """Ascending positions as a ragged array of runs of consecutive ones."""
+    return np.flatnonzero(np.diff(positions, prepend=-2, append=-4) != 1)
+
+
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """The ids of each text. A word is a run of spaces with whatever follows it up to the next space."""
+    """The ids of each text."""
     spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE_MARK, " "), " ")
     data, text_offsets = string_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
-    is_space = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[1:-1] = ~vocabulary.adjacent_bytes[_byte_pairs(data)]
     is_cut[text_offsets] = True
+    if block := vocabulary.space_block:
+        later_spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[:-1])
+        runs = _run_offsets(later_spaces)
+        before = places(runs) + 1
+        # The last spaces of a run may still go to the word after it.
+        is_cut[later_spaces] = (before % block == 0) & (before + 2 * block <= np.repeat(np.diff(runs), np.diff(runs)))
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
 
@@ -172,62 +207,54 @@ def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     character_id = vocabulary.character_ids.take(code_points, mode="clip")[np.cumsum(starts_character) - 1]
     is_symbol = starts_character | (character_id < 0)
     symbols = np.where(character_id < 0, vocabulary.byte_ids[data], character_id)[is_symbol]
-    owners = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))[is_symbol]
-
-    symbols, owners = _merge_rounds(symbols, owners, vocabulary)
-    in_order = symbols[np.argsort(owners, kind="stable")].astype(np.int32)
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(words))), in_order)
-
-
-def _merge_rounds(symbols: np.ndarray, owners: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Merge until no pair remains. `owners` names each symbol's word; words come back in the order they finish."""
-    finished = [(symbols[:0], owners[:0])]
-    for _ in range(_SHARED_ROUNDS):
-        if not len(symbols):
-            break
-        starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        pairs = vocabulary.pairs.get_indexer(symbols << 32 | np.roll(symbols, -1))
-        pairs[starts - 1] = -1
-        # With the place in the low bits, a word's minimum is the leftmost of its best pairs.
-        best = np.minimum.reduceat(vocabulary.pair_ranks[pairs] << 32 | np.arange(len(symbols)), starts)
-        has_pair = best >> 32 < _NO_MERGE
-        left = best[has_pair] & 0xFFFFFFFF
-        symbols[left] = vocabulary.pair_ids[pairs[left]]
-
-        stays = np.repeat(has_pair, np.diff(starts, append=len(symbols)))
-        finished.append((symbols[~stays], owners[~stays]))
-        stays[left + 1] = False
-        symbols, owners = symbols[stays], owners[stays]
-
-    for owner, start, length in zip(*np.unique(owners, return_index=True, return_counts=True), strict=True):
-        merged = _finish_long_word(symbols[start : start + length].tolist(), vocabulary)
-        finished.append((np.array(merged), np.full(len(merged), owner)))
-    return tuple(np.concatenate(parts) for parts in zip(*finished, strict=True))
-
-
-def _finish_long_word(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
-    """The same merges in the same order, taken from a heap, so that the time is not quadratic in the length."""
-    end = len(symbols)
-    following, preceding = list(range(1, end + 1)), list(range(-1, end))
-    heap: list[tuple[int, ...]] = []
-
-    def offer(left: int) -> None:
-        if left >= 0 and (right := following[left]) < end:
-            key = symbols[left] << 32 | symbols[right]
-            if key in vocabulary.pairs:
-                pair = vocabulary.pairs.get_loc(key)
-                heapq.heappush(heap, (int(vocabulary.pair_ranks[pair]), left, right, key, pair))
-
-    for place in range(end):
-        offer(place)
-    while heap:
-        _, left, right, key, pair = heapq.heappop(heap)
-        if symbols[left] << 32 | symbols[right] == key:
-            symbols[left], symbols[right] = int(vocabulary.pair_ids[pair]), -1
-            following[left], preceding[following[right]] = following[right], left
-            offer(preceding[left])
-            offer(left)
-    return [symbol for symbol in symbols if symbol >= 0]
+    offsets = offsets_of(is_symbol)[offsets]
+    ids = _merge_rounds(symbols, offsets, vocabulary)
+    return pa.ListArray.from_arrays(offsets_of(ids >= 0)[offsets], ids[ids >= 0])
+
+
+def _merge_rounds(symbols: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Merge until no pair remains. The result has each piece in the place of its first symbol, and -1 elsewhere."""
+    ids, origins = np.full(len(symbols), -1, np.int32), np.arange(len(symbols), dtype=np.int32)
+    pairs = vocabulary.pairs.get_indexer(symbols << 32 | np.roll(symbols, -1))
+    pairs[offsets[1:] - 1] = _WORD_END
+    while len(symbols):
+        ends, ranks = np.flatnonzero(pairs == _WORD_END) + 1, vocabulary.pair_ranks[pairs]
+        lengths = np.diff(ends, prepend=0)
+        best = np.repeat(np.minimum.reduceat(ranks, ends - lengths), lengths)
+        stays = best < _NO_MERGE
+        ids[origins[~stays]] = symbols[~stays]
+
+        left = _simultaneous_merges(np.flatnonzero(stays & (ranks == best)), symbols, pairs, ends, vocabulary)
+        symbols[left], pairs[left], stays[left + 1] = vocabulary.pair_ids[pairs[left]], pairs[left + 1], False
+        is_stale = np.zeros(len(symbols), bool)
+        is_stale[left] = is_stale[left - 1] = True
+
+        kept = np.flatnonzero(stays)
+        symbols, pairs, origins = symbols[kept], pairs[kept], origins[kept]
+        stale = np.flatnonzero(is_stale[kept] & (pairs != _WORD_END))
+        pairs[stale] = vocabulary.pairs.get_indexer(symbols[stale] << 32 | symbols[stale + 1])
+    return ids
+
+
+def _simultaneous_merges(
+    best: np.ndarray, symbols: np.ndarray, pairs: np.ndarray, word_ends: np.ndarray, vocabulary: Vocabulary
+) -> np.ndarray:
+    """Of the places of each word's `best` pair, those that merging one pair at a time would take next.
+
+    Of overlapping pairs that is every other one. A merge that makes a pair as good as itself lets that pair go
+    before the rest, so it is the last of its word in this round.
+    """
+    left = best[places(_run_offsets(best)) % 2 == 0]
+    merged, rank = vocabulary.pair_ids[pairs[left]].astype(np.int64), vocabulary.pair_ranks[pairs[left]]
+    before = np.where(np.diff(left, prepend=-3) == 2, np.roll(merged, 1), symbols[left - 1])
+    after = symbols.take(left + 2, mode="clip")
+    interrupts = np.zeros(len(left), bool)
+    for side, new_pairs in ((-1, before << 32 | merged), (1, merged << 32 | after)):
+        new_ranks = vocabulary.pair_ranks[vocabulary.pairs.get_indexer(new_pairs)]
+        interrupts |= (new_ranks <= rank) & (pairs[left + side] != _WORD_END)
+    blocked_until = np.zeros(len(left) + 1, np.int64)
+    blocked_until[1:][interrupts] = word_ends[np.searchsorted(word_ends, left[interrupts], side="right")]
+    return left[left >= np.maximum.accumulate(blocked_until)[:-1]]
 
 
 def _decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:

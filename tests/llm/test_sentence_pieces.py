@@ -40,6 +40,24 @@ def test_any_batch_of_texts(vocabulary, library, texts):
     assert sentence_pieces._decode_lists(ids, vocabulary).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_repeated_units_and_runs_of_spaces_of_every_length(vocabulary, library):
+    chance = random.Random(2)
+    units = [*chance.sample(sorted(vocabulary.pieces), 1500), *"=-*#_./\\ \t\r"]
+    texts = [f"{chance.choice(units)}{unit * chance.randrange(2, 40)}{chance.choice(units)}" for unit in units]
+    texts += [before + " " * length + after for length in range(100) for before in ("", "a") for after in ("", "the")]
+    assert sentence_pieces._encode_texts(pa.array(texts), vocabulary).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("unit", [None, "a", " ", "=", "thethe", "東京"])
+def test_the_rounds_do_not_grow_with_the_length_of_a_word(vocabulary, library, monkeypatch, unit):
+    letters = [piece for piece in vocabulary.pieces if piece.isascii() and piece.isalpha() and piece.islower()]
+    word = unit * 50_000 if unit else "".join(random.Random(3).choices(letters, k=50_000))
+    choose, rounds = sentence_pieces._simultaneous_merges, []
+    monkeypatch.setattr(sentence_pieces, "_simultaneous_merges", lambda *given: rounds.append(1) or choose(*given))
+    assert sentence_pieces._encode_texts(pa.array([word]), vocabulary).to_pylist() == [library.encode(word)]
+    assert len(rounds) < 150
+
+
 def test_ids_that_no_text_encodes_to(spark, vocabulary, library):
     chance = random.Random(1)
     lists = [[1, *chance.choices([0, *range(3, 400)], k=chance.randrange(12)), 2] for _ in range(300)]
