@@ -5,8 +5,10 @@ pieces in many ways, and its probability is the sum over all of them, which the
 the lattice of its pieces. The distributions are learnt by expectation maximisation in the same lattices.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,20 +18,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtape.llm.batches import item_sums, offsets_of, places, split_words, string_bytes, text_slices
+from crowdtape.llm.batches import (
+    hash_strings,
+    item_sums,
+    map_batches,
+    offsets_of,
+    places,
+    split_words,
+    string_bytes,
+    text_slices,
+    text_udf,
+)
 from crowdtape.llm.sentence_pieces import Vocabulary, load_vocabulary
 from crowdtape.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-# The model, which every task gets, holds one number for each language and piece.
-MAX_LANGUAGES = 500
-# A longer word is scored as consecutive stretches of this many characters, whose probabilities can't underflow.
+# Probabilities are multiplied over at most this many pieces, which can't underflow, and then rescaled.
 STRETCH = 32
 # The share of every language's probability that is spread evenly, so that an unseen piece favours no language.
 _EVEN_SHARE = 0.01
-# A word is scored once for all its occurrences in this much text, in lattices small enough for the processor's cache.
-_SHARED_WORDS_BYTES = 6 * 2**20
-_LATTICE_BYTES = 2**17
+# Lattices of this many bytes of words fit into the processor's cache.
+_LATTICE_BYTES = 2**16
+# A task remembers this many likelihoods, one for each language and recent word.
+_REMEMBERED_LIKELIHOODS = 2**21
 
 
 @dataclass(frozen=True)
@@ -43,6 +56,22 @@ class PieceTrie:
     unknown: int
     """The last piece, which stands for any character that has none."""
 
+    def matches(self, characters: np.ndarray, begins_word: np.ndarray) -> list[np.ndarray]:
+        """The start, length and id of every piece within the words, from a walk that begins at all places at once."""
+        starts, nodes, length, found = np.arange(len(characters)), np.zeros(len(characters), np.int64), 0, []
+        stops = np.append(begins_word, True)
+        while len(starts) or not found:
+            nodes = self.arcs.get_indexer(nodes << 32 | characters[starts + length]) + 1
+            length += 1
+            pieces = self.pieces[nodes]
+            if length == 1:
+                pieces[pieces < 0] = self.unknown
+            fits = np.flatnonzero(pieces >= 0)
+            found.append((starts[fits], np.full(len(fits), length), pieces[fits]))
+            goes_on = (nodes > 0) & ~stops[starts + length]
+            starts, nodes = starts[goes_on], nodes[goes_on]
+        return [np.concatenate(parts) for parts in zip(*found, strict=True)]
+
 
 @dataclass(frozen=True)
 class LanguageModels:
@@ -59,62 +88,129 @@ class Lattice:
 
     Words are put in lower case, and anything but letters and marks counts as a space. A word without
     letters has no edges, and the same probability, 1, in every language.
+
+    A word is divided into stretches, and a gate is a place at which a spelling can enter one. From each gate a
+    passage of its own sums the ways to the next gates, starting at 1. A second, much smaller lattice joins the
+    gates by the logarithms of these sums. So no spelling is lost, and no word is too long.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
-        has_letter = pc.match_substring_regex(words, r"\pL")
         letters = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " "), " ")
-        spelled = pc.if_else(has_letter, pc.binary_join_element_wise("", letters, " "), "")
+        spelled = pc.if_else(pc.match_substring_regex(words, r"\pL"), pc.binary_join_element_wise("", letters, " "), "")
         characters = np.frombuffer(string_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-        lengths = pc.utf8_length(spelled).to_numpy()
-        depths = (places(offsets_of(lengths)) % STRETCH).astype(np.uint8)
-        begins_stretch = np.append(depths == 0, True)
-        stretch_of = np.cumsum(begins_stretch) - 1
-
-        # Walk the trie from every character at once.
-        starts, nodes, length, edges = np.arange(len(characters)), np.zeros(len(characters), np.int64), 0, []
-        while len(starts) or not edges:
-            nodes = trie.arcs.get_indexer(nodes << 32 | characters[starts + length]) + 1
-            length += 1
-            pieces = trie.pieces[nodes]
-            if length == 1:
-                pieces[pieces < 0] = trie.unknown
-            edges.append((starts[pieces >= 0], starts[pieces >= 0] + length, pieces[pieces >= 0]))
-            goes_on = (nodes > 0) & ~begins_stretch[starts + length]
-            starts, nodes = starts[goes_on], nodes[goes_on]
-        starts, ends, pieces = map(np.concatenate, zip(*edges, strict=True))
-        by_depth = np.argsort(depths[starts], kind="stable")
-
-        # Each stretch has one more state than characters, which shifts the states of the later ones.
-        self.has_letter = has_letter.to_numpy(zero_copy_only=False)
-        self._stretches = stretch_of[starts[by_depth]]
-        self._tails, self._heads = starts[by_depth] + self._stretches, ends[by_depth] + self._stretches
-        self._pieces = pieces[by_depth]
-        self._layers = [slice(*bounds) for bounds in pairwise(offsets_of(np.bincount(depths[starts])))]
-        first_states = np.flatnonzero(begins_stretch) + np.arange(stretch_of[-1] + 1)
-        self._first, self._last, self._num_states = first_states[:-1], first_states[1:] - 1, first_states[-1]
-        self._stretches_per_word = -(-lengths // STRETCH)
+        self.lengths = pc.utf8_length(spelled).to_numpy()
+        offsets = offsets_of(self.lengths)
+        depths = places(offsets)
+        starts, spans, pieces = trie.matches(characters, depths == 0)
+        ends = starts + spans
+        stretch_offsets = np.append(np.flatnonzero(depths % STRETCH == 0), len(characters))
+        stretch_of = np.repeat(np.arange(len(stretch_offsets) - 1), np.diff(stretch_offsets))
+        stretches = stretch_of[starts]
+
+        # The end of a word is the same place as the start of the next, so it is a gate too.
+        is_gate = np.zeros(len(characters) + 1, bool)
+        is_gate[0] = is_gate[ends[ends >= stretch_offsets[stretches + 1]]] = True
+        gates, gates_before = np.flatnonzero(is_gate[:-1]), offsets_of(is_gate)
+        is_word_end = np.append(depths == 0, True)
+
+        # An edge belongs to the passage of every gate in its stretch that doesn't lie behind it.
+        first_gates = gates_before[stretch_offsets[stretches]]
+        copies = gates_before[starts + 1] - first_gates
+        edges = np.repeat(np.arange(len(starts)), copies)
+        passages = first_gates[edges] + places(offsets_of(copies))
+        order, self._layers = _layered((depths % STRETCH).astype(np.uint8)[starts[edges]])
+        edges, passages = edges[order], passages[order]
+        reach = gates.copy()
+        np.maximum.at(reach, passages, ends[edges])
+        state_offsets = offsets_of(reach - gates + 1)
+        shifts = state_offsets[:-1] - gates
+        self._tails, self._heads = starts[edges] + shifts[passages], ends[edges] + shifts[passages]
+        self._pieces, self._entries, self._num_states = pieces[edges], state_offsets[:-1], state_offsets[-1]
+
+        # In the second lattice, each word's end comes after all gates, to keep it apart from the next word's start.
+        passage_of = np.repeat(np.arange(len(gates)), np.diff(state_offsets))
+        place_of = np.arange(self._num_states) - shifts[passage_of]
+        is_beyond = place_of >= stretch_offsets[stretch_of[gates] + 1][passage_of]
+        exits = np.flatnonzero(is_beyond & (np.bincount(self._heads, minlength=self._num_states) > 0))
+        order, self._gate_layers = _layered(depths[gates[passage_of[exits]]] // STRETCH)
+        self._exits, reached = exits[order], place_of[exits[order]]
+        self._from_gates = passage_of[self._exits]
+        self._to_gates = gates_before[reached] + len(gates) * is_word_end[reached]
+        self._first_gates = gates_before[offsets[:-1]]
+        self._last_gates = gates_before[offsets[1:]] + len(gates) * (self.lengths > 0)
+        self._num_gates = 2 * len(gates) + 1
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability, summed over all its segmentations."""
-        forward = self._forward(probabilities[self._pieces])
-        return item_sums(np.log(forward[self._last]), offsets_of(self._stretches_per_word))
+        return self._forward(probabilities[self._pieces])[1][self._last_gates]
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in spelling the words that many times."""
         weights = probabilities[self._pieces]
-        forward, backward = self._forward(weights), np.zeros(self._num_states)
-        backward[self._last] = np.repeat(word_counts, self._stretches_per_word) / forward[self._last]
+        forward, before = self._forward(weights)
+        between, after = np.log(forward[self._exits]), np.full(self._num_gates, -np.inf)
+        after[self._last_gates] = np.where(self.lengths > 0, np.log(word_counts) - before[self._last_gates], -np.inf)
+        for layer in reversed(self._gate_layers):
+            np.logaddexp.at(after, self._from_gates[layer], between[layer] + after[self._to_gates[layer]])
+
+        backward = np.zeros(self._num_states)
+        backward[self._exits] = np.exp(before[self._from_gates] + after[self._to_gates])
         for layer in reversed(self._layers):
             np.add.at(backward, self._tails[layer], weights[layer] * backward[self._heads[layer]])
         return np.bincount(self._pieces, forward[self._tails] * weights * backward[self._heads], len(probabilities))
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        forward = np.zeros(self._num_states)
-        forward[self._first] = 1
+    def _forward(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sum over the ways from its passage's gate to each state, and the log of that from a word to each gate."""
+        forward, before = np.zeros(self._num_states), np.full(self._num_gates, -np.inf)
+        forward[self._entries], before[self._first_gates] = 1, 0
         for layer in self._layers:
             np.add.at(forward, self._heads[layer], weights[layer] * forward[self._tails[layer]])
-        return forward
+        between = np.log(forward[self._exits])
+        for layer in self._gate_layers:
+            np.logaddexp.at(before, self._to_gates[layer], between[layer] + before[self._from_gates[layer]])
+        return forward, before
+
+
+class TextScorer:
+    """Scores the texts of one task, and remembers the likelihoods of recent words in a table of fixed size."""
+
+    def __init__(self, models: LanguageModels):
+        self._models = models
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
+        """The columns that `identify` adds."""
+        models = self._models
+        best, scores, fits = np.full(len(texts), len(models.languages)), np.zeros(len(texts)), np.zeros(len(texts))
+        if models.languages:
+            words, indexes, offsets = split_words(texts)
+            totals = np.column_stack([item_sums(column[indexes], offsets) for column in self._measure(words).T.copy()])
+            has_letter = totals[:, -1] > 0
+            likelihoods, (by_chance, lengths) = totals[has_letter, :-2], totals[has_letter, -2:].T
+            joint = likelihoods + np.log(models.priors)
+            best[has_letter] = joint.argmax(axis=1)
+            scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            fits[has_letter] = (likelihoods.max(axis=1) - by_chance) / lengths
+        return [pa.array([*models.languages, UNDETERMINED]).take(best), scores, fits]
+
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        columns = len(self._models.languages) + 2
+        slots = _REMEMBERED_LIKELIHOODS // columns
+        return np.zeros(slots, np.uint64), np.zeros((slots, columns))
+
+    def _measure(self, words: pa.Array) -> np.ndarray:
+        """Each word's log likelihood in every language, that if all pieces were equally likely, and its length."""
+        known_hashes, known = self._memory
+        hashes = hash_strings(words)
+        slots = (hashes % len(known)).view(np.int64)
+        measures, new = known[slots], np.flatnonzero(known_hashes[slots] != hashes)
+        trie = self._models.trie
+        distributions = [*self._models.probabilities, _even_distribution(trie)]
+        for some_words in text_slices(words.take(new), _LATTICE_BYTES):
+            lattice, own, new = Lattice(some_words, trie), new[: len(some_words)], new[len(some_words) :]
+            measures[own] = np.column_stack([*map(lattice.log_likelihoods, distributions), lattice.lengths])
+            known_hashes[slots[own]], known[slots[own]] = hashes[own], measures[own]
+        return measures
 
 
 def build_trie(vocabulary: Vocabulary) -> PieceTrie:
@@ -130,25 +226,32 @@ def build_trie(vocabulary: Vocabulary) -> PieceTrie:
 
 
 def train(
-    labelled: DataFrame, vocabulary: Vocabulary, documents_per_language: int = 5000, iterations: int = 3
+    labelled: DataFrame,
+    vocabulary: Vocabulary,
+    documents_per_language: int = 5000,
+    max_languages: int = 500,
+    iterations: int = 3,
 ) -> LanguageModels:
     """Learn a model of each language from `text` and `lang`; rows with a null in either are passed over.
 
-    Of a language with more than `documents_per_language`, about that many are read, chosen by a hash of
-    their text. A word counts once in each of them. Without any labelled row the model knows no language.
+    Two numbers bound the labelled rows that are read, and with them the model that every task gets. Of a language
+    with more than `documents_per_language`, about that many are chosen by a hash of their text. Beyond the
+    `max_languages` commonest values of `lang`, rows count as unlabelled, with a warning.
+
+    A word counts once in each row, and a repeated row each time. Without any labelled row the model knows no language.
     """
     labelled = labelled.select("lang", "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it can't be a language code")
-    trie = build_trie(vocabulary)
+    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    if len(commonest) > max_languages:
+        log.warning("lang has over %d values; %r and all rarer ones are not learnt", max_languages, commonest[-1][0])
+    sizes, trie = dict(sorted(commonest[:max_languages])), build_trie(vocabulary)
     documents = np.array(list(sizes.values()), float)
-    probabilities = np.full((len(sizes), trie.unknown + 1), 1 / (trie.unknown + 1))
+    probabilities = np.tile(_even_distribution(trie), (len(sizes), 1))
     if not sizes:
         return LanguageModels([], documents, probabilities, trie)
 
     language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    is_sampled = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[language]) < documents_per_language
+    is_sampled = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), language)) < documents_per_language
     with Scratch(labelled.sparkSession) as scratch:
         word_counts = scratch.save(
             labelled.where(is_sampled)
@@ -162,27 +265,18 @@ def train(
 
 
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add `lang_pred`, the likeliest language of the whole `text`, and its posterior probability `score`.
-
-    A text that is null or has no letter gets `und` and 0, as do all if no language is known. A tie goes to
-    the language that sorts first. Every row is kept, repeated ones too; columns of those names are replaced.
-    """
+    """Add `lang_pred`, the likeliest language of the whole `text`, its posterior probability `score`, and `fit`.
 
-    @F.arrow_udf("lang_pred string, score double")
-    def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = pa.array([*models.languages, UNDETERMINED])
-        for batch in batches:
-            for texts in text_slices(batch, _SHARED_WORDS_BYTES):
-                best, scores = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
-                if models.languages:
-                    has_letter, likelihoods = _text_likelihoods(texts, models)
-                    joint = likelihoods[has_letter] + np.log(models.priors)
-                    best[has_letter] = joint.argmax(axis=1)
-                    scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-                yield pa.StructArray.from_arrays([names.take(best), scores], ["lang_pred", "score"])
+    `fit` is the log ratio, per character, by which the best language explains the text better than pieces drawn at
+    random. It is negative for gibberish and for unknown scripts, however sure the choice among the languages is.
 
-    both = docs.withColumn("lang_pred", likeliest("text"))
-    return both.withColumns({name: both["lang_pred"][name] for name in ("lang_pred", "score")})
+    A text that is null or has no letter gets `und`, 0 and 0, as do all if no language is known. A tie goes to the
+    language that sorts first. Every row is kept, repeated ones too, and no rows give no rows. Columns of those
+    names are replaced.
+    """
+    likeliest = text_udf(TextScorer(models), "lang_pred string, score double, fit double")
+    found = docs.withColumn("lang_pred", likeliest("text"))
+    return found.withColumns({name: found["lang_pred"][name] for name in ("lang_pred", "score", "fit")})
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,32 +287,31 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify(docs, models).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def _text_likelihoods(texts: pa.Array, models: LanguageModels) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each text has a letter, and its log likelihood in each language: the sum over its words."""
-    words, indexes, offsets = split_words(texts)
-    has_letter, likelihoods = [], []
-    for some_words in text_slices(words, _LATTICE_BYTES):
-        lattice = Lattice(some_words, models.trie)
-        has_letter.append(lattice.has_letter)
-        likelihoods.append(np.array([lattice.log_likelihoods(row) for row in models.probabilities], np.float32))
-    by_language = [item_sums(by_word.astype(float)[indexes], offsets) for by_word in np.hstack(likelihoods)]
-    return item_sums(np.concatenate(has_letter)[indexes], offsets), np.column_stack(by_language)
+def _even_distribution(trie: PieceTrie) -> np.ndarray:
+    return np.full(trie.unknown + 1, 1 / (trie.unknown + 1))
+
+
+def _layered(depths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The order that sorts edges by depth, and the slice of each depth in that order."""
+    return np.argsort(depths, kind="stable"), [slice(*bounds) for bounds in pairwise(offsets_of(np.bincount(depths)))]
 
 
 def _reestimate(word_counts: DataFrame, probabilities: np.ndarray, trie: PieceTrie) -> np.ndarray:
     """One step of expectation maximisation. At most one row for each language and piece comes back."""
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         uses = np.zeros_like(probabilities)
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
-                lattice = Lattice(own["word"], trie)
-                uses[language] += lattice.expected_counts(probabilities[language], own["count"].to_numpy())
+                counts = own["count"].to_numpy()
+                for words in text_slices(own["word"], _LATTICE_BYTES):
+                    own_counts, counts = np.split(counts, [len(words)])
+                    uses[language] += Lattice(words, trie).expected_counts(probabilities[language], own_counts)
         cells = np.flatnonzero(uses)
-        yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
+        yield {"cell": cells, "uses": uses.ravel()[cells]}
 
-    totals = word_counts.mapInArrow(expect, "cell long, uses double").groupBy("cell").agg(F.sum("uses")).toArrow()
+    totals = map_batches(word_counts, expect, "cell long, uses double").groupBy("cell").agg(F.sum("uses")).toArrow()
     uses = np.full_like(probabilities, 1e-9)
     uses.ravel()[totals[0].to_numpy()] += totals[1].to_numpy()
     return (1 - _EVEN_SHARE) * uses / uses.sum(axis=1, keepdims=True) + _EVEN_SHARE / uses.shape[1]

@@ -1,6 +1,7 @@
 """Language identification and n-gram scoring, against enumeration, exact counts and held-out documents."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -37,6 +38,61 @@ def test_the_lattice_sums_all_segmentations(vocabulary):
     np.testing.assert_allclose(lattice.expected_counts(probabilities, np.arange(1, 6)), uses)
 
 
+def in_log_space(spelled, pieces, probabilities):
+    """A word's log likelihood and the expected uses of the pieces, by the textbook forward and backward passes."""
+    spans = [(a, b) for a in range(len(spelled)) for b in range(a + 1, min(a + 20, len(spelled)) + 1)]
+    edges = [(a, b, pieces.get(spelled[a:b], -1)) for a, b in spans if spelled[a:b] in pieces or b == a + 1]
+    forward, backward = np.full((2, len(spelled) + 1), -np.inf)
+    forward[0] = backward[-1] = 0
+    logs, uses = np.log(probabilities), np.zeros(len(probabilities))
+    for start, end, piece in edges:
+        forward[end] = np.logaddexp(forward[end], forward[start] + logs[piece])
+    for start, end, piece in reversed(edges):
+        backward[start] = np.logaddexp(backward[start], backward[end] + logs[piece])
+        uses[piece] += math.exp(forward[start] + logs[piece] + backward[end] - forward[-1])
+    return forward[-1], uses
+
+
+def test_long_words_equal_a_plain_programme(vocabulary):
+    trie, chance = language_id.build_trie(vocabulary), random.Random(1)
+    probabilities = np.random.default_rng(2).dirichlet(np.ones(trie.unknown + 1)) + 3e-7
+    syllables = [piece for piece in vocabulary.pieces if piece.isalpha() and piece == piece.lower()]
+    letters = "".join(chance.choices(syllables, k=5000))
+    words = [letters[:length] for length in (*range(29, 36), 44, 63, 64, 65, 1000, 10_000)]
+    words += ["", "responsibilities" * 9, "a" * 500, "東京都𠀀" * 50]
+    expected = [in_log_space(word and f" {word}", vocabulary.pieces, probabilities) for word in words]
+
+    lattice = language_id.Lattice(pa.array(words), trie)
+    assert lattice.log_likelihoods(probabilities) == pytest.approx([total for total, _ in expected], rel=1e-12)
+    counts = lattice.expected_counts(probabilities, np.full(len(words), 2))
+    np.testing.assert_allclose(counts, 2 * sum(uses for _, uses in expected), rtol=1e-6)
+
+
+def test_the_bounds_on_the_labelled_rows_and_repeated_rows(spark, vocabulary, caplog):
+    examples = [("en", f"the house number {id}") for id in range(300)] + [("de", "das haus")] * 2 + [("xx", "zzz")]
+    labelled = frame(spark, "lang string, text string", examples)
+    models = language_id.train(labelled, vocabulary, documents_per_language=20, max_languages=2, iterations=1)
+    assert (models.languages, list(models.priors)) == (["de", "en"], [2 / 302, 300 / 302])
+    assert "'xx' and all rarer ones are not learnt" in caplog.text
+    found = language_id.identify(documents(spark, [(1, "das haus"), (2, "the house"), (2, "the house")]), models)
+    assert_rows(found.select("doc_id", "lang_pred"), [(1, "de"), (2, "en"), (2, "en")])
+
+
+def test_remembered_words_score_as_new_ones(vocabulary, monkeypatch):
+    trie, chance = language_id.build_trie(vocabulary), random.Random(3)
+    probabilities = np.random.default_rng(3).dirichlet(np.ones(trie.unknown + 1), 2)
+    models = language_id.LanguageModels(["a", "b"], np.array([0.3, 0.7]), probabilities, trie)
+    words = ["".join(chance.choices("aehnst", k=3)) for _ in range(40)]
+    monkeypatch.setattr(language_id, "_REMEMBERED_LIKELIHOODS", 64)
+    scorer = language_id.TextScorer(models)
+    for _ in range(20):
+        text = " ".join(chance.choices(words, k=9))
+        joint = [in_log_space(f" {text}", vocabulary.pieces, row)[0] for row in probabilities] + np.log(models.priors)
+        language, score, _ = scorer(pa.array([text]))
+        assert language.to_pylist() == [models.languages[joint.argmax()]]
+        assert score == pytest.approx(math.exp(joint.max() - np.logaddexp(*joint)))
+
+
 def test_languages_of_odd_texts_and_a_tie(spark, vocabulary):
     english = "the long word with two words and no break"
     examples = [("en", english), ("zz", english), ("ja", "東京都 の 天気"), (None, "ignored"), ("fr", None)]
