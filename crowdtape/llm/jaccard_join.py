@@ -6,14 +6,16 @@ The method is that of Christiani, Pagh and Sivertsen (2018, "Scalable and Robust
 2. All sets start in one bucket. A bucket splits on randomly chosen tokens of the sample, one child for each
    value, so that a pair at the threshold is expected to stay together in one child. Small buckets are compared
    by brute force on the sketches; large ones split again. Independent runs raise the recall to its target.
-3. Whatever the runs connect is a neighbourhood, inside which similarities are computed exactly from the
-   shingles. So no link is false, a link found in several runs counts once, and no pair is ever a row.
+3. What a bucket leaves together is a cell of candidates, whose similarities are computed exactly from the shingles.
+   Each set has one home, shared with its close candidates, and its shingles travel once for each home in its cells.
+   So no link is false, a link found in several runs counts once, no pair is ever a row, and the work follows the
+   cells, however far they are chained together.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -23,10 +25,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtape.llm.batches import hash_strings, offsets_of, places, scramble, split_words, string_bytes, text_slices
-from crowdtape.llm.tiles import compare_in_tiles, smallest_reached, total_links
+from crowdtape.llm.batches import (
+    hash_strings,
+    map_batches,
+    offsets_of,
+    places,
+    scramble,
+    split_words,
+    string_bytes,
+    text_udf,
+)
+from crowdtape.llm.tiles import compare_blocks, smallest_reached, total_links
 from crowdtape.operators.graphs import connected_components
-from crowdtape.operators.partitioning import first_per_group, with_group_totals
+from crowdtape.operators.partitioning import first_per_group
 from crowdtape.scratch import Scratch, materialize
 
 SKETCH_TOKENS = 128
@@ -36,9 +47,9 @@ SPLITS_PER_LEVEL = 4
 MAX_BROADCAST_IDS = 2_000_000
 # Blocks of long documents have fewer members, so that they hold about this many shingles at most.
 _BLOCK_SHINGLES = 500_000
-# The centre of a large neighbourhood holds the shingles that most of this many members have.
+# The centre of a crowd holds the shingles that most of this many members have.
 _CENTRE_VOTERS = 9
-_MATRIX_COLUMNS = 4096
+_MATRIX_COLUMNS = 2048
 
 
 @dataclass(frozen=True)
@@ -52,7 +63,7 @@ class Join:
     bucket_size: int = 256
     """Buckets up to this size are compared by brute force."""
     block_size: int = 512
-    """A task compares two blocks of about this many sets at a time, however large their neighbourhood is."""
+    """A task compares two blocks of about this many sets at a time, however large their crowd is."""
     seed: int = 0
 
 
@@ -65,13 +76,7 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
     Repeated rows link with each other and are all returned. Other columns are ignored; no rows give no rows.
     """
     docs = docs.select("doc_id", "text")
-
-    @F.arrow_udf("binary")
-    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slices(batch):
-                yield _min_hashes(*_shingles(texts, join.shingle_words), join.seed)
-
+    sketch = text_udf(lambda texts: _min_hashes(*_shingles(texts, join.shingle_words), join.seed), "binary")
     with Scratch(docs.sparkSession) as scratch:
         digest = F.when(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"), F.unhex(F.sha2("text", 256)))
         sketched = scratch.save(docs.select("doc_id", digest.alias("digest"), sketch("text").alias("sketch")))
@@ -81,9 +86,9 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
             .agg(F.min("doc_id").cast("long").alias("node"), F.count("*").alias("copies")),
             sets=F.count("*"),
         )
-        neighbourhoods = connected_components(_candidate_edges(distinct, found["sets"], join, scratch))
-        candidates = neighbourhoods.withColumnRenamed("component", "group").join(distinct, "node")
-        exact = _exact_links(docs, candidates.select("group", "node", "copies"), join, scratch)
+        cells, has_crowds = _candidate_cells(distinct, found["sets"], join, scratch)
+        sets = _sets_at_home(docs, distinct, cells, has_crowds, join, scratch)
+        exact = _exact_links(sets, cells, join, scratch)
 
         outcomes = distinct.select("digest", "node", "copies").join(total_links(exact, scratch), "node", "left")
         class_id = F.coalesce("component", "node", "doc_id")
@@ -98,15 +103,17 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
-    """One row of each class, that with the smallest id, with all its columns. Rows that share an id are one row."""
+    """One row of each class, that with the smallest id, with all its columns.
+
+    Of rows with links that share an id, one stays. A row without an id or without words is like no other, so it
+    always stays, even if it is repeated. No rows give no rows.
+    """
+    scratch = Scratch(docs.sparkSession)
     with_duplicates = similar_documents(docs, join).where(F.col("n_links") > 0)
-    classes, found = Scratch(docs.sparkSession).save_and_measure(with_duplicates, ids=F.count("*"))
-    linked, kept = classes.select("doc_id"), classes.where(F.col("kept")).select("doc_id")
-    if found["ids"] <= MAX_BROADCAST_IDS:
-        linked, kept = F.broadcast(linked), F.broadcast(kept)
+    classes = _saved_for_joining(with_duplicates.select("doc_id", "kept"), scratch)
     # Only a row with links can be a repeated one, so the others need not be shuffled to find out.
-    representatives = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(linked, "doc_id", "left_anti").unionByName(representatives).to(docs.schema)
+    representatives = docs.join(classes.where(F.col("kept")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(classes, "doc_id", "left_anti").unionByName(representatives).to(docs.schema)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +140,17 @@ def runs_needed(join: Join, levels: int) -> int:
     return next(runs for runs in count(1) if 1 - chances @ parted**runs >= join.recall)
 
 
-def _candidate_edges(distinct: DataFrame, num_sets: int, join: Join, scratch: Scratch) -> DataFrame:
-    """Edges from `source` to `target` that connect the sets which may be linked. All runs share each shuffle."""
+def _saved_for_joining(ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """Saved rows of a few integers, which are broadcast in joins if they are few enough."""
+    saved, found = scratch.save_and_measure(ids, ids=F.count("*"))
+    return F.broadcast(saved) if found["ids"] <= MAX_BROADCAST_IDS else saved
+
+
+def _candidate_cells(distinct: DataFrame, num_sets: int, join: Join, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """Each `cell` and `node` in it, with the cell's `first` node and whether it `is_crowd`; and whether any is.
+
+    All runs share each shuffle.
+    """
     sketches = distinct.select("node", "sketch")
     # Deep enough to break up the whole corpus, even if any two of its sets had a similarity of a half.
     levels = max(1, math.ceil(math.log2(max(num_sets / join.bucket_size, 1)) / SPLITS_PER_LEVEL))
@@ -164,7 +180,7 @@ def _candidate_edges(distinct: DataFrame, num_sets: int, join: Join, scratch: Sc
     leaves = reduce(DataFrame.unionByName, leaves)
 
     # Different runs often end in the same bucket, which is compared once.
-    compared = (
+    small = (
         leaves.where(is_small)
         .groupBy("path")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
@@ -174,73 +190,95 @@ def _candidate_edges(distinct: DataFrame, num_sets: int, join: Join, scratch: Sc
         .join(sketches, "node")
         .groupBy("path")
         .agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
-        .mapInArrow(lambda batches: _brute_force(batches, join.threshold), "source long, target long")
     )
+    cells = map_batches(small, partial(_brute_force, threshold=join.threshold), "cell long, node long, first long")
     # All of a crowd goes on to the exact comparison.
-    crowds = leaves.where(~is_small).select(F.col("node").alias("source"), F.col("first").alias("target"))
-    return scratch.save(compared.unionByName(crowds).distinct())
+    crowds = leaves.where(~is_small).select(F.col("path").alias("cell"), "node", "first", F.lit(True).alias("is_crowd"))
+    cells, found = scratch.save_and_measure(
+        cells.distinct().withColumn("is_crowd", F.lit(False)).unionByName(crowds), crowded=F.count_if("is_crowd")
+    )
+    return cells, found["crowded"] > 0
 
 
-def _exact_links(docs: DataFrame, candidates: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
-    """Fetch the shingles of the candidates, and find their links within each neighbourhood `group`.
+def _sets_at_home(
+    docs: DataFrame, distinct: DataFrame, cells: DataFrame, has_crowds: bool, join: Join, scratch: Scratch
+) -> DataFrame:
+    """The `shingles`, `size`, `copies` and `home` of each `node` in a cell, and whether it lies `in_core`.
 
-    Jaccard distance obeys the triangle inequality, so the sets within half the allowed distance of one centre
-    are all linked. This core of a large neighbourhood is counted without being compared with itself, which
-    keeps a crowd of near copies from costing the square of its size.
+    A set's home is the first node of its cells, of its crowded ones if it has any. Jaccard distance obeys the
+    triangle inequality, so the sets within half the allowed distance of a crowd's centre are all linked. This core
+    is a home of its own, which keeps a crowd of near copies from costing the square of its size.
     """
-    candidates, found = scratch.save_and_measure(
-        with_group_totals(candidates, "group", members=F.count("*")), ids=F.count("*"), largest=F.max("members")
-    )
-    if found["ids"] <= MAX_BROADCAST_IDS:
-        candidates = F.broadcast(candidates)
+    home = F.coalesce(F.min(F.when(F.col("is_crowd"), F.col("first"))), F.min("first"))
+    candidates = cells.groupBy("node").agg(home.alias("home")).join(distinct.select("node", "copies"), "node")
+    if has_crowds:
+        edges = cells.where(F.col("is_crowd")).select("node", "first").distinct().toDF("source", "target")
+        crowds = connected_components(edges).withColumnRenamed("component", "crowd")
+        candidates = candidates.join(crowds, "node", "left")
 
-    @F.arrow_udf("array<long>")
-    def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slices(batch):
-                shingles, offsets = _shingles(texts, join.shingle_words)
-                yield pa.array(map(pd.unique, np.split(shingles.view(np.int64), offsets[1:-1])), pa.list_(pa.int64()))
+    def distinct_shingles(texts: pa.Array) -> list[np.ndarray]:
+        shingles, offsets = _shingles(texts, join.shingle_words)
+        return list(map(pd.unique, np.split(shingles.view(np.int64), offsets[1:-1])))
 
     sets = scratch.save(
-        docs.join(candidates, F.col("doc_id") == F.col("node"))
+        docs.join(_saved_for_joining(candidates, scratch), F.col("doc_id") == F.col("node"))
         .dropDuplicates(["node"])
-        .select("group", "members", "node", "copies", shingle_set("text").alias("shingles"))
+        .select(*candidates.columns, text_udf(distinct_shingles, "array<long>")("text").alias("shingles"))
         .withColumns({"size": F.size("shingles"), "in_core": F.lit(False)})
     )
-    if (found["largest"] or 0) > join.block_size:
-        large = sets.where(F.col("members") > join.block_size)
-        centres = (
-            first_per_group(large, ["group"], [F.xxhash64("node")], _CENTRE_VOTERS)
-            .select("group", F.explode("shingles").alias("shingle"))
-            .groupBy("group", "shingle")
-            .count()
-            .where(F.col("count") > _CENTRE_VOTERS / 2)
-            .groupBy("group")
-            .agg(F.collect_list("shingle").alias("centre"))
-        )
-        common = F.array_size(F.array_intersect("shingles", "centre"))
-        is_central = common / (F.col("size") + F.array_size("centre") - common) > (1 + join.threshold) / 2
-        beside_centres = sets.join(centres.hint("rebalance"), "group", "left")
-        sets = scratch.save(beside_centres.withColumn("in_core", is_central.eqNullSafe(True)).drop("centre"))
+    if not has_crowds:
+        return sets
+
+    crowded = sets.where(F.isnotnull("crowd"))
+    centres = (
+        first_per_group(crowded, ["crowd"], [F.xxhash64("node")], _CENTRE_VOTERS)
+        .select("crowd", F.explode("shingles").alias("shingle"))
+        .groupBy("crowd", "shingle")
+        .count()
+        .where(F.col("count") > _CENTRE_VOTERS / 2)
+        .groupBy("crowd")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    common = F.array_size(F.array_intersect("shingles", "centre"))
+    is_central = common / (F.col("size") + F.array_size("centre") - common) > (1 + join.threshold) / 2
+    with_cores = (
+        crowded.join(centres.hint("rebalance"), "crowd", "left")
+        .withColumn("in_core", is_central.eqNullSafe(True))
+        .withColumn("home", F.when(F.col("in_core"), F.xxhash64("crowd")).otherwise(F.col("home")))
+    )
+    return scratch.save(with_cores.drop("centre")).unionByName(sets.where(F.isnull("crowd")))
+
 
-    in_core = F.col("in_core")
+def _exact_links(sets: DataFrame, cells: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
+    """Compare each set with the blocks of all homes in its cells. A core is counted without meeting itself."""
     block_share = F.greatest(F.lit(1 / join.block_size), F.col("size") / _BLOCK_SHINGLES)
-    layout = sets.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~in_core, block_share).otherwise(0))).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(in_core, block_share).otherwise(0))).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("node"))).alias("reached"),
+    homes = sets.groupBy("home").agg(
+        F.ceil(F.sum(block_share)).alias("blocks"), F.sum("copies").alias("all_copies"), F.min("node").alias("reached")
     )
-    outer_blocks, core_blocks, draw = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("node")
-    members = sets.join(scratch.save(layout), "group").withColumns(
-        {
-            "block": F.when(in_core, outer_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, outer_blocks)),
-            "meets": F.when(in_core, outer_blocks).otherwise(outer_blocks + core_blocks),
-        }
+    placed = scratch.save(sets.select("node", "copies", "home", "in_core").join(homes.hint("rebalance"), "home"))
+
+    own = F.struct("home", "blocks")
+    cell_homes = cells.join(placed, "node").groupBy("cell").agg(F.sort_array(F.collect_set(own)).alias("homes"))
+    visits = (
+        cells.join(cell_homes.where(F.size("homes") > 1).hint("rebalance"), "cell")
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
     )
-    compared = compare_in_tiles(members, lambda left, right: _similarities(left, right) >= join.threshold)
-    counted = members.where(in_core).select("node", (F.col("core_copies") - F.col("copies")).alias("links"), "reached")
-    return compared.unionByName(counted)
+    routes = (
+        placed.join(visits, "node", "left")
+        .withColumn("met", F.explode(F.coalesce("homes", F.array(own))))
+        .where(~F.col("in_core") | (F.col("met.home") != F.col("home")))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("met.blocks") - 1)))
+        .select(
+            "node",
+            F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block"),
+            F.xxhash64("met.home", "number").alias("other"),
+        )
+    )
+    meeting = sets.select("node", "copies", "size", "shingles").join(_saved_for_joining(routes, scratch), "node")
+    compared = compare_blocks(meeting, lambda left, right: _similarities(left, right) >= join.threshold)
+    within_core = (F.col("all_copies") - F.col("copies")).alias("links")
+    return compared.unionByName(placed.where(F.col("in_core")).select("node", within_core, "reached"))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -288,39 +326,48 @@ def _extend_paths(sketches: np.ndarray, paths: pa.Array, threshold: float) -> pa
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(paths))), hashes.view(np.int64))
 
 
-def _brute_force(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Compare all sketches within each small bucket, and return a spanning forest of the pairs that may be links."""
+def _brute_force(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[dict[str, np.ndarray]]:
+    """Compare all sketches within each small bucket, and return the cells that the possible links connect.
+
+    A cell is named by a hash of its nodes, so that the same cell from different buckets counts once.
+    """
     # Four and a half standard deviations below what a pair at the threshold is expected to share.
     min_equal = SKETCH_TOKENS * threshold - 4.5 * math.sqrt(SKETCH_TOKENS * threshold * (1 - threshold))
     for batch in batches:
         members = batch["members"].flatten()
         buckets = np.append(batch["members"].value_parent_indices().to_numpy(), -1)
-        nodes, numbers = np.unique(members.field("node").to_numpy(), return_inverse=True)
-        sketches = _sketch_matrix(members.field("sketch"))
-        roots, rows = np.arange(len(nodes)), np.arange(len(members))
+        nodes, sketches = members.field("node").to_numpy(), _sketch_matrix(members.field("sketch"))
+        roots = rows = np.arange(len(members))
         for distance in count(1):
             rows = rows[buckets[rows + distance] == buckets[rows]]
             if not len(rows):
                 break
-            apart = rows[roots[numbers[rows]] != roots[numbers[rows + distance]]]
+            apart = rows[roots[rows] != roots[rows + distance]]
             alike = apart[(sketches[apart] == sketches[apart + distance]).sum(axis=1) >= min_equal]
-            roots = smallest_reached(roots[numbers[alike]], roots[numbers[alike + distance]], len(nodes))[roots]
-        yield pa.record_batch({"source": nodes, "target": nodes[roots]}).filter(nodes != nodes[roots])
+            if len(alike):
+                roots = smallest_reached(roots[alike], roots[alike + distance], len(nodes))[roots]
+        names, firsts = np.zeros(len(nodes), np.int64), nodes.copy()
+        np.add.at(names, roots, scramble(nodes).view(np.int64))
+        np.minimum.at(firsts, roots, nodes)
+        in_cell = np.bincount(roots)[roots] > 1
+        yield {"cell": names[roots[in_cell]], "node": nodes[in_cell], "first": firsts[roots[in_cell]]}
 
 
 def _similarities(left: pa.Table, right: pa.Table) -> np.ndarray:
     """The Jaccard similarity of each left set with each right one, as a product of incidence matrices."""
     sides = [left] if left is right else [left, right]
     sizes = np.concatenate([side["size"].to_numpy() for side in sides])
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    shingles, _ = pd.factorize(np.concatenate([pc.list_flatten(side["shingles"]).to_numpy() for side in sides]))
-    is_shared = np.bincount(shingles) > 1
-    owners, columns = owners[is_shared[shingles]], (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
+    listed = pa.concat_arrays([side["shingles"].combine_chunks().flatten() for side in sides]).to_numpy()
+    order = np.argsort(listed)
+    repeats = np.diff(listed[order]) == 0
+    is_shared = np.append(repeats, False) | np.append(False, repeats)
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order[is_shared]]
+    columns = np.cumsum(np.append(True, ~repeats)[is_shared], dtype=np.int32) - 1
 
     common = np.zeros((len(left), len(right)))
-    for first in range(0, is_shared.sum(), _MATRIX_COLUMNS):
-        inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
-        incidence = np.zeros((len(sizes), columns[inside].max() + 1 - first), np.float32)
+    for first in range(0, columns.max(initial=-1) + 1, _MATRIX_COLUMNS):
+        inside = slice(*np.searchsorted(columns, np.array([first, first + _MATRIX_COLUMNS], np.int32)))
+        incidence = np.zeros((len(sizes), columns[inside][-1] + 1 - first), np.float32)
         incidence[owners[inside], columns[inside] - first] = 1
         common += incidence[: len(left)] @ incidence[-len(right) :].T
     return common / (sizes[: len(left), None] + sizes[-len(right) :] - common)

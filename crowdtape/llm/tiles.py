@@ -4,24 +4,36 @@ A large group is cut into blocks, and every two blocks make a tile that some tas
 reports one row for each linked member: its number of links there and the smallest member that it reaches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdtape.llm.batches import SLICE_BYTES, release_memory
 from crowdtape.operators.graphs import connected_components
 from crowdtape.scratch import Scratch
 from crowdtape.session import shuffle_tasks
 
+Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
-def compare_in_tiles(members: DataFrame, are_linked: Callable[[pa.Table, pa.Table], np.ndarray]) -> DataFrame:
+
+def compare_in_tiles(members: DataFrame, are_linked: Comparison) -> DataFrame:
+    """`compare_blocks` within groups whose blocks are numbered from 0.
+
+    `members` has a row for each `group` and `node`, with its `block` and the number of blocks that it `meets`.
+    """
+    meeting = members.where(F.col("meets") > 0).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+    return compare_blocks(meeting, are_linked, within=["group"])
+
+
+def compare_blocks(meeting: DataFrame, are_linked: Comparison, within: Sequence[str] = ()) -> DataFrame:
     """Rows of `node`, `links` and `reached`, for `total_links` to sum up.
 
-    `members` has a row for each `group` and `node`, with the number of `copies` that the node stands for, its
-    `block` in the group and the number of blocks, from 0, that it `meets`. Two blocks are compared if each meets
-    the other. `are_linked` gets the rows of two blocks, further columns included, and returns a Boolean matrix.
+    `meeting` has a row for each `node` and each `other` block that it meets, with its own `block` and the number of
+    `copies` that it stands for. Two nodes are compared, in exactly one tile, if each meets the other's block.
+    `are_linked` gets the rows of two blocks, further columns included, and returns a Boolean matrix.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -41,14 +53,14 @@ def compare_in_tiles(members: DataFrame, are_linked: Callable[[pa.Table, pa.Tabl
         links[columns] += copies[rows] @ linked
         at_row, at_column = np.nonzero(linked)
         reached = nodes[smallest_reached(rows[at_row], columns[at_column], len(nodes))]
+        if tile.nbytes > SLICE_BYTES:
+            release_memory()
         return pa.table({"node": nodes, "links": links, "reached": reached}).filter(links > 0)
 
     return (
-        members.where(F.col("meets") > 0)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(shuffle_tasks(members.sparkSession), "group", "low", "high")
-        .groupBy("group", "low", "high")
+        meeting.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartition(shuffle_tasks(meeting.sparkSession), *within, "low", "high")
+        .groupBy(*within, "low", "high")
         .applyInArrow(compare, "node long, links long, reached long")
     )
 

@@ -39,8 +39,9 @@ def random_words(chance: random.Random, count: int) -> list[str]:
 def classes_by_brute_force(ids: Sequence[int | None], is_linked) -> list[tuple[int | None, int | None, int]]:
     """Each row's id, the smallest id that links lead to and its number of links, where `is_linked` takes two places."""
     neighbours = [[b for b in range(len(ids)) if a != b and is_linked(a, b)] for a in range(len(ids))]
-    classes = list(ids)
-    for _ in ids:
+    classes, before = list(ids), None
+    while classes != before:
+        before = list(classes)
         for place, others in enumerate(neighbours):
             classes[place] = min(classes[other] for other in [place, *others])
     return list(zip(ids, classes, map(len, neighbours), strict=True))

@@ -2,16 +2,19 @@
 
 import math
 import random
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from crowdtape.llm import embedding_duplicates, jaccard_join
 from crowdtape.llm.embedding_duplicates import Search
 from crowdtape.llm.jaccard_join import Join
-from crowdtape.llm.tiles import compare_in_tiles
-from tests.llm.corpora import ODD_TEXTS, classes_by_brute_force, documents, random_words
+from crowdtape.llm.tiles import compare_blocks, compare_in_tiles
+from tests.llm.corpora import ODD_TEXTS, classes_by_brute_force, documents, random_words, sample_rows
 from tests.support import assert_rows, frame
 
 EMBEDDINGS = "vec_id long, label int, embedding array<double>"
@@ -49,20 +52,54 @@ def test_documents_with_a_crowd_a_chain_and_a_common_passage(spark):
     assert_rows(found, [(*row, row[0] == row[1]) for row in expected])
 
 
-def test_near_copies_that_are_a_third_of_all_rows_are_linked_without_comparing_them(spark, monkeypatch):
+@pytest.fixture
+def shipped_sets(monkeypatch):
+    """Gets the number of shingle sets that each join sends to be compared."""
+    counts = []
+
+    def watched(meeting, are_linked):
+        counts.append(meeting.count())
+        return compare_blocks(meeting, are_linked)
+
+    monkeypatch.setattr(jaccard_join, "compare_blocks", watched)
+    return counts
+
+
+def test_near_copies_that_are_a_third_of_all_rows_are_linked_without_comparing_them(spark, shipped_sets):
     chance, crowd = random.Random(5), 1000
     base = " ".join(random_words(chance, 150))
     texts = [f"{base} x{id}" for id in range(crowd)] + [" ".join(random_words(chance, 9)) for _ in range(2 * crowd)]
-    compared = []
-
-    def watched(members, are_linked):
-        compared.append(members.where(F.col("meets") > 0).count())
-        return compare_in_tiles(members, are_linked)
-
-    monkeypatch.setattr(jaccard_join, "compare_in_tiles", watched)
     found = jaccard_join.similar_documents(documents(spark, enumerate(texts)), Join(bucket_size=4))
     assert_rows(found.where(F.col("n_links") > 0), [(id, 0, crowd - 1, id == 0) for id in range(crowd)])
-    assert compared == [0]
+    assert shipped_sets == [0]
+
+
+def test_a_chain_costs_a_few_sets_for_each_document(spark, shipped_sets):
+    """Comparing the whole chain with itself would send each set to all of its 200 blocks."""
+    chance, length = random.Random(8), 2000
+    ribbon, ids = random_words(chance, 8 * length + 100), chance.sample(range(length), length)
+    rows = [(id, " ".join(ribbon[8 * place : 8 * place + 104])) for place, id in enumerate(ids)]
+    found = jaccard_join.similar_documents(documents(spark, rows), Join(block_size=10, recall=0.9999))
+    assert_rows(found, [(id, 0, 1 if id in (ids[0], ids[-1]) else 2, id == 0) for id in ids])
+    assert shipped_sets[0] < 4 * length
+
+
+def test_the_classes_of_the_sample_corpus_equal_an_exact_join(spark, corpus_dir):
+    rows = sample_rows(corpus_dir, "documents")
+    sets, holders = [shingles(row["text"]) for row in rows], defaultdict(list)
+    for place, own in enumerate(sets):
+        for shingle in own:
+            holders[shingle].append(place)
+    common = Counter(pair for places in holders.values() for pair in permutations(places, 2))
+    links = {(a, b) for (a, b), count in common.items() if 5 * count >= 4 * (len(sets[a]) + len(sets[b]) - count)}
+    expected = classes_by_brute_force([row["doc_id"] for row in rows], lambda a, b: (a, b) in links)
+    assert_rows(jaccard_join.document_classes(spark, corpus_dir), [(*row, row[0] == row[1]) for row in expected])
+
+
+def test_repeated_rows_go_unless_they_have_no_words_or_no_id(spark):
+    rows = [(1, "some words"), (2, None), (3, " "), (None, "some words")]
+    kept = jaccard_join.drop_near_duplicates(documents(spark, rows * 2))
+    assert_rows(kept, [rows[0], *rows[1:] * 2])
 
 
 def test_the_runs_reach_their_recall_for_pairs_at_the_threshold():
@@ -157,5 +194,27 @@ def test_near_copies_that_are_a_third_of_all_embeddings_are_counted_without_comp
     assert max(blocks_met) <= 1
 
 
+def test_the_query_finds_pairs_just_above_the_threshold_and_none_below(spark, corpus_dir, tmp_path):
+    chance = np.random.default_rng(9)
+    vectors = [(row["label"], row["embedding"]) for row in sample_rows(corpus_dir, "embeddings")]
+    for cosine in [0.98 + 1e-9, 0.98 - 1e-9] * 300:
+        plane = np.linalg.qr(chance.normal(size=(64, 2)))[0]
+        vectors += [(0, plane[:, 0].tolist()), (0, (plane @ [cosine, math.sqrt(1 - cosine**2)]).tolist())]
+    rows = [(id, *vector) for id, vector in enumerate(vectors)]
+    frame(spark, EMBEDDINGS, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+
+    labels, units = np.array([label for label, _ in vectors]), np.array([v / np.linalg.norm(v) for _, v in vectors])
+    links = ((units @ units.T >= 0.98) & (labels[:, None] == labels)).tolist()
+    expected = classes_by_brute_force(range(len(rows)), lambda a, b: links[a][b])
+    found = embedding_duplicates.embedding_classes(spark, str(tmp_path))
+    assert_rows(found, [(id, count, smallest, id == smallest) for id, smallest, count in expected])
+
+
+def test_a_cosine_exactly_at_the_threshold_is_a_link(spark):
+    embeddings = frame(spark, EMBEDDINGS, [(1, 1, [1.0, 1.0, 1.0, 1.0]), (2, 1, [1.0, 0.0, 0.0, 0.0])])
+    found = embedding_duplicates.near_duplicates(embeddings, Search(threshold=0.5))
+    assert_rows(found, [(1, 1, 1, True), (2, 1, 1, False)])
+
+
 def test_no_embeddings(spark):
     assert embedding_duplicates.near_duplicates(frame(spark, EMBEDDINGS, [])).collect() == []
