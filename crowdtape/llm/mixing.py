@@ -14,16 +14,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdtape.operators.partitioning import number_rows
-from crowdtape.scratch import materialize
+from crowdtape.scratch import Scratch, materialize
 
 # The seeded order of a source is summed up in 2 ** 12 stretches, each on its own.
 _STRETCH_BITS = 12
-# Blocks shrink until the smallest target spans this many, so that rounding costs it next to nothing.
-_MIN_BLOCKS_PER_SOURCE = 500
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 @dataclass(frozen=True)
@@ -36,11 +35,17 @@ class Recipe:
     """The words of the mix, as a share of the words of the corpus."""
     max_repeats: int = 3
     block_words: int = 2048
+    min_blocks_per_source: int | None = None
+    """If given, blocks shrink until the smallest target spans this many, so that rounding costs it next to nothing."""
     shard_words: int = 2**27
-    """Rounded down to whole blocks. Where a tiny source makes the blocks shrink, a shard holds more of them."""
+    """Rounded down to whole blocks."""
     seed: int = 0
 
 
+# Sources weigh 5, 2, 1 in turn, and each comes within a fraction of a percent of its target, however small it is.
+STANDARD_RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3, min_blocks_per_source=500)
+
+
 @dataclass(frozen=True)
 class MixPlan:
     """What a mix takes. Positions count words along the seeded order of a source, and on through its repeats."""
@@ -49,21 +54,24 @@ class MixPlan:
     """`doc_id`, `source`, `source_id`, `size`, `source_size`, `target`, the position `start` and the words `taken`."""
     quotas: DataFrame
     """`shard`, `source_id`, its number of `blocks`, and the positions `first_word` up to `end_word` that fill them."""
+    repeated_ids: DataFrame
+    """The `doc_id` of each document that has more than one row."""
+    seed: int
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
     """Decide how many words the mix takes of each document, from `doc_id`, `source` and `text` alone.
 
     A document's size is its number of words, 0 for a null or empty text, of which nothing is taken. A null
-    source is a source of its own, and a null id an id like any other. Repeated rows count once. Documents
-    are taken a whole number of times, but for one in each source, where its last block ends. The plan depends
-    only on the rows and the recipe, and an empty table gives an empty one.
+    source is a source of its own. A row without an id is no part of the plan, and rows that are equal in id, source
+    and size count once. Documents are taken a whole number of times, but for one in each source, where its last
+    block ends. The plan depends only on the rows and the recipe, and an empty table gives an empty one.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sizes = materialize(
-        docs.select("doc_id", "source", size.alias("size"))
-        .distinct()
-        .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "doc_id"))
+        docs.where(F.isnotnull("doc_id"))
+        .groupBy("doc_id", "source", _size().alias("size"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("draw", _draw(recipe.seed))
         .withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
     )
     # Structs compare equal when their fields are null, which lets the null source join like any other.
@@ -93,7 +101,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
         .withColumn("taken", whole_passes * F.col("size") + F.col("in_last_pass"))
         .select("doc_id", "source", "source_id", "size", "source_size", "target", "start", "taken")
     )
-    return MixPlan(documents, quotas)
+    repeated_ids = sizes.where(F.col("rows") > 1).select("doc_id")
+    return MixPlan(documents, quotas, repeated_ids, recipe.seed)
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -133,7 +142,9 @@ def block_quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
     """
     wanted = targets.where(F.col("target") > 0).select("source_id", "target")
     num_sources, total, smallest = wanted.agg(F.count("*"), F.sum("target"), F.min("target")).first()
-    block_words = max(1, min(recipe.block_words, int((smallest or 0) / _MIN_BLOCKS_PER_SOURCE)))
+    block_words = recipe.block_words
+    if smallest and recipe.min_blocks_per_source:
+        block_words = max(1, min(block_words, int(smallest / recipe.min_blocks_per_source)))
     num_blocks = round(round(total or 0) / block_words)
     shard_blocks = max(1, recipe.shard_words // block_words)
     last_shard = max(math.ceil(num_blocks / shard_blocks) - 1, 0)
@@ -186,7 +197,42 @@ def apply_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
     return docs.drop("shard").dropDuplicates(["doc_id"]).join(copies, "doc_id")
 
 
+def repeat_in_place(docs: DataFrame, plan: MixPlan) -> DataFrame:
+    """The rows of `apply_mix` without their shards, which spares the shuffle of the texts.
+
+    A source gives every document some whole number of times, and once more up to a point in its seeded order.
+    So a row's fate follows from its id and two facts about its source. Only repeated rows are shuffled.
+    """
+    size, taken, place = F.col("size"), F.col("taken"), F.struct(_draw(plan.seed).alias("draw"), "doc_id")
+    has_extra_copy = taken % size > F.floor(size / 2)
+    copies = plan.documents.where(size > 0).withColumn("copies", F.floor(taken / size) + has_extra_copy.cast("long"))
+    rules = copies.groupBy(F.struct("source").alias("key")).agg(
+        F.min("copies").alias("fewest"), F.max(F.struct("copies", place.alias("until"))).alias("most")
+    )
+    rules, repeated_ids = Scratch(docs.sparkSession).save_all(rules, plan.repeated_ids.distinct())
+
+    rows = docs.where(F.isnotnull("doc_id") & F.col("text").rlike(_WORD)).select(
+        "doc_id", F.struct("source").alias("key"), _size().alias("size"), F.struct("*").alias("row")
+    )
+    once_each = rows.join(repeated_ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "key", "size"])
+    times = F.when(place <= F.col("most.until"), F.col("most.copies")).otherwise(F.col("fewest"))
+    return (
+        rows.join(repeated_ids, "doc_id", "left_anti")
+        .unionByName(once_each)
+        .join(rules, "key")
+        .select(F.inline(F.array_repeat("row", times.cast("int"))))
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, with sources weighing 5, 2, 1 in turn."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return plan_mix(docs).documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    plan = plan_mix(spark.read.parquet(f"{data_dir}/documents.parquet"), STANDARD_RECIPE)
+    return plan.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+
+
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id")

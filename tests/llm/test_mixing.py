@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 from crowdtape.llm import mixing
 from crowdtape.llm.mixing import Recipe
+from tests.llm.corpora import sample_rows
 from tests.support import assert_rows, frame, rows_of
 
 DOCUMENTS = "doc_id long, source string, text string"
@@ -27,12 +29,19 @@ def test_every_shard_gets_the_blocks_that_the_highest_quotients_give_it(spark):
 
 def test_a_tiny_source_does_not_multiply_the_shards_of_a_huge_mix(spark):
     targets = {1: 9e11, 2: 4e11, 3: 12.0}
-    quotas = mixing.block_quotas(frame(spark, "source_id long, target double", targets.items()), Recipe()).toPandas()
+    sources = frame(spark, "source_id long, target double", targets.items())
+    quotas = mixing.block_quotas(sources, Recipe(min_blocks_per_source=500)).toPandas()
     words = quotas.end_word - quotas.first_word
     assert words.groupby(quotas.source_id).sum().to_dict() == targets
     assert set(words.groupby(quotas.shard).sum().iloc[:-1]) == {Recipe().shard_words}
 
 
+def test_blocks_keep_their_size_unless_they_are_asked_to_shrink(spark):
+    sources = frame(spark, "source_id long, target double", [(1, 5000.0), (2, 2990.0), (3, 10.0)])
+    quotas = mixing.block_quotas(sources, Recipe(block_words=1000))
+    assert_rows(quotas.select("source_id", "blocks", "end_word"), [(1, 5, 5000), (2, 3, 3000)])
+
+
 def test_the_excess_is_reshared_until_no_target_is_too_high(spark):
     sources = frame(spark, "source string, source_size long", [("Z", 10), ("a", 90), ("é", 500), (None, 600)])
     # Z overflows at once. The 1170 words left would give "a" 292, so it overflows too, and 900 are left.
@@ -47,8 +56,9 @@ def test_a_mix_of_odd_documents_with_a_hot_source(spark):
     sources = ["a"] * 5 + ["hot"] * 300 + ["other"] * 60 + [None] * 100
     rows = [(id, source, "word\t" * chance.randrange(1, 60)) for id, source in enumerate(sources)]
     rows += [(900, "void", None), (901, "void", " "), (902, "hot", "long " * 5000), (903, "a", "no\xa0break")]
-    docs = frame(spark, DOCUMENTS, rows + rows[:2]).withColumns(dict.fromkeys(["size", "shard", "key"], F.lit("extra")))
-    recipe = Recipe(shard_words=2000)
+    clashing = dict.fromkeys(["size", "shard", "key", "row", "rows"], F.lit("extra"))
+    docs = frame(spark, DOCUMENTS, [*rows, *rows[:2], (None, "a", "no id")]).withColumns(clashing)
+    recipe = Recipe(shard_words=2000, min_blocks_per_source=500)
     plan = mixing.plan_mix(docs, recipe)
     taken = plan.documents.toPandas()
 
@@ -64,8 +74,27 @@ def test_a_mix_of_odd_documents_with_a_hot_source(spark):
     copies = Counter(row.doc_id for row in mixed)
     assert all(abs(copies[row.doc_id] * row.size - row.taken) <= row.size / 2 for row in taken.itertuples())
     assert len({row.shard for row in mixed}) > 5 and {row["size"] for row in mixed} == {"extra"}
+    assert_rows(mixing.repeat_in_place(docs.drop("shard"), plan), [row[:-1] for row in mixed])
+
+
+def test_the_query_meets_the_targets_of_the_sample_corpus(spark, corpus_dir):
+    rows, sizes = sample_rows(corpus_dir, "documents"), Counter()
+    for row in rows:
+        sizes[row["source"]] += len(row["text"].encode().split())
+    weights, targets = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while weights:
+        per_weight = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = [source for source in weights if per_weight * weights[source] > 3 * sizes[source]]
+        targets |= {name: min(per_weight * weights.pop(name), 3.0 * sizes[name]) for name in full or list(weights)}
+
+    found = mixing.source_mix(spark, corpus_dir).toPandas()
+    expected = [(r["doc_id"], len(r["text"].encode().split()), sizes[r["source"]], targets[r["source"]]) for r in rows]
+    assert_rows(found.iloc[:, :4].itertuples(index=False), expected)
+    assert found.groupby("source").taken.sum().to_dict() == pytest.approx(targets, rel=0.002)
+    assert (found.taken <= 3 * found["size"]).all()
 
 
 def test_no_documents(spark):
     nothing = frame(spark, DOCUMENTS, [])
-    assert mixing.apply_mix(nothing, mixing.plan_mix(nothing)).collect() == []
+    plan = mixing.plan_mix(nothing)
+    assert mixing.apply_mix(nothing, plan).collect() == mixing.repeat_in_place(nothing, plan).collect() == []
