@@ -1,25 +1,31 @@
 """Write web pages as WARC archives (ISO 28500), and read archives even where they are damaged.
 
 The writer stores each record as a gzip member of its own, and each distinct payload once; the other pages
-with that payload become revisit records. The reader checks every record. After a failed check it searches
-for the next gzip member or version line that passes, goes on from there, and logs the bytes between as a gap.
+with that payload become revisit records. The reader streams each file and checks every record. After a failed check
+it goes on where the record says that it ends, or else searches for the next gzip member or version line that passes,
+and logs the bytes between as a gap. A damaged member still gives the intact records that can be inflated from it.
 """
 
 import base64
 import gzip
 import hashlib
 import re
-import zlib
+import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import takewhile
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crowdtape.files import FileSystem
+from crowdtape.llm.batches import BATCH_BYTES, map_batches
+from crowdtape.llm.byte_cursors import CHUNK_BYTES, Cursor, FileCursor, MemberCursor
 from crowdtape.scratch import Scratch
 
 GAP = "gap"
@@ -36,31 +42,43 @@ RECORD_SCHEMA = pa.schema(
         "payload_digest": pa.string(),
         "payload_bytes": pa.int64(),
         "payload": pa.binary(),
+        "part": pa.int32(),
+        "salvaged": pa.bool_(),
         "problem": pa.string(),
     }
 )
 # Up to this many revisits, of two ids each, are broadcast so that no page has to be shuffled.
 MAX_BROADCAST_REVISITS = 1_000_000
-# A member that inflates beyond this is taken for a decompression bomb and logged as a gap.
-MAX_MEMBER_BYTES = 2**30
+# A longer payload is returned in several rows.
+PART_BYTES = 2**25
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
-_HEADER_END = re.compile(_BLANK_LINE + b"|" + _VERSION_LINE.pattern)
+_HEADER_END = re.compile(_BLANK_LINE + b"|\0|" + _VERSION_LINE.pattern)
+_HTTP_HEAD_END = re.compile(_BLANK_LINE)
+_START_BYTES = len(b"WARC/1.1\r\n")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_MAX_HEADER_BYTES = 2**20
-_INFLATE_STEP = 2**14
-_BATCH_BYTES = 4 * 2**20
+_PACK_BYTES = 2**20
+_RENAMING_THREADS = 32
 
 
 class DamagedRecord(Exception):
-    """The bytes at some offset fail a check."""
+    """The bytes at some offset fail a check. `end` is where the record ends, if its stated length can be trusted."""
+
+    def __init__(self, problem: str, end: Cursor | None = None):
+        super().__init__(problem)
+        self.end = end
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, crawl: str = "pages", date: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    crawl: str = "pages",
+    date: datetime | None = None,
+    file_bytes: int = 2**30,
 ) -> None:
     """Write a record for each row of `page_id`, `url` and `html` to `.warc.gz` files in a new folder.
 
@@ -68,15 +86,23 @@ def write_archives(
     response and the others revisit it. Record ids are `<urn:crowdtape:CRAWL:PAGE_ID>`. Null html is an empty
     payload, and a null url `about:blank`. A page without an id is always a response. A repeated row gives the
     same record twice, an empty table no record, and other columns are ignored.
+
+    A task starts a new file after about `file_bytes`, counting a record of over a mebibyte as one mebibyte.
     """
     spark = pages.sparkSession
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-
-    @F.arrow_udf("binary")
-    def member(page_id: pa.Array, url: pa.Array, payload: pa.Array, original_id: pa.Array) -> pa.Array:
-        rows = zip(page_id.to_pylist(), url.to_pylist(), payload.to_pylist(), original_id.to_pylist(), strict=True)
-        return pa.array([_open_ended_member(_format_record(*row, crawl, stamp)) for row in rows], pa.binary())
+    pack_bytes = min(file_bytes, _PACK_BYTES)
+
+    def pack_members(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes]]]:
+        pack = bytearray()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            pack += gzip.compress(_format_record(**row, crawl=crawl, date=stamp), compresslevel=3, mtime=0)
+            if len(pack) >= pack_bytes:
+                yield {"members": [_open_ended(pack)]}
+                pack.clear()
+        if pack:
+            yield {"members": [_open_ended(pack)]}
 
     with Scratch(spark) as scratch:
         digests = scratch.save(
@@ -96,40 +122,47 @@ def write_archives(
             revisits = F.broadcast(revisits)
 
         # The text writer copies bytes as they are, commits each task's file atomically on any file system,
-        # and ends each value with a separator: here the zero byte that the member still lacks.
-        (
-            payloads.join(revisits, "page_id", "left")
-            .select(member("page_id", "url", "payload", "original_id").cast("string"))
-            .write.text(folder, lineSep="\0")
-        )
+        # and ends each value with a separator: here the zero byte that the last member still lacks.
+        packs = map_batches(payloads.join(revisits, "page_id", "left"), pack_members, "members binary")
+        writer = packs.select(F.col("members").cast("string")).write
+        writer.option("maxRecordsPerFile", file_bytes // pack_bytes).text(folder, lineSep="\0")
     files = FileSystem(spark, folder)
-    for path in files.glob(f"{folder}/part-*.txt"):
-        files.rename(path, f"{path.removesuffix('.txt')}.warc.gz")
+    written = files.glob(f"{folder}/part-*.txt")
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(files.rename, written, (f"{path.removesuffix('.txt')}.warc.gz" for path in written)))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the plain or gzipped archives under `path`, with the columns of `RECORD_SCHEMA`.
 
     `offset` and `length` place a record, or its gzip member, in the file. Bytes that belong to no valid record
-    give a row of type `gap`, with the first `problem` met in them. `payload` is the body of an HTTP message,
-    or else the whole block. A revisit has none, but states the size and the base32 SHA-1 of the payload that it
-    stands for. A task holds one archive in memory at a time, so an archive must be smaller than 2 GB.
-    """
+    give a row of type `gap`, with the first `problem` met in them. A record is `salvaged` if it lies in a damaged
+    member or behind a search: it has passed its own checks, but may be one that a damaged record only quotes.
 
-    def salvage_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                rows, held_bytes = [], 0
-                for row in salvage(memoryview(content.as_buffer()).cast("B")):
-                    rows.append(row | {"path": name})
-                    held_bytes += row["length"] + len(row.get("payload") or b"")
-                    if held_bytes >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+    `payload` is the body of an HTTP message, or else the whole block. Beyond `PART_BYTES` it continues in further
+    rows, with `part` counting from 0. A revisit has none, but states the size and the base32 SHA-1 of the payload
+    that it stands for.
+
+    Files of any size are streamed from the stores that PyArrow can open, such as mounted folders, HDFS and S3.
+    From any other store Spark hands them over whole, which it can do up to 2 GB.
+    """
+    archives = spark.read.format("binaryFile").load(path)
+    streams = all(map(_can_open, archives.inputFiles()[:1]))
+
+    def salvage_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+        rows, held_bytes = [], 0
+        for name, source in (file for batch in batches for file in zip(*batch.columns, strict=True)):
+            with _open(source.as_py()) if streams else pa.BufferReader(source.as_buffer()) as file:
+                for row in salvage(FileCursor(file)):
+                    rows.append(row | {"path": name.as_py()})
+                    held_bytes += 1000 + len(row.get("url") or "") + len(row.get("payload") or b"")
+                    if held_bytes >= BATCH_BYTES:
+                        yield _as_columns(rows)
                         rows, held_bytes = [], 0
-                yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+        yield _as_columns(rows)
 
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    return archives.mapInArrow(salvage_files, from_arrow_schema(RECORD_SCHEMA))
+    sources = archives.select("path", "_metadata.file_path" if streams else "content")
+    return map_batches(sources, salvage_files, from_arrow_schema(RECORD_SCHEMA))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +174,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.regexp_extract(record_id, r":(-?\d+)>$", 1).try_cast("long")
 
     damage = F.raise_error(F.concat_ws(" ", F.lit("damaged archive:"), "path", "offset", "problem"))
-    return read_archives(spark, folder).select(
+    first_parts = read_archives(spark, folder).where(F.zeroifnull("part") == 0)
+    return first_parts.select(
         page_id("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",
@@ -151,79 +185,85 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def salvage(data: bytes | memoryview, may_be_gzipped: bool = True) -> Iterator[dict]:
+def salvage(cursor: Cursor, may_be_gzipped: bool = True) -> Iterator[dict]:
     """The records and the gaps of one archive, in order. Together they cover every byte."""
-    position, gap = 0, None
-    while position < len(data):
+    gap, has_searched = None, False
+    while start := cursor.peek(len(_GZIP_MAGIC)):
+        read = _read_member if may_be_gzipped and start == _GZIP_MAGIC else _read_record
         try:
-            if may_be_gzipped and data[position : position + len(_GZIP_MAGIC)] == _GZIP_MAGIC:
-                content, end = _inflate_member(data, position)
-                rows = salvage(content, may_be_gzipped=False)
+            rows, end, damage = read(cursor.fork())
+        except DamagedRecord as error:
+            damage = error
+        else:
+            if gap:
+                yield gap | {"length": cursor.position - gap["offset"]}
+            place = {"offset": cursor.position, "length": end.position - cursor.position}
+            for row in rows:
+                yield row | place | ({"salvaged": True} if has_searched or damage else {})
+            cursor, gap = end, None
+        if damage:
+            gap = gap or {"record_type": GAP, "offset": cursor.position, "problem": str(damage)}
+            if damage.end:
+                cursor = damage.end
             else:
-                record, end = _parse_record(data, position)
-                rows = [record]
-        except DamagedRecord as damage:
-            gap = gap or {"record_type": GAP, "offset": position, "problem": str(damage)}
-            candidate = _POSSIBLE_START.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
-            continue
-        if gap:
-            yield gap | {"length": position - gap["offset"]}
-        for row in rows:
-            yield row | {"offset": position, "length": end - position}
-        position, gap = end, None
+                cursor.skip(1).seek(_POSSIBLE_START)
+                has_searched = True
     if gap:
-        yield gap | {"length": position - gap["offset"]}
-
-
-def _inflate_member(data: bytes | memoryview, position: int) -> tuple[bytes, int]:
-    """The content and the end of a gzip member. zlib checks its CRC and its length."""
-    inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray()
-    while not inflater.eof:
-        step = data[position : position + _INFLATE_STEP]
-        if not step:
-            raise DamagedRecord("truncated gzip member")
-        try:
-            content += inflater.decompress(step)
-        except zlib.error as error:
-            raise DamagedRecord("corrupt gzip member") from error
-        if len(content) > MAX_MEMBER_BYTES:
-            raise DamagedRecord("oversized gzip member")
-        position += len(step)
-    return bytes(content), position - len(inflater.unused_data)
-
-
-def _parse_record(data: bytes | memoryview, position: int) -> tuple[dict, int]:
-    """The columns and the end of an uncompressed record."""
-    version = _VERSION_LINE.match(data, position)
-    if not version:
+        yield gap | {"length": cursor.position - gap["offset"]}
+
+
+def _read_member(cursor: Cursor) -> tuple[Iterator[dict], Cursor, DamagedRecord | None]:
+    """The rows of a gzip member and its end; or those up to its last intact record, their end, and the damage."""
+    content = MemberCursor(cursor)
+    # With this in the buffer, an ordinary member is inflated only once.
+    content.peek(CHUNK_BYTES)
+    whole = content.fork().skip(sys.maxsize)
+    rows = salvage(content.fork(), may_be_gzipped=False)
+    if not whole.problem:
+        return rows, whole.compressed.fork(), None
+
+    records = (row for row in salvage(content, may_be_gzipped=False) if row["record_type"] != GAP)
+    intact = max((row["offset"] + row["length"] for row in records), default=0)
+    if not intact:
+        raise DamagedRecord(whole.problem)
+    # zlib reads a little ahead, possibly into a member that follows the damage.
+    used = MemberCursor(cursor).skip(intact).compressed.position - cursor.position - _START_BYTES
+    return takewhile(lambda row: row["offset"] < intact, rows), cursor.skip(used), DamagedRecord(whole.problem)
+
+
+def _read_record(cursor: Cursor) -> tuple[Iterator[dict], Cursor, None]:
+    """The rows and the end of an uncompressed record. Its payload is not held in memory before it has passed."""
+    if not _VERSION_LINE.match(cursor.peek(_START_BYTES)):
         raise DamagedRecord("no version line")
     # Stopping at the next version line keeps a run of broken headers from being searched again for each of them.
-    blank_line = _HEADER_END.search(data, position + 1, position + _MAX_HEADER_BYTES)
-    if not blank_line or blank_line[0] != _BLANK_LINE:
+    block = cursor.fork().skip(1)
+    if block.seek(_HEADER_END) != _BLANK_LINE:
         raise DamagedRecord("unfinished header")
-    header = _parse_fields(bytes(data[version.end() : blank_line.start()]))
+    header = _parse_fields(cursor.read(block.skip(len(_BLANK_LINE)).position - cursor.position))
     block_bytes = _content_length(header)
-    if block_bytes is None or not {"warc-type", "warc-record-id", "warc-date"} <= header.keys():
+    if block_bytes is None:
         raise DamagedRecord("missing header field")
-    block_end = blank_line.end() + block_bytes
-    if data[block_end : block_end + len(_BLANK_LINE)] != _BLANK_LINE:
+    if cursor.skip(block_bytes).read(len(_BLANK_LINE)) != _BLANK_LINE:
         raise DamagedRecord("wrong content length")
 
-    payload = block = bytes(data[blank_line.end() : block_end])
-    if _stated_digest(header, "warc-block-digest") not in (None, _digest(block)):
-        raise DamagedRecord("wrong block digest")
+    following = cursor.peek(_START_BYTES)
+    trusted_end = cursor if not following or _POSSIBLE_START.match(following) else None
+    if not {"warc-type", "warc-record-id", "warc-date"} <= header.keys():
+        raise DamagedRecord("missing header field", trusted_end)
     http_head = b""
     if header.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = block.partition(_BLANK_LINE)
-    stated_digest = _stated_digest(header, "warc-payload-digest")
-    if header["warc-type"] == "revisit":
-        payload, payload_bytes, digest = None, _content_length(_parse_fields(http_head)), stated_digest
-    else:
-        payload_bytes, digest = len(payload), _digest(payload)
-        # Writers disagree on whether the digest of a chunked body covers the chunk marks.
-        if stated_digest not in (None, digest) and "transfer-encoding" not in _parse_fields(http_head):
-            raise DamagedRecord("wrong payload digest")
+        body = block.fork()
+        body.seek(_HTTP_HEAD_END)
+        http_head = block.read(min(body.position + len(_BLANK_LINE) - block.position, block_bytes))
+    payload_bytes, block_hash, payload_hash = block_bytes - len(http_head), hashlib.sha1(http_head), hashlib.sha1()
+    for chunk in block.fork().chunks(payload_bytes):
+        block_hash.update(chunk)
+        payload_hash.update(chunk)
+    if _stated_digest(header, "warc-block-digest") not in (None, _base32(block_hash.digest())):
+        raise DamagedRecord("wrong block digest", trusted_end)
+
+    stated_digest, digest = _stated_digest(header, "warc-payload-digest"), _base32(payload_hash.digest())
+    parts = (block.read(min(PART_BYTES, payload_bytes - done)) for done in range(0, payload_bytes or 1, PART_BYTES))
     record = {
         "record_type": header["warc-type"],
         "record_id": header["warc-record-id"],
@@ -232,9 +272,32 @@ def _parse_record(data: bytes | memoryview, position: int) -> tuple[dict, int]:
         "date": header["warc-date"],
         "payload_digest": digest,
         "payload_bytes": payload_bytes,
-        "payload": payload,
+        "salvaged": False,
     }
-    return record, block_end + len(_BLANK_LINE)
+    if header["warc-type"] == "revisit":
+        record |= {"payload_digest": stated_digest, "payload_bytes": _content_length(_parse_fields(http_head))}
+        parts = [None]
+    # Writers disagree on whether the digest of a chunked body covers the chunk marks.
+    elif stated_digest not in (None, digest) and "transfer-encoding" not in _parse_fields(http_head):
+        raise DamagedRecord("wrong payload digest", trusted_end)
+    return (record | {"part": number, "payload": part} for number, part in enumerate(parts)), cursor, None
+
+
+def _open(uri: str) -> pa.NativeFile:
+    store, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return store.open_input_file(path)
+
+
+def _can_open(uri: str) -> bool:
+    try:
+        _open(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _as_columns(rows: list[dict]) -> dict[str, list]:
+    return {name: [row.get(name) for row in rows] for name in RECORD_SCHEMA.names}
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:
@@ -254,8 +317,8 @@ def _stated_digest(fields: dict[str, str], name: str) -> str | None:
     return stated and stated[1]
 
 
-def _digest(content: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(content).digest()).decode()
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
 
 
 def _format_record(
@@ -272,8 +335,8 @@ def _format_record(
         "WARC-Record-ID": f"<urn:crowdtape:{quote(crawl)}:{page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": target,
-        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
-        "WARC-Block-Digest": f"sha1:{_digest(block)}",
+        "WARC-Payload-Digest": f"sha1:{_base32(hashlib.sha1(payload).digest())}",
+        "WARC-Block-Digest": f"sha1:{_base32(hashlib.sha1(block).digest())}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
@@ -283,11 +346,10 @@ def _format_record(
     return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _open_ended_member(record: bytes) -> bytes:
-    """A record in gzip, but for a final zero byte.
+def _open_ended(members: bytearray) -> bytes:
+    """Gzip members, but for a final zero byte.
 
     A member ends with the top byte of its content's length. For a record of 16 MiB or more that is not zero,
     so an empty member follows.
     """
-    member = gzip.compress(record, compresslevel=3, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    return bytes((members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1])

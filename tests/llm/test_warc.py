@@ -8,14 +8,17 @@ import gzip
 import hashlib
 import random
 import time
+import tracemalloc
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtape.llm import warc
+from crowdtape.llm import byte_cursors, warc
+from crowdtape.llm.byte_cursors import FileCursor
 from tests.llm.corpora import ODD_TEXTS
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -24,14 +27,18 @@ def record(id, html=b"<p>text</p>"):
     return warc._format_record(id, f"http://example.org/{id}", html, None, "test", "2024-01-01T00:00:00Z")
 
 
+def salvage(data):
+    return list(warc.salvage(FileCursor(pa.BufferReader(data))))
+
+
 def outline(data):
     ids = {f"http://example.org/{id}": id for id in range(10)}
-    return [row.get("problem") or ids.get(row["url"]) for row in warc.salvage(data)]
+    return [row.get("problem") or ids.get(row["url"]) for row in salvage(data)]
 
 
 def test_round_trip_of_odd_pages(spark, tmp_path):
     payloads = [*ODD_TEXTS, "word", "\r\n\r\n" + record(1).decode(), "x" * 2**24]
-    urls = [None, "", "http://é.example/a b\r\nWARC-Type: fake", "http://example.org/WARC/1.0"]
+    urls = [None, "", "http://é.example/a b\r\nWARC-Type: fake", "http://example.org/WARC/1.0", "é" * 180_000]
     rows = [(5 - at, urls[at % len(urls)], html) for at, html in enumerate(payloads)]
     rows += [rows[3], (None, None, "word")]
     pages = frame(spark, PAGES, rows).withColumns(dict.fromkeys(["payload", "digest", "original_id"], F.lit("extra")))
@@ -55,6 +62,20 @@ def test_files_are_ordinary_gzip_and_small_payloads_are_not_revisited(spark, tmp
     assert [row.payload for row in found] == ["é".encode(), "é".encode(), b"abc", None]
 
 
+@pytest.mark.parametrize("can_stream", [True, False])
+def test_the_writer_rolls_files_that_are_read_from_any_store(spark, tmp_path, monkeypatch, can_stream):
+    chance, folder = random.Random(2), tmp_path / "a crawl 100%"
+    rows = [(id, None, chance.randbytes(500).hex()) for id in range(100)]
+    warc.write_archives(frame(spark, PAGES, rows).coalesce(1), str(folder), file_bytes=10_000)
+    sizes = [file.stat().st_size for file in folder.glob("*.warc.gz")]
+    assert len(sizes) > 5 and max(sizes) < 12_000
+    if not can_stream:
+        monkeypatch.setattr(warc, "_can_open", lambda uri: False)
+    found = warc.read_archives(spark, str(folder))
+    assert ("content" in plan_of(found)) != can_stream
+    assert_rows(found.select(F.col("payload").cast("string")), [(html,) for *_, html in rows])
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archives(frame(spark, PAGES, []), str(tmp_path / "out"))
     assert warc.read_archives(spark, str(tmp_path / "out")).collect() == []
@@ -69,15 +90,57 @@ def test_no_pages(spark, tmp_path):
         (record(2)[:-9], "wrong content length"),
         (record(2).replace(b"text<", b"test<"), "wrong block digest"),
         (record(2).replace(b"text<", b"test<").replace(b"Block-", b"Other-"), "wrong payload digest"),
-        (gzip.compress(record(2))[:-6] + b"broken", "corrupt gzip member"),
+        (gzip.compress(record(2))[:10] + b"\xff" * 30, "corrupt gzip member"),
     ],
 )
 def test_the_reader_goes_on_after_each_kind_of_damage(damaged, problem):
     assert outline(record(1) + damaged + record(3) + gzip.compress(record(4) + record(5))) == [1, problem, 3, 4, 5]
 
 
+def test_a_record_outlives_the_trailer_of_its_member():
+    damaged = gzip.compress(record(2))[:-6] + b"broken"
+    assert outline(record(1) + damaged + record(3)) == [1, 2, "corrupt gzip member", 3]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_member_gives_each_of_its_intact_records_once(level):
+    member = gzip.compress(b"".join(record(id, b"%d " % id * 400) for id in range(1000)), level)
+    *records, gap = salvage(member[:-30])
+    assert [row["payload"] for row in records] == [b"%d " % id * 400 for id in range(999)]
+    assert all(row["salvaged"] for row in records)
+    assert (gap["problem"], gap["offset"] + gap["length"]) == ("truncated gzip member", len(member) - 30)
+    assert outline(member[:-30] + gzip.compress(record(7)))[-1] == 7
+
+
+def test_a_quoted_record_is_not_passed_off_as_genuine():
+    quoting = record(2, b"<pre>" + record(9) + b"</pre>")
+    altered = record(1) + quoting.replace(b"<pre>", b"<p?e>") + record(3)
+    assert outline(altered) == [1, "wrong block digest", 3]
+    assert not any(row.get("salvaged") for row in salvage(altered))
+
+    shortened = record(1) + quoting.replace(b"<pre>", b"") + record(3)
+    assert outline(shortened) == [1, "wrong content length", 9, "no version line", 3]
+    assert [row.get("salvaged") for row in salvage(shortened)] == [False, None, True, None, True]
+
+
+@pytest.mark.parametrize("opener", [open, gzip.open])
+def test_memory_grows_with_neither_the_file_nor_a_record_nor_a_gap(tmp_path, monkeypatch, opener):
+    monkeypatch.setattr(warc, "PART_BYTES", 2**20)
+    with opener(tmp_path / "large", "wb") as file:
+        file.writelines([record(1, b"x" * 40 * 2**20), b"WARC/1.1\r\n", bytes(2**25), record(2, b"y" * 2**16) * 600])
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / "large")) as file:
+        found = [(row.get("part"), len(row.get("payload", ""))) for row in warc.salvage(FileCursor(file))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [*((part, 2**20) for part in range(40)), (None, 0), *[(0, 2**16)] * 600]
+    assert peak < 20 * 2**20
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
-def test_random_damage_loses_no_untouched_record(pack):
+@pytest.mark.parametrize("chunk_bytes", [37, 2**20])
+def test_random_damage_loses_no_untouched_record(monkeypatch, pack, chunk_bytes):
+    monkeypatch.setattr(byte_cursors, "CHUNK_BYTES", chunk_bytes)
     chance = random.Random(1)
     members = [pack(record(id, chance.randbytes(200))) for id in range(8)]
     bounds, intact = list(pairwise(accumulate(map(len, members), initial=0))), b"".join(members)
@@ -86,7 +149,7 @@ def test_random_damage_loses_no_untouched_record(pack):
         end = start + chance.randrange(900)
         data = intact[:start] + chance.randbytes(chance.randrange(30)) + intact[end:]
         assert {id for id, (first, last) in enumerate(bounds) if last <= start or first >= end} <= set(outline(data))
-        rows = list(warc.salvage(data))
+        rows = salvage(data)
         assert [row["offset"] for row in rows] + [len(data)] == [0, *accumulate(row["length"] for row in rows)]
 
 
