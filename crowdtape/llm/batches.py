@@ -6,12 +6,14 @@ A ragged array is a flat array with `offsets`, such that item i is `flat[offsets
 import ctypes
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -57,6 +59,16 @@ def map_batches(
     return rows.mapInArrow(over_batches, schema)
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size for the block only. Spark would keep a copy on every machine's disk."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and would keep its peak while it idles."""
     pa.default_memory_pool().release_unused()

@@ -13,18 +13,20 @@ calibrate the margin to a probability. Scoring is one pass without a shuffle.
 import logging
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape.llm.batches import (
     as_lists,
     as_matrix,
+    broadcasting,
     hash_items,
     hash_strings,
     item_sums,
@@ -46,8 +48,9 @@ log = logging.getLogger(__name__)
 # Words and shapes are hashed into separate halves of the features, whose number fixes the size of a model.
 FEATURES = 2**19
 WORD_NGRAM, SHAPE_NGRAM = 2, 3
-# A block holds about this many features, unless that would leave fewer blocks than the second number.
-_BLOCK_FEATURES, _MIN_BLOCKS = 2**21, 2
+# The features of a block take about this many bytes, unless that would leave fewer than `_MIN_BLOCKS`.
+_BLOCK_BYTES = 2**23
+_MIN_BLOCKS = 2
 _SWEEPS_PER_ROUND = 3
 # A shape keeps punctuation and the first byte of other characters, which tells their script. Runs shrink to one.
 _SHAPE_BYTES = bytes.maketrans((string.ascii_letters + string.digits).encode(), b"x" * 26 + b"X" * 26 + b"9" * 10)
@@ -97,15 +100,14 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Null labels and ids are passed over, a null text is an empty one, a repeated document counts once, and one with
     both labels is good. Without examples every text will score 0.5, and with one class only, near that class.
     """
-    ngrams = text_udf(lambda texts: pa.ListArray.from_arrays(*reversed(ngram_features(texts))), "array<int>")
     calibrates = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(1000)) < 1000 * training.calibration_share
     with Scratch(docs.sparkSession) as scratch:
         sample = labelled_sample(docs, labels, "quality", training.max_examples)
         examples, found = scratch.save_and_measure(
-            sample.select("doc_id", "label", ngrams("text").alias("features")),
-            features=F.sum(F.when(~calibrates, F.array_size("features"))),
+            sample.select("doc_id", "label", text_udf(_packed_features, "binary")("text").alias("features")),
+            bytes=F.sum(F.when(~calibrates, F.length("features"))),
         )
-        num_blocks = max(_MIN_BLOCKS, (found["features"] or 0) // _BLOCK_FEATURES)
+        num_blocks = max(_MIN_BLOCKS, (found["bytes"] or 0) // _BLOCK_BYTES)
         blocks = scratch.save(
             examples.where(~calibrates)
             .withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(num_blocks)).cast("int"))
@@ -113,18 +115,19 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
             .groupBy("block")
             .agg(F.sort_array(F.collect_list(F.struct(*examples.columns))).alias("examples"))
         )
-        model = fit_support_vectors(blocks, log_count_ratios(blocks, training.smoothing), training)
+        with broadcasting(docs.sparkSession, log_count_ratios(blocks, training.smoothing)) as ratios:
+            model = fit_support_vectors(blocks, ratios, training)
 
         @F.arrow_udf("double")
         def margin(features: pa.Array) -> pa.Array:
-            return pa.array(model.margins(*ragged(features)))
+            return pa.array(model.margins(*_unpacked_features(features)))
 
         unseen = examples.where(calibrates).select("doc_id", "label", margin("features").alias("margin")).toArrow()
     unseen = unseen.sort_by("doc_id")
     margins = np.column_stack([np.ones(len(unseen)), unseen["margin"].to_numpy()])
     intercept, slope = fit_logistic(margins, unseen["label"].to_numpy(), model.calibration)
     # Too few or too noisy examples must not turn the order of the scores round.
-    return QualityModel(model.ratios, model.weights, (intercept, slope)) if slope > 0 else model
+    return replace(model, calibration=(intercept, slope)) if slope > 0 else model
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -187,16 +190,18 @@ def log_count_ratios(blocks: DataFrame, smoothing: float) -> np.ndarray:
     return np.where(counts.sum(axis=0) > 2 * smoothing, np.log(good / poor), 0).astype(np.float32)
 
 
-def fit_support_vectors(blocks: DataFrame, ratios: np.ndarray, training: Training) -> QualityModel:
+def fit_support_vectors(blocks: DataFrame, shared_ratios: Broadcast, training: Training) -> QualityModel:
     """Minimise half the squared weights plus the cost of the hinge losses of all blocks' `examples`.
 
     One dual variable for each example, and one step of the weights for each task, travel to and from the cluster.
     The dual objective, a lower bound, rises with every round. The objective itself need not fall, so the best is kept.
     """
-    model, duals = QualityModel(ratios, np.zeros(FEATURES + 1)), {}
+    model, duals = QualityModel(shared_ratios.value, np.zeros(FEATURES + 1)), {}
     best, lowest = model, np.inf
     for number in range(training.max_rounds + 1):
-        steps = _descend_in_blocks(blocks, model, duals, training.cost, number).toArrow().sort_by("block")
+        with broadcasting(blocks.sparkSession, model.weights.astype(np.float32)) as weights:
+            steps = _descend_in_blocks(blocks, shared_ratios, weights, duals, training.cost, number).toArrow()
+        steps = steps.sort_by("block")
         if not len(steps):
             break
         half_square = model.weights @ model.weights / 2
@@ -211,16 +216,17 @@ def fit_support_vectors(blocks: DataFrame, ratios: np.ndarray, training: Trainin
         share = np.clip((dual_steps.sum() - model.weights @ step) / max(step @ step, 1e-12), 0, 1)
         for block, (start, end) in zip(steps["block"].to_pylist(), pairwise(offsets), strict=True):
             duals[block] = duals.get(block, 0) + share * dual_steps[start:end]
-        model = QualityModel(ratios, model.weights + share * step)
+        model = replace(model, weights=model.weights + share * step)
     return best
 
 
 def _descend_in_blocks(
-    blocks: DataFrame, model: QualityModel, duals: dict[int, np.ndarray], cost: float, seed: int
+    blocks: DataFrame, ratios: Broadcast, start: Broadcast, duals: dict[int, np.ndarray], cost: float, seed: int
 ) -> DataFrame:
     """Each block's hinge `loss` and the step of its dual variables. A task's last row has its step of the weights."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+        model = QualityModel(ratios.value, start.value.astype(float))
         numbers, losses, dual_steps, weights_step = [], [], [], np.zeros_like(model.weights)
         for block, labels, features, offsets in _unpack(batches):
             signs, before = 2.0 * labels - 1, duals.get(block, np.zeros(len(labels)))
@@ -250,7 +256,19 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
     """Each block's number, its labels, and its features as a ragged array."""
     for batch in batches:
         for block, examples in zip(batch["block"], batch["examples"], strict=True):
-            yield block.as_py(), examples.values.field("label").to_numpy(), *ragged(examples.values.field("features"))
+            labels, features = examples.values.field("label"), examples.values.field("features")
+            yield block.as_py(), labels.to_numpy(), *_unpacked_features(features)
+
+
+def _packed_features(texts: pa.Array) -> list[bytes]:
+    """Each text's features as bytes, which Spark moves much faster than lists of numbers."""
+    features, offsets = ngram_features(texts)
+    return [own.tobytes() for own in np.split(features, offsets[1:-1])]
+
+
+def _unpacked_features(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = string_bytes(packed)
+    return data.view(np.int32), offsets // 4
 
 
 def _shape_hashes(words: pa.Array) -> np.ndarray:
