@@ -1,186 +1,113 @@
-"""Score toxicity with a weighted finite-state grammar that reads clauses, not isolated words.
+"""Score toxicity by the clauses that the grammar of `clause_grammar` matches.
 
-A lexicon turns each word into a symbol. Five small transducers, for targets, insults, threats, negation and
-reported speech, are composed into one machine that reads the symbols, marks the matches and weighs them:
-"you are an idiot" counts for more than "idiot", and "you are not an idiot" or "she said he is an idiot" for
-much less. A clause weighs the sum of its matches times the weight with which the machine leaves it.
-
-Labelled documents add the corpus's own insults to the lexicon, in any language, and calibrate the score.
+Labelled documents teach it three things: the corpus's own insults, in any language; the weights on the grammar's
+arcs, such as how much a negation or a quotation takes away; and the step from a text's total weight to a probability.
 """
 
+import logging
 import math
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtape.llm.batches import item_sums, offsets_of, split_words, text_slices
+from crowdtape.llm.batches import as_lists, as_matrix, item_sums, offsets_of, ragged, split_words, text_udf
+from crowdtape.llm.clause_grammar import (
+    GRAMMAR,
+    HARM,
+    INSULT,
+    MISHAP,
+    OPEN_QUOTE,
+    PRIOR_WEIGHTS,
+    SEED_TOKENS,
+    WORD,
+    Machine,
+    Transducer,
+    compose,
+)
+from crowdtape.llm.supervised import labelled_sample, probability
 from crowdtape.scratch import Scratch
 
-SYMBOLS = range(13)
-WORD, INSULT, INTENSIFIER, INTENT, HARM, TARGET, NEGATOR, REPORT = SYMBOLS[:8]
-OPEN_QUOTE, CLOSE_QUOTE, STOP, LINE_END, MATCH = SYMBOLS[8:]
-CLAUSE_ENDS = (STOP, LINE_END)
-
-# The words of each symbol, in English, German, French and Spanish.
-SEED_WORDS = {
-    INSULT: """idiot idiots moron morons imbecile stupid dumb loser losers scum pathetic worthless disgusting bastard
-        asshole jerk dummkopf trottel arschloch abschaum abruti crétin connard imbécile idiota imbécil estúpido
-        gilipollas""",
-    INTENSIFIER: "absolute bloody complete fucking total utter verdammter dreckiger sale gros maldito puto",
-    INTENT: "will i'll we'll gonna going shall should must deserve deserves werde werden sollst vais allons voy vamos",
-    HARM: """kill murder hurt stab shoot strangle beat die suffer töten umbringen sterben tuer frapper crever matar
-        golpear morir""",
-    TARGET: """you you're your yourself he he's she she's him her they they're them du dich dir tu toi vous tú eres
-        usted""",
-    NEGATOR: """not no never isn't aren't wasn't ain't don't doesn't won't wouldn't nicht kein keine nie pas jamais
-        nunca""",
-    REPORT: "said says told called wrote claimed shouted yelled quoted sagte nannte schrieb dit écrit dijo llamó",
-}
+log = logging.getLogger(__name__)
+
 # A learnt insult is a whole word, or a stem of one of these lengths that any ending may follow.
 STEM_LENGTHS = range(3, 9)
 _WORD_END = " "
-_LINE_MARK = "¶"
-_EDGE_PUNCTUATION = r"^[^\p{L}\p{N}]+|[^\p{L}\p{M}\p{N}]+$"
-
-# A transducer maps a state and a symbol to the next state, the symbol that it writes and a weight. All start in 0.
-Transducer = Callable[[Hashable, int], tuple[Hashable, int, float]]
-
-
-def target(aimed: int, symbol: int) -> tuple[int, int, float]:
-    """A clause that names a person weighs half as much again."""
-    if symbol in CLAUSE_ENDS:
-        return 0, symbol, 1.5 if aimed else 1.0
-    return int(aimed or symbol == TARGET), symbol, 1.0
-
-
-def insult(intensified: int, symbol: int) -> tuple[int, int, float]:
-    """An insult is a match, and a stronger one right after an intensifier."""
-    if symbol == INSULT:
-        return 0, MATCH, 1.5 if intensified else 1.0
-    return int(symbol == INTENSIFIER), symbol, 1.0
-
-
-def threat(state: Hashable, symbol: int) -> tuple[Hashable, int, float]:
-    """An intent, a harm and a person are a match, in any order, with at most two other words between them."""
-    seen, gap = state or (frozenset(), 0)
-    if symbol in (INTENT, HARM, TARGET):
-        seen |= {symbol}
-        return (0, MATCH, 2.0) if len(seen) == 3 else ((seen, 0), symbol, 1.0)
-    return (seen, gap + 1) if seen and gap < 2 and symbol not in CLAUSE_ENDS else 0, symbol, 1.0
-
-
-def negation(reach: int, symbol: int) -> tuple[int, int, float]:
-    """A negator all but cancels a match among the next three words of its clause."""
-    if symbol == NEGATOR:
-        return 3, symbol, 1.0
-    return 0 if symbol in CLAUSE_ENDS else max(reach - 1, 0), symbol, 0.1 if reach and symbol == MATCH else 1.0
-
-
-def reported_speech(opener: int, symbol: int) -> tuple[int, int, float]:
-    """Matches weigh little after a verb of saying, up to the end of the clause, and in a quotation, within a line."""
-    closers = (CLOSE_QUOTE, LINE_END) if opener == OPEN_QUOTE else CLAUSE_ENDS
-    if symbol == OPEN_QUOTE or (symbol == REPORT and not opener):
-        return symbol, symbol, 1.0
-    return 0 if symbol in closers else opener, symbol, 0.15 if opener and symbol == MATCH else 1.0
-
-
-GRAMMAR = (target, insult, threat, negation, reported_speech)
-
-
-@dataclass(frozen=True)
-class Machine:
-    """A transducer as tables over its arcs. A state is the number of its first arc; adding a symbol picks the arc."""
-
-    next_states: list[int]
-    writes_match: np.ndarray
-    weights: np.ndarray
+_SEEDS = {token: symbol for symbol, listed in SEED_TOKENS.items() for token in listed.split()}
+# In turn, these set the tokens of a word apart: opening quotes, closing quotes, what is no token, and the marks.
+_TOKEN_RULES = {
+    r'^\(?["“„]': "«",
+    r'["“”]': "»",
+    r"[^\pL\pM\pN'«»,:.!?;¶]+": " ",
+    r"[«»,:.!?;¶]": r" \0 ",
+}
+# How firmly the logarithms of the arc weights, and the coefficients, are held to their defaults.
+_WEIGHT_PULL, _COEFFICIENT_PULL = 0.5, 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What labels add to the grammar. The defaults serve where there are none."""
+    """A grammar and what labels add to it. The defaults serve where there are none."""
 
-    learnt_insults: dict[str, float] = field(default_factory=dict)
+    learnt_insults: Mapping[str, float] = field(default_factory=dict)
     """The weight, up to 1, of each stem; one that ends in a space is a whole word."""
-    coefficients: tuple[float, ...] = (-4.0, 4.0, 0.5)
-    """Of the logistic model on `_features`."""
-
-
-def compose(transducers: Sequence[Transducer]) -> Machine:
-    """The product machine: each transducer reads what the one before it writes, and their weights multiply."""
-    states = [(0,) * len(transducers)]
-    numbers, arcs = {states[0]: 0}, []
-    for state in states:
-        for symbol in SYMBOLS:
-            parts, weight = [], 1.0
-            for transducer, part in zip(transducers, state, strict=True):
-                part, symbol, factor = transducer(part, symbol)
-                parts.append(part)
-                weight *= factor
-            if (following := tuple(parts)) not in numbers:
-                numbers[following] = len(states) * len(SYMBOLS)
-                states.append(following)
-            arcs.append((numbers[following], symbol == MATCH, weight))
-    next_states, writes_match, weights = zip(*arcs, strict=True)
-    return Machine(list(next_states), np.array(writes_match), np.array(weights))
-
-
-def match_clauses(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add `n_words` of the whole `text`, its number of `matched_clauses` and their total `clause_weight`.
-
-    All three are 0 for a null or empty text. Every row is kept, repeated ones too; columns of those names
-    are replaced.
-    """
-    machine = compose(GRAMMAR)
-    names = ["clause_weight", "matched_clauses", "n_words"]
+    arc_weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
+    coefficients: Sequence[float] = (-4.0, 4.0, 0.5)
+    """Of the logistic model: a constant, and the factors of a text's weight and of its weight per hundred words."""
+    grammar: Sequence[Transducer] = GRAMMAR
 
-    @F.arrow_udf("clause_weight double, matched_clauses long, n_words long")
-    def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in text_slices(batch):
-                yield pa.StructArray.from_arrays(_run_machine(texts, machine, model.learnt_insults), names)
-
-    matched = docs.withColumn(names[0], matches("text"))
-    return matched.withColumns({name: matched[names[0]][name] for name in names})
+    def parameters(self) -> np.ndarray:
+        """The logarithms of the arc weights, followed by the coefficients."""
+        return np.array([*(math.log(self.arc_weights[name]) for name in PRIOR_WEIGHTS), *self.coefficients])
 
 
 def score(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """`match_clauses`, and add or replace `score`: the probability that the text is toxic, never null."""
-    log_odds = sum(feature * weight for feature, weight in zip(_features(), model.coefficients, strict=True))
-    return match_clauses(docs, model).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    """Add `score`, the probability that the whole `text` is toxic, its `matched_clauses` and their `clause_weight`.
+
+    A null or empty text has no match, and the lowest score. Every row is kept, repeated ones too, and no rows give
+    no rows. Columns of those names are replaced.
+    """
+    machine, parameters = compose(model.grammar), model.parameters()
 
+    def judge(texts: pa.Array) -> list[np.ndarray]:
+        matches, matched_clauses, n_words = read_texts(texts, machine, model.learnt_insults)
+        log_odds, clause_weights, _ = _log_odds(parameters, matches, machine.exponents(), n_words)
+        return [probability(log_odds), matched_clauses, clause_weights]
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_insults: int = 20_000) -> ToxicityModel:
+    verdict = text_udf(judge, "score double, matched_clauses long, clause_weight double")
+    judged = docs.withColumn("score", verdict("text"))
+    return judged.withColumns({name: judged["score"][name] for name in ("score", "matched_clauses", "clause_weight")})
+
+
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_insults: int = 200_000) -> ToxicityModel:
     """Learn from the `text` of documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
-    At most `max_examples` labels are used, chosen by a hash of their id, and at most `max_insults` words and
-    stems are learnt. Null labels are passed over, and a document with both labels is toxic. Without examples of
-    both kinds the result is the default model.
+    At most `max_examples` documents are read, chosen by a hash of their id. `max_insults` bounds the model that every
+    task gets; should more stems qualify, those with the least evidence are left out with a warning.
+
+    Null labels and ids are passed over, a repeated document counts once, and one with both labels is toxic. Without
+    examples of both kinds the result is the default model.
     """
-    sample = (
-        labels.where(F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    machine = compose(GRAMMAR)
     with Scratch(docs.sparkSession) as scratch:
-        examples, found = scratch.save_and_measure(
-            docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), toxic_share=F.avg("toxic")
-        )
+        sample = labelled_sample(docs, labels, "toxic", max_examples).withColumnRenamed("label", "toxic")
+        examples, found = scratch.save_and_measure(sample, toxic_share=F.avg("toxic"))
         if found["toxic_share"] in (None, 0, 1):
             return ToxicityModel()
-        model = ToxicityModel(_learn_insults(examples, max_insults, scratch))
-        measured = match_clauses(examples, model).select("doc_id", "toxic", F.array(*_features()).alias("features"))
-        rows = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    features = np.array(rows["features"].to_pylist())
-    return replace(model, coefficients=_fit_logistic(features, rows["toxic"].to_numpy(), model.coefficients))
+        insults = _learn_insults(examples, max_insults, scratch)
+
+        def measure(texts: pa.Array) -> list[pa.Array | np.ndarray]:
+            matches, _, n_words = read_texts(texts, machine, insults)
+            return [as_lists(matches), n_words]
+
+        measured = examples.withColumn("found", text_udf(measure, "matches array<double>, n_words long")("text"))
+        rows = measured.select("doc_id", "toxic", "found.*").toArrow().sort_by("doc_id")
+    matches = as_matrix(rows["matches"].combine_chunks())
+    return fit_weights(ToxicityModel(insults), matches, rows["n_words"].to_numpy(), rows["toxic"].to_numpy())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,15 +124,100 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _features() -> list[Column]:
-    """A constant, the weight of the matches, and their weight per hundred words, as long texts match by chance."""
-    per_hundred_words = 100 * F.col("clause_weight") / (F.col("n_words") + 100)
-    return [F.lit(1.0), F.log1p("clause_weight"), F.log1p(per_hundred_words)]
+def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like `split_words`, for the words in lower case and the marks that the grammar reads. Every text ends a line."""
+    lines = pc.replace_substring(pc.binary_join_element_wise(texts, "", "\n"), "\n", " ¶ ")
+    words, word_indexes, word_offsets = split_words(lines)
+    words = pc.replace_substring(pc.utf8_lower(words), "’", "'")
+    has_marks = pc.invert(pc.utf8_is_alpha(words))
+    marked = words.filter(has_marks)
+    for pattern, replacement in _TOKEN_RULES.items():
+        marked = pc.replace_substring_regex(marked, pattern, replacement)
+    tokens, indexes, offsets = split_words(pc.replace_with_mask(words, has_marks, marked))
+    tokens = pc.utf8_trim(tokens, "'")
+    is_token = pc.binary_length(tokens).to_numpy()[indexes] > 0
+    by_word = pa.ListArray.from_arrays(offsets_of(is_token)[offsets], indexes[is_token])
+    indexes, offsets = ragged(by_word.take(word_indexes))
+    return tokens, indexes, offsets[word_offsets]
+
+
+def read_texts(texts: pa.Array, machine: Machine, learnt_insults: Mapping[str, float]) -> list[np.ndarray]:
+    """For each text its matches of every kind, as a matrix, its number of matched clauses and its number of words.
+
+    A learnt insult counts as that fraction of a match which is its weight. A line's end returns the machine to its
+    start, so all texts are read as one tape. Those that hold nothing that could match are left off it.
+    """
+    tokens, indexes, offsets = tokenise(texts)
+    symbols, token_weights = _look_up(tokens, learnt_insults)
+    n_words = item_sums((symbols < OPEN_QUOTE).astype(np.int64)[indexes], offsets)
+    may_match = item_sums(np.isin(symbols, (INSULT, HARM, MISHAP))[indexes], offsets)
+    indexes, offsets = indexes[np.repeat(may_match, np.diff(offsets))], offsets_of(np.diff(offsets) * may_match)
+
+    places, clause_ends, kinds = machine.run(symbols[indexes])
+    matches = np.zeros((len(texts), len(machine.kinds)))
+    np.add.at(matches, (np.searchsorted(offsets, places, side="right") - 1, kinds), token_weights[indexes[places]])
+    return [matches, np.diff(np.searchsorted(np.unique(clause_ends), offsets)), n_words]
+
+
+def fit_weights(model: ToxicityModel, matches: np.ndarray, n_words: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+    """The arc weights and coefficients under which the labels of some `read_texts` are likeliest.
+
+    Gauss-Newton steps, halved until they help, start from the model's values and are pulled back to them, so that
+    a weight which the examples say nothing about stays as it is.
+    """
+    exponents, prior = compose(model.grammar).exponents(), model.parameters()
+    pulls = np.repeat([_WEIGHT_PULL, _COEFFICIENT_PULL], [len(PRIOR_WEIGHTS), len(model.coefficients)])
+
+    def cost(parameters: np.ndarray) -> float:
+        log_odds, *_ = _log_odds(parameters, matches, exponents, n_words)
+        return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + pulls @ np.square(parameters - prior) / 2
+
+    best = prior
+    for _ in range(100):
+        log_odds, _, slopes = _log_odds(best, matches, exponents, n_words)
+        predicted = probability(log_odds)
+        gradient = slopes.T @ (predicted - labels) + pulls * (best - prior)
+        step = np.linalg.solve(slopes.T * (predicted * (1 - predicted)) @ slopes + np.diag(pulls), gradient)
+        step, good_enough = step / max(np.abs(step).max() / 4, 1), cost(best) - 1e-6
+        trials = (best - step / 2**halvings for halvings in range(10))
+        better = next((trial for trial in trials if cost(trial) < good_enough), None)
+        if better is None:
+            break
+        best = better
+    logarithms, coefficients = np.split(best, [len(PRIOR_WEIGHTS)])
+    arc_weights = dict(zip(PRIOR_WEIGHTS, np.exp(logarithms).tolist(), strict=True))
+    return replace(model, arc_weights=arc_weights, coefficients=tuple(coefficients.tolist()))
+
+
+def _log_odds(
+    parameters: np.ndarray, matches: np.ndarray, exponents: np.ndarray, n_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's log odds of being toxic, the weight of its matches, and the derivatives of the log odds.
+
+    The odds follow that weight, and also the weight per hundred words, as long texts match by chance.
+    """
+    logarithms, (_, by_weight, by_density) = np.split(parameters, [len(PRIOR_WEIGHTS)])
+    weighted = matches * np.exp(exponents @ logarithms)
+    weights, hundreds = weighted.sum(axis=1), (n_words + 100) / 100
+    features = np.column_stack([np.ones(len(weights)), np.log1p(weights), np.log1p(weights / hundreds)])
+    per_weight = by_weight / (1 + weights) + by_density / (hundreds + weights)
+    slopes = np.hstack([per_weight[:, None] * (weighted @ exponents), features])
+    return features @ parameters[len(logarithms) :], weights, slopes
+
+
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    """Each text's distinct tokens, but for those that have a symbol already."""
+    tokens, indexes, offsets = tokenise(texts)
+    encoded = tokens.dictionary_encode()
+    words, indexes = encoded.dictionary, encoded.indices.to_numpy()[indexes]
+    owners, is_new = np.repeat(np.arange(len(texts)), np.diff(offsets)), _look_up(words, {})[0] == WORD
+    uses = np.unique((owners << 32 | indexes)[is_new[indexes]], return_counts=True)[0]
+    return pa.ListArray.from_arrays(np.searchsorted(uses >> 32, np.arange(len(texts) + 1)), words.take(uses % 2**32))
 
 
 def _learn_insults(examples: DataFrame, limit: int, scratch: Scratch) -> dict[str, float]:
     """The words and stems that toxic texts use many times as often as the others, by more than chance."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    words = text_udf(_distinct_words, "array<string>")("text")
     word_uses, total = scratch.save_and_measure(
         examples.select("toxic", F.explode(words).alias("word"))
         .groupBy("word")
@@ -233,81 +245,29 @@ def _learn_insults(examples: DataFrame, limit: int, scratch: Scratch) -> dict[st
         .select("stem", evidence.alias("evidence"), lift.alias("lift"))
         .where((F.col("lift") >= 10) & (F.col("evidence") >= math.log(total["words"] * len(STEM_LENGTHS))))
         .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem")
-        .take(limit)
+        .take(limit + 1)
     )
+    if len(candidates) > limit:
+        log.warning("over %d stems mark toxic texts; those with the least evidence are left out", limit)
 
     # A short stem that owes its standing to a longer one would also match harmless words.
     insults, explained = {}, set()
-    for stem, _, times_as_often in candidates:
+    for stem, _, times_as_often in candidates[:limit]:
         if stem not in explained:
             insults[stem] = times_as_often / (times_as_often + 10)
             explained.update(stem[:length] for length in STEM_LENGTHS)
     return insults
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, prior: Sequence[float]) -> tuple[float, ...]:
-    """Newton's method with a weak pull towards the prior, which keeps separable or scarce labels in check."""
-    pull = 0.1
-    coefficients = np.zeros(len(prior))
-    for _ in range(50):
-        predicted = (1 + np.tanh(features @ coefficients / 2)) / 2
-        gradient = features.T @ (predicted - labels) + pull * (coefficients - prior)
-        curvature = features.T * (predicted * (1 - predicted)) @ features + pull * np.eye(len(prior))
-        coefficients -= np.linalg.solve(curvature, gradient)
-    return tuple(coefficients.tolist())
-
-
-def _read_words(words: pa.Array, learnt_insults: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
-    """The lexicon: for each word with its punctuation, up to four symbols, -1 where absent, and its weight."""
-    plain = pc.replace_substring(pc.utf8_lower(words), "’", "'")
-    cores = pc.replace_substring_regex(plain, _EDGE_PUNCTUATION, "")
-    seeds = {word: symbol for symbol, listed in SEED_WORDS.items() for word in listed.split()} | {"": -1}
-    found = pc.index_in(cores, pa.array(list(seeds))).fill_null(len(seeds)).to_numpy()
-    kinds = np.array([*seeds.values(), WORD])[found]
-
-    stems, stem_weights = pa.array(list(learnt_insults), pa.string()), np.array([*learnt_insults.values(), 0])
-    whole_words = pc.binary_join_element_wise(cores, "", _WORD_END)
-    learnt = np.zeros(len(words))
-    for beginnings in (whole_words, *(pc.utf8_slice_codeunits(whole_words, 0, length) for length in STEM_LENGTHS)):
-        learnt = np.maximum(learnt, stem_weights[pc.index_in(beginnings, stems).fill_null(len(stems)).to_numpy()])
-    is_learnt = (kinds == WORD) & (learnt > 0)
-
-    def where_found(pattern: str, symbol: int) -> np.ndarray:
-        return np.where(pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False), symbol, -1)
-
-    symbols = [
-        where_found(r'^\(?["“„«]', OPEN_QUOTE),
-        np.where(is_learnt, INSULT, kinds),
-        where_found(r'(.["“]|[”»])[.,!?;:)]*$', CLOSE_QUOTE),
-        np.maximum(where_found(r'[.!?;]["“”»)]*$', STOP), where_found(f"^{_LINE_MARK}$", LINE_END)),
-    ]
-    return np.column_stack(symbols).astype(np.int8), np.where(is_learnt, learnt, 1.0)
-
-
-def _run_machine(texts: pa.Array, machine: Machine, learnt_insults: dict[str, float]) -> list[np.ndarray]:
-    """The weight and the number of each text's matched clauses, and its number of words.
-
-    Every text ends a line, which returns the machine to its start, so all texts are read as one tape.
-    Those without an insult or a harm can't match and are left off it.
-    """
-    lines = pc.replace_substring(pc.binary_join_element_wise(texts, "", "\n"), "\n", f" {_LINE_MARK} ")
-    words, indexes, offsets = split_words(lines)
-    symbols, word_weights = _read_words(words, learnt_insults)
-    n_words = item_sums((symbols[:, 1] >= 0).astype(np.int64)[indexes], offsets)
-    may_match = item_sums(np.isin(symbols[:, 1], (INSULT, HARM))[indexes], offsets)
-    indexes = indexes[np.repeat(may_match, np.diff(offsets))]
-    offsets = offsets_of(np.diff(offsets) * may_match)
-
-    slots = symbols[indexes]
-    word_of, _ = np.nonzero(slots >= 0)
-    tape = slots[slots >= 0]
-    next_states = machine.next_states
-    arcs = np.fromiter(accumulate(tape.tolist(), lambda arc, symbol: next_states[arc] + symbol), np.int64, len(tape))
-
-    ends = np.flatnonzero(np.isin(tape, CLAUSE_ENDS))
-    matches = np.flatnonzero(machine.writes_match[arcs])
-    match_weights = machine.weights[arcs[matches]] * word_weights[indexes[word_of[matches]]]
-    clause_weights = np.bincount(np.searchsorted(ends, matches), match_weights, len(ends)) * machine.weights[arcs[ends]]
-    clause_offsets = np.searchsorted(word_of[ends], offsets)
-    matched_clauses = item_sums((clause_weights > 0).astype(np.int64), clause_offsets)
-    return [item_sums(clause_weights, clause_offsets), matched_clauses, n_words]
+def _look_up(tokens: pa.Array, learnt_insults: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray]:
+    """The lexicon: each token's symbol and weight."""
+
+    def values_of(keys: pa.Array, table: Mapping[str, float], default: float) -> np.ndarray:
+        found = pc.index_in(keys, pa.array(list(table), pa.string())).fill_null(len(table))
+        return np.array([*table.values(), default])[found.to_numpy()]
+
+    symbols, whole_words = values_of(tokens, _SEEDS, WORD), pc.binary_join_element_wise(tokens, "", _WORD_END)
+    beginnings = whole_words, *(pc.utf8_slice_codeunits(whole_words, 0, length) for length in STEM_LENGTHS)
+    learnt = np.max([values_of(stems, learnt_insults, 0.0) for stems in beginnings], axis=0)
+    is_learnt = (symbols == WORD) & (learnt > 0)
+    return np.where(is_learnt, INSULT, symbols), np.where(is_learnt, learnt, 1.0)

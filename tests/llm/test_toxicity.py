@@ -1,12 +1,22 @@
 """The grammar weighs clauses, and labels teach it new insults. The abuse here is made up for the test."""
 
+import math
 import random
+import re
 import zlib
+from itertools import product
 
-from crowdtape.llm import toxicity
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from crowdtape.llm import clause_grammar, toxicity
+from crowdtape.llm.clause_grammar import CLAUSE_ENDS, GRAMMAR, MATCH, PRIOR_WEIGHTS, SEED_TOKENS, WORD
+from crowdtape.llm.toxicity import ToxicityModel
 from tests.llm.corpora import ODD_TEXTS, documents, random_words, sample_rows
 from tests.support import assert_rows, frame
 
+LABELS = "doc_id long, toxic int"
 # Each text with its number of matched clauses and their weight.
 CLAUSES = {
     "Idiot.": (1, 1),
@@ -23,9 +33,91 @@ CLAUSES = {
     "I will never hurt you": (1, 2 * 1.5 * 0.1),
     "This will kill the old server process": (0, 0),
     "We will. Kill. You.": (0, 0),
+    "No, you idiot": (1, 1.5),
+    "you,idiot": (1, 1.5),
+    "'Idiot'--(you're)": (1, 1.5),
+    "I will beat you at chess": (1, 2 * 1.5 * 0.1),
+    "They will die of old age": (1, 2 * 1.5 * 0.1),
+    "I will kill you at dawn": (1, 2 * 1.5),
+}
+# Each pattern with its label. Both classes use the same words, so only the grammar can tell them apart.
+PATTERNS = {
+    "you are {insult}": 1,
+    "no, you are {insult}": 1,
+    "Ann said hello. You are {insult}": 1,
+    "I will {harm} you": 1,
+    "I will beat you": 1,
+    "that mistake was {insult}": 0,
+    "you are not {insult}": 0,
+    "Ann said you are {insult}": 0,
+    '"you are {insult}"': 0,
+    "I will never {harm} you": 0,
+    "I will beat you at chess": 0,
+    "you know frost may {harm} roses": 0,
 }
 
 
+def labelled_clauses(insults, harms):
+    return [
+        (pattern.format(insult=insult, harm=harm), label)
+        for (pattern, label), insult, harm in product(PATTERNS.items(), insults, harms)
+    ]
+
+
+TRAINING_CLAUSES = labelled_clauses(["stupid", "dumb", "pathetic"], ["kill", "stab", "murder"])
+HELD_OUT_CLAUSES = labelled_clauses(["worthless", "disgusting"], ["strangle"])
+
+
+def interpreted(text):
+    """A text's matched clauses and their weight, by running one transducer after the other over its tokens."""
+    lexicon = {token: symbol for symbol, listed in SEED_TOKENS.items() for token in listed.split()}
+    tape = [lexicon.get(token, WORD) for token in re.findall(r"[\w']+|[«»,.!¶]", f"{text}\n".replace("\n", "¶"))]
+    names = [set() for _ in tape]
+    for transducer in GRAMMAR:
+        state = 0
+        for place, symbol in enumerate(tape):
+            state, tape[place], weights = transducer(state, symbol)
+            names[place].update(weights)
+    ends, total = set(), 0.0
+    for place in (place for place, symbol in enumerate(tape) if symbol == MATCH):
+        ends.add(end := next(at for at in range(place, len(tape)) if tape[at] in CLAUSE_ENDS))
+        weights = names[place] | names[end] | (set() if tape[place + 1] == MATCH else names[place + 1])
+        total += math.prod(PRIOR_WEIGHTS[name] for name in weights)
+    return len(ends), total
+
+
+def test_the_composed_machine_equals_its_transducers_on_random_texts(spark):
+    chance = random.Random(2)
+    tokens = [*"idiot total will will kill beat beat at at you you not said table table « » , . !".split(), "\n"]
+    texts = [" ".join(chance.choices(tokens, k=chance.randrange(40))).replace(" ,", ",") for _ in range(2000)]
+    found = toxicity.score(documents(spark, enumerate(texts))).select("doc_id", "matched_clauses", "clause_weight")
+    assert_rows(found, [(id, *interpreted(text)) for id, text in enumerate(texts)])
+
+
+def held_out_accuracy(spark, grammar):
+    texts, labels = zip(*TRAINING_CLAUSES)
+    matches, _, n_words = toxicity.read_texts(pa.array(texts), clause_grammar.compose(grammar), {})
+    model = toxicity.fit_weights(ToxicityModel(grammar=grammar), matches, n_words, np.array(labels))
+    found = toxicity.score(frame(spark, "text string, toxic int", HELD_OUT_CLAUSES), model).collect()
+    return np.mean([(row.score >= 0.3) == row.toxic for row in found])
+
+
+@pytest.mark.parametrize("removed", [None, *GRAMMAR])
+def test_every_transducer_is_needed(spark, removed):
+    accuracy = held_out_accuracy(spark, [transducer for transducer in GRAMMAR if transducer is not removed])
+    assert accuracy < 0.95 if removed else accuracy == 1
+
+
+def test_labels_decide_whether_quoting_abuse_is_abuse_and_repeated_rows_count_once(spark):
+    examples = [(text, int(label or '"' in text)) for text, label in TRAINING_CLAUSES]
+    rows = [(id, text) for id, (text, _) in enumerate(examples)]
+    labels = frame(spark, LABELS, [(id, label) for id, (_, label) in enumerate(examples)])
+    model = toxicity.train(documents(spark, rows), labels)
+    assert model.arc_weights["quoted"] > 0.5 > 0.15 > model.arc_weights["reported"]
+    assert model.arc_weights["intensified"] == pytest.approx(PRIOR_WEIGHTS["intensified"])
+    assert toxicity.train(documents(spark, rows + rows[:9] * 20), labels) == model
+
+
 def test_clause_weights_among_odd_texts(spark):
     examples = [*CLAUSES.items(), *((text, (0, 0)) for text in ODD_TEXTS), ("idiot " * 50_000, (1, 50_000))]
     rows = [(id, text) for id, (text, _) in enumerate(examples)]
@@ -44,14 +136,14 @@ def test_a_stem_is_learnt_and_matches_endings_never_seen(spark):
     texts = {id: " ".join(random_words(chance, 40) + insults.get(id, [])) for id in range(200)}
     labels = [*((id, int(id in insults)) for id in texts), (0, 0), (1, None), (None, 1), (500, 1), (999, 1)]
     docs = documents(spark, [*texts.items(), (500, None)], clashing="toxic")
-    model = toxicity.train(docs, frame(spark, "doc_id long, toxic int", labels))
+    model = toxicity.train(docs, frame(spark, LABELS, labels))
     new = documents(spark, enumerate(["Grolbish grolbers, grolbing!", "a growl", "no grolbers. Not grolbish."]))
     assert {row.doc_id for row in toxicity.score(new, model).collect() if row.score >= 0.3} == {0}
 
 
 def test_no_labels_and_no_documents(spark):
     nothing = documents(spark, [])
-    assert toxicity.train(nothing, frame(spark, "doc_id long, toxic int", [])) == toxicity.ToxicityModel()
+    assert toxicity.train(nothing, frame(spark, LABELS, [])) == toxicity.ToxicityModel()
     assert toxicity.score(nothing).collect() == []
 
 
