@@ -1,44 +1,50 @@
 """Score documents with an n-gram language model that lives in a log-frequency Bloom filter.
 
-The filter is that of Talbot and Osborne (2007). A count is quantised to a level on a logarithmic scale,
-and the n-gram is inserted once for each level up to its own. A lookup probes level after level until one is
-missing, so it can overstate a count but never understate it. That takes about a byte and a half per n-gram.
-
 An order is interpolated with the one below it, `P(w | h) = (c(h w) + m P(w | h')) / (c(h) + m)`, down to
 unigrams with 0.1 added to each count. As in Witten-Bell smoothing, m follows the number of distinct words
 seen after h. That number is estimated from c(h) by Heaps' law, so the filter needs nothing but counts.
 
+The filter takes some unseen n-grams for seen once, and after a rare h those far outnumber the true ones. So such a
+count is weighed by the chance that it is true, by Bayes' rule from the lower order. Level 2 is probed so often that
+at most about one word of the whole vocabulary passes by mistake. Probabilities therefore sum to about 1.
+
 An exact unigram score stands beside the model's, as a baseline. Tokens are told apart by 64-bit hashes.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crowdtape.llm.batches import hash_strings, item_sums, offsets_of, places, scramble, split_words, text_slices
+from crowdtape.llm import bloom_counts
+from crowdtape.llm.batches import (
+    hash_strings,
+    item_sums,
+    map_batches,
+    offsets_of,
+    places,
+    scramble,
+    split_words,
+    text_slices,
+)
+from crowdtape.llm.bloom_counts import LEVEL_COUNTS, Layout, in_key_order, probe_levels
 from crowdtape.scratch import Scratch, materialize
 from crowdtape.session import shuffle_tasks
 
 ADDED_COUNT = 0.1
 # How much a context's distinct successors weigh against its count.
 BACKOFF_STRENGTH = 5.0
-# The smallest count of each level, from level 1, and the count that each level stands for, from level 0.
-LEVEL_FLOORS = np.unique(np.floor(1.5 ** np.arange(100)))
-LEVEL_COUNTS = np.concatenate([[0], np.sqrt(LEVEL_FLOORS[:-1] * (LEVEL_FLOORS[1:] - 1))])
-# Half of a filter's bits are set, so each probe halves the errors: one unseen n-gram in 64 passes for seen,
-# and one count in 16 comes out a level too high.
-FIRST_LEVEL_PROBES = 6
-HIGHER_LEVEL_PROBES = 4
-# The n-grams of this much text are merged before they are shuffled.
+# A task merges this many n-grams before it sends them to be counted.
+_MERGED_NGRAMS = 2**21
+# The distinct n-grams of this much text are sent together to a filter that is not broadcast.
 CHUNK_BYTES = 2**21
 
 
@@ -53,41 +59,49 @@ class BloomModel:
     """The exact `count` of each `token`."""
     shards: DataFrame
     """The filter, as the `bits` of each `shard` of the n-grams."""
-    num_shards: int
+    layout: Layout
     filter_bytes: int
 
 
-def train(docs: DataFrame, order: int = 2, shard_ngrams: int = 2**19) -> BloomModel:
+def train(
+    docs: DataFrame, order: int = 2, error_rate: float = 1 / 64, shard_ngrams: int = 2**19, fan_out: int = 1024
+) -> BloomModel:
     """Count the n-grams of every whole `text`, and store them in a filter that is sized to hold them all.
 
+    At most the share `error_rate` of unseen n-grams pass for seen. A shard of the filter holds at most about
+    `shard_ngrams`, and a task sends to at most `fan_out` destinations.
+
     A text's tokens are its words, with A-Z in lower case, and one end mark; a null or empty text has only
-    that. Repeated rows count each time. Tasks count their own n-grams first and send them, packed in arrays,
-    to shards of at most about `shard_ngrams`, each of which becomes a filter of its own.
+    that. Repeated rows count each time.
     """
+    if not (0 < error_rate < 1 and order >= 1 and fan_out >= 2):
+        raise ValueError("a model needs an error rate between 0 and 1, a positive order and a fan-out of 2 or more")
     texts, scratch = docs.select("text"), Scratch(docs.sparkSession)
+
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        for tokens, counts in _count_ngrams(batches, 1):
+            yield {"token": tokens.view(np.int64), "count": counts}
+
     token_counts, totals = scratch.save_and_measure(
-        texts.mapInArrow(_count_tokens, "token long, count long").groupBy("token").agg(F.sum("count").alias("count")),
+        map_batches(texts, count_tokens, "token long, count long").groupBy("token").agg(F.sum("count").alias("count")),
         tokens=F.coalesce(F.sum("count"), F.lit(0)),
         distinct=F.count("*"),
     )
+    first = math.ceil(-math.log2(error_rate))
+    higher = max(first - 2, 1)
+    second = max(totals["distinct"].bit_length() - first, higher)
     num_shards = 1 + (totals["distinct"] + (order - 1) * totals["tokens"]) // shard_ngrams
+    layout = Layout(num_shards, (first, second, higher), fan_out)
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some_texts in text_slices(batch["text"], CHUNK_BYTES):
-                tokens, offsets = _tokenise(some_texts)
-                keys, counts = np.unique(_ngram_keys(tokens, order)[_exists(offsets, order)], return_counts=True)
-                packed = _pack_by_shard(keys, num_shards)
-                yield packed.append_column("counts", pa.ListArray.from_arrays(packed["keys"].offsets, counts))
+    def pack_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+        for keys, counts in _count_ngrams(batches, order):
+            yield layout.pack(TaskContext.get().partitionId(), keys, counts=counts)
 
     shards, size = scratch.save_and_measure(
-        texts.mapInArrow(count_ngrams, "shard int, keys array<long>, counts array<long>")
-        .repartitionById(shuffle_tasks(docs.sparkSession), "shard")
-        .groupBy("shard")
-        .applyInArrow(_build_shard, "shard int, bits binary"),
+        bloom_counts.build_shards(map_batches(texts, pack_ngrams, bloom_counts.COUNTS), layout),
         bytes=F.coalesce(F.sum(F.length("bits")), F.lit(0)),
     )
-    return BloomModel(order, totals["tokens"], totals["distinct"], token_counts, shards, num_shards, size["bytes"])
+    return BloomModel(order, totals["tokens"], totals["distinct"], token_counts, shards, layout, size["bytes"])
 
 
 def score(
@@ -97,49 +111,53 @@ def score(
 
     Both scores are log10 probabilities of the whole text, by the exact unigram counts and by the filter.
     A null or empty text is scored as its end mark. Ids are only passed on, so null ids and repeated rows each
-    give their row. Other columns are ignored. A model trained on nothing gives every text the probability 1.
+    give their row, and no rows give no rows. Other columns are ignored. A model trained on nothing gives every text
+    the probability 1.
 
     The two limits bound what is broadcast and don't change the result. Counts beyond the `frequent_tokens`
     commonest are joined in, and a filter beyond `max_broadcast_bytes` stays where it is and is sent the probes.
     """
     context = docs.sparkSession.sparkContext
-    order, tokens_seen, distinct_seen = model.order, model.train_tokens, model.distinct_tokens
+    order, layout, tokens_seen, distinct_seen = model.order, model.layout, model.train_tokens, model.distinct_tokens
     mass = tokens_seen + ADDED_COUNT * (distinct_seen + 1)
     frequent = context.broadcast(_frequent_counts(model, frequent_tokens))
 
-    def score_texts(ids: pa.Array, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+    def score_texts(ids: pa.Array, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> dict:
         """`levels_of` is given the distinct keys of these texts, in order."""
         tokens, offsets = _tokenise(texts)
         keys, repeats = np.unique(_ngram_keys(tokens, order), return_inverse=True)
         levels = levels_of(keys)[repeats].reshape(order, -1)
+        probabilities = token_probabilities(levels, offsets, tokens_seen, distinct_seen, 0.5 ** layout.probes[0])
         frequent_index, counts = frequent.value
         found = frequent_index.get_indexer(tokens.view(np.int64))
         rare_offsets = offsets_of(found < 0)[offsets]
         frequent_scores = np.log10((counts[found[found >= 0]] + ADDED_COUNT) / mass)
-        columns = {
+        return {
             "doc_id": ids,
             "n_tokens": np.diff(offsets),
-            "score": _log10_probabilities(levels, offsets, tokens_seen, distinct_seen),
+            "score": item_sums(np.log10(probabilities), offsets),
             "frequent_score": item_sums(frequent_scores, offsets - rare_offsets),
             "rare": pa.ListArray.from_arrays(rare_offsets, tokens[found < 0].view(np.int64)),
         }
-        return pa.record_batch(columns)
 
     docs = docs.select("doc_id", "text")
     added = StructType.fromDDL("n_tokens long, score double, frequent_score double, rare array<long>")
     schema, broadcasts = StructType([docs.schema["doc_id"], *added]), [frequent]
     if model.filter_bytes <= max_broadcast_bytes:
-        whole_filter = context.broadcast(_gather_filter(model))
+        whole_filter = context.broadcast(bloom_counts.gather(model.shards, layout))
         broadcasts.append(whole_filter)
 
-        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def probe(keys: np.ndarray) -> np.ndarray:
+            return probe_levels(keys, *whole_filter.value, layout)
+
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for batch in batches:
                 ids = batch["doc_id"]
                 for texts in text_slices(batch["text"]):
-                    yield score_texts(ids[: len(texts)], texts, lambda keys: probe_levels(keys, *whole_filter.value))
+                    yield score_texts(ids[: len(texts)], texts, probe)
                     ids = ids[len(texts) :]
 
-        rows = docs.mapInArrow(score_batches, schema)
+        rows = map_batches(docs, score_batches, schema)
     else:
         rows = _score_at_shards(docs, model, score_texts, schema)
     # Rows are stored with their numbers, so that a repeated task can't change them.
@@ -181,52 +199,22 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The packed bits of a filter that holds these distinct keys, about half of them set."""
-    levels = np.searchsorted(LEVEL_FLOORS, counts, side="right")
-    insertions = FIRST_LEVEL_PROBES * len(keys) + HIGHER_LEVEL_PROBES * (levels - 1).sum()
-    bits = np.zeros(8 * math.ceil(8 + insertions / math.log(2) / 8), bool)
-    for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        for positions in _bit_positions(keys, level, np.uint64(len(bits))):
-            bits[positions] = True
-    return np.packbits(bits, bitorder="little")
-
-
-def probe_levels(keys: np.ndarray, bits: np.ndarray, shard_offsets: np.ndarray) -> np.ndarray:
-    """The level of each key, 0 if it is absent, in the filters of all shards laid end to end."""
-    shards = _shard_of(keys, len(shard_offsets) - 1)
-    first_bytes, sizes = shard_offsets[shards], (8 * np.diff(shard_offsets)).astype(np.uint64)[shards]
-    levels, present = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
-    for level in count(1):
-        if not len(present) or level == len(LEVEL_COUNTS):
-            return levels
-        all_set, starts = np.ones(len(present), np.uint8), first_bytes[present]
-        for positions in _bit_positions(keys[present], level, sizes[present]):
-            all_set &= bits.take(starts + (positions >> 3)) >> (positions.astype(np.uint8) & 7)
-        present = present[all_set.view(bool)]
-        levels[present] = level
-
-
-def _bit_positions(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each probe of a level, every key's position in a filter of `sizes` bits, by double hashing."""
-    hashes = scramble(keys + np.uint64(level))
-    steps = hashes << np.uint64(32)
-    for _ in range(FIRST_LEVEL_PROBES if level == 1 else HIGHER_LEVEL_PROBES):
-        yield ((hashes >> np.uint64(32)) * sizes >> np.uint64(32)).view(np.int64)
-        hashes += steps
-
-
-def _shard_of(keys: np.ndarray, num_shards: int) -> np.ndarray:
-    """Shards are equal ranges of the keys, so sorted keys are sorted by shard too."""
-    return ((keys >> np.uint64(32)) * np.uint64(num_shards) >> np.uint64(32)).view(np.int64)
-
-
-def _pack_by_shard(keys: np.ndarray, num_shards: int) -> pa.RecordBatch:
-    """Sorted keys as one row for each `shard`, with the list of its `keys`."""
-    shards, starts = np.unique(_shard_of(keys, num_shards), return_index=True)
-    lists = pa.ListArray.from_arrays(np.append(starts, len(keys)), keys.view(np.int64))
-    return pa.record_batch({"shard": shards.astype(np.int32), "keys": lists})
+def token_probabilities(
+    levels: np.ndarray, offsets: np.ndarray, tokens_seen: int, distinct_seen: int, error_rate: float
+) -> np.ndarray:
+    """Each token's smoothed probability, from the levels of the n-grams of each length that end at it."""
+    heaps_exponent = math.log(distinct_seen + 2) / math.log(tokens_seen + 2)
+    backoff_weights = BACKOFF_STRENGTH * np.maximum(LEVEL_COUNTS, 1) ** heaps_exponent
+    shorter = levels[0]
+    probabilities = (LEVEL_COUNTS[shorter] + ADDED_COUNT) / (tokens_seen + ADDED_COUNT * (distinct_seen + 1))
+    for probed, exists in zip(levels[1:], _exists(offsets, len(levels))[1:], strict=True):
+        contexts = np.roll(shorter, 1) * exists
+        # An n-gram is no more frequent than its parts, which corrects many of the filter's errors.
+        shorter = np.minimum(probed, np.minimum(contexts, shorter))
+        backoff, expected = backoff_weights[contexts], LEVEL_COUNTS[contexts] * probabilities
+        counts = np.where(shorter == 1, expected / (expected + error_rate), LEVEL_COUNTS[shorter])
+        probabilities = (counts + backoff * probabilities) / (LEVEL_COUNTS[contexts] + backoff)
+    return np.minimum(probabilities, 1)
 
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -249,36 +237,17 @@ def _exists(offsets: np.ndarray, order: int) -> np.ndarray:
     return places(offsets) >= np.arange(order)[:, None] - 1
 
 
-def _log10_probabilities(levels: np.ndarray, offsets: np.ndarray, tokens_seen: int, distinct_seen: int) -> np.ndarray:
-    """Each text's smoothed probability, from the levels of its `_ngram_keys`."""
-    heaps_exponent = math.log(distinct_seen + 2) / math.log(tokens_seen + 2)
-    backoff_weights = BACKOFF_STRENGTH * np.maximum(LEVEL_COUNTS, 1) ** heaps_exponent
-    shorter = levels[0]
-    probabilities = (LEVEL_COUNTS[shorter] + ADDED_COUNT) / (tokens_seen + ADDED_COUNT * (distinct_seen + 1))
-    for probed, exists in zip(levels[1:], _exists(offsets, len(levels))[1:], strict=True):
-        contexts = np.roll(shorter, 1) * exists
-        # An n-gram is no more frequent than its parts, which corrects many of the filter's errors.
-        shorter = np.minimum(probed, np.minimum(contexts, shorter))
-        backoff = backoff_weights[contexts]
-        probabilities = (LEVEL_COUNTS[shorter] + backoff * probabilities) / (LEVEL_COUNTS[contexts] + backoff)
-    return item_sums(np.log10(np.minimum(probabilities, 1)), offsets)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        by_slice = [np.unique(_tokenise(texts)[0], return_counts=True) for texts in text_slices(batch["text"])]
-        tokens, counts = map(np.concatenate, zip(*by_slice, strict=True))
-        repeats, distinct = pd.factorize(tokens.view(np.int64))
-        yield pa.record_batch({"token": distinct, "count": np.bincount(repeats, counts).astype(np.int64)})
-
-
-def _build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a shard's partial counts batch by batch, so a frequent n-gram takes no more memory than a rare one."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0)
-    for batch in batches:
-        repeats, keys = pd.factorize(np.concatenate([keys, batch["keys"].flatten().to_numpy()]))
-        counts = np.bincount(repeats, np.concatenate([counts, batch["counts"].flatten().to_numpy()]))
-    yield pa.record_batch({"shard": pa.array(key), "bits": [build_filter(keys.view(np.uint64), counts).tobytes()]})
+def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted keys of a task's n-grams with their counts, in instalments of bounded size."""
+    held = []
+    for texts in (texts for batch in batches for texts in text_slices(batch["text"])):
+        tokens, offsets = _tokenise(texts)
+        held.append(_ngram_keys(tokens, order)[_exists(offsets, order)])
+        if sum(map(len, held)) >= _MERGED_NGRAMS:
+            yield np.unique(np.concatenate(held), return_counts=True)
+            held = []
+    if held:
+        yield np.unique(np.concatenate(held), return_counts=True)
 
 
 def _frequent_counts(model: BloomModel, limit: int) -> tuple[pd.Index, np.ndarray]:
@@ -293,21 +262,13 @@ def _frequent_counts(model: BloomModel, limit: int) -> tuple[pd.Index, np.ndarra
     return pd.Index(frequent["token"].to_numpy()), frequent["count"].to_numpy()
 
 
-def _gather_filter(model: BloomModel) -> tuple[np.ndarray, np.ndarray]:
-    """The filters of all shards laid end to end, with their offsets. Their size is known beforehand."""
-    shards = [b""] * model.num_shards
-    for shard, bits in model.shards.toLocalIterator():
-        shards[shard] = bits
-    return np.frombuffer(b"".join(shards), np.uint8), offsets_of(np.array([len(bits) for bits in shards]))
-
-
 def _score_at_shards(docs: DataFrame, model: BloomModel, score_texts: Callable, schema: StructType) -> DataFrame:
     """Apply `score_texts` to chunks of the documents, with a filter that is too large to send to them.
 
     Each chunk sends its distinct keys to their shards and gets a byte for each in return. So a frequent
     n-gram is asked about once per chunk, and no row is made for a single token.
     """
-    order, num_shards, tasks = model.order, model.num_shards, shuffle_tasks(docs.sparkSession)
+    order, layout, tasks = model.order, model.layout, shuffle_tasks(docs.sparkSession)
     text_bytes, num_docs = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     num_chunks = 1 + ((text_bytes or 0) + 8 * num_docs) // CHUNK_BYTES
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(num_chunks))
@@ -315,32 +276,13 @@ def _score_at_shards(docs: DataFrame, model: BloomModel, score_texts: Callable,
 
     def ask(chunk: pa.Table) -> pa.Table:
         tokens, _ = _tokenise(chunk["text"].combine_chunks())
-        questions = pa.table(_pack_by_shard(np.sort(pd.unique(_ngram_keys(tokens, order).ravel())), num_shards))
-        return questions.append_column("chunk", pa.repeat(chunk["chunk"][0], len(questions)))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard's bits, if it has any, come first, and the questions for it stream past them."""
-        filters = {}
-        for batch in batches:
-            shards, starts, lengths = np.unique(batch["shard"], return_index=True, return_counts=True)
-            for shard, start, length in zip(shards, starts, lengths, strict=True):
-                rows = batch.slice(start, length)
-                if rows["bits"][0].is_valid:
-                    filters, rows = {shard: rows["bits"][0].as_py()}, rows[1:]
-                bits = np.frombuffer(filters.get(shard, b""), np.uint8)
-                levels = probe_levels(rows["keys"].flatten().to_numpy().view(np.uint64), bits, np.array([0, len(bits)]))
-                lists = pa.ListArray.from_arrays(offsets_of(rows["keys"].value_lengths()), levels.view(np.int8))
-                yield rows.select(["chunk", "shard"]).append_column("levels", lists)
+        keys = np.sort(pd.unique(_ngram_keys(tokens, order).ravel()))
+        return pa.table(layout.pack(chunk["chunk"][0].as_py(), keys))
 
     def score_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = pc.list_flatten(answers.sort_by("shard")["levels"]).to_numpy()
-        return pa.table(score_texts(chunk["doc_id"].combine_chunks(), chunk["text"].combine_chunks(), lambda _: levels))
-
-    answers = (
-        chunks.applyInArrow(ask, "shard int, keys array<long>, chunk long")
-        .unionByName(model.shards, allowMissingColumns=True)
-        .repartitionById(tasks, "shard")
-        .sortWithinPartitions("shard", F.isnull("bits"))
-        .mapInArrow(answer, "chunk long, shard int, levels array<byte>")
-    )
-    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score_chunk, schema)
+        ids, texts = chunk["doc_id"].combine_chunks(), chunk["text"].combine_chunks()
+        return pa.table(score_texts(ids, texts, lambda _: in_key_order(answers)))
+
+    questions = chunks.applyInArrow(ask, bloom_counts.QUESTIONS)
+    answers = bloom_counts.ask_shards(questions, num_chunks, model.shards, layout)
+    return chunks.cogroup(answers.groupBy("sender")).applyInArrow(score_chunk, schema)

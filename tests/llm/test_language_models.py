@@ -4,13 +4,15 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtape.llm import language_id, language_model
+from crowdtape.llm import bloom_counts, language_id, language_model
+from crowdtape.llm.bloom_counts import LEVEL_COUNTS, LEVEL_FLOORS, Layout
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
 from tests.support import assert_rows, frame, rows_of
 
@@ -127,12 +129,12 @@ def test_the_filter_never_understates_and_seldom_overstates():
     chance = np.random.default_rng(2)
     stored, unseen = chance.integers(2**64, size=(2, 50_000), dtype=np.uint64)
     counts = chance.zipf(1.7, len(stored))
-    bits = language_model.build_filter(stored, counts)
-    levels = language_model.probe_levels(stored, bits, np.array([0, len(bits)]))
-    true_levels = np.searchsorted(language_model.LEVEL_FLOORS, counts, side="right")
+    bits = bloom_counts.build_filter(stored, counts, Layout())
+    levels = bloom_counts.probe_levels(stored, bits, np.array([0, len(bits)]), Layout())
+    true_levels = np.searchsorted(LEVEL_FLOORS, counts, side="right")
     assert (levels >= true_levels).all() and (levels > true_levels).mean() < 0.08
-    assert np.abs(np.log(language_model.LEVEL_COUNTS[true_levels] / counts)).max() < math.log(1.25)
-    assert (language_model.probe_levels(unseen, bits, np.array([0, len(bits)])) > 0).mean() < 0.02
+    assert np.abs(np.log(LEVEL_COUNTS[true_levels] / counts)).max() < math.log(1.25)
+    assert (bloom_counts.probe_levels(unseen, bits, np.array([0, len(bits)]), Layout()) > 0).mean() < 0.02
 
 
 def test_scores_of_odd_texts_whatever_is_broadcast(spark):
@@ -155,6 +157,55 @@ def test_scores_of_odd_texts_whatever_is_broadcast(spark):
     assert by_id[9] > by_id[12] + 5
 
 
+def zipf_texts(count, vocabulary_size):
+    """Texts in which each word favours a few successors."""
+    steps = np.random.default_rng(4).zipf(1.3, (count, 30)) % vocabulary_size
+    return [" ".join(f"w{word}" for word in (row + np.roll(row, 1) % 7) % vocabulary_size) for row in steps]
+
+
+def test_scores_equal_a_bigram_model_on_quantised_exact_counts(spark):
+    texts = zipf_texts(400, 3000)
+    unigrams = Counter(token for text in texts[:300] for token in tokens(text))
+    bigrams = Counter(pair for text in texts[:300] for pair in pairwise([b"", *tokens(text)]))
+    exponent = math.log(len(unigrams) + 2) / math.log(unigrams.total() + 2)
+
+    def quantised(count):
+        return LEVEL_COUNTS[np.searchsorted(LEVEL_FLOORS, count, side="right")]
+
+    def probability(before, token):
+        lower = (quantised(unigrams[token]) + 0.1) / (unigrams.total() + 0.1 * (len(unigrams) + 1))
+        backoff = 5 * max(quantised(unigrams[before]), 1) ** exponent
+        return (quantised(bigrams[before, token]) + backoff * lower) / (quantised(unigrams[before]) + backoff)
+
+    expected = [sum(math.log10(probability(*pair)) for pair in pairwise([b"", *tokens(text)])) for text in texts]
+    model = language_model.train(documents(spark, enumerate(texts[:300])), error_rate=2**-40)
+    found = language_model.score(documents(spark, enumerate(texts)), model)
+    assert_rows(found.select("doc_id", "score"), enumerate(expected), tolerance=1e-6)
+
+
+def test_the_probabilities_after_any_word_sum_to_about_one(spark):
+    texts = zipf_texts(5000, 10**6)
+    counts, model = Counter(" ".join(texts).split()), language_model.train(documents(spark, enumerate(texts)))
+    whole_filter, words = bloom_counts.gather(model.shards, model.layout), [word for word, _ in counts.most_common()]
+    for before in (words[rank] for rank in (0, 10, 100, 500, 1000, 2000, 5000, -2, -1)):
+        found, offsets = language_model._tokenise(pa.array([f"{before} {word}" for word in [*words, ""]]))
+        ngrams = language_model._ngram_keys(found, 2)
+        levels = [bloom_counts.probe_levels(keys, *whole_filter, model.layout) for keys in ngrams]
+        sizes = model.train_tokens, model.distinct_tokens
+        probabilities = language_model.token_probabilities(np.array(levels), offsets, *sizes, 1 / 64)
+        assert 0.75 < probabilities[offsets[:-1] + 1].sum() < 1.35
+
+
+def test_relays_change_no_result_and_bound_the_rows_of_a_sender(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 4000)
+    docs = documents(spark, enumerate(zipf_texts(300, 3000)))
+    direct, relayed = (language_model.train(docs, shard_ngrams=500, fan_out=fan_out) for fan_out in (1024, 3))
+    assert relayed.layout.spans() == [9, 3, 1]
+    assert len(relayed.layout.pack(0, np.arange(2**10, dtype=np.uint64) << np.uint64(54))["route"]) == 3
+    assert rows_of(relayed.shards) == rows_of(direct.shards)
+    assert_rows(language_model.score(docs, relayed, max_broadcast_bytes=0), rows_of(language_model.score(docs, direct)))
+
+
 def test_a_model_of_nothing(spark):
     model = language_model.train(documents(spark, []))
     assert_rows(language_model.score(documents(spark, [(1, "any words")]), model), [(1, 3, 0, 0, 0)])
