@@ -26,18 +26,18 @@ def simhash(docs: DataFrame) -> DataFrame:
     `MAX_TERM_WEIGHT`: long words are rare ones, and unlike document frequencies this weight leaves a
     fingerprint valid when the corpus changes. A term votes for the bits that its hash has and against the
     others. A tie clears the bit, so a null or empty text gets 0. Repeated rows give one row, with the
-    fingerprint that each would have alone. A null id is an id like any other.
+    fingerprint that each would have alone. Different texts give a row each, even if their ids are equal or null.
     """
-    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
-    terms = docs.select("doc_id", F.explode(words).alias("term")).select(
-        "doc_id", F.xxhash64("term").alias("hash"), F.least(F.length("term"), F.lit(MAX_TERM_WEIGHT)).alias("weight")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
+    terms = texts.withColumn("term", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+")))).withColumns(
+        {"hash": F.xxhash64("term"), "weight": F.least(F.length("term"), F.lit(MAX_TERM_WEIGHT))}
     )
 
     # Bits b and b + 32 are counted in the two halves of one sum. The terms of a document are adjacent, so
     # they are summed before the shuffle, which moves one row for each document.
     half = BITS // 2
     two_bits = [F.shiftrightunsigned("hash", bit).bitwiseAND(2**half + 1) for bit in range(half)]
-    votes = terms.groupBy("doc_id").agg(
+    votes = terms.groupBy("doc_id", "version").agg(
         F.sum("weight").alias("total"), F.array(*(F.sum(bits * F.col("weight")) for bits in two_bits)).alias("sums")
     )
     in_favour = F.concat(
@@ -104,7 +104,11 @@ def within_radius(entries: DataFrame, scratch: Scratch, radius: int = 3, list_si
 
 
 def count_neighbours(fingerprints: DataFrame, radius: int = 3, list_size: int = LIST_SIZE) -> DataFrame:
-    """Add to a stored result of `simhash` `n_near`, the number of other documents within the radius."""
+    """Add to a stored result of `simhash` `n_near`, the number of other rows within the radius.
+
+    Ids are only passed on, so null ids and repeated rows count like any other. All texts without words are each
+    other's neighbours. Other columns are ignored, and no rows give no rows.
+    """
     scratch = Scratch(fingerprints.sparkSession)
     distinct = scratch.save(fingerprints.groupBy("fingerprint").agg(F.count("*").alias("copies")))
     copies_near = F.aggregate("near", F.lit(0).cast("long"), lambda total, other: total + other["copies"])
@@ -123,7 +127,11 @@ def near_duplicate_classes(fingerprints: DataFrame, radius: int = 3, list_size:
 
     No pairs are listed. In each pass every class joins the smallest class that it touches, which at least
     halves the number of classes that touch another.
+
+    Rows without an id are left out, and repeated rows all stay. All texts without words are one class. Other columns
+    are ignored, and no rows give no rows.
     """
+    fingerprints = fingerprints.where(F.isnotnull("doc_id"))
     with Scratch(fingerprints.sparkSession) as scratch:
         classes = scratch.save(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id")))
         while True:

@@ -22,7 +22,8 @@ def simhash(text):
 
 
 def test_weighted_votes_on_odd_texts(spark):
-    rows = [*enumerate([*ODD_TEXTS, "tie one", " ".join(random_words(random.Random(1), 3000))]), (None, "no id")]
+    rows = [*enumerate([*ODD_TEXTS, "tie one", " ".join(random_words(random.Random(1), 3000))])]
+    rows += [(None, "no id"), (None, "another text without an id"), (3, "a second text")]
     docs = documents(spark, rows + rows[3:5], clashing="term hash weight total sums fingerprint")
     assert_rows(fingerprints.simhash(docs), [(id, simhash(text)) for id, text in rows])
 
@@ -50,6 +51,13 @@ def test_neighbours_and_classes_of_a_crowd_and_a_chain(spark):
     assert_rows(counted.join(classes, "doc_id").select("doc_id", "class_id", "n_near"), expected)
 
 
+def test_null_ids_repeated_rows_and_empty_texts(spark):
+    stored = frame(spark, "doc_id long, fingerprint long", [(1, 0), (2, 0), (3, -1), (3, -1), (None, -2)])
+    counted, classes = fingerprints.count_neighbours(stored), fingerprints.near_duplicate_classes(stored)
+    assert_rows(counted.select("doc_id", "n_near"), [(1, 1), (2, 1), (3, 2), (3, 2), (None, 2)])
+    assert_rows(classes.select("doc_id", "class_id"), [(1, 1), (2, 1), (3, 3), (3, 3)])
+
+
 def test_no_documents(spark):
     nothing = fingerprints.simhash(documents(spark, []))
     assert fingerprints.count_neighbours(nothing).collect() == []
