@@ -30,6 +30,7 @@ from crowdtape.schemas import (
     Table,
     label_columns,
 )
+from crowdtape.scratch import materialize
 from crowdtape.session import concurrently
 from crowdtape.sources import raw_files
 from crowdtape.sources.raw_files import read_dump
@@ -122,25 +123,31 @@ def refresh_forum(
     label_forum(store, scorers)
 
 
-def merge_refetches(store: Store, submissions_folder: str, comments_folder: str, scorers: Scorers) -> None:
+def merge_refetches(
+    store: Store, submissions_folder: str, comments_folder: str, scorers: Scorers
+) -> tuple[DataFrame, DataFrame]:
     """Carry edits, deleted accounts and new comment counts from the dumps into the stored rows.
 
     The latest fetch of an id is taken to be newer than the store, and its non-null values replace the stored
     ones. A changed text is labelled anew, or loses its labels if that fails. No row is added or removed. Texts
     and labels of both tables are published together, and a second run finds nothing to change.
+
+    Returns the posts and the comments that changed, as they now are.
     """
     submissions = read_dump(store.spark, submissions_folder, RAW_SUBMISSIONS).select(
         "id", "retrieved_utc", "author", "title", F.col("selftext").alias("post_text"), "num_comments"
     )
     comments = read_dump(store.spark, comments_folder, RAW_COMMENTS).select("id", "retrieved_utc", "author", "body")
     with store.transaction() as change:
-        _merge_latest(change, POSTS, POST_TEXTS, submissions, scorers)
-        _merge_latest(change, COMMENTS, COMMENT_TEXTS, comments, scorers)
+        return (
+            _merge_latest(change, POSTS, POST_TEXTS, submissions, scorers),
+            _merge_latest(change, COMMENTS, COMMENT_TEXTS, comments, scorers),
+        )
 
 
 def _merge_latest(
     change: Transaction, table: Table, texts: Sequence[str], fetches: DataFrame, scorers: Scorers
-) -> None:
+) -> DataFrame:
     """Only the rows that differ are labelled, and only the folders that hold one are rewritten."""
     fields = [name for name in fetches.columns if name not in ("id", "retrieved_utc")]
     latest = first_per_group(fetches.dropna(subset="id"), ["id"], [F.desc_nulls_last("retrieved_utc")], 1)
@@ -156,7 +163,10 @@ def _merge_latest(
         .where(F.struct(*fields) != F.col("stored"))
         .withColumns(still_valid)
     )
-    labelled = change.scratch.save(scorers.label(changed, is_edited).drop("stored", "fetched"))
+    labelled = materialize(scorers.label(changed, is_edited).drop("stored", "fetched"))
     new_rows = labelled.select(*table.columns)
-    change.merge(table, new_rows, lambda stored: stored.join(new_rows, "id", "left_anti").unionByName(new_rows))
+    change.merge(
+        table, new_rows, lambda stored: stored.join(new_rows, "id", "left_anti").unionByName(new_rows), adds_rows=False
+    )
     record_failures(change, table, attempts(labelled, texts))
+    return new_rows

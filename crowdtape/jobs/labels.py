@@ -82,8 +82,8 @@ def correct_post_labels(store: Store, corrections: DataFrame) -> None:
     """Merge a batch of corrections, as `labelling.apply_corrections` takes them, into the stored posts."""
     with store.transaction() as change:
         batch = change.scratch.save(corrections)
-        corrected_ids = batch.select("id").distinct()
-        change.merge(POSTS, corrected_ids, lambda posts: labelling.apply_corrections(posts, batch, POST_TEXTS))
+        ids = batch.select("id").distinct()
+        change.merge(POSTS, ids, lambda posts: labelling.apply_corrections(posts, batch, POST_TEXTS), adds_rows=False)
 
 
 def tag_posts(store: Store, tagger: Tagger) -> DataFrame:

@@ -76,14 +76,9 @@ def apply_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_submissions = spark.read.schema(RAW_SUBMISSIONS.schema).parquet(f"{data_dir}/raw_submissions.parquet")
     raw_comments = spark.read.schema(RAW_COMMENTS.schema).parquet(f"{data_dir}/raw_comments.parquet")
     store = Store.temporary(tables, POSTS, COMMENTS)
-    before = store.snapshot()
     with restored_dump(raw_submissions) as submissions, restored_dump(raw_comments) as comments:
-        merge_refetches(store, submissions, comments, load_scorers(tables))
-    after = store.snapshot()
+        changed_posts, changed_comments = merge_refetches(store, submissions, comments, load_scorers(tables))
     as_body = dict(zip(("post_text", *label_columns("post_text")), ("body", *COMMENT_LABELS)))
-    changed_posts, changed_comments = (
-        after.written_since(before, table).subtract(before.written_since(after, table)) for table in (POSTS, COMMENTS)
-    )
     return (
         changed_posts.withColumnsRenamed(as_body)
         .withColumn("kind", F.lit("post"))

@@ -12,10 +12,13 @@ a second one fails when it tries to publish.
 
 import json
 import logging
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 from posixpath import basename, dirname
 from typing import Self
 from urllib.parse import unquote
@@ -37,6 +40,10 @@ log = logging.getLogger(__name__)
 
 # Few bytes can still be hundreds of files, which shouldn't all be left to one task.
 _MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A range of ids is merged once appends have spread it over more folders than this, since a lookup opens them all.
+MAX_RANGE_FOLDERS = 8
+# A lookup by id hands at most this many intervals of ids to the Parquet reader.
+_MAX_ID_INTERVALS = 32
 
 
 class Snapshot:
@@ -58,6 +65,14 @@ class Snapshot:
         partition = Partition(*entry["partition"]) if entry["partition"] else None
         return Table(name, StructType.fromJson(entry["schema"]), partition=partition)
 
+    def grown_in(self, table: Table) -> int:
+        """The last version that may have added a row to the table, 0 if it was never written."""
+        return self.tables[table.name].get("grown_in", self.version) if table.name in self.tables else 0
+
+    def replaced_in(self, table: Table) -> int:
+        """The last version that created the table or replaced all of it, 0 if it was never written."""
+        return self.tables[table.name].get("replaced_in", 1) if table.name in self.tables else 0
+
     def stored_schema(self, table: Table) -> StructType:
         return self.table(table.name).schema if table.name in self.tables else table.schema
 
@@ -116,11 +131,11 @@ class Transaction(Snapshot):
 
     def attach(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet data without copying it. That data is never changed."""
-        self._set_folders(table, [FileSystem(self.spark, path).qualify(path)])
+        self._set_folders(table, [FileSystem(self.spark, path).qualify(path)], "grown_in", "replaced_in")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, which is created if absent."""
-        return self._write(table, rows, kept=[])
+        return self._write(table, rows, [], "grown_in", "replaced_in")
 
     def put(self, name: str, rows: DataFrame, partition: Partition | None = None) -> DataFrame:
         """Make `rows` the table `name`, for results whose columns aren't declared beforehand."""
@@ -128,7 +143,9 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, which is created if absent."""
-        return self._write(table, rows, kept=self.folders(table))
+        if table.partition and table.partition.type == ID_RANGE:
+            self.compact(table, MAX_RANGE_FOLDERS)
+        return self._write(table, rows, self.folders(table), "grown_in")
 
     def append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append the rows whose key the table lacks: the stored row wins."""
@@ -136,16 +153,17 @@ class Transaction(Snapshot):
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks. `rows` is read more than once, so it should be saved."""
-        folders = self._folders_for_keys(table, rows, table.key)
-        return absent_from(rows, self._read_folders(table.schema, folders), table.key) if folders else rows
+        folders, may_match = self._search_for(table, rows, table.key)
+        stored = self._read_folders(table.schema, folders).where(may_match)
+        return absent_from(rows, stored, table.key) if folders else rows
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys` in its columns. If those fix the partition, no other is read."""
-        folders = self._folders_for_keys(table, keys, keys.columns)
-        return self._read_folders(table.schema, folders).join(keys, keys.columns, "left_semi")
+        folders, may_match = self._search_for(table, keys, keys.columns)
+        return self._read_folders(table.schema, folders).where(may_match).join(keys, keys.columns, "left_semi")
 
     def update(self, table: Table, edit: Edit, where: Column, shuffles: bool = False) -> DataFrame:
-        """Pass the folders that hold a row matching `where` through an `edit` that moves no row to another day.
+        """Pass the folders that hold a row matching `where` through an `edit` that adds, removes and moves no row.
 
         Rows keep their layout: those of unsplit folders, such as attached files, go to one unsplit folder.
         So unless the edit `shuffles` them, rows stay in their task, which writes no more files than it read.
@@ -162,40 +180,52 @@ class Transaction(Snapshot):
         self._set_folders(table, self._folders_besides(table, folders) + written)
         return self._read_folders(edited.schema, written)
 
-    def merge(self, table: Table, changes: DataFrame, edit: Edit, on: Sequence[str] = ()) -> DataFrame:
+    def merge(
+        self, table: Table, changes: DataFrame, edit: Edit, on: Sequence[str] = (), adds_rows: bool = True
+    ) -> DataFrame:
         """Replace the folders with a row that matches `changes`, by key or `on`, by `edit` of their rows."""
         key = list(on or table.key)
-        candidates = self._folders_for_keys(table, changes, key)
-        folders = self._folders_holding(table, candidates, lambda rows: rows.join(changes, key, "left_semi"))
+        candidates, may_match = self._search_for(table, changes, key)
+        folders = self._folders_holding(
+            table, candidates, lambda rows: rows.where(may_match).join(changes, key, "left_semi")
+        )
         rows = edit(self._read_folders(table.schema, folders))
-        return self._write(table, rows, kept=self._folders_besides(table, folders))
+        return self._write(table, rows, self._folders_besides(table, folders), *(["grown_in"] if adds_rows else []))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite each day, or the unsplit table, that many appends have left in several folders."""
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite each day or range, or the unsplit table, that appends have left in more than `max_folders`."""
         parts = defaultdict(list)
         for folder in self.folders(table):
             parts[basename(folder) if _is_split(folder) else None].append(folder)
-        if scattered := [folder for folders in parts.values() if len(folders) > 1 for folder in folders]:
-            rows = self._read_folders(table.schema, scattered)
-            self._write(table, rows, kept=self._folders_besides(table, scattered))
+        if scattered := [folder for folders in parts.values() if len(folders) > max_folders for folder in folders]:
+            self._write(table, self._read_folders(table.schema, scattered), self._folders_besides(table, scattered))
 
     def _partition(self, table: Table) -> Partition | None:
         is_split = table.partition and (self._store.partitioned or table.partition.type == ID_RANGE)
         return table.partition if is_split else None
 
-    def _set_folders(self, table: Table, folders: list[str]) -> None:
-        self.tables[table.name] = {"schema": table.schema.jsonValue(), "partition": table.partition, "folders": folders}
+    def _set_folders(self, table: Table, folders: list[str], *events: str) -> None:
+        """`events` names those of `grown_in` and `replaced_in` that become this version."""
+        history = {"grown_in": self.grown_in(table), "replaced_in": self.replaced_in(table) or self.version}
+        layout = {"schema": table.schema.jsonValue(), "partition": table.partition, "folders": folders}
+        self.tables[table.name] = layout | history | dict.fromkeys(events, self.version)
 
     def _folders_besides(self, table: Table, folders: list[str]) -> list[str]:
         return sorted(set(self.folders(table)) - set(folders))
 
-    def _folders_for_keys(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Where the keys of `rows` may be stored: only in their own partitions, if the key fixes those."""
+    def _search_for(self, table: Table, rows: DataFrame, key: Sequence[str]) -> tuple[list[str], Column]:
+        """The folders in which the keys of `rows` may be stored, and a condition that all stored ones meet.
+
+        If the key fixes the partition, these are the keys' own partitions. The condition then bounds the ids of each
+        range, so that the reader skips the other pages of its sorted files. One row for each partition is collected.
+        """
         partition = self._partition(table)
         if not (partition and partition.column in key and self.folders(table)):
-            return self.folders(table)
-        values = rows.select(partition.value.cast("string").alias("value")).dropna().distinct().collect()
-        return self._folders_of(table, (value for (value,) in values))
+            return self.folders(table), F.lit(True)
+        column, value = F.col(partition.column), partition.value.cast("string").alias("value")
+        found = rows.groupBy(value).agg(F.min(column).alias("low"), F.max(column).alias("high")).dropna().collect()
+        folders = self._folders_of(table, (row.value for row in found))
+        return folders, _within(column, [row[1:] for row in found]) if partition.type == ID_RANGE else F.lit(True)
 
     def _folders_holding(self, table: Table, folders: list[str], pick: Edit) -> list[str]:
         """Those of `folders` that hold a picked row. One file name for each directory is collected."""
@@ -207,9 +237,9 @@ class Transaction(Snapshot):
         candidates = set(folders)
         return sorted({_folder_of(unquote(row.file), candidates) for row in found})
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], *events: str) -> DataFrame:
         written = self._write_folders(table, rows, self._partition(table), regroup=True)
-        self._set_folders(table, kept + written)
+        self._set_folders(table, kept + written, *events)
         return self._read_folders(rows.schema, written)
 
     def _write_folders(self, table: Table, rows: DataFrame, partition: Partition | None, regroup: bool) -> list[str]:
@@ -220,7 +250,10 @@ class Transaction(Snapshot):
             return [target]
         rows = rows.withColumn(partition.name, partition.value)
         # Rebalancing gives a quiet day one file and splits a crowded one over many tasks.
-        (rows.hint("rebalance", partition.name) if regroup else rows).write.partitionBy(partition.name).parquet(target)
+        rows = rows.hint("rebalance", partition.name) if regroup else rows
+        if partition.type == ID_RANGE:
+            rows = rows.sortWithinPartitions(partition.name, partition.column)
+        rows.write.partitionBy(partition.name).parquet(target)
         return self._store.files.glob(f"{target}/{partition.name}=*")
 
 
@@ -323,6 +356,13 @@ def _rebased(tables: dict[str, dict], old_root: str, new_root: str) -> dict[str,
     return {name: {**table, "folders": list(map(rebase, table["folders"]))} for name, table in tables.items()}
 
 
+def _within(column: Column, intervals: list[tuple[str, str]]) -> Column:
+    """A condition that holds in all of some closed intervals. If they are many, neighbouring ones are joined."""
+    ordered, step = sorted(intervals), math.ceil(len(intervals) / _MAX_ID_INTERVALS) or 1
+    joined = (ordered[start : start + step] for start in range(0, len(ordered), step))
+    return reduce(or_, (column.between(run[0][0], max(high for _, high in run)) for run in joined), F.lit(False))
+
+
 def _is_split(folder: str) -> bool:
     """Whether a folder holds one partition of its table."""
     return "=" in basename(folder)

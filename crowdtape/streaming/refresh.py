@@ -1,7 +1,7 @@
 """Keeping the posts and comments tables current from arriving dump files.
 
-Those tables are laid out by day, where an id can't be found without reading all of them. So the job keeps
-their ids, and the comments that it holds back, by ranges of ids, and a batch reads only the ranges that it touches.
+A batch never reads those tables. It looks ids up in an index of each, and keeps the comments that it holds back by
+ranges of their posts' ids, so it costs what it holds, whatever other jobs have rewritten in the meantime.
 """
 
 from collections.abc import Sequence
@@ -23,20 +23,17 @@ from crowdtape.schemas import (
     RAW_COMMENTS,
     RAW_SUBMISSIONS,
     REJECTED_RECORDS,
-    STRING,
     Table,
     by_id_range,
-    columns,
 )
 from crowdtape.session import concurrently
+from crowdtape.sources.id_index import IdIndex
 from crowdtape.sources.store import Store, Transaction
 from crowdtape.streaming.batches import first_arrivals, start, with_tallies
 
 # Comments whose post has not arrived. They are released by the first batch that finds it stored.
 HELD_COMMENTS = Table("held_comments", COMMENTS.schema, COMMENTS.key, by_id_range("parent_id"))
-STORED_IDS = {
-    table: Table(f"{table.name}_ids", columns(id=STRING), ("id",), by_id_range("id")) for table in (POSTS, COMMENTS)
-}
+POST_IDS, COMMENT_IDS = IdIndex(POSTS), IdIndex(COMMENTS)
 
 _RECORD_KEY = ("is_post", "id", "unreadable")
 
@@ -59,9 +56,13 @@ def follow_dumps(
 
     def apply_batch(change: Transaction, batch: DataFrame) -> None:
         is_relevant = ~F.col("is_post") | selection.covers() | records.is_unreadable()
-        new = change.scratch.save(first_arrivals(batch, _RECORD_KEY).where(is_relevant))
-        recent_post_ids = _index_stored_ids(change, store)
-        _load(change, new.where(F.col("is_post")), new.where(~F.col("is_post")), recent_post_ids, scorers)
+        new, other_post_ids, _ = concurrently(
+            change.spark,
+            lambda: change.scratch.save(first_arrivals(batch, _RECORD_KEY).where(is_relevant)),
+            lambda: POST_IDS.catch_up(change, store),
+            lambda: COMMENT_IDS.catch_up(change, store),
+        )
+        _load(change, new.where(F.col("is_post")), new.where(~F.col("is_post")), other_post_ids, scorers)
 
     both = submissions.withColumn("is_post", F.lit(True)).unionByName(
         comments.withColumn("is_post", F.lit(False)), allowMissingColumns=True
@@ -69,24 +70,8 @@ def follow_dumps(
     return start("follow_dumps", with_tallies(both, _RECORD_KEY), store, apply_batch, every)
 
 
-def _index_stored_ids(change: Transaction, store: Store) -> DataFrame:
-    """Bring `STORED_IDS` up to date with what any job has written since the last batch; return the new post ids.
-
-    Usually that is the last batch's own rows. After a job has rewritten folders, a table is indexed anew.
-    """
-    indexed = store.snapshot(change.progress.get("stored_ids", 0))
-    change.progress["stored_ids"] = change.version - 1
-
-    def index(table: Table) -> DataFrame:
-        if set(indexed.folders(table)) <= set(change.folders(table)):
-            return change.append(STORED_IDS[table], change.written_since(indexed, table).select("id"))
-        return change.replace(STORED_IDS[table], change.read(table).select("id"))
-
-    return concurrently(change.spark, lambda: index(POSTS), lambda: index(COMMENTS))[0]
-
-
 def _load(
-    change: Transaction, submissions: DataFrame, comments: DataFrame, recent_post_ids: DataFrame, scorers: Scorers
+    change: Transaction, submissions: DataFrame, comments: DataFrame, other_post_ids: DataFrame, scorers: Scorers
 ) -> None:
     """Store, hold or reject the records of one batch, none of which has been seen before."""
     comment_defect = records.defect().when(records.thread_post_id().isNull(), records.UNKNOWN_POST)
@@ -96,11 +81,11 @@ def _load(
     posts = records.as_posts(submissions.where(records.defect().isNull()))
     arrived = records.as_comments(comments.where(comment_defect.isNull()))
 
-    # Only a post that is new since the last batch can release a held comment.
-    new_parents = recent_post_ids.union(posts.select("id")).toDF("parent_id")
+    # Only a post of this batch, or one that another job has added since the last, can release a held comment.
+    new_parents = other_post_ids.union(posts.select("id")).toDF("parent_id")
     waiting = arrived.unionByName(change.matching(HELD_COMMENTS, new_parents))
     parents = waiting.select(F.col("parent_id").alias("id")).distinct()
-    found = change.scratch.save(change.matching(STORED_IDS[POSTS], parents).union(posts.select("id")).toDF("parent_id"))
+    found = change.scratch.save(POST_IDS.matching(change, parents).union(posts.select("id")).toDF("parent_id"))
     released = waiting.join(found, "parent_id", "left_semi")
 
     def still_held(held: DataFrame) -> DataFrame:
@@ -108,8 +93,8 @@ def _load(
 
     post_failures, comment_failures, *_ = concurrently(
         change.spark,
-        lambda: _append_labelled(change, POSTS, posts, POST_TEXTS, scorers),
-        lambda: _append_labelled(change, COMMENTS, released, COMMENT_TEXTS, scorers),
+        lambda: _append_labelled(change, POST_IDS, posts, POST_TEXTS, scorers),
+        lambda: _append_labelled(change, COMMENT_IDS, released, COMMENT_TEXTS, scorers),
         lambda: change.merge(HELD_COMMENTS, new_parents, still_held, on=["parent_id"]),
         lambda: change.append(REJECTED_RECORDS, rejects),
     )
@@ -117,9 +102,8 @@ def _load(
 
 
 def _append_labelled(
-    change: Transaction, table: Table, rows: DataFrame, text_columns: Sequence[str], scorers: Scorers
+    change: Transaction, index: IdIndex, rows: DataFrame, text_columns: Sequence[str], scorers: Scorers
 ) -> DataFrame:
     """Append the rows that the table lacks with their labels, and return the texts that got none."""
-    missing = change.missing(STORED_IDS[table], rows)
-    labelled = change.append(table, scorers.label(missing, labelling.every_text(text_columns)))
-    return failures_of(table, labelling.attempts(labelled, text_columns))
+    labelled = index.append(change, scorers.label(index.missing(change, rows), labelling.every_text(text_columns)))
+    return failures_of(index.indexed, labelling.attempts(labelled, text_columns))

@@ -2,14 +2,17 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +61,19 @@ def write_lines(path: Path, *lines: dict | str) -> str:
     return str(path.parent)
 
 
+@contextmanager
+def unreadable(*stored_rows: DataFrame) -> Iterator[None]:
+    """Garble the files that hold these rows for a while, so that a job which reads one of them fails."""
+    names = [name for rows in stored_rows for (name,) in rows.select(F.input_file_name()).collect()]
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(name).path)) for name in names)}
+    assert len(contents) >= len(stored_rows)
+    for path in contents:
+        path.write_bytes(b"garbled by the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -1,15 +1,15 @@
 """The streaming jobs across restarts, failed batches and replayed batches."""
 
-from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import Period, midnight_epoch
+from crowdtape.jobs.ingest import merge_refetches
+from crowdtape.jobs.labels import label_pending_posts
 from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENTS, LABEL_FAILURES, POSTS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, REJECTED_RECORDS
@@ -17,7 +17,9 @@ from crowdtape.sources.raw_files import stream_dump
 from crowdtape.streaming.batches import start
 from crowdtape.streaming.live_tables import (
     ARRIVED_POSTS,
+    DAILY_AUTHORS,
     EARLY_AUTHORS,
+    HOURLY_AUTHORS,
     HOURLY_MENTIONS,
     LINK_COUNTS,
     LIVE_SENTIMENT,
@@ -31,8 +33,8 @@ from crowdtape.streaming.live_tables import (
     track_post_shares,
     track_thread_activity,
 )
-from crowdtape.streaming.refresh import HELD_COMMENTS, STORED_IDS, follow_dumps
-from tests.support import frame, rows_of, table_of, write_lines
+from crowdtape.streaming.refresh import COMMENT_IDS, HELD_COMMENTS, POST_IDS, follow_dumps
+from tests.support import frame, rows_of, table_of, unreadable, write_lines
 
 MARCH = Period.of("2021-03-01", "2021-04-01")
 MIDNIGHT = midnight_epoch(MARCH.start)
@@ -63,19 +65,6 @@ def after_mishaps(store, fail_publishing):
     return run
 
 
-@contextmanager
-def unreadable(*stored_rows):
-    """Garble the files that hold these rows for a while, so that a job which reads one of them fails."""
-    names = [name for rows in stored_rows for (name,) in rows.select(F.input_file_name()).collect()]
-    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(name).path)) for name in names)}
-    assert len(contents) >= len(stored_rows)
-    for path in contents:
-        path.write_bytes(b"garbled by the test")
-    yield
-    for path, content in contents.items():
-        path.write_bytes(content)
-
-
 def test_nothing_counts_twice_whenever_the_job_stops(spark, store, tmp_path, fail_publishing):
     tagger = Tagger(frame(spark, "symbol string", [("AB",), ("CD",)]))
     first_hour, next_day = datetime(2021, 3, 1), datetime(2021, 3, 2)
@@ -101,6 +90,12 @@ def test_nothing_counts_twice_whenever_the_job_stops(spark, store, tmp_path, fai
         catch_up()
     assert catch_up() == [("AB", first_hour, 3, 2), ("AB", next_day, 1, 1)]
 
+    write_lines(tmp_path / "inbox" / "3.jsonl", record("e", 7, body="AB", author="cy"))
+    other_days = (store.read(table).where(F.day("hour_start") == 2) for table in (HOURLY_MENTIONS, HOURLY_AUTHORS))
+    with unreadable(*other_days):
+        track_comment_mentions(stream_dump(spark, inbox, RAW_COMMENTS), store, tagger).awaitTermination()
+    assert rows_of(store.read(HOURLY_MENTIONS)) == [("AB", first_hour, 4, 3), ("AB", next_day, 1, 1)]
+
 
 def test_a_checkpoint_that_does_not_match_its_store_stops_the_job(spark, store, tmp_path):
     with store.transaction() as change:
@@ -132,7 +127,7 @@ def test_a_comment_waits_for_its_post(spark, store, scorers, tmp_path, after_mis
     assert rows_of(store.read(HELD_COMMENTS).select("id")) == [("early",), ("lost",)]
     later = ["{garbled", record("moved", 2, subreddit="pit"), record("p", 2, subreddit="pit", title="good")]
     write_lines(tmp_path / "submissions" / "2.jsonl", *later)
-    history = map(store.read, [POSTS, COMMENTS, *STORED_IDS.values()])
+    history = map(store.read, [POSTS, COMMENTS, POST_IDS.table, COMMENT_IDS.table])
     with unreadable(*history, store.read(HELD_COMMENTS).where(F.col("id") == "lost")):
         after_mishaps(catch_up)
 
@@ -144,6 +139,39 @@ def test_a_comment_waits_for_its_post(spark, store, scorers, tmp_path, after_mis
     assert rows_of(store.read(LABEL_FAILURES)) == [("posts", "p", "post_text", "null_text")]
 
 
+def test_a_batch_reads_no_stored_row_after_other_jobs_have_rewritten_them(spark, store, scorers, tmp_path):
+    def add_post(id, day):
+        with store.transaction() as change:
+            post = {"id": id, "title": "", "created_at": datetime(2021, 3, day)}
+            change.append(POSTS, table_of(spark, POSTS, [post]))
+
+    def deliver(wave, post_ids, replies):
+        posts = (record(id, wave, subreddit="pit", title="good") for id in post_ids)
+        submissions = write_lines(tmp_path / "submissions" / f"{wave}.jsonl", *posts)
+        lines = (record(id, wave, link_id=f"t3_{post}") for id, post in replies.items())
+        comments = write_lines(tmp_path / "comments" / f"{wave}.jsonl", *lines)
+        dumps = stream_dump(spark, submissions, RAW_SUBMISSIONS), stream_dump(spark, comments, RAW_COMMENTS)
+        follow_dumps(*dumps, store, Selection("pit", MARCH), scorers).awaitTermination()
+
+    add_post("stored", 1)
+    deliver(1, ["first"], {"held": "loaded"})
+    label_pending_posts(store, scorers)
+    refetched = write_lines(tmp_path / "refetched" / "1.jsonl", record("first", 9, title="bad"))
+    merge_refetches(store, refetched, refetched, scorers)
+    with store.transaction() as change:
+        change.compact(POSTS)
+    with unreadable(store.read(POSTS)):
+        deliver(2, ["stored", "second"], {"reply": "stored"})
+
+    earlier = store.read(POSTS), store.read(COMMENTS)
+    add_post("loaded", 2)
+    with unreadable(*earlier):
+        deliver(3, [], {"other": "first"})
+    titles = [("first", "bad"), ("loaded", ""), ("second", "good"), ("stored", "")]
+    assert rows_of(store.read(POSTS).select("id", "title")) == titles
+    assert rows_of(store.read(COMMENTS).select("id")) == [("held",), ("other",), ("reply",)]
+
+
 def test_a_late_post_without_a_mention_lowers_the_shares_of_its_day(spark, store, tmp_path, after_mishaps):
     links = frame(spark, "id string, symbol string", [("a", "AB"), ("b", "AB"), ("new0002", "AB"), ("new0002", "AB")])
     inbox = str(tmp_path / "inbox")
@@ -162,6 +190,11 @@ def test_a_late_post_without_a_mention_lowers_the_shares_of_its_day(spark, store
     with unreadable(store.read(LINK_COUNTS).where(F.col("id") == "a")):
         assert after_mishaps(catch_up) == [(date(2021, 3, 1), 1, 0.5), (date(2021, 3, 2), 1, 1.5)]
 
+    deliver(new0003=2)
+    with unreadable(*(store.read(table).where(F.day("created_date") == 1) for table in (LIVE_SHARES, DAILY_AUTHORS))):
+        track_post_shares(spark.readStream.schema(POSTS.schema).parquet(inbox), links, store).awaitTermination()
+    assert rows_of(store.read(LIVE_SHARES).select("post_percentage")) == [(0.5,), (1.0,)]
+
 
 def test_daily_sentiment_counts_each_post_once_and_tags_adaptively(spark, store, scorers, tmp_path, after_mishaps):
     class WatchedTagger(Tagger):
