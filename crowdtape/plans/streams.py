@@ -45,7 +45,7 @@ def stream_comment_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly comments and distinct commenters per symbol, from arriving comments."""
     tables = TableFolder(spark, data_dir)
     stocks = spark.read.schema(STOCKS.schema).parquet(f"{data_dir}/stocks.parquet")
-    store, tagger = Store.temporary(tables), Tagger(stocks)
+    store, tagger = Store.temporary(tables, partitioned=True), Tagger(stocks)
     replay, dumps = _replay_dumps(tables, RAW_COMMENTS)
     replay.feed(lambda: live_tables.track_comment_mentions(*dumps, store, tagger))
     return store.read(live_tables.HOURLY_MENTIONS)
@@ -65,7 +65,7 @@ def stream_post_share(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
     links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
-    store = Store.temporary(tables)
+    store = Store.temporary(tables, partitioned=True)
     replay = Replay({POSTS.name: posts}, F.hash("id"), "parquet")
     arriving = spark.readStream.schema(POSTS.schema).parquet(replay.inbox(POSTS.name), recursiveFileLookup=True)
     replay.feed(lambda: live_tables.track_post_shares(arriving, links, store))
