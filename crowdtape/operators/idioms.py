@@ -1,17 +1,14 @@
 """The complete lexicon scorer, which also knows emoticons, idioms and special phrases."""
 
-import json
-import re
-from collections.abc import Mapping, Sequence
-from typing import Self
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.arrays import let
-from crowdtape.functions.text import is_all_caps, matches
+from crowdtape.functions.text import is_all_caps, lower_each, matches
 from crowdtape.operators.lexicon import BOOST, CAPS_EMPHASIS, FADE_WITH_DISTANCE, NEGATION, LexiconScorer, Wording
-from crowdtape.operators.vocabulary import MAX_INLINE_TOKENS
+from crowdtape.operators.vocabulary import MAX_INLINE_TOKENS, Vocabulary
 
 # The phrases of the published rules: idioms with their valence, and dampeners of two words.
 IDIOMS = {
@@ -26,61 +23,89 @@ IDIOMS = {
 DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
 # "never so good" and "never this good" praise rather than negate: the weights at distances two and three.
 NEVER_SO_NEAR, NEVER_SO_FAR = 1.5, 1.25
-MAX_PHRASES = 10_000
 
-# Where an idiom may lie, as its first and last word relative to the scored word, in order of precedence.
+# Where a phrase may lie, as its first and last word relative to the scored word, in order of precedence.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
-# A piece of text: a plain word less one of these marks at one end, or else as written, like an emoticon.
-SENTENCE_MARKS = (".", "!", "?", ",", ";", ":", "-", "'", '"', "!!", "!!!", "??", "???", "?!?", "!?!", "?!?!", "!?!?")
-_MARKS = rf"(?:(?=\p{{Punct}})(?:{'|'.join(map(re.escape, SENTENCE_MARKS))}))"
-_INK, _PLAIN_WORD = r"\P{IsWhite_Space}", r"[^\p{IsWhite_Space}\p{Punct}]{2,}+"
-_PIECE = rf"(?:{_MARKS}(?={_PLAIN_WORD}(?!{_INK})))?({_PLAIN_WORD}(?={_MARKS}?(?!{_INK}))|{_INK}{{2,}}+){_INK}*+"
+_HEDGE_SPANS = ((-2, -1), (-3, -2))
 
 
 class IdiomScorer(LexiconScorer):
-    """A lexicon scorer with the finer rules.
+    """A lexicon scorer with the finer rules, and a table of `phrase`, `kind` (emoticon, idiom or hedge) and `valence`.
 
-    Emoticons and other tokens with punctuation are looked up as written. Capitals stand out only if
-    some words have none, and they strengthen boosters too. Any word with "n't" negates, as does "least"
-    unless it follows "at" or "very". An idiom replaces the valence of a lexicon word in or just after
-    it, provided that at least three words precede. A repeated word counts as at its first occurrence.
+    - An emoticon, in any case, keeps its punctuation and has the valence of its phrase.
+    - Only a word without a valence of its own modifies a later one. Capitals strengthen boosters and dampeners too.
+    - "never so good" praises, and "least" negates unless it follows "at" or "very".
+    - If the third word back may modify, an idiom in or just before a word replaces its valence, and a hedge before
+      it adds its own. These phrases must be written as listed.
+    - A repeated word counts as at its first occurrence.
+
+    Without a table, the phrases are the published ones, and the emoticons those that the lexicon holds.
     """
 
     def __init__(
-        self,
-        lexicon: DataFrame,
-        max_inline_tokens: int = MAX_INLINE_TOKENS,
-        idioms: Mapping[str, float] = IDIOMS,
-        hedges: Sequence[str] = DAMPENING_PHRASES,
+        self, lexicon: DataFrame, phrases: DataFrame | None = None, max_inline_tokens: int = MAX_INLINE_TOKENS
     ):
-        super().__init__(lexicon, max_inline_tokens)
-        self._idioms = F.from_json(F.lit(json.dumps(dict(idioms))), "map<string, double>")
-        self._hedges = list(hedges)
-
-    @classmethod
-    def with_phrases(cls, lexicon: DataFrame, phrases: DataFrame) -> Self:
-        """A scorer that takes its emoticons, idioms and hedges from a table of `phrase`, `kind` and `valence`."""
-        is_emoticon = F.col("kind") == "emoticon"
-        emoticons = phrases.where(is_emoticon).withColumnRenamed("phrase", "token").join(lexicon, "token", "left_anti")
-        rules = phrases.where(~is_emoticon).take(MAX_PHRASES + 1)
-        if len(rules) > MAX_PHRASES:
-            raise ValueError(f"idioms and hedges are part of the plan, and there can be at most {MAX_PHRASES}")
-        return cls(
-            lexicon.unionByName(emoticons),
-            idioms={rule.phrase: rule.valence for rule in rules if rule.kind == "idiom"},
-            hedges=[rule.phrase for rule in rules if rule.kind == "hedge"],
-        )
+        phrases = (_published_phrases(lexicon) if phrases is None else phrases).withColumnRenamed("phrase", "token")
+        emoticons = phrases.where(F.col("kind") == "emoticon")
+        super().__init__(lexicon.join(emoticons, "token", "left_anti").unionByName(emoticons), max_inline_tokens)
+        by_kind = [F.when(F.col("kind") == kind, F.col("valence")).alias(kind) for kind in ("idiom", "hedge")]
+        self._phrases = Vocabulary(phrases.select("token", *by_kind), "_phrase_entries", max_inline_tokens)
+        self._emoticons = Vocabulary(emoticons.select("token", "kind"), "_emoticon_entries", max_inline_tokens)
+
+    def lookups(self, text: Column) -> dict[Vocabulary, Column]:
+        return self._word_lookups(text) if self._emoticons.is_inline else {self._emoticons: lower_each(_pieces(text))}
+
+    def _word_lookups(self, text: Column) -> dict[Vocabulary, Column]:
+        """The lookups that depend on which pieces of the text are emoticons."""
+        return super().lookups(text) | {self._phrases: let(self._split(text), _phrases_of)}
+
+    def _prepare(self, rows: DataFrame, text: Column) -> DataFrame:
+        rows = self._emoticons.prepare(rows, lower_each(_pieces(text)))
+        for vocabulary, tokens in self._word_lookups(text).items():
+            rows = vocabulary.prepare(rows, tokens)
+        return rows
 
     def _split(self, text: Column) -> Column:
-        return matches(text, _PIECE, 1)
+        def word(piece: Column, emoticon: Column) -> Column:
+            return F.when(emoticon.isNull(), _stripped(piece)).otherwise(piece)
+
+        found = let(_pieces(text), lambda pieces: F.zip_with(pieces, self._emoticons.entries(lower_each(pieces)), word))
+        return F.filter(found, lambda token: F.length(token) >= 2)
 
     def _facts(self, text: Column, written: Column) -> list[Column]:
-        caps_stand_out = F.exists(written, lambda word: ~is_all_caps(word))
-        return [caps_stand_out.alias("caps_stand_out"), _first_places(written).alias("first_places")]
+        phrases = self._phrases.entries(_phrases_of(written))
+        return [*super()._facts(text, written), phrases.alias("phrases"), _first_places(written).alias("first_places")]
 
     def _in_context(self, wording: Wording, place: Column, valence: Column) -> Column:
-        first_place = wording.facts["first_places"][place]
-        return let(first_place, lambda first: _Word(wording, first, self._idioms, self._hedges).valence())
+        in_context = let(wording.facts["first_places"][place], lambda first: _Word(wording, first).valence())
+        return F.when(valence != 0, in_context).otherwise(0.0)
+
+
+def _published_phrases(lexicon: DataFrame) -> DataFrame:
+    rows = [(phrase, "idiom", valence) for phrase, valence in IDIOMS.items()]
+    rows += [(phrase, "hedge", -BOOST) for phrase in DAMPENING_PHRASES]
+    listed = lexicon.sparkSession.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))))
+    emoticons = lexicon.where((F.col("token") != _stripped(F.col("token"))) & F.isnotnull("valence"))
+    return listed.union(emoticons.select("token", F.lit("emoticon"), "valence")).toDF("phrase", "kind", "valence")
+
+
+def _pieces(text: Column) -> Column:
+    """What lies between white space, if it has two characters or more."""
+    return matches(text, r"\P{IsWhite_Space}{2,}+")
+
+
+def _stripped(piece: Column) -> Column:
+    return F.btrim(piece, F.lit(string.punctuation))
+
+
+def _phrases_of(words: Column) -> Column:
+    """For each word in turn, the two and the three words that start with it; null where the text ends before."""
+
+    def starting_at(word: Column, place: Column) -> Column:
+        pair = F.concat(word, F.lit(" "), F.get(words, place + 1))
+        return F.array(pair, F.concat(pair, F.lit(" "), F.get(words, place + 2)))
+
+    return F.flatten(F.transform(words, starting_at))
 
 
 def _first_places(words: Column) -> Column:
@@ -108,11 +133,10 @@ def _first_places(words: Column) -> Column:
 class _Word:
     """Expressions about the lexicon word at `place` and the words at some offset from it."""
 
-    def __init__(self, wording: Wording, place: Column, idioms: Column, hedges: list[str]):
-        self._place, self._caps_stand_out = place, wording.facts["caps_stand_out"]
-        self._idioms, self._hedges = idioms, hedges
+    def __init__(self, wording: Wording, place: Column):
+        self._place, self._facts = place, wording.facts
         self._written, self._lowered, self._entry = (
-            {offset: F.get(array, place + offset) for offset in range(-3, 3)}
+            {offset: F.get(array, place + offset) for offset in range(-3, 1)}
             for array in (wording.written, wording.lowered, wording.entries)
         )
 
@@ -122,20 +146,18 @@ class _Word:
         valence = own + F.signum(own) * self._caps_emphasis(0)
         for distance, fade in enumerate(FADE_WITH_DISTANCE, start=1):
             valence = self._modified(valence, distance, fade)
-        valence = let(valence, self._with_phrases)
-        after_least = self._is(-1, "least") & self._may_modify(1) & ~self._is(-2, "at", "very")
-        is_hedge = self._is(0, "kind") & self._is(1, "of")
-        return valence * F.when(is_hedge, 0.0).when(after_least, NEGATION).otherwise(1.0)
+        after_least = self._is(-1, "least") & ~self._is(-2, "at", "very")
+        return let(valence, self._with_phrases) * F.when(after_least, NEGATION).otherwise(1.0)
 
     def _is(self, offset: int, *words: str) -> Column:
         return F.coalesce(self._lowered[offset], F.lit("")).isin(*words)
 
     def _phrase(self, first: int, last: int) -> Column:
-        spaced = [part for offset in range(first, last + 1) for part in (F.lit(" "), self._written[offset])]
-        return F.concat(*spaced[1:])
+        """The entry of the words from one offset to another, in the order of `_phrases_of`."""
+        return F.get(self._facts["phrases"], 2 * (self._place + first) + (last - first - 1))
 
     def _caps_emphasis(self, offset: int) -> Column:
-        return F.when(self._caps_stand_out & is_all_caps(self._written[offset]), CAPS_EMPHASIS).otherwise(0.0)
+        return F.when(self._facts["caps_stand_out"] & is_all_caps(self._written[offset]), CAPS_EMPHASIS).otherwise(0.0)
 
     def _may_modify(self, distance: int) -> Column:
         """Only a word without a valence of its own modifies a later one."""
@@ -143,8 +165,8 @@ class _Word:
 
     def _modified(self, valence: Column, distance: int, fade: float) -> Column:
         earlier = self._entry[-distance]
-        boost = F.when(earlier["boost"] != 0, earlier["boost"] + self._caps_emphasis(-distance))
-        factor = F.when(earlier["negates"] | self._lowered[-distance].contains("n't"), NEGATION).otherwise(1.0)
+        boost = F.zeroifnull(earlier["boost"] + F.signum(earlier["boost"]) * self._caps_emphasis(-distance))
+        factor = F.when(earlier["negates"], NEGATION).otherwise(1.0)
         never_so = (self._written[-distance] == "never") & self._written[1 - distance].isin("so", "this")
         if distance == 2:
             factor = F.when(never_so, NEVER_SO_NEAR).otherwise(factor)
@@ -152,13 +174,12 @@ class _Word:
             factor = F.when(never_so | self._written[-1].isin("so", "this"), NEVER_SO_FAR).otherwise(factor)
 
         def modify(v: Column) -> Column:
-            boosted = v + F.signum(v) * boost.otherwise(0.0) * fade
+            boosted = v + F.signum(v) * boost * fade
             return F.when(self._may_modify(distance), boosted * factor).otherwise(v)
 
         return let(valence, modify)
 
     def _with_phrases(self, valence: Column) -> Column:
-        idiomatic = F.coalesce(*(self._idioms[self._phrase(*span)] for span in _IDIOM_SPANS), valence)
-        is_dampened = self._phrase(-3, -2).isin(self._hedges) | self._phrase(-2, -1).isin(self._hedges)
-        dampening = F.when(is_dampened, BOOST).otherwise(0.0)
-        return F.when(self._may_modify(3), idiomatic - dampening).otherwise(valence)
+        idiomatic = F.coalesce(*(self._phrase(*span)["idiom"] for span in _IDIOM_SPANS), valence)
+        hedge = F.coalesce(*(self._phrase(*span)["hedge"] for span in _HEDGE_SPANS), F.lit(0.0))
+        return F.when(self._may_modify(3), idiomatic + hedge).otherwise(valence)

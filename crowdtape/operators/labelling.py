@@ -67,12 +67,10 @@ class Scorers:
 
     def _joined_lookups(self, text: Column) -> dict[Vocabulary, Column]:
         """The vocabularies that are too large to inline, each with the tokens of `text` that it is asked for."""
-        lookups, model = {}, self.classifier.model
-        if not self.lexicon.vocabulary.is_inline:
-            lookups[self.lexicon.vocabulary] = self.lexicon.tokens(text)
-        if isinstance(model, BagOfWords) and not model.vocabulary.is_inline:
+        lookups, model = self.lexicon.lookups(text), self.classifier.model
+        if isinstance(model, BagOfWords):
             lookups[model.vocabulary] = plain_tokens(mask_links(text))
-        return lookups
+        return {vocabulary: tokens for vocabulary, tokens in lookups.items() if not vocabulary.is_inline}
 
 
 def every_text(text_columns: Sequence[str]) -> dict[str, Column]:
@@ -104,11 +102,9 @@ def stack_texts(rows: DataFrame, text_columns: Sequence[str]) -> DataFrame:
 
 
 def score_forum_texts(posts: DataFrame, comments: DataFrame, scorer: LexiconScorer | Classifier) -> DataFrame:
-    """One scorer's result for every title, post text and comment body, by `kind`, `id` and `text_column`."""
-    post_texts = stack_texts(posts, POST_TEXTS).withColumn("kind", F.lit("post"))
-    bodies = stack_texts(comments, COMMENT_TEXTS).withColumn("kind", F.lit("comment"))
-    scored = scorer.score(spread(post_texts.union(bodies), "id"), "text", "result")
-    return scored.select("kind", "id", "text_column", "result.*")
+    """One scorer's result for every title, post text and comment body, by `id` and `text_column`."""
+    texts = stack_texts(posts, POST_TEXTS).union(stack_texts(comments, COMMENT_TEXTS))
+    return scorer.score(spread(texts, "id"), "text", "result").select("id", "text_column", "result.*")
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame, text_columns: Sequence[str]) -> DataFrame:

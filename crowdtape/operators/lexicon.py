@@ -49,9 +49,9 @@ class LexiconScorer:
         )
         self.vocabulary = Vocabulary(entries, "_lexicon_entries", max_inline_tokens)
 
-    def tokens(self, text: Column) -> Column:
-        """What is looked up in the lexicon for a text."""
-        return lower_each(self._split(text))
+    def lookups(self, text: Column) -> dict[Vocabulary, Column]:
+        """The vocabularies that need nothing but the text, each with the tokens that it is asked for."""
+        return {self.vocabulary: lower_each(self._split(text))}
 
     def score(self, rows: DataFrame, text: Column | str, into: str) -> DataFrame:
         """Add the struct `into`: the `neg`, `neu` and `pos` shares of the text, and its `label`.
@@ -59,11 +59,16 @@ class LexiconScorer:
         A null text gives nulls; a text without words has shares of 0 and is neutral.
         """
         texts = rows.withColumn(_TEXT, F.col(text) if isinstance(text, str) else text)
-        scored = self.vocabulary.prepare(texts, self.tokens(F.col(_TEXT)))
+        scored = self._prepare(texts, F.col(_TEXT))
         for step in self._steps:
             scored = scored.withColumn(_WEIGHTS, step)
         return scored.select(*rows.columns, F.col(_WEIGHTS).alias(into))
 
+    def _prepare(self, rows: DataFrame, text: Column) -> DataFrame:
+        for vocabulary, tokens in self.lookups(text).items():
+            rows = vocabulary.prepare(rows, tokens)
+        return rows
+
     def _split(self, text: Column) -> Column:
         return words(text)
 

@@ -52,7 +52,8 @@ def lexicon_sentiment_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
     comments = spark.read.schema(COMMENTS.schema).parquet(f"{data_dir}/post_comments.parquet")
     lexicon = spark.read.schema(LEXICON.schema).parquet(f"{data_dir}/lexicon.parquet")
-    return labelling.score_forum_texts(posts, comments, IdiomScorer(lexicon))
+    phrases = spark.read.schema(LEXICON_PHRASES.schema).parquet(f"{data_dir}/lexicon_phrases.parquet")
+    return labelling.score_forum_texts(posts, comments, IdiomScorer(lexicon, phrases))
 
 
 def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +82,7 @@ def chat_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = spark.read.schema(CHAT_MESSAGES.schema).parquet(f"{data_dir}/chat_messages.parquet")
     lexicon = spark.read.schema(LEXICON.schema).parquet(f"{data_dir}/lexicon.parquet")
     phrases = spark.read.schema(LEXICON_PHRASES.schema).parquet(f"{data_dir}/lexicon_phrases.parquet")
-    scorers = labelling.Scorers(
-        IdiomScorer.with_phrases(lexicon, phrases), load_classifier(tables, load_transformer(tables))
-    )
+    scorers = labelling.Scorers(IdiomScorer(lexicon, phrases), load_classifier(tables, load_transformer(tables)))
     return scorers.score(spread(messages, "id"), "message", "outcome").select("id", "outcome.*").drop("truncated")
 
 

@@ -1,6 +1,7 @@
 """Loading the scorers. A scorer that can't be loaded fails the job before any text is touched."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from crowdtape.session import concurrently
 from crowdtape.sources.tables import TableSource
 
 TRANSFORMER_FILE_NAMES = ("model.onnx", "tokenizer.json")
+# A file of a table passes through Spark's driver. Give a larger one to `OnnxTransformer` by its path.
+MAX_FILE_BYTES = 2**28
 
 
 def load_classifier(source: TableSource, model: TextModel | None = None, class_file: str | None = None) -> Classifier:
@@ -29,9 +32,9 @@ def load_scorers(
     source: TableSource,
     model: TextModel | None = None,
     class_file: str | None = None,
-    rules: type[LexiconScorer] = LexiconScorer,
+    rules: Callable[[DataFrame], LexiconScorer] = LexiconScorer,
 ) -> Scorers:
-    """Both scorers. `rules` is the kind of lexicon scorer to run on the source's `lexicon`."""
+    """Both scorers. `rules` makes the lexicon scorer from the source's `lexicon`."""
     lexicon, classifier = concurrently(
         source.spark, lambda: rules(source.read(LEXICON)), lambda: load_classifier(source, model, class_file)
     )
@@ -42,9 +45,10 @@ def load_transformer(source: TableSource) -> OnnxTransformer:
     """The network and the tokenizer in a source's `transformer_files`. Each executor fetches the two files once."""
     spark, scratch, shipped_names = source.spark, Scratch(source.spark), []
     for name in TRANSFORMER_FILE_NAMES:
-        file = source.read(TRANSFORMER_FILES).where(F.col("file_name") == name).first()
-        if file is None:
-            raise FileNotFoundError(f"{TRANSFORMER_FILES.name} holds no {name}")
+        content = F.when(F.length("content") <= MAX_FILE_BYTES, F.col("content")).alias("content")
+        file = source.read(TRANSFORMER_FILES).where(F.col("file_name") == name).select(content).first()
+        if file is None or file.content is None:
+            raise FileNotFoundError(f"{TRANSFORMER_FILES.name} holds no {name} of up to {MAX_FILE_BYTES} bytes")
         # Spark knows a shipped file by its name alone, for the rest of the application.
         shipped_names.append(f"{uuid.uuid4().hex}-{name}")
         path = scratch.path(shipped_names[-1])

@@ -1,95 +1,106 @@
 """The complete lexicon rules, against a plain loop over the words of each text."""
 
 import random
-import re
 import string
 
-from crowdtape.operators.idioms import DAMPENING_PHRASES, IDIOMS, SENTENCE_MARKS, IdiomScorer
+import pytest
+
+from crowdtape.operators.idioms import DAMPENING_PHRASES, IDIOMS, IdiomScorer
+from crowdtape.operators.labelling import Scorers, every_text
 from crowdtape.plans.labels import lexicon_sentiment_idioms
 from crowdtape.plans.labels_sql import COMMENT_BODIES, post_texts
-from tests.support import assert_rows, connect, frame
-
-BOOSTS = {"booster": 0.293, "dampener": -0.293}
-
+from crowdtape.schemas import COMMENTS
+from tests.support import assert_rows, connect, frame, table_of
 
-def bare(piece):
-    stripped = (cut(mark) for mark in SENTENCE_MARKS for cut in (piece.removeprefix, piece.removesuffix))
-    return next((word for word in stripped if len(word) > 1 and not set(word) & set(string.punctuation)), piece)
+BOOSTS = {"booster": 1, "dampener": -1}
+PHRASES = "phrase string, kind string, valence double"
+PHRASE_ROWS = [
+    *((phrase, "idiom", valence) for phrase, valence in {**IDIOMS, "good riddance": 0.0, "bad ass kind": -1.0}.items()),
+    *((phrase, "hedge", -0.1 * place) for place, phrase in enumerate([*DAMPENING_PHRASES, "of sort"])),
+    *((phrase, "emoticon", valence) for phrase, valence in {":)": 1.1, ":d": 2.3, ":|": 0.0, "x-(": -2.0}.items()),
+]
 
 
 def away_from_zero(value, amount):
     return value + amount * ((value > 0) - (value < 0))
 
 
-def valence_at(words, place, valences, kinds):
+def valence_at(words, place, has_lower_case, valences, kinds, phrases):
     def word(offset):
         return words[place + offset] if 0 <= place + offset < len(words) else ""
 
-    def phrase(first, last):
-        return " ".join(map(word, range(first, last + 1)))
+    def first_phrase(kind, spans, default):
+        spelled = ((" ".join(map(word, range(first, last + 1))), kind) for first, last in spans)
+        return next((phrases[key] for key in spelled if key in phrases), default)
 
     def shout(offset):
-        return 0.733 * (word(offset).isupper() and not all(map(str.isupper, words)))
+        return 0.733 * (word(offset).isupper() and has_lower_case)
 
-    if word(0).lower() not in valences or phrase(0, 1).lower() == "kind of":
+    if not valences.get(word(0).lower()):
         return 0
     value = away_from_zero(valences[word(0).lower()], shout(0))
     for offset, fade in ((-1, 1), (-2, 0.95), (-3, 0.9)):
         earlier = word(offset).lower()
         if not earlier or earlier in valences:
             continue
-        if kinds.get(earlier) in BOOSTS:
-            value = away_from_zero(value, (BOOSTS[kinds[earlier]] + shout(offset)) * fade)
-        praises = phrase(offset, offset + 1) in ("never so", "never this")
+        value = away_from_zero(value, BOOSTS.get(kinds.get(earlier), 0) * (0.293 + shout(offset)) * fade)
+        praises = word(offset) == "never" and word(offset + 1) in ("so", "this")
         if offset == -2 and praises:
             value *= 1.5
         elif offset == -3 and (praises or word(-1) in ("so", "this")):
             value *= 1.25
-        elif kinds.get(earlier) == "negator" or "n't" in earlier:
+        elif kinds.get(earlier) == "negator":
             value *= -0.74
         if offset == -3:
-            spans = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
-            value = next((IDIOMS[phrase(*span)] for span in spans if phrase(*span) in IDIOMS), value)
-            value -= 0.293 * (phrase(-3, -2) in DAMPENING_PHRASES or phrase(-2, -1) in DAMPENING_PHRASES)
-    is_least = word(-1).lower() == "least" and "least" not in valences and word(-2).lower() not in ("at", "very")
-    return value * -0.74 if is_least else value
+            value = first_phrase("idiom", ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)), value)
+            value += first_phrase("hedge", ((-2, -1), (-3, -2)), 0)
+    return value * -0.74 if word(-1).lower() == "least" and word(-2).lower() not in ("at", "very") else value
 
 
-def shares(text, lexicon_rows):
-    if text is None:
-        return None, None, None
-    valences = {token: valence for token, _, valence in lexicon_rows if valence is not None}
+def scorer_by_loops(lexicon_rows, phrase_rows):
+    phrases = {(phrase, kind): valence for phrase, kind, valence in phrase_rows}
+    emoticons = {phrase: valence for phrase, kind, valence in phrase_rows if kind == "emoticon"}
+    valences = {token: valence for token, _, valence in lexicon_rows if valence is not None} | emoticons
     kinds = {token: kind for token, kind, _ in lexicon_rows}
-    words = [bare(piece) for piece in re.findall(r"\S{2,}", text)]
-    values = [valence_at(words, words.index(word), valences, kinds) for word in words]
-    if "but" in (lowered := [word.lower() for word in words]):
-        values = [value * (0.5 if place < lowered.index("but") else 1.5) for place, value in enumerate(values)]
-    neg, pos = sum(1 - value for value in values if value < 0), sum(1 + value for value in values if value > 0)
-    emphasis = 0.292 * min(text.count("!"), 4) + (0, 0, 0.36, 0.54, 0.96)[min(text.count("?"), 4)]
-    weights = neg + emphasis * (neg > pos + 1e-9), values.count(0), pos + emphasis * (pos > neg + 1e-9)
-    return tuple(weight / max(sum(weights), 1) for weight in weights)
+
+    def shares(text):
+        if text is None:
+            return None, None, None
+        stripped = (piece if piece.lower() in emoticons else piece.strip(string.punctuation) for piece in text.split())
+        words, has_lower_case = [word for word in stripped if len(word) > 1], any(map(str.islower, text))
+        values = [valence_at(words, words.index(word), has_lower_case, valences, kinds, phrases) for word in words]
+        if "but" in (lowered := [word.lower() for word in words]):
+            values = [value * (0.5 if place < lowered.index("but") else 1.5) for place, value in enumerate(values)]
+        neg, pos = sum(1 - value for value in values if value < 0), sum(1 + value for value in values if value > 0)
+        emphasis = 0.292 * min(text.count("!"), 4) + (0, 0, 0.36, 0.54, 0.96)[min(text.count("?"), 4)]
+        weights = neg + emphasis * (neg > pos + 1e-9), values.count(0), pos + emphasis * (pos > neg + 1e-9)
+        return tuple(weight / max(sum(weights), 1) for weight in weights)
+
+    return shares
 
 
-def test_random_texts_full_of_special_phrases(spark, lexicon):
+@pytest.mark.parametrize("max_inline_tokens", [1000, 2])
+def test_random_texts_full_of_special_phrases(spark, lexicon, max_inline_tokens):
     lexicon_rows, chance = lexicon.collect(), random.Random(11)
-    phrases = [*(row.token for row in lexicon_rows), *IDIOMS, *DAMPENING_PHRASES, *"but least at this isn't x".split()]
+    phrases = [*(row[0] for row in [*lexicon_rows, *PHRASE_ROWS]), *"but least at this isn't x sort".split()]
 
     def piece():
-        before, after = chance.choices(["", "(", "!!!!", *SENTENCE_MARKS], [80] + [1] * 19, k=2)
+        before, after = chance.choices(["", *"(.!?,;:-'", "!!!!"], [50] + [1] * 10, k=2)
         return before + chance.choices([str, str.upper, str.title], [8, 2, 1])[0](chance.choice(phrases)) + after
 
-    texts = [" ".join(piece() for _ in range(chance.randrange(10))) for _ in range(2000)]
-    scored = IdiomScorer(lexicon).score(frame(spark, "text string", zip(texts)), "text", "s")
-    expected = [(text, *shares(text, lexicon_rows)) for text in texts]
-    assert_rows(scored.select("text", "s.neg", "s.neu", "s.pos"), expected)
+    texts = [None, *(" ".join(piece() for _ in range(chance.randrange(10))) for _ in range(3000))]
+    scorer = IdiomScorer(lexicon, frame(spark, PHRASES, PHRASE_ROWS), max_inline_tokens)
+    scored = scorer.score(frame(spark, "text string", zip(texts)), "text", "s")
+    shares = scorer_by_loops(lexicon_rows, PHRASE_ROWS)
+    assert_rows(scored.select("text", "s.neg", "s.neu", "s.pos"), [(text, *shares(text)) for text in texts])
 
 
 def test_every_text_of_the_forum(spark, data_dir):
     with connect(data_dir) as connection:
-        lexicon_rows = connection.sql("FROM lexicon").fetchall()
-        texts = connection.sql(f"SELECT 'post', * FROM ({post_texts()})").fetchall()
-        texts += connection.sql(f"SELECT 'comment', * FROM ({COMMENT_BODIES})").fetchall()
-    expected = [(*key, *shares(text, lexicon_rows)) for *key, text in texts]
+        tables = "SELECT token, kind, valence FROM lexicon", "SELECT phrase, kind, valence FROM lexicon_phrases"
+        shares = scorer_by_loops(*(connection.sql(table).fetchall() for table in tables))
+        texts = connection.sql(f"FROM ({post_texts()}) UNION ALL FROM ({COMMENT_BODIES})").fetchall()
+    expected = [(*key, *shares(text)) for *key, text in texts]
     assert_rows(lexicon_sentiment_idioms(spark, data_dir).drop("label"), expected)
 
 
@@ -100,9 +111,18 @@ def test_a_long_text_whose_scored_word_first_occurs_late(spark, lexicon):
     assert_rows(scored.select("s.neg", "s.neu", "s.pos"), [(0, 0.25, 0.75)])
 
 
-def test_phrases_come_from_a_table(spark, lexicon):
+def test_phrases_come_from_a_table_or_are_the_published_ones(spark, lexicon):
     rows = [(":(", "emoticon", -2.0), ("good riddance", "idiom", -1.0), ("a bit", "hedge", -0.293)]
-    scorer = IdiomScorer.with_phrases(lexicon, frame(spark, "phrase string, kind string, valence double", rows))
-    examples = {"oh :(": 3 / 4, "well then it is good riddance": 2 / 7}
-    scored = scorer.score(frame(spark, "text string", zip(examples)), "text", "s")
-    assert_rows(scored.select("text", "s.neg"), examples.items())
+    for phrases, examples in [
+        (frame(spark, PHRASES, rows), {"oh :(": 3 / 4, "well then it is good riddance": 2 / 7, "bad :)": 1}),
+        (None, {"oh :(": 0, "it is the kiss of death": 2.5 / 7.5, "bad :)": 1 / 2}),
+    ]:
+        scored = IdiomScorer(lexicon, phrases).score(frame(spark, "text string", zip(examples)), "text", "s")
+        assert_rows(scored.select("text", "s.neg"), examples.items())
+
+
+def test_rows_are_labelled_with_more_phrases_than_a_plan_can_hold(spark, lexicon, scorers):
+    joined = Scorers(IdiomScorer(lexicon, frame(spark, PHRASES, PHRASE_ROWS), 2), scorers.classifier)
+    comments = table_of(spark, COMMENTS, [{"id": "a", "body": ":D"}, {"id": "b", "body": "X-("}, {"id": "c"}])
+    labelled = joined.label(comments, every_text(["body"])).select("id", "vader_score_body")
+    assert_rows(labelled, [("a", "positive"), ("b", "negative"), ("c", None)])
