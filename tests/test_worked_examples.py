@@ -173,6 +173,36 @@ def test_worked_example(results, name):
     assert_rows(results[name].result(), EXPECTED[name])
 
 
+def test_what_labelling_a_store_does_to_each_text(spark, tmp_path, lexicon, weights):
+    old_text_labels = dict.fromkeys(schemas.label_columns("post_text"), FLAT)
+    given = {
+        schemas.POSTS: [
+            post("done", 1, "ann", DOWN, title="good", post_text=None),
+            post("new", None, None, None, title="good", post_text="bad " * 513, **old_text_labels),
+            post("untitled", 1, "ann", None, post_text="bad " * 512),
+        ],
+        schemas.COMMENTS: [comment("done", "new", "bo", (UP, UP), "bad"), comment("gone", "new", "bo", (UP, None))],
+        schemas.CLASS_NAMES: [{"line_no": at, "line": f"{at}\t{name}"} for at, name in enumerate([FLAT, UP, DOWN])],
+    }
+    for table, rows in given.items():
+        pq.write_table(arrow_table(table, rows), tmp_path / f"{table.name}.parquet")
+    lexicon.write.parquet(str(tmp_path / "lexicon.parquet"))
+    weights.write.parquet(str(tmp_path / "model_weights.parquet"))
+    assert_rows(
+        catalog.queries()["label_store"](spark, str(tmp_path)),
+        [
+            ("done", "title", DOWN, DOWN, "skipped"),
+            ("done", "post_text", DOWN, DOWN, "skipped"),
+            ("new", "title", UP, UP, "labelled"),
+            ("new", "post_text", FLAT, FLAT, "too_long"),
+            ("untitled", "title", None, None, "null_text"),
+            ("untitled", "post_text", DOWN, DOWN, "labelled"),
+            ("done", "body", DOWN, DOWN, "labelled"),
+            ("gone", "body", UP, None, "null_text"),
+        ],
+    )
+
+
 def test_a_delay_across_the_hour_that_the_local_clocks_skip(spark):
     posts = frame(spark, "id string, created_at timestamp_ntz", [("p", datetime(2021, 3, 14, 2, 30))])
     replied_at = datetime(2021, 3, 14, 3, 10, 0, 250_000)
