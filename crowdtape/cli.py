@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from crowdtape.functions.dates import Period
 from crowdtape.jobs import ingest, labels, report
 from crowdtape.jobs.ingest import merge_refetches, refresh_forum
 from crowdtape.jobs.report import refresh_daily_sentiment
-from crowdtape.operators import integrity
+from crowdtape.operators import community, integrity
 from crowdtape.operators.correlation import METHODS
 from crowdtape.operators.idioms import IdiomScorer
 from crowdtape.operators.labelling import Scorers
@@ -23,7 +24,18 @@ from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.operators.transformer import OnnxTransformer
 from crowdtape.plans import catalog
-from crowdtape.schemas import COHORTS, COMMENT_LINKS, POST_LABELS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, STOCKS
+from crowdtape.schemas import (
+    COHORTS,
+    COMMENT_LINKS,
+    LEXICON_PHRASES,
+    POST_LABELS,
+    POST_LINKS,
+    POSTS,
+    PRICES,
+    RAW_COMMENTS,
+    RAW_SUBMISSIONS,
+    STOCKS,
+)
 from crowdtape.sources.raw_files import stream_dump
 from crowdtape.sources.scorers import load_scorers
 from crowdtape.sources.store import Store
@@ -146,6 +158,25 @@ def _granger(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """follow a portfolio that buys the symbols with positive prior sentiment"""
+    tables, period = Store.existing(spark, args.store).snapshot(), Period(args.start, args.end)
+    return report.backtest_sentiment(tables, args.symbols, args.price_files, args.label_column, period, args.min_signal)
+
+
+def _peaks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """compare the cohorts' sentiment, posters and prices around their peaks"""
+    tables = Store.existing(spark, args.store).snapshot()
+    cohorts = spark.read.schema(COHORTS.schema).parquet(args.cohorts)
+    return report.study_peaks(tables, cohorts, args.price_files, args.label_column)
+
+
+def _migration(spark: SparkSession, args: Namespace) -> DataFrame:
+    """trace where each symbol's first-time posters come from"""
+    tables = Store.existing(spark, args.store).snapshot()
+    return community.migration(tables.read(POSTS), tables.read(POST_LINKS))
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """run all three studies and publish their result tables"""
     output = Store(spark, args.output)
@@ -181,8 +212,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _scorers(spark: SparkSession, args: Namespace) -> Scorers:
     model = OnnxTransformer(*args.transformer) if args.transformer else None
-    rules = IdiomScorer if args.idioms else LexiconScorer
-    return load_scorers(TableFolder(spark, args.scorers), model, args.class_file, rules)
+    tables = TableFolder(spark, args.scorers)
+    phrases = tables.read(LEXICON_PHRASES) if args.phrases else None
+    rules = partial(IdiomScorer, phrases=phrases) if args.idioms or args.phrases else LexiconScorer
+    return load_scorers(tables, model, args.class_file, rules)
 
 
 def _parser() -> ArgumentParser:
@@ -212,9 +245,12 @@ def _parser() -> ArgumentParser:
     command("daily", _daily, _store_option)
     command("compact", _compact, _store_option)
     command("audit", _audit, _store_option, _result_option)
-    command("correlate", _correlate, *studying, _period_options, _correlation_options)
+    command("correlate", _correlate, *studying, _period_options, _label_option, _correlation_options)
     command("granger", _granger, *studying, _period_options, _granger_options)
-    command("report", _report, *studying, _report_options)
+    command("backtest", _backtest, *studying, _period_options, _label_option, _backtest_options)
+    command("peaks", _peaks, *studying, _cohorts_option, _label_option)
+    command("migration", _migration, _store_option, _result_option)
+    command("report", _report, *studying, _cohorts_option, _report_options)
     command("sql", _sql, _store_option, _result_option).add_argument("statement")
     query = command("query", _query, _result_option)
     query.add_argument("name", choices=sorted(catalog.queries()), metavar="name")
@@ -239,6 +275,14 @@ def _period_options(parser: ArgumentParser) -> None:
     parser.add_argument("--end", type=date.fromisoformat, default=settings.COLLECTION_PERIOD.end, help="excluded")
 
 
+def _label_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--label-column", choices=POST_LABELS, default=settings.TITLE_LABEL)
+
+
+def _cohorts_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--cohorts", required=True, help="the Parquet table of the symbols under study")
+
+
 def _dump_options(parser: ArgumentParser) -> None:
     parser.add_argument("--submissions", required=True, help="a folder of JSON-lines files")
     parser.add_argument("--comments", required=True, help="a folder of JSON-lines files")
@@ -254,6 +298,7 @@ def _scorer_options(parser: ArgumentParser) -> None:
     parser.add_argument("--transformer", nargs=2, metavar=("MODEL", "TOKENIZER"), help="replaces model_weights")
     parser.add_argument("--class-file", help="a tab-separated class list that replaces class_names")
     parser.add_argument("--idioms", action="store_true", help="use the complete lexicon rules")
+    parser.add_argument("--phrases", action="store_true", help="use them with the scorers' table lexicon_phrases")
 
 
 def _import_options(parser: ArgumentParser) -> None:
@@ -267,7 +312,6 @@ def _correlation_options(parser: ArgumentParser) -> None:
     symbols = parser.add_mutually_exclusive_group()
     symbols.add_argument("--symbols", nargs="+", help="study only these, each on its own")
     symbols.add_argument("--basket", nargs="+", help="pool these symbols, in this order")
-    parser.add_argument("--label-column", choices=POST_LABELS, default=settings.TITLE_LABEL)
     parser.add_argument("--window", type=int, default=settings.SHORT_WINDOW)
     parser.add_argument("--method", choices=METHODS, default="pearson")
 
@@ -281,8 +325,13 @@ def _granger_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lag", type=int, default=settings.CAUSALITY_LAG)
 
 
+def _backtest_options(parser: ArgumentParser) -> None:
+    parser.set_defaults(**settings.PANEL_PERIOD._asdict())
+    parser.add_argument("--symbols", nargs="+", help="trade only these")
+    parser.add_argument("--min-signal", type=float, default=0.0, help="buy above this mean score, from -1 to 1")
+
+
 def _report_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--cohorts", required=True, help="the Parquet table of the symbols under study")
     parser.add_argument("--output", required=True, help="the store for the result tables")
     parser.add_argument(
         "--period",

@@ -37,7 +37,7 @@ from crowdtape.session import concurrently
 from crowdtape.sources.raw_files import read_price_files
 from crowdtape.sources.store import Snapshot, Store
 from crowdtape.sources.tables import TableSource
-from crowdtape.studies import cohort_sentiment, community_size, sentiment_and_price
+from crowdtape.studies import backtest, cohort_sentiment, community_size, sentiment_and_price
 
 BY_YEAR = Partition("series_year", "year", "INT")
 
@@ -243,6 +243,30 @@ def export_sentiment_series(
     return output.publish(label_column, cohort_sentiment.chart_series(label_sums, cohorts, label_column))
 
 
+def backtest_sentiment(
+    source: TableSource,
+    symbols: Sequence[str] | None = None,
+    price_folder: str | None = None,
+    label_column: str = settings.TITLE_LABEL,
+    period: Period = settings.PANEL_PERIOD,
+    min_signal: float = 0.0,
+) -> DataFrame:
+    """Follow the trading rule of `studies.backtest` through a period. It starts in cash, knowing nothing earlier."""
+    label_sums, prices = _study_inputs(source, symbols, price_folder, [period])
+    bars = backtest.bar_signals(label_sums, prices.where(period.contains("trade_date")), label_column)
+    return backtest.follow_portfolio(bars, min_signal)
+
+
+def study_peaks(
+    source: TableSource, cohorts: DataFrame, price_folder: str | None = None, label_column: str = settings.TITLE_LABEL
+) -> DataFrame:
+    """Compare how sentiment, posters and price build up and fade around the peaks of each cohort's symbols."""
+    posts, links = source.read(POSTS), source.read(POST_LINKS).join(cohorts, "symbol", "left_semi")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    authors = signals.daily_authors(signals.mentions(posts, links))
+    return cohort_sentiment.around_peaks(label_sums, authors, _read_prices(source, price_folder), cohorts, label_column)
+
+
 def _study_inputs(
     source: TableSource, symbols: Sequence[str] | None, price_folder: str | None, periods: Sequence[Period]
 ) -> tuple[DataFrame, DataFrame]:

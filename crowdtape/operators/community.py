@@ -1,11 +1,11 @@
-"""Who talks about which symbols: growth, rankings, influence and groups of symbols named together."""
+"""Who talks about which symbols: growth, migration, rankings, influence and groups of symbols named together."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtape.functions.dates import Period, month_start
 from crowdtape.operators.graphs import connected_components, page_rank, similar_sets
-from crowdtape.operators.partitioning import first_per_group, with_group_totals
+from crowdtape.operators.partitioning import first_per_group, look_ahead, with_group_totals
 from crowdtape.operators.signals import SYMBOL_DAY, signed
 from crowdtape.scratch import Scratch, materialize
 
@@ -25,6 +25,40 @@ def growth(mentioned: DataFrame) -> DataFrame:
     return daily.withColumn("total_authors", F.sum("new_authors").over(so_far))
 
 
+def migration(posts: DataFrame, links: DataFrame) -> DataFrame:
+    """Per symbol and month, where its first-time posters come from: the `origin`, and for some the `from_symbol`.
+
+    An author joins a symbol with their first post that names it. They are a "newcomer" if that is their first post
+    of all, come from the "forum" if none of their earlier posts names a symbol, and else from the "symbol"s of the
+    last one that does, in equal parts. `weight` sums these parts. Posts are ordered by time and then id, and those
+    without an author or a time don't count.
+    """
+    by_time = ["created_at", "id"]
+    earliest = F.min(F.struct(*by_time)).alias("post")
+    written = posts.select("id", "author", "created_at").dropna()
+    named = materialize(links.select("id", "symbol").dropna().distinct().join(written, "id"))
+    joins = named.groupBy("author", "symbol").agg(earliest).select("symbol", "post.*")
+    debuts = written.groupBy("author").agg(earliest).select("post.id", F.lit(True).alias("is_debut"))
+
+    # Cut into days, even the posts of a bot don't meet in one task.
+    steps = look_ahead(
+        named.groupBy("id", "author", "created_at").agg((1 / F.count("*")).alias("part")),
+        ["author"],
+        by_time,
+        lambda own_posts: {"next_id": F.lead("id").over(own_posts)},
+        reach=1,
+        piece=F.col("created_at").cast("date"),
+    )
+    sources = steps.join(named, "id").select("next_id", "symbol", "part").toDF("id", "from_symbol", "part").dropna()
+    origin = F.when(F.isnotnull("from_symbol"), "symbol").when(F.col("is_debut"), "newcomer").otherwise("forum")
+    return (
+        joins.join(debuts, "id", "left")
+        .join(sources, "id", "left")
+        .groupBy("symbol", month_start(), origin.alias("origin"), "from_symbol")
+        .agg(F.count("*").alias("num_authors"), F.sum(F.coalesce("part", F.lit(1.0))).alias("weight"))
+    )
+
+
 def top_symbols(mentioned: DataFrame, stocks: DataFrame, limit: int = 5) -> DataFrame:
     """Each day's listed symbols with the most distinct posts, and their posts in the seven days before."""
     week_before = Window.partitionBy("symbol").orderBy(F.unix_date("created_date")).rangeBetween(-7, -1)

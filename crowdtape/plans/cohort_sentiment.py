@@ -46,6 +46,16 @@ def pre_squeeze_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.compare_means_before_peak(label_sums, prices, cohorts)
 
 
+def squeeze_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's mean title sentiment, posters and price, bar by bar before and after its symbols' peaks."""
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    cohorts = spark.read.schema(COHORTS.schema).parquet(f"{data_dir}/cohorts.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return study.around_peaks(label_sums, signals.daily_authors(signals.mentions(posts, links)), prices, cohorts)
+
+
 def sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported chart data of the studied symbols' daily title sentiment."""
     tables = TableFolder(spark, data_dir)

@@ -1,5 +1,6 @@
 """The results of `cohort_sentiment` in DuckDB SQL, which has no distributions to give p-values."""
 
+from crowdtape.plans.community_size_sql import EXACT_DAILY_AUTHORS
 from crowdtape.plans.signals_sql import SENTIMENT_LONG, daily_scores
 from crowdtape.schemas import POST_LABELS
 
@@ -12,6 +13,21 @@ SELECT symbol, created_date, strftime(created_date, '%Y-%m-%d') AS date_label,
        row_number() OVER (PARTITION BY symbol ORDER BY created_date)::INT AS point_no, score
 FROM ({daily_scores()}) JOIN cohorts USING (symbol)"""
 
+SQUEEZE_EVENT_STUDY = f"""
+WITH bars AS (
+    SELECT cohort, symbol, trade_date AS created_date, close,
+           row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS place
+    FROM prices JOIN cohorts USING (symbol) WHERE close > 0),
+peaks AS (
+    SELECT DISTINCT ON (symbol) symbol, close AS peak_close, place AS peak_place FROM bars ORDER BY close DESC, place)
+SELECT cohort, (place - peak_place)::INT AS bar_offset, count(*) AS num_symbols, count(score) AS num_scored,
+       avg(score) AS mean_score, avg(coalesce(unique_authors, 0)) AS mean_posters,
+       avg(close / peak_close) AS mean_close_ratio
+FROM bars JOIN peaks USING (symbol)
+LEFT JOIN ({daily_scores()}) USING (symbol, created_date)
+LEFT JOIN ({EXACT_DAILY_AUTHORS}) USING (symbol, created_date)
+GROUP BY ALL"""
+
 _SAMPLES = f"""
 SELECT basket_id, if(cohort = 'successful', score, NULL) AS a, if(cohort = 'unsuccessful', score, NULL) AS b
 FROM cohorts LEFT JOIN ({SENTIMENT_LONG}) USING (symbol)"""

@@ -105,6 +105,13 @@ def community_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return community.growth(mentioned)
 
 
+def community_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and month, how many first-time posters are new to the forum, and how many come from other symbols."""
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    return community.migration(posts, links)
+
+
 def approx_daily_unique_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each symbol's distinct posters per day, which shuffles sketches instead of names."""
     posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")

@@ -66,6 +66,24 @@ FROM (
     FROM (SELECT *, min(created_date) OVER (PARTITION BY symbol, author) AS first_date FROM ({_SIGNED_MENTIONS}))
     GROUP BY ALL)"""
 
+COMMUNITY_MIGRATION = """
+WITH written AS (
+    SELECT id, author, created_at, row_number() OVER (PARTITION BY author ORDER BY created_at, id) AS place
+    FROM posts WHERE author IS NOT NULL AND created_at IS NOT NULL),
+named AS (
+    SELECT DISTINCT author, place, created_at, symbol FROM written JOIN posts_stocks_xref USING (id)
+    WHERE symbol IS NOT NULL),
+joins AS (
+    SELECT *, (SELECT max(place) FROM named e WHERE e.author = j.author AND e.place < j.place) AS from_place
+    FROM (SELECT DISTINCT ON (author, symbol) * FROM named ORDER BY place) j),
+sources AS (
+    SELECT author, place AS from_place, symbol AS from_symbol, 1 / count(*) OVER (PARTITION BY author, place) AS part
+    FROM named)
+SELECT symbol, date_trunc('month', created_at)::DATE AS month_start,
+       CASE WHEN place = 1 THEN 'newcomer' WHEN from_place IS NULL THEN 'forum' ELSE 'symbol' END AS origin,
+       from_symbol, count(*) AS num_authors, sum(coalesce(part, 1)) AS weight
+FROM joins LEFT JOIN sources USING (author, from_place) GROUP BY ALL"""
+
 EXACT_COMMUNITY_SIZE = """
 WITH activity AS (
     SELECT DISTINCT symbol, date_trunc('month', created_at)::DATE AS month_start, author

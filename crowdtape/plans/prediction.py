@@ -1,4 +1,4 @@
-"""Models of returns and of success, fitted on sentiment and attention."""
+"""Models of returns and of success, fitted on sentiment and attention, and a trading rule."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +7,7 @@ from crowdtape.operators import signals
 from crowdtape.schemas import COHORTS, POST_LINKS, POSTS, PRICES, STOCKS
 from crowdtape.sources.store import Store
 from crowdtape.sources.tables import TableFolder
+from crowdtape.studies import backtest
 from crowdtape.studies import prediction as study
 
 
@@ -38,3 +39,12 @@ def cohort_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     authors = signals.daily_authors(signals.mentions(posts, links))
     forecast = study.squeeze_success(authors, stocks, cohorts)
     return save_forecast(Store.temporary(tables), "squeeze_success", forecast)
+
+
+def sentiment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, what buying the symbols with positive prior title sentiment earns, against buying all of them."""
+    posts = spark.read.schema(POSTS.schema).parquet(f"{data_dir}/posts.parquet")
+    links = spark.read.schema(POST_LINKS.schema).parquet(f"{data_dir}/posts_stocks_xref.parquet")
+    prices = spark.read.schema(PRICES.schema).parquet(f"{data_dir}/prices.parquet")
+    label_sums = signals.daily_label_sums(signals.encoded_mentions(posts, links))
+    return backtest.follow_portfolio(backtest.bar_signals(label_sums, prices))

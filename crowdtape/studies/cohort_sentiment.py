@@ -50,6 +50,42 @@ def compare_means_before_peak(label_sums: DataFrame, prices: DataFrame, cohorts:
     return t_test(scores, ["basket_id", "score_column"], "score", F.when(counts, _sample()))
 
 
+def around_peaks(
+    label_sums: DataFrame,
+    authors: DataFrame,
+    prices: DataFrame,
+    cohorts: DataFrame,
+    label_column: str = settings.TITLE_LABEL,
+) -> DataFrame:
+    """An event study: each cohort's mean score, posters and price at every `bar_offset` from its symbols' peaks.
+
+    Only bars with a positive close count, and a symbol's peak is the earliest of its highest. Prices are shares of
+    the peak's close. `authors` is the table of `signals.daily_authors`; a day that it lacks has no posters, whereas a
+    day without a score is left out of the mean score.
+    """
+    # One symbol's bars are bounded by the calendar.
+    history = Window.partitionBy("symbol")
+    bars = (
+        prices.where(F.col("close") > 0)
+        .join(cohorts, "symbol")
+        .select("cohort", "symbol", F.col("trade_date").alias("created_date"), "close")
+        .withColumn("later_bars", F.row_number().over(history.orderBy(F.desc("created_date"))))
+        .withColumn("peak", F.max(F.struct("close", "later_bars")).over(history))
+    )
+    return (
+        bars.join(daily_scores(label_sums, label_column), SYMBOL_DAY, "left")
+        .join(authors, SYMBOL_DAY, "left")
+        .groupBy("cohort", (F.col("peak.later_bars") - F.col("later_bars")).alias("bar_offset"))
+        .agg(
+            F.count("*").alias("num_symbols"),
+            F.count("score").alias("num_scored"),
+            snap_to_zero(F.avg("score")).alias("mean_score"),
+            F.avg(F.zeroifnull("unique_authors")).alias("mean_posters"),
+            snap_to_zero(F.avg(F.col("close") / F.col("peak.close"))).alias("mean_close_ratio"),
+        )
+    )
+
+
 def chart_series(
     label_sums: DataFrame, cohorts: DataFrame, label_column: str = settings.TITLE_LABEL
 ) -> DataFrame:

@@ -98,3 +98,14 @@ def test_an_imported_store_is_labelled_and_studied_for_dates_of_its_own(spark, t
     reported = Store.existing(spark, str(tmp_path / "report")).read("granger_pooled")
     assert_rows(reported.groupBy("n", "status").count(), [(13, "ok", 10)])
     assert "the result posters_series is empty" in caplog.text
+
+    def result_of(*command):
+        main([*command, *store, "--save-to", str(tmp_path / command[0])], spark)
+        return spark.read.parquet(str(tmp_path / command[0]))
+
+    tradable = [bar["open"] > 0 and bar["close"] > 0 for bar in rows[PRICES]]
+    bought = [(day.date(),) for day, mood, can in zip(days[1:], moods, tradable[1:]) if can and mood == "good"]
+    traded = result_of("backtest", "--start", "2023-03-01", "--end", "2023-04-01")
+    assert_rows(traded.where(F.col("num_bought") > 0).select("trade_date"), bought)
+    assert result_of("peaks", *places[:2]).where(F.col("bar_offset") == 0).first().mean_close_ratio == 1
+    assert_rows(result_of("migration"), [("AB", date(2023, 3, 1), "newcomer", None, 1, 1)])

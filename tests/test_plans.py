@@ -20,7 +20,7 @@ ONE_PLAN_QUERIES = """
     correlation_sweep rolling_sentiment_correlation granger_pooled granger_lag_sweep cohort_ttest cohort_ranksum
     pre_squeeze_ttest post_share_correlation_pooled posters_panel unique_authors_correlation community_growth
     top_symbols_per_day forward_return_regression day_slices earliest_posts_per_day comment_coverage
-    thread_sentiment approx_comment_delay score_text_columns scorer_agreement
+    thread_sentiment approx_comment_delay score_text_columns scorer_agreement community_migration squeeze_event_study
 """.split()
 
 # Makes Spark treat the small test tables as it would treat large ones.
