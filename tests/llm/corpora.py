@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ def sample_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The result of DuckDB SQL on the corpus tables of a folder."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark", "embeddings"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return connection.sql(statement).fetchall()
+
+
 def random_words(chance: random.Random, count: int) -> list[str]:
     return [f"w{chance.randrange(10**6)}" for _ in range(count)]
 

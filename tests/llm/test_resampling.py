@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from crowdtape.llm import resampling, sample_sort
 from crowdtape.llm.resampling import Draw
+from crowdtape.llm.resampling_sql import RESAMPLED_DOCUMENTS
 from crowdtape.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
+from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, sql_rows
 from tests.support import assert_rows, frame
 
 
@@ -52,6 +53,7 @@ def test_the_query_on_the_sample_corpus(spark, corpus_dir):
     found = resampling.resampled_documents(spark, corpus_dir)
     assert {kind for _, kind in found.dtypes} == {"bigint"}
     assert_rows(found, drawn_one_by_one(rows, target, Draw()))
+    assert_rows(found, sql_rows(corpus_dir, RESAMPLED_DOCUMENTS))
 
 
 @pytest.mark.parametrize("target", [["two words, a_b ÉCOLE", None], []])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from crowdtape.llm import vector_codes
 from crowdtape.llm.vector_codes import Quantiser
-from tests.llm.corpora import sample_rows
+from crowdtape.llm.vector_codes_sql import COMPRESSED_EMBEDDINGS
+from tests.llm.corpora import sample_rows, sql_rows
 from tests.support import assert_rows, frame
 
 EMBEDDINGS = "vec_id long, label int, embedding array<double>"
@@ -55,6 +56,10 @@ def test_the_query_on_sample_and_unusable_vectors(spark, corpus_dir, tmp_path):
     assert_rows(vector_codes.compressed_embeddings(spark, str(tmp_path)), expected)
 
 
+def test_the_query_matches_its_sql(spark, corpus_dir):
+    assert_rows(vector_codes.compressed_embeddings(spark, corpus_dir), sql_rows(corpus_dir, COMPRESSED_EMBEDDINGS))
+
+
 @pytest.mark.parametrize("spread, group_size", [(2, 1), (3, 4), (1000, 5), (2**27, 13)])
 def test_bounds_never_change_an_assignment(spread, group_size):
     """A small spread makes many ties, and a large one exceeds what doubles hold exactly."""
