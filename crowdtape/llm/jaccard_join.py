@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape.llm.batches import (
@@ -37,7 +37,7 @@ from crowdtape.llm.batches import (
 )
 from crowdtape.llm.tiles import compare_blocks, smallest_reached, total_links
 from crowdtape.operators.graphs import connected_components
-from crowdtape.operators.partitioning import first_per_group
+from crowdtape.operators.partitioning import first_per_group, with_group_totals
 from crowdtape.scratch import Scratch, materialize
 
 SKETCH_TOKENS = 128
@@ -50,6 +50,8 @@ _BLOCK_SHINGLES = 500_000
 # The centre of a crowd holds the shingles that most of this many members have.
 _CENTRE_VOTERS = 9
 _MATRIX_COLUMNS = 2048
+# The two homes in a crowd whose members need not be compared with each other: all of them are linked, or none.
+_CORE, _STRANGERS = "core", "strangers"
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,8 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
         )
         cells, has_crowds = _candidate_cells(distinct, found["sets"], join, scratch)
         sets = _sets_at_home(docs, distinct, cells, has_crowds, join, scratch)
-        exact = _exact_links(sets, cells, join, scratch)
+        members = _settle_crowds(sets, join, scratch) if has_crowds else sets
+        exact = _exact_links(sets, members, cells, join, scratch)
 
         outcomes = distinct.select("digest", "node", "copies").join(total_links(exact, scratch), "node", "left")
         class_id = F.coalesce("component", "node", "doc_id")
@@ -203,11 +206,9 @@ def _candidate_cells(distinct: DataFrame, num_sets: int, join: Join, scratch: Sc
 def _sets_at_home(
     docs: DataFrame, distinct: DataFrame, cells: DataFrame, has_crowds: bool, join: Join, scratch: Scratch
 ) -> DataFrame:
-    """The `shingles`, `size`, `copies` and `home` of each `node` in a cell, and whether it lies `in_core`.
+    """The `shingles`, `size`, `copies` and `home` of each `node` in a cell, and its `crowd` if there are any.
 
-    A set's home is the first node of its cells, of its crowded ones if it has any. Jaccard distance obeys the
-    triangle inequality, so the sets within half the allowed distance of a crowd's centre are all linked. This core
-    is a home of its own, which keeps a crowd of near copies from costing the square of its size.
+    A set's home is the first node of its cells, of its crowded ones if it has any.
     """
     home = F.coalesce(F.min(F.when(F.col("is_crowd"), F.col("first"))), F.min("first"))
     candidates = cells.groupBy("node").agg(home.alias("home")).join(distinct.select("node", "copies"), "node")
@@ -220,15 +221,21 @@ def _sets_at_home(
         shingles, offsets = _shingles(texts, join.shingle_words)
         return list(map(pd.unique, np.split(shingles.view(np.int64), offsets[1:-1])))
 
-    sets = scratch.save(
+    return scratch.save(
         docs.join(_saved_for_joining(candidates, scratch), F.col("doc_id") == F.col("node"))
         .dropDuplicates(["node"])
         .select(*candidates.columns, text_udf(distinct_shingles, "array<long>")("text").alias("shingles"))
-        .withColumns({"size": F.size("shingles"), "in_core": F.lit(False)})
+        .withColumns({"size": F.size("shingles"), "standing": F.lit(None).cast("string")})
     )
-    if not has_crowds:
-        return sets
 
+
+def _settle_crowds(sets: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
+    """The sets without their shingles, with a `standing` and a new `home` for two kinds of members of a crowd.
+
+    Jaccard distance obeys the triangle inequality, so the sets within half the allowed distance of the crowd's
+    centre, its core, are all linked. Strangers, such as pages on one template, have each used up more than half of
+    that distance on shingles that no other has, so no two are linked. Neither kind costs the square of its number.
+    """
     crowded = sets.where(F.isnotnull("crowd"))
     centres = (
         first_per_group(crowded, ["crowd"], [F.xxhash64("node")], _CENTRE_VOTERS)
@@ -239,46 +246,63 @@ def _sets_at_home(
         .groupBy("crowd")
         .agg(F.collect_list("shingle").alias("centre"))
     )
-    common = F.array_size(F.array_intersect("shingles", "centre"))
-    is_central = common / (F.col("size") + F.array_size("centre") - common) > (1 + join.threshold) / 2
-    with_cores = (
+    size, off_centre = F.col("size"), F.array_size("off_centre")
+    is_central = (size - off_centre) / (F.array_size("centre") + off_centre) > (1 + join.threshold) / 2
+
+    def sets_apart(own_shingles: Column) -> Column:
+        return 2 * join.threshold * own_shingles > (1 - join.threshold) * (size - own_shingles) + 1e-6
+
+    measured = scratch.save(
         crowded.join(centres.hint("rebalance"), "crowd", "left")
-        .withColumn("in_core", is_central.eqNullSafe(True))
-        .withColumn("home", F.when(F.col("in_core"), F.xxhash64("crowd")).otherwise(F.col("home")))
+        .withColumn("off_centre", F.coalesce(F.array_except("shingles", "centre"), "shingles"))
+        .select("crowd", "node", "size", "off_centre", is_central.alias("is_central"))
     )
-    return scratch.save(with_cores.drop("centre")).unionByName(sets.where(F.isnull("crowd")))
+    private = (
+        measured.where(sets_apart(off_centre))
+        .select("crowd", "node", F.explode("off_centre").alias("shingle"))
+        .groupBy("crowd", "shingle")
+        .agg(F.count("*").alias("sets"), F.min("node").alias("node"))
+        .groupBy("node")
+        .agg(F.count_if(F.col("sets") == 1).alias("private"))
+    )
+    standing = F.when(F.col("is_central"), _CORE).when(sets_apart(F.col("private")), _STRANGERS)
+    home = F.when(standing.isNull(), F.col("home")).otherwise(F.xxhash64("crowd", standing))
+    facts = measured.select("node", "is_central").join(private, "node", "left")
+    return sets.drop("shingles").join(facts, "node", "left").withColumns({"standing": standing, "home": home})
 
 
-def _exact_links(sets: DataFrame, cells: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
-    """Compare each set with the blocks of all homes in its cells. A core is counted without meeting itself."""
+def _exact_links(sets: DataFrame, members: DataFrame, cells: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
+    """Cut the homes of the `members` into blocks, and compare each set with the blocks that appear in its cells."""
     block_share = F.greatest(F.lit(1 / join.block_size), F.col("size") / _BLOCK_SHINGLES)
-    homes = sets.groupBy("home").agg(
-        F.ceil(F.sum(block_share)).alias("blocks"), F.sum("copies").alias("all_copies"), F.min("node").alias("reached")
-    )
-    placed = scratch.save(sets.select("node", "copies", "home", "in_core").join(homes.hint("rebalance"), "home"))
-
-    own = F.struct("home", "blocks")
-    cell_homes = cells.join(placed, "node").groupBy("cell").agg(F.sort_array(F.collect_set(own)).alias("homes"))
+    totals = {"blocks": F.ceil(F.sum(block_share)), "all_copies": F.sum("copies"), "reached": F.min("node")}
+    placed = with_group_totals(members.select("node", "copies", "size", "home", "standing"), "home", **totals)
+    placed = scratch.save(placed.withColumn("number", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+
+    # A crowded cell names whole homes, so that its list doesn't grow with their size.
+    own_block = F.struct("home", F.col("number").alias("first"), F.col("number").alias("last"))
+    whole_home = F.struct("home", F.lit(0).cast("long").alias("first"), (F.col("blocks") - 1).alias("last"))
+    spans = F.sort_array(F.collect_set(F.when(F.col("is_crowd"), whole_home).otherwise(own_block)))
+    mixed_cells = cells.join(placed, "node").groupBy("cell").agg(spans.alias("spans")).where(F.size("spans") > 1)
     visits = (
-        cells.join(cell_homes.where(F.size("homes") > 1).hint("rebalance"), "cell")
+        cells.join(mixed_cells.hint("rebalance"), "cell")
         .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("spans"))).alias("spans"))
     )
-    routes = (
-        placed.join(visits, "node", "left")
-        .withColumn("met", F.explode(F.coalesce("homes", F.array(own))))
-        .where(~F.col("in_core") | (F.col("met.home") != F.col("home")))
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("met.blocks") - 1)))
-        .select(
-            "node",
-            F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block"),
-            F.xxhash64("met.home", "number").alias("other"),
-        )
+
+    def blocks_in(span: Column) -> Column:
+        return F.transform(F.sequence(span["first"], span["last"]), lambda number: F.xxhash64(span["home"], number))
+
+    elsewhere = F.filter(F.coalesce("spans", F.array()), lambda span: span["home"] != F.col("home"))
+    met = F.when(F.isnull("standing"), F.array_append(elsewhere, whole_home)).otherwise(elsewhere)
+    routes = placed.join(visits, "node", "left").select(
+        "node",
+        F.xxhash64("home", "number").alias("block"),
+        F.explode(F.array_distinct(F.flatten(F.transform(met, blocks_in)))).alias("other"),
     )
     meeting = sets.select("node", "copies", "size", "shingles").join(_saved_for_joining(routes, scratch), "node")
     compared = compare_blocks(meeting, lambda left, right: _similarities(left, right) >= join.threshold)
     within_core = (F.col("all_copies") - F.col("copies")).alias("links")
-    return compared.unionByName(placed.where(F.col("in_core")).select("node", within_core, "reached"))
+    return compared.unionByName(placed.where(F.col("standing") == _CORE).select("node", within_core, "reached"))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -84,6 +84,18 @@ def test_a_chain_costs_a_few_sets_for_each_document(spark, shipped_sets):
     assert shipped_sets[0] < 4 * length
 
 
+def test_pages_on_one_template_are_compared_only_with_the_few_that_may_be_linked(spark, shipped_sets):
+    """With 10 words of their own, two pages are exactly at the threshold. With 11 or more they are below it."""
+    chance, pages = random.Random(10), 1000
+    template = random_words(chance, 84)
+    texts = [" ".join(template + random_words(chance, count)) for count in [10, 10, 9, 11, *[14] * pages]]
+    texts.append(f"{texts[-1]} edited")
+    found = jaccard_join.similar_documents(documents(spark, enumerate(texts)), Join(bucket_size=16, block_size=50))
+    links = [(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (pages + 3, pages + 3, 1), (pages + 4, pages + 3, 1)]
+    assert_rows(found.where(F.col("n_links") > 0).drop("kept"), links)
+    assert shipped_sets[0] < 3 * pages
+
+
 def test_the_classes_of_the_sample_corpus_equal_an_exact_join(spark, corpus_dir):
     rows = sample_rows(corpus_dir, "documents")
     sets, holders = [shingles(row["text"]) for row in rows], defaultdict(list)
