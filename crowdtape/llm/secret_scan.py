@@ -8,7 +8,7 @@ is shuffled, and another indexed rule costs next to nothing.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtape.llm.batches import string_bytes, text_slices
+from crowdtape.llm.batches import string_bytes, text_udf
 
 
 @dataclass(frozen=True)
@@ -71,15 +71,10 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Offsets count code points, and the end is exclusive. Spans are ordered by start and then as the rules
     are; those of different kinds may overlap. A null or empty text has none. Every row is kept, repeated
-    ones too; a column named `secrets` is replaced.
+    ones too, and no rows give no rows. A column named `secrets` is replaced.
     """
-
-    @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
-    def secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        span_type = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        for _, spans in _search(batches, rules):
-            yield pa.array(spans, pa.list_(span_type))
-
+    search = _searcher(rules)
+    secrets = text_udf(lambda texts: search(texts)[1], "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn("secrets", secrets("text"))
 
 
@@ -89,6 +84,7 @@ def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[
     A text without secrets stays as it is, null included. The column `redacted`, added or replaced, says
     whether a text changed. Every row is kept, repeated ones too.
     """
+    search = _searcher(rules)
 
     def without(text: str, spans: list[Span]) -> str:
         parts, done = [], 0
@@ -98,13 +94,10 @@ def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[
             done = max(done, end)
         return "".join([*parts, text[done:]])
 
-    @F.arrow_udf("string")
-    def changed_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts, found in _search(batches, rules):
-            changed = [without(text, spans) if spans else None for text, spans in zip(texts, found, strict=True)]
-            yield pa.array(changed, pa.string())
+    def changed(texts: pa.Array) -> list[str | None]:
+        return [without(text, spans) if spans else None for text, spans in zip(*search(texts), strict=True)]
 
-    both = docs.withColumn("redacted", changed_text("text"))
+    both = docs.withColumn("redacted", text_udf(changed, "string")("text"))
     return both.withColumns({"text": F.coalesce(both["redacted"], "text"), "redacted": both["redacted"].isNotNull()})
 
 
@@ -128,20 +121,22 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _search(batches: Iterator[pa.Array], rules: Sequence[Rule]) -> Iterator[tuple[list[str], list[list[Span]]]]:
-    """For one slice of a task's texts after another: the texts, and the ordered spans of each."""
+def _searcher(rules: Sequence[Rule]) -> Callable[[pa.Array], tuple[list[str], list[list[Span]]]]:
+    """A function that takes a slice of a task's texts, and returns them with the ordered spans of each."""
     searches = [(rule, re.compile(rule.pattern, re.ASCII), trigram_query(rule.pattern)) for rule in rules]
     trigrams = sorted({trigram for _, _, query in searches for trigram in _trigrams_of(query)})
-    for batch in batches:
-        for texts in text_slices(batch):
-            postings = _build_postings(texts, trigrams)
-            strings = texts.to_pylist()
-            found = [[] for _ in strings]
-            for rule, pattern, query in searches:
-                for row in _candidates(query, postings, len(strings)):
-                    spans = (match.span(rule.group) for match in pattern.finditer(strings[row]))
-                    found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
-            yield strings, [sorted(spans, key=lambda span: span[1]) for spans in found]
+
+    def search(texts: pa.Array) -> tuple[list[str], list[list[Span]]]:
+        postings = _build_postings(texts, trigrams)
+        strings = texts.to_pylist()
+        found = [[] for _ in strings]
+        for rule, pattern, query in searches:
+            for row in _candidates(query, postings, len(strings)):
+                spans = (match.span(rule.group) for match in pattern.finditer(strings[row]))
+                found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
+        return strings, [sorted(spans, key=lambda span: span[1]) for spans in found]
+
+    return search
 
 
 def trigram_query(pattern: str) -> Query:
