@@ -16,30 +16,38 @@ from crowdtape.llm import jaccard_join, language_id, mixing, secret_scan, senten
 from crowdtape.scratch import Scratch
 
 MIN_LANGUAGE_SCORE = 0.5
+# From this posterior probability on, the predicted language overrules the given one.
+OVERRULING_SCORE = 0.999
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null or without letters, or for which no language is likelier than all others.
+    """Drop the documents that are in none of the corpus's languages, and correct the `lang` of the others.
 
-    The languages are learnt from the documents' own `lang`, and a missing `lang` is filled in. If no document
-    has one, there is nothing to tell apart, and all that have a letter stay.
+    A text goes if it is null or without letters, if no language is likelier than all others together, or if none
+    explains it better than random pieces do. The languages are learnt from the documents' own `lang`. If no
+    document has one, there is nothing to tell apart, and all that have a letter stay. Repeated rows share their fate.
     """
     models = language_id.train(docs, sentence_pieces.load_vocabulary())
     if not models.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = language_id.identify(docs.select(F.struct("*").alias("document"), "text"), models)
-    document = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
-    # A filter on the score would be pushed below the projection, and identify every text twice.
-    return identified.select(F.inline(F.when(F.col("score") >= MIN_LANGUAGE_SCORE, F.array(document))))
+    given = F.when(F.col("score") < OVERRULING_SCORE, F.col("document.lang"))
+    document = F.col("document").withField("lang", F.coalesce(given, "lang_pred"))
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("fit") > 0)
+    # A filter would be pushed below the projection, and identify every text twice.
+    return identified.select(F.inline(F.when(is_known, F.array(document))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact copies, near copies and repeated rows."""
+    """Keep the document with the smallest id of each group of exact copies, near copies and repeated rows.
+
+    A row whose id or text is null, or whose text is blank, is like no other and stays.
+    """
     return jaccard_join.drop_near_duplicates(docs, jaccard_join.Join(threshold=0.8, shingle_words=5))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and correct `n_chars`. All other rows pass unchanged."""
+    """Replace credentials by a placeholder and correct `n_chars`. All other rows, null texts too, pass unchanged."""
     redacted = secret_scan.redact(docs.select(F.struct("*").alias("document"), "text"))
     n_chars = F.when(F.col("redacted"), F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -51,8 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own. Documents without words or without an id go, and repeated rows count once.
     """
-    plan = mixing.plan_mix(docs, mixing.Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3))
-    return mixing.apply_mix(docs.select("doc_id", F.struct("*").alias("document")), plan).select("document.*")
+    return mixing.repeat_in_place(docs, mixing.plan_mix(docs, mixing.STANDARD_RECIPE))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
