@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crowdtape.llm import sentence_pieces
+from tests.llm.corpora import sample_rows
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -49,6 +50,24 @@ def test_each_stage_on_what_the_last_one_kept(spark, vocabulary, tmp_path, monke
     assert all(row.lossless for row in encoded)
 
 
+def test_a_wrong_language_is_corrected_and_gibberish_goes(spark, corpus_dir):
+    rows = [tuple(row.values()) for row in sample_rows(corpus_dir, "documents")]
+    german = next(text for _, text, lang, *_ in rows if lang == "de" and len(text) > 500)
+    planted = [(-1, german, "en"), (-2, "xqzj wkvp zzkq jjxw vbnm qwrt", "en"), (-3, "это другой язык", "fr")]
+    docs = frame(spark, DOCUMENTS, [*rows, *planted])
+    kept = dict(corpus_pipeline.keep_known_languages(spark, docs, "unused").select("doc_id", "lang").collect())
+    assert [kept.get(id) for id in (-1, -2, -3)] == ["de", None, None]
+    assert all(id in kept for id, text, *_ in rows if len(text.split()) >= 5)
+
+
+def test_a_very_long_text_comes_through_whole(spark, vocabulary, tmp_path):
+    text = " ".join(random.Random(2).choices("the house with water and light through morning".split(), k=300_000))
+    rows = [(1, f"{text} token=madeup123", "en", "a", 0), (2, text, "en", "a", 0)]
+    frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = sentence_pieces.decode(corpus_pipeline.run(spark, str(tmp_path)), vocabulary).collect()
+    assert (row.doc_id, row.decoded == f"{text} token=[REDACTED]") == (1, True)
+
+
 def test_no_documents(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
