@@ -110,7 +110,7 @@ def test_languages_of_odd_texts_and_a_tie(spark, vocabulary):
 
 def test_no_labelled_document(spark, vocabulary):
     models = language_id.train(frame(spark, "lang string, text string", []), vocabulary)
-    assert rows_of(language_id.identify(documents(spark, [(1, "word")]), models)) == [(1, "word", "und", 0)]
+    assert rows_of(language_id.identify(documents(spark, [(1, "word")]), models)) == [(1, "word", "und", 0, 0)]
     assert language_id.identify(documents(spark, []), models).collect() == []
 
 
