@@ -36,15 +36,17 @@ BASIC_RULES = {
 }
 FINER_RULES = {
     "nice :)": (0, 1, 3),
-    "good, (good) good!!!! 'bad": (3, 2, 3),
+    "good, (good) good!!!! 'bad": (3, 0, 9 + 4 * 0.292),
+    "nice:) :).": (0, 1, 0),
     "VERY good": (0, 1, 3.293 + 0.733),
     "VERY GOOD": (0, 1, 3.293),
-    "shouldn't be good": (1 + 2 * 0.74, 2, 0),
+    "BARELY good": (0, 1, 3 - 0.293 - 0.733),
+    "shouldn't be good": (0, 2, 3),
     "the least good": (1 + 2 * 0.74, 2, 0),
     "at least good": (0, 2, 3),
     "never so good": (0, 2, 1 + 2.293 * 1.5),
     "it was this good": (0, 3, 1 + 2 * 1.25),
-    "it is kind of good": (0, 4, 3 - 0.293),
+    "it is kind of good": (0, 3, 3.4 + 3 - 0.293),
     "kind people": (0, 1, 3.4),
     "that was one bad ass trade": (0, 5, 2.5),
     "the real kiss of death": (2.5, 4, 0),
