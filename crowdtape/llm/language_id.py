@@ -28,6 +28,7 @@ from crowdtape.llm.batches import (
     string_bytes,
     text_slices,
     text_udf,
+    translate,
 )
 from crowdtape.llm.sentence_pieces import Vocabulary, load_vocabulary
 from crowdtape.scratch import Scratch
@@ -43,6 +44,8 @@ _EVEN_SHARE = 0.01
 _LATTICE_BYTES = 2**16
 # A task remembers this many likelihoods, one for each language and recent word.
 _REMEMBERED_LIKELIHOODS = 2**21
+# What a lattice does to ASCII characters. Done to whole texts first, it leaves far fewer distinct words.
+_ASCII_SPELLING = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -95,42 +98,40 @@ class Lattice:
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
-        letters = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " "), " ")
-        spelled = pc.if_else(pc.match_substring_regex(words, r"\pL"), pc.binary_join_element_wise("", letters, " "), "")
+        spelled = _spelled(words)
         characters = np.frombuffer(string_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
         self.lengths = pc.utf8_length(spelled).to_numpy()
         offsets = offsets_of(self.lengths)
         depths = places(offsets)
         starts, spans, pieces = trie.matches(characters, depths == 0)
         ends = starts + spans
-        stretch_offsets = np.append(np.flatnonzero(depths % STRETCH == 0), len(characters))
-        stretch_of = np.repeat(np.arange(len(stretch_offsets) - 1), np.diff(stretch_offsets))
-        stretches = stretch_of[starts]
+        in_stretch, word_ends = depths % STRETCH, np.repeat(offsets[1:], self.lengths)
+        stretch_starts = np.arange(len(characters)) - in_stretch
+        stretch_ends = np.minimum(stretch_starts + STRETCH, word_ends)
 
         # The end of a word is the same place as the start of the next, so it is a gate too.
         is_gate = np.zeros(len(characters) + 1, bool)
-        is_gate[0] = is_gate[ends[ends >= stretch_offsets[stretches + 1]]] = True
+        is_gate[0] = is_gate[ends[ends >= stretch_ends[starts]]] = True
         gates, gates_before = np.flatnonzero(is_gate[:-1]), offsets_of(is_gate)
-        is_word_end = np.append(depths == 0, True)
+        reach = np.minimum(stretch_ends[gates] + spans.max(initial=0), word_ends[gates])
+        state_offsets = offsets_of(reach - gates + 1)
+        shifts, self._entries, self._num_states = state_offsets[:-1] - gates, state_offsets[:-1], state_offsets[-1]
 
         # An edge belongs to the passage of every gate in its stretch that doesn't lie behind it.
-        first_gates = gates_before[stretch_offsets[stretches]]
-        copies = gates_before[starts + 1] - first_gates
-        edges = np.repeat(np.arange(len(starts)), copies)
-        passages = first_gates[edges] + places(offsets_of(copies))
-        order, self._layers = _layered((depths % STRETCH).astype(np.uint8)[starts[edges]])
-        edges, passages = edges[order], passages[order]
-        reach = gates.copy()
-        np.maximum.at(reach, passages, ends[edges])
-        state_offsets = offsets_of(reach - gates + 1)
-        shifts = state_offsets[:-1] - gates
-        self._tails, self._heads = starts[edges] + shifts[passages], ends[edges] + shifts[passages]
-        self._pieces, self._entries, self._num_states = pieces[edges], state_offsets[:-1], state_offsets[-1]
+        passed = gates_before[1:-1] - gates_before[stretch_starts]
+        shared = np.flatnonzero(passed[starts] > 1)
+        copies = passed[starts[shared]] - 1
+        edges = np.concatenate([np.arange(len(starts)), np.repeat(shared, copies)])
+        passages = gates_before[1:][starts[edges]] - 1
+        passages[len(starts) :] -= 1 + places(offsets_of(copies))
+        order, self._layers = _layered(in_stretch.astype(np.uint8)[starts[edges]])
+        edges, moved = edges[order], shifts[passages[order]]
+        self._tails, self._heads, self._pieces = starts[edges] + moved, ends[edges] + moved, pieces[edges]
 
         # In the second lattice, each word's end comes after all gates, to keep it apart from the next word's start.
         passage_of = np.repeat(np.arange(len(gates)), np.diff(state_offsets))
         place_of = np.arange(self._num_states) - shifts[passage_of]
-        is_beyond = place_of >= stretch_offsets[stretch_of[gates] + 1][passage_of]
+        is_beyond, is_word_end = place_of >= stretch_ends[gates][passage_of], np.append(depths == 0, True)
         exits = np.flatnonzero(is_beyond & (np.bincount(self._heads, minlength=self._num_states) > 0))
         order, self._gate_layers = _layered(depths[gates[passage_of[exits]]] // STRETCH)
         self._exits, reached = exits[order], place_of[exits[order]]
@@ -182,7 +183,7 @@ class TextScorer:
         models = self._models
         best, scores, fits = np.full(len(texts), len(models.languages)), np.zeros(len(texts)), np.zeros(len(texts))
         if models.languages:
-            words, indexes, offsets = split_words(texts)
+            words, indexes, offsets = split_words(translate(texts, _ASCII_SPELLING))
             totals = np.column_stack([item_sums(column[indexes], offsets) for column in self._measure(words).T.copy()])
             has_letter = totals[:, -1] > 0
             likelihoods, (by_chance, lengths) = totals[has_letter, :-2], totals[has_letter, -2:].T
@@ -287,6 +288,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify(docs, models).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def _spelled(words: pa.Array) -> pa.Array:
+    """Each word's runs of letters and marks in lower case, with a space before each; nothing if it has no letter."""
+    lowered, is_mixed = pc.utf8_lower(words), pc.invert(pc.utf8_is_alpha(words))
+    mixed = lowered.filter(is_mixed)
+    runs = pc.utf8_trim(pc.replace_substring_regex(mixed, r"[^\pL\pM]+", " "), " ")
+    letters = pc.replace_with_mask(lowered, is_mixed, pc.if_else(pc.match_substring_regex(mixed, r"\pL"), runs, None))
+    return pc.binary_join_element_wise("", letters, " ").fill_null("")
+
+
 def _even_distribution(trie: PieceTrie) -> np.ndarray:
     return np.full(trie.unknown + 1, 1 / (trie.unknown + 1))
 
