@@ -222,7 +222,7 @@ class Transaction(Snapshot):
         partition = self._partition(table)
         if not (partition and partition.column in key and self.folders(table)):
             return self.folders(table), F.lit(True)
-        column, value = F.col(partition.column), partition.value.cast("string").alias("value")
+        column, value = F.col(partition.column).cast("string"), partition.value.cast("string").alias("value")
         found = rows.groupBy(value).agg(F.min(column).alias("low"), F.max(column).alias("high")).dropna().collect()
         folders = self._folders_of(table, (row.value for row in found))
         return folders, _within(column, [row[1:] for row in found]) if partition.type == ID_RANGE else F.lit(True)
