@@ -178,8 +178,10 @@ def _candidate_cells(distinct: DataFrame, num_sets: int, join: Join, scratch: Sc
         leaves.append(shared.where(is_leaf))
         if not found["splitting"]:
             break
-        parents = shared.where(~is_leaf).withColumns({"paths": F.array("path"), "parent_size": F.col("size")})
-        splitting = parents.join(sketches, "node")
+        # A member of a crowd is in dozens of buckets, which fetch its sketch together.
+        parent = F.struct(F.array("path").alias("paths"), F.col("size").alias("parent_size"))
+        parents = shared.where(~is_leaf).groupBy("node").agg(F.collect_list(parent).alias("parents"))
+        splitting = parents.join(sketches, "node").select("node", "sketch", F.inline("parents"))
     leaves = reduce(DataFrame.unionByName, leaves)
 
     # Different runs often end in the same bucket, which is compared once.
