@@ -4,6 +4,7 @@ A cursor only moves forwards. To look ahead, or to come back later, take a `fork
 """
 
 import re
+import sys
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -52,11 +53,11 @@ class Cursor(ABC):
             pass
         return self
 
-    def seek(self, pattern: re.Pattern[bytes]) -> bytes | None:
-        """Move to the start of the next match and return it. Without one, move to the end."""
+    def seek(self, pattern: re.Pattern[bytes], stop: int = sys.maxsize) -> bytes | None:
+        """Move to the start of the next match and return it. Without one, move to the end or a little past `stop`."""
         while not (found := pattern.search(self._ahead)):
             kept = len(self.skip(max(len(self._ahead) - _LONGEST_MATCH, 0))._ahead)
-            if len(self.peek(CHUNK_BYTES)) == kept:
+            if self.position >= stop or len(self.peek(CHUNK_BYTES)) == kept:
                 self.skip(kept)
                 return None
         self.skip(found.start())

@@ -4,6 +4,10 @@ The writer stores each record as a gzip member of its own, and each distinct pay
 with that payload become revisit records. The reader streams each file and checks every record. After a failed check
 it goes on where the record says that it ends, or else searches for the next gzip member or version line that passes,
 and logs the bytes between as a gap. A damaged member still gives the intact records that can be inflated from it.
+
+A very large file is read by many tasks. Its bytes alone can't tell where a record begins, since one record may quote
+another. So each task first guesses where a reader would enter its range, and finds where that reader would leave it.
+A guess holds if the range before is left at the same byte; any other range is walked again from the true entry.
 """
 
 import base64
@@ -11,8 +15,9 @@ import gzip
 import hashlib
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import takewhile
 from urllib.parse import quote
@@ -21,7 +26,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from crowdtape.files import FileSystem
 from crowdtape.llm.batches import BATCH_BYTES, map_batches
@@ -62,6 +67,8 @@ _START_BYTES = len(b"WARC/1.1\r\n")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PACK_BYTES = 2**20
 _RENAMING_THREADS = 32
+_CROSSING = pa.struct({"stop": pa.int64(), "entry": pa.int64(), "exit": pa.int64(), "searches": pa.bool_()})
+_RANGE = pa.struct({"start": pa.int64(), "stop": pa.int64(), "has_searched": pa.bool_()})
 
 
 class DamagedRecord(Exception):
@@ -132,7 +139,7 @@ def write_archives(
         list(pool.map(files.rename, written, (f"{path.removesuffix('.txt')}.warc.gz" for path in written)))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, range_bytes: int = 2**30) -> DataFrame:
     """The records of the plain or gzipped archives under `path`, with the columns of `RECORD_SCHEMA`.
 
     `offset` and `length` place a record, or its gzip member, in the file. Bytes that belong to no valid record
@@ -144,16 +151,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     that it stands for.
 
     Files of any size are streamed from the stores that PyArrow can open, such as mounted folders, HDFS and S3.
-    From any other store Spark hands them over whole, which it can do up to 2 GB.
+    One of at least twice `range_bytes` is shared among tasks, which takes a second pass over it and gives the same
+    rows. A single gzip member can't be shared. From any other store Spark hands files over whole, up to 2 GB.
     """
+    if range_bytes < 1:
+        raise ValueError("a range needs at least one byte")
     archives = spark.read.format("binaryFile").load(path)
     streams = all(map(_can_open, archives.inputFiles()[:1]))
 
     def salvage_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
         rows, held_bytes = [], 0
-        for name, source in (file for batch in batches for file in zip(*batch.columns, strict=True)):
+        for name, source, part in (file for batch in batches for file in zip(*batch.columns, strict=True)):
             with _open(source.as_py()) if streams else pa.BufferReader(source.as_buffer()) as file:
-                for row in salvage(FileCursor(file)):
+                for row in salvage_range(file, **part.as_py()):
                     rows.append(row | {"path": name.as_py()})
                     held_bytes += 1000 + len(row.get("url") or "") + len(row.get("payload") or b"")
                     if held_bytes >= BATCH_BYTES:
@@ -161,8 +171,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, held_bytes = [], 0
         yield _as_columns(rows)
 
-    sources = archives.select("path", "_metadata.file_path" if streams else "content")
-    return map_batches(sources, salvage_files, from_arrow_schema(RECORD_SCHEMA))
+    files = archives.select("path", F.col("_metadata.file_path" if streams else "content").alias("source"), "length")
+    is_shared = F.lit(streams) & (F.col("length") >= 2 * range_bytes)
+    whole = F.struct(F.lit(0), "length", F.lit(False)).cast(from_arrow_type(_RANGE))
+    ranges = files.where(~is_shared).select("path", "source", whole.alias("range"))
+    if shared_bytes := files.where(is_shared).agg(F.sum("length")).first()[0]:
+        ranges = ranges.union(_split_files(files.where(is_shared), range_bytes, shared_bytes // range_bytes))
+    return map_batches(ranges, salvage_files, from_arrow_schema(RECORD_SCHEMA))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +200,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def salvage(cursor: Cursor, may_be_gzipped: bool = True) -> Iterator[dict]:
-    """The records and the gaps of one archive, in order. Together they cover every byte."""
-    gap, has_searched = None, False
+def salvage(
+    cursor: Cursor, may_be_gzipped: bool = True, stop: int = sys.maxsize, has_searched: bool = False
+) -> Generator[dict, None, tuple[int, bool]]:
+    """The records and the gaps of one archive, in order. Together they cover every byte.
+
+    It ends before the first readable record or member from `stop` on, and returns the state in which to go on there:
+    the position, and whether any damage so far has made it search.
+    """
+    gap = None
     while start := cursor.peek(len(_GZIP_MAGIC)):
         read = _read_member if may_be_gzipped and start == _GZIP_MAGIC else _read_record
         try:
@@ -195,6 +216,8 @@ def salvage(cursor: Cursor, may_be_gzipped: bool = True) -> Iterator[dict]:
         except DamagedRecord as error:
             damage = error
         else:
+            if cursor.position >= stop:
+                break
             if gap:
                 yield gap | {"length": cursor.position - gap["offset"]}
             place = {"offset": cursor.position, "length": end.position - cursor.position}
@@ -210,6 +233,80 @@ def salvage(cursor: Cursor, may_be_gzipped: bool = True) -> Iterator[dict]:
                 has_searched = True
     if gap:
         yield gap | {"length": cursor.position - gap["offset"]}
+    return cursor.position, has_searched
+
+
+def salvage_range(
+    file: pa.NativeFile, start: int, stop: int, has_searched: bool = False
+) -> Generator[dict, None, tuple[int, bool]]:
+    """`salvage` from the byte `start` of a file."""
+    return salvage(FileCursor(file).skip(start), stop=stop, has_searched=has_searched)
+
+
+def guess_crossing(file: pa.NativeFile, start: int, stop: int) -> dict:
+    """How a reader crosses a range of bytes, if it enters at the first thing in it that passes the checks."""
+    if not start:
+        return _cross(file, 0, stop)
+    cursor = FileCursor(file).skip(start)
+    while (found := cursor.seek(_POSSIBLE_START, stop)) and cursor.position < stop:
+        with suppress(DamagedRecord):
+            (_read_member if found == _GZIP_MAGIC else _read_record)(cursor.fork())
+            return _cross(file, cursor.position, stop)
+        cursor.skip(1)
+    return {"stop": stop, "entry": None}
+
+
+def settle_ranges(file: pa.NativeFile, guesses: list[dict]) -> Iterator[dict]:
+    """Arguments for `salvage_range` that cover a file, from the guessed crossings of all its ranges but the last."""
+    position, has_searched = 0, False
+    for guess in guesses:
+        if position < guess["stop"]:
+            yield {"start": position, "stop": guess["stop"], "has_searched": has_searched}
+            crossing = guess if guess["entry"] == position else _cross(file, position, guess["stop"])
+            position, has_searched = crossing["exit"], has_searched or crossing["searches"]
+    yield {"start": position, "stop": file.size(), "has_searched": has_searched}
+
+
+def _cross(file: pa.NativeFile, entry: int, stop: int) -> dict:
+    rows = salvage_range(file, entry, stop)
+    try:
+        while True:
+            next(rows)
+    except StopIteration as ended:
+        position, has_searched = ended.value
+    return {"stop": stop, "entry": entry, "exit": position, "searches": has_searched}
+
+
+def _split_files(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
+    """A row for each `range` of some files. Only four numbers for each range of a file meet in one task."""
+
+    @F.arrow_udf(from_arrow_type(_CROSSING))
+    def guess(sources: pa.Array, starts: pa.Array) -> pa.Array:
+        crossings = []
+        for source, start in zip(sources.to_pylist(), starts.to_pylist(), strict=True):
+            with _open(source) as file:
+                crossings.append(guess_crossing(file, start, start + range_bytes))
+        return pa.array(crossings, _CROSSING)
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_RANGE)))
+    def settle(sources: pa.Array, guesses: pa.Array) -> pa.Array:
+        ranges = []
+        for source, crossings in zip(sources.to_pylist(), guesses.to_pylist(), strict=True):
+            with _open(source) as file:
+                ranges.append(list(settle_ranges(file, crossings)))
+        return pa.array(ranges, pa.list_(_RANGE))
+
+    starts = F.sequence(F.lit(0), F.col("length") - 2 * range_bytes, F.lit(range_bytes))
+    return (
+        files.select("path", "source", F.explode(starts).alias("start"))
+        .repartition(tasks)
+        .withColumn("guess", guess("source", "start"))
+        .repartition(tasks, "path")
+        .groupBy("path", "source")
+        .agg(F.sort_array(F.collect_list("guess")).alias("guesses"))
+        .select("path", "source", F.explode(settle("source", "guesses")).alias("range"))
+        .repartition(tasks)
+    )
 
 
 def _read_member(cursor: Cursor) -> tuple[Iterator[dict], Cursor, DamagedRecord | None]:

@@ -9,6 +9,7 @@ import hashlib
 import random
 import time
 import tracemalloc
+from collections import Counter
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -165,3 +166,57 @@ def test_gaps_are_rows_with_their_file_and_bytes(spark, tmp_path):
     gaps = warc.read_archives(spark, str(tmp_path)).where(F.col("record_type") == warc.GAP)
     found = gaps.select(F.substring_index("path", "/", -1), "offset", "length", "problem")
     assert_rows(found, [("cut.warc.gz", len(member), 50, "truncated gzip member")])
+
+
+def in_ranges(data, range_bytes):
+    file = pa.BufferReader(data)
+    guesses = [warc.guess_crossing(file, *edges) for edges in pairwise(range(0, len(data), range_bytes))]
+    return [list(warc.salvage_range(file, **part)) for part in warc.settle_ranges(file, guesses)]
+
+
+def tangled_archive(chance, pieces):
+    """Plain and gzipped records, some of which quote others, between noise and records that are cut short."""
+    kinds = [
+        lambda id: record(id, chance.randbytes(chance.randrange(300))),
+        lambda id: gzip.compress(record(id) + record(id + 1)),
+        lambda id: record(id, b"<pre>" + record(8) + gzip.compress(record(9)) + b"</pre>"),
+        lambda id: gzip.compress(record(id) * 3, compresslevel=0),
+        lambda id: gzip.compress(b""),
+        lambda id: chance.randbytes(chance.randrange(2000)),
+    ]
+    made = (chance.choice(kinds)(id) for id in range(pieces))
+    return b"".join(piece[: chance.randrange(2000)] if chance.random() < 0.2 else piece for piece in made)
+
+
+@pytest.mark.parametrize("range_bytes", [53, 700, 4000])
+def test_ranges_give_the_rows_of_one_reader_wherever_they_are_cut(monkeypatch, range_bytes):
+    monkeypatch.setattr(byte_cursors, "CHUNK_BYTES", 256)
+    chance = random.Random(range_bytes)
+    for _ in range(60):
+        data = tangled_archive(chance, 15)
+        assert sum(in_ranges(data, range_bytes), []) == salvage(data)
+
+
+def test_an_ordinary_archive_is_shared_evenly_and_settled_without_reading_it(monkeypatch):
+    data = b"".join(gzip.compress(record(id)) for id in range(1000))
+    file, edges = pa.BufferReader(data), [len(data) * tenths // 10 for tenths in range(10)]
+    guesses = [warc.guess_crossing(file, start, stop) for start, stop in pairwise(edges)]
+    monkeypatch.delattr(warc, "_cross")
+    sizes = [len(list(warc.salvage_range(file, **part))) for part in warc.settle_ranges(file, guesses)]
+    assert sum(sizes) == 1000 and max(sizes) <= 102
+
+
+def test_a_range_without_a_record_is_not_searched_beyond_its_end():
+    cursor = FileCursor(pa.BufferReader(bytes(2**24) + record(1)))
+    assert cursor.seek(warc._POSSIBLE_START, stop=100) is None and cursor.position <= 2 * byte_cursors.CHUNK_BYTES
+
+
+def test_a_large_file_is_read_by_many_tasks_with_the_same_result(spark, tmp_path):
+    chance = random.Random(5)
+    (tmp_path / "a large one.warc").write_bytes(tangled_archive(chance, 100))
+    (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(record(1, chance.randbytes(30_000)) + record(2)))
+    (tmp_path / "small.warc").write_bytes(record(3))
+    shared = warc.read_archives(spark, str(tmp_path), range_bytes=10_000).withColumn("task", F.spark_partition_id())
+    found = shared.collect()
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, warc.read_archives(spark, str(tmp_path)).collect()))
+    assert len({row.task for row in found if "large" in row.path}) > 3
