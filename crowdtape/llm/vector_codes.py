@@ -12,8 +12,9 @@ that the corrected bounds can't rule out are scanned again.
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape.llm.batches import as_lists, as_matrix, map_batches, string_bytes
+from crowdtape.llm.model_files import read_arrays, write_arrays
 from crowdtape.operators.partitioning import with_group_totals
 from crowdtape.scratch import Scratch
 
@@ -54,6 +56,8 @@ class Compression:
     codebooks: np.ndarray
     """Integers by part, entry and position within the part."""
     scale: int
+    length: int
+    """Of the vectors, without the zeros that fill up their last parts."""
 
     def digest(self) -> str:
         """Identifies the codebooks, so that codes are never read with those of another run."""
@@ -62,13 +66,42 @@ class Compression:
     def decoded(self) -> DataFrame:
         """`codes` with the `embedding` that each code stands for."""
         codebooks, parts = (self.codebooks + 0.5) / self.scale, np.arange(len(self.codebooks))
+        padded, length = len(parts) * codebooks.shape[2], self.length
 
         @F.arrow_udf("array<double>")
         def entries(codes: pa.Array) -> pa.Array:
-            return as_lists(codebooks[parts, string_bytes(codes)[0].reshape(-1, len(parts))])
+            found = codebooks[parts, string_bytes(codes)[0].reshape(-1, len(parts))]
+            return as_lists(found.reshape(-1, padded)[:, :length])
 
         return self.codes.withColumn("embedding", entries("code"))
 
+    def encode(self, vectors: DataFrame) -> Self:
+        """Other vectors as codes of the same codebooks, which stay as they are. No vector is shuffled.
+
+        Rows are treated as by `compress`, but the length that counts is that of the vectors trained on.
+        """
+        parts, entries, _ = self.codebooks.shape
+        if not entries:
+            raise ValueError("codebooks that were trained on no vectors can't encode any")
+        points = _integer_points(vectors, self.scale).where(F.array_size("point") == self.length)
+        _commonest_length(points)
+        quantiser = Quantiser(parts, entries, rounds=0, scale=self.scale, group_size=entries)
+        state = _without_bounds(_filled_up(points, self.length, parts), entries, quantiser)
+        return replace(self, codes=_codes(_assign_all(state, self.codebooks[None], quantiser.group_size)))
+
+    def save(self, folder: str) -> None:
+        """Write the codes and then their codebooks to a new folder. Only a finished one can be loaded."""
+        self.codes.write.parquet(f"{folder}/codes")
+        arrays = {"codebooks": self.codebooks, "scale": self.scale, "length": self.length}
+        write_arrays(self.codes.sparkSession, f"{folder}/codebooks.npz", **arrays)
+
+
+def load(spark: SparkSession, folder: str) -> Compression:
+    """What `Compression.save` wrote."""
+    arrays = read_arrays(spark, f"{folder}/codebooks.npz")
+    codes = spark.read.parquet(f"{folder}/codes")
+    return Compression(codes, arrays["codebooks"], int(arrays["scale"]), int(arrays["length"]))
+
 
 def compress(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> Compression:
     """Train codebooks on all rows of `vec_id` and `embedding`, and encode them.
@@ -81,16 +114,10 @@ def compress(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> Compress
     count and stay. Other columns are kept, unless the result has their name. No vectors give no codes and no entries.
     Components too large for a squared distance to fit into 62 bits are refused; a smaller `scale` admits them.
     """
-    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
-    carried = [vectors[name] for name in vectors.columns if name.lower() != "embedding"]
-    points = vectors.where(is_finite & (F.array_size("embedding") > 0)).select(
-        F.struct(*carried).alias("row"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * quantiser.scale)).alias("point"),
-    )
+    points = _integer_points(vectors, quantiser.scale)
     length = _commonest_length(points)
     width = -(-length // quantiser.parts)
-    filling = F.array_repeat(F.lit(0).cast("long"), width * quantiser.parts - length)
-    points = points.where(F.array_size("point") == length).withColumn("point", F.concat("point", filling))
+    points = _filled_up(points.where(F.array_size("point") == length), length, quantiser.parts)
 
     first = points.orderBy(F.asc_nulls_last("row.vec_id"), "point").select("point").take(quantiser.entries)
     history = np.array(first, np.int64).reshape(1, len(first), quantiser.parts, width).swapaxes(1, 2)
@@ -103,12 +130,7 @@ def compress(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> Compress
             current = Scratch(vectors.sparkSession)
             state = current.save(_assign_all(state, history, quantiser.group_size))
         previous = current
-
-    row = F.col("row")
-    for name in ("code", "error", "distances"):
-        row = row.withField(name, F.col(name))
-    codes = state.where(F.isnotnull("code")).select(row.alias("row")).select("row.*")
-    return Compression(codes, history[-1], quantiser.scale)
+    return Compression(_codes(state), history[-1], quantiser.scale, length)
 
 
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +197,27 @@ def _squared_distances(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
     return np.square(points).sum(axis=1)[:, None] - 2 * products + np.square(entries).sum(axis=1)
 
 
+def _integer_points(vectors: DataFrame, scale: int) -> DataFrame:
+    """Each usable vector as a `point`, with its other columns as one `row`."""
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    carried = [vectors[name] for name in vectors.columns if name.lower() != "embedding"]
+    return vectors.where(is_finite & (F.array_size("embedding") > 0)).select(
+        F.struct(*carried).alias("row"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("point"),
+    )
+
+
+def _filled_up(points: DataFrame, length: int, parts: int) -> DataFrame:
+    return points.withColumn("point", F.concat("point", F.array_repeat(F.lit(0).cast("long"), -length % parts)))
+
+
+def _codes(state: DataFrame) -> DataFrame:
+    row = F.col("row")
+    for name in ("code", "error", "distances"):
+        row = row.withField(name, F.col(name))
+    return state.where(F.isnotnull("code")).select(row.alias("row")).select("row.*")
+
+
 def _commonest_length(points: DataFrame) -> int:
     """The length of most vectors, the greatest of equally common ones, once their components are known to fit."""
     extremes = F.max(F.array_max("point")).alias("highest"), F.min(F.array_min("point")).alias("lowest")

@@ -99,8 +99,29 @@ def test_repeated_rows_null_ids_other_lengths_and_clashing_names(spark):
     assert_rows(found, [(*row[:2], "x", "x", code, error) for row, code, error in zip(rows, codes, errors)])
 
 
+def test_saved_codebooks_encode_later_vectors_and_decode_to_their_length(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(300, 7))
+    given = frame(spark, EMBEDDINGS, [(id, 1, vector) for id, vector in enumerate(vectors.tolist())])
+    trained = vector_codes.compress(given.where("vec_id < 100"), Quantiser(parts=2, entries=20, rounds=1))
+    trained.save(str(tmp_path / "codes"))
+    loaded = vector_codes.load(spark, str(tmp_path / "codes"))
+    assert loaded.digest() == trained.digest() and sorted(loaded.codes.collect()) == sorted(trained.codes.collect())
+
+    unusable = frame(spark, EMBEDDINGS, [(-1, 1, None), *[(-2, 1, [1.0] * 8)] * 400])
+    found = loaded.encode(given.union(unusable)).decoded().orderBy("vec_id").collect()
+    parts = np.split(np.pad(np.floor(1024 * vectors), [(0, 0), (0, 1)]), 2, axis=1)
+    codes = [nearest(points, codebook) for points, codebook in zip(parts, trained.codebooks)]
+    assert [list(row.code) for row in found] == np.transpose(codes).tolist()
+    entries = np.hstack([codebook[own] for codebook, own in zip(trained.codebooks, codes)])
+    assert [row.embedding for row in found] == ((entries[:, :7] + 0.5) / 1024).tolist()
+    with pytest.raises(ValueError, match="lower the scale"):
+        loaded.encode(frame(spark, EMBEDDINGS, [(1, 1, [1e30] * 7)]))
+
+
 def test_no_vectors_and_oversized_ones(spark):
     nothing = vector_codes.compress(frame(spark, EMBEDDINGS, [(1, 1, None)]), Quantiser(rounds=1))
     assert (nothing.codes.collect(), nothing.digest()) == ([], hashlib.sha256().hexdigest())
+    with pytest.raises(ValueError, match="trained on no vectors"):
+        nothing.encode(frame(spark, EMBEDDINGS, [(1, 1, [1.0])]))
     with pytest.raises(ValueError, match="lower the scale"):
         vector_codes.compress(frame(spark, EMBEDDINGS, [(1, 1, [1e30])]))
