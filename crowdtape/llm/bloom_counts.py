@@ -8,6 +8,9 @@ Equal ranges of the keys are shards with a filter each. Keys travel to them sort
 route. A sender uses at most `fan_out` routes. If there are more shards, a route leads to a range of them, and
 relays merge what arrives and pack it anew for narrower ranges. So the rows grow with the keys, and not with the
 product of senders and shards.
+
+A pack holds the differences between its keys, with the lowest byte of all of them first, then the next, and so on.
+The high bytes of differences and counts are then long runs of zeros, which the shuffle's compression removes.
 """
 
 import math
@@ -22,14 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from crowdtape.llm.batches import map_batches, offsets_of, ragged, scramble
+from crowdtape.llm.batches import map_batches, offsets_of, scramble, string_bytes
 from crowdtape.session import shuffle_tasks
 
 # The smallest count of each level, from level 1, and the count that each level stands for, from level 0.
 LEVEL_FLOORS = np.unique(np.floor(1.5 ** np.arange(100)))
 LEVEL_COUNTS = np.concatenate([[0], np.sqrt(LEVEL_FLOORS[:-1] * (LEVEL_FLOORS[1:] - 1))])
-QUESTIONS = "sender long, route int, keys array<long>"
-COUNTS = f"{QUESTIONS}, counts array<long>"
+QUESTIONS = "sender long, route int, keys binary"
+COUNTS = f"{QUESTIONS}, counts binary"
 _ANSWERS = "sender long, route int, levels array<byte>"
 # After this many probes, the keys that have failed one are set aside.
 _PROBES_AT_ONCE = 6
@@ -56,11 +59,12 @@ class Layout:
         """Sorted keys, and any `values` that go with them, as the columns of one row for each route."""
         routes = self.shard_of(keys) // self.spans()[hop]
         edges = np.flatnonzero(np.diff(routes, prepend=-1, append=-2))
-        listed = {"keys": keys.view(np.int64), **values}
+        steps = np.diff(keys, prepend=np.uint64(0))
+        steps[edges[:-1]] = keys[edges[:-1]]
         return {
             "sender": pa.array(np.full(len(edges) - 1, sender)),
             "route": pa.array(routes[edges[:-1]], pa.int32()),
-            **{name: pa.ListArray.from_arrays(edges, flat) for name, flat in listed.items()},
+            **{name: _byte_planes(flat, edges) for name, flat in {"keys": steps, **values}.items()},
         }
 
     def tests(self, level: int) -> Iterator[tuple[int, int]]:
@@ -131,12 +135,12 @@ def ask_shards(questions: DataFrame, senders: int, shards: DataFrame, layout: La
         return _answer(questions, shards, layout)
 
     def forward(bundle: pa.Table) -> pa.Table:
-        keys = np.sort(pd.unique(pc.list_flatten(bundle["keys"]).to_numpy().view(np.uint64)))
+        keys = np.sort(pd.unique(unpack_keys(bundle["keys"].combine_chunks())[0]))
         return pa.table(layout.pack(bundle["bundle"][0].as_py(), keys, hop + 1))
 
     def hand_back(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, offsets = ragged(bundle["keys"].combine_chunks())
-        levels = in_key_order(answers)[np.unique(keys.view(np.uint64), return_inverse=True)[1]]
+        keys, offsets = unpack_keys(bundle["keys"].combine_chunks())
+        levels = in_key_order(answers)[np.unique(keys, return_inverse=True)[1]]
         return bundle.select(["sender", "route"]).append_column("levels", pa.ListArray.from_arrays(offsets, levels))
 
     bundles = _bundles(questions, math.ceil(senders * spans[hop] / layout.num_shards))
@@ -149,6 +153,27 @@ def in_key_order(answers: pa.Table) -> np.ndarray:
     return pc.list_flatten(answers.sort_by("route")["levels"]).to_numpy()
 
 
+def unpack_values(packs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column of `Layout.pack`, as a ragged array."""
+    data, edges = string_bytes(packs)
+    values, offsets = np.empty((len(data) // 8, 8), np.uint8), edges // 8
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end] = data[8 * start : 8 * end].reshape(8, -1).T
+    return values.view("<u8").ravel(), offsets
+
+
+def unpack_keys(packs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `keys` of `Layout.pack`, as a ragged array. The running sum wraps round, which taking it off undoes."""
+    steps, offsets = unpack_values(packs)
+    sums, firsts = np.cumsum(steps), offsets[:-1]
+    return sums - np.repeat(sums[firsts] - steps[firsts], np.diff(offsets)), offsets
+
+
+def _byte_planes(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    planes = np.ascontiguousarray(flat.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T)
+    return pa.array([planes[:, start:end].tobytes() for start, end in pairwise(offsets.tolist())], pa.binary())
+
+
 def _bit_positions(keys: np.ndarray, seed: int, probes: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """For each probe of a test, every key's position in a filter of `sizes` bits, by double hashing."""
     hashes = scramble(keys + np.uint64(seed))
@@ -175,11 +200,11 @@ def _relay_counts(bundles: GroupedData, layout: Layout, hop: int) -> DataFrame:
 
 def _total_counts(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Add up partial counts batch by batch, so that a frequent key takes no more memory than a rare one."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0)
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0)
     for batch in batches:
-        repeats, keys = pd.factorize(np.concatenate([keys, batch["keys"].flatten().to_numpy()]))
-        counts = np.bincount(repeats, np.concatenate([counts, batch["counts"].flatten().to_numpy()]))
-    return keys.view(np.uint64), counts.astype(np.int64)
+        repeats, keys = pd.factorize(np.concatenate([keys, unpack_keys(batch["keys"])[0]]))
+        counts = np.bincount(repeats, np.concatenate([counts, unpack_values(batch["counts"])[0]]))
+    return keys, counts.astype(np.int64)
 
 
 def _answer(questions: DataFrame, shards: DataFrame, layout: Layout) -> DataFrame:
@@ -194,8 +219,9 @@ def _answer(questions: DataFrame, shards: DataFrame, layout: Layout) -> DataFram
                 rows = batch[start:end]
                 if rows["bits"][0].is_valid:
                     filters, rows = {routes[start]: rows["bits"][0].as_py()}, rows[1:]
-                bits, (keys, offsets) = np.frombuffer(filters.get(routes[start], b""), np.uint8), ragged(rows["keys"])
-                levels = probe_levels(keys.view(np.uint64), bits, np.array([0, len(bits)]), one_shard)
+                bits = np.frombuffer(filters.get(routes[start], b""), np.uint8)
+                keys, offsets = unpack_keys(rows["keys"])
+                levels = probe_levels(keys, bits, np.array([0, len(bits)]), one_shard)
                 lists = pa.ListArray.from_arrays(offsets, levels.view(np.int8))
                 yield {"sender": rows["sender"], "route": rows["route"], "levels": lists}
 

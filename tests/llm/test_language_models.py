@@ -206,6 +206,19 @@ def test_relays_change_no_result_and_bound_the_rows_of_a_sender(spark, monkeypat
     assert_rows(language_model.score(docs, relayed, max_broadcast_bytes=0), rows_of(language_model.score(docs, direct)))
 
 
+@pytest.mark.parametrize("size", [0, 1, 3, 300_000])
+def test_packs_give_their_keys_and_counts_back_and_compress(size):
+    chance = np.random.default_rng(size)
+    keys = np.sort(np.append(np.array([2**64 - 1, 0], np.uint64), chance.integers(2**64, size=size, dtype="u8"))[:size])
+    counts = chance.zipf(2.5, size)
+    packs = Layout(num_shards=50).pack(0, keys, counts=counts)
+    found, offsets = bloom_counts.unpack_keys(packs["keys"])
+    assert np.array_equal(found, keys) and np.array_equal(bloom_counts.unpack_values(packs["counts"])[0], counts)
+    assert np.array_equal(bloom_counts.unpack_keys(packs["keys"][1:])[0], keys[offsets[:2].max() :])
+    sent = b"".join([*packs["keys"].to_pylist(), *packs["counts"].to_pylist()])
+    assert len(pa.compress(sent, "lz4")) < 100 + 7.5 * size
+
+
 def test_a_model_of_nothing(spark):
     model = language_model.train(documents(spark, []))
     assert_rows(language_model.score(documents(spark, [(1, "any words")]), model), [(1, 3, 0, 0, 0)])
