@@ -37,7 +37,7 @@ from crowdtape.llm.batches import (
 )
 from crowdtape.llm.bloom_counts import LEVEL_COUNTS, Layout, in_key_order, probe_levels
 from crowdtape.scratch import Scratch, materialize
-from crowdtape.session import shuffle_tasks
+from crowdtape.session import preferring, shuffle_tasks
 
 ADDED_COUNT = 0.1
 # How much a context's distinct successors weigh against its count.
@@ -46,6 +46,8 @@ BACKOFF_STRENGTH = 5.0
 _MERGED_NGRAMS = 2**21
 # The distinct n-grams of this much text are sent together to a filter that is not broadcast.
 CHUNK_BYTES = 2**21
+# The n-grams in transit outweigh the text. Once a step's result is saved, Spark needn't keep them on disk.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -97,10 +99,11 @@ def train(
         for keys, counts in _count_ngrams(batches, order):
             yield layout.pack(TaskContext.get().partitionId(), keys, counts=counts)
 
-    shards, size = scratch.save_and_measure(
-        bloom_counts.build_shards(map_batches(texts, pack_ngrams, bloom_counts.COUNTS), layout),
-        bytes=F.coalesce(F.sum(F.length("bits")), F.lit(0)),
-    )
+    with preferring(docs.sparkSession, _DROP_SHUFFLES):
+        shards, size = scratch.save_and_measure(
+            bloom_counts.build_shards(map_batches(texts, pack_ngrams, bloom_counts.COUNTS), layout),
+            bytes=F.coalesce(F.sum(F.length("bits")), F.lit(0)),
+        )
     return BloomModel(order, totals["tokens"], totals["distinct"], token_counts, shards, layout, size["bytes"])
 
 
@@ -161,7 +164,8 @@ def score(
     else:
         rows = _score_at_shards(docs, model, score_texts, schema)
     # Rows are stored with their numbers, so that a repeated task can't change them.
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    with preferring(docs.sparkSession, _DROP_SHUFFLES):
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     for broadcast in broadcasts:
         broadcast.destroy()
 
