@@ -14,6 +14,7 @@ An exact unigram score stands beside the model's, as a baseline. Tokens are told
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,8 @@ BACKOFF_STRENGTH = 5.0
 _MERGED_NGRAMS = 2**21
 # The distinct n-grams of this much text are sent together to a filter that is not broadcast.
 CHUNK_BYTES = 2**21
+# Chunks take turns in this many waves. Each costs a scan of the texts, and only one has its probes on disk.
+_WAVES = 3
 # The n-grams in transit outweigh the text. Once a step's result is saved, Spark needn't keep them on disk.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -160,12 +163,13 @@ def score(
                     yield score_texts(ids[: len(texts)], texts, probe)
                     ids = ids[len(texts) :]
 
-        rows = map_batches(docs, score_batches, schema)
+        waves = [map_batches(docs, score_batches, schema)]
     else:
-        rows = _score_at_shards(docs, model, score_texts, schema)
+        waves = _score_at_shards(docs, model, score_texts, schema)
     # Rows are stored with their numbers, so that a repeated task can't change them.
+    numbered = (wave.withColumn("row", F.monotonically_increasing_id() * _WAVES + at) for at, wave in enumerate(waves))
     with preferring(docs.sparkSession, _DROP_SHUFFLES):
-        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        rows = reduce(DataFrame.union, map(materialize, numbered))
     for broadcast in broadcasts:
         broadcast.destroy()
 
@@ -266,8 +270,10 @@ def _frequent_counts(model: BloomModel, limit: int) -> tuple[pd.Index, np.ndarra
     return pd.Index(frequent["token"].to_numpy()), frequent["count"].to_numpy()
 
 
-def _score_at_shards(docs: DataFrame, model: BloomModel, score_texts: Callable, schema: StructType) -> DataFrame:
-    """Apply `score_texts` to chunks of the documents, with a filter that is too large to send to them.
+def _score_at_shards(
+    docs: DataFrame, model: BloomModel, score_texts: Callable, schema: StructType
+) -> Iterator[DataFrame]:
+    """Apply `score_texts` to each wave's chunks of the documents, with a filter that is too large to send to them.
 
     Each chunk sends its distinct keys to their shards and gets a byte for each in return. So a frequent
     n-gram is asked about once per chunk, and no row is made for a single token.
@@ -276,7 +282,7 @@ def _score_at_shards(docs: DataFrame, model: BloomModel, score_texts: Callable,
     text_bytes, num_docs = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     num_chunks = 1 + ((text_bytes or 0) + 8 * num_docs) // CHUNK_BYTES
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(num_chunks))
-    chunks = docs.withColumn("chunk", chunk).fillna("", "text").repartition(tasks, "chunk").groupBy("chunk")
+    docs, num_waves = docs.withColumn("chunk", chunk).fillna("", "text"), min(_WAVES, num_chunks)
 
     def ask(chunk: pa.Table) -> pa.Table:
         tokens, _ = _tokenise(chunk["text"].combine_chunks())
@@ -287,6 +293,8 @@ def _score_at_shards(docs: DataFrame, model: BloomModel, score_texts: Callable,
         ids, texts = chunk["doc_id"].combine_chunks(), chunk["text"].combine_chunks()
         return pa.table(score_texts(ids, texts, lambda _: in_key_order(answers)))
 
-    questions = chunks.applyInArrow(ask, bloom_counts.QUESTIONS)
-    answers = bloom_counts.ask_shards(questions, num_chunks, model.shards, layout)
-    return chunks.cogroup(answers.groupBy("sender")).applyInArrow(score_chunk, schema)
+    for wave in range(num_waves):
+        chunks = docs.where(F.col("chunk") % num_waves == wave).repartition(tasks, "chunk").groupBy("chunk")
+        questions = chunks.applyInArrow(ask, bloom_counts.QUESTIONS)
+        answers = bloom_counts.ask_shards(questions, math.ceil(num_chunks / num_waves), model.shards, layout)
+        yield chunks.cogroup(answers.groupBy("sender")).applyInArrow(score_chunk, schema)

@@ -203,7 +203,8 @@ def test_relays_change_no_result_and_bound_the_rows_of_a_sender(spark, monkeypat
     assert relayed.layout.spans() == [9, 3, 1]
     assert len(relayed.layout.pack(0, np.arange(2**10, dtype=np.uint64) << np.uint64(54))["route"]) == 3
     assert rows_of(relayed.shards) == rows_of(direct.shards)
-    assert_rows(language_model.score(docs, relayed, max_broadcast_bytes=0), rows_of(language_model.score(docs, direct)))
+    in_waves = language_model.score(docs, relayed, max_broadcast_bytes=0, frequent_tokens=100)
+    assert_rows(in_waves, rows_of(language_model.score(docs, direct)))
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 300_000])
