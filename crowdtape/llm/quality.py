@@ -6,15 +6,16 @@ ratio of its counts in good and in poor examples, and the vector is brought to l
 
 A linear model with hinge loss is fitted to these vectors by dual coordinate descent (Hsieh et al. 2008). The
 examples stay on the cluster, in blocks. In each round every block descends on its own dual variables, and an exact
-line search combines their steps (Lee and Roth 2015). Examples that were kept out of both the counts and the fit then
-calibrate the margin to a probability. Scoring is one pass without a shuffle.
+line search combines their steps (Lee and Roth 2015). Weight passes only slowly from one block to another, so the rounds
+alternate between two deals of the examples. The weights swing around the optimum, and a second search, between them
+and the best so far, gives the model. Examples that were kept out of both the counts and the fit then calibrate the
+margin to a probability. Scoring is one pass without a shuffle.
 """
 
 import logging
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,13 @@ from crowdtape.llm.batches import (
     map_batches,
     offsets_of,
     places,
-    ragged,
     scramble,
     split_words,
     string_bytes,
     text_udf,
     translate,
 )
+from crowdtape.llm.model_files import read_arrays, write_arrays
 from crowdtape.llm.supervised import fit_logistic, labelled_sample, probability
 from crowdtape.scratch import Scratch
 
@@ -52,9 +53,15 @@ WORD_NGRAM, SHAPE_NGRAM = 2, 3
 _BLOCK_BYTES = 2**23
 _MIN_BLOCKS = 2
 _SWEEPS_PER_ROUND = 3
+# An example that starts a round beyond this margin, and has no weight, sits that round out.
+_SAFE_MARGIN = 1.1
+_BISECTIONS = 20
 # A shape keeps punctuation and the first byte of other characters, which tells their script. Runs shrink to one.
 _SHAPE_BYTES = bytes.maketrans((string.ascii_letters + string.digits).encode(), b"x" * 26 + b"X" * 26 + b"9" * 10)
 
+# Some weights, and how far each example lies on its right side under them.
+Fit = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -94,6 +101,17 @@ class QualityModel:
         return item_sums(self.weights[features] * self.vectors(features, offsets), offsets) + self.weights[-1]
 
 
+def save(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a model to a new file, so that later crawls are scored by the same standard."""
+    write_arrays(spark, path, ratios=model.ratios, weights=model.weights, calibration=model.calibration)
+
+
+def load(spark: SparkSession, path: str) -> QualityModel:
+    """The model that `save` wrote."""
+    arrays = read_arrays(spark, path)
+    return QualityModel(arrays["ratios"], arrays["weights"], tuple(arrays["calibration"]))
+
+
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Learn from the `text` of documents whose `doc_id` has `quality` 0 or 1 in `labels`.
 
@@ -108,15 +126,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
             bytes=F.sum(F.when(~calibrates, F.length("features"))),
         )
         num_blocks = max(_MIN_BLOCKS, (found["bytes"] or 0) // _BLOCK_BYTES)
-        blocks = scratch.save(
-            examples.where(~calibrates)
-            .withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(num_blocks)).cast("int"))
-            .repartitionById(num_blocks, "block")
-            .groupBy("block")
-            .agg(F.sort_array(F.collect_list(F.struct(*examples.columns))).alias("examples"))
-        )
-        with broadcasting(docs.sparkSession, log_count_ratios(blocks, training.smoothing)) as ratios:
-            model = fit_support_vectors(blocks, ratios, training)
+        deals = [scratch.save(_deal(examples.where(~calibrates), num_blocks, seed)) for seed in range(2)]
+        with broadcasting(docs.sparkSession, log_count_ratios(deals[0], training.smoothing)) as ratios:
+            model = fit_support_vectors(deals, ratios, training)
 
         @F.arrow_udf("double")
         def margin(features: pa.Array) -> pa.Array:
@@ -190,50 +202,78 @@ def log_count_ratios(blocks: DataFrame, smoothing: float) -> np.ndarray:
     return np.where(counts.sum(axis=0) > 2 * smoothing, np.log(good / poor), 0).astype(np.float32)
 
 
-def fit_support_vectors(blocks: DataFrame, shared_ratios: Broadcast, training: Training) -> QualityModel:
-    """Minimise half the squared weights plus the cost of the hinge losses of all blocks' `examples`.
+def fit_support_vectors(deals: Sequence[DataFrame], shared_ratios: Broadcast, training: Training) -> QualityModel:
+    """Minimise half the squared weights plus the cost of the hinge losses. Each deal holds all examples.
 
-    One dual variable for each example, and one step of the weights for each task, travel to and from the cluster.
-    The dual objective, a lower bound, rises with every round. The objective itself need not fall, so the best is kept.
+    A dual variable and a margin for each example, and one step of the weights for each task, travel to or from the
+    cluster. The dual objective, a lower bound, never falls, and the objective of the best weights never rises.
     """
     model, duals = QualityModel(shared_ratios.value, np.zeros(FEATURES + 1)), {}
-    best, lowest = model, np.inf
+    best, values = (model.weights, 0.0), np.zeros(1)
     for number in range(training.max_rounds + 1):
+        blocks = deals[number % len(deals)]
         with broadcasting(blocks.sparkSession, model.weights.astype(np.float32)) as weights:
-            steps = _descend_in_blocks(blocks, shared_ratios, weights, duals, training.cost, number).toArrow()
-        steps = steps.sort_by("block")
+            found = _descend_in_blocks(blocks, shared_ratios, weights, duals, training.cost, number).toArrow()
+        steps = found.drop_columns("weights_step").drop_null().sort_by("key")
         if not len(steps):
             break
-        half_square = model.weights @ model.weights / 2
-        if (objective := half_square + training.cost * steps["loss"].to_numpy().sum()) < lowest:
-            best, lowest = model, objective
-        bound = sum(values.sum() for values in duals.values()) - half_square
+        best, lowest = best_between(best, (model.weights, steps["margin"].to_numpy()), training.cost)
+        bound = values.sum() - model.weights @ model.weights / 2
         log.info("after %d rounds the optimum lies between %.3f and %.3f", number, bound, lowest)
         if bound >= (1 - training.tolerance) * lowest:
             break
-        step = as_matrix(steps["weights_step"].drop_null().combine_chunks()).sum(axis=0, dtype=float)
-        dual_steps, offsets = ragged(steps["duals_step"].combine_chunks())
+        step = as_matrix(found["weights_step"].drop_null().combine_chunks()).sum(axis=0, dtype=float)
+        dual_steps = steps["dual_step"].to_numpy()
         share = np.clip((dual_steps.sum() - model.weights @ step) / max(step @ step, 1e-12), 0, 1)
-        for block, (start, end) in zip(steps["block"].to_pylist(), pairwise(offsets), strict=True):
-            duals[block] = duals.get(block, 0) + share * dual_steps[start:end]
+        values = values + share * dual_steps
+        duals = dict(zip(steps["key"].to_pylist(), values.tolist(), strict=True))
         model = replace(model, weights=model.weights + share * step)
-    return best
+    else:
+        log.warning("the fit stopped at max_rounds with an objective of %.3f, which may fall to %.3f", lowest, bound)
+    return replace(model, weights=best[0])
+
+
+def best_between(start: Fit, end: Fit, cost: float) -> tuple[Fit, float]:
+    """The fit with the least objective on the line between two, and that objective.
+
+    Margins are linear in the weights, so no example has to be read again.
+    """
+    (weights, margins), step, rises = start, end[0] - start[0], end[1] - start[1]
+    slope, curvature, low, high = weights @ step, step @ step, 0.0, 1.0
+    for _ in range(_BISECTIONS):
+        share = (low + high) / 2
+        is_falling = slope + share * curvature < cost * rises[margins + share * rises < 1].sum()
+        low, high = (share, high) if is_falling else (low, share)
+    weights, margins = weights + low * step, margins + low * rises
+    return (weights, margins), weights @ weights / 2 + cost * np.maximum(1 - margins, 0).sum()
+
+
+def _deal(examples: DataFrame, num_blocks: int, seed: int) -> DataFrame:
+    """One row for each block, with its `examples` in order of their `key`."""
+    example = F.struct(F.xxhash64("doc_id").alias("key"), "label", "features")
+    return (
+        examples.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(num_blocks)).cast("int"))
+        .repartitionById(num_blocks, "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(example)).alias("examples"))
+    )
 
 
 def _descend_in_blocks(
-    blocks: DataFrame, ratios: Broadcast, start: Broadcast, duals: dict[int, np.ndarray], cost: float, seed: int
+    blocks: DataFrame, ratios: Broadcast, start: Broadcast, duals: dict[int, float], cost: float, seed: int
 ) -> DataFrame:
-    """Each block's hinge `loss` and the step of its dual variables. A task's last row has its step of the weights."""
+    """Each example's `key`, signed `margin` and `dual_step`. A task adds one row with only its `weights_step`."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
         model = QualityModel(ratios.value, start.value.astype(float))
-        numbers, losses, dual_steps, weights_step = [], [], [], np.zeros_like(model.weights)
-        for block, labels, features, offsets in _unpack(batches):
-            signs, before = 2.0 * labels - 1, duals.get(block, np.zeros(len(labels)))
-            values = model.vectors(features, offsets)
+        weights_step = np.zeros_like(model.weights)
+        for keys, labels, features, offsets in _unpack(batches):
+            signs, before = 2.0 * labels - 1, np.array([duals.get(key, 0.0) for key in keys])
+            values, margins = model.vectors(features, offsets), signs * model.margins(features, offsets)
             curvatures = item_sums(np.square(values), offsets) + 1
-            weights, after, order = model.weights.copy(), before.copy(), np.random.default_rng([seed, block])
-            for example in np.concatenate([order.permutation(len(labels)) for _ in range(_SWEEPS_PER_ROUND)]):
+            weights, after, order = model.weights.copy(), before.copy(), np.random.default_rng(seed)
+            active = np.flatnonzero((margins < _SAFE_MARGIN) | (before > 0))
+            for example in np.concatenate([order.permutation(active) for _ in range(_SWEEPS_PER_ROUND)]):
                 own = slice(offsets[example], offsets[example + 1])
                 shortfall = 1 - signs[example] * (weights[features[own]] @ values[own] + weights[-1])
                 dual = min(max(after[example] + shortfall / curvatures[example], 0), cost)
@@ -241,23 +281,19 @@ def _descend_in_blocks(
                     after[example] = dual
                     weights[features[own]] += change * values[own]
                     weights[-1] += change
-            numbers.append(block)
-            losses.append(np.maximum(1 - signs * model.margins(features, offsets), 0).sum())
-            dual_steps.append(after - before)
             weights_step += weights - model.weights
-        if numbers:
-            last = pa.concat_arrays([pa.nulls(len(numbers) - 1, pa.list_(pa.float64())), as_lists(weights_step[None])])
-            yield {"block": numbers, "loss": losses, "duals_step": dual_steps, "weights_step": last}
+            yield {"key": keys, "margin": margins, "dual_step": after - before}
+        yield {"weights_step": as_lists(weights_step[None])}
 
-    return map_batches(blocks, descend, "block int, loss double, duals_step array<double>, weights_step array<float>")
+    return map_batches(blocks, descend, "key long, margin double, dual_step double, weights_step array<float>")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each block's number, its labels, and its features as a ragged array."""
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray, np.ndarray]]:
+    """Each block's keys, its labels, and its features as a ragged array."""
     for batch in batches:
-        for block, examples in zip(batch["block"], batch["examples"], strict=True):
-            labels, features = examples.values.field("label"), examples.values.field("features")
-            yield block.as_py(), labels.to_numpy(), *_unpacked_features(features)
+        for examples in batch["examples"]:
+            keys, labels, features = examples.values.flatten()
+            yield keys.to_pylist(), labels.to_numpy(), *_unpacked_features(features)
 
 
 def _packed_features(texts: pa.Array) -> list[bytes]:

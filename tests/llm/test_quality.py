@@ -74,6 +74,33 @@ def test_ratios_and_weights_equal_those_of_a_dense_solver(spark):
     assert objective(model.weights[[*used, -1]]) == pytest.approx(objective(signed.T @ duals), rel=0.01)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_search_between_two_fits_finds_the_least_objective(seed):
+    chance = np.random.default_rng(seed)
+    signed, (start, end) = chance.normal(0.3, 1, (50, 4)), chance.normal(size=(2, 4))
+    (weights, margins), lowest = quality.best_between((start, signed @ start), (end, signed @ end), cost=0.5)
+    on_line = [some @ some / 2 + 0.5 * np.maximum(1 - signed @ some, 0).sum() for some in np.linspace(start, end, 5001)]
+    assert lowest == pytest.approx(min(on_line), rel=1e-4)
+    np.testing.assert_allclose(margins, signed @ weights)
+
+
+def test_a_fit_in_many_blocks_converges_or_says_that_it_did_not(spark, corpus_dir, monkeypatch, caplog):
+    monkeypatch.setattr(quality, "_MIN_BLOCKS", 7)
+    docs, labels = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
+    quality.train(docs, labels)
+    assert "max_rounds" not in caplog.text
+    quality.train(docs, labels, Training(max_rounds=1))
+    assert "max_rounds" in caplog.text
+
+
+def test_a_saved_model_scores_the_same(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    model = quality.QualityModel(chance.normal(size=quality.FEATURES), chance.normal(size=quality.FEATURES + 1), (1, 3))
+    quality.save(spark, model, str(tmp_path / "model.npz"))
+    docs, loaded = documents(spark, enumerate(ODD_TEXTS)), quality.load(spark, str(tmp_path / "model.npz"))
+    assert rows_of(quality.score(docs, loaded)) == rows_of(quality.score(docs, model))
+
+
 def test_odd_texts_and_odd_labels(spark):
     chance, words = random.Random(3), "the house with water and light through morning".split()
     texts = [" ".join(chance.choices(words, k=30)) for _ in range(40)]
