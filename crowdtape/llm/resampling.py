@@ -5,12 +5,13 @@ counts the n-grams of the corpus and of the target in a fixed number of buckets,
 A second pass scores each document by looking its n-grams up in that array. Adding Gumbel noise and taking the highest
 scores then draws without replacement. Logarithms are in thousandths and rounded down, so results are exact integers.
 
-No text is shuffled, and the ranks come from a parallel sort of ids and scores.
+No text is shuffled, and the ranks come from a parallel sort of ids and scores. The last rank gives a cut-off, which
+picks the drawn documents where they lie, and later crawls or streams by the same standard.
 """
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,14 @@ from crowdtape.llm.batches import (
     text_udf,
     translate,
 )
+from crowdtape.llm.model_files import read_arrays, write_arrays
 from crowdtape.llm.sample_sort import rank_rows
 from crowdtape.scratch import Scratch
 
 # The gains, eight bytes for each bucket, go to every task.
 MAX_BUCKETS = 2**22
 _UNITS = 1000
+_LARGEST_LONG = 2**63 - 1
 # Words consist of ASCII digits and letters, in lower case, and of everything beyond ASCII.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
@@ -54,6 +57,29 @@ class Draw:
             raise ValueError(f"{self} needs 0 to 100 percent, 1 to {MAX_BUCKETS} buckets and n-grams of a word or more")
 
 
+@dataclass(frozen=True)
+class Standard:
+    """What a document had to reach in a draw. Its size is fixed by the buckets, whatever the corpus."""
+
+    draw: Draw
+    gains: np.ndarray
+    lowest_score: int
+    last_id: int
+    """The greatest id that was drawn with the lowest score."""
+
+
+def save(spark: SparkSession, standard: Standard, path: str) -> None:
+    """Write a standard to a new file."""
+    cut_off = standard.lowest_score, standard.last_id
+    write_arrays(spark, path, draw=astuple(standard.draw), gains=standard.gains, cut_off=cut_off)
+
+
+def load(spark: SparkSession, path: str) -> Standard:
+    """The standard that `save` wrote."""
+    arrays = read_arrays(spark, path)
+    return Standard(Draw(*arrays["draw"].tolist()), arrays["gains"], *arrays["cut_off"].tolist())
+
+
 def bucket_counts(texts: DataFrame, draw: Draw = Draw()) -> np.ndarray:
     """How many n-grams of all rows' `text` fall into each bucket."""
 
@@ -80,15 +106,7 @@ def bucket_gains(in_corpus: np.ndarray, in_target: np.ndarray) -> np.ndarray:
 
 def weigh(docs: DataFrame, gains: np.ndarray, draw: Draw = Draw()) -> DataFrame:
     """For each row: `doc_id`, `n_words` and `n_features` of its `text`, and their mean gain as its `weight`."""
-
-    def measure(texts: pa.Array) -> list[np.ndarray]:
-        by_length = list(_ngram_buckets(texts, draw))
-        numbers = [np.diff(offsets) for _, offsets in by_length]
-        total = sum(item_sums(gains[buckets], offsets) for buckets, offsets in by_length)
-        return [numbers[0], sum(numbers), total // np.maximum(sum(numbers), 1)]
-
-    measured = text_udf(measure, "n_words long, n_features long, weight long")
-    return docs.select("doc_id", measured("text").alias("measured")).select("doc_id", "measured.*")
+    return docs.select("doc_id", _measured(gains, draw).alias("measured")).select("doc_id", "measured.*")
 
 
 def resample(docs: DataFrame, target: DataFrame, draw: Draw = Draw()) -> DataFrame:
@@ -99,21 +117,60 @@ def resample(docs: DataFrame, target: DataFrame, draw: Draw = Draw()) -> DataFra
     count, and get consecutive ranks. An empty target favours rare words, and no documents give no rows. Other
     columns are ignored.
     """
+    return _ranked(docs, bucket_gains(bucket_counts(docs, draw), bucket_counts(target, draw)), draw)
+
+
+def standard_of(docs: DataFrame, target: DataFrame, draw: Draw = Draw()) -> Standard:
+    """The standard that `resample` sets. If it draws nothing, no document can reach it."""
     gains = bucket_gains(bucket_counts(docs, draw), bucket_counts(target, draw))
+    last = _ranked(docs, gains, draw).dropna(subset="rank").orderBy(F.desc("rank")).select("score", _tie_breaker())
+    return Standard(draw, gains, *(last.first() or (_LARGEST_LONG, 0)))
+
+
+def keep_drawn(docs: DataFrame, standard: Standard) -> DataFrame:
+    """The rows of `doc_id` and `text` that reach a standard, with all their columns. `docs` may be a stream.
+
+    Of the corpus that set the standard these are the rows with a rank, and any repeats of the last one. A null text
+    is an empty one, and no rows give no rows. Nothing is shuffled.
+    """
+    draw = standard.draw
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _measured(standard.gains, draw).alias("measured"))
+    place = F.array(-(F.col("measured.weight") + _gumbel_noise(draw.seed)), _tie_breaker())
+    last_place = F.array(F.lit(-standard.lowest_score), F.lit(standard.last_id)).cast("array<long>")
+    is_drawn = (F.col("measured.n_words") >= draw.min_words) & (place <= last_place)
+    # A filter would be pushed below the projection, and weigh every text twice.
+    return rows.select(F.inline(F.when(is_drawn, F.array("row"))))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight and score against the benchmark's texts, with a rank for the tenth that is drawn."""
+    docs, target = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return resample(docs, target).select(F.col("doc_id").cast("long"), "n_features", "weight", "score", "rank")
+
+
+def _ranked(docs: DataFrame, gains: np.ndarray, draw: Draw) -> DataFrame:
     is_eligible = F.col("n_words") >= draw.min_words
     scored, found = Scratch(docs.sparkSession).save_and_measure(
         weigh(docs, gains, draw).withColumn("score", F.col("weight") + _gumbel_noise(draw.seed)),
         eligible=F.count_if(is_eligible),
     )
     quota = found["eligible"] * draw.percent // 100
-    ranked = rank_rows(scored.where(is_eligible), [-F.col("score"), F.col("doc_id")], limit=quota)
+    ranked = rank_rows(scored.where(is_eligible), [-F.col("score"), _tie_breaker()], limit=quota)
     return ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True)
 
 
-def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's weight and score against the benchmark's texts, with a rank for the tenth that is drawn."""
-    docs, target = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
-    return resample(docs, target).select(F.col("doc_id").cast("long"), "n_features", "weight", "score", "rank")
+def _measured(gains: np.ndarray, draw: Draw) -> Column:
+    def measure(texts: pa.Array) -> list[np.ndarray]:
+        by_length = list(_ngram_buckets(texts, draw))
+        numbers = [np.diff(offsets) for _, offsets in by_length]
+        total = sum(item_sums(gains[buckets], offsets) for buckets, offsets in by_length)
+        return [numbers[0], sum(numbers), total // np.maximum(sum(numbers), 1)]
+
+    return text_udf(measure, "n_words long, n_features long, weight long")("text")
+
+
+def _tie_breaker() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_LONG))
 
 
 def _gumbel_noise(seed: int) -> Column:

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,43 @@ def test_odd_texts_with_longer_ngrams(spark, target):
     assert_rows(found.drop("n_words"), drawn_one_by_one(rows, target, draw))
 
 
+def test_a_saved_standard_keeps_the_drawn_documents_of_a_table_and_of_a_stream(spark, corpus_dir, tmp_path):
+    docs, target = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    resampling.save(spark, resampling.standard_of(docs, target), str(tmp_path / "standard.npz"))
+    standard = resampling.load(spark, str(tmp_path / "standard.npz"))
+    rows = sample_rows(corpus_dir, "documents")
+    texts = [row["text"] for row in sample_rows(corpus_dir, "benchmark")]
+    ranked = drawn_one_by_one([(row["doc_id"], row["text"]) for row in rows], texts, Draw())
+    expected = [tuple(row.values()) for row, (*_, rank) in zip(rows, ranked) if rank]
+
+    kept = resampling.keep_drawn(docs, standard)
+    assert_rows(kept, expected)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (0, 1)
+
+    docs.repartition(2).write.parquet(str(tmp_path / "crawl"))
+    arriving = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "crawl"))
+    writer = resampling.keep_drawn(arriving, standard).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "kept"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_rows(spark.read.parquet(str(tmp_path / "kept")), expected)
+
+
+def test_the_cut_off_parts_equal_scores_by_id_and_keeps_repeats_together(spark):
+    """Equal texts have equal weights, and the noise of so many ids has ties."""
+    rows, draw = [(id, None) for id in [*range(600), None]], Draw(percent=100, min_words=0)
+    ranked = sorted(drawn_one_by_one(rows, [], draw), key=lambda row: row[4])
+    place = next(at for at in range(len(ranked)) if ranked[at][3] == ranked[at + 1][3])
+    last_id, _, _, lowest_score, _ = ranked[place]
+    standard = resampling.Standard(draw, np.zeros(draw.buckets, np.int64), lowest_score, last_id)
+    kept = resampling.keep_drawn(documents(spark, [*rows, (last_id, None)], clashing="row measured"), standard)
+    assert_rows(kept, [(row[0], None, "extra", "extra") for row in [*ranked[: place + 1], ranked[place]]])
+
+
+def test_nothing_reaches_the_standard_of_an_empty_draw(spark):
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    assert resampling.keep_drawn(docs, resampling.standard_of(docs, docs, Draw(percent=0))).collect() == []
+
+
 def test_no_documents(spark):
     assert resampling.resample(documents(spark, []), documents(spark, [(1, "word")])).collect() == []
 
