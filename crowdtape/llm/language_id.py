@@ -6,9 +6,9 @@ the lattice of its pieces. The distributions are learnt by expectation maximisat
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -42,6 +42,8 @@ STRETCH = 32
 _EVEN_SHARE = 0.01
 # Lattices of this many bytes of words fit into the processor's cache.
 _LATTICE_BYTES = 2**16
+# The edges of about this many characters are held at a time, at some 500 bytes a character.
+_WINDOW_CHARACTERS = 2**17
 # A task remembers this many likelihoods, one for each language and recent word.
 _REMEMBERED_LIKELIHOODS = 2**21
 # What a lattice does to ASCII characters. Done to whole texts first, it leaves far fewer distinct words.
@@ -58,6 +60,8 @@ class PieceTrie:
     """The piece that ends at each node, or -1."""
     unknown: int
     """The last piece, which stands for any character that has none."""
+    longest: int
+    """The characters of the longest piece."""
 
     def matches(self, characters: np.ndarray, begins_word: np.ndarray) -> list[np.ndarray]:
         """The start, length and id of every piece within the words, from a walk that begins at all places at once."""
@@ -86,39 +90,35 @@ class LanguageModels:
     trie: PieceTrie
 
 
-class Lattice:
-    """All ways to spell some words with pieces: states between the characters, and an edge for each piece that fits.
-
-    Words are put in lower case, and anything but letters and marks counts as a space. A word without
-    letters has no edges, and the same probability, 1, in every language.
+class Passages:
+    """All ways through some consecutive stretches: states between the characters, and an edge for each piece that fits.
 
-    A word is divided into stretches, and a gate is a place at which a spelling can enter one. From each gate a
-    passage of its own sums the ways to the next gates, starting at 1. A second, much smaller lattice joins the
-    gates by the logarithms of these sums. So no spelling is lost, and no word is too long.
+    A gate is a place at which a spelling can enter a stretch. From each gate a passage of its own sums the ways to
+    the next gates, starting at 1. `crossings` holds the two places of every such pair of gates.
     """
 
-    def __init__(self, words: pa.Array, trie: PieceTrie):
-        spelled = _spelled(words)
-        characters = np.frombuffer(string_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-        self.lengths = pc.utf8_length(spelled).to_numpy()
-        offsets = offsets_of(self.lengths)
-        depths = places(offsets)
-        starts, spans, pieces = trie.matches(characters, depths == 0)
+    def __init__(self, characters: np.ndarray, begins_word: np.ndarray, stretch_offsets: np.ndarray, trie: PieceTrie):
+        first, offsets = stretch_offsets[0], stretch_offsets - stretch_offsets[0]
+        size, in_stretch = offsets[-1], places(offsets)
+        stretch_starts, stretch_ends = np.arange(size) - in_stretch, np.repeat(offsets[1:], np.diff(offsets))
+        around = slice(max(first - trie.longest, 0), first + size + trie.longest)
+        starts, spans, pieces = trie.matches(characters[around], begins_word[around])
+        starts += around.start - first
         ends = starts + spans
-        in_stretch, word_ends = depths % STRETCH, np.repeat(offsets[1:], self.lengths)
-        stretch_starts = np.arange(len(characters)) - in_stretch
-        stretch_ends = np.minimum(stretch_starts + STRETCH, word_ends)
-
-        # The end of a word is the same place as the start of the next, so it is a gate too.
-        is_gate = np.zeros(len(characters) + 1, bool)
-        is_gate[0] = is_gate[ends[ends >= stretch_ends[starts]]] = True
-        gates, gates_before = np.flatnonzero(is_gate[:-1]), offsets_of(is_gate)
-        reach = np.minimum(stretch_ends[gates] + spans.max(initial=0), word_ends[gates])
+
+        is_gate = np.zeros(size + trie.longest, bool)
+        is_gate[0] = begins_word[first]
+        is_gate[ends[(starts < 0) & (ends >= 0)]] = True
+        own = (starts >= 0) & (starts < size)
+        starts, ends, pieces = starts[own], ends[own], pieces[own]
+        is_gate[ends[ends >= stretch_ends[starts]]] = True
+        gates, gates_before = np.flatnonzero(is_gate[:size]), offsets_of(is_gate[:size])
+        reach = stretch_ends[gates] + trie.longest * ~begins_word[first + stretch_ends[gates]]
         state_offsets = offsets_of(reach - gates + 1)
         shifts, self._entries, self._num_states = state_offsets[:-1] - gates, state_offsets[:-1], state_offsets[-1]
 
         # An edge belongs to the passage of every gate in its stretch that doesn't lie behind it.
-        passed = gates_before[1:-1] - gates_before[stretch_starts]
+        passed = gates_before[1:] - gates_before[stretch_starts]
         shared = np.flatnonzero(passed[starts] > 1)
         copies = passed[starts[shared]] - 1
         edges = np.concatenate([np.arange(len(starts)), np.repeat(shared, copies)])
@@ -128,48 +128,100 @@ class Lattice:
         edges, moved = edges[order], shifts[passages[order]]
         self._tails, self._heads, self._pieces = starts[edges] + moved, ends[edges] + moved, pieces[edges]
 
-        # In the second lattice, each word's end comes after all gates, to keep it apart from the next word's start.
         passage_of = np.repeat(np.arange(len(gates)), np.diff(state_offsets))
         place_of = np.arange(self._num_states) - shifts[passage_of]
-        is_beyond, is_word_end = place_of >= stretch_ends[gates][passage_of], np.append(depths == 0, True)
-        exits = np.flatnonzero(is_beyond & (np.bincount(self._heads, minlength=self._num_states) > 0))
-        order, self._gate_layers = _layered(depths[gates[passage_of[exits]]] // STRETCH)
-        self._exits, reached = exits[order], place_of[exits[order]]
-        self._from_gates = passage_of[self._exits]
-        self._to_gates = gates_before[reached] + len(gates) * is_word_end[reached]
-        self._first_gates = gates_before[offsets[:-1]]
-        self._last_gates = gates_before[offsets[1:]] + len(gates) * (self.lengths > 0)
+        is_beyond = place_of >= stretch_ends[gates][passage_of]
+        self._exits = np.flatnonzero(is_beyond & (np.bincount(self._heads, minlength=self._num_states) > 0))
+        self.crossings = first + np.stack([gates[passage_of[self._exits]], place_of[self._exits]])
+
+    def log_sums(self, distributions: Sequence[np.ndarray]) -> np.ndarray:
+        """For each distribution, the logarithm of the sum over the ways of each crossing."""
+        return np.log([self._forward(probabilities[self._pieces])[self._exits] for probabilities in distributions])
+
+    def expected_counts(self, probabilities: np.ndarray, outside: np.ndarray) -> np.ndarray:
+        """The expected uses of each piece, if a way of each crossing counts `outside` times its probability."""
+        weights, backward = probabilities[self._pieces], np.zeros(self._num_states)
+        backward[self._exits] = outside
+        for layer in reversed(self._layers):
+            np.add.at(backward, self._tails[layer], weights[layer] * backward[self._heads[layer]])
+        uses = self._forward(weights)[self._tails] * weights * backward[self._heads]
+        return np.bincount(self._pieces, uses, len(probabilities))
+
+    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        """The sum over the ways from its passage's gate to each state."""
+        forward = np.zeros(self._num_states)
+        forward[self._entries] = 1
+        for layer in self._layers:
+            np.add.at(forward, self._heads[layer], weights[layer] * forward[self._tails[layer]])
+        return forward
+
+
+class Lattice:
+    """All ways to spell some words with pieces.
+
+    Words are put in lower case, and anything but letters and marks counts as a space. A word without
+    letters has no edges, and the same probability, 1, in every language.
+
+    A word is divided into stretches, whose `Passages` are built for one window of characters at a time. Only their
+    crossings are kept, and joined by the logarithms of their sums. So no spelling is lost, nothing underflows, and
+    a word of any length takes little more memory than its characters.
+    """
+
+    def __init__(self, words: pa.Array, trie: PieceTrie):
+        spelled = _spelled(words)
+        characters = np.frombuffer(string_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        self.lengths = pc.utf8_length(spelled).to_numpy()
+        offsets, stretches = offsets_of(self.lengths), -(-self.lengths // STRETCH)
+        begins_word = np.zeros(len(characters) + 1, bool)
+        begins_word[offsets] = True
+        depths = places(offsets_of(stretches))
+        stretch_offsets = np.append(np.repeat(offsets[:-1], stretches) + STRETCH * depths, len(characters))
+        cuts = np.searchsorted(stretch_offsets, range(_WINDOW_CHARACTERS, len(characters), _WINDOW_CHARACTERS))
+        self._windows = list(pairwise([0, *cuts, len(depths)]))
+
+        @lru_cache(maxsize=1)
+        def passages(start: int, end: int) -> Passages:
+            return Passages(characters, begins_word, stretch_offsets[start : end + 1], trie)
+
+        crossings = [passages(*window).crossings for window in self._windows]
+        self._passages, self._crossing_offsets = passages, offsets_of([own.shape[1] for own in crossings])
+        entered, reached = np.hstack(crossings)
+        gates = entered[np.diff(entered, prepend=-1) > 0]
+        self._order, self._layers = _layered(depths[np.searchsorted(stretch_offsets, entered, side="right") - 1])
+        # Each word's end comes after all gates, to keep it apart from the next word's start.
+        self._tails = np.searchsorted(gates, entered)[self._order]
+        self._heads = (np.searchsorted(gates, reached) + len(gates) * begins_word[reached])[self._order]
+        gates_before = np.searchsorted(gates, offsets)
+        self._first_gates, self._last_gates = gates_before[:-1], gates_before[1:] + len(gates) * (self.lengths > 0)
         self._num_gates = 2 * len(gates) + 1
 
-    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The logarithm of each word's probability, summed over all its segmentations."""
-        return self._forward(probabilities[self._pieces])[1][self._last_gates]
+    def log_likelihoods(self, *distributions: np.ndarray) -> list[np.ndarray]:
+        """For each distribution, the logarithm of each word's probability, summed over all its segmentations."""
+        return [self._forward(between)[self._last_gates] for between in self._log_sums(distributions)]
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in spelling the words that many times."""
-        weights = probabilities[self._pieces]
-        forward, before = self._forward(weights)
-        between, after = np.log(forward[self._exits]), np.full(self._num_gates, -np.inf)
+        (between,) = self._log_sums([probabilities])
+        before, after = self._forward(between), np.full(self._num_gates, -np.inf)
         after[self._last_gates] = np.where(self.lengths > 0, np.log(word_counts) - before[self._last_gates], -np.inf)
-        for layer in reversed(self._gate_layers):
-            np.logaddexp.at(after, self._from_gates[layer], between[layer] + after[self._to_gates[layer]])
-
-        backward = np.zeros(self._num_states)
-        backward[self._exits] = np.exp(before[self._from_gates] + after[self._to_gates])
         for layer in reversed(self._layers):
-            np.add.at(backward, self._tails[layer], weights[layer] * backward[self._heads[layer]])
-        return np.bincount(self._pieces, forward[self._tails] * weights * backward[self._heads], len(probabilities))
-
-    def _forward(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sum over the ways from its passage's gate to each state, and the log of that from a word to each gate."""
-        forward, before = np.zeros(self._num_states), np.full(self._num_gates, -np.inf)
-        forward[self._entries], before[self._first_gates] = 1, 0
+            np.logaddexp.at(after, self._tails[layer], between[layer] + after[self._heads[layer]])
+        outside = np.empty_like(between)
+        outside[self._order] = np.exp(before[self._tails] + after[self._heads])
+        shares = zip(self._windows, np.split(outside, self._crossing_offsets[1:-1]), strict=True)
+        return sum(self._passages(*window).expected_counts(probabilities, own) for window, own in shares)
+
+    def _log_sums(self, distributions: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        by_window = [self._passages(*window).log_sums(distributions) for window in self._windows]
+        return (np.concatenate(sums)[self._order] for sums in zip(*by_window, strict=True))
+
+    def _forward(self, between: np.ndarray) -> np.ndarray:
+        """The logarithm of the sum over the ways from its word's start to each gate."""
+        before = np.full(self._num_gates, -np.inf)
+        before[self._first_gates] = 0
         for layer in self._layers:
-            np.add.at(forward, self._heads[layer], weights[layer] * forward[self._tails[layer]])
-        between = np.log(forward[self._exits])
-        for layer in self._gate_layers:
-            np.logaddexp.at(before, self._to_gates[layer], between[layer] + before[self._from_gates[layer]])
-        return forward, before
+            np.logaddexp.at(before, self._heads[layer], between[layer] + before[self._tails[layer]])
+        return before
 
 
 class TextScorer:
@@ -209,7 +261,7 @@ class TextScorer:
         distributions = [*self._models.probabilities, _even_distribution(trie)]
         for some_words in text_slices(words.take(new), _LATTICE_BYTES):
             lattice, own, new = Lattice(some_words, trie), new[: len(some_words)], new[len(some_words) :]
-            measures[own] = np.column_stack([*map(lattice.log_likelihoods, distributions), lattice.lengths])
+            measures[own] = np.column_stack([*lattice.log_likelihoods(*distributions), lattice.lengths])
             known_hashes[slots[own]], known[slots[own]] = hashes[own], measures[own]
         return measures
 
@@ -223,7 +275,7 @@ def build_trie(vocabulary: Vocabulary) -> PieceTrie:
                 arcs.append(nodes[piece[: length - 1]] << 32 | ord(piece[length - 1]))
                 nodes[piece[:length]] = len(arcs)
     pieces = np.array([vocabulary.pieces.get(prefix, -1) for prefix in nodes])
-    return PieceTrie(pd.Index(arcs), pieces, int(pieces.max()) + 1)
+    return PieceTrie(pd.Index(arcs), pieces, int(pieces.max()) + 1, max(map(len, vocabulary.pieces), default=1))
 
 
 def train(

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -36,7 +37,7 @@ def test_the_lattice_sums_all_segmentations(vocabulary):
             np.add.at(uses, way, count * probabilities[way].prod() / likelihoods[-1])
 
     lattice = language_id.Lattice(pa.array(words), trie)
-    assert lattice.log_likelihoods(probabilities) == pytest.approx(np.log(likelihoods))
+    assert lattice.log_likelihoods(probabilities)[0] == pytest.approx(np.log(likelihoods))
     np.testing.assert_allclose(lattice.expected_counts(probabilities, np.arange(1, 6)), uses)
 
 
@@ -55,7 +56,9 @@ def in_log_space(spelled, pieces, probabilities):
     return forward[-1], uses
 
 
-def test_long_words_equal_a_plain_programme(vocabulary):
+@pytest.mark.parametrize("window", [language_id._WINDOW_CHARACTERS, 1000, 20])
+def test_long_words_equal_a_plain_programme(vocabulary, monkeypatch, window):
+    monkeypatch.setattr(language_id, "_WINDOW_CHARACTERS", window)
     trie, chance = language_id.build_trie(vocabulary), random.Random(1)
     probabilities = np.random.default_rng(2).dirichlet(np.ones(trie.unknown + 1)) + 3e-7
     syllables = [piece for piece in vocabulary.pieces if piece.isalpha() and piece == piece.lower()]
@@ -65,11 +68,24 @@ def test_long_words_equal_a_plain_programme(vocabulary):
     expected = [in_log_space(word and f" {word}", vocabulary.pieces, probabilities) for word in words]
 
     lattice = language_id.Lattice(pa.array(words), trie)
-    assert lattice.log_likelihoods(probabilities) == pytest.approx([total for total, _ in expected], rel=1e-12)
+    assert lattice.log_likelihoods(probabilities)[0] == pytest.approx([total for total, _ in expected], rel=1e-12)
     counts = lattice.expected_counts(probabilities, np.full(len(words), 2))
     np.testing.assert_allclose(counts, 2 * sum(uses for _, uses in expected), rtol=1e-6)
 
 
+def test_a_long_word_takes_little_more_memory_than_its_characters(vocabulary, monkeypatch):
+    monkeypatch.setattr(language_id, "_WINDOW_CHARACTERS", 2048)
+    trie, word = language_id.build_trie(vocabulary), pa.array(["responsibilities" * 10_000])
+    probabilities = np.full(trie.unknown + 1, 1 / (trie.unknown + 1))
+    tracemalloc.start()
+    try:
+        language_id.Lattice(word, trie).expected_counts(probabilities, np.ones(1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * word.nbytes
+
+
 def test_the_bounds_on_the_labelled_rows_and_repeated_rows(spark, vocabulary, caplog):
     examples = [("en", f"the house number {id}") for id in range(300)] + [("de", "das haus")] * 2 + [("xx", "zzz")]
     labelled = frame(spark, "lang string, text string", examples)
