@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from crowdtape.schemas import STRING, Table, by_id_range, columns
-from crowdtape.sources.store import Store, Transaction
+from crowdtape.sources.store import Transaction
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,10 @@ class IdIndex:
         """Where the ids are stored."""
         return Table(f"{self.indexed.name}_ids", columns(id=STRING), ("id",), by_id_range("id"))
 
-    def catch_up(self, change: Transaction, store: Store) -> DataFrame:
+    def catch_up(self, change: Transaction) -> DataFrame:
         """Take in the ids that other jobs have added since the last call, and return them.
 
-        Nothing is read unless some job may have added rows, and then only the folders written in the meantime.
+        Nothing is read unless some job may have added rows, and then only the folders that it wrote.
         The whole table is read just at first, and after it was replaced, which alone can remove an id.
         """
         version = change.progress.get(self.table.name, 0)
@@ -37,8 +37,7 @@ class IdIndex:
         if change.replaced_in(self.indexed) > version:
             return change.replace(self.table, change.read(self.indexed).select("id"))
         if change.grown_in(self.indexed) > version:
-            written = change.written_since(store.snapshot(version), self.indexed)
-            return change.append_missing(self.table, written.select("id"))
+            return change.append_missing(self.table, change.added_since(version, self.indexed).select("id").distinct())
         return change.read(self.table, partitions=[])
 
     def matching(self, change: Transaction, ids: DataFrame) -> DataFrame:

@@ -129,6 +129,21 @@ class Transaction(Snapshot):
         self.scratch = scratch
         self._store = store
 
+    def added_since(self, version: int, table: Table) -> DataFrame:
+        """Rows among which are all that were added after `version`, possibly in an earlier state and repeated.
+
+        They are read where they were first written, so it doesn't matter how much was rewritten afterwards. If one of
+        those folders has been cleared away, everything written since `version` stands in for them.
+        """
+        later, folders = self, set()
+        while (grown := later.grown_in(table)) > version:
+            written = (later if grown == later.version else self._store.snapshot(grown)).folders(table)
+            later = self._store.snapshot(grown - 1)
+            folders |= set(written) - set(later.folders(table))
+        if all(map(self._store.files.exists, folders - set(self.folders(table)))):
+            return self._read_folders(table.schema, sorted(folders))
+        return self.written_since(self._store.snapshot(version), table)
+
     def attach(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet data without copying it. That data is never changed."""
         self._set_folders(table, [FileSystem(self.spark, path).qualify(path)], "grown_in", "replaced_in")

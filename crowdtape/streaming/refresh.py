@@ -59,8 +59,8 @@ def follow_dumps(
         new, other_post_ids, _ = concurrently(
             change.spark,
             lambda: change.scratch.save(first_arrivals(batch, _RECORD_KEY).where(is_relevant)),
-            lambda: POST_IDS.catch_up(change, store),
-            lambda: COMMENT_IDS.catch_up(change, store),
+            lambda: POST_IDS.catch_up(change),
+            lambda: COMMENT_IDS.catch_up(change),
         )
         _load(change, new.where(F.col("is_post")), new.where(~F.col("is_post")), other_post_ids, scorers)
 

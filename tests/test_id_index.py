@@ -1,5 +1,6 @@
 """The index of a table's ids stays true under every kind of write, and reads only what is new."""
 
+import shutil
 from datetime import date
 
 import numpy as np
@@ -31,7 +32,12 @@ def append(store, **days):
 
 def catch_up(store):
     with store.transaction() as change:
-        return ids_of(INDEX.catch_up(change, store))
+        return ids_of(INDEX.catch_up(change))
+
+
+def rewrite_all(store):
+    with store.transaction() as change:
+        change.update(NOTES, lambda rows: rows.withColumn("stars", F.col("stars") + 1), where=F.lit(True))
 
 
 def test_rewrites_cost_the_index_nothing(spark, store):
@@ -57,6 +63,28 @@ def test_rows_that_were_added_and_then_compacted_cost_their_own_day(store):
     assert ids_of(store.read(INDEX.table)) == ["a", "b", "c"]
 
 
+def test_loads_cost_what_they_wrote_although_every_day_was_rewritten_since(spark, store):
+    append(store, a=1, b=2)
+    catch_up(store)
+    append(store, c=1)
+    with store.transaction() as change:
+        change.merge(NOTES, notes(spark, c=1), lambda rows: rows.union(notes(spark, d=3)))
+    rewrite_all(store)
+    with unreadable(store.read(NOTES), store.snapshot(1).read(NOTES)):
+        assert catch_up(store) == ["c", "d"]
+    assert ids_of(store.read(INDEX.table)) == ["a", "b", "c", "d"]
+
+
+def test_added_rows_are_found_after_their_first_folders_were_cleared_away(store):
+    append(store, a=1)
+    catch_up(store)
+    append(store, b=2)
+    rewrite_all(store)
+    for folder in store.unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert catch_up(store) == ["b"]
+
+
 def test_a_replaced_table_is_indexed_anew(spark, store):
     assert catch_up(store) == []
     append(store, a=1, b=2)
@@ -70,7 +98,7 @@ def test_the_folders_of_a_range_stay_few_however_many_appends_there_are(spark, s
     monkeypatch.setattr(stores, "MAX_RANGE_FOLDERS", 2)
     for id in "abcade":
         with store.transaction() as change:
-            INDEX.catch_up(change, store)
+            INDEX.catch_up(change)
             INDEX.append(change, INDEX.missing(change, notes(spark, **{id: 1})))
             assert len(change.folders(INDEX.table)) <= 3
     assert ids_of(store.read(NOTES)) == ids_of(store.read(INDEX.table)) == list("abcde")
