@@ -32,6 +32,7 @@ from crowdtape.files import FileSystem
 from crowdtape.llm.batches import BATCH_BYTES, map_batches
 from crowdtape.llm.byte_cursors import CHUNK_BYTES, Cursor, FileCursor, MemberCursor
 from crowdtape.scratch import Scratch
+from crowdtape.session import shuffle_tasks
 
 GAP = "gap"
 RECORD_SCHEMA = pa.schema(
@@ -52,7 +53,7 @@ RECORD_SCHEMA = pa.schema(
         "problem": pa.string(),
     }
 )
-# Up to this many revisits, of two ids each, are broadcast so that no page has to be shuffled.
+# Up to this many revisits, of two ids or a digest each, are broadcast so that no page has to be shuffled.
 MAX_BROADCAST_REVISITS = 1_000_000
 # A longer payload is returned in several rows.
 PART_BYTES = 2**25
@@ -66,6 +67,8 @@ _HTTP_HEAD_END = re.compile(_BLANK_LINE)
 _START_BYTES = len(b"WARC/1.1\r\n")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PACK_BYTES = 2**20
+# About what a row takes besides its url and payload.
+_ROW_BYTES = 1000
 _RENAMING_THREADS = 32
 _CROSSING = pa.struct({"stop": pa.int64(), "entry": pa.int64(), "exit": pa.int64(), "searches": pa.bool_()})
 _RANGE = pa.struct({"start": pa.int64(), "stop": pa.int64(), "has_searched": pa.bool_()})
@@ -165,7 +168,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 2**30) -> D
             with _open(source.as_py()) if streams else pa.BufferReader(source.as_buffer()) as file:
                 for row in salvage_range(file, **part.as_py()):
                     rows.append(row | {"path": name.as_py()})
-                    held_bytes += 1000 + len(row.get("url") or "") + len(row.get("payload") or b"")
+                    held_bytes += _ROW_BYTES + len(row.get("url") or "") + len(row.get("payload") or b"")
                     if held_bytes >= BATCH_BYTES:
                         yield _as_columns(rows)
                         rows, held_bytes = [], 0
@@ -180,6 +183,42 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 2**30) -> D
     return map_batches(ranges, salvage_files, from_arrow_schema(RECORD_SCHEMA))
 
 
+def restore_revisits(records: DataFrame, share_bytes: int = 2**26) -> DataFrame:
+    """Rows of `read_archives` in which each revisit has the payload that it stands for, in as many parts.
+
+    Payloads are found by their digest, in any of the archives. A revisit whose response is lost or that states no
+    digest keeps its null payload. All other rows, repeated ones too, pass unchanged, and other columns are dropped.
+    `records` is read several times, so it should be saved.
+
+    Only payloads that are revisited are shuffled. The revisits of a common one, such as an error page, are dealt into
+    shares that fill about `share_bytes` each. Spark would not split them, as they are small until they are joined.
+    """
+    records = records.select(*RECORD_SCHEMA.names)
+    is_revisit = F.col("record_type") == "revisit"
+    revisits = records.where(is_revisit).withColumn("digest", F.coalesce("payload_digest", F.lit("")))
+    wanted = revisits.groupBy("digest").agg(F.count("*").alias("revisits"))
+    scratch, tasks = Scratch(records.sparkSession), shuffle_tasks(records.sparkSession)
+    wanted, found = scratch.save_and_measure(wanted, digests=F.count("*"))
+    stored = records.where(~is_revisit).withColumnRenamed("payload_digest", "digest")
+    digests = F.broadcast(wanted) if found["digests"] <= MAX_BROADCAST_REVISITS else wanted
+    originals = scratch.save(
+        stored.join(digests, "digest", "left_semi")
+        .select("digest", "payload_bytes", "part", "payload")
+        .dropDuplicates(["digest", "part"])
+    )
+
+    restored_bytes = F.col("revisits").cast("double") * (F.zeroifnull("payload_bytes") + _ROW_BYTES)
+    shares = wanted.join(originals.where(F.col("part") == 0), "digest", "left").select(
+        "digest", F.least("revisits", F.ceil(restored_bytes / share_bytes)).alias("shares")
+    )
+    share = F.pmod(F.xxhash64("path", "offset", "record_id"), F.col("shares"))
+    dealt = revisits.join(shares.hint("rebalance"), "digest").withColumn("share", share).drop("part", "payload")
+    numbers = shares.select("digest", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    copies = originals.drop("payload_bytes").join(numbers, "digest")
+    restored = dealt.repartition(tasks, "digest", "share").join(copies.hint("merge"), ["digest", "share"], "left")
+    return records.where(~is_revisit).union(restored.fillna(0, "part").select(*records.columns))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and list what reading them back finds. A gap fails the query."""
     folder = Scratch(spark).path("archives")

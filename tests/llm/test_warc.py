@@ -220,3 +220,25 @@ def test_a_large_file_is_read_by_many_tasks_with_the_same_result(spark, tmp_path
     found = shared.collect()
     assert Counter(row[:-1] for row in found) == Counter(map(tuple, warc.read_archives(spark, str(tmp_path)).collect()))
     assert len({row.task for row in found if "large" in row.path}) > 3
+
+
+def test_restored_revisits_give_every_page_back_and_a_common_payload_is_shared(spark, tmp_path):
+    htmls = [*ODD_TEXTS, *ODD_TEXTS, "alone", *["not found"] * 400]
+    warc.write_archives(frame(spark, PAGES, [(id, f"{id}", html) for id, html in enumerate(htmls)]), f"{tmp_path}/warc")
+    warc.read_archives(spark, f"{tmp_path}/warc").write.parquet(f"{tmp_path}/records")
+    records = spark.read.parquet(f"{tmp_path}/records").withColumn("share", F.lit("extra"))
+    found = warc.restore_revisits(records, share_bytes=10_000).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(id, (html or "").encode()) for id, html in enumerate(htmls)]
+    assert sorted((int(row.url), row.payload) for row in found) == expected
+    assert max(Counter(row.task for row in found if row.payload == b"not found").values()) < 400 / 3
+
+
+def test_restoring_payloads_in_parts_lost_ones_and_no_records(spark):
+    parts = [("response", "long", 0, b"first"), ("response", "long", 1, b"second")]
+    unchanged = [*parts, *parts, (warc.GAP, None, None, None), ("revisit", "lost", 0, None), ("revisit", None, 0, None)]
+    names = "record_type", "payload_digest", "part", "payload"
+    rows = [dict(zip(names, row)) for row in [*unchanged, *[("revisit", "long", 0, None)] * 2]]
+    records = spark.createDataFrame(pa.Table.from_pylist(rows, warc.RECORD_SCHEMA))
+    restored = [("revisit", *row[1:]) for row in parts] * 2
+    assert Counter(map(tuple, warc.restore_revisits(records).select(*names).collect())) == Counter(unchanged + restored)
+    assert warc.restore_revisits(records.limit(0)).collect() == []
