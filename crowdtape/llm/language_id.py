@@ -30,6 +30,7 @@ from crowdtape.llm.batches import (
     text_udf,
     translate,
 )
+from crowdtape.llm.model_files import read_arrays, write_arrays
 from crowdtape.llm.sentence_pieces import Vocabulary, load_vocabulary
 from crowdtape.scratch import Scratch
 
@@ -278,6 +279,19 @@ def build_trie(vocabulary: Vocabulary) -> PieceTrie:
     return PieceTrie(pd.Index(arcs), pieces, int(pieces.max()) + 1, max(map(len, vocabulary.pieces), default=1))
 
 
+def save(spark: SparkSession, models: LanguageModels, path: str) -> None:
+    """Write the models to a new file. It holds their pieces too, so using it takes no tokenizer."""
+    learnt = {"languages": models.languages, "priors": models.priors, "probabilities": models.probabilities}
+    write_arrays(spark, path, **learnt, **vars(models.trie))
+
+
+def load(spark: SparkSession, path: str) -> LanguageModels:
+    """The models that `save` wrote."""
+    arrays = read_arrays(spark, path)
+    trie = PieceTrie(pd.Index(arrays["arcs"]), arrays["pieces"], int(arrays["unknown"]), int(arrays["longest"]))
+    return LanguageModels(arrays["languages"].tolist(), arrays["priors"], arrays["probabilities"], trie)
+
+
 def train(
     labelled: DataFrame,
     vocabulary: Vocabulary,

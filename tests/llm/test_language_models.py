@@ -124,6 +124,17 @@ def test_languages_of_odd_texts_and_a_tie(spark, vocabulary):
     assert (found[10][0], found[11]) == ("ja", ("en", pytest.approx(0.5, abs=0.01)))
 
 
+@pytest.mark.parametrize("languages", [["de", "zh-Hant"], []])
+def test_saved_language_models_score_alike(spark, vocabulary, tmp_path, languages):
+    trie, texts = language_id.build_trie(vocabulary), pa.array(ODD_TEXTS[1:])
+    probabilities = np.random.default_rng(3).dirichlet(np.ones(trie.unknown + 1), len(languages))
+    models = language_id.LanguageModels(languages, np.full(len(languages), 0.5), probabilities, trie)
+    language_id.save(spark, models, str(tmp_path / "languages.npz"))
+    loaded = language_id.load(spark, str(tmp_path / "languages.npz"))
+    found, expected = ([column.tolist() for column in language_id.TextScorer(own)(texts)] for own in (loaded, models))
+    assert found == expected
+
+
 def test_no_labelled_document(spark, vocabulary):
     models = language_id.train(frame(spark, "lang string, text string", []), vocabulary)
     assert rows_of(language_id.identify(documents(spark, [(1, "word")]), models)) == [(1, "word", "und", 0, 0)]
