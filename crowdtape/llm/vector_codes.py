@@ -8,9 +8,12 @@ for each group of other entries, each with the round in which it was exact. With
 bound is corrected by how far entries lie from where they were in that round. That net displacement is never more
 than the sum of the steps in between (Newling and Fleuret 2016, "Fast k-means with accurate bounds"). Only groups
 that the corrected bounds can't rule out are scanned again.
+
+Between rounds a vector, its bounds and their stamps are one record of the narrowest integers that hold them.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -20,14 +23,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdtape.llm.batches import as_lists, as_matrix, map_batches, string_bytes
 from crowdtape.llm.model_files import read_arrays, write_arrays
 from crowdtape.operators.partitioning import with_group_totals
-from crowdtape.scratch import Scratch
+from crowdtape.scratch import Scratch, materialize
 
 # Above every squared distance, as `compress` makes sure.
 _FAR = 2**62
+_STATE_COLUMNS = "record binary, code binary, error long, distances long, totals array<long>"
 
 
 @dataclass(frozen=True)
@@ -80,14 +85,13 @@ class Compression:
 
         Rows are treated as by `compress`, but the length that counts is that of the vectors trained on.
         """
-        parts, entries, _ = self.codebooks.shape
+        entries = self.codebooks.shape[1]
         if not entries:
             raise ValueError("codebooks that were trained on no vectors can't encode any")
-        points = _integer_points(vectors, self.scale).where(F.array_size("point") == self.length)
-        _commonest_length(points)
-        quantiser = Quantiser(parts, entries, rounds=0, scale=self.scale, group_size=entries)
-        state = _without_bounds(_filled_up(points, self.length, parts), entries, quantiser)
-        return replace(self, codes=_codes(_assign_all(state, self.codebooks[None], quantiser.group_size)))
+        usable = _usable(vectors).where(F.array_size("vector") == self.length)
+        largest = max(_measure(usable, self.scale)[1], int(np.abs(self.codebooks).max()))
+        quantiser = Quantiser(len(self.codebooks), entries, rounds=0, scale=self.scale, group_size=entries)
+        return replace(self, codes=_codes(_assign_all(usable, self.codebooks[None], quantiser, largest)))
 
     def save(self, folder: str) -> None:
         """Write the codes and then their codebooks to a new folder. Only a finished one can be loaded."""
@@ -114,23 +118,21 @@ def compress(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> Compress
     count and stay. Other columns are kept, unless the result has their name. No vectors give no codes and no entries.
     Components too large for a squared distance to fit into 62 bits are refused; a smaller `scale` admits them.
     """
-    points = _integer_points(vectors, quantiser.scale)
-    length = _commonest_length(points)
-    width = -(-length // quantiser.parts)
-    points = _filled_up(points.where(F.array_size("point") == length), length, quantiser.parts)
-
-    first = points.orderBy(F.asc_nulls_last("row.vec_id"), "point").select("point").take(quantiser.entries)
-    history = np.array(first, np.int64).reshape(1, len(first), quantiser.parts, width).swapaxes(1, 2)
-
-    state, previous = _without_bounds(points, len(first), quantiser), Scratch(vectors.sparkSession)
-    for finished in range(quantiser.rounds + 1):
-        if finished:
-            history = np.concatenate([history, [_means(state, history[-1])]])
+    usable = _usable(vectors)
+    length, largest = _measure(usable, quantiser.scale)
+    state = usable.where(F.array_size("vector") == length)
+    first = state.orderBy(F.asc_nulls_last("row.vec_id"), "vector").select("vector").take(quantiser.entries)
+    history = _points(np.array(first).reshape(len(first), length), quantiser).swapaxes(0, 1)[None]
+
+    previous = Scratch(vectors.sparkSession)
+    for _ in range(quantiser.rounds):
         with previous:
             current = Scratch(vectors.sparkSession)
-            state = current.save(_assign_all(state, history, quantiser.group_size))
-        previous = current
-    return Compression(_codes(state), history[-1], quantiser.scale, length)
+            state = current.save(_assign_all(state, history, quantiser, largest))
+        previous, history = current, np.concatenate([history, [_means(state, history[-1])]])
+    with previous:
+        codes = materialize(_codes(_assign_all(state, history, quantiser, largest)))
+    return Compression(codes, history[-1], quantiser.scale, length)
 
 
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +171,10 @@ def assign(
     is_open[rows, codes[rows] // group_size] = True
 
     nearest, best, second = (np.full(is_open.shape, _FAR) for _ in range(3))
+    lifted_points, lifted_entries = _lifted(points, codebook)
     for group, (start, end) in enumerate(pairwise([*starts, len(codebook)])):
         scanned = np.flatnonzero(is_open[:, group])
-        distances = _squared_distances(points[scanned], codebook[start:end])
+        distances = lifted_points[scanned] @ lifted_entries[start:end].T
         winners = np.arange(len(scanned)), distances.argmin(axis=1)
         nearest[scanned, group], best[scanned, group] = start + winners[1], distances[winners]
         distances[winners] = _FAR
@@ -189,26 +192,32 @@ def _root_above(squares: np.ndarray) -> np.ndarray:
     return np.sqrt(squares).astype(np.int64) + 1
 
 
-def _squared_distances(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """Exact for every point and entry. Doubles multiply much faster, and lose nothing below 2 ** 53."""
-    largest_product = float(np.abs(points).max(initial=0)) * float(np.abs(entries).max()) * entries.shape[1]
-    exact = np.float64 if largest_product < 2**53 else np.int64
-    products = (points.astype(exact) @ entries.astype(exact).T).astype(np.int64)
-    return np.square(points).sum(axis=1)[:, None] - 2 * products + np.square(entries).sum(axis=1)
-
+def _lifted(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both with two more components, so that their inner products are their exact squared distances.
 
-def _integer_points(vectors: DataFrame, scale: int) -> DataFrame:
-    """Each usable vector as a `point`, with its other columns as one `row`."""
-    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    Doubles multiply much faster than integers, and lose nothing below 2 ** 53.
+    """
+    widest_gap = int(np.abs(points).max(initial=0)) + int(np.abs(entries).max())
+    exact = np.float64 if widest_gap**2 * entries.shape[1] < 2**53 else np.int64
+    left = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points), np.int64)])
+    right = np.column_stack([-2 * entries, np.ones(len(entries), np.int64), np.square(entries).sum(axis=1)])
+    return left.astype(exact), right.astype(exact)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Each usable `vector`, with its other columns as one `row`."""
+    vector = F.col("embedding").cast("array<double>")
+    # NaN sorts above infinity, and a search that fails gives null if it has met one.
+    is_finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)
     carried = [vectors[name] for name in vectors.columns if name.lower() != "embedding"]
-    return vectors.where(is_finite & (F.array_size("embedding") > 0)).select(
-        F.struct(*carried).alias("row"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("point"),
-    )
+    return vectors.where(is_finite).select(F.struct(*carried).alias("row"), vector.alias("vector"))
 
 
-def _filled_up(points: DataFrame, length: int, parts: int) -> DataFrame:
-    return points.withColumn("point", F.concat("point", F.array_repeat(F.lit(0).cast("long"), -length % parts)))
+def _points(vectors: np.ndarray, quantiser: Quantiser) -> np.ndarray:
+    """Integers by vector, part and position within the part."""
+    filled = np.pad(vectors, [(0, 0), (0, -vectors.shape[1] % quantiser.parts)])
+    shape = len(filled), quantiser.parts, filled.shape[1] // quantiser.parts
+    return np.floor(filled * quantiser.scale).astype(np.int64).reshape(shape)
 
 
 def _codes(state: DataFrame) -> DataFrame:
@@ -218,59 +227,76 @@ def _codes(state: DataFrame) -> DataFrame:
     return state.where(F.isnotnull("code")).select(row.alias("row")).select("row.*")
 
 
-def _commonest_length(points: DataFrame) -> int:
-    """The length of most vectors, the greatest of equally common ones, once their components are known to fit."""
-    extremes = F.max(F.array_max("point")).alias("highest"), F.min(F.array_min("point")).alias("lowest")
-    lengths = points.groupBy(F.array_size("point").alias("length")).agg(F.count("*").alias("vectors"), *extremes)
-    found = lengths.orderBy(F.desc("vectors"), F.desc("length")).first()
-    if found and found.length * (2 * max(found.highest, -found.lowest)) ** 2 >= _FAR:
-        raise ValueError(f"scaled components from {found.lowest} to {found.highest} are too large; lower the scale")
-    return found.length if found else 1
-
-
-def _without_bounds(points: DataFrame, entries: int, quantiser: Quantiser) -> DataFrame:
-    """The state before the first round."""
-    num_bounds = quantiser.parts * (1 + len(range(0, entries, quantiser.group_size)))
-    zero = F.lit(0).cast("long")
-    return points.select(
-        "*",
-        F.lit(bytes(quantiser.parts)).alias("code"),
-        F.array_repeat(zero, num_bounds).alias("bounds"),
-        F.array_repeat(zero, num_bounds).alias("stamps"),
-        zero.alias("error"),
-        zero.alias("distances"),
-        F.lit(None).cast("array<long>").alias("totals"),
-    )
+def _measure(usable: DataFrame, scale: int) -> tuple[int, int]:
+    """The length of most vectors, the greatest of equally common ones, and a bound on their scaled components."""
+    magnitude = F.max(F.greatest(F.array_max("vector"), -F.array_min("vector"))).alias("magnitude")
+    lengths = usable.groupBy(F.array_size("vector").alias("length")).agg(F.count("*").alias("vectors"), magnitude)
+    length, _, magnitude = lengths.orderBy(F.desc("vectors"), F.desc("length")).first() or (1, 0, 0.0)
+    largest = math.ceil(min(magnitude * scale, _FAR))
+    if length * (2 * largest) ** 2 >= _FAR:
+        raise ValueError(f"a component of {magnitude} is too large at a scale of {scale}; lower the scale")
+    return length, largest
 
 
-def _assign_all(state: DataFrame, history: np.ndarray, group_size: int) -> DataFrame:
-    """The next state. Each task adds one row with only `totals`: for every entry its number of parts and their sums."""
+def _record_type(history: np.ndarray, quantiser: Quantiser, largest: int) -> np.dtype:
+    """What a vector carries from round to round, if no component's magnitude is above `largest`."""
     _, parts, entries, width = history.shape
-    names = state.columns
+    holds_any_distance = np.min_scalar_type(-math.isqrt(width * (2 * largest) ** 2) - 3)
+    bounds = parts, 1 + len(range(0, entries, quantiser.group_size))
+    return np.dtype(
+        [
+            ("point", holds_any_distance, (parts, width)),
+            ("bounds", holds_any_distance, bounds),
+            ("stamps", np.min_scalar_type(quantiser.rounds), bounds),
+        ]
+    )
+
+
+def _assign_all(state: DataFrame, history: np.ndarray, quantiser: Quantiser, largest: int) -> DataFrame:
+    """The state after a round, from that before it or from the usable vectors.
+
+    Each task adds one row with only `totals`: for every entry its number of parts and their sums.
+    """
+    rounds, parts, entries, width = history.shape
+    record_type = _record_type(history, quantiser, largest)
+
+    def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if rounds > 1:
+            records, codes = (string_bytes(batch[name])[0].copy() for name in ("record", "code"))
+            return records.view(record_type), codes.reshape(-1, parts).astype(np.int64), batch["distances"].to_numpy()
+        records = np.zeros(len(batch), record_type)
+        records["point"] = _points(as_matrix(batch["vector"]), quantiser)
+        return records, np.zeros((len(batch), parts), np.int64), np.zeros(len(batch), np.int64)
 
     def assign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
         totals = np.zeros((parts, 1 + width, entries), np.int64)
         for batch in filter(len, batches):
-            points, bounds, stamps = (
-                as_matrix(batch[name]).reshape(len(batch), parts, -1).copy() for name in ("point", "bounds", "stamps")
-            )
-            codes = string_bytes(batch["code"])[0].reshape(-1, parts).astype(np.int64)
-            distances = batch["distances"].to_numpy()
+            records, codes, distances = unpack(batch)
+            points, bounds, stamps = (records[name].astype(np.int64) for name in record_type.names)
             for part in range(parts):
                 own = codes[:, part], bounds[:, part], stamps[:, part]
-                distances = distances + assign(points[:, part], history[:, part], *own, group_size)
+                distances = distances + assign(points[:, part], history[:, part], *own, quantiser.group_size)
                 for total, values in zip(totals[part], [1, *points[:, part].T], strict=True):
                     np.add.at(total, codes[:, part], values)
-            yield {name: batch[name] for name in names} | {
-                "code": pa.array(codes.astype(np.uint8).view(f"S{parts}").ravel(), pa.binary(parts)),
-                "bounds": as_lists(bounds),
-                "stamps": as_lists(stamps),
+            # Only the lower bound of a group without other entries can be too large, and it may be lowered.
+            records["bounds"], records["stamps"] = np.minimum(bounds, np.iinfo(records["bounds"].dtype).max), stamps
+            yield {
+                "row": batch["row"],
+                "record": _as_bytes(records),
+                "code": _as_bytes(codes.astype(np.uint8)),
                 "error": np.square(points - history[-1, np.arange(parts), codes]).sum(axis=(1, 2)),
                 "distances": distances,
             }
         yield {"totals": as_lists(totals[None])}
 
-    return map_batches(state.where(F.isnotnull("code")), assign_batches, state.schema.toNullable())
+    schema = StructType([state.schema["row"], *StructType.fromDDL(_STATE_COLUMNS)]).toNullable()
+    given = state.where(F.isnotnull("code")).drop("error", "totals") if rounds > 1 else state
+    return map_batches(given, assign_batches, schema)
+
+
+def _as_bytes(rows: np.ndarray) -> pa.Array:
+    """One value for each entry of an array's first axis. Spark moves bytes much faster than lists of numbers."""
+    return pa.Array.from_buffers(pa.binary(rows.nbytes // len(rows)), len(rows), [None, pa.py_buffer(rows.tobytes())])
 
 
 def _means(state: DataFrame, codebooks: np.ndarray) -> np.ndarray:

@@ -91,7 +91,7 @@ def test_clustered_vectors_need_few_distances_and_decode_closely(spark):
 
 def test_repeated_rows_null_ids_other_lengths_and_clashing_names(spark):
     rows = [(1, 7, [1.0, 2.0, -3.5]), (1, 7, [1.0, 2.0, -3.5]), (2, None, [4.0, 4.0, 4.0]), (None, 8, [0.0, 0.0, 0.5])]
-    clashing = dict.fromkeys(["row", "point", "error"], F.lit("x"))
+    clashing = dict.fromkeys(["row", "point", "vector", "record", "error"], F.lit("x"))
     given = frame(spark, EMBEDDINGS, [*rows, (0, 1, [1.0])]).withColumns(clashing)
     quantiser = Quantiser(parts=2, entries=3, rounds=1, scale=1)
     codes, errors, _ = by_full_scans([[*vector, 0] for *_, vector in rows], quantiser)
@@ -99,6 +99,17 @@ def test_repeated_rows_null_ids_other_lengths_and_clashing_names(spark):
     assert_rows(found, [(*row[:2], "x", "x", code, error) for row, code, error in zip(rows, codes, errors)])
 
 
+@pytest.mark.parametrize("largest", [31, 32, 8191, 8192, 2**28])
+def test_records_hold_the_longest_distance_at_each_width_of_integer(spark, largest):
+    """Opposite corners lie four times the largest component apart, and the last group holds a single entry."""
+    corners = np.random.default_rng(largest).choice([-largest, largest], (60, 4))
+    vectors = np.vstack([np.full((3, 4), largest), np.full((1, 4), -largest), corners]).astype(float).tolist()
+    quantiser = Quantiser(parts=1, entries=3, rounds=2, scale=1, group_size=2)
+    codes, errors, _ = by_full_scans(vectors, quantiser)
+    found = vector_codes.compress(frame(spark, "vec_id long, embedding array<double>", enumerate(vectors)), quantiser)
+    assert_rows(found.codes.select("vec_id", "code", "error"), list(zip(range(len(vectors)), codes, errors)))
+
+
 def test_saved_codebooks_encode_later_vectors_and_decode_to_their_length(spark, tmp_path):
     vectors = np.random.default_rng(2).normal(size=(300, 7))
     given = frame(spark, EMBEDDINGS, [(id, 1, vector) for id, vector in enumerate(vectors.tolist())])
