@@ -7,7 +7,7 @@ The method is that of Christiani, Pagh and Sivertsen (2018, "Scalable and Robust
    value, so that a pair at the threshold is expected to stay together in one child. Small buckets are compared
    by brute force on the sketches; large ones split again. Independent runs raise the recall to its target.
 3. What a bucket leaves together is a cell of candidates, whose similarities are computed exactly from the shingles.
-   Each set has one home, shared with its close candidates, and its shingles travel once for each home in its cells.
+   Each set has one home, shared with its close candidates, and its text travels once for each home in its cells.
    So no link is false, a link found in several runs counts once, no pair is ever a row, and the work follows the
    cells, however far they are chained together.
 """
@@ -33,25 +33,29 @@ from crowdtape.llm.batches import (
     scramble,
     split_words,
     string_bytes,
+    text_slices,
     text_udf,
 )
 from crowdtape.llm.tiles import compare_blocks, smallest_reached, total_links
 from crowdtape.operators.graphs import connected_components
-from crowdtape.operators.partitioning import first_per_group, with_group_totals
+from crowdtape.operators.partitioning import first_per_group, sift, with_group_totals
 from crowdtape.scratch import Scratch, materialize
+from crowdtape.session import cautious_broadcasts, preferring
 
 SKETCH_TOKENS = 128
 # Splits depend on the set alone, so several are made between two shuffles.
 SPLITS_PER_LEVEL = 4
 # Up to this many rows of a few integers are broadcast, so that no text has to be shuffled to meet them.
 MAX_BROADCAST_IDS = 2_000_000
-# Blocks of long documents have fewer members, so that they hold about this many shingles at most.
-_BLOCK_SHINGLES = 500_000
+# Blocks of long documents have fewer members, so that they hold about this many shingles and bytes at most.
+_BLOCK_SHINGLES, _BLOCK_BYTES = 500_000, 2**24
 # The centre of a crowd holds the shingles that most of this many members have.
 _CENTRE_VOTERS = 9
 _MATRIX_COLUMNS = 2048
 # The two homes in a crowd whose members need not be compared with each other: all of them are linked, or none.
 _CORE, _STRANGERS = "core", "strangers"
+# Every step is saved, so its shuffle files are never read again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -77,9 +81,9 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
     with fewer words than a shingle is one shingle. A row without an id or without words links with nothing.
     Repeated rows link with each other and are all returned. Other columns are ignored; no rows give no rows.
     """
-    docs = docs.select("doc_id", "text")
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     sketch = text_udf(lambda texts: _min_hashes(*_shingles(texts, join.shingle_words), join.seed), "binary")
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(spark) as scratch, cautious_broadcasts(spark), preferring(spark, _DROP_SHUFFLE_FILES):
         digest = F.when(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"), F.unhex(F.sha2("text", 256)))
         sketched = scratch.save(docs.select("doc_id", digest.alias("digest"), sketch("text").alias("sketch")))
         distinct, found = scratch.save_and_measure(
@@ -89,9 +93,9 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
             sets=F.count("*"),
         )
         cells, has_crowds = _candidate_cells(distinct, found["sets"], join, scratch)
-        sets = _sets_at_home(docs, distinct, cells, has_crowds, join, scratch)
-        members = _settle_crowds(sets, join, scratch) if has_crowds else sets
-        exact = _exact_links(sets, members, cells, join, scratch)
+        sets = _sets_at_home(docs, distinct, cells, join, scratch)
+        members = _settle_crowds(docs, sets, cells, join, scratch) if has_crowds else sets
+        exact = _exact_links(docs, members, cells, join, scratch)
 
         outcomes = distinct.select("digest", "node", "copies").join(total_links(exact, scratch), "node", "left")
         class_id = F.coalesce("component", "node", "doc_id")
@@ -149,6 +153,13 @@ def _saved_for_joining(ids: DataFrame, scratch: Scratch) -> DataFrame:
     return F.broadcast(saved) if found["ids"] <= MAX_BROADCAST_IDS else saved
 
 
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `text` to saved rows, one for each `node`. Few other texts are shuffled; neither side is broadcast."""
+    wanted, _ = sift(docs, "doc_id", nodes.select("node"))
+    found = nodes.hint("merge").join(wanted, F.col("doc_id") == F.col("node"))
+    return found.drop("doc_id").dropDuplicates(["node"])
+
+
 def _candidate_cells(distinct: DataFrame, num_sets: int, join: Join, scratch: Scratch) -> tuple[DataFrame, bool]:
     """Each `cell` and `node` in it, with the cell's `first` node and whether it `is_crowd`; and whether any is.
 
@@ -205,40 +216,35 @@ def _candidate_cells(distinct: DataFrame, num_sets: int, join: Join, scratch: Sc
     return cells, found["crowded"] > 0
 
 
-def _sets_at_home(
-    docs: DataFrame, distinct: DataFrame, cells: DataFrame, has_crowds: bool, join: Join, scratch: Scratch
-) -> DataFrame:
-    """The `shingles`, `size`, `copies` and `home` of each `node` in a cell, and its `crowd` if there are any.
+def _sets_at_home(docs: DataFrame, distinct: DataFrame, cells: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
+    """The `size`, `copies` and `home` of each `node` in a cell, and the `bytes` of its text.
 
     A set's home is the first node of its cells, of its crowded ones if it has any.
     """
     home = F.coalesce(F.min(F.when(F.col("is_crowd"), F.col("first"))), F.min("first"))
     candidates = cells.groupBy("node").agg(home.alias("home")).join(distinct.select("node", "copies"), "node")
-    if has_crowds:
-        edges = cells.where(F.col("is_crowd")).select("node", "first").distinct().toDF("source", "target")
-        crowds = connected_components(edges).withColumnRenamed("component", "crowd")
-        candidates = candidates.join(crowds, "node", "left")
-
-    def distinct_shingles(texts: pa.Array) -> list[np.ndarray]:
-        shingles, offsets = _shingles(texts, join.shingle_words)
-        return list(map(pd.unique, np.split(shingles.view(np.int64), offsets[1:-1])))
-
-    return scratch.save(
-        docs.join(_saved_for_joining(candidates, scratch), F.col("doc_id") == F.col("node"))
-        .dropDuplicates(["node"])
-        .select(*candidates.columns, text_udf(distinct_shingles, "array<long>")("text").alias("shingles"))
-        .withColumns({"size": F.size("shingles"), "standing": F.lit(None).cast("string")})
+    size = text_udf(lambda texts: list(map(len, _shingle_sets(texts, join.shingle_words))), "int")
+    wanted, _ = sift(docs, "doc_id", cells.select("node"))
+    sizes = wanted.groupBy(F.col("doc_id").cast("long").alias("node")).agg(
+        F.max(size("text")).alias("size"), F.max(F.octet_length("text")).alias("bytes")
     )
+    return scratch.save(candidates.join(sizes, "node").withColumn("standing", F.lit(None).cast("string")))
 
 
-def _settle_crowds(sets: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
-    """The sets without their shingles, with a `standing` and a new `home` for two kinds of members of a crowd.
+def _settle_crowds(docs: DataFrame, sets: DataFrame, cells: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
+    """The sets, with a `standing` and a new `home` for two kinds of members of a crowd.
 
     Jaccard distance obeys the triangle inequality, so the sets within half the allowed distance of the crowd's
     centre, its core, are all linked. Strangers, such as pages on one template, have each used up more than half of
     that distance on shingles that no other has, so no two are linked. Neither kind costs the square of its number.
     """
-    crowded = sets.where(F.isnotnull("crowd"))
+    edges = cells.where(F.col("is_crowd")).select("node", "first").distinct().toDF("source", "target")
+    shingles = text_udf(partial(_shingle_sets, width=join.shingle_words), "array<long>")
+    crowded = scratch.save(
+        _with_texts(connected_components(edges), docs)
+        .select("node", F.col("component").alias("crowd"), shingles("text").alias("shingles"))
+        .withColumn("size", F.size("shingles"))
+    )
     centres = (
         first_per_group(crowded, ["crowd"], [F.xxhash64("node")], _CENTRE_VOTERS)
         .select("crowd", F.explode("shingles").alias("shingle"))
@@ -269,15 +275,15 @@ def _settle_crowds(sets: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
     )
     standing = F.when(F.col("is_central"), _CORE).when(sets_apart(F.col("private")), _STRANGERS)
     home = F.when(standing.isNull(), F.col("home")).otherwise(F.xxhash64("crowd", standing))
-    facts = measured.select("node", "is_central").join(private, "node", "left")
-    return sets.drop("shingles").join(facts, "node", "left").withColumns({"standing": standing, "home": home})
+    facts = measured.select("node", "crowd", "is_central").join(private, "node", "left")
+    return sets.join(facts, "node", "left").withColumns({"standing": standing, "home": home})
 
 
-def _exact_links(sets: DataFrame, members: DataFrame, cells: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
+def _exact_links(docs: DataFrame, members: DataFrame, cells: DataFrame, join: Join, scratch: Scratch) -> DataFrame:
     """Cut the homes of the `members` into blocks, and compare each set with the blocks that appear in its cells."""
-    block_share = F.greatest(F.lit(1 / join.block_size), F.col("size") / _BLOCK_SHINGLES)
+    block_share = F.greatest(F.lit(1 / join.block_size), F.col("size") / _BLOCK_SHINGLES, F.col("bytes") / _BLOCK_BYTES)
     totals = {"blocks": F.ceil(F.sum(block_share)), "all_copies": F.sum("copies"), "reached": F.min("node")}
-    placed = with_group_totals(members.select("node", "copies", "size", "home", "standing"), "home", **totals)
+    placed = with_group_totals(members.select("node", "copies", "size", "bytes", "home", "standing"), "home", **totals)
     placed = scratch.save(placed.withColumn("number", F.pmod(F.xxhash64("node"), F.col("blocks"))))
 
     # A crowded cell names whole homes, so that its list doesn't grow with their size.
@@ -296,13 +302,18 @@ def _exact_links(sets: DataFrame, members: DataFrame, cells: DataFrame, join: Jo
 
     elsewhere = F.filter(F.coalesce("spans", F.array()), lambda span: span["home"] != F.col("home"))
     met = F.when(F.isnull("standing"), F.array_append(elsewhere, whole_home)).otherwise(elsewhere)
-    routes = placed.join(visits, "node", "left").select(
-        "node",
-        F.xxhash64("home", "number").alias("block"),
-        F.explode(F.array_distinct(F.flatten(F.transform(met, blocks_in)))).alias("other"),
+    routes = scratch.save(
+        placed.join(visits, "node", "left")
+        .select("node", "copies", F.xxhash64("home", "number").alias("block"), met.alias("met"))
+        .where(F.size("met") > 0)
     )
-    meeting = sets.select("node", "copies", "size", "shingles").join(_saved_for_joining(routes, scratch), "node")
-    compared = compare_blocks(meeting, lambda left, right: _similarities(left, right) >= join.threshold)
+    others = F.array_distinct(F.flatten(F.transform("met", blocks_in)))
+    meeting = _with_texts(routes, docs).select("node", "copies", "text", "block", F.explode(others).alias("other"))
+
+    def are_linked(left: pa.Table, right: pa.Table) -> np.ndarray:
+        return _similarities(left, right, join.shingle_words) >= join.threshold
+
+    compared = compare_blocks(meeting, are_linked)
     within_core = (F.col("all_copies") - F.col("copies")).alias("links")
     return compared.unionByName(placed.where(F.col("standing") == _CORE).select("node", within_core, "reached"))
 
@@ -322,6 +333,12 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return scramble(windows[ends_in_own_text]), offsets_of(lengths + missing - width + 1)
 
 
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    shingles, offsets = _shingles(texts, width)
+    return list(map(pd.unique, np.split(shingles.view(np.int64), offsets[1:-1])))
+
+
 def _min_hashes(shingles: np.ndarray, offsets: np.ndarray, seed: int) -> pa.Array:
     """Each set's sketch: 16 bits of its first shingle in each of `SKETCH_TOKENS` random orders."""
     values = shingles.astype(np.uint32)
@@ -379,11 +396,12 @@ def _brute_force(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
         yield {"cell": names[roots[in_cell]], "node": nodes[in_cell], "first": firsts[roots[in_cell]]}
 
 
-def _similarities(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """The Jaccard similarity of each left set with each right one, as a product of incidence matrices."""
+def _similarities(left: pa.Table, right: pa.Table, width: int) -> np.ndarray:
+    """The Jaccard similarity of each left text with each right one, as a product of incidence matrices."""
     sides = [left] if left is right else [left, right]
-    sizes = np.concatenate([side["size"].to_numpy() for side in sides])
-    listed = pa.concat_arrays([side["shingles"].combine_chunks().flatten() for side in sides]).to_numpy()
+    slices = (texts for side in sides for texts in text_slices(side["text"].combine_chunks()))
+    sets = [shingles for texts in slices for shingles in _shingle_sets(texts, width)]
+    sizes, listed = np.array(list(map(len, sets))), np.concatenate(sets)
     order = np.argsort(listed)
     repeats = np.diff(listed[order]) == 0
     is_shared = np.append(repeats, False) | np.append(False, repeats)

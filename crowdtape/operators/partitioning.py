@@ -19,6 +19,8 @@ _TRIMMED_EARLY = 1000
 _SALT_BUCKETS = 256
 # monotonically_increasing_id keeps the partition above these bits and counts its rows below them.
 _ROW_BITS = 33
+# The filter of `sift` has at most this many words of 64 bits, which take a few megabytes as a broadcast.
+FILTER_WORDS = 2**16
 
 
 def spread(rows: DataFrame, by: Column | str) -> DataFrame:
@@ -39,6 +41,25 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(known, key, "left_anti")
 
 
+def sift(rows: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer `key` may be in the one column of `ids`, and the rest, whose key is surely not.
+
+    Only the first need to be shuffled for an exact join. No row moves here: a Bloom filter is broadcast, whose size
+    is bounded however many ids there are. It lets 1 in 6 other rows through at a million ids, and most at five.
+    """
+
+    def word_and_bits(name: str) -> tuple[Column, Column]:
+        id = F.col(name).try_cast("long")
+        first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(id, F.lit(k))) for k in range(2))
+        return F.pmod(F.xxhash64(id), F.lit(FILTER_WORDS)), first.bitwiseOR(second)
+
+    word, bits = word_and_bits(*ids.columns)
+    words = F.broadcast(ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = word_and_bits(key)
+    passes = F.isnotnull(key) & (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without a hot group meeting in one task."""
     summary = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))

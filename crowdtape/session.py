@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SPARK_DEFAULT_PARTITIONS = 200
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+_CAUTIOUS_BROADCAST_BYTES = 2**18
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +56,26 @@ def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.unset(key)
 
 
+@contextmanager
+def cautious_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """For the block only, let Spark broadcast no more than would fit its driver at a hundred times the estimate.
+
+    Spark estimates a table from its compressed files, and takes no account of the rows that `explode` adds.
+    """
+    if spark._jconf.autoBroadcastJoinThreshold() <= _CAUTIOUS_BROADCAST_BYTES:
+        yield
+        return
+    chosen = spark.conf.get(BROADCAST_THRESHOLD, None)
+    spark.conf.set(BROADCAST_THRESHOLD, _CAUTIOUS_BROADCAST_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(BROADCAST_THRESHOLD)
+        else:
+            spark.conf.set(BROADCAST_THRESHOLD, chosen)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of independent Spark actions, submitted together so that small ones leave no core idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -14,8 +15,11 @@ from crowdtape.llm import embedding_duplicates, jaccard_join
 from crowdtape.llm.embedding_duplicates import Search
 from crowdtape.llm.jaccard_join import Join
 from crowdtape.llm.tiles import compare_blocks, compare_in_tiles
+from crowdtape.operators import partitioning
+from crowdtape.scratch import Scratch
+from crowdtape.session import BROADCAST_THRESHOLD, preferring
 from tests.llm.corpora import ODD_TEXTS, classes_by_brute_force, documents, random_words, sample_rows
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 EMBEDDINGS = "vec_id long, label int, embedding array<double>"
 
@@ -96,6 +100,41 @@ def test_pages_on_one_template_are_compared_only_with_the_few_that_may_be_linked
     assert shipped_sets[0] < 3 * pages
 
 
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """Gets the plan of each table that is saved."""
+    plans, save = [], Scratch.save
+
+    def watched(scratch, rows):
+        plans.append(plan_of(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", watched)
+    return plans
+
+
+def near_pairs(count):
+    """Rows in which each odd id is a near copy of the id before it."""
+    chance = random.Random(11)
+    texts = [" ".join(random_words(chance, 60)) for _ in range(count)]
+    return list(enumerate(text + ending for text in texts for ending in ("", " again")))
+
+
+def test_the_many_buckets_of_a_small_table_of_sketches_are_not_broadcast(spark, saved_plans):
+    found = jaccard_join.similar_documents(documents(spark, near_pairs(5000)))
+    assert_rows(found, [(id, id - id % 2, 1, id % 2 == 0) for id in range(10_000)])
+    assert set(re.findall(r"(\w+Join) \[path#", "".join(saved_plans))) == {"SortMergeJoin"}
+    assert spark.conf.get(BROADCAST_THRESHOLD, None) is None
+
+
+def test_candidates_are_never_forced_through_a_broadcast_even_if_the_filter_is_full(spark, saved_plans, monkeypatch):
+    monkeypatch.setattr(partitioning, "FILTER_WORDS", 1, raising=False)
+    with preferring(spark, {BROADCAST_THRESHOLD: -1}):
+        found = jaccard_join.similar_documents(documents(spark, [*near_pairs(200), (400, "like no other")]))
+    assert_rows(found, [*((id, id - id % 2, 1, id % 2 == 0) for id in range(400)), (400, 400, 0, True)])
+    assert all("_word#" in join for join in re.findall("BroadcastHashJoin.*", "".join(saved_plans)))
+
+
 def test_the_classes_of_the_sample_corpus_equal_an_exact_join(spark, corpus_dir):
     rows = sample_rows(corpus_dir, "documents")
     sets, holders = [shingles(row["text"]) for row in rows], defaultdict(list)
