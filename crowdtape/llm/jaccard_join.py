@@ -45,8 +45,6 @@ from crowdtape.session import cautious_broadcasts, preferring
 SKETCH_TOKENS = 128
 # Splits depend on the set alone, so several are made between two shuffles.
 SPLITS_PER_LEVEL = 4
-# Up to this many rows of a few integers are broadcast, so that no text has to be shuffled to meet them.
-MAX_BROADCAST_IDS = 2_000_000
 # Blocks of long documents have fewer members, so that they hold about this many shingles and bytes at most.
 _BLOCK_SHINGLES, _BLOCK_BYTES = 500_000, 2**24
 # The centre of a crowd holds the shingles that most of this many members have.
@@ -115,12 +113,14 @@ def drop_near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     Of rows with links that share an id, one stays. A row without an id or without words is like no other, so it
     always stays, even if it is repeated. No rows give no rows.
     """
-    scratch = Scratch(docs.sparkSession)
-    with_duplicates = similar_documents(docs, join).where(F.col("n_links") > 0)
-    classes = _saved_for_joining(with_duplicates.select("doc_id", "kept"), scratch)
-    # Only a row with links can be a repeated one, so the others need not be shuffled to find out.
-    representatives = docs.join(classes.where(F.col("kept")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(classes, "doc_id", "left_anti").unionByName(representatives).to(docs.schema)
+    classes = similar_documents(docs, join).where(F.col("n_links") > 0).select("doc_id", "kept")
+    # Only a row with links can go or be a repeated one, so most others need not be shuffled to find out.
+    suspects, unlinked = sift(docs, "doc_id", classes.select("doc_id"))
+    # Ids compress so well that Spark would take millions of them for a table that it can broadcast.
+    classes = classes.hint("merge")
+    representatives = suspects.join(classes.where(F.col("kept")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    cleared = suspects.join(classes, "doc_id", "left_anti")
+    return unlinked.unionByName(cleared).unionByName(representatives).to(docs.schema)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +147,6 @@ def runs_needed(join: Join, levels: int) -> int:
     return next(runs for runs in count(1) if 1 - chances @ parted**runs >= join.recall)
 
 
-def _saved_for_joining(ids: DataFrame, scratch: Scratch) -> DataFrame:
-    """Saved rows of a few integers, which are broadcast in joins if they are few enough."""
-    saved, found = scratch.save_and_measure(ids, ids=F.count("*"))
-    return F.broadcast(saved) if found["ids"] <= MAX_BROADCAST_IDS else saved
-
-
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the `text` to saved rows, one for each `node`. Few other texts are shuffled; neither side is broadcast."""
     wanted, _ = sift(docs, "doc_id", nodes.select("node"))

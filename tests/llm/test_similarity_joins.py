@@ -135,6 +135,14 @@ def test_candidates_are_never_forced_through_a_broadcast_even_if_the_filter_is_f
     assert all("_word#" in join for join in re.findall("BroadcastHashJoin.*", "".join(saved_plans)))
 
 
+def test_dropping_duplicates_broadcasts_no_list_of_ids_and_keeps_what_the_filter_mistakes(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "FILTER_WORDS", 8, raising=False)
+    pairs, singles = near_pairs(200), [(id, f"like no other {id}") for id in range(400, 600)]
+    kept = jaccard_join.drop_near_duplicates(documents(spark, pairs + singles))
+    assert all("_word#" in join for join in re.findall("BroadcastHashJoin.*", plan_of(kept)))
+    assert_rows(kept, pairs[::2] + singles)
+
+
 def test_the_classes_of_the_sample_corpus_equal_an_exact_join(spark, corpus_dir):
     rows = sample_rows(corpus_dir, "documents")
     sets, holders = [shingles(row["text"]) for row in rows], defaultdict(list)
