@@ -9,7 +9,7 @@ is shuffled, and another indexed rule costs next to nothing.
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from re import _parser
 
@@ -26,6 +26,7 @@ from crowdtape.llm.batches import string_bytes, text_udf
 class Rule:
     """A kind of secret. Its spans are `group` of the pattern's leftmost non-overlapping matches, if long enough.
 
+    With `whole_match`, a span is all of a match whose `group` is long enough, such as a secret with its name.
     Patterns are those of Python's `re` in ASCII mode.
     """
 
@@ -33,6 +34,7 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -102,9 +104,13 @@ def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find.
+
+    An assignment is reported whole, from its keyword on, whereas `redact` replaces only its value.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    base_kinds = [rule.kind for rule in BASE_RULES]
+    base_rules = tuple(replace(rule, whole_match=True) for rule in BASE_RULES)
+    base_kinds = [rule.kind for rule in base_rules]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -113,7 +119,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
         return F.concat_ws(",", spans)
 
-    return scan(docs).select(
+    return scan(docs, base_rules + FORMAT_RULES).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -131,9 +137,13 @@ def _searcher(rules: Sequence[Rule]) -> Callable[[pa.Array], tuple[list[str], li
         strings = texts.to_pylist()
         found = [[] for _ in strings]
         for rule, pattern, query in searches:
+            reported = 0 if rule.whole_match else rule.group
             for row in _candidates(query, postings, len(strings)):
-                spans = (match.span(rule.group) for match in pattern.finditer(strings[row]))
-                found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
+                found[row] += [
+                    (rule.kind, *match.span(reported))
+                    for match in pattern.finditer(strings[row])
+                    if match.end(rule.group) - match.start(rule.group) >= rule.min_length
+                ]
         return strings, [sorted(spans, key=lambda span: span[1]) for spans in found]
 
     return search
