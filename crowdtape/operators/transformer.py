@@ -26,6 +26,8 @@ Prediction = tuple[int | None, Sequence[float] | None]
 Predictor = Callable[[list[str]], list[Prediction]]
 
 _PREDICTION = pa.struct([("num_tokens", pa.int32()), ("logits", pa.list_(pa.float64()))])
+# Attention weighs every pair of a text's tokens. The weights of this many pairs stay in a core's cache.
+_BATCH_PAIRS = 2**15
 
 ship_with_tasks(__name__)
 
@@ -79,7 +81,8 @@ class OnnxTransformer(BatchModel):
     """A sequence classifier as an ONNX file, with its own tokenizer as a `tokenizer.json`.
 
     The network takes `input_ids`, `attention_mask` and, if it asks for them, `token_type_ids`. Texts of
-    similar length are run together, at most `batch_tokens` with padding, so memory use is bounded.
+    similar length are run together, at most `batch_tokens` with padding, so memory use is bounded. Attention grows
+    with the square of the length, so long texts run in still smaller batches, the longest alone.
     """
 
     model_file: str
@@ -103,6 +106,8 @@ class _LoadedNetwork:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1
+        # A memory plan holds for one shape of input, and the batches come in many.
+        options.enable_mem_pattern = False
         self._model, self._truncate = model, truncate
         self._network = onnxruntime.InferenceSession(_locate(model.model_file), options)
 
@@ -136,11 +141,12 @@ class _LoadedNetwork:
 
 
 def _batches(sequences: dict[int, list[int]], batch_tokens: int) -> Iterator[list[int]]:
-    """The keys of the sequences, longest first, in groups that fit `batch_tokens` once padded."""
+    """The keys of the sequences, longest first, in groups that fit `batch_tokens` and `_BATCH_PAIRS` once padded."""
     places = sorted(sequences, key=lambda place: -len(sequences[place]))
     start = 0
     while start < len(places):
-        size = max(batch_tokens // max(len(sequences[places[start]]), 1), 1)
+        length = max(len(sequences[places[start]]), 1)
+        size = max(min(batch_tokens // length, _BATCH_PAIRS // length**2), 1)
         yield places[start : start + size]
         start += size
 

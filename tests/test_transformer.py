@@ -81,6 +81,20 @@ def test_network_scores_padded_batches_of_texts(spark, network_files):
     assert_rows(result.select("text", "num_tokens", "label", "error"), expected)
 
 
+def test_short_texts_are_not_padded_to_the_length_of_a_long_one(network_files, monkeypatch):
+    shapes, run = [], onnxruntime.InferenceSession.run
+
+    def recording_run(network, outputs, inputs):
+        shapes.append(inputs["input_ids"].shape)
+        return run(network, outputs, inputs)
+
+    predictor = OnnxTransformer(*network_files).load(truncate=False)
+    monkeypatch.setattr(onnxruntime.InferenceSession, "run", recording_run)
+    predictions = predictor(["bad"] * 20 + ["good " * 499] + ["bad"] * 20)
+    assert predictions == [(2, [1, 0.5, 0])] * 20 + [(500, [0, 0.5, 499])] + [(2, [1, 0.5, 0])] * 20
+    assert shapes == [(1, 500), (40, 2)]
+
+
 def test_truncation_keeps_the_closing_token(spark, network_files):
     result = classify(spark, OnnxTransformer(*network_files, max_tokens=2), ["bad good good"], truncate=True)
     odds = np.exp([1, 0.5, 0])
