lexicon_sentiment_idioms: do per-word work only where it counts

Symptom: Scoring with idioms and emoticons took 1067 CPU seconds per GB, nearly all in one JVM stage.
Evidence: That stage used 69 CPU seconds for 1,280,000 texts. Every word was stripped, looked up as an emoticon and as two phrases, and sorted twice, whether or not any rule used the result.
Fix: Look up phrases and first occurrences only for scored words, and emoticons only for pieces with outer punctuation. Texts of over 512 words are still sorted, so they stay O(n log n).
Effect: at 1 GB of input CPU 838 -> 664 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 65 -> 49 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5147 -> 2483 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 102 -> 52 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 902 -> 607 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 70 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,6 +27,8 @@ NEVER_SO_NEAR, NEVER_SO_FAR = 1.5, 1.25
 # Where a phrase may lie, as its first and last word relative to the scored word, in order of precedence.
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 _HEDGE_SPANS = ((-2, -1), (-3, -2))
+# Searching for each scored word's first occurrence is quadratic, so a text of more words than this is sorted instead.
+_MAX_SEARCHED_WORDS = 512
 
 
 class IdiomScorer(LexiconScorer):
@@ -66,18 +68,20 @@ class IdiomScorer(LexiconScorer):
         return rows
 
     def _split(self, text: Column) -> Column:
-        def word(piece: Column, emoticon: Column) -> Column:
-            return F.when(emoticon.isNull(), _stripped(piece)).otherwise(piece)
+        def word(piece: Column, place: Column) -> Column:
+            emoticon = self._emoticons.entry(F.lower(piece), place)
+            return F.when(_has_outer_punctuation(piece) & emoticon.isNull(), _stripped(piece)).otherwise(piece)
 
-        found = let(_pieces(text), lambda pieces: F.zip_with(pieces, self._emoticons.entries(lower_each(pieces)), word))
-        return F.filter(found, lambda token: F.length(token) >= 2)
+        return F.filter(F.transform(_pieces(text), word), lambda token: F.length(token) >= 2)
 
     def _facts(self, text: Column, written: Column) -> list[Column]:
-        phrases = self._phrases.entries(_phrases_of(written))
-        return [*super()._facts(text, written), phrases.alias("phrases"), _first_places(written).alias("first_places")]
+        first_places = F.when(F.size(written) > _MAX_SEARCHED_WORDS, _first_places(written))
+        return [*super()._facts(text, written), first_places.alias("first_places")]
 
     def _in_context(self, wording: Wording, place: Column, valence: Column) -> Column:
-        in_context = let(wording.facts["first_places"][place], lambda first: _Word(wording, first).valence())
+        searched = F.array_position(wording.written, wording.written[place]).cast("int") - 1
+        first_place = F.coalesce(wording.facts["first_places"][place], searched)
+        in_context = let(first_place, lambda first: _Word(wording, first, self._phrases).valence())
         return F.when(valence != 0, in_context).otherwise(0.0)
 
 
@@ -94,6 +98,11 @@ def _pieces(text: Column) -> Column:
     return matches(text, r"\P{IsWhite_Space}{2,}+")
 
 
+def _has_outer_punctuation(piece: Column) -> Column:
+    punctuation = F.lit(string.punctuation)
+    return punctuation.contains(F.substring(piece, 1, 1)) | punctuation.contains(F.substring(piece, -1, 1))
+
+
 def _stripped(piece: Column) -> Column:
     return F.btrim(piece, F.lit(string.punctuation))
 
@@ -133,10 +142,10 @@ def _first_places(words: Column) -> Column:
 class _Word:
     """Expressions about the lexicon word at `place` and the words at some offset from it."""
 
-    def __init__(self, wording: Wording, place: Column):
-        self._place, self._facts = place, wording.facts
+    def __init__(self, wording: Wording, place: Column, phrases: Vocabulary):
+        self._place, self._facts, self._phrases = place, wording.facts, phrases
         self._written, self._lowered, self._entry = (
-            {offset: F.get(array, place + offset) for offset in range(-3, 1)}
+            {offset: F.get(array, place + offset) for offset in range(-3, 3)}
             for array in (wording.written, wording.lowered, wording.entries)
         )
 
@@ -153,8 +162,10 @@ class _Word:
         return F.coalesce(self._lowered[offset], F.lit("")).isin(*words)
 
     def _phrase(self, first: int, last: int) -> Column:
-        """The entry of the words from one offset to another, in the order of `_phrases_of`."""
-        return F.get(self._facts["phrases"], 2 * (self._place + first) + (last - first - 1))
+        """The entry of the words from one offset to another, placed in the order of `_phrases_of`."""
+        later_words = (part for offset in range(first + 1, last + 1) for part in (F.lit(" "), self._written[offset]))
+        phrase = F.concat(self._written[first], *later_words)
+        return self._phrases.entry(phrase, 2 * (self._place + first) + (last - first - 1))
 
     def _caps_emphasis(self, offset: int) -> Column:
         return F.when(self._facts["caps_stand_out"] & is_all_caps(self._written[offset]), CAPS_EMPHASIS).otherwise(0.0)

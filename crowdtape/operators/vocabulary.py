@@ -65,3 +65,7 @@ class Vocabulary:
             return self._buckets[F.crc32(token.cast("binary")) % self._num_buckets][token]
 
         return F.transform(tokens, entry)
+
+    def entry(self, token: Column, place: Column) -> Column:
+        """The entry of the `token` at `place` of the prepared tokens, for when few of them are needed."""
+        return self.entries(F.array(token))[0] if self.is_inline else F.get(self.column, place)

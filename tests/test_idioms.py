@@ -4,7 +4,9 @@ import random
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
+from crowdtape.operators import idioms
 from crowdtape.operators.idioms import DAMPENING_PHRASES, IDIOMS, IdiomScorer
 from crowdtape.operators.labelling import Scorers, every_text
 from crowdtape.plans.labels import lexicon_sentiment_idioms
@@ -111,6 +113,25 @@ def test_a_long_text_whose_scored_word_first_occurs_late(spark, lexicon):
     assert_rows(scored.select("s.neg", "s.neu", "s.pos"), [(0, 0.25, 0.75)])
 
 
+@pytest.mark.parametrize("step, kind", [("_first_places", "array<int>"), ("_phrases_of", "array<string>")])
+def test_a_short_text_is_neither_sorted_nor_cut_into_all_its_phrases(spark, lexicon, monkeypatch, step, kind):
+    monkeypatch.setattr(idioms, step, lambda words: F.raise_error(F.array_join(words, " ")).cast(kind))
+    scored = IdiomScorer(lexicon).score(frame(spark, "text string", [("it is the kiss of death death",)]), "text", "s")
+    assert_rows(scored.select("s.neg", "s.neu", "s.pos"), [(0.5, 0.5, 0)])
+
+
+def test_odd_texts_and_those_on_either_side_of_the_length_that_is_sorted(spark, lexicon):
+    # These jumbles of words and marks are made up for the test.
+    chance, longest_searched = random.Random(5), idioms._MAX_SEARCHED_WORDS
+    words = "good GOOD (bad) not very kind of the bomb :D it but".split()
+    texts = [" ".join(chance.choices(words, k=longest_searched + extra)) for extra in (-1, 0, 1, 2) for _ in range(5)]
+    texts += [None, None, "", " \n", "!!! ...", "a. 🚀! 🚀🚀", "«good» naïve! 'naïve", ":) :). (:D", "good", "good"]
+    scorer = IdiomScorer(lexicon, frame(spark, PHRASES, PHRASE_ROWS))
+    scored = scorer.score(frame(spark, "text string", zip(texts)), "text", "s")
+    shares = scorer_by_loops(lexicon.collect(), PHRASE_ROWS)
+    assert_rows(scored.select("text", "s.neg", "s.neu", "s.pos"), [(text, *shares(text)) for text in texts])
+
+
 def test_phrases_come_from_a_table_or_are_the_published_ones(spark, lexicon):
     rows = [(":(", "emoticon", -2.0), ("good riddance", "idiom", -1.0), ("a bit", "hedge", -0.293)]
     for phrases, examples in [
