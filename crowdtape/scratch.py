@@ -41,6 +41,12 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_split(self, rows: DataFrame, by: str) -> DataFrame:
+        """Like `save`, with a folder for each of the few values of `by`, so that a filter on it reads no other rows."""
+        path = self.path(f"table-{next(self._numbers)}")
+        rows.write.partitionBy(by).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
     def save_all(self, *tables: DataFrame) -> list[DataFrame]:
         """`save` several independent tables at the same time."""
         return concurrently(self._spark, *(partial(self.save, rows) for rows in tables))

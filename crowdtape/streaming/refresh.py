@@ -35,6 +35,7 @@ from crowdtape.streaming.batches import first_arrivals, start, with_tallies
 HELD_COMMENTS = Table("held_comments", COMMENTS.schema, COMMENTS.key, by_id_range("parent_id"))
 POST_IDS, COMMENT_IDS = IdIndex(POSTS), IdIndex(COMMENTS)
 
+# First arrivals come sorted by this key, so saving posts and comments apart needs no sort of its own.
 _RECORD_KEY = ("is_post", "id", "unreadable")
 
 
@@ -58,11 +59,11 @@ def follow_dumps(
         is_relevant = ~F.col("is_post") | selection.covers() | records.is_unreadable()
         new, other_post_ids, _ = concurrently(
             change.spark,
-            lambda: change.scratch.save(first_arrivals(batch, _RECORD_KEY).where(is_relevant)),
+            lambda: change.scratch.save_split(first_arrivals(batch, _RECORD_KEY).where(is_relevant), "is_post"),
             lambda: POST_IDS.catch_up(change),
             lambda: COMMENT_IDS.catch_up(change),
         )
-        _load(change, new.where(F.col("is_post")), new.where(~F.col("is_post")), other_post_ids, scorers)
+        _load(change, new, other_post_ids, scorers)
 
     both = submissions.withColumn("is_post", F.lit(True)).unionByName(
         comments.withColumn("is_post", F.lit(False)), allowMissingColumns=True
@@ -70,40 +71,58 @@ def follow_dumps(
     return start("follow_dumps", with_tallies(both, _RECORD_KEY), store, apply_batch, every)
 
 
-def _load(
-    change: Transaction, submissions: DataFrame, comments: DataFrame, other_post_ids: DataFrame, scorers: Scorers
-) -> None:
+def _load(change: Transaction, new: DataFrame, other_post_ids: DataFrame, scorers: Scorers) -> None:
     """Store, hold or reject the records of one batch, none of which has been seen before."""
+    submissions, comments = new.where(F.col("is_post")), new.where(~F.col("is_post"))
     comment_defect = records.defect().when(records.thread_post_id().isNull(), records.UNKNOWN_POST)
     rejects = records.as_rejects(submissions, RAW_SUBMISSIONS, records.defect()).union(
         records.as_rejects(comments, RAW_COMMENTS, comment_defect)
     )
     posts = records.as_posts(submissions.where(records.defect().isNull()))
     arrived = records.as_comments(comments.where(comment_defect.isNull()))
+    known = _known_posts(change, new.where(records.defect().isNull()))
 
     # Only a post of this batch, or one that another job has added since the last, can release a held comment.
     new_parents = other_post_ids.union(posts.select("id")).toDF("parent_id")
-    waiting = arrived.unionByName(change.matching(HELD_COMMENTS, new_parents))
-    parents = waiting.select(F.col("parent_id").alias("id")).distinct()
-    found = change.scratch.save(POST_IDS.matching(change, parents).union(posts.select("id")).toDF("parent_id"))
-    released = waiting.join(found, "parent_id", "left_semi")
+    has_post = F.lit(True).alias("has_post")
+    released = change.matching(HELD_COMMENTS, new_parents).select("*", has_post)
+    matched = arrived.join(known.select(F.col("id").alias("parent_id"), has_post), "parent_id", "left")
+    waiting = change.scratch.save(matched.unionByName(released))
+
+    def add_posts() -> DataFrame:
+        missing = posts.join(known.where(F.col("is_stored")), "id", "left_anti")
+        return _append_labelled(change, POST_IDS, missing, POST_TEXTS, scorers)
+
+    def add_comments() -> DataFrame:
+        missing = COMMENT_IDS.missing(change, waiting.where(F.col("has_post")).drop("has_post"))
+        return _append_labelled(change, COMMENT_IDS, missing, COMMENT_TEXTS, scorers)
 
     def still_held(held: DataFrame) -> DataFrame:
-        return held.unionByName(arrived).join(found, "parent_id", "left_anti")
+        orphans = waiting.where(F.isnull("has_post")).drop("has_post")
+        return held.join(new_parents, "parent_id", "left_anti").unionByName(orphans)
 
     post_failures, comment_failures, *_ = concurrently(
         change.spark,
-        lambda: _append_labelled(change, POST_IDS, posts, POST_TEXTS, scorers),
-        lambda: _append_labelled(change, COMMENT_IDS, released, COMMENT_TEXTS, scorers),
+        add_posts,
+        add_comments,
         lambda: change.merge(HELD_COMMENTS, new_parents, still_held, on=["parent_id"]),
         lambda: change.append(REJECTED_RECORDS, rejects),
     )
     change.append(LABEL_FAILURES, post_failures.union(comment_failures))
 
 
+def _known_posts(change: Transaction, usable: DataFrame) -> DataFrame:
+    """The `id` of each post among the records and of each stored one that they comment on, once, with `is_stored`."""
+    post_id = F.when(F.col("is_post"), F.col("id")).otherwise(records.thread_post_id())
+    stored = POST_IDS.matching(change, usable.select(post_id.alias("id")).distinct())
+    both = stored.withColumn("is_stored", F.lit(True)).union(usable.where(F.col("is_post")).select("id", F.lit(False)))
+    # Few ids repeat, so grouping them before the shuffle would only add to the memory of the lookup's tasks.
+    return change.scratch.save(both.repartition("id").groupBy("id").agg(F.bool_or("is_stored").alias("is_stored")))
+
+
 def _append_labelled(
-    change: Transaction, index: IdIndex, rows: DataFrame, text_columns: Sequence[str], scorers: Scorers
+    change: Transaction, index: IdIndex, missing: DataFrame, text_columns: Sequence[str], scorers: Scorers
 ) -> DataFrame:
-    """Append the rows that the table lacks with their labels, and return the texts that got none."""
-    labelled = index.append(change, scorers.label(index.missing(change, rows), labelling.every_text(text_columns)))
+    """Append rows that the table lacks with their labels, and return the texts that got none."""
+    labelled = index.append(change, scorers.label(missing, labelling.every_text(text_columns)))
     return failures_of(index.indexed, labelling.attempts(labelled, text_columns))

@@ -14,6 +14,7 @@ from crowdtape.operators.records import Selection
 from crowdtape.operators.tagging import Tagger
 from crowdtape.schemas import COMMENTS, LABEL_FAILURES, POSTS, PRICES, RAW_COMMENTS, RAW_SUBMISSIONS, REJECTED_RECORDS
 from crowdtape.sources.raw_files import stream_dump
+from crowdtape.sources.store import Transaction
 from crowdtape.streaming.batches import start
 from crowdtape.streaming.live_tables import (
     ARRIVED_POSTS,
@@ -34,7 +35,7 @@ from crowdtape.streaming.live_tables import (
     track_thread_activity,
 )
 from crowdtape.streaming.refresh import COMMENT_IDS, HELD_COMMENTS, POST_IDS, follow_dumps
-from tests.support import frame, rows_of, table_of, unreadable, write_lines
+from tests.support import frame, plan_of, rows_of, table_of, unreadable, write_lines
 
 MARCH = Period.of("2021-03-01", "2021-04-01")
 MIDNIGHT = midnight_epoch(MARCH.start)
@@ -172,6 +173,52 @@ def test_a_batch_reads_no_stored_row_after_other_jobs_have_rewritten_them(spark,
     assert rows_of(store.read(COMMENTS).select("id")) == [("held",), ("other",), ("reply",)]
 
 
+@pytest.fixture
+def follow(spark, store, scorers, tmp_path):
+    """A function that delivers the records of one wave and lets `follow_dumps` catch up."""
+
+    def run(wave, posts, replies):
+        submissions = write_lines(tmp_path / "submissions" / f"{wave}.jsonl", *posts)
+        comments = write_lines(tmp_path / "comments" / f"{wave}.jsonl", *replies)
+        dumps = stream_dump(spark, submissions, RAW_SUBMISSIONS), stream_dump(spark, comments, RAW_COMMENTS)
+        follow_dumps(*dumps, store, Selection("pit", MARCH), scorers).awaitTermination()
+
+    return run
+
+
+def test_a_batch_searches_each_index_once_and_repeats_no_join_for_it(follow, monkeypatch):
+    searches, search_for = [], Transaction._search_for
+
+    def recording_search(change, table, rows, key):
+        searches.append((table, plan_of(rows)))
+        return search_for(change, table, rows, key)
+
+    monkeypatch.setattr(Transaction, "_search_for", recording_search)
+    follow(1, [record("p", 1, subreddit="pit")], [record("c", 1, link_id="t3_p")])
+    tables, plans = zip(*searches)
+    assert tables.count(POST_IDS.table) == tables.count(COMMENT_IDS.table) == 1
+    assert not any("Join" in plan for plan in plans)
+    assert "PartitionFilters: [isnotnull(is_post" in plans[tables.index(HELD_COMMENTS)]
+
+
+def test_repeated_ids_missing_fields_and_an_empty_batch(spark, store, follow):
+    with store.transaction() as change:
+        change.append(POSTS, table_of(spark, POSTS, [{"id": "twice"}, {"id": "twice"}]))
+    follow(1, [record("other", 1, subreddit="elsewhere")], [])
+    threads = [("a", "t3_twice"), ("a", "t3_twice"), ("b", "t3_p"), ("c", "t3_other"), ("d", None), (None, "t3_p")]
+    threads += [("e", "t3_overlong"), ("f", "t3_late")]
+    posts = [record(id, 2, subreddit="pit") for id in ("twice", "p", "p", "overlong")]
+    follow(2, posts, [record(id, 2, link_id=link) for id, link in threads])
+    follow(3, [record("late", 3, subreddit="pit")], [])
+
+    assert rows_of(store.read(POSTS).select("id")) == [("late",), ("p",), ("twice",), ("twice",)]
+    assert rows_of(store.read(COMMENTS).select("id", "parent_id")) == [("a", "twice"), ("b", "p"), ("f", "late")]
+    assert rows_of(store.read(HELD_COMMENTS).select("id")) == [("c",), ("e",)]
+    rejected = dict(rows_of(store.read(REJECTED_RECORDS).select("reason", "id")))
+    assert rejected == {"id_too_long": "overlong", "unknown_post": "d", "unreadable": None}
+    assert rows_of(store.read(LABEL_FAILURES).groupBy("reason").count()) == [("null_text", 7)]
+
+
 def test_a_late_post_without_a_mention_lowers_the_shares_of_its_day(spark, store, tmp_path, after_mishaps):
     links = frame(spark, "id string, symbol string", [("a", "AB"), ("b", "AB"), ("new0002", "AB"), ("new0002", "AB")])
     inbox = str(tmp_path / "inbox")
